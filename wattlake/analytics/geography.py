@@ -50,12 +50,17 @@ def coverage_convex_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _coverage(points, convex_hulls(points))
 
 
-def coverage_concave_hull(spark: SparkSession, landing_dir: str, ratio: float = 0.5) -> DataFrame:
-    """A tighter outline of each dataset's points, which follows bays, for the registry's map."""
-    points = materialize(coverage_points(Landing(spark, landing_dir)))
+def concave_coverage(landing: Landing, ratio: float = 0.5) -> DataFrame:
+    """Each dataset's concave outline; see :func:`wattlake.operators.hulls.concave_hulls` for ``ratio``."""
+    points = materialize(coverage_points(landing))
     return _coverage(points, concave_hulls(points, ratio))
 
 
+def coverage_concave_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A tighter outline of each dataset's points, which follows bays, for the registry's map."""
+    return concave_coverage(Landing(spark, landing_dir))
+
+
 def country_column_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The country columns of the solar capacity factors with their outline's centroid, unmatched last."""
     landing = Landing(spark, landing_dir)

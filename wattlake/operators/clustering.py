@@ -64,7 +64,8 @@ def k_means(rows: DataFrame, features: str, size: int, k: int, seed: int = 0) ->
     """
     if rows.isEmpty():
         return F.lit(None).cast("int"), np.empty((0, size))
-    learner = KMeans(k=k * FINE_CLUSTERS_PER_CLUSTER, maxIter=3, seed=seed)
+    # Only the row solver copes with fewer distinct rows than clusters.
+    learner = KMeans(k=k * FINE_CLUSTERS_PER_CLUSTER, maxIter=3, seed=seed, solver="row")
     fine = learner.fit(rows.select(array_to_vector(features).alias("features")))
     summary = np.array(fine.clusterCenters())
     means = _best_grouping(summary, np.array(fine.summary.clusterSizes[: len(summary)], dtype=float), k, seed)

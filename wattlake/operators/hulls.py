@@ -21,7 +21,7 @@ GRID_CELLS = 24
 # Coordinates are compared in whole units of this size, which makes the geometric tests exact.
 RESOLUTION = 1e-9
 
-type Point = tuple[int, int]
+Point = tuple[int, int]
 
 
 def _turn(a, b, c):

@@ -14,8 +14,9 @@ def read_documents(downloads: DataFrame, content: Column) -> DataFrame:
     A download that is cut off, is an error page or lacks the expected member has null content,
     and ``rejected`` says so.
     """
+    texts = spread(downloads, "source").withColumn("payload", F.ltrim("payload", F.lit("\N{BYTE ORDER MARK}")))
     # As a generator's output the content is parsed once; filters on it cannot be pushed below.
-    parsed = spread(downloads, "source").withColumn("content", F.explode(F.array(content))).drop("payload")
+    parsed = texts.withColumn("content", F.explode(F.array(content))).drop("payload")
     return parsed.withColumn("rejected", F.when(F.col("content").isNull(), "unreadable document"))
 
 

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattlake.datasets.gas import INDICATOR_TABLES, SERIES, indicator_table
 from wattlake.functions.times import day_of
-from wattlake.session import scratch_folder
+from wattlake.session import materialize, scratch_folder
 from wattlake.sources.landing import Landing
 from wattlake.streaming.sink import into_dataset, work_off
-from wattlake.warehouse.store import Dataset, Table
+from wattlake.warehouse.store import Dataset, Table, Transaction
 
 ARRIVALS = Table("arrivals", time="periodfrom", lookup=("operatorkey", "pointkey"), routed=True)
 GAUGE = Table("gauge", key=SERIES)
@@ -21,13 +21,16 @@ def append_arrivals(flows: DataFrame, path: str) -> DataStreamWriter:
     return into_dataset(rows, path, ARRIVALS.name, lambda transaction, batch: transaction.append(ARRIVALS, batch))
 
 
+def _set_gauge(transaction: Transaction, changed: DataFrame) -> None:
+    # The upsert looks at the batch twice, but the stateful aggregate behind it should run once.
+    transaction.upsert(GAUGE, materialize(changed))
+
+
 def update_gauge(flows: DataFrame, path: str) -> DataStreamWriter:
     """Keep the value of each series' newest period. The state is one row per series."""
     newest = F.struct("periodfrom", "lastupdate", "flow_value")
     values = flows.where("flow_value is not null").groupBy(*SERIES).agg(F.max(newest).alias("newest"))
-    rows = values.select(*SERIES, "newest.*")
-    writer = into_dataset(rows, path, GAUGE.name, lambda transaction, batch: transaction.upsert(GAUGE, batch))
-    return writer.outputMode("update")
+    return into_dataset(values.select(*SERIES, "newest.*"), path, GAUGE.name, _set_gauge).outputMode("update")
 
 
 def stream_gas_append(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.analytics.geography import concave_coverage
 from wattlake.datasets import gas, power, registers, weather
 from wattlake.operators.keys import violating_keys
 from wattlake.operators.profiles import key_summary, time_extents
@@ -13,9 +14,10 @@ from wattlake.plans.loading import run_in_scratch
 from wattlake.session import in_parallel, small_frame
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog
-from wattlake.warehouse.registry import REGISTRY, set_fields
+from wattlake.warehouse.registry import REGISTRY, apply_descriptions, set_fields
 from wattlake.warehouse.store import Dataset, Table, Transaction
 
+REGISTRY_DATASET = "public"
 LANDED_DATASETS = {
     "gas": ("gas_flows",),
     "households": ("meter_readings",),
@@ -67,6 +69,18 @@ def refresh_statistics(catalog: Catalog, registry: Dataset, today: date) -> Data
     return set_fields(registry, figures)
 
 
+def refresh_registry(landing: Landing, store: str, today: date, prefix: str = "") -> Dataset:
+    """Update a store's registry with the landed descriptions and each dataset's size and outline."""
+    spark = landing.spark
+    registry = apply_descriptions(Dataset.open(spark, f"{store}/{REGISTRY_DATASET}"), landing.table("registry_updates"))
+    outlines = concave_coverage(landing).selectExpr("dataset as schema_name", "hull_wkt as coverage_wkt")
+    registry = set_fields(registry, outlines)
+    catalog = Catalog.of_store(spark, store, prefix)
+    registry = refresh_statistics(catalog, registry, today)
+    catalog.publish(REGISTRY_DATASET, registry)
+    return registry
+
+
 def temporal_extents(catalog: Catalog) -> DataFrame:
     """The span of every timestamp column in the catalog, and an OVERALL row per dataset that has a time."""
     schema = "schema_name string, table_name string, column_name string, min_time timestamp_ntz, max_time timestamp_ntz"

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from wattlake.files import Folder
 from wattlake.functions.text import sql_text
 from wattlake.session import small_frame
 from wattlake.warehouse.store import Dataset, Table
@@ -42,6 +43,15 @@ class Catalog:
         """An empty part of the catalog, for datasets in the scratch folder."""
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    @classmethod
+    def of_store(cls, spark: SparkSession, store: str, prefix: str = "") -> "Catalog":
+        """Publish every dataset below a store's folder, as a session without a metastore has to."""
+        catalog = cls(spark, prefix)
+        for name in Folder(spark, store).names():
+            if (dataset := Dataset.open(spark, f"{store}/{name}")).version:
+                catalog.publish(name, dataset)
+        return catalog
+
     def publish(self, name: str, dataset: Dataset) -> None:
         """Show a dataset's current version as external tables in the namespace of that name.
 

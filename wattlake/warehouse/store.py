@@ -157,7 +157,7 @@ class Dataset:
 
     def touched_by(self, table: Table, rows: DataFrame) -> "Dataset":
         """A view of the periods of ``table`` into which ``rows`` fall."""
-        if not self.parts(table):
+        if not self.parts(table) or not (table.time or table.routed):
             return self
         places = rows.select(table.member(), table.period().cast("string")).distinct()
         touched = set(map(tuple, collect_few(places, MAX_PARTS, "periods")))

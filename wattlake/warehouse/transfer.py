@@ -21,7 +21,7 @@ CSV_OPTIONS = {
 }
 # In transfer files these characters are percent-encoded. Every record then is one line, so that the
 # files can be split between tasks, and no text can be mistaken for the mark of a null.
-ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D", "\x00": "%00", "﻿": "%EF%BB%BF"}
+ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D", "\x00": "%00", "\N{BYTE ORDER MARK}": "%EF%BB%BF"}
 NULL_MARK = "%N"
 NESTED_TYPES = (ArrayType, BinaryType, MapType, StructType)
 
