@@ -9,13 +9,15 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.awkward_landing import register_shard
 from tests.support import assert_same_rows, at, rows_of, zipped
 from wattlake.datasets.exchange import exchange_report_routing
+from wattlake.functions.numbers import number
 from wattlake.session import small_frame
 from wattlake.sources import archives, grib
-from wattlake.sources.delimited import Dialect, read_records
+from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
 
 CELLS = st.text(st.sampled_from('ab ,;"\r\n\\ü'), max_size=6)
 SHEETS = st.lists(st.lists(st.lists(CELLS, min_size=2, max_size=4), max_size=5), min_size=10, max_size=20)
@@ -35,11 +37,22 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, sheets, separator):
 
     files = small_frame(spark, enumerate(map(written, sheets)), "source int, payload string")
     expected = [
-        (source, line_no, [cell.strip() or None for cell in row])
+        (source, line_no, [cell.strip() for cell in row], *(cell.strip() or None for cell in [*row, "", ""][:4]))
         for source, rows in enumerate(sheets)
         for line_no, row in enumerate(rows, 1)
     ]
-    assert_same_rows(rows_of(read_records(files, Dialect(separator, header=False))), expected)
+    fields = {f"field_{position}": Field(position) for position in range(1, 5)}
+    assert_same_rows(rows_of(read_records(files, Dialect(separator, header=False), fields)), expected)
+
+
+def test_fields_are_found_by_each_files_own_header(spark):
+    texts = {"a": "x, y\n1 , 2\n3", "b": "old y,x,y\r\n4,5,6,7\r\n\r\n", "c": "old y,,z\n8,9,-"}
+    files = small_frame(spark, texts.items(), "source string, payload string")
+    fields = {"x": Field("x"), "y": Field(("y", "old y"), number)}
+    records = read_records(files, fields=fields, labels=F.col("header"))
+    assert_same_rows(rows_of(records.select(*fields)), [("1", 2), ("3", None), ("5", 6), (None, 8)])
+    cells = melt_cells(records.where("source != 'b'"), number).select("label", "value")
+    assert_same_rows(rows_of(cells), [("x", 1), ("y", 2), ("x", 3), ("y", None), ("old y", 8), ("z", None)])
 
 
 def test_a_huge_quoted_cell_and_a_huge_record_are_read_whole(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.datasets import industry
 from wattlake.datasets.households import consumption, measured_consumption
+from wattlake.functions.numbers import number
 from wattlake.functions.times import HOUR, day_of, moment, time_bucket
 from wattlake.operators.ordered import Series, regular_axis
 from wattlake.session import materialize, scratch_folder
@@ -91,21 +92,30 @@ def active_meter_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def industrial_peak_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each industrial site's yearly energy, peak, full-load hours and peak within high-load times."""
-    lines = industry.site_lines(industry.member_blocks(Landing(spark, landing_dir)))
+def _site_years(lines: DataFrame) -> DataFrame:
+    """One row per site that has loads, with its ``sector`` and its ``loads`` and high-load ``flags`` by step.
 
-    def from_table(table: str, name: str) -> Column:
-        return F.any_value(F.when(F.col("table_name") == table, F.col(name)), ignoreNulls=True)
+    A site has one line per member at most, so a row is bounded by the steps of a year.
+    """
+    in_order = F.sort_array(F.filter(F.arrays_zip("labels", "cells"), lambda cell: cell["labels"].isNotNull()))
+
+    def from_table(table: str, value: Column) -> Column:
+        return F.any_value(F.when(F.col("table_name") == table, value), ignoreNulls=True)
 
     sites = lines.groupBy("file_path", "site_id").agg(
-        from_table("master", "sector").alias("sector"),
-        from_table("load", "values").alias("loads"),
-        from_table("high_load_times", "values").alias("flags"),
+        from_table("master", F.col("sector")).alias("sector"),
+        from_table("load", F.transform(in_order["cells"], number)).alias("loads"),
+        from_table("high_load_times", F.transform(in_order["cells"], number)).alias("flags"),
     )
+    return sites.where("loads is not null")
+
+
+def industrial_peak_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each industrial site's yearly energy, peak, full-load hours and peak within high-load times."""
+    sites = _site_years(industry.site_lines(industry.member_blocks(Landing(spark, landing_dir))))
     peak = F.col("peak_kw")
     total = F.aggregate(F.array_compact("loads"), F.lit(0.0), lambda sum_so_far, load: sum_so_far + load)
-    sites = sites.where("loads is not null").withColumn("peak_kw", F.array_max("loads"))
+    sites = sites.withColumn("peak_kw", F.array_max("loads"))
     return sites.withColumn("energy_kwh", F.when(peak.isNotNull(), total * (industry.STEP / HOUR))).select(
         "file_path",
         "site_id",

@@ -30,17 +30,13 @@ PRIOR_READINGS = 4
 WATTS_PER_BIN = 10
 
 
-def save_model(dataset: Dataset, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace a stored model and return its stored rows."""
-    with Transaction(dataset) as transaction:
+def save_model(path: str | None, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace a model in the dataset at ``path``, or in a scratch dataset, and return its stored rows."""
+    with Transaction(Dataset.open_or_scratch(rows.sparkSession, path)) as transaction:
         transaction.replace(table, rows)
     return transaction.result.read(table)
 
 
-def _model_store(spark: SparkSession, path: str | None) -> Dataset:
-    return Dataset.open(spark, path) if path else Dataset.scratch(spark)
-
-
 def building_heat_signature(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each building's base heat load and its rise per degree below the heating limit, by least squares."""
     responses = Landing(spark, landing_dir).responses("building_meter").where(path_part("source", 2) == "waerme")
@@ -79,7 +75,7 @@ def household_profile_clusters(
     shapes = materialize(daily_shapes(measured_consumption(Landing(spark, landing_dir))))
     cluster, means = k_means(shapes, "shape", HOURS, n_clusters)
     typical_days = small_frame(spark, enumerate(means.tolist()), "cluster int, shape array<double>")
-    save_model(_model_store(spark, model_path), TYPICAL_DAYS, typical_days)
+    save_model(model_path, TYPICAL_DAYS, typical_days)
     distance = F.sqrt(squared_distance("shape", F.get(vectors(means), "cluster")))
     return shapes.withColumn("cluster", cluster).withColumn("distance", distance).drop("shape")
 
@@ -129,7 +125,7 @@ def household_load_forecast(
         F.max("energy_kwh").alias("energy_kwh")
     )
     is_training = F.col("read_at") < moment(train_until)
-    models = save_model(_model_store(spark, model_path), FORECAST_MODELS, fit_forecasts(readings.where(is_training)))
+    models = save_model(model_path, FORECAST_MODELS, fit_forecasts(readings.where(is_training)))
     return forecast(models, readings.where(~is_training).withColumnRenamed("energy_kwh", "actual_kwh"))
 
 
@@ -166,5 +162,5 @@ def appliance_state_detection(spark: SparkSession, landing_dir: str, model_path:
     samples = materialize(earliest(complete.dropna(), ["house", "ts"], "line_no").drop("line_no"))
     numbered = materialize(with_position(samples, Series(["house"], "ts", chunk_size=7), "position", "length"))
     is_training = F.expr("position <= length * 7 div 10")
-    models = save_model(_model_store(spark, model_path), APPLIANCE_MODELS, fit_thresholds(numbered.where(is_training)))
+    models = save_model(model_path, APPLIANCE_MODELS, fit_thresholds(numbered.where(is_training)))
     return detect_states(models, numbered.where(~is_training)).select("house", "ts", "actual_on", "predicted_on")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from wattlake.datasets import frequency, market
 from wattlake.datasets.power import current_cells, net_generation
+from wattlake.functions.numbers import german_number
 from wattlake.functions.times import SECOND, day_of, seconds_between
 from wattlake.functions.units import SECONDS_PER_HOUR
 from wattlake.operators.ordered import Series, runs
 from wattlake.sources.archives import read_text_members
+from wattlake.sources.delimited import melt_cells
 from wattlake.sources.landing import Landing, usable
 
 # The production types of the generation mix, in the order in which they are stacked.
@@ -44,15 +46,11 @@ def generation_mix_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
 def market_generation_power(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean generated power per zone, local day and energy source, from energy per hour or quarter hour."""
     files = usable(Landing(spark, landing_dir).texts(market.FEED)).where(F.col("source").startswith("generation/"))
-    cells = market.market_lines(files).where("local_start is not null").select(
-        market.zone().alias("zone"),
-        day_of("local_start").alias("day"),
-        (seconds_between("local_start", "local_end") / SECONDS_PER_HOUR).alias("hours"),
-        F.inline_outer("cells"),
-    )
+    lines = market.market_lines(files, lambda header: F.regexp_replace(header, r" \[MWh\]\z", ""))
+    hours = seconds_between("local_start", "local_end") / SECONDS_PER_HOUR
+    cells = melt_cells(lines.where("local_start is not null").withColumn("hours", hours), german_number)
     power = F.try_divide("value", "hours")
-    commodity = F.regexp_replace("label", r" \[MWh\]\z", "").alias("commodity")
-    return cells.where("label is not null").groupBy("zone", "day", commodity).agg(
+    return cells.groupBy("zone", day_of("local_start").alias("day"), F.col("label").alias("commodity")).agg(
         F.avg(power).alias("mean_mw"), F.count(power).alias("n_values")
     )
 

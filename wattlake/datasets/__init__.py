@@ -1,5 +1,6 @@
 """One module per subject, each with its tables, its parsing and its load jobs.
 
 A job is a function of a :class:`wattlake.plans.loading.Load`. Functions of
-``(spark, landing_dir)`` run a job into a scratch dataset and return the rows that it stored.
+``(spark, landing_dir, target)`` run a job into the dataset at ``target``, or into a scratch dataset
+if there is none, and return the rows that the job's table then holds.
 """

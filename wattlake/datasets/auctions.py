@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import identifier
 from wattlake.functions.times import CLOCK, ISO_DATE, iso_time, moment
 from wattlake.operators.keys import join_null_safe
-from wattlake.plans.loading import Load, run_in_scratch
+from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
@@ -69,6 +69,6 @@ def load_auctions(load: Load) -> None:
     load.append(BIDS, bids.join(stamps, "auction_id").select(*stamps.columns, *bids.drop("auction_id").columns))
 
 
-def auction_bid_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def auction_bid_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The bids of all dated auctions, other than intraday ones, with their table, time and corridor."""
-    return run_in_scratch(spark, landing_dir, load_auctions).read(BIDS)
+    return load_into(spark, landing_dir, target, load_auctions).read(BIDS)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.geometry import area_and_centroid, vertices
-from wattlake.functions.numbers import number, whole_number
+from wattlake.functions.numbers import number, small_whole_number
 from wattlake.functions.projection import utm_to_degrees
 from wattlake.functions.text import lookup, path_part
 from wattlake.functions.times import from_epoch
 from wattlake.operators.keys import earliest
 from wattlake.operators.ordered import Series, fill
-from wattlake.plans.loading import Load, once, run_in_scratch
-from wattlake.sources.delimited import Dialect, cell_at, read_records
+from wattlake.plans.loading import Load, load_into, once
+from wattlake.sources.delimited import Dialect, Field, read_records
 from wattlake.sources.documents import geojson_features, json_member, read_documents, read_features
 from wattlake.warehouse.store import Table
 
@@ -142,8 +142,8 @@ def load_footprints(load: Load) -> None:
 
 
 def _with_variant_meaning(variants: DataFrame) -> DataFrame:
-    first_year = whole_number(F.regexp_extract("age_class", r"\d{4}", 0), "int")
-    last_year = whole_number(F.regexp_extract("age_class", r"\d{4}\z", 0), "int")
+    first_year = small_whole_number(F.regexp_extract("age_class", r"\d{4}", 0))
+    last_year = small_whole_number(F.regexp_extract("age_class", r"\d{4}\z", 0))
     decoded = variants.withColumns({
         "renovation": F.coalesce(lookup(F.substring("variant", 3, 1), RENOVATIONS), F.lit(OTHER_RENOVATION)),
         "heating": F.coalesce(lookup(F.substring("variant", 2, 1), HEATINGS), F.lit(OTHER_HEATING)),
@@ -160,29 +160,28 @@ def _with_variant_meaning(variants: DataFrame) -> DataFrame:
 def load_typology(load: Load) -> None:
     """Replace the building variants. A merged cell takes the value above it, else the one below."""
     names = TYPOLOGY_LABELS + TYPOLOGY_AREAS + TYPOLOGY_FIGURES
-    lines = read_records(load.texts("building_typology"), TYPOLOGY_DIALECT).select(
-        F.col("source").alias("file_path"),
-        F.col("line_no").alias("row_no"),
-        *(cell_at(position).alias(name) for position, name in enumerate(names, FIRST_TYPOLOGY_COLUMN)),
+    fields = {name: Field(position) for position, name in enumerate(names, FIRST_TYPOLOGY_COLUMN)}
+    lines = read_records(load.texts("building_typology"), TYPOLOGY_DIALECT, fields).select(
+        F.col("source").alias("file_path"), F.col("line_no").alias("row_no"), *names
     )
     filled = fill(load.shared(lines), Series(["file_path"], "row_no", chunk_size=10_000), names, "before", "after")
     variants = filled.withColumns({name: number(name) for name in TYPOLOGY_AREAS + TYPOLOGY_FIGURES})
     load.replace(TYPOLOGY, _with_variant_meaning(variants))
 
 
-def building_meter_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def building_meter_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Power, water, heat and outdoor temperature per building and hour."""
-    return run_in_scratch(spark, landing_dir, load_meters).read(METERS)
+    return load_into(spark, landing_dir, target, load_meters).read(METERS)
 
 
-def heat_density_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def heat_density_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every building with its heat demand, footprint area, centre and heat density."""
-    return run_in_scratch(spark, landing_dir, load_heat_density).read(HEAT_DENSITY).drop("geometry")
+    return load_into(spark, landing_dir, target, load_heat_density).read(HEAT_DENSITY).drop("geometry")
 
 
-def building_reprojection(spark: SparkSession, landing_dir: str) -> DataFrame:
+def building_reprojection(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The number of vertices and the bounding box in degrees of every converted footprint."""
-    footprints = run_in_scratch(spark, landing_dir, load_footprints).read(FOOTPRINTS)
+    footprints = load_into(spark, landing_dir, target, load_footprints).read(FOOTPRINTS)
     axes = footprints.withColumns({
         "lon": F.transform(vertices("geometry"), lambda vertex: vertex[0]),
         "lat": F.transform(vertices("geometry"), lambda vertex: vertex[1]),
@@ -198,9 +197,9 @@ def building_reprojection(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def building_typology_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def building_typology_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every building variant with its identifier, state, heating, years, areas and energy figures."""
-    variants = run_in_scratch(spark, landing_dir, load_typology).read(TYPOLOGY)
+    variants = load_into(spark, landing_dir, target, load_typology).read(TYPOLOGY)
     derived = ("type_id", "renovation", "heating", "year_from", "year_to")
     figures = F.array(*TYPOLOGY_FIGURES).alias("figures")
     return variants.select("file_path", "row_no", *derived, *TYPOLOGY_AREAS, figures)

@@ -10,7 +10,7 @@ from wattlake.functions.times import CLOCK, DAY, ISO_DATE
 from wattlake.functions.units import GJ_PER_KWH, KWH_PER_LITRE_OF_OIL, KWH_PER_MWH, LITRES_PER_BARREL
 from wattlake.operators.keys import earliest
 from wattlake.operators.ordered import Series, as_of, fill, regular_axis
-from wattlake.plans.loading import Load, once, run_in_scratch
+from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.documents import json_list, read_documents, xml_rows
 from wattlake.warehouse.store import Table
 
@@ -107,21 +107,21 @@ def load_carbon(load: Load) -> None:
     load.append(CARBON, load.resume_each(CARBON, regular_axis(quotes, PRODUCT_DAYS, DAY), "product"))
 
 
-def oil_price_eur(spark: SparkSession, landing_dir: str) -> DataFrame:
+def oil_price_eur(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Daily crude prices per product in dollars and euros, next to the price of the future."""
-    return run_in_scratch(spark, landing_dir, load_oil).read(OIL)
+    return load_into(spark, landing_dir, target, load_oil).read(OIL)
 
 
-def gas_price_eur(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gas_price_eur(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Daily gas prices per product in zloty and euros."""
-    return run_in_scratch(spark, landing_dir, load_gas).read(GAS)
+    return load_into(spark, landing_dir, target, load_gas).read(GAS)
 
 
-def coal_price_eur(spark: SparkSession, landing_dir: str) -> DataFrame:
+def coal_price_eur(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Monthly coal prices per product in euros per GJ, tonne and kWh."""
-    return run_in_scratch(spark, landing_dir, load_coal).read(COAL)
+    return load_into(spark, landing_dir, target, load_coal).read(COAL)
 
 
-def carbon_price_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+def carbon_price_daily(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Emission allowance prices per product for every day from its first to its last."""
-    return run_in_scratch(spark, landing_dir, load_carbon).read(CARBON)
+    return load_into(spark, landing_dir, target, load_carbon).read(CARBON)

@@ -3,19 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import german_number, number, whole_number
-from wattlake.functions.text import path_part
+from wattlake.functions.numbers import german_number, number, small_whole_number, whole_number
+from wattlake.functions.text import empty_as_null, path_part
 from wattlake.functions.times import iso_date, iso_time
-from wattlake.plans.loading import Load, run_in_scratch
-from wattlake.sources.delimited import Dialect, cell, cell_at, labelled_cells, read_records
+from wattlake.plans.loading import Load, load_into
+from wattlake.sources.delimited import Dialect, Field, cell_at, read_records
 from wattlake.warehouse.store import Table
-from wattlake.warehouse.wide import append_wide, read_cells, wide_cell
+from wattlake.warehouse.wide import append_wide, read_cells
 
 REPORTS = Table("reports", routed=True)
 TRADES = Table("trades", time="delivery_date", grain="month", routed=True)
 
 REPORT_DIALECT = Dialect(separator=";", quote=None, header=False)
 TRADE_DIALECT = Dialect(preamble_lines=1)
+TRADE_FIELDS = {
+    "trade_id": Field("Trade ID", whole_number),
+    "delivery_date": Field("Date", iso_date),
+    "delivery_hour": Field("Hour from", small_whole_number),
+    "traded_at": Field("Time Stamp", iso_time),
+    "area_buy": Field("Market Area Buy"),
+    "area_sell": Field("Market Area Sell"),
+    "volume_mw": Field(("Quantity (MW)", "Volume (MW)"), number),
+    "price_eur": Field("Price (EUR)", number),
+}
 
 # The tags of the record types that carry data. AL lines only count the others.
 RECORD_TAGS = ("ST", "PR", "OT", "SP", "IL")
@@ -32,31 +42,34 @@ def is_intraday_trades() -> Column:
     return F.col("source").contains("intraday_transactions") & ~is_archived()
 
 
+def _record_layout(comment: Column) -> Column:
+    """The ``tag`` that a data type comment describes, its ``names`` and the option columns that it lacks."""
+    tag = F.regexp_extract(comment[0], r"^\((.*)\)\z", 1)
+    names = F.slice(comment, 2, F.size(comment))
+    lacking = F.when(tag.isin(*OPTION_TAGS), F.array_except(F.lit(OPTION_COLUMNS), names)).otherwise(F.array())
+    return F.struct(tag.alias("tag"), names.alias("names"), lacking.alias("lacking"))
+
+
 def report_lines(files: DataFrame) -> DataFrame:
-    """The tagged lines of market reports with their ``table_name`` and labelled ``cells``.
+    """The tagged lines of market reports with their ``table_name``, ``labels`` and ``cells``.
 
     A comment such as ``# Data type(PR);Product;Maturity`` is the header of the file's PR lines.
     Lines whose tag has no such comment are ``rejected``.
     """
-    comments = F.regexp_extract_all("payload", F.lit(r"(?md)^\uFEFF?#\s*Data type(\(.*)$"), 1)
+    comments = F.array_distinct(F.regexp_extract_all("payload", F.lit(r"(?md)^\uFEFF?#\s*Data type(\(.*)$"), 1))
     files = files.withColumns({
-        "headers": F.transform(comments, lambda comment: REPORT_DIALECT.cells(comment)),
+        "layouts": F.transform(F.transform(comments, lambda text: REPORT_DIALECT.names(text)), _record_layout),
         "market": F.translate(F.regexp_extract("source", r"market_data/(.*?)/csv/", 1), "/", "_"),
     })
     lines = read_records(files, REPORT_DIALECT).withColumn("tag", cell_at(1)).where(F.col("tag").isin(*RECORD_TAGS))
-    own_header = F.filter("headers", lambda header: header[0] == F.concat(F.lit("("), "tag", F.lit(")")))
-    lines = lines.withColumn("header", F.get(own_header, 0))
-
-    lacking = F.transform(
-        F.array_except(F.lit(OPTION_COLUMNS), "header"), lambda name: wide_cell(name, F.lit(None).cast("string"))
-    )
-    padding = F.when(F.col("tag").isin(*OPTION_TAGS), lacking).otherwise(F.array())
+    lines = lines.withColumn("layout", F.get(F.filter("layouts", lambda layout: layout["tag"] == F.col("tag")), 0))
     return lines.select(
         "source",
         "line_no",
         F.concat_ws("_", "market", "tag").alias("table_name"),
-        F.concat(labelled_cells(first=2), padding).alias("cells"),
-        F.when(F.col("header").isNull(), "tag without a data type comment").alias("rejected"),
+        F.concat("layout.names", "layout.lacking").alias("labels"),
+        F.transform(F.slice("cells", 2, F.array_size("layout.names")), empty_as_null).alias("cells"),
+        F.when(F.col("layout").isNull(), "tag without a data type comment").alias("rejected"),
     )
 
 
@@ -69,20 +82,9 @@ def load_reports(load: Load) -> None:
 
 def trades(files: DataFrame) -> DataFrame:
     """The lines of intraday trade files, typed, with their ``country`` and raw ``cells``."""
-    return read_records(files.where(is_intraday_trades()), TRADE_DIALECT, country=path_part("source", 3)).select(
-        F.col("source").alias("file_path"),
-        F.concat(F.lit("power_"), "country", F.lit("_spot")).alias("table_name"),
-        whole_number(cell("Trade ID")).alias("trade_id"),
-        iso_date(cell("Date")).alias("delivery_date"),
-        whole_number(cell("Hour from"), "int").alias("delivery_hour"),
-        iso_time(cell("Time Stamp")).alias("traded_at"),
-        cell("Market Area Buy").alias("area_buy"),
-        cell("Market Area Sell").alias("area_sell"),
-        number(cell("Quantity (MW)", "Volume (MW)")).alias("volume_mw"),
-        number(cell("Price (EUR)")).alias("price_eur"),
-        "country",
-        "cells",
-    )
+    lines = read_records(files.where(is_intraday_trades()), TRADE_DIALECT, TRADE_FIELDS, country=path_part("source", 3))
+    table_name = F.concat(F.lit("power_"), "country", F.lit("_spot")).alias("table_name")
+    return lines.select(F.col("source").alias("file_path"), table_name, *TRADE_FIELDS, "country", "cells")
 
 
 def load_trades(load: Load) -> None:
@@ -92,9 +94,9 @@ def load_trades(load: Load) -> None:
     load.append(TRADES, trades(load.new_files(TRADES, files)).drop("country", "cells"))
 
 
-def exchange_report_routing(spark: SparkSession, landing_dir: str) -> DataFrame:
+def exchange_report_routing(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every cell of the routed report tables, as text and, where it is one, as a number."""
-    cells = read_cells(run_in_scratch(spark, landing_dir, load_reports), REPORTS, "string")
+    cells = read_cells(load_into(spark, landing_dir, target, load_reports), REPORTS, "string")
     return cells.select(
         "file_path",
         "line_no",
@@ -105,6 +107,6 @@ def exchange_report_routing(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def exchange_trade_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def exchange_trade_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """All intraday power trades, with one volume column whatever their file calls it."""
-    return run_in_scratch(spark, landing_dir, load_trades).read(TRADES)
+    return load_into(spark, landing_dir, target, load_trades).read(TRADES)

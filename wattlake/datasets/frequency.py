@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import german_number, number
 from wattlake.functions.text import trimmed
 from wattlake.functions.times import CLOCK, day_first_time, iso_time
-from wattlake.plans.loading import Load, once, run_in_scratch
+from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.archives import read_text_members
 from wattlake.sources.delimited import read_lines
 from wattlake.warehouse.store import Table
@@ -41,6 +41,6 @@ def load_frequency(load: Load) -> None:
     load.replace(FREQUENCY, frequency_samples(blocks))
 
 
-def grid_frequency_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def grid_frequency_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every frequency sample in Hz, with its archive and its time as written."""
-    return run_in_scratch(spark, landing_dir, load_frequency).read(FREQUENCY)
+    return load_into(spark, landing_dir, target, load_frequency).read(FREQUENCY)

@@ -9,11 +9,11 @@ from wattlake.functions.numbers import number
 from wattlake.functions.text import empty_as_null, lookup, path_part
 from wattlake.functions.times import iso_date, moment
 from wattlake.operators.keys import latest
-from wattlake.plans.loading import Load, run_in_scratch
+from wattlake.plans.loading import Load, load_into
 from wattlake.sources.documents import json_member, read_documents
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Dataset, Table, Transaction
-from wattlake.warehouse.wide import append_wide, read_cells, wide_cell
+from wattlake.warehouse.wide import append_wide, read_cells
 
 SERIES = ("indicator_name", "operatorkey", "pointkey", "directionkey")
 READING = (*SERIES, "periodfrom")
@@ -90,14 +90,12 @@ def list_pages(answers: DataFrame) -> DataFrame:
 def load_network_lists(load: Load) -> None:
     """Replace one wide table per list of master data: operators, points and interconnections."""
     pages = load.accept("gas_reference", list_pages(load.landing.responses("gas_reference")))
-    cells = F.transform(
-        F.map_entries("record"), lambda field: wide_cell(F.lower(field["key"]), empty_as_null(field["value"]))
-    )
     rows = pages.select("source", F.posexplode("content").alias("index", "record")).select(
         F.col("source").alias("request_key"),
         (F.col("index") + 1).alias("record_no"),
         F.lower(path_part("source", 1)).alias("table_name"),
-        cells.alias("cells"),
+        F.transform(F.map_keys("record"), F.lower).alias("labels"),
+        F.transform(F.map_values("record"), empty_as_null).alias("cells"),
     )
     load.clear(NETWORK_LISTS)
     append_wide(load, NETWORK_LISTS, rows)
@@ -146,9 +144,9 @@ def load_storage(load: Load) -> None:
     load.append(STORAGE, load.resume(STORAGE, nodes))
 
 
-def gas_flow_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gas_flow_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The latest version of every flow, allocation and firm capacity reading."""
-    return run_in_scratch(spark, landing_dir, load_readings).read(READINGS)
+    return load_into(spark, landing_dir, target, load_readings).read(READINGS)
 
 
 def gas_revision_merge(spark: SparkSession, landing_dir: str, cutoff: datetime = datetime(2024, 4, 2)) -> DataFrame:
@@ -166,9 +164,9 @@ def gas_revision_merge(spark: SparkSession, landing_dir: str, cutoff: datetime =
     )
 
 
-def gas_reference_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gas_reference_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every column of every record in the stored lists of operators, points and interconnections."""
-    dataset = run_in_scratch(spark, landing_dir, load_network_lists)
+    dataset = load_into(spark, landing_dir, target, load_network_lists)
     return read_cells(dataset, NETWORK_LISTS, "string", keep_absent=True).select(
         "request_key",
         "record_no",
@@ -178,6 +176,6 @@ def gas_reference_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def gas_storage_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gas_storage_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Daily storage and LNG figures of every country, company and location, with its parent's name."""
-    return run_in_scratch(spark, landing_dir, load_storage).read(STORAGE).drop("table_name", "source")
+    return load_into(spark, landing_dir, target, load_storage).read(STORAGE).drop("table_name", "source")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import number, whole_number
 from wattlake.functions.times import from_epoch, iso_time
-from wattlake.plans.loading import Load, once, run_in_scratch
-from wattlake.sources.delimited import Dialect, cell, labelled_cells, position_of, read_records
+from wattlake.plans.loading import Load, load_into, once
+from wattlake.sources.delimited import CSV, Dialect, Field, headers_after, melt_cells, position_of, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 
@@ -14,7 +14,13 @@ CONSUMPTION = Table("consumption", time="read_at", lookup=("lclid",))
 APPLIANCE_LOAD = Table("appliance_load", time="ts", grain="month", lookup=("house",))
 SYNTHETIC_PROFILES = Table("synthetic_profiles", key=("profile",), lookup=("profile", "series", "ts"))
 
-APPLIANCES = range(1, 10)
+APPLIANCE_FIELDS = {
+    "ts": Field("Time", iso_time),
+    "aggregate_w": Field("Aggregate", whole_number),
+    **{f"appliance{index}": Field(f"Appliance{index}", whole_number) for index in range(1, 10)},
+}
+PROFILE_DIALECT = Dialect(separator=";", preamble_prefix="#")
+EPOCH_SECONDS = "unixtimestamp"
 
 
 def consumption(landing: Landing) -> DataFrame:
@@ -40,13 +46,8 @@ def load_consumption(load: Load) -> None:
 
 def appliance_lines(files: DataFrame) -> DataFrame:
     """The lines of per-house logs in watts, with ``ts`` null where the time is not valid."""
-    return read_records(files).select(
-        F.col("source").alias("house"),
-        iso_time(cell("Time")).alias("ts"),
-        whole_number(cell("Aggregate")).alias("aggregate_w"),
-        *(whole_number(cell(f"Appliance{index}")).alias(f"appliance{index}") for index in APPLIANCES),
-        "line_no",
-    )
+    lines = read_records(files, CSV, APPLIANCE_FIELDS)
+    return lines.select(F.col("source").alias("house"), *APPLIANCE_FIELDS, "line_no")
 
 
 @once(APPLIANCE_LOAD)
@@ -60,26 +61,28 @@ def load_appliances(load: Load) -> None:
 @once(SYNTHETIC_PROFILES)
 def load_synthetic_profiles(load: Load) -> None:
     """Replace each landed electricity, hot water or heating profile, timed by its UTC epoch seconds."""
-    profile = F.regexp_replace("source", r"^([^/]*)/(.*?)(?:\.dat)?\z", "$1_$2")
-    series = F.transform("header", lambda name, index: F.when(index >= position_of("unixtimestamp"), name))
-    dialect = Dialect(separator=";", preamble_prefix="#")
-    lines = read_records(load.texts("synthetic_profile"), dialect, profile=profile, series=series)
-    timed = lines.withColumn("ts", from_epoch(whole_number(cell("unixtimestamp"))))
-    values = F.inline(labelled_cells("series", parse=number)).alias("series", "value")
-    load.upsert(SYNTHETIC_PROFILES, timed.select("profile", "ts", values))
+    lines = read_records(
+        load.texts("synthetic_profile"),
+        PROFILE_DIALECT,
+        {"ts": Field(EPOCH_SECONDS, lambda text: from_epoch(whole_number(text)))},
+        profile=F.regexp_replace("source", r"^([^/]*)/(.*?)(?:\.dat)?\z", "$1_$2"),
+        labels=headers_after(position_of(EPOCH_SECONDS)),
+    )
+    values = melt_cells(lines, number).select("profile", "ts", F.col("label").alias("series"), "value")
+    load.upsert(SYNTHETIC_PROFILES, values)
 
 
-def household_meter_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def household_meter_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Half-hourly consumption per household, with its tariff."""
-    return run_in_scratch(spark, landing_dir, load_consumption).read(CONSUMPTION)
+    return load_into(spark, landing_dir, target, load_consumption).read(CONSUMPTION)
 
 
-def appliance_load_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def appliance_load_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The total power of every house and that of its nine appliances, about every eight seconds."""
-    return run_in_scratch(spark, landing_dir, load_appliances).read(APPLIANCE_LOAD)
+    return load_into(spark, landing_dir, target, load_appliances).read(APPLIANCE_LOAD)
 
 
-def synthetic_profile_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def synthetic_profile_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every value of the synthetic profiles, with the profile's name as ``table_name``."""
-    profiles = run_in_scratch(spark, landing_dir, load_synthetic_profiles).read(SYNTHETIC_PROFILES)
+    profiles = load_into(spark, landing_dir, target, load_synthetic_profiles).read(SYNTHETIC_PROFILES)
     return profiles.withColumnRenamed("profile", "table_name")

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import number, whole_number
-from wattlake.functions.text import lookup, path_part
+from wattlake.functions.numbers import number, small_whole_number, whole_number
+from wattlake.functions.text import empty_as_null, lookup, path_part
 from wattlake.functions.times import moment, step_time
-from wattlake.plans.loading import Load, once, run_in_scratch
+from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.archives import read_text_members
-from wattlake.sources.delimited import Dialect, cell, cell_at, labelled_cells, read_records
+from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 from wattlake.warehouse.wide import append_wide
@@ -20,6 +20,7 @@ MASTER = Table("master")
 
 FEED = "industrial_load"
 DIALECT = Dialect(separator="\t")
+FIELDS = {"site_id": Field(("id", "ID"), whole_number), "sector": Field("Sector")}
 MEMBER_TABLES = {
     "load_profiles_tabsep.csv": "load",
     "hlt_profiles_tabsep.csv": "high_load_times",
@@ -38,23 +39,16 @@ def member_blocks(landing: Landing) -> DataFrame:
 
 
 def site_lines(blocks: DataFrame) -> DataFrame:
-    """One row per site and member with its ``values`` in the order of the steps, or its ``sector``.
+    """One row per site and member with its ``cells`` and, as ``labels``, the step of each cell.
 
     The 35,136 columns stay one array and never become columns of a plan.
     """
 
-    def step_and_position(name: Column, index: Column) -> Column:
-        step = F.when(name.startswith("time"), whole_number(F.substr(name, F.lit(5)), "int"))
-        return F.when(step.isNotNull(), F.struct(step.alias("step"), (index + 1).alias("position")))
-
-    positions = F.sort_array(F.array_compact(F.transform("header", step_and_position)))["position"]
-    return read_records(blocks.where("table_name is not null"), DIALECT, positions=positions).select(
-        F.col("source").alias("file_path"),
-        "table_name",
-        whole_number(cell("id", "ID")).alias("site_id"),
-        cell("Sector").alias("sector"),
-        F.transform("positions", lambda position: number(cell_at(position))).alias("values"),
-    )
+    def step(name: Column) -> Column:
+        return F.when(name.startswith("time"), small_whole_number(F.substr(name, F.lit(5))))
+
+    lines = read_records(blocks.where("table_name is not null"), DIALECT, FIELDS, labels=F.transform("header", step))
+    return lines.withColumnRenamed("source", "file_path")
 
 
 def time_of_step(step: str | Column) -> Column:
@@ -66,14 +60,15 @@ def load_industry(load: Load) -> None:
     """Store loads and high-load times as long series, and the master data beside them."""
     blocks = load.accept(FEED, member_blocks(load.landing))
     is_master = F.col("table_name") == "master"
-    values = F.posexplode_outer("values").alias("ts", "value")
-    steps = site_lines(blocks.where(~is_master)).select("file_path", "table_name", "site_id", values)
-    load.replace(PROFILES, steps.where("ts is not null").withColumn("ts", time_of_step("ts")))
-    sites = read_records(blocks.where(is_master), DIALECT).select("source", labelled_cells()).toDF("file_path", "cells")
+    steps = melt_cells(site_lines(blocks.where(~is_master)), number).withColumn("ts", time_of_step("label"))
+    load.replace(PROFILES, steps.select("file_path", "table_name", "site_id", "ts", "value"))
+    sites = site_lines(blocks.where(is_master)).select(
+        "file_path", F.col("header").alias("labels"), F.transform("cells", empty_as_null).alias("cells")
+    )
     load.clear(MASTER)
     append_wide(load, MASTER, sites, column_name=F.lower)
 
 
-def industrial_load_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def industrial_load_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Load in kW and the high-load flag per site and quarter hour, in UTC."""
-    return run_in_scratch(spark, landing_dir, load_industry).read(PROFILES)
+    return load_into(spark, landing_dir, target, load_industry).read(PROFILES)

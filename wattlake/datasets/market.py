@@ -3,14 +3,16 @@
 The files are wide, use German numbers and are stamped in Berlin wall-clock time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import german_number
 from wattlake.functions.text import identifier, path_part
 from wattlake.functions.times import HOUR, day_first_time, exists_twice, to_utc
-from wattlake.plans.loading import Load, run_in_scratch
-from wattlake.sources.delimited import Dialect, cell, labelled_cells, read_records
+from wattlake.plans.loading import Load, load_into
+from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
 from wattlake.warehouse.store import Table
 
 SERIES = Table("series", time="starts_at", grain="month", lookup=("zone", "series"), routed=True)
@@ -19,23 +21,20 @@ FEED = "market_data"
 DIALECT = Dialect(separator=";")
 LOCAL_ZONE = "Europe/Berlin"
 START, END = "Datum von", "Datum bis"
-
-
-def zone() -> Column:
-    """The zone of a file, whose path is ``TABLE/ZONE/NAME.csv``."""
-    return path_part("source", 2)
-
-
-def market_lines(files: DataFrame) -> DataFrame:
-    """The lines of market exports with ``local_start``, ``local_end`` and their series' ``cells``."""
-    series = F.transform("header", lambda name: F.when(~name.isin(START, END), name))
-    return read_records(files, DIALECT, series=series).select(
-        "source",
-        "line_no",
-        day_first_time(cell(START)).alias("local_start"),
-        day_first_time(cell(END)).alias("local_end"),
-        labelled_cells("series", parse=german_number).alias("cells"),
+FIELDS = {"local_start": Field(START, day_first_time), "local_end": Field(END, day_first_time)}
+
+
+def market_lines(files: DataFrame, series_name: Callable[[Column], Column]) -> DataFrame:
+    """The lines of exports at ``TABLE/ZONE/NAME.csv`` with their local period and their named series."""
+    lines = read_records(
+        files,
+        DIALECT,
+        FIELDS,
+        table_name=path_part("source", 1),
+        zone=path_part("source", 2),
+        labels=F.transform("header", lambda name: F.when(~name.isin(START, END), series_name(name))),
     )
+    return lines.drop("header")
 
 
 def with_utc_start(lines: DataFrame) -> DataFrame:
@@ -53,20 +52,14 @@ def with_utc_start(lines: DataFrame) -> DataFrame:
 
 def load_market_data(load: Load) -> None:
     """Append the exports that are not loaded yet as long series, to all their tables at once."""
-    lines = market_lines(load.new_files(SERIES, load.texts(FEED)))
+    lines = market_lines(load.new_files(SERIES, load.texts(FEED)), identifier)
     timed = load.accept(FEED, lines.withColumn("rejected", F.when(F.col("local_start").isNull(), "no start time")))
-    periods = with_utc_start(timed).select(
-        F.col("source").alias("file_path"),
-        path_part("source", 1).alias("table_name"),
-        zone().alias("zone"),
-        "starts_at",
-        (F.col("starts_at") + (F.col("local_end") - F.col("local_start"))).alias("ends_at"),
-        "cells",
-    )
-    cells = periods.select("*", F.inline("cells").alias("series", "value")).drop("cells")
-    load.append(SERIES, cells.withColumn("series", identifier("series")))
+    ends_at = F.col("starts_at") + (F.col("local_end") - F.col("local_start"))
+    cells = melt_cells(with_utc_start(timed).withColumn("ends_at", ends_at), german_number)
+    named = cells.withColumnsRenamed({"source": "file_path", "label": "series"})
+    load.append(SERIES, named.select("file_path", "table_name", "zone", "starts_at", "ends_at", "series", "value"))
 
 
-def market_data_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def market_data_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every cell of the market exports as a row of table, zone, UTC period, series and value."""
-    return run_in_scratch(spark, landing_dir, load_market_data).read(SERIES)
+    return load_into(spark, landing_dir, target, load_market_data).read(SERIES)

@@ -13,11 +13,11 @@ from wattlake.functions.numbers import number
 from wattlake.functions.text import identifier
 from wattlake.operators.keys import collect_few, latest
 from wattlake.operators.reshape import on_common_axis
-from wattlake.plans.loading import Load, run_in_scratch
-from wattlake.sources.delimited import cell, read_records
+from wattlake.plans.loading import Load, load_into
+from wattlake.sources.delimited import CSV, Field, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Dataset, Table
-from wattlake.warehouse.wide import MAX_COLUMNS, append_wide, read_cells, wide_cell
+from wattlake.warehouse.wide import MAX_COLUMNS, append_wide, read_cells
 
 NET_GENERATION = Table("net_generation", "ts", "month", key=("area", "ts", "production_type"), lookup=("area",))
 AREA_SERIES = Table("area_series", "ts", "month", key=("table_name", "area", "ts"), lookup=("area",), routed=True)
@@ -31,6 +31,16 @@ PLANTS = Table("plants")
 
 CELL = ("area", "dataset", "column_label", "ts")
 AREA_DATASETS = ("day_ahead_prices", "load", "load_forecast", "generation_forecast", "wind_and_solar_forecast")
+PLANT_FIELDS = {
+    "eic_code": Field("eic_code"),
+    "name": Field("name"),
+    "company": Field("company"),
+    "country": Field("country"),
+    "capacity": Field("capacity", number),
+    "energy_source": Field("energy_source"),
+    "lon": Field("lon", number),
+    "lat": Field("lat", number),
+}
 PLANT_LABEL = r"(?s)^\('(.*)', '(.*)'\)\z"
 
 
@@ -77,9 +87,12 @@ def _extend_list(load: Load, table: Table, entries: DataFrame) -> None:
 
 def load_area_series(load: Load) -> None:
     """Append prices, load and forecasts to one table per dataset, with a column per series."""
-    value = wide_cell(F.col("column_label"), F.coalesce("cell_value", F.lit(0.0)))
-    cells = current_cells(load.landing, *AREA_DATASETS)
-    rows = cells.groupBy(F.col("dataset").alias("table_name"), "area", "ts").agg(F.collect_list(value).alias("cells"))
+    cells = current_cells(load.landing, *AREA_DATASETS).fillna({"cell_value": 0.0})
+    # A time of an area has one cell per column of its table at most.
+    times = cells.groupBy(F.col("dataset").alias("table_name"), "area", "ts").agg(
+        F.collect_list(F.struct("column_label", "cell_value")).alias("series")
+    )
+    rows = times.selectExpr(*AREA_SERIES.key, "series.column_label as labels", "series.cell_value as cells")
     append_wide(load, AREA_SERIES, load.resume(AREA_SERIES, rows), column_name=series_name)
     _extend_list(load, AREAS, load.landing.table("power_series").select("area"))
 
@@ -123,14 +136,7 @@ def load_plant_generation(load: Load) -> None:
 
 def located_plants(files: DataFrame) -> DataFrame:
     """The records of power plant lists that have a position."""
-    plants = read_records(files).select(
-        F.col("source").alias("file_path"),
-        *(cell(name).alias(name) for name in ("eic_code", "name", "company", "country")),
-        number(cell("capacity")).alias("capacity"),
-        cell("energy_source").alias("energy_source"),
-        number(cell("lon")).alias("lon"),
-        number(cell("lat")).alias("lat"),
-    )
+    plants = read_records(files, CSV, PLANT_FIELDS).select(F.col("source").alias("file_path"), *PLANT_FIELDS)
     return plants.dropna(subset=["lon", "lat"])
 
 
@@ -139,14 +145,14 @@ def load_plants(load: Load) -> None:
     load.replace(PLANTS, located_plants(load.texts("plant_list")).where("eic_code is not null"))
 
 
-def net_generation_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def net_generation_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Net generation in MW per area, time and production type."""
-    return run_in_scratch(spark, landing_dir, load_net_generation).read(NET_GENERATION)
+    return load_into(spark, landing_dir, target, load_net_generation).read(NET_GENERATION)
 
 
-def area_series_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def area_series_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every stored price, load and forecast cell, under its raw header and its clean name."""
-    cells = read_cells(run_in_scratch(spark, landing_dir, load_area_series), AREA_SERIES)
+    cells = read_cells(load_into(spark, landing_dir, target, load_area_series), AREA_SERIES)
     return cells.select(
         F.col("table_name").alias("dataset"),
         "area",
@@ -157,16 +163,16 @@ def area_series_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def crossborder_flow_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def crossborder_flow_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The physical flow over every directed border at every time that any border reports."""
-    return run_in_scratch(spark, landing_dir, load_border_flows).read(BORDER_FLOWS)
+    return load_into(spark, landing_dir, target, load_border_flows).read(BORDER_FLOWS)
 
 
-def plant_generation_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def plant_generation_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Generation in MW per power plant and time."""
-    return run_in_scratch(spark, landing_dir, load_plant_generation).read(PLANT_GENERATION)
+    return load_into(spark, landing_dir, target, load_plant_generation).read(PLANT_GENERATION)
 
 
-def plant_list_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def plant_list_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The power plants that can be put on a map and matched by their identification code."""
-    return run_in_scratch(spark, landing_dir, load_plants).read(PLANTS)
+    return load_into(spark, landing_dir, target, load_plants).read(PLANTS)

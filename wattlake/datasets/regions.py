@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.geometry import area_and_centroid, parse_geometry
 from wattlake.operators.keys import earliest
-from wattlake.plans.loading import Load, once, run_in_scratch
+from wattlake.plans.loading import Load, load_into, once
 from wattlake.session import materialize, spread
-from wattlake.sources.delimited import Dialect, cell, read_records
+from wattlake.sources.delimited import Dialect, Field, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 
@@ -15,6 +15,7 @@ REGIONS = Table("regions")
 POSTCODES = Table("postcodes", lookup=("code",))
 
 POSTCODE_DIALECT = Dialect(separator=";", quote="'")
+POSTCODE_FIELDS = {"code": Field("CODE"), "nuts3": Field("NUTS3")}
 
 
 def outlines(landing: Landing, condition: str | Column) -> DataFrame:
@@ -47,7 +48,7 @@ def load_regions(load: Load) -> None:
 
 def postcode_pairs(files: DataFrame) -> DataFrame:
     """The lines of postcode lists as ``code`` and ``nuts3``, its district."""
-    return read_records(files, POSTCODE_DIALECT).select(cell("CODE").alias("code"), cell("NUTS3").alias("nuts3"))
+    return read_records(files, POSTCODE_DIALECT, POSTCODE_FIELDS).select(*POSTCODE_FIELDS)
 
 
 @once(POSTCODES)
@@ -60,11 +61,11 @@ def load_postcodes(load: Load) -> None:
     load.replace(POSTCODES, postcodes.select("code", "nuts3", *levels, "longitude", "latitude"))
 
 
-def region_centroid_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def region_centroid_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every region with its area and centroid."""
-    return run_in_scratch(spark, landing_dir, load_regions).read(REGIONS).drop("area_name", "geometry")
+    return load_into(spark, landing_dir, target, load_regions).read(REGIONS).drop("area_name", "geometry")
 
 
-def postcode_region_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+def postcode_region_map(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every pair of a postcode and a district, with the regions above and the district's centroid."""
-    return run_in_scratch(spark, landing_dir, load_postcodes).read(POSTCODES)
+    return load_into(spark, landing_dir, target, load_postcodes).read(POSTCODES)

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import german_number, whole_number
+from wattlake.functions.numbers import german_number, small_whole_number, whole_number
+from wattlake.functions.text import empty_as_null
 from wattlake.functions.times import CLOCK, ISO_DATE, day_first_date, iso_time
 from wattlake.operators.keys import first_present, violating_keys
-from wattlake.plans.loading import Load, once, run_in_scratch
+from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.archives import read_xml_members
-from wattlake.sources.delimited import Dialect, cell_at, labelled_cells, read_records
+from wattlake.sources.delimited import Dialect, Field, cell_at, read_headers, read_records
 from wattlake.sources.landing import usable
 from wattlake.warehouse.store import Table
-from wattlake.warehouse.wide import append_wide, read_cells, wide_cell
+from wattlake.warehouse.wide import append_wide, read_cells
 
 UNIT_TABLES = Table("unit_register", lookup=("record_key",), routed=True)
 UNIT_KEY_PROBLEMS = Table("unit_key_problems")
@@ -30,6 +31,17 @@ KEY_FIELDS = (
     "MarktateurMastrNummer",
 )
 CHARGER_DIALECT = Dialect(separator=";", preamble_lines=10)
+CHARGER_FIELDS = {
+    "charger_id": Field(1, whole_number),
+    "operator": Field(2),
+    "charge_points": Field(3, small_whole_number),
+    "rated_kw": Field(4, german_number),
+    "commissioned_on": Field(5, day_first_date),
+    "postcode": Field(6),
+    "town": Field(7),
+    "latitude": Field(8, german_number),
+    "longitude": Field(9, german_number),
+}
 
 
 def field_name(name: Column) -> Column:
@@ -43,37 +55,34 @@ def register_table(member: str | Column) -> Column:
 
 
 def field(name: str | Column) -> Column:
-    """The text of one of a register record's ``fields``; null if it is empty or absent."""
-    return F.get("fields.value", (F.array_position("fields.label", name) - 1).cast("int"))
+    """The text of one of a register record's fields; null if it is empty or absent."""
+    return cell_at(F.array_position("labels", name).cast("int"))
 
 
 def unit_records(blocks: DataFrame) -> DataFrame:
-    """One row per register record with its table, its shard's ``key_field`` and its ``fields``."""
-
-    def fields(record: Column) -> Column:
-        return F.transform(F.map_entries(record), lambda entry: wide_cell(field_name(entry["key"]), entry["value"]))
-
+    """One row per register record with its table, its shard's ``key_field``, ``labels`` and ``cells``."""
     shards = blocks.select(
         F.col("source").alias("file_path"),
         register_table("member").alias("table_name"),
         first_present(KEY_FIELDS, F.transform("member_fields", field_name)).alias("key_field"),
         "records",
     )
-    return shards.withColumn("fields", F.explode(F.transform("records", fields))).drop("records")
+    records = shards.select("file_path", "table_name", "key_field", F.inline("records"))
+    return records.withColumn("labels", F.transform("labels", field_name))
 
 
 def _with_checked_times(records: DataFrame) -> DataFrame:
-    """Turn ``fields`` into ``cells`` in which invalid times are null; ``invalid_times`` lists those."""
+    """Set the cells of time fields that hold no valid time to null; ``invalid_times`` lists those fields."""
 
-    def is_invalid_time(entry: Column) -> Column:
-        time = iso_time(entry["value"], rf"{ISO_DATE}(?:T{CLOCK}(?:\.\d+)?)?")
-        return entry["label"].contains("Datum") & entry["value"].isNotNull() & time.isNull()
+    def if_invalid_time(label: Column, text: Column) -> Column:
+        time = iso_time(text, rf"{ISO_DATE}(?:T{CLOCK}(?:\.\d+)?)?")
+        return F.when(label.contains("Datum") & text.isNotNull() & time.isNull(), label)
 
-    def checked(entry: Column) -> Column:
-        return wide_cell(entry["label"], F.when(~F.array_contains("invalid_times", entry["label"]), entry["value"]))
+    def checked(label: Column, text: Column) -> Column:
+        return F.when(~F.array_contains("invalid_times", label), text)
 
-    records = records.withColumn("invalid_times", F.filter("fields", is_invalid_time)["label"])
-    return records.withColumn("cells", F.transform("fields", checked)).drop("fields")
+    records = records.withColumn("invalid_times", F.array_compact(F.zip_with("labels", "cells", if_invalid_time)))
+    return records.withColumn("cells", F.zip_with("labels", "cells", checked))
 
 
 def _typed_field(name: str, text: Column) -> Column:
@@ -95,33 +104,23 @@ def load_units(load: Load) -> None:
 def load_chargers(load: Load) -> None:
     """Replace the typed table of public charging devices."""
     files = load.usable("charger_register", load.landing.latin1_texts("charger_register"))
-    chargers = read_records(files, CHARGER_DIALECT).select(
-        F.col("source").alias("file_path"),
-        whole_number(cell_at(1)).alias("charger_id"),
-        cell_at(2).alias("operator"),
-        whole_number(cell_at(3), "int").alias("charge_points"),
-        german_number(cell_at(4)).alias("rated_kw"),
-        day_first_date(cell_at(5)).alias("commissioned_on"),
-        cell_at(6).alias("postcode"),
-        cell_at(7).alias("town"),
-        german_number(cell_at(8)).alias("latitude"),
-        german_number(cell_at(9)).alias("longitude"),
-    )
-    load.replace(CHARGERS, chargers)
+    chargers = read_records(files, CHARGER_DIALECT, CHARGER_FIELDS)
+    load.replace(CHARGERS, chargers.select(F.col("source").alias("file_path"), *CHARGER_FIELDS))
 
 
 @once(CHARGER_SHEETS)
 def load_charger_sheets(load: Load) -> None:
     """Replace the register of charging devices as published: text under its own headers."""
-    records = read_records(usable(load.landing.latin1_texts("charger_register")), CHARGER_DIALECT)
-    rows = records.select(F.col("source").alias("file_path"), labelled_cells().alias("cells"))
+    files = usable(load.landing.latin1_texts("charger_register"))
+    rows = read_records(files, CHARGER_DIALECT).select("source", "header", F.transform("cells", empty_as_null))
+    headers = read_headers(files, CHARGER_DIALECT).withColumnRenamed("header", "labels")
     load.clear(CHARGER_SHEETS)
-    append_wide(load, CHARGER_SHEETS, rows)
+    append_wide(load, CHARGER_SHEETS, rows.toDF("file_path", "labels", "cells"), headers)
 
 
-def unit_register_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def unit_register_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every filled field of every register record, as text or as a time, under the record's key."""
-    cells = read_cells(run_in_scratch(spark, landing_dir, load_units), UNIT_TABLES, "string")
+    cells = read_cells(load_into(spark, landing_dir, target, load_units), UNIT_TABLES, "string")
     is_time = F.col("label").contains("Datum")
     return cells.where("value is not null or array_contains(invalid_times, label)").select(
         "file_path",
@@ -134,6 +133,6 @@ def unit_register_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def charger_register_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def charger_register_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The public charging devices with typed counts, powers, dates and positions."""
-    return run_in_scratch(spark, landing_dir, load_chargers).read(CHARGERS)
+    return load_into(spark, landing_dir, target, load_chargers).read(CHARGERS)

@@ -11,18 +11,26 @@ from wattlake.functions.text import path_part
 from wattlake.functions.times import day_first_time, day_of, iso_time
 from wattlake.operators.keys import earliest
 from wattlake.operators.reshape import on_common_axis
-from wattlake.plans.loading import Load, once, run_in_scratch
-from wattlake.sources.delimited import Dialect, cell, cell_at, labelled_cells, read_records
+from wattlake.plans.loading import Load, load_into, once
+from wattlake.sources.delimited import CSV, Dialect, Field, headers_after, melt_cells, read_records
 from wattlake.sources.documents import json_member, read_documents
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Dataset, Table
-from wattlake.warehouse.wide import append_wide, read_cells
+from wattlake.warehouse.wide import append_wide, read_cells, with_repeats_marked
 
 NATIONAL_CAPACITY = Table("national_capacity")
 CAPACITY_FACTORS = Table("capacity_factors", time="ts", grain="year", routed=True)
 SOLAR_FEEDIN = Table("solar_feedin", time="read_at", grain="month", lookup=("plant_id", "plant"))
 POWER_CURVES = Table("power_curves", lookup=("model", "wind_speed"))
 
+CAPACITY_FIELDS = {
+    "technology": Field("technology"),
+    "source": Field("source"),
+    "year": Field("year", whole_number),
+    "country": Field("country"),
+    "capacity": Field("capacity", number),
+    "comment": Field("comment"),
+}
 FEEDIN_DIALECT = Dialect(preamble_lines=4)
 CURVE_CHART = "struct<labels array<double>, datasets array<struct<label string, data array<double>>>>"
 NEGLIGIBLE_KW = 1e-6
@@ -30,16 +38,8 @@ NEGLIGIBLE_KW = 1e-6
 
 def load_national_capacity(load: Load) -> None:
     """Replace the installed capacities per technology, source, year and country."""
-    capacities = read_records(load.texts("national_capacity")).select(
-        F.col("source").alias("file_path"),
-        cell("technology").alias("technology"),
-        cell("source").alias("source"),
-        whole_number(cell("year")).alias("year"),
-        cell("country").alias("country"),
-        number(cell("capacity")).alias("capacity"),
-        cell("comment").alias("comment"),
-    )
-    load.replace(NATIONAL_CAPACITY, capacities)
+    capacities = read_records(load.texts("national_capacity"), CSV, CAPACITY_FIELDS, file_path=F.col("source"))
+    load.replace(NATIONAL_CAPACITY, capacities.select("file_path", *CAPACITY_FIELDS))
 
 
 def create_capacity_totals_function(dataset: Dataset) -> None:
@@ -71,20 +71,17 @@ def _factor_target(table_name: Column) -> Column:
         code = F.when(table_name == "capacity_solar", header).otherwise(F.substring_index(header, "_", 1))
         return F.when(_factor_table(header) == table_name, F.lower(code))
 
-    return F.struct(table_name.alias("table_name"), F.transform("header", country).alias("countries"))
+    countries = with_repeats_marked(F.transform(headers_after(1), country))
+    return F.struct(table_name.alias("table_name"), countries.alias("labels"))
 
 
 @once(CAPACITY_FACTORS)
 def load_capacity_factors(load: Load) -> None:
     """Replace the onshore, offshore and solar tables, each with one column per country."""
     targets = F.transform(F.array_distinct(F.array_compact(F.transform("header", _factor_table))), _factor_target)
-    lines = read_records(load.texts("capacity_factor"), targets=targets)
-    rows = lines.select("source", "cells", F.inline("targets")).select(
-        F.col("source").alias("file_path"),
-        "table_name",
-        iso_time(cell_at(1)).alias("ts"),
-        labelled_cells("countries", first=2, parse=number).alias("cells"),
-    )
+    lines = read_records(load.texts("capacity_factor"), CSV, {"ts": Field(1, iso_time)}, targets=targets)
+    factors = lines.withColumn("cells", F.transform("cells", number))
+    rows = factors.select(F.col("source").alias("file_path"), F.inline("targets"), "ts", "cells")
     load.clear(CAPACITY_FACTORS)
     append_wide(load, CAPACITY_FACTORS, rows)
 
@@ -99,10 +96,9 @@ def load_solar_feedin(load: Load) -> None:
     n_lines = F.size(F.filter(FEEDIN_DIALECT.records(payload), lambda record: record.rlike(r"\S"))) - 1
     n_plants = F.size(FEEDIN_DIALECT.cells(FEEDIN_DIALECT.first_record(payload))) - 1
     days = load.accept("solar_feedin", files.withColumn("rejected", F.when(n_lines * n_plants < 2, "empty day")))
-    lines = read_records(days, FEEDIN_DIALECT, plant_id=path_part("source", 1))
-    plants = F.inline(labelled_cells(first=2, parse=german_number)).alias("plant", "value")
-    cells = lines.withColumn("read_at", day_first_time(cell_at(1))).select("plant_id", "read_at", plants)
-    feedin = cells.select("plant_id", "plant", "read_at", "value")
+    fields = {"read_at": Field(1, day_first_time)}
+    lines = read_records(days, FEEDIN_DIALECT, fields, plant_id=path_part("source", 1), labels=headers_after(1))
+    feedin = melt_cells(lines, german_number).select("plant_id", F.col("label").alias("plant"), "read_at", "value")
     load.append(SOLAR_FEEDIN, load.resume_each(SOLAR_FEEDIN, feedin, "plant_id", mark=day_of("read_at")))
 
 
@@ -142,23 +138,23 @@ def power_curves_wide(dataset: Dataset, models: Sequence[str]) -> DataFrame:
     return curves.groupBy("wind_speed").pivot("model", list(models)).max("power_kw")
 
 
-def national_capacity_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+def national_capacity_totals(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Installed capacity per year, country and technology, through the SQL table function."""
-    create_capacity_totals_function(run_in_scratch(spark, landing_dir, load_national_capacity))
+    create_capacity_totals_function(load_into(spark, landing_dir, target, load_national_capacity))
     return spark.sql("SELECT * FROM national_capacity_totals()")
 
 
-def capacity_factor_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def capacity_factor_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Hourly capacity factors per table and country."""
-    cells = read_cells(run_in_scratch(spark, landing_dir, load_capacity_factors), CAPACITY_FACTORS)
+    cells = read_cells(load_into(spark, landing_dir, target, load_capacity_factors), CAPACITY_FACTORS)
     return cells.withColumnsRenamed({"label": "country", "value": "factor"})
 
 
-def solar_feedin_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def solar_feedin_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Solar feed-in per unit, plant and local time."""
-    return run_in_scratch(spark, landing_dir, load_solar_feedin).read(SOLAR_FEEDIN)
+    return load_into(spark, landing_dir, target, load_solar_feedin).read(SOLAR_FEEDIN)
 
 
-def turbine_curve_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def turbine_curve_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The power of every turbine model at every speed of the common axis."""
-    return run_in_scratch(spark, landing_dir, load_power_curves).read(POWER_CURVES)
+    return load_into(spark, landing_dir, target, load_power_curves).read(POWER_CURVES)

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import number, whole_number
-from wattlake.functions.text import lookup, path_part
-from wattlake.functions.times import HOUR, ISO_DATE, iso_time, step_time
+from wattlake.functions.text import empty_as_null, lookup, path_part
+from wattlake.functions.times import HOUR, iso_midnight, step_time
 from wattlake.operators.reshape import column_groups, stack
-from wattlake.plans.loading import Load, run_in_scratch
+from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
-from wattlake.sources.delimited import cell, cell_at, labelled_cells, position_of, read_headers, read_records
+from wattlake.sources.delimited import CSV, Field, cell_at, position_of, read_headers, read_records
 from wattlake.warehouse.store import Dataset, Table
-from wattlake.warehouse.wide import append_filled_columns, append_wide
+from wattlake.warehouse.wide import append_filled_columns, append_wide, with_repeats_marked
 
 DEMANDS = Table("demands", time="date_from", grain="year", routed=True)
 FCR_RESULTS = Table("fcr_results", time="date_from", grain="year")
@@ -63,6 +63,19 @@ FRR_MEASURES = {
     **{f"{name}_energy_price_eur_mwh": rf"_{name.upper()}_ENERGY_PRICE_\[EUR/MWh\]" for name in STATISTICS},
 }
 
+LINE_FIELDS = {
+    "product": Field(("PRODUCT", "PRODUCTNAME")),
+    "first_day": Field(("DELIVERY_DATE", "DATE_FROM"), iso_midnight),
+    "last_day": Field("DATE_TO", iso_midnight),
+}
+BID_FIELDS = {
+    "country": Field("COUNTRY"),
+    "price_per_product": Field("CAPACITY_PRICE_[EUR/MW]", number),
+    "price_per_hour": Field("CAPACITY_PRICE_[(EUR/MW)/h]", number),
+    "energy_price_eur_mwh": Field("ENERGY_PRICE_[EUR/MWh]", number),
+    "offered_capacity_mw": Field("OFFERED_CAPACITY_[MW]", number),
+    "allocated_capacity_mw": Field("ALLOCATED_CAPACITY_[MW]", number),
+}
 CAPACITY_PRODUCT = r"^[A-Za-z]+_(\d\d)_(\d\d)\z"
 LINE_COLUMNS = ("file_path", "table_name", "date_from", "date_to", "product")
 
@@ -72,44 +85,41 @@ def area_code(area: Column) -> Column:
     return F.coalesce(lookup(area, AREA_CODES), area)
 
 
-def tender_lines(sheets: DataFrame, **per_sheet: Column) -> DataFrame:
+def tender_lines(sheets: DataFrame, fields: Mapping[str, Field], **per_sheet: Column) -> DataFrame:
     """The lines of tender sheets with their product, its ``hours`` and its delivery period.
 
     A capacity product such as ``NEG_04_08`` names its first and last hour; a line with any other
     is ``rejected``. Energy products are dated by their delivery day alone.
     """
-    lines = read_records(sheets, is_energy=position_of("DELIVERY_DATE").isNotNull(), **per_sheet)
-    lines = lines.withColumn("product", cell("PRODUCT", "PRODUCTNAME"))
+    is_energy = position_of("DELIVERY_DATE").isNotNull()
+    lines = read_records(sheets, CSV, fields, table_name=path_part("source", 1), is_energy=is_energy, **per_sheet)
     first, last = (whole_number(F.regexp_extract("product", CAPACITY_PRODUCT, group)) for group in (1, 2))
     lines = lines.withColumns({"first_hour": first, "last_hour": last})
     hours, capacity = F.col("last_hour") - F.col("first_hour"), ~F.col("is_energy")
-    first_day = iso_time(cell("DELIVERY_DATE", "DATE_FROM"), ISO_DATE)
     return lines.withColumns({
         "file_path": F.col("source"),
-        "table_name": path_part("source", 1),
         "hours": F.when(capacity & (hours > 0), hours),
-        "date_from": step_time(first_day, F.when(capacity, F.col("first_hour")).otherwise(0), HOUR),
-        "date_to": F.when(capacity, step_time(iso_time(cell("DATE_TO"), ISO_DATE), "last_hour", HOUR)),
+        "date_from": step_time(F.col("first_day"), F.when(capacity, F.col("first_hour")).otherwise(0), HOUR),
+        "date_to": F.when(capacity, step_time(F.col("last_day"), "last_hour", HOUR)),
         "rejected": F.when(capacity & (F.coalesce(hours, F.lit(0)) <= 0), "malformed product"),
     })
 
 
-def _hourly_price(position: Column) -> Column:
-    per_product = F.get("header", (position - 1).cast("int")).endswith("[EUR/MW]")
-    return number(cell_at(position)) / F.when(per_product, F.col("hours")).otherwise(1)
-
-
 def _area_rows(load: Load, feed: str, table: Table, measures: Mapping[str, str]) -> DataFrame:
     """The feed's new sheets with one row per line and area that has any of the measures."""
-    sheets = load.new_files(table, load.texts(feed))
-    lines = tender_lines(sheets, groups=column_groups(F.col("header"), "area", measures))
+    lines = tender_lines(
+        load.new_files(table, load.texts(feed)),
+        LINE_FIELDS,
+        groups=column_groups(F.col("header"), "area", measures),
+        priced_per_product=F.transform("header", lambda name: name.endswith("_CAPACITY_PRICE_[EUR/MW]")),
+    )
+
+    def value(position: Column) -> Column:
+        hours = F.when(F.get("priced_per_product", position - 1), F.col("hours")).otherwise(1)
+        return number(cell_at(position)) / hours
 
     def measured(group: Column) -> Column:
-        values = [
-            (_hourly_price(group[name]) if "_capacity_price_" in name else number(cell_at(group[name]))).alias(name)
-            for name in measures
-        ]
-        return F.struct(area_code(group["area"]).alias("area"), *values)
+        return F.struct(area_code(group["area"]).alias("area"), *(value(group[name]).alias(name) for name in measures))
 
     areas = F.transform("groups", measured).alias("areas")
     accepted = load.accept(feed, lines.select("source", "line_no", "rejected", *LINE_COLUMNS, areas))
@@ -133,18 +143,16 @@ def load_frr_results(load: Load) -> None:
 
 def load_bids(load: Load) -> None:
     """Append anonymous bids. A table does not get the price columns that its sheets never fill."""
-    lines = tender_lines(load.new_files(BIDS, load.texts("reserve_bid"))).withColumn("country", cell("COUNTRY"))
-    capacity_price = _hourly_price(position_of("CAPACITY_PRICE_[EUR/MW]", "CAPACITY_PRICE_[(EUR/MW)/h]"))
-    bids = lines.select(
+    bids = tender_lines(load.new_files(BIDS, load.texts("reserve_bid")), LINE_FIELDS | BID_FIELDS).select(
         "source",
         "line_no",
         "rejected",
         *LINE_COLUMNS,
         F.when(~F.col("country").isin(*MISSING), area_code(F.upper("country"))).alias("area"),
-        capacity_price.alias("capacity_price_eur_mwh"),
-        number(cell("ENERGY_PRICE_[EUR/MWh]")).alias("energy_price_eur_mwh"),
-        number(cell("OFFERED_CAPACITY_[MW]")).alias("offered_capacity_mw"),
-        number(cell("ALLOCATED_CAPACITY_[MW]")).alias("allocated_capacity_mw"),
+        F.coalesce(F.col("price_per_product") / F.col("hours"), "price_per_hour").alias("capacity_price_eur_mwh"),
+        "energy_price_eur_mwh",
+        "offered_capacity_mw",
+        "allocated_capacity_mw",
     )
     append_filled_columns(load, BIDS, load.accept("reserve_bid", bids).drop("source", "line_no"))
 
@@ -161,8 +169,9 @@ def load_sheets(load: Load) -> None:
     names = F.transform("header", column_name)
     origin = (F.col("source").alias("file_path"), path_part("source", 1).alias("table_name"))
     load.append(SHEET_COLUMNS, read_headers(sheets).select(*origin, F.array_compact(names).alias("column_names")))
-    lines = read_records(sheets, names=names).select(*origin, "line_no", labelled_cells("names").alias("cells"))
-    append_wide(load, SHEETS, lines)
+    lines = read_records(sheets, labels=with_repeats_marked(names))
+    cells = F.transform("cells", empty_as_null).alias("cells")
+    append_wide(load, SHEETS, lines.select(*origin, "line_no", "labels", cells))
 
 
 def column_changes(dataset: Dataset) -> DataFrame:
@@ -176,26 +185,26 @@ def column_changes(dataset: Dataset) -> DataFrame:
     return changes.where("change is not null")
 
 
-def reserve_demand_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def reserve_demand_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Tendered demand, export limit and core portion per product and area."""
-    return run_in_scratch(spark, landing_dir, load_demands).read(DEMANDS)
+    return load_into(spark, landing_dir, target, load_demands).read(DEMANDS)
 
 
-def reserve_fcr_result_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def reserve_fcr_result_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Primary reserve demand, settlement price and deficit or surplus per product and area."""
-    return run_in_scratch(spark, landing_dir, load_fcr_results).read(FCR_RESULTS)
+    return load_into(spark, landing_dir, target, load_fcr_results).read(FCR_RESULTS)
 
 
-def reserve_frr_result_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def reserve_frr_result_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The eight result measures of restoration reserve per product and area."""
-    return run_in_scratch(spark, landing_dir, load_frr_results).read(FRR_RESULTS)
+    return load_into(spark, landing_dir, target, load_frr_results).read(FRR_RESULTS)
 
 
-def reserve_bid_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def reserve_bid_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every anonymous bid with its delivery period, hourly price and area code."""
-    return run_in_scratch(spark, landing_dir, load_bids).read(BIDS)
+    return load_into(spark, landing_dir, target, load_bids).read(BIDS)
 
 
-def schema_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Store all tender sheets and report how their columns changed from sheet to sheet."""
-    return column_changes(run_in_scratch(spark, landing_dir, load_sheets))
+    return column_changes(load_into(spark, landing_dir, target, load_sheets))

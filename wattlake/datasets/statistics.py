@@ -7,10 +7,10 @@ from wattlake.functions.numbers import number
 from wattlake.functions.text import empty_as_null
 from wattlake.functions.times import CLOCK, ISO_DATE
 from wattlake.functions.units import MINUTES_PER_HOUR
-from wattlake.plans.loading import Load, once, run_in_scratch
-from wattlake.sources.delimited import cell, cell_at, labelled_cells, read_headers, read_records
+from wattlake.plans.loading import Load, load_into, once
+from wattlake.sources.delimited import CSV, Field, cell_at, headers_after, melt_cells, read_headers, read_records
 from wattlake.warehouse.store import Table
-from wattlake.warehouse.wide import append_wide, read_cells, wide_cell
+from wattlake.warehouse.wide import append_wide, read_cells, with_repeats_marked
 
 HEAT_PROFILES = Table("heat_profiles", time="utc_time", grain="year")
 SECTOR_BALANCES = Table("sector_balances", lookup=("zone", "year"), routed=True)
@@ -34,15 +34,15 @@ def _offset_minutes(stamp: Column) -> Column:
 @once(HEAT_PROFILES)
 def load_heat_profiles(load: Load) -> None:
     """Replace the hourly heat demand and heat pump efficiency, a column per country and variable."""
-    hours = read_records(load.texts("heat_profile")).withColumn("local_stamp", cell("cet_cest_timestamp")).select(
-        F.col("source").alias("file_path"),
-        _wall_clock(cell("utc_timestamp")).alias("utc_time"),
-        _wall_clock(F.col("local_stamp")).alias("local_time"),
-        _offset_minutes(F.col("local_stamp")).alias("offset_minutes"),
-        labelled_cells(first=3, parse=number).alias("cells"),
-    )
+    times = {
+        "utc_time": Field("utc_timestamp", _wall_clock),
+        "local_time": Field("cet_cest_timestamp", _wall_clock),
+        "offset_minutes": Field("cet_cest_timestamp", _offset_minutes),
+    }
+    hours = read_records(load.texts("heat_profile"), CSV, times, labels=with_repeats_marked(headers_after(2)))
+    values = F.transform("cells", number).alias("cells")
     load.clear(HEAT_PROFILES)
-    append_wide(load, HEAT_PROFILES, hours)
+    append_wide(load, HEAT_PROFILES, hours.select(F.col("source").alias("file_path"), *times, "labels", values))
 
 
 def _sheet_part(group: int) -> Column:
@@ -56,20 +56,17 @@ def _year_headers() -> Column:
 def transposed_sheets(sheets: DataFrame) -> DataFrame:
     """One row per sheet and year that has any number, with a cell for each label's first line."""
     two_labels = _sheet_part(SECTION).isin(*SECTIONS_WITH_TWO_LABELS)
-    lines = read_records(sheets, years=_year_headers(), two_labels=two_labels)
+    lines = read_records(sheets, labels=_year_headers(), two_labels=two_labels)
     joined = F.btrim(F.concat_ws("_", cell_at(1), F.when(F.col("two_labels"), cell_at(2))), F.lit("_"))
-    figures = lines.withColumn("label", empty_as_null(joined)).select(
-        "source", "line_no", "label", F.inline(labelled_cells("years", parse=number)).alias("year", "value")
-    )
-    firsts = figures.groupBy("source", F.col("year").cast("int").alias("year"), "label").agg(
+    figures = melt_cells(lines.withColumn("item", empty_as_null(joined)), number)
+    firsts = figures.groupBy("source", F.col("label").cast("int").alias("year"), "item").agg(
         F.min_by("value", "line_no").alias("value"), F.count("value").alias("n_numbers")
     )
-    label = F.col("label")
-    by_year = firsts.groupBy("source", "year").agg(
-        F.collect_list(F.when(label.isNotNull(), wide_cell(label, F.col("value")))).alias("cells"),
-        F.sum("n_numbers").alias("n_numbers"),
+    # A year of a sheet has one figure per column of its table at most.
+    years = firsts.groupBy("source", "year").agg(
+        F.collect_list(F.struct("item", "value")).alias("figures"), F.sum("n_numbers").alias("n_numbers")
     )
-    return by_year.where("n_numbers > 0").drop("n_numbers")
+    return years.where("n_numbers > 0").selectExpr("source", "year", "figures.item as labels", "figures.value as cells")
 
 
 @once(SECTOR_BALANCES)
@@ -83,15 +80,16 @@ def load_sector_balances(load: Load) -> None:
         "year",
         F.lower(F.concat_ws("_", _sheet_part(SECTION), _sheet_part(SHEET))).alias("table_name"),
         _sheet_part(ZONE).alias("zone"),
+        "labels",
         "cells",
     )
     load.clear(SECTOR_BALANCES)
     append_wide(load, SECTOR_BALANCES, rows)
 
 
-def heat_profile_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def heat_profile_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every hourly heat profile value with its UTC and local time, country and variable."""
-    cells = read_cells(run_in_scratch(spark, landing_dir, load_heat_profiles), HEAT_PROFILES)
+    cells = read_cells(load_into(spark, landing_dir, target, load_heat_profiles), HEAT_PROFILES)
     name = F.split("label", "_", 2)
     return cells.select(
         "file_path",
@@ -104,7 +102,7 @@ def heat_profile_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def sector_balance_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def sector_balance_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every figure of the sector balances by sheet, year and label."""
-    cells = read_cells(run_in_scratch(spark, landing_dir, load_sector_balances), SECTOR_BALANCES)
+    cells = read_cells(load_into(spark, landing_dir, target, load_sector_balances), SECTOR_BALANCES)
     return cells.select("file_path", "year", "label", "table_name", "zone", "value")

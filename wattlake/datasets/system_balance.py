@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import german_number
 from wattlake.functions.text import identifier, path_part
 from wattlake.functions.times import ISO_DATE, moment
-from wattlake.plans.loading import Load, run_in_scratch
-from wattlake.sources.delimited import Dialect, cell_at, labelled_cells, read_records
+from wattlake.plans.loading import Load, load_into
+from wattlake.sources.delimited import Dialect, Field, headers_after, melt_cells, read_records
 from wattlake.warehouse.store import Table
 
 BALANCES = Table(
@@ -65,19 +65,20 @@ def load_balances(load: Load) -> None:
     """Append each table's final figures from its own latest stored time on."""
     complete = [name for name in FORECASTS if name in load.stored.members(BALANCES)]
     files = load.texts("system_balance").withColumn("table_name", path_part("source", 1))
-    series = F.transform("header", lambda name: identifier(name, remove="()"))
-    records = read_records(files.where(~F.col("table_name").isin(complete)), Dialect(separator=";"), series=series)
-    lines = records.withColumns({"starts_at": _utc_time(cell_at(1)), "ends_at": _utc_time(cell_at(2))})
-    cells = lines.where(is_final(load.now)).select(
-        F.col("source").alias("file_path"),
-        "table_name",
-        "starts_at",
-        "ends_at",
-        F.inline(labelled_cells("series", first=3, parse=german_number)).alias("series", "value"),
+    lines = read_records(
+        files.where(~F.col("table_name").isin(complete)),
+        Dialect(separator=";"),
+        {"starts_at": Field(1, _utc_time), "ends_at": Field(2, _utc_time)},
+        labels=F.transform(headers_after(2), lambda name: identifier(name, remove="()")),
     )
-    load.append(BALANCES, load.resume(BALANCES, cells))
+    cells = melt_cells(lines.where(is_final(load.now)), german_number)
+    named = cells.withColumnsRenamed({"source": "file_path", "label": "series"})
+    figures = named.select("file_path", "table_name", "starts_at", "ends_at", "series", "value")
+    load.append(BALANCES, load.resume(BALANCES, figures))
 
 
-def system_balance_ingest(spark: SparkSession, landing_dir: str, now: datetime = datetime(2024, 5, 1)) -> DataFrame:
+def system_balance_ingest(
+    spark: SparkSession, landing_dir: str, target: str | None = None, now: datetime = datetime(2024, 5, 1)
+) -> DataFrame:
     """The figures of all balance tables that are final at ``now``, as long series."""
-    return run_in_scratch(spark, landing_dir, load_balances, now=now).read(BALANCES)
+    return load_into(spark, landing_dir, target, load_balances, now=now).read(BALANCES)

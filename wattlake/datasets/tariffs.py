@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.datasets.regions import postcode_pairs
-from wattlake.functions.html import first_table, table_rows, text_lines
-from wattlake.functions.numbers import german_number, german_number_in
+from wattlake.functions.html import first_table, row_cells, table_rows, text_lines
+from wattlake.functions.numbers import german_number, german_range
 from wattlake.functions.text import empty_as_null, trimmed
 from wattlake.functions.times import day_first_date
 from wattlake.functions.units import MINUTES_PER_HOUR
 from wattlake.operators.keys import latest
-from wattlake.plans.loading import Load, once, run_in_scratch
+from wattlake.operators.reshape import explode_spread
+from wattlake.plans.loading import Load, load_into, once
 from wattlake.session import spread
 from wattlake.sources.documents import json_member, read_documents
 from wattlake.warehouse.store import Table
@@ -41,7 +42,6 @@ HEAT_PRICE_CELLS = (
     "cogeneration_percent",
     "primary_energy_factor",
 )
-RANGE_START, RANGE_END = r"{}\s*-\s*{other}", r"{other}\s*-\s*{}"
 
 
 @once(GRID_FEES)
@@ -101,53 +101,59 @@ def load_stations(load: Load) -> None:
     load.replace(STATIONS, priced)
 
 
-@once(HEAT_PRICES)
-def load_heat_prices(load: Load) -> None:
-    """Replace the district heating prices, with network size and renewable share as numeric ranges."""
-    pages = spread(load.usable("heat_price", load.landing.responses("heat_price")), "source")
+def _heat_price_rows(load: Load) -> DataFrame:
+    """The full rows of each page's first table, with a text column per cell."""
+    pages = load.usable("heat_price", load.landing.responses("heat_price"))
     tables = pages.select("source", first_table("payload").alias("markup"))
     tables = tables.withColumn("rejected", F.when(F.col("markup").isNull(), "page without a table"))
-    full_rows = F.filter(table_rows("markup"), lambda cells: F.size(cells) == len(HEAT_PRICE_CELLS))
-    rows = load.accept("heat_price", tables).select("source", full_rows.alias("rows"))
-    rows = rows.select("source", F.posexplode("rows").alias("index", "cells"))
+    full_rows = table_rows("markup", len(HEAT_PRICE_CELLS)).alias("rows")
+    tables = load.accept("heat_price", tables).select("source", full_rows)
+    rows = explode_spread(tables, "rows", key="source", into=("row_no", "cells"), parse=row_cells)
+    return rows.withColumns({name: F.col("cells")[index] for index, name in enumerate(HEAT_PRICE_CELLS)})
+
+
+@once(HEAT_PRICES)
+def load_heat_prices(load: Load) -> None:
+    """Replace the district heating prices, with network size and renewable share as numeric ranges.
 
-    def text(name: str) -> Column:
-        return F.col("cells")[HEAT_PRICE_CELLS.index(name)]
+    A size reads ``a - b``, ``bis b`` (up to) or ``größer a`` (above). A share reads ``a - b``,
+    ``bis b``, ``<b`` or is a lone number.
+    """
+    figures = [name for name in HEAT_PRICE_CELLS if name not in ("town", "company", "price_date")]
+    rows = _heat_price_rows(load).withColumns({name: trimmed(F.regexp_replace(name, "%|MW", "")) for name in figures})
+    rows = rows.withColumns({name: german_range(name) for name in ("size", "renewable")})
+    size, share = F.col("size"), F.col("renewable")
 
     def numbers(*names: str) -> list[Column]:
         return [german_number(name).alias(name) for name in names]
 
-    without_units = {name: trimmed(F.regexp_replace(text(name), "%|MW", "")) for name in HEAT_PRICE_CELLS}
-    prices = rows.withColumns(without_units).select(
+    prices = rows.select(
         F.col("source").alias("request_key"),
-        (F.col("index") + 1).alias("row_no"),
-        empty_as_null(text("town")).alias("town"),
-        empty_as_null(text("company")).alias("company"),
+        "row_no",
+        empty_as_null("town").alias("town"),
+        empty_as_null("company").alias("company"),
         *numbers("house_ct_kwh", "block_ct_kwh", "industry_ct_kwh"),
-        day_first_date(text("price_date")).alias("price_date"),
-        F.coalesce(
-            german_number_in("size", RANGE_START, r"größer\s*{}"),
-            F.when(german_number_in("size", r"bis\s*{}").isNotNull(), 0.0),
-        ).alias("size_min_mw"),
-        german_number_in("size", RANGE_END, r"bis\s*{}").alias("size_max_mw"),
+        day_first_date("price_date").alias("price_date"),
+        F.when(size["form"].isin("-", "größer"), size["first"]).when(size["form"] == "bis", 0.0).alias("size_min_mw"),
+        F.when(size["form"].isin("-", "bis"), size["last"]).alias("size_max_mw"),
         *numbers("loss_mwh", "loss_percent"),
-        german_number_in("renewable", RANGE_START, "{}").alias("renewable_min"),
-        german_number_in("renewable", RANGE_END, r"(?:bis|<)?\s*{}").alias("renewable_max"),
+        F.when(share["form"].isin("-", ""), share["first"]).alias("renewable_min"),
+        F.when(share["form"].isin("-", "", "bis", "<"), share["last"]).alias("renewable_max"),
         *numbers("cogeneration_percent", "primary_energy_factor"),
     )
     load.replace(HEAT_PRICES, prices)
 
 
-def grid_fee_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def grid_fee_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Working price, power price and metering fee of the grid per district."""
-    return run_in_scratch(spark, landing_dir, load_grid_fees).read(GRID_FEES)
+    return load_into(spark, landing_dir, target, load_grid_fees).read(GRID_FEES)
 
 
-def charging_price_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def charging_price_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Every listed charging station with its position, prices and owner."""
-    return run_in_scratch(spark, landing_dir, load_stations).read(STATIONS)
+    return load_into(spark, landing_dir, target, load_stations).read(STATIONS)
 
 
-def heat_price_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def heat_price_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Prices and key figures of every district heating network."""
-    return run_in_scratch(spark, landing_dir, load_heat_prices).read(HEAT_PRICES)
+    return load_into(spark, landing_dir, target, load_heat_prices).read(HEAT_PRICES)

@@ -11,7 +11,7 @@ from wattlake.functions.times import moment
 from wattlake.operators.keys import latest
 from wattlake.operators.ordered import Series, with_neighbours
 from wattlake.operators.spatial import join_shapes, with_first_shape
-from wattlake.plans.loading import Load, run_in_scratch
+from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
 from wattlake.sources.grib import grid_rows, read_fields
 from wattlake.sources.landing import Landing
@@ -154,21 +154,21 @@ def load_place_postcodes(load: Load) -> None:
     load.replace(PLACE_POSTCODES, located.withColumn("plz3", F.substring("plz5", 1, 3)))
 
 
-def weather_grid_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+def weather_grid_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Temperature, hourly radiation, wind and precipitation per hour and place."""
-    return run_in_scratch(spark, landing_dir, load_hourly_grid).read(HOURLY_GRID)
+    return load_into(spark, landing_dir, target, load_hourly_grid).read(HOURLY_GRID)
 
 
-def weather_region_means(spark: SparkSession, landing_dir: str) -> DataFrame:
+def weather_region_means(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Hourly weather averaged over every country, state and district."""
-    return run_in_scratch(spark, landing_dir, load_region_means).read(REGION_MEANS)
+    return load_into(spark, landing_dir, target, load_region_means).read(REGION_MEANS)
 
 
-def weather_first_region_means(spark: SparkSession, landing_dir: str) -> DataFrame:
+def weather_first_region_means(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Hourly means of the raw variables over regions that share no place."""
-    return run_in_scratch(spark, landing_dir, load_first_region_means).read(FIRST_REGION_MEANS)
+    return load_into(spark, landing_dir, target, load_first_region_means).read(FIRST_REGION_MEANS)
 
 
-def grid_postcode_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+def grid_postcode_map(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The five-digit and three-digit postcode area of every place of the weather grid."""
-    return run_in_scratch(spark, landing_dir, load_place_postcodes).read(PLACE_POSTCODES)
+    return load_into(spark, landing_dir, target, load_place_postcodes).read(PLACE_POSTCODES)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import column
+from wattlake.functions.text import column, computed_once
 
 GEOMETRY = "array<array<array<array<double>>>>"
 # Polygons and MultiPolygons nest differently, so coordinates are kept as text at first.
@@ -25,7 +25,7 @@ def geometry_of(geojson: Column) -> Column:
 
 def parse_geometry(geojson_text: str | Column) -> Column:
     """The geometry of a GeoJSON Polygon or MultiPolygon text."""
-    return F.transform(F.array(F.from_json(geojson_text, GEOJSON_GEOMETRY)), geometry_of)[0]
+    return computed_once(F.from_json(geojson_text, GEOJSON_GEOMETRY), geometry_of)
 
 
 def vertices(geometry: str | Column) -> Column:
@@ -62,7 +62,6 @@ def area_and_centroid(geometry: str | Column) -> Column:
     Coordinates are taken relative to the first vertex; otherwise a house of ten metres at a
     northing of five million would drown in rounding errors.
     """
-    origin = F.get(vertices(geometry), 0)
     zero = _moments(F.lit(0.0), F.lit(0.0), F.lit(0.0))
 
     def measure(origin: Column) -> Column:
@@ -87,8 +86,7 @@ def area_and_centroid(geometry: str | Column) -> Column:
         rings = F.flatten(F.transform(column(geometry), lambda polygon: F.transform(polygon, ring_moments)))
         return F.aggregate(rings, zero, add_ring, finish)
 
-    # The one-element array binds the origin, which would otherwise be looked up for every edge.
-    return F.transform(F.array(origin), measure)[0]
+    return computed_once(F.get(vertices(geometry), 0), measure)
 
 
 def ring_length(ring: str | Column) -> Column:

@@ -13,11 +13,11 @@ TAG = rf"(?s)<!--.*?-->|<[/!]?[a-zA-Z]{ATTRIBUTES}>"
 
 def plain_text(html: str | Column) -> Column:
     """The text without tags, with entities decoded and no-break spaces as spaces."""
-    html = column(html)
-    escaped = F.replace(F.regexp_replace(html, TAG, ""), F.lit("&apos;"), F.lit("&#39;"))
+    text = F.regexp_replace(html, TAG, "")
+    escaped = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
     # The decoder ships with Spark, so no text has to travel to a Python worker.
     decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), escaped)
-    return F.when(html.isNotNull(), F.replace(decoded, F.lit("\u00a0"), F.lit(" ")))
+    return F.replace(F.when(column(html).contains("&"), decoded).otherwise(text), F.lit("\u00a0"), F.lit(" "))
 
 
 def text_lines(html: str | Column) -> Column:
@@ -27,19 +27,22 @@ def text_lines(html: str | Column) -> Column:
 
 def first_table(html: str | Column) -> Column:
     """The markup inside a page's first table; null if it has none."""
-    return empty_as_null(F.regexp_extract(html, rf"(?is)<table\b{ATTRIBUTES}>(.*?)(?:</table\s*>|\z)", 1))
+    return empty_as_null(F.regexp_extract(html, rf"(?i)<table\b{ATTRIBUTES}>((?:[^<]++|<(?!/table\b))*+)", 1))
 
 
 def _elements(html: Column, tag: str, ended_by: str) -> Column:
-    return F.regexp_extract_all(html, F.lit(rf"(?is)<{tag}\b{ATTRIBUTES}>(.*?)(?=</?{ended_by}\b|\z)"), 1)
+    return F.regexp_extract_all(html, F.lit(rf"(?i)<{tag}\b{ATTRIBUTES}>((?:[^<]++|<(?!/?{ended_by}\b))*+)"), 1)
 
 
-def table_rows(table: str | Column) -> Column:
-    """The rows of a table, each as the list of its data cells' trimmed texts."""
-    return F.transform(
-        _elements(column(table), "tr", "tr"),
-        lambda row: F.transform(_elements(row, "td", "t[dh]"), lambda cell: trimmed(plain_text(cell))),
-    )
+def table_rows(table: str | Column, n_cells: int) -> Column:
+    """The markup of those rows of a table that have so many data cells."""
+    rows = _elements(column(table), "tr", "tr")
+    return F.filter(rows, lambda row: F.regexp_count(row, F.lit(r"<[tT][dD]\b")) == n_cells)
+
+
+def row_cells(row: Column) -> Column:
+    """The trimmed texts of a table row's data cells."""
+    return F.transform(_elements(row, "td", "t[dh]"), lambda cell: trimmed(plain_text(cell)))
 
 
 def option_values(html: str | Column, css_class: str) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import column
+from wattlake.functions.text import column, computed_once
 
+WHOLE_NUMBER = r"-?\d+"
 NUMBER = r"-?\d+(?:\.\d+)?"
 GERMAN_NUMBER = r"-?(?:\d{1,3}(?:\.\d{3})+|\d+)(?:,\d+)?"
 
@@ -19,9 +20,14 @@ def number(text: str | Column) -> Column:
     return _matching(text, NUMBER).cast("double")
 
 
-def whole_number(text: str | Column, data_type: str = "bigint") -> Column:
-    """An optional minus and digits; a number too large for ``data_type`` is null."""
-    return _matching(text, r"-?\d+").try_cast(data_type)
+def whole_number(text: str | Column) -> Column:
+    """An optional minus and digits, as a bigint; a number too large for one is null."""
+    return _matching(text, WHOLE_NUMBER).try_cast("bigint")
+
+
+def small_whole_number(text: str | Column) -> Column:
+    """Like :func:`whole_number`, but as an int."""
+    return _matching(text, WHOLE_NUMBER).try_cast("int")
 
 
 def german_number(text: str | Column) -> Column:
@@ -30,11 +36,17 @@ def german_number(text: str | Column) -> Column:
     return F.replace(digits, F.lit(","), F.lit(".")).cast("double")
 
 
-def german_number_in(text: str | Column, *forms: str) -> Column:
-    """The German number that stands at ``{}`` in the first form that matches the whole text.
+def german_range(text: str | Column) -> Column:
+    """A text like ``2,5 - 5``, ``bis 5`` or ``5`` as a struct of its ``form`` and ``first`` and ``last`` number.
 
-    Forms are regular expressions in which ``{other}`` is a further number, so the upper end of
-    ``2,5 - 5`` or ``bis 5`` is ``german_number_in(text, r"{other} - {}", r"bis {}")``.
+    The form is ``-`` for two numbers, else the word or sign before the only one, which may be empty.
+    For any other text both numbers are null.
     """
-    patterns = [form.format(f"({GERMAN_NUMBER})", other=GERMAN_NUMBER) for form in forms]
-    return F.coalesce(*(german_number(F.regexp_extract(text, rf"^{pattern}\z", 1)) for pattern in patterns))
+    pattern = rf"^(?:([\p{{L}}<>]*)\s*({GERMAN_NUMBER})|({GERMAN_NUMBER})\s*(-)\s*({GERMAN_NUMBER}))\z"
+    parts = F.split(F.regexp_replace(_matching(text, pattern), pattern, "$1$4;$2$3;$2$5"), ";")
+
+    def typed(parts: Column) -> Column:
+        first, last = german_number(parts[1]), german_number(parts[2])
+        return F.struct(parts[0].alias("form"), first.alias("first"), last.alias("last"))
+
+    return computed_once(parts, typed)

@@ -1,6 +1,7 @@
 """Cleaning text, and turning headers and labels into identifiers."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def column(value: str | Column) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing ``value`` again wherever ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and other punctuation are taken literally."""
     return "`" + name.replace("`", "``") + "`"
@@ -20,7 +26,7 @@ def quoted(name: str) -> str:
 
 def sql_text(text: str | None) -> str:
     """A text as an SQL literal, for statements that take no parameters."""
-    return "null" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "null" if text is None else "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def trimmed(text: str | Column) -> Column:

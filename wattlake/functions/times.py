@@ -31,9 +31,14 @@ def iso_time(text: str | Column, form: str = f"{ISO_DATE} {CLOCK}") -> Column:
     return F.when(text.rlike(rf"^(?:{form})\z"), text).try_cast("timestamp_ntz")
 
 
+def iso_midnight(text: str | Column) -> Column:
+    """The start of the day that a ``yyyy-mm-dd`` text names, else null."""
+    return iso_time(text, ISO_DATE)
+
+
 def iso_date(text: str | Column) -> Column:
     """A ``yyyy-mm-dd`` text as a date, else null."""
-    return iso_time(text, ISO_DATE).cast("date")
+    return iso_midnight(text).cast("date")
 
 
 def day_first_time(text: str | Column, clock: str = r" \d\d:\d\d") -> Column:

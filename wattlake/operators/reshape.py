@@ -87,7 +87,7 @@ def column_groups(header: Column, group: str, suffixes: Mapping[str, str]) -> Co
     def positions(name: Column) -> Column:
         rests = F.transform(header, lambda text: F.when(text.startswith(name), F.substr(text, F.length(name) + 1)))
         found = [
-            F.array_position(F.transform(rests, _matches(suffix)), True).alias(measure)
+            F.array_position(F.transform(rests, _matches(suffix)), True).cast("int").alias(measure)
             for measure, suffix in suffixes.items()
         ]
         return F.struct(name.alias(group), *found)

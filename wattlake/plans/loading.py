@@ -132,6 +132,8 @@ def run(landing: Landing, stored: Dataset, *jobs: Job, now: datetime | None = No
     return load.result
 
 
-def run_in_scratch(spark: SparkSession, landing_dir: str, *jobs: Job, now: datetime | None = None) -> Dataset:
-    """Run jobs into a new dataset in the session's shared scratch folder."""
-    return run(Landing(spark, landing_dir), Dataset.scratch(spark), *jobs, now=now)
+def load_into(
+    spark: SparkSession, landing_dir: str, target: str | None, *jobs: Job, now: datetime | None = None
+) -> Dataset:
+    """Run jobs into the dataset at ``target``, going on from what it holds, or into a new scratch dataset."""
+    return run(Landing(spark, landing_dir), Dataset.open_or_scratch(spark, target), *jobs, now=now)

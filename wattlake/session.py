@@ -14,29 +14,50 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 8
 
+# Settings that suit any deployment. No result depends on them.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, and interpreted they run ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# On one machine, small inputs should still use all cores, and fixed costs per job and file matter.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "12g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def cluster_session() -> SparkSession:
+    """The session that spark-submit has set up, on a cluster or wherever else it runs."""
+    return SparkSession.builder.appName("wattlake").config(map=SETTINGS).getOrCreate()
+
 
 def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for one machine. On a cluster, use the session that spark-submit provides."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "12g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
+    """A session tuned for one machine."""
+    sized = {
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="wattlake-catalog-"),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("wattlake")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=SETTINGS | LOCAL_SETTINGS | sized | (settings or {})).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may go without that setting; it gets a temporary folder.
+    The paths of one application share a parent, which can be expired once it has ended. Only a
+    local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -45,7 +66,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wattlake-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/wattlake-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Spark has no zip codec, so members are inflated in Python tasks. They leave thos
 of bounded size, and the parsing of a large archive is shared by the whole cluster.
 """
 
+import codecs
 import io
 import re
 import zipfile
@@ -87,11 +88,11 @@ def _xml_members(pattern: str, source: str, payload: bytes) -> Iterator[dict]:
             yield {"source": source, "member": member.filename, "packed": zlib.compress(archive.read(member), 1)}
 
 
-def _flat_records(document: bytes) -> list[dict[str, str | None]]:
+def _flat_records(document: bytes) -> list[tuple[list[str], list[str | None]]]:
     if document.startswith(b"<\x00"):
-        document = b"\xff\xfe" + document
+        document = codecs.BOM_UTF16_LE + document
     return [
-        {field.tag: (field.text or "").strip() or None for field in record}
+        ([field.tag for field in record], [(field.text or "").strip() or None for field in record])
         for record in ElementTree.fromstring(document)
     ]
 
@@ -105,7 +106,7 @@ def _record_blocks(source: str, member: str | None, packed: bytes | None) -> Ite
     except ElementTree.ParseError:
         yield {"source": source, "rejected": f"unreadable member {member}"}
         return
-    fields = sorted(set().union(*records))
+    fields = sorted({name for names, _ in records for name in names})
     for block in batched(records, BLOCK_RECORDS):
         yield {"source": source, "member": member, "member_fields": fields, "records": list(block)}
 
@@ -114,13 +115,13 @@ def read_xml_members(archives: DataFrame, pattern: str = r".*\.xml") -> DataFram
     """The flat records of the XML members whose names match a pattern, in blocks.
 
     A row has ``source``, ``member``, ``member_fields`` (every field name in that member) and
-    ``records``: maps from field name to trimmed text, null if empty. Members are dealt out before
-    they are parsed, so the shards of one large export are read in parallel. An unreadable archive
-    or member gives one row that is ``rejected``.
+    ``records``, each with its field names as ``labels`` and their trimmed texts as ``cells``, null
+    if empty. Members are dealt out before they are parsed, so the shards of one large export are
+    read in parallel. An unreadable archive or member gives one row that is ``rejected``.
     """
     members = expand_rows(archives, partial(_xml_members, pattern), "source string, member string, packed binary")
     schema = (
         "source string, member string, member_fields array<string>, "
-        "records array<map<string, string>>, rejected string"
+        "records array<struct<labels array<string>, cells array<string>>>, rejected string"
     )
     return expand_rows(spread(members, "source", "member"), _record_blocks, schema)

@@ -1,18 +1,22 @@
 """Delimited text whose columns differ from file to file.
 
 Spark's CSV reader applies one schema to all files and reads only from a file system. Here each
-file brings its own header, so a record is an array of cells next to that header, and cells are
-picked by name or melted into rows. Everything runs as JVM expressions.
+file brings its own header, so a record is an array of cells. Declared fields are picked from it by
+positions that are looked up once per file, and open-ended columns are melted into rows.
+Everything runs as JVM expressions.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import column, empty_as_null, trimmed
+from wattlake.functions.text import BLANKS, empty_as_null, trimmed
 from wattlake.operators.reshape import explode_spread
 
 
@@ -56,15 +60,23 @@ class Dialect:
         return F.when(text.contains(self.quote), matched).otherwise(F.split(body, "\n"))
 
     def cells(self, record: Column) -> Column:
-        """The unquoted and trimmed cells of a record; empty ones are null."""
+        """The unquoted and trimmed cells of a record. Most records need no more than a split."""
+        line = F.btrim(record, F.lit(BLANKS.replace(self.separator, "")))
+        signs_of_work = {self.quote, f" {self.separator}", f"{self.separator} ", "\t", "\r"} - {None, self.separator}
+        needs_work = reduce(or_, map(line.contains, sorted(signs_of_work)))
+        return F.when(needs_work, self._cleaned_cells(line)).otherwise(F.split(line, re.escape(self.separator)))
+
+    def names(self, record: Column) -> Column:
+        """The column names in a header record; an unnamed column is null."""
+        return F.transform(self.cells(record), empty_as_null)
+
+    def _cleaned_cells(self, record: Column) -> Column:
         separator = re.escape(self.separator)
-        cells = F.transform(F.split(record, separator), trimmed)
-        if self.quote:
-            closed = F.concat(record, F.lit(self.separator))
-            matched = F.regexp_extract_all(closed, F.lit(f"({self._cell}){separator}"), 1)
-            unquoted = F.transform(F.transform(matched, trimmed), lambda text: self._unquoted(text))
-            cells = F.when(record.contains(self.quote), unquoted).otherwise(cells)
-        return F.transform(cells, empty_as_null)
+        if not self.quote:
+            return F.transform(F.split(record, separator), trimmed)
+        closed = F.concat(record, F.lit(self.separator))
+        matched = F.regexp_extract_all(closed, F.lit(f"({self._cell}){separator}"), 1)
+        return F.transform(F.transform(matched, trimmed), lambda text: self._unquoted(text))
 
     def _unquoted(self, text: Column) -> Column:
         inner = F.substr(text, F.lit(2), F.length(text) - 2)
@@ -75,9 +87,41 @@ class Dialect:
 CSV = Dialect()
 
 
+class Field(NamedTuple):
+    """A declared column of a feed and how its text is parsed.
+
+    ``found_at`` is its header, several headers of which the first present counts, or its position from 1.
+    """
+
+    found_at: str | tuple[str, ...] | int
+    parse: Callable[[Column], Column] = empty_as_null
+
+    def position(self) -> Column:
+        if isinstance(self.found_at, int):
+            return F.lit(self.found_at)
+        return position_of(self.found_at) if isinstance(self.found_at, str) else position_of(*self.found_at)
+
+
+def position_of(*names: str) -> Column:
+    """The position, from 1, of the first of the names that the ``header`` has; null if it has none."""
+    return F.coalesce(*(F.nullif(F.array_position("header", name), F.lit(0)) for name in names)).cast("int")
+
+
+def headers_after(position: int | Column) -> Column:
+    """The ``header`` with null in place of the names up to a position, counted from 1."""
+    return F.transform("header", lambda name, index: F.when(index >= position, name))
+
+
+def cell_at(position: int | Column) -> Column:
+    """The text of a record's cell by position, from 1; null beyond the end of a short record."""
+    return F.get("cells", position - 1)
+
+
 def read_headers(files: DataFrame, dialect: Dialect = CSV) -> DataFrame:
     """The files with ``header``, their column names, in place of ``payload``."""
-    return files.withColumn("header", dialect.cells(dialect.first_record(F.col("payload")))).drop("payload")
+    return files.withColumn("payload", dialect.first_record(F.col("payload"))).select(
+        *files.drop("payload").columns, dialect.names(F.col("payload")).alias("header")
+    )
 
 
 def read_lines(files: DataFrame) -> DataFrame:
@@ -86,51 +130,38 @@ def read_lines(files: DataFrame) -> DataFrame:
     return explode_spread(files, "payload", key="source", into=("line_no", "line")).where(trimmed("line") != "")
 
 
-def read_records(files: DataFrame, dialect: Dialect = CSV, **per_file: Column) -> DataFrame:
-    """One row per non-blank record of each ``payload``.
+def read_records(
+    files: DataFrame, dialect: Dialect = CSV, fields: Mapping[str, Field] | None = None, **per_file: Column
+) -> DataFrame:
+    """One row per non-blank record of each ``payload``, with a typed column for each of ``fields``.
 
     The rows keep the files' other columns and gain ``header`` (if the dialect has one), ``cells``
     and ``line_no``, which counts records from 1 after the header. ``per_file`` adds columns that
     depend only on the file and its header; they are not computed again for each record.
     """
+    fields = fields or {}
+    positions = {f"_position_of_{name}": field.position() for name, field in fields.items()}
     files = files.withColumn("_records", dialect.records(F.col("payload"))).drop("payload")
     if dialect.header:
-        files = files.withColumn("header", dialect.cells(F.get("_records", 0)))
+        files = files.withColumn("header", dialect.names(F.get("_records", 0)))
     records = explode_spread(
-        files.withColumns(per_file),
+        files.withColumns(per_file | positions),
         "_records",
         key="source",
         skip=int(dialect.header),
         parse=dialect.cells,
         into=("line_no", "cells"),
     )
-    return records.where((F.size("cells") > 1) | F.get("cells", 0).isNotNull())
-
-
-def position_of(*names: str) -> Column:
-    """The position, from 1, of the first of the names that the header has; null if it has none."""
-    return F.coalesce(*(F.nullif(F.array_position("header", name), F.lit(0)) for name in names))
+    filled = records.where((F.size("cells") > 1) | (cell_at(1) != ""))
+    texts = filled.withColumns({name: cell_at(F.col(position)) for name, position in zip(fields, positions)})
+    return texts.withColumns({name: field.parse(F.col(name)) for name, field in fields.items()}).drop(*positions)
 
 
-def cell_at(position: int | Column) -> Column:
-    """A record's cell by position, from 1; null beyond the end of a short record."""
-    index = position - 1
-    return F.get("cells", index if isinstance(index, int) else index.cast("int"))
-
-
-def cell(*names: str) -> Column:
-    """A record's cell under the first of the names that its file has; null if it has none."""
-    return cell_at(position_of(*names))
-
+def melt_cells(records: DataFrame, parse: Callable[[Column], Column]) -> DataFrame:
+    """One row per record and column, with its ``label`` and parsed ``value``.
 
-def labelled_cells(labels: str = "header", first: int = 1, parse: Callable[[Column], Column] = column) -> Column:
-    """A record as an array of ``label`` and parsed ``value``, leaving out cells whose label is null.
-
-    ``labels`` has one entry per column of the file; columns before ``first`` are passed over.
+    The records have ``labels`` next to their ``cells``. Columns whose label is null are left out.
     """
-
-    def pair(label: Column, index: Column) -> Column:
-        wanted = label.isNotNull() & (index >= first - 1)
-        return F.when(wanted, F.struct(label.alias("label"), parse(F.get("cells", index)).alias("value")))
-
-    return F.array_compact(F.transform(labels, pair))
+    pairs = F.inline(F.arrays_zip("labels", "cells")).alias("label", "value")
+    melted = records.select(*records.drop("header", "labels", "cells").columns, pairs)
+    return melted.where("label is not null").withColumn("value", parse(F.col("value")))

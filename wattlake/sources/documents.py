@@ -37,7 +37,8 @@ def xml_rows(tag: str, row_schema: str) -> Column:
 
 def geojson_features(properties_schema: str) -> Column:
     """The features of a GeoJSON FeatureCollection ``payload``."""
-    return json_member("features", f"array<struct<properties struct<{properties_schema}>, geometry {GEOJSON_GEOMETRY}>>")
+    feature = f"struct<properties struct<{properties_schema}>, geometry {GEOJSON_GEOMETRY}>"
+    return json_member("features", f"array<{feature}>")
 
 
 def read_features(collections: DataFrame) -> DataFrame:

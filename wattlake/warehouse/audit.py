@@ -10,7 +10,7 @@ from wattlake.datasets import gas, power, registers, weather
 from wattlake.operators.keys import violating_keys
 from wattlake.operators.profiles import key_summary, time_extents
 from wattlake.operators.reshape import stack
-from wattlake.plans.loading import run_in_scratch
+from wattlake.plans.loading import load_into
 from wattlake.session import in_parallel, small_frame
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog
@@ -120,10 +120,10 @@ def temporal_extent_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return temporal_extents(mirror_landed_tables(Landing(spark, landing_dir)))
 
 
-def catalog_column_search(spark: SparkSession, landing_dir: str) -> DataFrame:
+def catalog_column_search(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Load the two registers and find the columns of their tables that hold a location."""
     catalog = Catalog.scratch(spark)
-    dataset = run_in_scratch(spark, landing_dir, registers.load_units, registers.load_charger_sheets)
+    dataset = load_into(spark, landing_dir, target, registers.load_units, registers.load_charger_sheets)
     catalog.publish("registers", dataset)
     return find_columns(catalog, LOCATION_COLUMN)
 

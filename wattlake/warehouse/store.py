@@ -125,6 +125,10 @@ class Dataset:
         """An empty dataset in the session's shared scratch folder."""
         return cls(spark, scratch_folder(spark, "dataset"))
 
+    @classmethod
+    def open_or_scratch(cls, spark: SparkSession, path: str | None) -> "Dataset":
+        return cls.open(spark, path) if path else cls.scratch(spark)
+
     @property
     def tables(self) -> dict[str, Table]:
         return {segment.table.name: segment.table for segment in self.segments}
@@ -197,7 +201,7 @@ class Dataset:
             reader = reader.option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
         rows = rows.withColumnRenamed("stored_table", "table_name") if routed else rows
-        return rows.selectExpr(*map(quoted, segment.schema.names))
+        return rows.select(*map(quoted, segment.schema.names))
 
     def time_ranges(self, table: Table) -> dict[str, tuple[datetime, datetime]]:
         """The first and latest stored time of each member. Only the outermost periods are read."""

@@ -6,45 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wattlake.functions.text import quoted
+from wattlake.functions.text import column, computed_once, quoted, sql_text
 from wattlake.operators.keys import collect_few
 from wattlake.operators.reshape import stack
 from wattlake.warehouse.store import Dataset, Segment, Table, Transaction
 
 MAX_COLUMNS = 200_000
 RESERVED_NAMES = {"load_id", "stored_table", "period_start", "null_cells"}
-# Appended to a label once for each earlier cell of the row that has the same label.
 REPEAT_MARK = "\x1f"
 
 
-def wide_cell(label: Column, value: Column) -> Column:
-    """An entry of the ``cells`` array that :func:`append_wide` takes."""
-    return F.struct(label.alias("label"), value.alias("value"))
+def with_repeats_marked(labels: str | Column) -> Column:
+    """A header whose repeated labels are told apart, so that each gets a column of its own."""
 
+    def marked(labels: Column) -> Column:
+        def repeats(label: Column, index: Column) -> Column:
+            return F.size(F.filter(F.slice(labels, 1, index), lambda earlier: earlier == label))
 
-def label_of(column: StructField) -> str | None:
-    """The label in the source data for which a stored column was made, if any."""
-    return column.metadata["label"].rstrip(REPEAT_MARK) if "label" in column.metadata else None
-
+        marks = F.transform(labels, lambda label, index: F.repeat(F.lit(REPEAT_MARK), repeats(label, index)))
+        return F.zip_with(labels, marks, lambda label, mark: F.concat(label, mark))
 
-def _cell_map() -> Column:
-    labels = F.col("cells.label")
+    return computed_once(column(labels), marked)
 
-    def marked(label: Column, index: Column) -> Column:
-        repeats = F.size(F.filter(F.slice(labels, 1, index), lambda earlier: earlier == label))
-        return F.concat(label, F.repeat(F.lit(REPEAT_MARK), repeats))
 
-    keys = F.when(F.size(F.array_distinct(labels)) == F.size(labels), labels).otherwise(F.transform(labels, marked))
-    return F.map_from_arrays(keys, "cells.value")
+def label_of(stored: StructField) -> str | None:
+    """The label in the source data for which a stored column was made, if any."""
+    return stored.metadata["label"].rstrip(REPEAT_MARK) if "label" in stored.metadata else None
 
 
-def _column_names(stored: Iterable[Segment], wishes: dict[str, str], fixed: list[str]) -> dict[str, str]:
+def _column_names(segments: Iterable[Segment], wishes: dict[str, str], fixed: list[str]) -> dict[str, str]:
     """A column name per label. Stored names stay; as Spark ignores case, a clash gets a number."""
     names = {
-        column.metadata["label"]: column.name
-        for segment in stored
-        for column in segment.schema
-        if "label" in column.metadata
+        stored.metadata["label"]: stored.name
+        for segment in segments
+        for stored in segment.schema
+        if "label" in stored.metadata
     }
     taken = {name.lower() for name in [*fixed, *RESERVED_NAMES, *names.values()]} | {""}
     for label in sorted(wishes.keys() - names.keys()):
@@ -70,32 +66,36 @@ def append_wide(
     transaction: Transaction,
     table: Table,
     rows: DataFrame,
-    column_name: Callable[[Column], Column] = lambda label: label,
+    headers: DataFrame | None = None,
+    column_name: Callable[[Column], Column] = column,
     convert: Callable[[str, Column], Column] = lambda label, value: value,
 ) -> None:
-    """Append rows whose ``cells``, an array of labels and values, become one column per label.
+    """Append rows whose arrays ``labels`` and ``cells`` become one column per non-null label.
 
-    Each member of a routed table gets only the labels of its own rows. A column remembers its
-    label, and ``null_cells`` lists the labels that a row had without a value, so that
-    :func:`read_cells` can tell an empty cell from one that the source did not have.
+    Each member of a routed table gets only the labels of its own rows or, if given, of its
+    ``headers``. A column remembers its label, and ``null_cells`` lists the labels that a row had
+    without a value, so that :func:`read_cells` can tell an empty cell from an absent one.
     """
-    fixed = [name for name in rows.columns if name != "cells"]
-    rows = transaction.shared(rows.withColumn("cells", _cell_map()))
-    labels = rows.select(table.member().alias("member"), F.explode(F.map_keys("cells")).alias("label")).distinct()
+    fixed = rows.drop("labels", "cells").columns
+    if headers is None:
+        # Sorted, the cached batches of other members are skipped when one member is written.
+        rows = headers = transaction.shared(rows.sortWithinPartitions("table_name") if table.routed else rows)
+    labels = headers.select(table.member().alias("member"), F.explode("labels").alias("label")).dropna().distinct()
     found = collect_few(labels.withColumn("name", column_name(F.col("label"))), MAX_COLUMNS, "columns")
     names = _column_names(transaction.stored.segments_of(table), {row.label: row.name for row in found}, fixed)
     columns: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda row: row.label):
         columns.setdefault(row.member, []).append(row.label)
 
-    values = {
-        label: convert(label, F.try_element_at("cells", F.lit(label))).alias(names[label], metadata={"label": label})
-        for label in {row.label for row in found}
-    }
-    null_cells = F.map_keys(F.map_filter("cells", lambda _, value: value.isNull())).alias("null_cells")
+    def value(label: str) -> Column:
+        cell = F.expr(f"get(cells, int(array_position(labels, {sql_text(label)})) - 1)")
+        return convert(label, cell).alias(names[label], metadata={"label": label})
+
+    is_empty = F.filter("labels", lambda label, index: label.isNotNull() & F.get("cells", index).isNull())
+    null_cells = is_empty.alias("null_cells")
     for own_labels, members in _members_by_columns(columns).items():
         own_rows = rows.where(table.member().isin(members))
-        transaction.append(table, own_rows.select(*fixed, *map(values.get, own_labels), null_cells))
+        transaction.append(table, own_rows.select(*fixed, *map(value, own_labels), null_cells))
     if not found:
         transaction.declare(table, rows.select(*fixed, null_cells).schema)
 
@@ -120,12 +120,13 @@ def read_cells(dataset: Dataset, table: Table, value_type: str = "double", keep_
     """
 
     def melted(segment: Segment) -> DataFrame:
-        labelled = [column for column in segment.schema if "label" in column.metadata]
-        fixed = [column.name for column in segment.schema if column not in labelled and column.name != "null_cells"]
-        values = ", ".join(f"cast({quoted(column.name)} as {value_type})" for column in labelled)
+        labelled = {stored.name: stored.metadata["label"] for stored in segment.schema if "label" in stored.metadata}
+        fixed = [name for name in segment.schema.names if name not in labelled and name != "null_cells"]
+        labels = ", ".join(map(sql_text, labelled.values()))
+        values = F.array(*(F.col(quoted(name)).cast(value_type) for name in labelled))
         cells = F.arrays_zip(
-            F.lit([column.metadata["label"] for column in labelled]).cast("array<string>").alias("label"),
-            F.expr(f"cast(array({values}) as array<{value_type}>)").alias("value"),
+            F.expr(f"array({labels})").cast("array<string>").alias("label"),
+            values.cast(f"array<{value_type}>").alias("value"),
         )
         rows = dataset.scan(segment).select(*fixed, "null_cells", F.inline(cells))
         if not keep_absent:
