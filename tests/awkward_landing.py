@@ -91,6 +91,8 @@ def weather_grid():
     elsewhere = [(51.25, 7.25), (54.5, 8.5), (50.0, 11.0), (56.0, 15.0), (56.0, 12.0), (-0.001, -3.0), (50.0, 10.5)]
     return [
         weather_row("2021-12-31 23:00", *inland, 1.0),
+        weather_row("2023-07-01 12:00", *inland, 1.0, t2m=297.15),
+        weather_row("2023-10-01 12:00", *inland, 1.0, t2m=288.15),
         weather_row("2024-03-31 01:00", *inland, 10.0),
         weather_row("2024-03-31 02:00", *inland, 30.0),
         weather_row("2024-03-31 02:00", *inland, 30.0),
@@ -106,6 +108,8 @@ def weather_grid():
 def power_series():
     solar, pumps = "('Solar', 'Actual Aggregated')", "('Hydro Pumped Storage', 'Actual Consumption')"
     hour = "2024-03-31 02:00"
+    french_prices = {"01:00": -1.0, "02:00": -9.0, "02:30": 1.0, "03:00": -2.0, "04:00": None, "05:00": -1.0}
+    french_loads = {"01:00": 5.0, "02:00": 6.0, "02:15": 8.0, "03:00": 3.0, "04:00": None, "05:00": 90.0}
     cells = [
         ("generation", "DE", solar, hour, 10.0, "2024-04-01"),
         ("generation", "DE", solar, hour, 30.0),
@@ -129,6 +133,12 @@ def power_series():
         ("per_plant", "DE", "no tuple", "2024-04-01 11:30", 1.0),
         ("day_ahead_prices", "CH", "0", hour, -3.5),
         ("day_ahead_prices", "CH", "0", "2024-04-01 00:00", None),
+        ("day_ahead_prices", "DE", "0", hour, 0.0),
+        *(("day_ahead_prices", "FR", "0", f"2024-03-31 {clock}", price) for clock, price in french_prices.items()),
+        *(("day_ahead_prices", "FR", "0", stamp, -1.0) for stamp in ("2024-03-25 23:00", "2024-03-26 00:00")),
+        ("generation", "FR", "Wind Onshore", hour, 0.0),
+        ("generation", "FR", "Wind Offshore", "2024-03-31 03:00", 4.0),
+        *(("load", "FR", "Actual Load", f"2024-03-31 {clock}", load) for clock, load in french_loads.items()),
         ("load", "DE", "Actual Load", "2024-03-15 00:00", 0.0),
         ("load", "DE", "Actual Load", "2024-04-15 00:00", 9.0),
         ("load", "DE", "Actual Load", "2024-04-15 00:15", 9.0),
@@ -210,6 +220,7 @@ def tender_sheets():
     frr = f"{capacity},PRODUCT,GERMANY_MIN_CAPACITY_PRICE_[EUR/MW],TOTAL_MARGINAL_CAPACITY_PRICE_[(EUR/MW)/h]"
     energy, offer = "DELIVERY_DATE,TYPE_OF_RESERVES,PRODUCT", "OFFERED_CAPACITY_[MW],ALLOCATED_CAPACITY_[MW],COUNTRY,NOTE"
     bids = [f"{days},POS_00_04,10,5,n.a.,{country}," for country in ("Czech_Republic", "nl", "nl", "-", "n.e.", "")]
+    ladder = [f"2020-02-01,R,,{price},{size},0,DE," for size, price in enumerate((-25, 0, 9.99, 10, 10, 99999))]
     return [
         ("reserve_demand", "a/1.csv", "older, and never used"),
         ("reserve_demand", "a/1.csv", MARK + lines(demand, *(f'1,{days},{p},"2",3' for p in products), end="\r\n")),
@@ -224,6 +235,8 @@ def tender_sheets():
         ("reserve_bid", "c/1.csv", lines(f"{capacity},PRODUCT,CAPACITY_PRICE_[EUR/MW],{offer}", *bids)),
         ("reserve_bid", "e/1.csv", lines(f"{energy},ENERGY_PRICE_[EUR/MWh],{offer}", "2022-02-28,R,NEG_047,-,1,0,AT,")),
         ("reserve_bid", "e/2.csv", ""),
+        ("reserve_bid", "e/2020-02-01_1.csv", lines(f"{energy},ENERGY_PRICE_[EUR/MWh],{offer}", *ladder)),
+        ("reserve_bid", "e/2024-04-29_2.csv", lines(f"{energy},ENERGY_PRICE_[EUR/MWh],{offer}", *ladder[:2])),
     ]
 
 
@@ -368,6 +381,9 @@ def binary_files():
         "Ladeeinrichtungs-ID;Betreiber;Punkte;Nennleistung [kW];Datum;Postleitzahl;Ort;Breitengrad;Längengrad",
         *['1;" Süd; ""Laden""\r\nFiliale ";2;1.200;29.02.2020;01234;Köln;50,5;-7,25'] * 2,
         "x;;k. A.;3.7;30.02.2020;;;;",
+        "2;;1;11;31.12.2019;;;50,4;8,5",
+        "2;;;22;01.01.2020;;;50,4;8,5",
+        "3;;;;;;;49;7",
     ]
     return [
         ("industrial_load", "1.zip", zipped(industry)),

@@ -7,7 +7,7 @@ from xml.etree import ElementTree
 
 import numpy as np
 
-from tests.plain.reading import day, firsts, german, grouped, known, number, times
+from tests.plain.reading import day, firsts, german, grouped, has_failed, known, number, times, total
 
 
 def _dated(entries, form="%Y-%m-%dT00:00:00Z", field="date"):
@@ -231,3 +231,27 @@ def building_heat_signature(tables):
         if len(set(cold)) > 1:
             slope, base = np.polyfit(cold, heat, 1)
             yield building, len(pairs), base, slope, np.sqrt(np.mean((heat - base - slope * cold) ** 2))
+
+
+def gas_interconnection_map(tables):
+    readings = tables.latest("gas_flows", "indicator_name operatorkey pointkey directionkey periodfrom", "lastupdate")
+    entries = grouped(
+        (row["pointkey"], row["flow_value"])
+        for row in readings
+        if (row["indicator_name"], row["directionkey"]) == ("Physical Flow", "entry")
+    )
+    points = {
+        (link.get("pointKey") or None, number(link.get("pointTpMapX")), number(link.get("pointTpMapY")))
+        for document in tables.documents("gas_reference").values()
+        for link in document.get("Interconnections", [])
+    }
+    return [(*point, total(entries[point[0]])) for point in points if None not in point]
+
+
+def download_health_report(tables):
+    logs = (row.values() for log in ("text_files", "binary_files", "api_responses") for row in tables.rows(log))
+    for feed, downloads in grouped((feed, (serial, *rest)) for serial, feed, *rest in logs).items():
+        current = {source: payload for _, source, _, payload in sorted(downloads)}.values()
+        size = sum(len(payload.encode() if isinstance(payload, str) else payload) for payload in current)
+        last_fetch = max(fetched_at for _, _, fetched_at, _ in downloads)
+        yield feed, len(downloads), len(current), sum(map(has_failed, current)), size, last_fetch

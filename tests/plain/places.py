@@ -11,7 +11,8 @@ import numpy as np
 
 from tests.plain.answers import known_points
 from tests.plain.archives import register_shards
-from tests.plain.reading import firsts, grouped, known, mean, number, total, whole_documents
+from tests.plain.reading import firsts, grouped, known, mean, number, times, total, whole_documents
+from tests.plain.sheets import charger_register_load
 
 VARIABLES = ("t2m", "ssr", "u10", "v10", "tp")
 
@@ -243,3 +244,44 @@ def covered_points(tables):
         "regions": {tuple(vertex) for ring in outlines for vertex in ring},
     }
     return {name: found for name, found in points.items() if found}
+
+
+def chargers_by_region(tables):
+    devices = grouped(((row[1], *row[8:]), row[3:6]) for row in charger_register_load(tables))
+    located = []
+    for (charger_id, *place), records in devices.items():
+        if None not in (charger_id, *place):
+            points, powers, dates = map(known, zip(*records))
+            districts = _where(_holding(tables, *place), layer="nuts", levl_code=3)
+            key = districts and districts[0]["area_code"] or "x", min(dates).year if dates else None
+            located.append((key, (max(points, default=None), max(powers, default=None))))
+    return [(*key, len(found), *map(total, zip(*found))) for key, found in grouped(located).items()]
+
+
+def heat_demand_tiles(tables):
+    buildings = {(name, heat, area, x, y) for _, name, _, heat, area, x, y, _ in heat_density_load(tables) if area}
+    tiles = grouped(
+        ((size, int(round(x, 3) // size) * size, int(round(y, 3) // size) * size), heat)
+        for _, heat, _, x, y in buildings
+        for size in (100, 1000, 10_000)
+    )
+    for tile, demands in tiles.items():
+        yield *tile, len(demands), total(demands), times(total(demands), 10 / tile[0] ** 2)
+
+
+def region_degree_days(tables):
+    hours = {
+        ((round(row["latitude"], 2), round(row["longitude"], 2)), row["valid_time"], row["t2m"])
+        for row in tables.rows("weather_grid")
+        if row["t2m"] is not None
+    }
+    days = grouped(((place, time.date()), kelvin) for place, time, kelvin in hours)
+    regions = grouped(
+        ((code, date), round(mean(kelvins) - 273.15, 10))
+        for (place, date), kelvins in days.items()
+        for code in set(_codes(tables, place))
+    )
+    for key, means in regions.items():
+        heating = mean(18 - celsius if celsius <= 15 else 0 for celsius in means)
+        cooling = mean(celsius - 21 if celsius >= 24 else 0 for celsius in means)
+        yield *key, len(means), mean(means), heating, cooling

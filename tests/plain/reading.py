@@ -22,7 +22,7 @@ class Tables:
         rows = sorted((row for row in self.rows(log) if row["feed"] == feed), key=lambda row: row[serial])
         newest = {row[source]: row for row in rows}
         current = (row for row in rows if newest[row[source]] is row)
-        return {row[source]: row["payload"] for row in current if not _has_failed(row["payload"])}
+        return {row[source]: row["payload"] for row in current if not has_failed(row["payload"])}
 
     def texts(self, feed):
         files = self._current("text_files", "file_id", "file_path", feed)
@@ -61,7 +61,7 @@ class Tables:
         return list({tuple(row[column] for column in key.split()): row for row in rows}.values())
 
 
-def _has_failed(payload):
+def has_failed(payload):
     return not payload or "<h1>503" in str(payload)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from zoneinfo import ZoneInfo
 
 from tests.plain.reading import day, firsts, german, grouped, integer, known, mean, number, records, time, total
@@ -269,3 +270,27 @@ def sector_balance_ingest(tables):
             if re.fullmatch(r"\d{4}", name or "") and known(number(line[index]) for line in lines):
                 for label in filter(None, labelled):
                     yield path, int(name), label, f"{section}_{sheet}".lower(), zone, number(labelled[label][index])
+
+
+def reserve_merit_order(tables):
+    offers = grouped(
+        ((table, start, product), (known([capacity_price, energy_price])[0], offered))
+        for _, table, start, _, product, _, capacity_price, energy_price, offered, _ in reserve_bid_ingest(tables)
+        if offered is not None and known([capacity_price, energy_price])
+    )
+    for product, bids in offers.items():
+        for price, amounts in grouped(bids).items():
+            cheaper = sum(amount for other, amount in bids if other <= price)
+            yield *product, price, len(amounts), sum(amounts), cheaper, sum(amount for _, amount in bids)
+
+
+def reserve_missing_days(tables):
+    landed = {(row["feed"], row["file_path"]) for row in tables.rows("text_files") if row["feed"].startswith("reserve")}
+    usable = {path.rpartition("_")[0] for feed in {feed for feed, _ in landed} for path in tables.texts(feed)}
+    begin, today = day("2020-02-01"), day("2024-05-01")
+    calendar = [begin + timedelta(offset) for offset in range((today - begin).days)]
+    for table in {path.split("/")[0] for _, path in landed}:
+        for is_there, dates in groupby(calendar, lambda date: f"{table}/{date}" in usable):
+            if not is_there:
+                dates = list(dates)
+                yield table, dates[0], dates[-1], len(dates)

@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,9 @@ import pytest
 from tests.awkward_landing import registry_updates
 from tests.support import assert_same_rows, at, rows_of
 from wattlake.__main__ import main
-from wattlake.plans.requests import BadRequest, answer
+from wattlake.plans.requests import BadRequest, answer, answer_from_catalog
+from wattlake.plans.sql import open_for_sql
+from wattlake.plans.update import update
 from wattlake.session import small_frame
 from wattlake.sources.landing import SCHEMAS, Landing
 from wattlake.warehouse.audit import key_violations
@@ -58,6 +60,14 @@ def test_publishing_never_replaces_a_foreign_table(spark, landing):
     assert "default" not in Catalog(spark).datasets()
 
 
+def test_the_catalog_of_a_store_leaves_other_namespaces_alone(spark, landing, tmp_path):
+    catalog = Catalog.scratch(spark)
+    spark.sql(f"CREATE NAMESPACE {catalog.prefix}payroll")
+    update(landing, tmp_path, ["regions"], catalog=catalog)
+    assert catalog.datasets() == ["payroll", "regions"]
+    assert Catalog.of_store(spark, tmp_path, catalog.prefix).datasets() == ["regions"]
+
+
 def test_the_registry_does_not_depend_on_batches_and_keeps_its_figures(spark):
     def batch(rows):
         return small_frame(spark, rows, SCHEMAS["registry_updates"])
@@ -90,6 +100,28 @@ def test_a_request_filters_buckets_and_aggregates(landing):
     assert rows_of(answer(landing.tables(), hostile)) == []
 
 
+def test_a_request_for_a_stored_table_reads_only_its_days(spark, landing, tmp_path):
+    catalog = Catalog.scratch(spark)
+    update(landing, tmp_path, ["households"], catalog=catalog)
+    # Made-up damage: the files of all other days are no longer Parquet, so reading one would fail.
+    for file in tmp_path.rglob("period_start=*/*.parquet"):
+        if file.parent.name != "period_start=2012-05-01":
+            file.write_text("damaged")
+    filters = [["read_at", "gt", "2012-04-30 12:00"], ["read_at", "lte", "2012-05-01 00:00"]]
+    request = {"table": "households.consumption", "filters": filters, "aggregates": {"kwh": ["sum", "energy_kwh"]}}
+    assert rows_of(answer_from_catalog(catalog, request)) == [(6.0,)]
+
+
+def test_sql_users_get_time_buckets_and_the_capacity_function(spark, landing, tmp_path):
+    update(landing, tmp_path, ["national_statistics"], catalog=Catalog.scratch(spark))
+    open_for_sql(spark, tmp_path, Catalog.scratch(spark).prefix)
+    totals = spark.sql("SELECT total_production FROM national_capacity_totals() WHERE year = :year", {"year": 2019})
+    assert rows_of(totals) == [(3.0,)]
+    for stamp in (at("1969-12-31 23:59:59.5"), at("2024-03-31 02:44:59.999999")):
+        bucket = spark.sql(f"SELECT time_bucket(INTERVAL 15 MINUTES, TIMESTAMP_NTZ '{stamp}')")
+        assert rows_of(bucket) == [(stamp - (stamp - at("1970-01-01")) % timedelta(minutes=15),)]
+
+
 @pytest.mark.parametrize(
     "fault",
     [
@@ -121,7 +153,8 @@ def test_the_command_line_from_landing_to_export(spark, landing_dirs, tmp_path,
     main(["copy", "weather", *store, "--target", str(tmp_path / "other")])
     main(["jobs"])
     assert "meter_gap_fill" in capsys.readouterr().out
-    (registered,) = exported("sql", "SELECT n_rows, coverage_wkt FROM public.registry WHERE schema_name = 'weather'", *store)
+    statement = "SELECT n_rows, coverage_wkt FROM public.registry WHERE schema_name = :name"
+    (registered,) = exported("sql", statement, "--parameters", '{"name": "weather"}', *store)
     request = json.dumps({"table": "weather.raw_grid", "aggregates": {"n_rows": ["count", "*"]}})
     assert exported("request", request, "--store", str(tmp_path / "other")) == [{"n_rows": registered["n_rows"]}]
     assert registered["coverage_wkt"].startswith("POLYGON")

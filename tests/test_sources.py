@@ -129,8 +129,10 @@ def test_grib_scanning_order_rotation_and_damage(spark):
         spectral=grib_message(167, packing=0x80),
         empty=b"",
     )
-    fields = {row.source: row for row in grib.read_fields(files).collect()}
-    assert fields["by_column"].latitude == [51, 50] * 3
+    fields = grib.read_fields(files)
+    values = grib.grid_values(fields).orderBy("value").collect()
+    assert [row.latitude for row in values if row.source == "by_column"] == [51, 50] * 3
     # With the south pole moved to 80 south, 10 east, the zero meridian lies 10 degrees further north and east.
-    assert (fields["rotated"].latitude[1], fields["rotated"].longitude[1]) == (61, 10)
-    assert [fields[name].rejected for name in ("cut", "empty", "spectral")] == ["unreadable file"] * 2 + ["unreadable message"]
+    assert [(row.latitude, row.longitude) for row in values if row.source == "rotated"][1] == (61, 10)
+    reasons = {"cut": "unreadable file", "empty": "unreadable file", "spectral": "unreadable message"}
+    assert dict(rows_of(fields.select("source", "rejected").dropna())) == reasons

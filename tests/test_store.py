@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, at, rows_of
 from wattlake.session import small_frame
 from wattlake.warehouse import store
 from wattlake.warehouse.store import Dataset, Table, Transaction
-from wattlake.warehouse.wide import append_filled_columns, append_wide, read_cells
+from wattlake.warehouse.upkeep import compact, unused_folders
+from wattlake.warehouse.wide import append_filled_columns, append_wide, read_cells, with_repeats_marked
 
 READINGS = Table("readings", time="ts", key=("meter", "ts"), lookup=("meter",))
 FAMILY = Table("family", routed=True)
@@ -79,6 +80,26 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(empty, readings):
     assert [part.period for part in second.since(first).parts(READINGS)] == ["2024-02-01"]
 
 
+def test_compacting_merges_scattered_periods_and_lists_what_is_left_over(empty, readings):
+    dataset = changed(empty, Transaction.append, READINGS, readings(("c", JANUARY, 1), ("a", FEBRUARY, 2)))
+    for meter in "ba":
+        dataset = changed(dataset, Transaction.append, READINGS, readings((meter, JANUARY, None)))
+    compacted = compact(dataset, max_loads=2)
+    assert_same_rows(rows_of(compacted.read(READINGS)), rows_of(dataset.read(READINGS)))
+    assert [part.period for part in compacted.since(dataset).parts(READINGS)] == ["2024-01-01"]
+    files, unused = compacted.read(READINGS).inputFiles(), unused_folders(compacted)
+    assert len(files) == len(unused) == 2 and not any(Path(folder).name in name for folder in unused for name in files)
+    assert compact(compacted, max_loads=1) == compacted
+
+
+def test_any_text_can_name_a_member_or_a_column(spark, empty):
+    names = ["", "a/b=c%", "${java.home}", "it's \\", "007"]
+    schema = "table_name string, labels array<string>, cells array<int>"
+    dataset = changed(empty, append_wide, FAMILY, small_frame(spark, [(name, [name], [1]) for name in names], schema))
+    assert dataset.members(FAMILY) == sorted(names)
+    assert_same_rows(rows_of(read_cells(dataset, FAMILY, "int")), [(name, name, 1) for name in names])
+
+
 def test_later_loads_may_add_columns_and_widen_types(spark, empty):
     table = Table("plain")
     first = changed(empty, Transaction.append, table, spark.sql("select 1 as size, 2 as code"))
@@ -102,7 +123,8 @@ def test_members_leave_out_their_empty_columns(spark, empty):
 
 def test_wide_columns_keep_their_names_across_loads(spark, empty):
     def row(member, *cells):
-        return small_frame(spark, [(member, cells)], "table_name string, cells array<struct<label string, value int>>")
+        rows = small_frame(spark, [(member, *zip(*cells))], "table_name string, labels array<string>, cells array<int>")
+        return rows.withColumn("labels", with_repeats_marked("labels"))
 
     first = changed(empty, append_wide, FAMILY, row("x", ("heat", 1), ("gas", None)).union(row("y", ("oil", 5))))
     second = changed(first, append_wide, FAMILY, row("x", ("Heat", 2), ("heat", 3), ("heat", 4)))

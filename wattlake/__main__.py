@@ -9,15 +9,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.jobs import ready_made_jobs
-from wattlake.plans.requests import answer
-from wattlake.plans.update import DATASETS, update
+from wattlake.plans.requests import BadRequest, answer_from_catalog
+from wattlake.plans.sql import open_for_sql
+from wattlake.plans.update import DATASETS, UnknownDataset, update
+from wattlake.session import cluster_session, local_session, small_frame
 from wattlake.sources.landing import Landing
 from wattlake.streaming import gas, power, weather
 from wattlake.streaming.sink import work_off
-from wattlake.warehouse.audit import refresh_registry
+from wattlake.warehouse.audit import refresh_registry, temporal_extents
 from wattlake.warehouse.catalog import Catalog
 from wattlake.warehouse.registry import REGISTRY
+from wattlake.warehouse.store import datasets_in
 from wattlake.warehouse.transfer import copy_dataset, export_csv
+from wattlake.warehouse.upkeep import compact, unused_folders
 
 # Each stream with the landed table that it reads and the function that writes it.
 STREAMS = {
@@ -26,30 +30,44 @@ STREAMS = {
     "live_averages": ("power_series", power.update_averages),
     "live_weather": ("weather_grid", weather.append_unique),
 }
+SHOWN_ROWS = 50
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattlake", description="An energy data warehouse on Apache Spark.")
+    parser.add_argument("--cores", type=int, help="run on this machine, in a session tuned for so many cores")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, summary: str, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, summary: str, *folders: str, has_result: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        options.add_argument("--csv", metavar="FOLDER", help="export the result to a new folder instead of showing it")
+        if has_result:
+            options.add_argument("--csv", metavar="FOLDER", help="export the whole result to a new folder")
         return options
 
-    commands.add_parser("jobs", help="list the ready-made jobs")
-    command("run", "run a ready-made job", "landing").add_argument("job", choices=ready_made_jobs(), metavar="JOB")
+    command("jobs", "list the ready-made jobs", has_result=False)
+    running = command("run", "run a ready-made job", "landing")
+    running.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
+    running.add_argument("--target", metavar="FOLDER", help="where a job that stores tables keeps them")
+
     updating = command("update", "bring datasets up to date", "landing", "store")
     updating.add_argument("datasets", nargs="*", metavar="DATASET", help=f"all if none of: {', '.join(DATASETS)}")
     updating.add_argument("--now", type=datetime.fromisoformat, help="the run's time in UTC")
     updating.add_argument("--recreate", action="store_true", help="repeat one-time loads")
-    command("stream", "work off newly landed files", "landing", "store").add_argument("stream", choices=STREAMS)
-    command("registry", "refresh descriptions, sizes and coverage of the datasets", "landing", "store")
-    command("copy", "copy a dataset to another store", "store", "target").add_argument("dataset")
-    command("sql", "run SQL over the stored tables, named DATASET.TABLE", "store").add_argument("statement")
+    streaming = command("stream", "work off newly landed files", "landing", "store", has_result=False)
+    streaming.add_argument("stream", choices=STREAMS)
+
+    querying = command("sql", "run SQL over the stored tables, named DATASET.TABLE", "store")
+    querying.add_argument("statement")
+    querying.add_argument("--parameters", type=json.loads, metavar="JSON", help="values of the statement's :markers")
     command("request", "answer a JSON data request", "store").add_argument("request", type=json.loads)
+
+    command("registry", "refresh descriptions, sizes and coverage of the datasets", "landing", "store")
+    command("extents", "show the time span of every stored table", "store")
+    command("columns", "list the columns of every stored table", "store")
+    command("compact", "merge the files of many small loads and list the folders no longer used", "store")
+    command("copy", "copy a dataset to another store", "store", "target", has_result=False).add_argument("dataset")
     return parser
 
 
@@ -58,39 +76,53 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
     landing = Landing(spark, options.landing) if "landing" in options else None
     match options.command:
         case "run":
-            return ready_made_jobs()[options.job](spark, options.landing)
+            further = {"target": options.target} if options.target else {}
+            return ready_made_jobs()[options.job](spark, options.landing, **further)
         case "update":
-            return update(landing, options.store, options.datasets, options.now, options.recreate)
+            return update(landing, options.store, options.datasets, options.now, options.recreate).orderBy("dataset")
         case "stream":
             table, writer = STREAMS[options.stream]
             work_off(writer(landing.stream(table), f"{options.store}/{options.stream}"))
+        case "sql":
+            open_for_sql(spark, options.store)
+            return spark.sql(options.statement, args=options.parameters)
+        case "request":
+            return answer_from_catalog(Catalog.of_store(spark, options.store), options.request)
         case "registry":
             return refresh_registry(landing, options.store, datetime.now(UTC).date()).read(REGISTRY)
+        case "extents":
+            return temporal_extents(Catalog.of_store(spark, options.store)).orderBy("schema_name", "table_name")
+        case "columns":
+            return Catalog.of_store(spark, options.store).columns()
+        case "compact":
+            compacted = map(compact, datasets_in(spark, options.store).values())
+            folders = [(folder,) for dataset in compacted for folder in unused_folders(dataset)]
+            return small_frame(spark, folders, "unused_folder string")
         case "copy":
             source = Catalog.of_store(spark, options.store)
             copy_dataset(source, options.dataset, Catalog(spark, "copy_"), f"{options.target}/{options.dataset}")
-        case "sql":
-            Catalog.of_store(spark, options.store)
-            return spark.sql(options.statement)
-        case "request":
-            catalog = Catalog.of_store(spark, options.store)
-            tables = {f"{entry.dataset}.{entry.table.name}": catalog.read(entry) for entry in catalog.tables()}
-            return answer(tables, options.request)
     return None
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "jobs":
         for name, job in ready_made_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName("wattlake").config("spark.ui.enabled", False).getOrCreate()
-    result = execute(spark, options)
+    if options.command == "run" and options.target:
+        if "target" not in inspect.signature(ready_made_jobs()[options.job]).parameters:
+            parser.error(f"{options.job} takes no --target")
+    spark = local_session(options.cores) if options.cores else cluster_session()
+    try:
+        result = execute(spark, options)
+    except (BadRequest, UnknownDataset) as error:
+        parser.error(str(error))
     if result is not None and options.csv:
         export_csv(result, options.csv)
     elif result is not None:
-        result.show(50, truncate=40)
+        result.show(SHOWN_ROWS, truncate=120)
 
 
 if __name__ == "__main__":

@@ -22,7 +22,8 @@ SKETCH_BITS = 14
 
 
 def half_hour_of_day(time: str) -> Column:
-    return (F.hour(time) * 2 + F.minute(time) / 30).cast("int")
+    """The ``slot`` of the day that holds a time, from 0 to 47."""
+    return (F.hour(time) * 2 + F.minute(time) / 30).cast("int").alias("slot")
 
 
 def household_hourly_average(spark: SparkSession, landing_dir: str, year: int = 2012, tariff: str = "Std") -> DataFrame:
@@ -75,7 +76,7 @@ def meter_load_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate median and upper load bands per tariff and half hour of the day."""
     readings = measured_consumption(Landing(spark, landing_dir)).where("tariff is not null")
     bands = F.percentile_approx("energy_kwh", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return readings.groupBy("tariff", half_hour_of_day("read_at").alias("slot")).agg(
+    return readings.groupBy("tariff", half_hour_of_day("read_at")).agg(
         F.count("*").alias("n_values"), *(bands[index].alias(name) for index, name in enumerate(QUANTILES))
     )
 
@@ -92,6 +93,28 @@ def active_meter_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def household_peak_coincidence(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per tariff and day, the households' joint peak against the sum of their own peaks.
+
+    Households do not all peak at once, and local grids are sized by this ``coincidence``. Of several
+    values for one household and half hour the greatest counts, and of equal peaks the earliest.
+    """
+    readings = measured_consumption(Landing(spark, landing_dir)).where("tariff is not null")
+    day = ["tariff", "day"]
+    values = readings.groupBy("tariff", day_of("read_at").alias("day"), "lclid", half_hour_of_day("read_at")).agg(
+        F.max("energy_kwh").alias("kwh")
+    )
+    own_peaks = values.groupBy(*day, "lclid").agg(F.max("kwh").alias("kwh")).groupBy(*day).agg(
+        F.count("*").alias("n_households"), F.sum("kwh").alias("own_peaks_kwh")
+    )
+    # Rounding far below the meters' resolution keeps the order of adding from deciding between equal sums.
+    totals = values.groupBy(*day, "slot").agg(F.round(F.sum("kwh"), 6).alias("kwh"))
+    joint_peaks = totals.groupBy(*day).agg(
+        F.max("kwh").alias("joint_peak_kwh"), F.max_by("slot", F.struct("kwh", -F.col("slot"))).alias("peak_slot")
+    )
+    return own_peaks.join(joint_peaks, day).withColumn("coincidence", F.try_divide("joint_peak_kwh", "own_peaks_kwh"))
+
+
 def _site_years(lines: DataFrame) -> DataFrame:
     """One row per site that has loads, with its ``sector`` and its ``loads`` and high-load ``flags`` by step.
 

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlake.datasets.gas import READINGS, current_readings, indicator_rows, list_pages
+from wattlake.datasets.gas import READING, READINGS, current_readings, indicator_rows, list_pages
 from wattlake.datasets.weather import PLACE, VARIABLES, each_once, places_in_regions, rounded_grid
+from wattlake.functions.numbers import number
 from wattlake.functions.text import empty_as_null, path_part
-from wattlake.functions.times import HOUR, day_of, time_bucket
-from wattlake.functions.units import ZERO_CELSIUS_IN_KELVIN
+from wattlake.functions.times import HOUR, day_of, seconds_between, time_bucket
+from wattlake.functions.units import SECONDS_PER_HOUR, ZERO_CELSIUS_IN_KELVIN
 from wattlake.operators.graph import connected_components
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing
@@ -94,12 +95,82 @@ def gas_point_flow_and_allocation(spark: SparkSession, landing_dir: str) -> Data
     return series.drop("indicator_name", "directionkey")
 
 
+def gas_operator_balance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The gas that entered and left each operator's network per day, and the surplus since its first day.
+
+    A surplus that keeps growing points to consumption, storage or points that do not report.
+    """
+    readings = current_readings(Landing(spark, landing_dir).table("gas_flows"), "Physical Flow")
+
+    def total(direction: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("directionkey") == direction, F.col("flow_value"))), F.lit(0.0))
+
+    days = readings.groupBy("operatorkey", day_of("periodfrom").alias("day")).agg(
+        total("entry").alias("entry_kwh"), total("exit").alias("exit_kwh")
+    )
+    # An operator has one row per calendar day, however many readings it has.
+    so_far = Window.partitionBy("operatorkey").orderBy("day")
+    return days.withColumn("surplus_so_far_kwh", F.sum(F.col("entry_kwh") - F.col("exit_kwh")).over(so_far))
+
+
+def gas_revision_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often, how much and how late each operator revises an indicator, and so how far back to refetch.
+
+    A revision's size is the difference between a reading's first and last value. Delays run from
+    the start of the reading's period.
+    """
+    readings = Landing(spark, landing_dir).table("gas_flows").groupBy(*READING).agg(
+        F.min("lastupdate").alias("published"),
+        F.max("lastupdate").alias("settled"),
+        F.abs(F.max_by("flow_value", "lastupdate") - F.min_by("flow_value", "lastupdate")).alias("change"),
+    )
+    is_revised = F.col("settled") > F.col("published")
+    return readings.groupBy("indicator_name", "operatorkey").agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(is_revised).alias("n_revised"),
+        F.avg(F.when(is_revised, F.col("change"))).alias("mean_revision_kwh"),
+        (F.avg(seconds_between("periodfrom", "published")) / SECONDS_PER_HOUR).alias("mean_hours_to_publish"),
+        (F.max(seconds_between("periodfrom", "settled")) / SECONDS_PER_HOUR).alias("most_hours_to_settle"),
+    )
+
+
+def gas_operator_points(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every operator's points for a dashboard's selectors: latest label, directions and covered times."""
+    flows = Landing(spark, landing_dir).table("gas_flows")
+    variants = flows.groupBy("operatorkey", "pointkey", "directionkey", "pointlabel").agg(
+        F.max("lastupdate").alias("lastupdate"), F.min("periodfrom").alias("first"), F.max("periodfrom").alias("last")
+    )
+    labelled = F.when(F.col("pointlabel") != "", F.struct("lastupdate", "pointlabel"))
+    return variants.groupBy("operatorkey", "pointkey").agg(
+        F.max(labelled)["pointlabel"].alias("pointlabel"),
+        F.bool_or(F.col("directionkey") == "entry").alias("has_entry"),
+        F.bool_or(F.col("directionkey") == "exit").alias("has_exit"),
+        F.min("first").alias("first_period"),
+        F.max("last").alias("last_period"),
+    )
+
+
+def _interconnections(landing: Landing, *fields: str) -> DataFrame:
+    """Some fields of every landed interconnection record; empty ones are null."""
+    pages = list_pages(landing.responses("gas_reference").where(path_part("source", 1) == "Interconnections"))
+    records = pages.select(F.explode("content").alias("record"))
+    return records.select(*(empty_as_null(F.try_element_at("record", F.lit(name))).alias(name) for name in fields))
+
+
+def gas_interconnection_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The interconnection points that have a place on the network map, with the gas that entered at each."""
+    landing = Landing(spark, landing_dir)
+    records = _interconnections(landing, "pointKey", "pointTpMapX", "pointTpMapY")
+    points = records.select("pointKey", number("pointTpMapX"), number("pointTpMapY")).toDF("pointkey", "x", "y")
+    entries = current_readings(landing.table("gas_flows"), "Physical Flow").where("directionkey = 'entry'")
+    totals = entries.groupBy("pointkey").agg(F.sum("flow_value").alias("entry_kwh"))
+    return points.dropna().distinct().join(totals, "pointkey", "left")
+
+
 def gas_network_components(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every operator with the network that its interconnections make it part of, and that one's size."""
-    answers = Landing(spark, landing_dir).responses("gas_reference")
-    records = list_pages(answers.where(path_part("source", 1) == "Interconnections")).select(F.explode("content"))
     ends = ("fromOperatorKey", "toOperatorKey")
-    links = records.select(*(empty_as_null(F.try_element_at("col", F.lit(end))).alias(end) for end in ends))
+    links = _interconnections(Landing(spark, landing_dir), *ends)
     operators = materialize(connected_components(materialize(links), *ends).toDF("operatorkey", "network"))
     sizes = materialize(operators.groupBy("network").agg(F.count("*").alias("network_size")))
     return operators.join(sizes, "network").select("operatorkey", "network", "network_size")

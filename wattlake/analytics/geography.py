@@ -1,77 +1,33 @@
-"""Where things are: dataset coverage, country matches, installed capacity and wind yield."""
+"""Figures per region or map tile: installed capacity, charging devices, heat demand and degree days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.datasets.power import located_plants
-from wattlake.datasets.regions import outlines, regions
-from wattlake.datasets.registers import field, unit_records
-from wattlake.datasets.renewables import published_curves
-from wattlake.datasets.weather import NO_REGION, PLACE, each_once, places_in_regions, rounded_grid, wind_speed
-from wattlake.functions.geometry import area_and_centroid, polygon_wkt, ring_length, vertices
+from wattlake.datasets.buildings import building_collections
+from wattlake.datasets.regions import outlines
+from wattlake.datasets.registers import chargers, field, unit_records
+from wattlake.datasets.weather import NO_REGION, PLACE, each_once, places_in_regions, rounded_grid
+from wattlake.functions.geometry import area_and_centroid
 from wattlake.functions.numbers import number
-from wattlake.operators.hulls import concave_hulls, convex_hulls
-from wattlake.operators.keys import earliest
-from wattlake.operators.reshape import on_common_axis, stack
+from wattlake.functions.times import day_of
+from wattlake.functions.units import KWH_PER_MWH, SQUARE_METRES_PER_HECTARE, ZERO_CELSIUS_IN_KELVIN
 from wattlake.operators.spatial import with_first_shape
-from wattlake.session import materialize
 from wattlake.sources.archives import read_xml_members
-from wattlake.sources.delimited import read_headers
+from wattlake.sources.documents import read_features
 from wattlake.sources.landing import Landing, usable
 
 RENEWABLE_UNITS = ("EinheitenSolar", "EinheitenWind")
+TILE_METRES = (100, 1000, 10_000)
+# Degree days as European statistics define them: the daily mean in °C from which buildings are
+# heated or cooled, and the indoor temperature to which the difference is taken.
+HEATING_LIMIT, HEATED_TO = 15, 18
+COOLING_LIMIT, COOLED_TO = 24, 21
 
 
-def coverage_points(landing: Landing) -> DataFrame:
-    """The distinct points ``x``, ``y`` of each dataset (``name``) that has a geography."""
-    corners = outlines(landing, "layer = 'nuts'").select(F.explode(vertices("geometry")).alias("vertex"))
-    points = {
-        "weather": rounded_grid(landing).select("longitude", "latitude"),
-        "plants": located_plants(usable(landing.texts("plant_list"))).select("lon", "lat"),
-        "regions": corners.selectExpr("vertex[0]", "vertex[1]"),
-    }
-    return stack(rows.toDF("x", "y").withColumn("name", F.lit(name)) for name, rows in points.items()).distinct()
-
-
-def _coverage(points: DataFrame, hulls: DataFrame) -> DataFrame:
-    area = F.when(F.col("ring").isNotNull(), area_and_centroid(F.array(F.array("ring")))["area"])
-    return points.groupBy("name").count().join(hulls, "name").select(
-        F.col("name").alias("dataset"),
-        F.col("count").alias("n_points"),
-        F.coalesce(area, F.lit(0.0)).alias("hull_area"),
-        F.coalesce(ring_length("ring"), F.lit(0.0)).alias("hull_perimeter"),
-        polygon_wkt("ring").alias("hull_wkt"),
-    )
-
-
-def coverage_convex_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The convex outline of each dataset's points, with its area and perimeter in degrees."""
-    points = materialize(coverage_points(Landing(spark, landing_dir)))
-    return _coverage(points, convex_hulls(points))
-
-
-def concave_coverage(landing: Landing, ratio: float = 0.5) -> DataFrame:
-    """Each dataset's concave outline; see :func:`wattlake.operators.hulls.concave_hulls` for ``ratio``."""
-    points = materialize(coverage_points(landing))
-    return _coverage(points, concave_hulls(points, ratio))
-
-
-def coverage_concave_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A tighter outline of each dataset's points, which follows bays, for the registry's map."""
-    return concave_coverage(Landing(spark, landing_dir))
-
-
-def country_column_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The country columns of the solar capacity factors with their outline's centroid, unmatched last."""
-    landing = Landing(spark, landing_dir)
-    files = usable(landing.texts("capacity_factor")).where(F.col("source").startswith("solar/"))
-    headers = read_headers(files).select(F.explode(F.transform("header", F.lower)).alias("country_code"))
-    codes = headers.where(F.col("country_code").rlike(r"^[a-z]{2}\z")).distinct()
-    countries = earliest(regions(landing, "levl_code = 0"), ["cntr_code"], "shape_id")
-    # Two letters allow for 676 rows at most, so one window can number them all.
-    position = F.row_number().over(Window.orderBy(F.col("nuts_id").isNull(), "country_code"))
-    matched = codes.join(countries, F.upper("country_code") == F.col("cntr_code"), "left")
-    return matched.select("country_code", position.alias("position"), "nuts_id", "longitude", "latitude")
+def with_district(landing: Landing, points: DataFrame) -> DataFrame:
+    """Add to distinct rows with a position ``nuts3``: the first district that holds them, else ``x``."""
+    districts = outlines(landing, "layer = 'nuts' and levl_code = 3").withColumnRenamed("area_code", "nuts3")
+    return with_first_shape(points, districts, "nuts3", ["shape_id"], NO_REGION)
 
 
 def register_capacity_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -87,60 +43,63 @@ def register_capacity_by_region(spark: SparkSession, landing_dir: str) -> DataFr
     )
     unit = ["table_name", "unit", *PLACE]
     units = records.dropna(subset=unit).groupBy(*unit).agg(F.max("kw").alias("kw"))
-    districts = outlines(landing, "layer = 'nuts' and levl_code = 3").withColumnRenamed("area_code", "nuts3")
-    return with_first_shape(units, districts, "nuts3", ["shape_id"], NO_REGION).groupBy("nuts3", "table_name").agg(
+    return with_district(landing, units).groupBy("nuts3", "table_name").agg(
         F.count("*").alias("n_units"), F.sum("kw").alias("capacity_kw")
     )
 
 
-def _speed_band(speed: str) -> Column:
-    """A band about an eighth wider than the one below it, so that any range spans only a few."""
-    return F.floor(8 * F.log1p(F.greatest(speed, F.lit(0.0))))
+def chargers_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The public charging devices, charge points and rated power that each district gained per year.
 
+    Records with the same id and position are one device, with their earliest date and greatest figures.
+    """
+    landing = Landing(spark, landing_dir)
+    device = ["charger_id", *PLACE]
+    devices = chargers(usable(landing.latin1_texts("charger_register"))).dropna(subset=device).groupBy(*device).agg(
+        F.year(F.min("commissioned_on")).alias("year"),
+        F.max("charge_points").alias("charge_points"),
+        F.max("rated_kw").alias("rated_kw"),
+    )
+    return with_district(landing, devices).groupBy("nuts3", "year").agg(
+        F.count("*").alias("n_devices"), *(F.sum(name).alias(name) for name in ("charge_points", "rated_kw"))
+    )
 
-def _curve_pieces(curves: DataFrame) -> DataFrame:
-    """The straight piece from each known point of a curve to the next; the last point stands alone."""
-    known = F.filter(F.arrays_zip("speeds", "powers"), lambda point: (point["speeds"] + point["powers"]).isNotNull())
-
-    def piece(point: Column, index: Column) -> Column:
-        following = F.coalesce(F.get("known", index + 1), point)
-        slope = F.try_divide(following["powers"] - point["powers"], following["speeds"] - point["speeds"])
-        return F.struct(point["speeds"], following["speeds"], point["powers"], F.coalesce(slope, F.lit(0.0)))
 
-    pieces = F.transform("known", piece).cast("array<struct<low double, high double, kw double, slope double>>")
-    rows = curves.withColumn("known", known).select("turbine_id", F.inline(pieces))
-    return rows.withColumn("band", F.explode(F.sequence(_speed_band("low"), _speed_band("high"))))
+def heat_demand_tiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Building heat demand on square map tiles of 100 m, 1 km and 10 km, to find sites for heat networks.
 
+    A building counts once, on the tile that holds its centre. Tiles are named by their south-west corner.
+    """
+    buildings = read_features(building_collections(Landing(spark, landing_dir))).where("geometry is not null")
+    located = buildings.select("building_id", "heat_kwh", area_and_centroid("geometry").alias("centre")).distinct()
 
-def mean_outputs(curves: DataFrame, winds: DataFrame) -> DataFrame:
-    """The exact mean power of every turbine over the ``speed`` rows of every ``country``.
+    def corner(axis: str) -> Column:
+        # A centre is taken to the millimetre, so that one on a tile's edge is not moved by rounding noise.
+        return F.floor(F.round(f"centre.{axis}", 3) / F.col("tile_m")) * F.col("tile_m")
 
-    Between two neighbouring knots of all curves taken together, every curve is straight, so the
-    speeds there can be replaced by their count and mean. Turbines then meet that small histogram
-    instead of the weather rows.
-    """
-    pieces = _curve_pieces(curves)
-    knots = pieces.groupBy(_speed_band("low").alias("band")).agg(F.collect_set("low").alias("knots"))
-    speed = F.col("speed")
-    stretch = F.aggregate("knots", F.lit(0.0), lambda passed, knot: passed + F.signum(speed - knot))
-    banded = winds.withColumn("band", _speed_band("speed")).join(materialize(knots), "band", "left")
-    figures = (F.count("*").alias("n_hours"), F.avg(speed).alias("mean"), F.min(speed).alias("speed"))
-    histogram = materialize(banded.groupBy("country", "band", stretch.alias("stretch")).agg(*figures))
-
-    on_piece = histogram.join(pieces, "band").where("speed = low or (low < speed and speed < high)")
-    energies = on_piece.selectExpr("country", "turbine_id", "n_hours * (kw + slope * (mean - low)) as kwh")
-    hours = histogram.groupBy("country").agg(F.sum("n_hours").alias("n_hours"))
-    everywhere = on_common_axis(curves.select("turbine_id"), hours).withColumn("kwh", F.lit(0.0))
-    return stack([everywhere, energies]).groupBy("country", "turbine_id").agg(
-        F.max("n_hours").alias("n_hours"), (F.sum("kwh") / F.max("n_hours")).alias("mean_kw")
+    sized = located.withColumn("tile_m", F.explode(F.lit(list(TILE_METRES))))
+    tiles = sized.groupBy("tile_m", corner("x").alias("easting"), corner("y").alias("northing")).agg(
+        F.count("*").alias("n_buildings"), F.sum("heat_kwh").alias("heat_kwh")
     )
+    hectares = F.col("tile_m") * F.col("tile_m") / SQUARE_METRES_PER_HECTARE
+    return tiles.withColumn("mwh_per_hectare", F.col("heat_kwh") / KWH_PER_MWH / hectares)
+
 
+def region_degree_days(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean temperature and heating and cooling degree days per region, at all levels, and UTC day.
 
-def country_wind_yield(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each turbine's mean output in each country, from the wind at ten metres and its power curve."""
+    Degree days are found per place, from the mean of the hours that it has, and then averaged.
+    """
     landing = Landing(spark, landing_dir)
-    curves = published_curves(landing).where("rejected is null").withColumnRenamed("source", "turbine_id")
     grid = rounded_grid(landing)
-    countries = places_in_regions(landing, grid, F.col("levl_code") == 0).withColumnRenamed("nuts_id", "country")
-    winds = each_once(grid.withColumn("speed", wind_speed()).where("speed is not null")).join(countries, PLACE)
-    return mean_outputs(materialize(curves), winds)
+    # Rounding keeps a mean that lies exactly on a limit from falling to either side by chance.
+    days = each_once(grid.where("t2m is not null")).groupBy(*PLACE, day_of("valid_time").alias("day")).agg(
+        F.round(F.avg("t2m") - ZERO_CELSIUS_IN_KELVIN, 10).alias("celsius")
+    )
+    celsius = F.col("celsius")
+    return days.join(places_in_regions(landing, grid), PLACE).groupBy("nuts_id", "day").agg(
+        F.count("*").alias("n_places"),
+        F.avg(celsius).alias("temp_c"),
+        F.avg(F.when(celsius <= HEATING_LIMIT, HEATED_TO - celsius).otherwise(0.0)).alias("heating_degree_days"),
+        F.avg(F.when(celsius >= COOLING_LIMIT, celsius - COOLED_TO).otherwise(0.0)).alias("cooling_degree_days"),
+    )

@@ -1,4 +1,4 @@
-"""Prices and bids: intraday trading, day-ahead prices and capacity auctions."""
+"""Prices and bids: intraday trading, day-ahead prices, capacity auctions and reserve tenders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from wattlake.datasets.auctions import dated_auctions, has_horizon
 from wattlake.datasets.exchange import trades
 from wattlake.datasets.power import current_cells
+from wattlake.datasets.reserve import bid_lines
 from wattlake.functions.times import day_of
 from wattlake.functions.units import MINUTES_PER_DAY
+from wattlake.operators.ordered import Series, with_running_total
+from wattlake.session import materialize
 from wattlake.sources.landing import Landing, usable
 
+# The price steps of a tendered product, added up in chunks of ten euros.
+MERIT_ORDER = Series(["table_name", "date_from", "product"], "price_eur_mwh", chunk_size=10)
+
 
 def _of_horizon(landing: Landing, per_auction: DataFrame, *horizons: str) -> DataFrame:
     """The rows whose auction has one of the horizons. Sum bids up first: an auction may have very many."""
@@ -66,3 +72,17 @@ def bid_delivered_days(spark: SparkSession, landing_dir: str) -> DataFrame:
 def bid_delivered_days_wide(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The same counts as one row with a column per number of days, as pie charts take them."""
     return bid_delivered_days(spark, landing_dir).groupBy().pivot("days").sum("n_bids")
+
+
+def reserve_merit_order(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The supply curve of each balancing product: how much was offered at each price and up to it.
+
+    Capacity tenders are ranked by their hourly capacity price and energy tenders by their energy
+    price. Bids without a price or an offered capacity are left out.
+    """
+    bids = bid_lines(usable(Landing(spark, landing_dir).texts("reserve_bid"))).where("rejected is null")
+    priced = bids.withColumn("price_eur_mwh", F.coalesce("capacity_price_eur_mwh", "energy_price_eur_mwh"))
+    steps = priced.dropna(subset=["price_eur_mwh", "offered_capacity_mw"]).groupBy(*MERIT_ORDER.keys, "price_eur_mwh")
+    offers = materialize(steps.agg(F.count("*").alias("n_bids"), F.sum("offered_capacity_mw").alias("offered_mw")))
+    curves = with_running_total(offers, MERIT_ORDER, F.col("offered_mw"), "cumulative_mw", "total_mw")
+    return curves.select(*offers.columns, "cumulative_mw", "total_mw")

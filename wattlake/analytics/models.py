@@ -27,7 +27,8 @@ HOURS, SLOTS = 24, 48
 SMOOTHING = {-2: 0.15, -1: 0.6, 0: 1.0, 1: 0.6, 2: 0.15}
 # The smoothed day counts as much as this many readings of the slot itself.
 PRIOR_READINGS = 4
-WATTS_PER_BIN = 10
+# Each bin of total power is wider than the one below by this share.
+POWER_BIN_GROWTH = 0.01
 
 
 def save_model(path: str | None, table: Table, rows: DataFrame) -> DataFrame:
@@ -69,13 +70,13 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 
 
 def household_profile_clusters(
-    spark: SparkSession, landing_dir: str, n_clusters: int = 4, model_path: str | None = None
+    spark: SparkSession, landing_dir: str, n_clusters: int = 4, target: str | None = None
 ) -> DataFrame:
     """Learn and store typical daily load shapes, and give each household its cluster and its distance."""
     shapes = materialize(daily_shapes(measured_consumption(Landing(spark, landing_dir))))
     cluster, means = k_means(shapes, "shape", HOURS, n_clusters)
     typical_days = small_frame(spark, enumerate(means.tolist()), "cluster int, shape array<double>")
-    save_model(model_path, TYPICAL_DAYS, typical_days)
+    save_model(target, TYPICAL_DAYS, typical_days)
     distance = F.sqrt(squared_distance("shape", F.get(vectors(means), "cluster")))
     return shapes.withColumn("cluster", cluster).withColumn("distance", distance).drop("shape")
 
@@ -86,7 +87,7 @@ def fit_forecasts(training: DataFrame) -> DataFrame:
     A slot's own mean is pulled towards that of the slots around it, the more so the fewer readings
     it has. A slot with none nearby falls back on the household's mean.
     """
-    slots = training.groupBy("lclid", half_hour_of_day("read_at").alias("slot")).agg(
+    slots = training.groupBy("lclid", half_hour_of_day("read_at")).agg(
         F.struct(F.sum("energy_kwh").alias("total"), F.count("*").alias("count")).alias("sums")
     )
     households = slots.groupBy("lclid").agg(
@@ -118,23 +119,23 @@ def forecast(models: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def household_load_forecast(
-    spark: SparkSession, landing_dir: str, train_until: datetime = datetime(2013, 1, 1), model_path: str | None = None
+    spark: SparkSession, landing_dir: str, train_until: datetime = datetime(2013, 1, 1), target: str | None = None
 ) -> DataFrame:
     """Fit and store a model per household on its earlier readings, and forecast all its later ones."""
     readings = measured_consumption(Landing(spark, landing_dir)).groupBy("lclid", "read_at").agg(
         F.max("energy_kwh").alias("energy_kwh")
     )
     is_training = F.col("read_at") < moment(train_until)
-    models = save_model(model_path, FORECAST_MODELS, fit_forecasts(readings.where(is_training)))
+    models = save_model(target, FORECAST_MODELS, fit_forecasts(readings.where(is_training)))
     return forecast(models, readings.where(~is_training).withColumnRenamed("energy_kwh", "actual_kwh"))
 
 
 def fit_thresholds(training: DataFrame) -> DataFrame:
     """Per house the total power ``on_above_w`` that best separates its samples with ``actual_on``.
 
-    Samples are counted in bins of power first, so a house's rows are bounded by what its fuse allows.
+    Samples are counted in logarithmic bins of power first, which leaves a house a few thousand rows at most.
     """
-    bins = training.groupBy("house", F.floor(F.col("aggregate_w") / WATTS_PER_BIN)).agg(
+    bins = training.groupBy("house", F.floor(F.asinh("aggregate_w") / POWER_BIN_GROWTH)).agg(
         F.min("aggregate_w").alias("least"),
         F.max("aggregate_w").alias("greatest"),
         F.sum(F.when(F.col("actual_on"), 1).otherwise(-1)).alias("vote"),
@@ -155,12 +156,12 @@ def detect_states(models: DataFrame, samples: DataFrame) -> DataFrame:
     return samples.join(models, "house", "left").withColumn("predicted_on", is_on).drop("on_above_w")
 
 
-def appliance_state_detection(spark: SparkSession, landing_dir: str, model_path: str | None = None) -> DataFrame:
+def appliance_state_detection(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Learn from the first 70 % of each house's log when its main appliance runs, and predict the rest."""
     lines = appliance_lines(usable(Landing(spark, landing_dir).texts("appliance_load")))
     complete = lines.select("house", "ts", "aggregate_w", (F.col("appliance1") > 0).alias("actual_on"), "line_no")
     samples = materialize(earliest(complete.dropna(), ["house", "ts"], "line_no").drop("line_no"))
     numbered = materialize(with_position(samples, Series(["house"], "ts", chunk_size=7), "position", "length"))
     is_training = F.expr("position <= length * 7 div 10")
-    models = save_model(model_path, APPLIANCE_MODELS, fit_thresholds(numbered.where(is_training)))
+    models = save_model(target, APPLIANCE_MODELS, fit_thresholds(numbered.where(is_training)))
     return detect_states(models, numbered.where(~is_training)).select("house", "ts", "actual_on", "predicted_on")

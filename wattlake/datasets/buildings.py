@@ -15,6 +15,7 @@ from wattlake.operators.ordered import Series, fill
 from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.delimited import Dialect, Field, read_records
 from wattlake.sources.documents import geojson_features, json_member, read_documents, read_features
+from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 
 METERS = Table("meters", time="ts", grain="month", key=("bilanzkreis_id", "ts"), lookup=("bilanzkreis_id",))
@@ -114,9 +115,14 @@ def load_meters(load: Load) -> None:
     load.append(METERS, load.resume_each(METERS, rows, "bilanzkreis_id"))
 
 
-def _footprints(load: Load) -> DataFrame:
+def building_collections(landing: Landing) -> DataFrame:
+    """The landed GeoJSON documents of building footprints and their yearly heat demand."""
     features = geojson_features("building_id string, usage string, heat_kwh bigint")
-    collections = load.accept("heat_density", read_documents(load.landing.texts("heat_density"), features))
+    return read_documents(landing.texts("heat_density"), features)
+
+
+def _footprints(load: Load) -> DataFrame:
+    collections = load.accept("heat_density", building_collections(load.landing))
     return read_features(collections).withColumnRenamed("source", "file_path")
 
 

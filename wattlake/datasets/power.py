@@ -14,6 +14,7 @@ from wattlake.functions.text import identifier
 from wattlake.operators.keys import collect_few, latest
 from wattlake.operators.reshape import on_common_axis
 from wattlake.plans.loading import Load, load_into
+from wattlake.session import small_frame
 from wattlake.sources.delimited import CSV, Field, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Dataset, Table
@@ -28,9 +29,34 @@ PLANT_GENERATION = Table(
 )
 PLANT_NAMES = Table("plant_names")
 PLANTS = Table("plants")
+NEIGHBOURS = Table("neighbours")
+PRODUCTION_TYPES = Table("production_types")
 
 CELL = ("area", "dataset", "column_label", "ts")
 AREA_DATASETS = ("day_ahead_prices", "load", "load_forecast", "generation_forecast", "wind_and_solar_forecast")
+# The production types of the European electricity market, in the order of their codes B01 to B20.
+PRODUCTION_TYPE_NAMES = (
+    "Biomass",
+    "Fossil Brown coal/Lignite",
+    "Fossil Coal-derived gas",
+    "Fossil Gas",
+    "Fossil Hard coal",
+    "Fossil Oil",
+    "Fossil Oil shale",
+    "Fossil Peat",
+    "Geothermal",
+    "Hydro Pumped Storage",
+    "Hydro Run-of-river and poundage",
+    "Hydro Water Reservoir",
+    "Marine",
+    "Nuclear",
+    "Other renewable",
+    "Solar",
+    "Waste",
+    "Wind Offshore",
+    "Wind Onshore",
+    "Other",
+)
 PLANT_FIELDS = {
     "eic_code": Field("eic_code"),
     "name": Field("name"),
@@ -85,6 +111,15 @@ def _extend_list(load: Load, table: Table, entries: DataFrame) -> None:
     load.replace(table, entries.distinct())
 
 
+def load_lookups(load: Load) -> None:
+    """Refresh the lists of production types and of areas that share a border."""
+    types = [(f"B{index:02}", name) for index, name in enumerate(PRODUCTION_TYPE_NAMES, 1)]
+    named = small_frame(load.spark, types, "code string, name string")
+    load.replace(PRODUCTION_TYPES, named.withColumn("production_type", label_name("name")))
+    flows = load.landing.table("power_series").where("dataset = 'crossborder_flows'")
+    _extend_list(load, NEIGHBOURS, flows.selectExpr("area as from_area", "column_label as to_area"))
+
+
 def load_area_series(load: Load) -> None:
     """Append prices, load and forecasts to one table per dataset, with a column per series."""
     cells = current_cells(load.landing, *AREA_DATASETS).fillna({"cell_value": 0.0})

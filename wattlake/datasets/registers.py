@@ -100,12 +100,16 @@ def load_units(load: Load) -> None:
     load.replace(UNIT_KEY_PROBLEMS, violating_keys(records.select(*key), key).select(*key, "n_rows"))
 
 
+def chargers(files: DataFrame) -> DataFrame:
+    """The typed records of registers of public charging devices."""
+    records = read_records(files, CHARGER_DIALECT, CHARGER_FIELDS)
+    return records.select(F.col("source").alias("file_path"), *CHARGER_FIELDS)
+
+
 @once(CHARGERS)
 def load_chargers(load: Load) -> None:
     """Replace the typed table of public charging devices."""
-    files = load.usable("charger_register", load.landing.latin1_texts("charger_register"))
-    chargers = read_records(files, CHARGER_DIALECT, CHARGER_FIELDS)
-    load.replace(CHARGERS, chargers.select(F.col("source").alias("file_path"), *CHARGER_FIELDS))
+    load.replace(CHARGERS, chargers(load.usable("charger_register", load.landing.latin1_texts("charger_register"))))
 
 
 @once(CHARGER_SHEETS)

@@ -141,9 +141,9 @@ def load_frr_results(load: Load) -> None:
     load.append(FRR_RESULTS, _area_rows(load, "reserve_frr", FRR_RESULTS, FRR_MEASURES))
 
 
-def load_bids(load: Load) -> None:
-    """Append anonymous bids. A table does not get the price columns that its sheets never fill."""
-    bids = tender_lines(load.new_files(BIDS, load.texts("reserve_bid")), LINE_FIELDS | BID_FIELDS).select(
+def bid_lines(sheets: DataFrame) -> DataFrame:
+    """The lines of bid sheets with their delivery period, area code and prices, capacity prices per hour."""
+    return tender_lines(sheets, LINE_FIELDS | BID_FIELDS).select(
         "source",
         "line_no",
         "rejected",
@@ -154,6 +154,11 @@ def load_bids(load: Load) -> None:
         "offered_capacity_mw",
         "allocated_capacity_mw",
     )
+
+
+def load_bids(load: Load) -> None:
+    """Append anonymous bids. A table does not get the price columns that its sheets never fill."""
+    bids = bid_lines(load.new_files(BIDS, load.texts("reserve_bid")))
     append_filled_columns(load, BIDS, load.accept("reserve_bid", bids).drop("source", "line_no"))
 
 

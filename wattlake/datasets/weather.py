@@ -23,6 +23,7 @@ VARIABLES = ["u10", "v10", "t2m", "ssr", "tp"]
 
 RAW_GRID = Table("raw_grid", time="valid_time", key=TIME_AND_PLACE, lookup=tuple(PLACE))
 DECODED_GRID = Table("decoded_grid", time="valid_time", key=TIME_AND_PLACE, lookup=tuple(PLACE))
+DECODED_FILES = Table("decoded_files")
 HOURLY_GRID = Table("hourly_grid", time="valid_time", key=TIME_AND_PLACE, lookup=tuple(PLACE))
 REGION_MEANS = Table("region_means", "valid_time", "month", key=("valid_time", "nuts_id"), lookup=("nuts_id",))
 FIRST_REGION_MEANS = Table("first_region_means", "valid_time", "month", key=("valid_time", "nuts"), lookup=("nuts",))
@@ -93,8 +94,10 @@ def load_raw_grid(load: Load) -> None:
 
 
 def store_grib_files(load: Load, files: DataFrame) -> None:
-    """Decode GRIB files and store their times and places, in place of any stored before."""
-    load.upsert(DECODED_GRID, grid_rows(load.accept("weather_grib", read_fields(files)), VARIABLES))
+    """Decode new GRIB files and store their times and places, in place of any stored before."""
+    fields = load.accept("weather_grib", read_fields(load.new_files(DECODED_FILES, files)))
+    load.upsert(DECODED_GRID, grid_rows(fields, VARIABLES))
+    load.append(DECODED_FILES, fields.select(F.col("source").alias("file_path")).distinct())
 
 
 def load_grib(load: Load) -> None:

@@ -7,4 +7,5 @@ KWH_PER_LITRE_OF_OIL = 10
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 SECONDS_PER_HOUR = 3600
+SQUARE_METRES_PER_HECTARE = 10_000
 ZERO_CELSIUS_IN_KELVIN = 273.15

@@ -1,4 +1,4 @@
-"""Operations along the time order of a series: neighbours, fills, ranks and runs.
+"""Operations along the time order of a series: neighbours, fills, running totals and runs.
 
 A window over a whole series would put all of it into one task. Here windows span one calendar
 chunk of a series, and what a chunk needs to know about the others is carried over from a summary
@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import NumericType
 
 from wattlake.functions.times import day_of, step_time
 from wattlake.operators.reshape import explode_times
@@ -21,7 +21,7 @@ from wattlake.operators.reshape import explode_times
 class Series:
     """The columns that tell series apart, and the one that orders them: never null, unique per series.
 
-    ``time`` may also be a line number. ``chunk_size`` counts days or lines.
+    ``time`` may also be a number, such as a line number or a price. ``chunk_size`` counts days or its units.
     """
 
     keys: Sequence[str]
@@ -33,7 +33,7 @@ class Series:
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         time = F.col(self.time)
-        is_number = isinstance(rows.schema[self.time].dataType, IntegralType)
+        is_number = isinstance(rows.schema[self.time].dataType, NumericType)
         return rows.withColumn("_chunk", F.floor(time / self.chunk_size) if is_number else self.chunk_of(time))
 
     def passed_chunks(self, forwards: bool = True) -> WindowSpec:
@@ -104,19 +104,24 @@ def as_of(times: DataFrame, observations: DataFrame, series: Series, value: str,
     return fill(axis, series, [value], side).where("_asked").drop("_asked")
 
 
-def with_position(rows: DataFrame, series: Series, position: str, length: str) -> DataFrame:
-    """Add each row's position in its series, from 1, and the series' length."""
-    rows = series.chunked(rows).withColumn("_count", F.lit(1))
-    sizes = rows.groupBy(*series.keys, "_chunk").agg(F.count("*").alias("_count"))
-    carried = sizes.withColumns({
-        "_count": F.coalesce(F.sum("_count").over(series.passed_chunks()), F.lit(0)),
-        length: F.sum("_count").over(Window.partitionBy(*series.keys)),
+def with_running_total(rows: DataFrame, series: Series, amount: Column, so_far: str, overall: str) -> DataFrame:
+    """Add the sum of a non-null ``amount`` up to and including each row, and that of its whole series."""
+    rows = series.chunked(rows).withColumn("_amount", amount)
+    chunks = rows.groupBy(*series.keys, "_chunk").agg(F.sum("_amount").alias("_amount"))
+    carried = chunks.withColumns({
+        "_amount": F.coalesce(F.sum("_amount").over(series.passed_chunks()), F.lit(0)),
+        overall: F.sum("_amount").over(Window.partitionBy(*series.keys)),
     })
-    counted = rows.unionByName(carried, allowMissingColumns=True).withColumns({
-        position: F.sum("_count").over(series.passed_rows()) + 1,
-        length: F.max(length).over(series.passed_rows()),
+    summed = rows.unionByName(carried, allowMissingColumns=True).withColumns({
+        so_far: F.sum("_amount").over(series.passed_rows()) + F.col("_amount"),
+        overall: F.max(overall).over(series.passed_rows()),
     })
-    return counted.where(F.col(series.time).isNotNull()).drop("_chunk", "_count")
+    return summed.where(F.col(series.time).isNotNull()).drop("_chunk", "_amount")
+
+
+def with_position(rows: DataFrame, series: Series, position: str, length: str) -> DataFrame:
+    """Add each row's position in its series, from 1, and the series' length."""
+    return with_running_total(rows, series, F.lit(1), position, length)
 
 
 def runs(rows: DataFrame, series: Series, step: timedelta, value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import NullType, NumericType
 
 from wattlake.functions.text import quoted
 from wattlake.functions.times import SECOND, seconds_between, step_time
-from wattlake.session import spread
+from wattlake.session import spread, task_count
 
 BLOCK_ITEMS = 2000
 
@@ -102,11 +102,10 @@ def _matches(pattern: str) -> Callable[[Column], Column]:
 def on_common_axis(series: DataFrame, axis: DataFrame) -> DataFrame:
     """A row for every series at every point of an axis, for results that are dense by definition.
 
-    The grid is cut into tiles, about one per task, and built by an equi-join on the tile. Neither
+    The grid is cut into tiles, a few per task, and built by an equi-join on the tile. Neither
     side has to fit in memory, and each is copied only by the square root of the number of tasks.
     """
-    spark = series.sparkSession
-    stripes = math.ceil(math.sqrt(4 * spark.sparkContext.defaultParallelism))
+    stripes = math.ceil(math.sqrt(4 * task_count(series.sparkSession)))
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         striped = rows.withColumn(own, F.pmod(F.hash(*rows.columns), stripes))

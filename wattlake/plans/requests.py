@@ -26,6 +26,8 @@ from pyspark.sql.types import NumericType
 from wattlake.functions.text import quoted
 from wattlake.functions.times import SECOND, time_bucket
 from wattlake.sources.landing import Landing
+from wattlake.warehouse.catalog import Catalog
+from wattlake.warehouse.store import Table
 
 FIELDS = ("table", "filters", "bucket", "select", "group_by", "aggregates", "order", "limit")
 OPERATORS = {
@@ -125,6 +127,24 @@ def answer(tables: Mapping[str, DataFrame], request: Mapping[str, Any]) -> DataF
     return rows.limit(request["limit"]).select(*position, *shown)
 
 
+def _needed_periods(table: Table, request: Mapping[str, Any]) -> Column:
+    """The filter on partitions that a request's filters on the table's time imply."""
+    needed, start = F.lit(True), F.col("period_start")
+    for name, comparison, value in request.get("filters", ()):
+        if name == table.time and comparison in ("eq", "gt", "gte"):
+            needed &= start >= table.period(F.lit(str(value)))
+        if name == table.time and comparison in ("eq", "lt", "lte"):
+            needed &= start <= table.period(F.lit(str(value)))
+    return needed
+
+
+def answer_from_catalog(catalog: Catalog, request: Mapping[str, Any]) -> DataFrame:
+    """Answer a request for a stored table, named ``DATASET.TABLE``, reading only the periods that it needs."""
+    entries = {f"{entry.dataset}.{entry.table.name}": entry for entry in catalog.tables()}
+    name = _known(request.get("table"), entries, "table")
+    return answer({name: catalog.read(entries[name], _needed_periods(entries[name].table, request))}, request)
+
+
 def adhoc_aggregate_request(spark: SparkSession, landing_dir: str, request: Mapping = HIGHEST_LOADS) -> DataFrame:
     """The answer to a request over the landed tables; by default the twenty highest loads of a month."""
     return answer(Landing(spark, landing_dir).tables(), request)

@@ -59,6 +59,7 @@ DATASETS: dict[str, Sequence[Job]] = {
         power.load_border_flows,
         power.load_plant_generation,
         power.load_plants,
+        power.load_lookups,
     ],
     "regions": [regions.load_regions],
     "reserve": [reserve.load_demands, reserve.load_fcr_results, reserve.load_frr_results, reserve.load_bids],
@@ -80,6 +81,10 @@ DATASETS: dict[str, Sequence[Job]] = {
 }
 
 
+class UnknownDataset(ValueError):
+    """An update names a dataset that no job loads."""
+
+
 def _row_counts(name: str, before: Dataset, after: Dataset) -> DataFrame:
     """Rows written and stored, per table; counting reads only the files' footers."""
     counts = [small_frame(after.spark, [(0, 0)], "rows_written bigint, rows_total bigint")]
@@ -105,7 +110,7 @@ def update(
     ``recreate`` is set, and continuous loads go on from where they stopped.
     """
     if unknown := sorted(set(names) - set(datasets)):
-        raise ValueError(f"Unknown datasets: {', '.join(unknown)}. Choose from: {', '.join(datasets)}.")
+        raise UnknownDataset(f"Unknown datasets: {', '.join(unknown)}. Choose from: {', '.join(datasets)}.")
     spark = landing.spark
     catalog = catalog or Catalog(spark)
 

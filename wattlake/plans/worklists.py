@@ -1,18 +1,20 @@
 """What the fetchers should ask for next: time slices, missing days, uncovered corridors and links."""
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlake.datasets import reserve
 from wattlake.datasets.auctions import dated_auctions, has_horizon, loaded_ranges
 from wattlake.datasets.gas import SERIES
 from wattlake.functions.html import option_values
-from wattlake.functions.times import DAY, HOUR, SECOND, day_of, moment, seconds_between
-from wattlake.operators.reshape import explode_times, on_common_axis
+from wattlake.functions.text import path_part
+from wattlake.functions.times import DAY, HOUR, SECOND, day_of, iso_date, moment, seconds_between
+from wattlake.operators.reshape import explode_times, on_common_axis, stack
 from wattlake.session import spread
-from wattlake.sources.landing import Landing, usable
+from wattlake.sources.landing import Landing, failed_download, usable
 
 
 def plan_slices(
@@ -88,6 +90,22 @@ def gas_refetch_worklist(spark: SparkSession, landing_dir: str) -> DataFrame:
     return missing_days(Landing(spark, landing_dir).table("gas_flows"), list(SERIES), "periodfrom", "flow_value", 8)
 
 
+def reserve_missing_days(
+    spark: SparkSession, landing_dir: str, begin: date = date(2020, 2, 1), today: date = date(2024, 5, 1)
+) -> DataFrame:
+    """The stretches of days from ``begin`` to yesterday for which a tender table has no usable sheet."""
+    landing = Landing(spark, landing_dir)
+    day = iso_date(F.substring_index(path_part("source", 2), "_", 1))
+    covered = F.when(~failed_download() & (day >= F.lit(begin)) & (day < F.lit(today)), day)
+    # Each table also gets the days just outside the range, so that gaps at its ends are found like any other.
+    marks = F.explode(F.array_compact(F.array(F.lit(begin - DAY), covered, F.lit(today)))).alias("day")
+    sheets = stack(map(landing.texts, reserve.FEEDS))
+    days = sheets.select(path_part("source", 1).alias("table_name"), marks).distinct()
+    previous = F.lag("day").over(Window.partitionBy("table_name").orderBy("day"))
+    gaps = days.select("table_name", F.date_add(previous, 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"))
+    return gaps.withColumn("n_days", F.datediff("last_day", "first_day") + 1).where("n_days > 0")
+
+
 def auction_coverage_matrix(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The loaded range of every corridor under every horizon, including those that were never loaded."""
     auctions = dated_auctions(Landing(spark, landing_dir)).where("corridor is not null")

@@ -24,9 +24,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # On one machine, small inputs should still use all cores, and fixed costs per job and file matter.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:InitialRAMPercentage=12",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
 LOCAL_SETTINGS = {
     "spark.driver.memory": "12g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
     "spark.buffer.pageSize": "4m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -53,6 +61,16 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
     return builder.config(map=SETTINGS | LOCAL_SETTINGS | sized | (settings or {})).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for all cores. A cluster may still be growing, so there its shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -62,7 +80,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wattlake-"))
         root = context.getCheckpointDir()
@@ -90,9 +108,7 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def spread(rows: DataFrame, *unique_key: str | Column) -> DataFrame:
     """Deal rows that are cheap to move but costly to process, such as unparsed text, to all cores."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(min(tasks, 8 * spark.sparkContext.defaultParallelism), *unique_key)
+    return rows.repartition(task_count(rows.sparkSession), *unique_key)
 
 
 def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -1,8 +1,10 @@
 """GRIB weather files, plain or packed with zip, bzip2 or gzip.
 
 Supported is what the reanalyses use: edition 1 (WMO FM 92) with simple packing and an optional
-bitmap, on a regular or rotated latitude/longitude grid. Files are cut into their messages, which
-are dealt to all cores; Spark then brings the variables of a time and place together.
+bitmap, on a regular or rotated latitude/longitude grid. Python tasks only cut files into messages
+and unpack their bit strings. Times, places and physical values are Spark expressions, and a
+shuffle brings the variables of a time and place together. Octets are numbered from 1, as in the
+WMO manual.
 """
 
 import bz2
@@ -10,13 +12,15 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import BinaryIO
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.text import lookup
+from wattlake.functions.times import step_time
 from wattlake.session import ship_with_tasks, spread
 from wattlake.sources.archives import expand_rows, files_in, open_archive
 
@@ -24,37 +28,27 @@ ship_with_tasks(__name__)
 
 # Variable names by parameter table and number: ECMWF's table 128, WMO's table 2 and DWD's table 201.
 VARIABLES = {
-    (128, 165): "u10",
-    (128, 166): "v10",
-    (128, 167): "t2m",
-    (128, 176): "ssr",
-    (128, 228): "tp",
-    (2, 11): "t2m",
-    (2, 33): "u10",
-    (2, 34): "v10",
-    (2, 71): "cloud_cover",
-    (2, 111): "net_radiation",
-    (201, 22): "direct_radiation",
-    (201, 23): "diffuse_radiation",
-    (201, 102): "large_scale_rain",
-    (201, 113): "convective_rain",
+    "128.165": "u10",
+    "128.166": "v10",
+    "128.167": "t2m",
+    "128.176": "ssr",
+    "128.228": "tp",
+    "2.11": "t2m",
+    "2.33": "u10",
+    "2.34": "v10",
+    "2.71": "cloud_cover",
+    "2.111": "net_radiation",
+    "201.22": "direct_radiation",
+    "201.23": "diffuse_radiation",
+    "201.102": "large_scale_rain",
+    "201.113": "convective_rain",
 }
-TIME_UNITS = {0: timedelta(minutes=1), 1: timedelta(hours=1), 2: timedelta(days=1), 13: timedelta(minutes=15)}
+MINUTES_PER_TIME_UNIT = {0: 1, 1: 60, 2: 1440, 13: 15}
 REGULAR_GRID, ROTATED_GRID = 0, 10
-
-
-class _Section(bytes):
-    """A section of a message, addressed by octet numbers from 1 as in the WMO manual."""
-
-    def unsigned(self, first: int, last: int | None = None) -> int:
-        return int.from_bytes(self[first - 1 : last or first])
-
-    def signed(self, first: int, last: int) -> int:
-        negative, size = divmod(self.unsigned(first, last), 1 << (8 * (last - first + 1) - 1))
-        return -size if negative else size
-
-    def bits(self, first: int) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(self, np.uint8, offset=first - 1))
+UNPACKED = (
+    "source string, line_no int, product binary, grid binary, data binary, "
+    "indexes array<int>, packed array<bigint>, rejected string"
+)
 
 
 def _streams(payload: bytes) -> Iterator[BinaryIO]:
@@ -72,11 +66,11 @@ def _messages(payload: bytes) -> Iterator[bytes]:
             if start != b"GRIB":
                 start = start[1:] + stream.read(1)
                 continue
-            head = _Section(stream.read(4))
-            body = stream.read(max(head.unsigned(1, 3) - 8, 0))
-            if head.unsigned(4) != 1 or not body.endswith(b"7777"):
+            length, edition = int.from_bytes(stream.read(3)), stream.read(1)
+            body = stream.read(max(length - 8, 0))
+            if edition != b"\x01" or not body.endswith(b"7777"):
                 raise ValueError("not a whole message of edition 1")
-            yield body
+            yield body.removesuffix(b"7777")
             start = stream.read(4)
 
 
@@ -92,86 +86,127 @@ def _split_file(source: str, payload: bytes) -> Iterator[dict]:
         yield {"source": source, "line_no": number, "message": message}
 
 
-def _valid_time(product: _Section) -> datetime:
-    year = (product.unsigned(25) - 1) * 100 + product.unsigned(13)
-    range_kind = product.unsigned(21)
-    steps = product.unsigned(19, 20) if range_kind == 10 else product.unsigned(20 if 2 <= range_kind <= 5 else 19)
-    return datetime(year, *map(product.unsigned, range(14, 18))) + steps * TIME_UNITS[product.unsigned(18)]
-
-
-def _places(grid: _Section, indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if grid.unsigned(6) not in (REGULAR_GRID, ROTATED_GRID):
-        raise ValueError("unsupported grid")
-    n_columns, n_rows, scanning = grid.unsigned(7, 8), grid.unsigned(9, 10), grid.unsigned(28)
-    first_east, span = grid.signed(14, 16), grid.signed(21, 23) - grid.signed(14, 16)
-    span = -(-span % 360_000) if scanning & 0x80 else span % 360_000
-    rows, columns = divmod(indexes, n_rows)[::-1] if scanning & 0x20 else divmod(indexes, n_columns)
-    latitude = np.linspace(grid.signed(11, 13), grid.signed(18, 20), n_rows)[rows] / 1000
-    longitude = np.linspace(first_east, first_east + span, n_columns)[columns] / 1000
-    if grid.unsigned(6) == ROTATED_GRID:
-        north, east, tilt = np.radians(latitude), np.radians(longitude), np.radians(90 + grid.signed(33, 35) / 1000)
-        x, y, z = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
-        latitude = np.degrees(np.arcsin(np.sin(tilt) * x + np.cos(tilt) * z))
-        longitude = np.degrees(np.arctan2(y, np.cos(tilt) * x - np.sin(tilt) * z)) + grid.signed(36, 38) / 1000
-    return latitude.round(6), ((longitude + 180) % 360 - 180).round(6)
-
-
-def _values(data: _Section, count: int, decimal_scale: int) -> np.ndarray:
-    if data.unsigned(4) & 0xD0:
-        raise ValueError("unsupported packing")
-    exponent = data.unsigned(7)
-    least = (-1 if exponent & 0x80 else 1) * data.unsigned(8, 10) * 16.0 ** ((exponent & 0x7F) - 70)
-    width = data.unsigned(11)
-    packed = data.bits(12)[: count * width].reshape(count, width) @ 2.0 ** np.arange(width)[::-1]
-    return (least + packed * 2.0 ** data.signed(5, 6)) / 10.0**decimal_scale
-
-
-def _field(message: bytes) -> dict:
+def _bits(octets: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(octets, np.uint8))[:count]
+
+
+def _unpacked(message: bytes) -> dict:
+    """A message's section headers, the ``indexes`` of its filled grid points and their ``packed`` integers."""
     sections = []
-    while len(message) > 4:
+    while message:
         length = max(int.from_bytes(message[:3]), 4)
-        sections.append(_Section(message[:length]))
+        sections.append(message[:length])
         message = message[length:]
-    product, grid, *rest = sections
-    size, has_bitmap = grid.unsigned(7, 8) * grid.unsigned(9, 10), bool(product.unsigned(8) & 0x40)
-    indexes = np.flatnonzero(rest[0].bits(7)[:size].view(bool)) if has_bitmap else np.arange(size)
-    parameter = product.unsigned(4), product.unsigned(9)
-    latitude, longitude = _places(grid, indexes)
-    return {
-        "valid_time": _valid_time(product),
-        "variable": VARIABLES.get(parameter, "parameter_{}_{}".format(*parameter)),
-        "latitude": latitude,
-        "longitude": longitude,
-        "value": _values(rest[has_bitmap], len(indexes), product.signed(27, 28)),
-    }
+    product, grid, *bitmap, data = sections
+    size, width = int.from_bytes(grid[6:8]) * int.from_bytes(grid[8:10]), data[10]
+    if grid[5] not in (REGULAR_GRID, ROTATED_GRID) or data[3] & 0xD0 or b"\xff\xff" in (grid[6:8], grid[8:10]):
+        raise ValueError("unsupported grid or packing")
+    indexes = np.flatnonzero(_bits(bitmap[0][6:], size).view(bool)) if bitmap else np.arange(size)
+    packed = _bits(data[11:], len(indexes) * width).reshape(len(indexes), width) @ (1 << np.arange(width)[::-1])
+    return {"product": product, "grid": grid, "data": data[:11], "indexes": indexes.astype(np.int32), "packed": packed}
 
 
-def _decode_message(source: str, line_no: int | None, message: bytes | None) -> Iterator[dict]:
+def _unpack_message(source: str, line_no: int | None, message: bytes | None) -> Iterator[dict]:
     try:
-        content = _field(message) if message else {"rejected": "unreadable file"}
-    except (ValueError, LookupError):
+        content = {"rejected": "unreadable file"} if message is None else _unpacked(message)
+    except (ValueError, IndexError):
         content = {"rejected": "unreadable message"}
     yield {"source": source, "line_no": line_no, **content}
 
 
+def _unsigned(section: str, octet: int, length: int = 1) -> Column:
+    return F.expr(f"try_cast(conv(hex(substring({section}, {octet}, {length})), 16, 10) as int)")
+
+
+def _signed(section: str, octet: int, length: int) -> Column:
+    """A number whose highest bit is its sign."""
+    value, sign_bit = _unsigned(section, octet, length), 1 << (8 * length - 1)
+    return F.when(value >= sign_bit, sign_bit - value).otherwise(value)
+
+
+def _degrees(octet: int) -> Column:
+    return _signed("grid", octet, 3) / 1000
+
+
+def _valid_time() -> Column:
+    """The reference time plus the forecast step; for a value over a period, the period's end."""
+    year = (_unsigned("product", 25) - 1) * 100 + _unsigned("product", 13)
+    reference = F.try_make_timestamp_ntz(year, *(_unsigned("product", octet) for octet in range(14, 18)), F.lit(0))
+    range_kind = _unsigned("product", 21)
+    steps = (
+        F.when(range_kind == 10, _unsigned("product", 19, 2))
+        .when(range_kind.between(2, 5), _unsigned("product", 20))
+        .otherwise(_unsigned("product", 19))
+    )
+    return step_time(reference, steps * lookup(_unsigned("product", 18), MINUTES_PER_TIME_UNIT), timedelta(minutes=1))
+
+
+def _grid_layout() -> dict[str, Column]:
+    scanning, is_rotated = _unsigned("grid", 28), _unsigned("grid", 6) == ROTATED_GRID
+    eastwards = 1 - 2 * F.getbit(scanning, F.lit(7))
+    return {
+        "n_columns": _unsigned("grid", 7, 2),
+        "n_rows": _unsigned("grid", 9, 2),
+        "by_column": F.getbit(scanning, F.lit(5)) == 1,
+        "first_north": _degrees(11),
+        "first_east": _degrees(14),
+        "north_span": _degrees(18) - _degrees(11),
+        "east_span": eastwards * F.pmod(eastwards * (_degrees(21) - _degrees(14)), 360),
+        "tilt": F.when(is_rotated, F.radians(90 + _degrees(33))),
+        "pole_east": F.when(is_rotated, _degrees(36)),
+    }
+
+
+def _scaling() -> dict[str, Column]:
+    """A value is ``least`` plus its packed integer times ``unit``. The least one is an IBM float."""
+    head, decimal = _unsigned("data", 7), F.pow(10.0, _signed("product", 27, 2))
+    least = (1 - 2 * F.getbit(head, F.lit(7))) * _unsigned("data", 8, 3) * F.pow(16.0, head % 128 - 70)
+    return {"least": least / decimal, "unit": F.pow(2.0, _signed("data", 5, 2)) / decimal}
+
+
 def read_fields(files: DataFrame) -> DataFrame:
-    """One row per message (``line_no``) with its time, its variable and arrays of places and values.
+    """One row per message (``line_no``) with its time, its variable, its grid and its packed values.
 
     A file or message that cannot be read gives one row that is ``rejected``.
     """
     messages = expand_rows(files, _split_file, "source string, line_no int, message binary")
-    schema = (
-        "source string, line_no int, valid_time timestamp_ntz, variable string, "
-        "latitude array<double>, longitude array<double>, value array<double>, rejected string"
-    )
-    return expand_rows(spread(messages, "source", "line_no"), _decode_message, schema)
+    unpacked = expand_rows(spread(messages, "source", "line_no"), _unpack_message, UNPACKED)
+    parameter = F.concat_ws(".", _unsigned("product", 4), _unsigned("product", 9))
+    meaning = {"valid_time": _valid_time(), "variable": F.coalesce(lookup(parameter, VARIABLES), parameter)}
+    fields = unpacked.withColumns(meaning | _grid_layout() | _scaling()).drop("product", "grid", "data")
+    return fields.withColumn("rejected", F.coalesce("rejected", F.when(F.isnull("valid_time"), "unreadable time")))
+
+
+def _unrotated(points: DataFrame) -> DataFrame:
+    """Turn ``north`` and ``east`` into latitude and longitude, by tilting the globe back if it was rotated."""
+    north, east, tilt = F.radians("north"), F.radians("east"), F.col("tilt")
+    x, y, z = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+    true_north = F.degrees(F.asin(F.sin(tilt) * x + F.cos(tilt) * z))
+    true_east = F.degrees(F.atan2(y, F.cos(tilt) * x - F.sin(tilt) * z)) + F.col("pole_east")
+    place = {
+        "latitude": F.when(tilt.isNull(), F.col("north")).otherwise(true_north),
+        "longitude": F.pmod(F.when(tilt.isNull(), F.col("east")).otherwise(true_east) + 180, 360) - 180,
+    }
+    return points.withColumns({name: F.rint(degrees * 1e6) / 1e6 for name, degrees in place.items()})
+
+
+def grid_values(fields: DataFrame) -> DataFrame:
+    """One row per message and filled grid point: ``source``, time, ``variable``, place and ``value``."""
+    pairs = F.inline(F.arrays_zip("indexes", "packed")).alias("index", "steps")
+    points = fields.select(*fields.drop("indexes", "packed").columns, pairs)
+    row = F.expr("if(by_column, index % n_rows, index div n_columns)")
+    column = F.expr("if(by_column, index div n_rows, index % n_columns)")
+    placed = points.withColumns({
+        "north": F.col("first_north") + F.col("north_span") * row / F.greatest(F.col("n_rows") - 1, F.lit(1)),
+        "east": F.col("first_east") + F.col("east_span") * column / F.greatest(F.col("n_columns") - 1, F.lit(1)),
+        "value": F.col("least") + F.col("steps") * F.col("unit"),
+    })
+    return _unrotated(placed).select("source", "valid_time", "variable", "latitude", "longitude", "value")
 
 
 def grid_rows(fields: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One row per time and place that has any of the variables, with a column for each."""
     variable = F.col("variable")
-    points = F.inline(F.arrays_zip("latitude", "longitude", "value"))
-    values = fields.where(variable.isin(*variables)).select("valid_time", "variable", points)
-    return values.groupBy("valid_time", "latitude", "longitude").agg(
+    return grid_values(fields.where(variable.isin(*variables))).groupBy("valid_time", "latitude", "longitude").agg(
         *(F.max(F.when(variable == name, F.col("value"))).alias(name) for name in variables)
     )

@@ -1,5 +1,7 @@
 """The landing zone: raw rows and downloads, as the fetchers left them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,20 @@ SCHEMAS = {
     ),
 }
 
+
+class DownloadLog(NamedTuple):
+    """A table of downloads, with the columns that number them and that say what was fetched."""
+
+    table: str
+    serial: str
+    source: str
+    payload_type: str
+
+
+TEXT_FILES = DownloadLog("text_files", "file_id", "file_path", "string")
+BINARY_FILES = DownloadLog("binary_files", "file_id", "file_path", "binary")
+API_RESPONSES = DownloadLog("api_responses", "response_id", "request_key", "string")
+
 # Nothing but white space, or an HTML page whose title or first heading starts with 503.
 NO_DATA = r"(?i)^\uFEFF?\s*+(?:\z|(?:<(?!h1|title)[^>]*+>\s*+)*+<(?:h1|title)[^>]*+>\s*+503\b)"
 
@@ -93,30 +109,33 @@ class Landing:
 
     def texts(self, feed: str) -> DataFrame:
         """Downloads of UTF-8 text."""
-        return self._downloads(feed, "text_files", "file_id", "file_path", "string").drop("serial")
+        return self._current(feed, TEXT_FILES).drop("serial")
 
     def responses(self, feed: str, with_serial: bool = False) -> DataFrame:
         """Answers of web APIs and web pages; their ``serial`` rises in the order of arrival."""
-        answers = self._downloads(feed, "api_responses", "response_id", "request_key", "string")
+        answers = self._current(feed, API_RESPONSES)
         return answers if with_serial else answers.drop("serial")
 
     def binaries(self, feed: str) -> DataFrame:
         """Downloads as bytes."""
-        return self._downloads(feed, "binary_files", "file_id", "file_path", "binary").drop("serial")
+        return self._current(feed, BINARY_FILES).drop("serial")
 
     def latin1_texts(self, feed: str) -> DataFrame:
         """Downloads of ISO-8859-1 text, decoded."""
         return self.binaries(feed).withColumn("payload", F.decode("payload", "ISO-8859-1"))
 
-    def _downloads(self, feed: str, log: str, serial: str, source: str, payload_type: str) -> DataFrame:
+    def downloads(self, log: DownloadLog) -> DataFrame:
+        """All rows of a log, superseded ones too, as ``feed``, ``source``, ``payload``, ``serial`` and time."""
+        return self.table(log.table).withColumnsRenamed({log.source: "source", log.serial: "serial"})
+
+    def _current(self, feed: str, log: DownloadLog) -> DataFrame:
         if self.folder.exists(feed):
             files = read_tree(self.spark, f"{self.folder.path}/{feed}")
-            return files.withColumn("payload", F.col("payload").cast(payload_type))
-        downloads = self.table(log).where(F.col("feed") == feed)
+            return files.withColumn("payload", F.col("payload").cast(log.payload_type))
+        downloads = self.downloads(log).where(F.col("feed") == feed)
         # The newest ids are found without reading payloads, and the join is on a unique key.
-        newest = downloads.groupBy(source).agg(F.max(serial).alias(serial)).select(serial)
-        current = downloads.join(newest, serial, "left_semi")
-        return current.select(source, "payload", serial).toDF("source", "payload", "serial")
+        newest = downloads.groupBy("source").agg(F.max("serial").alias("serial")).select("serial")
+        return downloads.join(newest, "serial", "left_semi").select("source", "payload", "serial")
 
 
 def read_tree(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Looking over the whole warehouse: sizes, time spans, location columns and broken keys."""
+"""Looking over the whole warehouse: sizes, time spans, location columns, broken keys and failed downloads."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.analytics.geography import concave_coverage
+from wattlake.analytics.coverage import concave_coverage
 from wattlake.datasets import gas, power, registers, weather
 from wattlake.operators.keys import violating_keys
 from wattlake.operators.profiles import key_summary, time_extents
 from wattlake.operators.reshape import stack
 from wattlake.plans.loading import load_into
 from wattlake.session import in_parallel, small_frame
-from wattlake.sources.landing import Landing
+from wattlake.sources.landing import API_RESPONSES, BINARY_FILES, TEXT_FILES, Landing, failed_download
 from wattlake.warehouse.catalog import Catalog
 from wattlake.warehouse.registry import REGISTRY, apply_descriptions, set_fields
 from wattlake.warehouse.store import Dataset, Table, Transaction
@@ -135,3 +135,26 @@ def key_violation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
         key_summary(landing.table(name), key).select(F.lit(name).alias("table_name"), "*")
         for name, key in DECLARED_KEYS.items()
     )
+
+
+def download_health_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per feed, how much has landed and how many sources are left with an empty answer or an error page."""
+    landing = Landing(spark, landing_dir)
+    figures = (F.octet_length("payload").alias("size"), failed_download().alias("failed"))
+    downloads = stack(
+        landing.downloads(log).select("feed", "source", "serial", "fetched_at", *figures)
+        for log in (TEXT_FILES, BINARY_FILES, API_RESPONSES)
+    )
+    sources = downloads.groupBy("feed", "source").agg(
+        F.count("*").alias("n_downloads"),
+        F.max_by("failed", "serial").alias("failed"),
+        F.max_by("size", "serial").alias("size"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    return sources.groupBy("feed").agg(
+        F.sum("n_downloads").alias("n_downloads"),
+        F.count("*").alias("n_sources"),
+        F.count_if("failed").alias("n_failed_sources"),
+        F.sum("size").alias("current_bytes"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )

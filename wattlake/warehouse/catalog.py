@@ -3,15 +3,15 @@
 import json
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from wattlake.files import Folder
 from wattlake.functions.text import sql_text
 from wattlake.session import small_frame
-from wattlake.warehouse.store import Dataset, Table
+from wattlake.warehouse.store import Dataset, Table, datasets_in
 from wattlake.warehouse.wide import label_of
 
 SYSTEM_NAMESPACES = ("default", "global_temp", "information_schema", "sys")
@@ -32,11 +32,15 @@ def _sql_name(name: str) -> str:
 
 
 class Catalog:
-    """The namespaces whose names start with ``prefix``; the rest of a name is the dataset's."""
+    """The namespaces whose names start with ``prefix``; the rest of a name is the dataset's.
 
-    def __init__(self, spark: SparkSession, prefix: str = ""):
+    A metastore may be shared with other teams, so ``only`` can narrow the view to some datasets.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str = "", only: Iterable[str] | None = None):
         self.spark = spark
         self.prefix = _sql_name(prefix)
+        self.only = None if only is None else set(map(_sql_name, only))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Catalog":
@@ -45,11 +49,11 @@ class Catalog:
 
     @classmethod
     def of_store(cls, spark: SparkSession, store: str, prefix: str = "") -> "Catalog":
-        """Publish every dataset below a store's folder, as a session without a metastore has to."""
-        catalog = cls(spark, prefix)
-        for name in Folder(spark, store).names():
-            if (dataset := Dataset.open(spark, f"{store}/{name}")).version:
-                catalog.publish(name, dataset)
+        """The datasets below a store's folder, each published at its newest version."""
+        datasets = datasets_in(spark, store)
+        catalog = cls(spark, prefix, only=datasets)
+        for name, dataset in datasets.items():
+            catalog.publish(name, dataset)
         return catalog
 
     def publish(self, name: str, dataset: Dataset) -> None:
@@ -107,7 +111,8 @@ class Catalog:
 
     def datasets(self) -> list[str]:
         names = [row[0] for row in self.spark.sql(f"SHOW NAMESPACES LIKE '{self.prefix}*'").collect()]
-        return sorted(name.removeprefix(self.prefix) for name in names if name not in SYSTEM_NAMESPACES)
+        found = {name.removeprefix(self.prefix) for name in names if name not in SYSTEM_NAMESPACES}
+        return sorted(found if self.only is None else found & self.only)
 
     def tables(self, *datasets: str) -> list[Entry]:
         """The tables of some datasets, or of all."""
@@ -121,9 +126,10 @@ class Catalog:
                     entries.append(Entry(dataset, table, identifier))
         return entries
 
-    def read(self, entry: Entry) -> DataFrame:
-        """A table's rows without the columns that only partition it."""
-        return self.spark.table(entry.identifier).drop("load_id", "period_start")
+    def read(self, entry: Entry, periods: Column | None = None) -> DataFrame:
+        """A table's rows without the columns that only partition it. ``periods`` is a filter on those."""
+        rows = self.spark.table(entry.identifier)
+        return (rows if periods is None else rows.where(periods)).drop("load_id", "period_start")
 
     def size_bytes(self, entry: Entry) -> int:
         """The size of a table's data files. Measuring it also refreshes what Spark's planner knows."""

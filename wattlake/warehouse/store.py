@@ -13,7 +13,7 @@ opened. A dataset has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import NamedTuple
@@ -33,6 +33,7 @@ from wattlake.session import in_parallel, scratch_folder
 ROWS_PER_FILE = 5_000_000
 MAX_PARTS = 1_000_000
 VERSIONS = "_versions"
+LOAD_FOLDER = "load_id="
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -59,10 +60,12 @@ class Table:
     def member(self) -> Column:
         return F.col("table_name") if self.routed else F.lit(self.name)
 
-    def period(self) -> Column:
+    def period(self, time: Column | None = None) -> Column:
+        """The first day of the partition that holds a row, or that would hold the given time."""
         if not self.time:
             return F.lit(None).cast("date")
-        return day_of(self.time) if self.grain == "day" else F.trunc(day_of(self.time), self.grain)
+        day = day_of(self.time if time is None else time)
+        return day if self.grain == "day" else F.trunc(day, self.grain)
 
     def period_of(self, time: datetime) -> str:
         month = 1 if self.grain == "year" else time.month
@@ -90,6 +93,9 @@ class Segment:
     schema: StructType
     parts: tuple[Part, ...]
 
+    def only(self, keep: Callable[[Part], bool]) -> "Segment":
+        return replace(self, parts=tuple(filter(keep, self.parts)))
+
     def to_json(self) -> dict:
         return {"table": asdict(self.table), "schema": self.schema.jsonValue(), "parts": self.parts}
 
@@ -151,8 +157,7 @@ class Dataset:
 
     def only(self, keep: Callable[[Part], bool]) -> "Dataset":
         """A view of the dataset that has only some of its parts."""
-        segments = tuple(replace(segment, parts=tuple(filter(keep, segment.parts))) for segment in self.segments)
-        return replace(self, segments=segments)
+        return replace(self, segments=tuple(segment.only(keep) for segment in self.segments))
 
     def since(self, earlier: "Dataset") -> "Dataset":
         """A view of what was written after an earlier version."""
@@ -200,7 +205,9 @@ class Dataset:
         if folders:
             reader = reader.option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
-        rows = rows.withColumnRenamed("stored_table", "table_name") if routed else rows
+        if routed:
+            # Spark names the folders of an empty and of a null text alike.
+            rows = rows.withColumn("table_name", F.coalesce("stored_table", F.lit("")))
         return rows.select(*map(quoted, segment.schema.names))
 
     def time_ranges(self, table: Table) -> dict[str, tuple[datetime, datetime]]:
@@ -218,6 +225,12 @@ class Dataset:
         return {member: (first, latest) for member, first, latest in collect_few(ranges, len(periods), "tables")}
 
 
+def datasets_in(spark: SparkSession, store: str) -> dict[str, Dataset]:
+    """The datasets below a store's folder, by name."""
+    found = {name: Dataset.open(spark, f"{store}/{name}") for name in Folder(spark, store).names()}
+    return {name: dataset for name, dataset in found.items() if dataset.version}
+
+
 class Transaction:
     """Changes to a dataset that become visible together. Use it as a context manager.
 
@@ -265,14 +278,18 @@ class Transaction:
         self.clear(table)
         self.append(table, rows)
 
+    def rewrite(self, table: Table, outdated: Collection[Part], rows: DataFrame) -> None:
+        """Store rows in place of some of the table's parts."""
+        self._next = self._next.only(lambda part: part not in outdated)
+        self.append(table, rows)
+
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the periods into which ``rows`` fall by ``combine(their stored rows, rows)``."""
         if self.stored.parts(table):
             rows = self.shared(rows)
         touched = self.stored.touched_by(table, rows)
         outdated = set(touched.parts(table))
-        self._next = self._next.only(lambda part: part not in outdated)
-        self.append(table, combine(touched.read(table), rows) if outdated else rows)
+        self.rewrite(table, outdated, combine(touched.read(table), rows) if outdated else rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows in place of those stored under the same keys."""
@@ -307,7 +324,7 @@ class Transaction:
 def _write(dataset: Folder, table: Table, rows: DataFrame) -> Segment:
     """Write rows to a new folder of the dataset, with one Spark job for all members and periods."""
     schema = rows.schema.toNullable()
-    top = f"load_id=w{uuid.uuid4().hex[:12]}"
+    top = f"{LOAD_FOLDER}w{uuid.uuid4().hex[:12]}"
     target, partitions = f"{top}/stored_table={table.name}", []
     if table.routed:
         target, partitions = top, ["stored_table"]
@@ -329,7 +346,7 @@ def _written_folders(dataset: Folder, top: str, table: Table) -> Iterator[tuple[
     for member_folder in dataset.names(top):
         if "=" not in member_folder:
             continue
-        member = unquote(member_folder.partition("=")[2])
+        member = unquote(member_folder.partition("=")[2]).removeprefix(NULL_PARTITION)
         if not table.time:
             yield f"{top}/{member_folder}", member, None
             continue

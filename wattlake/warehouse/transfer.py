@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from wattlake.functions.text import quoted
 from wattlake.operators.profiles import column_profile
@@ -23,13 +23,24 @@ CSV_OPTIONS = {
 # files can be split between tasks, and no text can be mistaken for the mark of a null.
 ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D", "\x00": "%00", "\N{BYTE ORDER MARK}": "%EF%BB%BF"}
 NULL_MARK = "%N"
-NESTED_TYPES = (ArrayType, BinaryType, MapType, StructType)
+NESTED_TYPES = (ArrayType, MapType, StructType)
+
+
+def _as_cell(field: StructField) -> Column:
+    """A column in a form that CSV can hold: nested values as JSON, times with all their digits."""
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, BinaryType):
+        value = F.hex(value)
+    elif isinstance(field.dataType, NESTED_TYPES):
+        value = F.to_json(value, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    elif isinstance(field.dataType, TimestampNTZType):
+        value = value.cast("string")
+    return value.alias(field.name)
 
 
 def export_csv(rows: DataFrame, path: str, null_mark: str = "") -> None:
     """Write rows to a new folder of CSV files with a header; read by name, the files keep their order."""
-    times = {name: F.col(quoted(name)).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    writer = rows.withColumns(times).write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.select(*map(_as_cell, rows.schema)).write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, nullValue=null_mark, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
 
 
@@ -39,22 +50,28 @@ def import_csv(spark: SparkSession, path: str, schema: StructType, null_mark: st
 
 
 def _encoded(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, NESTED_TYPES):
-        value = F.to_json(F.array(value), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    if isinstance(field.dataType, (StringType, *NESTED_TYPES)):
-        for character, code in ENCODED.items():
-            value = F.replace(value, F.lit(character), F.lit(code))
-    return value.alias(field.name)
+    if not isinstance(field.dataType, (StringType, BinaryType, *NESTED_TYPES)):
+        return F.col(quoted(field.name))
+    text = _as_cell(field)
+    for character, code in ENCODED.items():
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text.alias(field.name)
+
+
+def _unescaped(text: Column) -> Column:
+    for character, code in reversed(ENCODED.items()):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
 
 
 def _decoded(field: StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, (StringType, *NESTED_TYPES)):
-        for character, code in reversed(ENCODED.items()):
-            value = F.replace(value, F.lit(code), F.lit(character))
+        value = F.when(value.contains("%"), _unescaped(value)).otherwise(value)
     if isinstance(field.dataType, NESTED_TYPES):
-        value = F.from_json(value, ArrayType(field.dataType))[0]
+        value = F.from_json(value, field.dataType)
+    elif isinstance(field.dataType, BinaryType):
+        value = F.unhex(value)
     label = field.metadata.get("comment")
     return value.alias(field.name, metadata={"label": label} if label else {})
 
