@@ -5,6 +5,7 @@ Everything here, including the error pages and the cut-off and damaged files, is
 
 import json
 from datetime import date, timedelta
+from itertools import pairwise
 
 from tests.support import at, zipped
 
@@ -41,7 +42,8 @@ def lines(*texts, end="\n"):
 
 
 def gas_flows():
-    remarks = ["", " padded ", 'a "quote", a\\ backslash', "two\r\nlines\n", "%N", "%0A", "\\N", MARK + "x\x00", '""', "😀"]
+    remarks = ["", " padded ", 'a "quote", a\\ backslash', "two\r\nlines\n"]
+    remarks += ["%N", "%0A", "\\N", MARK + "x\x00", '""', "😀"]
     return [
         *(gas_row(f"2024-03-31 {hour:02}:00", 1e-7, "2024-04-01", remark=text) for hour, text in enumerate(remarks)),
         gas_row("2024-03-25 00:00", 5.0, "2024-03-26"),
@@ -214,11 +216,13 @@ def area_shapes():
 
 def tender_sheets():
     capacity, days = "DATE_FROM,DATE_TO,TYPE_OF_RESERVES", "2024-03-31,2024-03-31,R"
-    demand = f"CZECH_REPUBLIC_BLOCK_CORE_PORTION_[MW], {capacity} ,PRODUCT,TOTAL_DEMAND_[MW],NOWHERE_COUNTRY_DEMAND_[MW]"
+    demand = f"CZECH_REPUBLIC_BLOCK_CORE_PORTION_[MW], {capacity} ,PRODUCT,"
+    demand += "TOTAL_DEMAND_[MW],NOWHERE_COUNTRY_DEMAND_[MW]"
     products = ["NEG_02_24", "NEG_02_24", "NEG_08_04", "NEG_04_04", "NEG_HT", "", "N1_00_04"]
     fcr = f"{capacity},PRODUCTNAME,CROSSBORDER_SETTLEMENTCAPACITY_PRICE_[EUR/MW],AT_IMPORT(-)_EXPORT(+)_[MW]"
     frr = f"{capacity},PRODUCT,GERMANY_MIN_CAPACITY_PRICE_[EUR/MW],TOTAL_MARGINAL_CAPACITY_PRICE_[(EUR/MW)/h]"
-    energy, offer = "DELIVERY_DATE,TYPE_OF_RESERVES,PRODUCT", "OFFERED_CAPACITY_[MW],ALLOCATED_CAPACITY_[MW],COUNTRY,NOTE"
+    energy = "DELIVERY_DATE,TYPE_OF_RESERVES,PRODUCT"
+    offer = "OFFERED_CAPACITY_[MW],ALLOCATED_CAPACITY_[MW],COUNTRY,NOTE"
     bids = [f"{days},POS_00_04,10,5,n.a.,{country}," for country in ("Czech_Republic", "nl", "nl", "-", "n.e.", "")]
     ladder = [f"2020-02-01,R,,{price},{size},0,DE," for size, price in enumerate((-25, 0, 9.99, 10, 10, 99999))]
     return [
@@ -250,6 +254,7 @@ def market_files():
         "Summe;;9;9",
     )
     stamps = ["2011-03-31 21:45", "2011-03-31 22:00", "2024-03-31 23:45", "2024-04-01 00:00", "2024-04-30 00:00", "x"]
+    balance_tables = ("prognose_wind", "rz_saldo", "redispatch", "other")
     balance = lines("von;bis;Netz Süd (MW)", *(f"{stamp} UTC;{stamp} UTC;1.000,5" for stamp in stamps * 2))
     report = lines(
         "# Data type(PR);Product;Type;Price",
@@ -271,7 +276,7 @@ def market_files():
         ("market_data", "generation/north/1.csv", MARK + market),
         ("market_data", "generation/north/2.csv", market),
         ("market_data", "prices/south/1.csv", market),
-        *(("system_balance", f"{name}/1.csv", balance) for name in ("prognose_wind", "rz_saldo", "redispatch", "other")),
+        *(("system_balance", f"{name}/1.csv", balance) for name in balance_tables),
         ("exchange_report", "market_data/power/de/spot/csv/2024/1/a.csv", MARK + report),
         ("exchange_report", "market_data/gas/spot/csv/2024/1/a.csv", lines("# Data type(IL);Index;index", "IL;1;2")),
         ("exchange_report", "market_data/gas/spot/csv/ARCHIVE/1/a.csv", report),
@@ -362,10 +367,12 @@ def binary_files():
     industry = {
         "load_profiles_tabsep.csv": profiles(("1", ["1.5", "", "9", "9", "4"]), ("2", ["n.a."]), ("3", ["0"])),
         "hlt_profiles_tabsep.csv": profiles(("1", ["0", "1", "0", "0", "1"])),
-        "master_data_tabsep.csv": lines("ID\tZip_Code\tSector\tGrid_Level", "1\t01234\tpaper\t5", "2\t\t\t4", "9\t\tx\t4"),
+        "master_data_tabsep.csv": lines(
+            "ID\tZip_Code\tSector\tGrid_Level", "1\t01234\tpaper\t5", "2\t\t\t4", "9\t\tx\t4"
+        ),
     }
     midnight = ["2016/10/29,23:59:58,50.06", "2016/10/29,23:59:59,Frequ,50.08", "2016/10/30,00:00:00,50.051"]
-    later = ["2016/10/30,00:00:01,49.9", "2016/10/30,00:00:02,49.9", "2016/10/30,00:00:02,49.95", "2016/10/30,2A:00:00,49"]
+    later = [f"2016/10/30,{rest}" for rest in ("00:00:01,49.9", "00:00:02,49.9", "00:00:02,49.95", "2A:00:00,49")]
     frequency = zipped({"d/": "", "d/1.csv": lines(*midnight, "", end="\r\n"), "d/2.txt": "\n".join(later)})
     lone = lines("30.10.2016 00:00:03;49,9", "30.10.2016 00:00:04;", "30.10.2016 00:00:05;49,8", "x;50,05")
     dates = {"DatumA": "2024-03-31T02:30:00.1234567", "DatumB": "2023-02-30", "DatumC": "", "Startdatum": "2020-01-01"}
@@ -376,6 +383,7 @@ def binary_files():
         "Other.xml": register_shard({"Name": " A &amp; &#66; ", "name": "b", "geoCode": ""}),
         "notes.txt": "no shard",
     }
+    feedin = '"31.03.2024 02:30","1.000,5","---"'
     chargers = [
         *["Erläuterung;;"] * 10,
         "Ladeeinrichtungs-ID;Betreiber;Punkte;Nennleistung [kW];Datum;Postleitzahl;Ort;Breitengrad;Längengrad",
@@ -394,7 +402,7 @@ def binary_files():
         ("grid_frequency", "4.zip", ERROR_PAGE.encode()),
         ("unit_register", "1.zip", zipped(register)),
         ("unit_register", "2.zip", b""),
-        ("solar_feedin", "U1/1.csv", solar_day('"Zeit","Ost, groß","Süd"', *['"31.03.2024 02:30","1.000,5","---"'] * 2)),
+        ("solar_feedin", "U1/1.csv", solar_day('"Zeit","Ost, groß","Süd"', feedin, feedin)),
         ("solar_feedin", "U1/2.csv", solar_day('"Zeit","Süd"', '"01.04.2024 06:00","1"')),
         ("solar_feedin", "U2/1.csv", solar_day('"Zeit","A","B"', '"01.04.2024 06:00","",""')),
         ("solar_feedin", "U2/2.csv", solar_day('"Zeit","A","B"')),
@@ -404,7 +412,8 @@ def binary_files():
 
 
 def meter_answer(consumption, temperature):
-    series = [[[1711846800000 + 3600000 * hour, value] for hour, value in pairs] for pairs in (consumption, temperature)]
+    start = 1711846800000
+    series = [[[start + 3600000 * hour, value] for hour, value in pairs] for pairs in (consumption, temperature)]
     return {"result": {"series": [{"data": pairs} for pairs in series]}}
 
 
@@ -422,7 +431,11 @@ def json_answers():
         for day, price in quotes
     ]
     long_ago = [{**prices[0], "date": f"{day}T00:00:00Z"} for day in ("2019-12-15", "2020-01-01", "2022-03-15")]
-    chain = [{"fromOperatorKey": f"N{index * 37 % 101}", "toOperatorKey": f"N{(index + 1) * 37 % 101}"} for index in range(99)]
+    uneven_speeds = [1, 2, 2.5, 3, 4, 5, 6, 7.25, 9]
+    devices = [{"device_id": number, "lat": 1, "lon": 2} for number in range(4)]
+    overlapping = [(0, 50), (1, 6), (2, 7), (9, 1)]
+    stops = [f"N{index * 37 % 101}" for index in range(100)]
+    chain = [{"fromOperatorKey": one, "toOperatorKey": other} for one, other in pairwise(stops)]
     loose = [{"fromOperatorKey": "ä", "toOperatorKey": "Z"}, {"fromOperatorKey": "L", "toOperatorKey": "L"}, {}]
     loose += [{"fromOperatorKey": "", "toOperatorKey": "alone", "pointKey": None, "pointTpMapX": " 1 "}]
     loose += [{"pointKey": "P", "pointTpMapX": "-1.5", "pointTpMapY": "2"}]
@@ -440,7 +453,7 @@ def json_answers():
         ("gas_reference", "operators/2", {"operators": []}),
         ("gas_storage", "lng/1/2024-03-31", {"data": [tree, node("bare root")]}),
         ("turbine_curve", "10", curve("M", [3, 4, 5], [1, 1, 1])),
-        ("turbine_curve", "9", curve("M", [1, 2, 2.5, 3, 4, 5, 6, 7.25, 9], [None, 0, None, 0, None, 90, 99, 99, None])),
+        ("turbine_curve", "9", curve("M", uneven_speeds, [None, 0, None, 0, None, 90, 99, 99, None])),
         ("turbine_curve", "11", curve("few", [4, 4.5, 5, 30], [10, None, 20, -1])),
         ("turbine_curve", "12", curve("four", [1, 2, 3, 4, 5], [1, 8, None, 64, 125])),
         ("turbine_curve", "13", curve("one", [4, 5], [None, 7])),
@@ -448,16 +461,17 @@ def json_answers():
         ("grid_fee", "01000", {"prices": {"working_price_grid": {"value_vat": 1}, "power_price_grid": None}}),
         ("grid_fee", "04000", {}),
         ("grid_fee", "06000", {"prices": {}}),
-        ("station_list", "b", {"station_list": {"summaries": [{"device_id": n, "lat": 1, "lon": 2} for n in range(4)]}}),
+        ("station_list", "b", {"station_list": {"summaries": devices}}),
         ("station_list", "a", {"station_list": {"summaries": [{"device_id": 1, "lat": None, "lon": 3.5}]}}),
         ("building_meter", "B/strom/2024-03-31", meter_answer([(0, 1), (0, 2), (1, None), (2, 3), (3, 4)], warm)),
-        ("building_meter", "B/waerme/2024-03-31", meter_answer([(0, 50), (1, 6), (2, 7), (9, 1)], [*warm[:2], (2, 21)])),
+        ("building_meter", "B/waerme/2024-03-31", meter_answer(overlapping, [*warm[:2], (2, 21)])),
         ("building_meter", "B/wasser/2024-03-31", meter_answer([], warm)),
         ("building_meter", "B/waerme/2024-04-01", meter_answer([(0, 9), (2, 8), (3, None)], warm)),
         ("building_meter", "C/waerme/2024-04-01", meter_answer([(0, 9), (1, 8)], [(0, 16), (1, 17)])),
     ]
     whole = [(feed, key, json.dumps(content)) for feed, key, content in answers]
-    return whole + [(feed, f"{key}0", text[:-1]) for feed, key, text in whole] + [("grid_fee", "05000", '{"prices": {}')]
+    cut_off = [(feed, f"{key}0", text[:-1]) for feed, key, text in whole]
+    return whole + cut_off + [("grid_fee", "05000", '{"prices": {}')]
 
 
 def page_answers():
@@ -467,9 +481,12 @@ def page_answers():
     ranges = [("2,5-5 MW", "&lt;10 %"), ("bis 5&nbsp;MW", "10 - 20,5%"), ("größer 1.000", "bis 5"), ("7", "45,5 %")]
     ranges += [("unbegrenzt", "größer 5"), ("", "-")]
     company = '<a href="/x">W&auml;rme &amp;amp; Co&apos;s</a>'
-    rows = [row("", company, "1,5", "-", "", "30.02.2023", size, "1.200", "5 %", share, "", "0,7") for size, share in ranges]
+    rows = [
+        row("", company, "1,5", "-", "", "30.02.2023", size, "1.200", "5 %", share, "", "0,7") for size, share in ranges
+    ]
     table = f"<h1>Preise</h1><table><thead><tr><th>a</th></tr></thead>{row('short')}{''.join(rows)}</table>"
-    tariff = "<h4>Preis (Festgelegt von A)</h4>\r\nPreis (Festgelegt von B &amp; C (Süd) )\n\n<b>0,49</b>&nbsp;&euro;/kWh\n"
+    tariff = "<h4>Preis (Festgelegt von A)</h4>\r\nPreis (Festgelegt von B &amp; C (Süd) )\n\n"
+    tariff += "<b>0,49</b>&nbsp;&euro;/kWh\n"
     tariff += "ab 0,10 €/kWh\n 2 €/Std. \n0,05\N{NO-BREAK SPACE}€/Min.\nfrei €/Std."
     index = (
         '<a href="https://files.example/export_2.zip"></a><a href="https://files.example/export_1.zip"></a>'
@@ -478,7 +495,8 @@ def page_answers():
         '<select id="t" class="chosen-select wide">\n<option value="">-<option selected value="7">x</option></select>'
         '<select class="chosen-select"><option value="later"></select>'
     )
-    entries = [("2024-01-03", "80.5"), ("2024-01-03", "1"), ("2024-13-01", "1"), ("2024-01-04", ""), ("2024-03-01", "2")]
+    entries = [("2024-01-03", "80.5"), ("2024-01-03", "1"), ("2024-13-01", "1")]
+    entries += [("2024-01-04", ""), ("2024-03-01", "2")]
     basket = "<Basket>" + "".join(f'<BasketList data="{day}" val="{price}"/>' for day, price in entries) + "</Basket>"
     return [
         ("heat_price", "1", f"{table}<table>{rows[0]}</table>"),

@@ -207,7 +207,8 @@ def _meter_answers(tables):
 
 
 def building_meter_ingest(tables):
-    periods = grouped(((building, start), (medium, samples)) for building, start, medium, samples in _meter_answers(tables))
+    answers = _meter_answers(tables)
+    periods = grouped(((building, start), (medium, samples)) for building, start, medium, samples in answers)
     rows = {}
     for (building, _), answers in periods.items():
         media = dict(answers)

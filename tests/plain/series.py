@@ -32,7 +32,8 @@ def dataset_copy(tables):
 
 def incremental_backfill_resume(tables):
     narrow = datetime(2024, 3, 31, 12), datetime(2024, 4, 1)
-    runs = narrow, narrow, (datetime(2015, 1, 1), datetime(2024, 4, 1, 12)), (datetime(2015, 1, 1), datetime(2024, 5, 1))
+    long_ago = datetime(2015, 1, 1)
+    runs = narrow, narrow, (long_ago, datetime(2024, 4, 1, 12)), (long_ago, datetime(2024, 5, 1))
     for dataset, stamps in grouped((cell["dataset"], cell["ts"]) for cell in _cells(tables)).items():
         stored = []
         for run_no, (begin, end) in enumerate(runs, 1):
@@ -41,7 +42,9 @@ def incremental_backfill_resume(tables):
                 first, latest = min(stored), max(stored)
                 added = {
                     "backfill": [stamp for stamp in stamps if begin <= stamp < first],
-                    "forward": [stamp for stamp in stamps if latest < stamp < end and latest < end - timedelta(hours=1)],
+                    "forward": [
+                        stamp for stamp in stamps if latest < stamp < end and latest < end - timedelta(hours=1)
+                    ],
                 }
             for direction, new in added.items():
                 stored += new

@@ -27,7 +27,8 @@ def apply(spark):
     [
         (numbers.number, {"-0.5": -0.5, "007": 7}, ["", "1e3", "NaN", "Infinity", "1d", "+1", ".5", "1,5", "1\n"]),
         (numbers.whole_number, {"-12": -12}, ["1.5", "9" * 20, "1L"]),
-        (numbers.german_number, {"1.200": 1200, "-1.234.567,5": -1234567.5, "1200,25": 1200.25}, ["1.2", "1,", "k. A."]),
+        (numbers.german_number, {"1.200": 1200, "-1.234.567,5": -1234567.5, "1200,25": 1200.25}, []),
+        (numbers.german_number, {}, ["1.2", "1,", "k. A."]),
         (times.iso_time, {"2024-03-31 02:30:00": at("2024-03-31 02:30")}, ["2024-03-31", "2024-01-01 24:00:00", "now"]),
         (times.day_first_time, {"29.02.2024 23:59": at("2024-02-29 23:59")}, ["29.02.2023 00:00", "2024-01-01 00:00"]),
         (html.plain_text, {'<a title="a>b">&lt;10</a><!-- <b> -->': "<10", "a <5 &#x20AC;": "a <5 €"}, []),
@@ -37,6 +38,12 @@ def test_only_well_formed_text_is_read(apply, function, readable, unreadable):
     assert apply(function, [*readable, *unreadable, None]) == [*readable.values(), *[None] * (len(unreadable) + 1)]
 
 
+def test_ranges_keep_their_form_and_both_ends(apply):
+    texts = {"2,5-1.000": ("-", 2.5, 1000), "-5 - -1": ("-", -5, -1), "größer 7": ("größer", 7, 7), "-3": ("", -3, -3)}
+    ranges = [tuple(found.values()) for found in apply(numbers.german_range, [*texts, "5 bis", "", None])]
+    assert ranges == [*texts.values(), *[(None, None, None)] * 3]
+
+
 @pytest.mark.parametrize("seconds", [1, 900, 3600, 21600, 7 * 86400])
 def test_buckets_are_counted_from_1970_in_both_directions(apply, seconds):
     width = timedelta(seconds=seconds)

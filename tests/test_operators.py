@@ -5,6 +5,7 @@ import random
 from datetime import timedelta
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests.plain import places
 from tests.plain.reading import known
 from tests.support import assert_same_rows, at, rows_of
 from wattlake.analytics.flow_tracing import renewable_shares
+from wattlake.analytics.wind_yield import mean_outputs
 from wattlake.functions.geometry import GEOMETRY
 from wattlake.operators import graph, reshape
 from wattlake.operators.hulls import concave_hulls, convex_hulls
@@ -87,8 +89,8 @@ def test_as_of_takes_the_same_or_the_nearest_time(spark, side, expected):
 def test_long_arrays_are_dealt_to_many_tasks_and_keep_their_positions(spark):
     rows = spark.sql("select 'file' as name, sequence(0, 20000) as items")
     items = reshape.explode_spread(rows, "items", "name", into=("position", "item"), skip=1)
-    counts = items.withColumn("task", F.spark_partition_id()).selectExpr("count_if(position = item)", "count(distinct task)")
-    in_place, tasks = counts.first()
+    placed = items.withColumn("task", F.spark_partition_id())
+    in_place, tasks = placed.selectExpr("count_if(position = item)", "count(distinct task)").first()
     assert in_place == items.count() == 20000 and tasks > 3
 
 
@@ -110,10 +112,29 @@ def test_large_networks_are_traced_by_joins_to_the_same_shares(spark):
     cells = [("generation", area, kind, hours[0], 900.0) for area, kind in zip("ABC", ("Solar", "Gas", "Wind"))]
     cells += [("crossborder_flows", *pair, hours[0], 9.0) for pair in ("AB", "BC", "CA", "BA", "XA")]
     cells += [("generation", "A", "Gas", hours[1], 1.0)]
-    rows = small_frame(spark, cells, "dataset string, area string, column_label string, ts timestamp_ntz, cell_value double")
+    schema = "dataset string, area string, column_label string, ts timestamp_ntz, cell_value double"
+    rows = small_frame(spark, cells, schema)
     assert_same_rows(rows_of(renewable_shares(rows, max_areas_per_task=2)), rows_of(renewable_shares(rows)))
 
 
+def test_mean_outputs_are_exact_where_knots_crowd_and_speeds_hit_them(spark, chance):
+    def speeds(count):
+        return [5 + step / 1000 for step in chance.sample(range(60), count)]
+
+    curves = [(name, sorted(speeds(name)), [chance.uniform(0, 900) for _ in range(name)]) for name in range(1, 9)]
+    winds = {"north": speeds(40) * 2 + [0.0, 30.0], "calm": [1.0]}
+    outputs = mean_outputs(
+        small_frame(spark, [*curves, (0, [], [])], "turbine_id int, speeds array<double>, powers array<double>"),
+        small_frame(spark, [(name, speed) for name in winds for speed in winds[name]], "country string, speed double"),
+    )
+    expected = [
+        (country, name, len(hours), np.interp(hours, knots, powers, 0, 0).mean())
+        for country, hours in winds.items()
+        for name, knots, powers in [*curves, (0, [0], [0])]
+    ]
+    assert_same_rows(rows_of(outputs), expected, tolerance=1e-7)
+
+
 def test_points_in_jagged_shapes_with_many_of_them_on_edges_and_cell_borders(spark, chance):
     def star(x, y):
         rays = [(chance.uniform(2, 5), step * math.tau / 12) for step in range(12)]

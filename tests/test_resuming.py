@@ -93,7 +93,10 @@ def test_loading_in_steps_equals_loading_at_once(stepwise_and_at_once, job):
 
 
 def test_each_gas_indicator_resumes_from_its_own_day_and_takes_new_columns(spark, tmp_path):
-    first = [gas_row("2024-01-05 12:00", 1.0, "2024-02-01"), gas_row("2024-01-02 12:00", 2.0, "2024-02-01", "Allocation")]
+    first = [
+        gas_row("2024-01-05 12:00", 1.0, "2024-02-01"),
+        gas_row("2024-01-02 12:00", 2.0, "2024-02-01", "Allocation"),
+    ]
     landing = Landing(spark, write_landing(tmp_path / "first", gas_flows=first))
     dataset = run(landing, Dataset.scratch(spark), gas.load_readings)
     later = [
@@ -109,7 +112,8 @@ def test_each_gas_indicator_resumes_from_its_own_day_and_takes_new_columns(spark
 
 def test_the_stored_place_map_is_reused(spark, tmp_path):
     place = 50.1, 8.3
-    first = write_landing(tmp_path / "a", area_shapes=area_shapes(), weather_grid=[weather_row("2024-01-01", *place, 1.0)])
+    first = write_landing(tmp_path / "a", area_shapes=area_shapes())
+    write_landing(first, weather_grid=[weather_row("2024-01-01", *place, 1.0)])
     without_shapes = write_landing(tmp_path / "b", weather_grid=[weather_row("2024-01-02", *place, 1.0)])
     dataset = Dataset.scratch(spark)
     for folder in (first, without_shapes):

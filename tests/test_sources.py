@@ -11,13 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.awkward_landing import register_shard
-from tests.support import assert_same_rows, at, rows_of, zipped
+from tests.awkward_landing import awkward_tables, register_shard
+from tests.support import assert_same_rows, at, rows_of, write_landing, zipped
 from wattlake.datasets.exchange import exchange_report_routing
 from wattlake.functions.numbers import number
+from wattlake.jobs import ready_made_jobs
 from wattlake.session import small_frame
 from wattlake.sources import archives, grib
 from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
+from wattlake.sources.landing import Landing
+from wattlake.warehouse.catalog import Catalog
+from wattlake.warehouse.store import Table
 
 CELLS = st.text(st.sampled_from('ab ,;"\r\n\\ü'), max_size=6)
 SHEETS = st.lists(st.lists(st.lists(CELLS, min_size=2, max_size=4), max_size=5), min_size=10, max_size=20)
@@ -70,6 +74,43 @@ def test_a_feed_can_land_as_a_folder_tree(spark, tmp_path):
     assert rows_of(cells) == [(name, 2, "Level", "power_de_spot_IL", "1,5", 1.5)]
 
 
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("meter_readings.csv", 'lclid,stdortou,read_at,kwh_hh\n"H\n""1""",,2012-03-25 02:30:00, 0.5 \n'),
+        ("meter_readings.json", '{"lclid": "H\\n\\"1\\"", "read_at": "2012-03-25T02:30:00", "kwh_hh": " 0.5 "}\n'),
+    ],
+)
+def test_rows_can_land_as_text(spark, tmp_path, name, content):
+    (tmp_path / name).write_text(content)
+    landing, catalog = Landing(spark, tmp_path), Catalog.scratch(spark)
+    catalog.attach("landed", str(tmp_path / "home"), Table("meter_readings"), landing)
+    for rows in (*landing.tables().values(), catalog.read(*catalog.tables())):
+        assert rows_of(rows) == [('H\n"1"', None, at("2012-03-25 02:30"), " 0.5 ")]
+    with pytest.raises(FileNotFoundError, match="gas_flows"):
+        landing.table("gas_flows")
+
+
+@pytest.mark.parametrize(
+    ("feed", "job"),
+    [
+        ("building_meter", "building_meter_ingest"),
+        ("carbon_price", "carbon_price_daily"),
+        ("gas_reference", "gas_reference_load"),
+        ("gas_storage", "gas_storage_ingest"),
+        ("heat_density", "heat_density_load"),
+        ("oil_price", "oil_price_eur"),
+        ("station_list", "charging_price_load"),
+        ("turbine_curve", "turbine_curve_load"),
+    ],
+)
+def test_a_document_cut_off_anywhere_gives_no_rows(spark, tmp_path, feed, job):
+    log = "text_files" if feed == "heat_density" else "api_responses"
+    source, whole = max((row[1:] for row in awkward_tables()[log] if row[0] == feed), key=lambda row: len(row[1]))
+    cut = [(feed, f"{source}/{length}", whole[:length]) for length in range(len(whole.rstrip()))]
+    assert ready_made_jobs()[job](spark, write_landing(tmp_path, **{log: cut})).isEmpty()
+
+
 def test_large_members_come_in_blocks_that_each_have_the_header(spark, monkeypatch):
     monkeypatch.setattr(archives, "BLOCK_BYTES", 100)
     text = "number,square\n" + "".join(f"{number},{number**2}\n" for number in range(200))

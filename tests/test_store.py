@@ -36,7 +36,8 @@ def changed(dataset, change, *arguments):
 
 
 def test_a_time_range_reads_only_its_periods(empty, readings):
-    dataset = changed(empty, Transaction.append, READINGS, readings(("a", JANUARY, 1), ("a", FEBRUARY, 2), ("a", None, 3)))
+    rows = readings(("a", JANUARY, 1), ("a", FEBRUARY, 2), ("a", None, 3))
+    dataset = changed(empty, Transaction.append, READINGS, rows)
     in_february = dataset.read(READINGS, between=(at("2024-01-02"), FEBRUARY))
     assert rows_of(in_february) == [("a", FEBRUARY, 2)]
     assert [Path(name).parent.name for name in in_february.inputFiles()] == ["period_start=2024-02-01"]
@@ -73,7 +74,8 @@ def test_the_slower_of_two_writers_fails(empty, readings):
 
 
 def test_an_upsert_rewrites_only_the_periods_it_touches(empty, readings):
-    first = changed(empty, Transaction.upsert, READINGS, readings(("a", JANUARY, 1), ("a", FEBRUARY, 2), ("b", FEBRUARY, 3)))
+    rows = readings(("a", JANUARY, 1), ("a", FEBRUARY, 2), ("b", FEBRUARY, 3))
+    first = changed(empty, Transaction.upsert, READINGS, rows)
     second = changed(first, Transaction.upsert, READINGS, readings(("a", FEBRUARY, None), ("c", FEBRUARY, 4)))
     expected = [("a", JANUARY, 1), ("a", FEBRUARY, None), ("b", FEBRUARY, 3), ("c", FEBRUARY, 4)]
     assert_same_rows(rows_of(second.read(READINGS)), expected)

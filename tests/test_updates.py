@@ -20,7 +20,8 @@ NOW = at("2024-05-01")
 @pytest.fixture(scope="module")
 def store(spark, landing_dirs, tmp_path_factory):
     """A store into which every dataset was loaded once from the awkward landing folder."""
-    landing, path, catalog = Landing(spark, landing_dirs["awkward"]), tmp_path_factory.mktemp("store"), Catalog.scratch(spark)
+    landing, catalog = Landing(spark, landing_dirs["awkward"]), Catalog.scratch(spark)
+    path = tmp_path_factory.mktemp("store")
 
     def update_all():
         return {name: counts for name, *counts in rows_of(update(landing, path, now=NOW, catalog=catalog))}

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -114,10 +115,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "run" and options.target:
         if "target" not in inspect.signature(ready_made_jobs()[options.job]).parameters:
             parser.error(f"{options.job} takes no --target")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wattlake").setLevel(logging.INFO)
     spark = local_session(options.cores) if options.cores else cluster_session()
     try:
         result = execute(spark, options)
-    except (BadRequest, UnknownDataset) as error:
+    except (BadRequest, FileNotFoundError, UnknownDataset) as error:
         parser.error(str(error))
     if result is not None and options.csv:
         export_csv(result, options.csv)

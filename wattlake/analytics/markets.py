@@ -9,7 +9,7 @@ from wattlake.datasets.power import current_cells
 from wattlake.datasets.reserve import bid_lines
 from wattlake.functions.times import day_of
 from wattlake.functions.units import MINUTES_PER_DAY
-from wattlake.operators.ordered import Series, with_running_total
+from wattlake.operators.ordered import Series, with_running_totals
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing, usable
 
@@ -84,5 +84,5 @@ def reserve_merit_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     priced = bids.withColumn("price_eur_mwh", F.coalesce("capacity_price_eur_mwh", "energy_price_eur_mwh"))
     steps = priced.dropna(subset=["price_eur_mwh", "offered_capacity_mw"]).groupBy(*MERIT_ORDER.keys, "price_eur_mwh")
     offers = materialize(steps.agg(F.count("*").alias("n_bids"), F.sum("offered_capacity_mw").alias("offered_mw")))
-    curves = with_running_total(offers, MERIT_ORDER, F.col("offered_mw"), "cumulative_mw", "total_mw")
-    return curves.select(*offers.columns, "cumulative_mw", "total_mw")
+    curves = with_running_totals(offers, MERIT_ORDER, "offered_mw")
+    return curves.selectExpr(*offers.columns, "offered_mw_so_far as cumulative_mw", "offered_mw_overall as total_mw")

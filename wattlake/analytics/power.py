@@ -77,7 +77,8 @@ def frequency_excursions(spark: SparkSession, landing_dir: str) -> DataFrame:
     samples = frequency.frequency_samples(blocks.where("rejected is null"))
     seconds = samples.groupBy("date_time").agg(F.max("frequency").alias("hz"))
     side = F.when(F.col("hz") > HIGHEST_NORMAL_HZ, "high").when(F.col("hz") < LOWEST_NORMAL_HZ, "low")
-    abnormal = seconds.withColumn("side", side).where("side is not null and date_time is not null")
+    # A plain filter on the time would be pushed below the parsing and repeat it.
+    abnormal = seconds.withColumn("side", F.when(F.isnotnull("date_time"), side)).where("side is not null")
     return runs(abnormal, Series(["side"], "date_time", chunk_size=1), SECOND, "hz").select(
         "starts_at",
         "ends_at",

@@ -1,55 +1,73 @@
-"""What wind turbines would produce, from gridded wind and their power curves."""
+"""What wind turbines would produce, from gridded wind and their power curves.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Pairing every turbine with every weather row would be far too much. But a curve is straight between
+two of its points, so the energy of that piece follows from the number and the sum of the wind speeds
+on it. Those are differences of running totals, which are built once per country.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.datasets.renewables import published_curves
 from wattlake.datasets.weather import PLACE, each_once, places_in_regions, rounded_grid, wind_speed
+from wattlake.operators.ordered import Series, with_running_totals
 from wattlake.operators.reshape import on_common_axis, stack
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing
 
+# Speeds are grouped in cells of this many m/s. The result is exact whatever the size.
+SPEED_CELL = 0.01
+BY_SPEED = Series(["country"], "speed", chunk_size=SPEED_CELL)
+
+
+def _cell() -> Column:
+    return F.floor(F.col("speed") / SPEED_CELL).alias("cell")
+
 
-def _speed_band(speed: str) -> Column:
-    """A band about an eighth wider than the one below it, so that any range spans only a few."""
-    return F.floor(8 * F.log1p(F.greatest(speed, F.lit(0.0))))
+def _known_points(curves: DataFrame) -> DataFrame:
+    """One row per turbine and point with a power. A curve without any gets a single point of 0 kW."""
+    points = F.arrays_zip("speeds", "powers")
+    known = F.filter(points, lambda point: point["speeds"].isNotNull() & point["powers"].isNotNull())
+    return curves.select("turbine_id", F.inline_outer(known).alias("speed", "kw")).fillna(0.0)
 
 
-def _curve_pieces(curves: DataFrame) -> DataFrame:
-    """The straight piece from each known point of a curve to the next; the last point stands alone."""
-    known = F.filter(F.arrays_zip("speeds", "powers"), lambda point: (point["speeds"] + point["powers"]).isNotNull())
+def _speed_counts(winds: DataFrame, knots: DataFrame) -> DataFrame:
+    """The number and sum of each country's speeds, merging those of a cell that no knot lies between."""
+    spans = materialize(knots.groupBy(_cell()).agg(F.min("speed").alias("lowest"), F.max("speed").alias("highest")))
+    speed, lowest, highest = F.col("speed"), F.col("lowest"), F.col("highest")
+    among_knots = F.when(speed.between(lowest, highest), speed)
+    groups = winds.select("country", speed, _cell()).join(spans, "cell", "left").groupBy(
+        "country", "cell", speed > highest, among_knots
+    )
+    counts = groups.agg(F.min(speed).alias("speed"), F.count("*").alias("hours"), F.sum(speed).alias("speeds"))
+    return materialize(counts.select("country", "speed", "hours", "speeds"))
 
-    def piece(point: Column, index: Column) -> Column:
-        following = F.coalesce(F.get("known", index + 1), point)
-        slope = F.try_divide(following["powers"] - point["powers"], following["speeds"] - point["speeds"])
-        return F.struct(point["speeds"], following["speeds"], point["powers"], F.coalesce(slope, F.lit(0.0)))
 
-    pieces = F.transform("known", piece).cast("array<struct<low double, high double, kw double, slope double>>")
-    rows = curves.withColumn("known", known).select("turbine_id", F.inline(pieces))
-    return rows.withColumn("band", F.explode(F.sequence(_speed_band("low"), _speed_band("high"))))
+def _totals_at(knots: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per country and knot, the ``hours`` at exactly that speed and the running totals up to it."""
+    marks = on_common_axis(counts.select("country").distinct(), knots).withColumn("is_knot", F.lit(True))
+    axis = stack([counts, marks]).fillna(0).groupBy("country", "speed").agg(
+        F.sum("hours").alias("hours"), F.sum("speeds").alias("speeds"), F.max("is_knot").alias("is_knot")
+    )
+    return materialize(with_running_totals(materialize(axis), BY_SPEED, "hours", "speeds").where("is_knot"))
 
 
 def mean_outputs(curves: DataFrame, winds: DataFrame) -> DataFrame:
-    """The exact mean power of every turbine over the ``speed`` rows of every ``country``.
-
-    Between two neighbouring knots of all curves taken together, every curve is straight, so the
-    speeds there can be replaced by their count and mean. Turbines then meet that small histogram
-    instead of the weather rows.
-    """
-    pieces = _curve_pieces(curves)
-    knots = pieces.groupBy(_speed_band("low").alias("band")).agg(F.collect_set("low").alias("knots"))
-    speed = F.col("speed")
-    stretch = F.aggregate("knots", F.lit(0.0), lambda passed, knot: passed + F.signum(speed - knot))
-    banded = winds.withColumn("band", _speed_band("speed")).join(materialize(knots), "band", "left")
-    figures = (F.count("*").alias("n_hours"), F.avg(speed).alias("mean"), F.min(speed).alias("speed"))
-    histogram = materialize(banded.groupBy("country", "band", stretch.alias("stretch")).agg(*figures))
-
-    on_piece = histogram.join(pieces, "band").where("speed = low or (low < speed and speed < high)")
-    energies = on_piece.selectExpr("country", "turbine_id", "n_hours * (kw + slope * (mean - low)) as kwh")
-    hours = histogram.groupBy("country").agg(F.sum("n_hours").alias("n_hours"))
-    everywhere = on_common_axis(curves.select("turbine_id"), hours).withColumn("kwh", F.lit(0.0))
-    return stack([everywhere, energies]).groupBy("country", "turbine_id").agg(
-        F.max("n_hours").alias("n_hours"), (F.sum("kwh") / F.max("n_hours")).alias("mean_kw")
+    """The exact mean power of every turbine over the ``speed`` rows of every ``country``."""
+    points = materialize(_known_points(curves))
+    knots = points.select("speed").distinct()
+    totals = _totals_at(knots, _speed_counts(winds, knots))
+    along_curve = Window.partitionBy("country", "turbine_id").orderBy("speed")
+
+    def rise(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(along_curve)
+
+    hours, slope = rise("hours_so_far"), F.try_divide(rise("kw"), rise("speed"))
+    piece = hours * F.col("kw") - slope * (hours * F.col("speed") - rise("speeds_so_far"))
+    # No piece leads to a curve's first point, so only the hours at exactly its speed count there.
+    kwh = F.when(hours.isNull(), F.col("hours") * F.col("kw")).when(hours > 0, piece)
+    return points.join(totals, "speed").withColumn("kwh", kwh).groupBy("country", "turbine_id").agg(
+        F.max("hours_overall").alias("n_hours"), (F.sum("kwh") / F.max("hours_overall")).alias("mean_kw")
     )
 
 
@@ -60,4 +78,4 @@ def country_wind_yield(spark: SparkSession, landing_dir: str) -> DataFrame:
     grid = rounded_grid(landing)
     countries = places_in_regions(landing, grid, F.col("levl_code") == 0).withColumnRenamed("nuts_id", "country")
     winds = each_once(grid.withColumn("speed", wind_speed()).where("speed is not null")).join(countries, PLACE)
-    return mean_outputs(materialize(curves), winds)
+    return mean_outputs(curves, winds)

@@ -47,9 +47,7 @@ def _closing_rates(load: Load, symbols: Mapping[str, str]) -> DataFrame:
 
 
 def _with_daily(quotes: DataFrame, rates: DataFrame) -> DataFrame:
-    # There is at most one short row of rates per calendar day, however many quotes there are.
-    joined = quotes.join(F.broadcast(rates), "price_date", "left")
-    return joined.select(*quotes.columns, *rates.drop("price_date").columns)
+    return quotes.join(rates, "price_date", "left").select(*quotes.columns, *rates.drop("price_date").columns)
 
 
 def _with_nearest_rates(load: Load, quotes: DataFrame, symbols: Mapping[str, str]) -> DataFrame:

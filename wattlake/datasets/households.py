@@ -1,9 +1,9 @@
 """Household demand: half-hourly meters, appliance logs and published synthetic profiles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import number, whole_number
+from wattlake.functions.numbers import NUMBER, number, whole_number
 from wattlake.functions.times import from_epoch, iso_time
 from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.delimited import CSV, Dialect, Field, headers_after, melt_cells, position_of, read_records
@@ -23,17 +23,23 @@ PROFILE_DIALECT = Dialect(separator=";", preamble_prefix="#")
 EPOCH_SECONDS = "unixtimestamp"
 
 
+def _is_measured() -> Column:
+    return F.col("kwh_hh").rlike(rf"^ *{NUMBER} *\z")
+
+
+def _timed_readings(rows: DataFrame, kwh: Column) -> DataFrame:
+    energy = kwh.try_cast("double").alias("energy_kwh")
+    return rows.where("read_at is not null").select("lclid", F.col("stdortou").alias("tariff"), "read_at", energy)
+
+
 def consumption(landing: Landing) -> DataFrame:
     """The meter readings that have a time, with their kWh as a number, or null if the cell is none."""
-    readings = landing.table("meter_readings").where("read_at is not null")
-    return readings.select(
-        "lclid", F.col("stdortou").alias("tariff"), "read_at", number(F.trim("kwh_hh")).alias("energy_kwh")
-    )
+    return _timed_readings(landing.table("meter_readings"), F.when(_is_measured(), F.col("kwh_hh")))
 
 
 def measured_consumption(landing: Landing) -> DataFrame:
     """The meter readings that have a time and a value."""
-    return consumption(landing).where("energy_kwh is not null")
+    return _timed_readings(landing.table("meter_readings").where(_is_measured()), F.col("kwh_hh"))
 
 
 @once(CONSUMPTION)

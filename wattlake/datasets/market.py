@@ -5,13 +5,14 @@ The files are wide, use German numbers and are stamped in Berlin wall-clock time
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import german_number
 from wattlake.functions.text import identifier, path_part
 from wattlake.functions.times import HOUR, day_first_time, exists_twice, to_utc
 from wattlake.plans.loading import Load, load_into
+from wattlake.session import materialize
 from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
 from wattlake.warehouse.store import Table
 
@@ -41,13 +42,13 @@ def with_utc_start(lines: DataFrame) -> DataFrame:
     """Add ``starts_at`` in UTC.
 
     A wall-clock time of the repeated autumn hour is summer time on its first line in a file and
-    winter time afterwards. Only the lines of that hour are shuffled to find out which is which.
+    winter time afterwards. The first lines of that hour are few, and are joined back to all lines.
     """
-    lines = lines.withColumn("starts_at", to_utc("local_start", LOCAL_ZONE))
-    twice = exists_twice("local_start", LOCAL_ZONE)
-    is_repeat = F.col("line_no") > F.min("line_no").over(Window.partitionBy("source", "local_start"))
-    corrected = F.when(is_repeat, F.col("starts_at") + HOUR).otherwise(F.col("starts_at"))
-    return lines.where(~twice).unionByName(lines.where(twice).withColumn("starts_at", corrected))
+    ambiguous = lines.where(exists_twice("local_start", LOCAL_ZONE))
+    firsts = materialize(ambiguous.groupBy("source", "local_start").agg(F.min("line_no").alias("first_line")))
+    start = to_utc("local_start", LOCAL_ZONE)
+    starts_at = F.when(F.col("line_no") > F.col("first_line"), start + HOUR).otherwise(start)
+    return lines.join(firsts, ["source", "local_start"], "left").withColumn("starts_at", starts_at).drop("first_line")
 
 
 def load_market_data(load: Load) -> None:

@@ -89,7 +89,6 @@ def _typed_field(name: str, text: Column) -> Column:
     return text.cast("timestamp_ntz") if "Datum" in name else text
 
 
-@once(UNIT_TABLES)
 def load_units(load: Load) -> None:
     """Replace one wide table per record kind, and list missing and repeated keys beside them."""
     blocks = load.accept("unit_register", read_xml_members(load.landing.binaries("unit_register")))

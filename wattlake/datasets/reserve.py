@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import number, whole_number
-from wattlake.functions.text import empty_as_null, lookup, path_part
+from wattlake.functions.text import empty_as_null, lookup, path_part, replaced
 from wattlake.functions.times import HOUR, iso_midnight, step_time
 from wattlake.operators.reshape import column_groups, stack
 from wattlake.plans.loading import Load, load_into
@@ -164,8 +164,8 @@ def load_bids(load: Load) -> None:
 
 def column_name(header: Column) -> Column:
     """A sheet's header as a column name: ``TOTAL_DEMAND_[MW]`` becomes ``total_demand_mw``."""
-    name = F.replace(F.lower(header), F.lit("(eur/mw)/h"), F.lit("eur_mwh"))
-    return F.translate(F.replace(name, F.lit("productname"), F.lit("product")), "/ []()-+", "__")
+    name = replaced(F.lower(header), {"(eur/mw)/h": "eur_mwh", "productname": "product", "/": "_", " ": "_"})
+    return F.translate(name, "[]()-+", "")
 
 
 def load_sheets(load: Load) -> None:

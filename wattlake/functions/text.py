@@ -39,10 +39,18 @@ def empty_as_null(text: str | Column) -> Column:
     return F.when(text != "", text)
 
 
+def replaced(text: str | Column, replacements: Mapping[str, str]) -> Column:
+    """The text after each replacement in turn. For a few characters this is much faster than ``translate``."""
+    text = column(text)
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def identifier(text: str | Column, remove: str = "", underscore: str = " ") -> Column:
     """A lower-case name: the ``remove`` characters go, then the ``underscore`` ones become ``_``."""
-    kept = F.trim(F.translate(text, remove, "")) if remove else column(text)
-    return F.lower(F.translate(kept, underscore, "_" * len(underscore)))
+    kept = F.trim(replaced(text, dict.fromkeys(remove, ""))) if remove else text
+    return F.lower(replaced(kept, dict.fromkeys(underscore, "_")))
 
 
 def lookup(key: str | Column, values: Mapping) -> Column:

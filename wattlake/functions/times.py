@@ -44,8 +44,9 @@ def iso_date(text: str | Column) -> Column:
 def day_first_time(text: str | Column, clock: str = r" \d\d:\d\d") -> Column:
     """``dd.mm.yyyy`` followed by the ``clock`` pattern as a time, else null."""
     text = column(text)
-    pattern = rf"^(\d\d)\.(\d\d)\.(\d{{4}})({clock})\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$2-$1$4")).try_cast("timestamp_ntz")
+    year, month, day = F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)
+    year_first = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.substr(text, F.lit(11)))
+    return F.when(text.rlike(rf"^\d\d\.\d\d\.\d{{4}}{clock}\z"), year_first).try_cast("timestamp_ntz")
 
 
 def day_first_date(text: str | Column) -> Column:

@@ -26,7 +26,7 @@ class Series:
 
     keys: Sequence[str]
     time: str
-    chunk_size: int = 32
+    chunk_size: float = 32
 
     def chunk_of(self, time: Column) -> Column:
         return F.floor(F.unix_date(day_of(time)) / self.chunk_size)
@@ -104,24 +104,24 @@ def as_of(times: DataFrame, observations: DataFrame, series: Series, value: str,
     return fill(axis, series, [value], side).where("_asked").drop("_asked")
 
 
-def with_running_total(rows: DataFrame, series: Series, amount: Column, so_far: str, overall: str) -> DataFrame:
-    """Add the sum of a non-null ``amount`` up to and including each row, and that of its whole series."""
-    rows = series.chunked(rows).withColumn("_amount", amount)
-    chunks = rows.groupBy(*series.keys, "_chunk").agg(F.sum("_amount").alias("_amount"))
-    carried = chunks.withColumns({
-        "_amount": F.coalesce(F.sum("_amount").over(series.passed_chunks()), F.lit(0)),
-        overall: F.sum("_amount").over(Window.partitionBy(*series.keys)),
-    })
-    summed = rows.unionByName(carried, allowMissingColumns=True).withColumns({
-        so_far: F.sum("_amount").over(series.passed_rows()) + F.col("_amount"),
-        overall: F.max(overall).over(series.passed_rows()),
-    })
-    return summed.where(F.col(series.time).isNotNull()).drop("_chunk", "_amount")
+def with_running_totals(rows: DataFrame, series: Series, *amounts: str) -> DataFrame:
+    """For each non-null amount add ``NAME_so_far``, up to and including the row, and ``NAME_overall``."""
+    rows = series.chunked(rows)
+    chunks = rows.groupBy(*series.keys, "_chunk").agg(*(F.sum(name).alias(name) for name in amounts))
+    carried, totals = {}, {}
+    for name in amounts:
+        carried[name] = F.coalesce(F.sum(name).over(series.passed_chunks()), F.lit(0))
+        carried[f"{name}_overall"] = F.sum(name).over(Window.partitionBy(*series.keys))
+        totals[f"{name}_so_far"] = F.sum(name).over(series.passed_rows()) + F.col(name)
+        totals[f"{name}_overall"] = F.max(f"{name}_overall").over(series.passed_rows())
+    summed = rows.unionByName(chunks.withColumns(carried), allowMissingColumns=True).withColumns(totals)
+    return summed.where(F.col(series.time).isNotNull()).drop("_chunk")
 
 
 def with_position(rows: DataFrame, series: Series, position: str, length: str) -> DataFrame:
     """Add each row's position in its series, from 1, and the series' length."""
-    return with_running_total(rows, series, F.lit(1), position, length)
+    counted = with_running_totals(rows.withColumn("_one", F.lit(1)), series, "_one")
+    return counted.withColumnsRenamed({"_one_so_far": position, "_one_overall": length}).drop("_one")
 
 
 def runs(rows: DataFrame, series: Series, step: timedelta, value: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """One run of a load job: where it reads, what it still has to load and what it rejects."""
 
+import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import reduce, wraps
@@ -15,6 +16,8 @@ from wattlake.session import materialize
 from wattlake.sources.landing import Landing, failed_download, usable
 from wattlake.warehouse.store import Dataset, Table, Transaction
 
+log = logging.getLogger(__name__)
+
 REJECTED = Table("rejected", key=("feed", "source", "line_no", "reason"))
 
 
@@ -118,6 +121,8 @@ def once(table: Table) -> Callable[[Job], Job]:
         def guarded(load: Load) -> None:
             if load.recreate or not load.stored.has_rows(table):
                 job(load)
+            else:
+                log.info("Skipping %s: table %s already has rows.", job.__name__, table.name)
 
         return guarded
 

@@ -21,6 +21,7 @@ SETTINGS = {
     # The JVM does not compile longer methods, and interpreted they run ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # On one machine, small inputs should still use all cores, and fixed costs per job and file matter.
@@ -37,6 +38,7 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
     "spark.buffer.pageSize": "4m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "256k",

@@ -2,8 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wattlake.files import Folder
 
@@ -46,6 +47,12 @@ SCHEMAS = {
         "response_id bigint, feed string, request_key string, fetched_at timestamp_ntz, payload string"
     ),
 }
+# The formats in which rows can land, with the options of Spark's reader.
+FORMATS = {
+    "parquet": {},
+    "csv": {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
 
 
 class DownloadLog(NamedTuple):
@@ -73,9 +80,9 @@ def failed_download() -> Column:
 class Landing:
     """A folder of landed data.
 
-    Rows that arrive already decoded lie in ``NAME.parquet``, a file or a folder of files.
-    Downloads lie in the logs ``text_files``, ``binary_files`` and ``api_responses``, one row per
-    download, or as plain files in a folder tree named after their feed.
+    Rows that arrive already decoded lie in ``NAME.parquet``, ``NAME.csv`` or ``NAME.json``, each a
+    file or a folder of files. Downloads lie in the logs ``text_files``, ``binary_files`` and
+    ``api_responses``, one row per download, or as plain files in a folder tree named after their feed.
 
     Downloads are returned as ``source`` (the path or request key) and ``payload``. Only the newest
     download of a source counts; if it failed, an older one does not step in.
@@ -85,27 +92,33 @@ class Landing:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def _format(self, name: str) -> str | None:
+        return next((kind for kind in FORMATS if self.folder.exists(f"{name}.{kind}")), None)
+
     def location(self, name: str) -> str:
-        return f"{self.folder.path}/{name}.parquet"
+        if kind := self._format(name):
+            return f"{self.folder.path}/{name}.{kind}"
+        raise FileNotFoundError(f"Nothing has landed as {name} in {self.folder.path}.")
 
     def table(self, name: str) -> DataFrame:
         """Landed rows with their declared columns."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        return _load(self.spark.read, name, self.location(name))
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables that have landed, by name."""
-        landed = self.folder.names()
-        return {name: self.table(name) for name in SCHEMAS if f"{name}.parquet" in landed}
+        return {name: self.table(name) for name in SCHEMAS if self._format(name)}
 
     def evolving_table(self, name: str) -> DataFrame:
-        """Landed rows with every column that any of their files has, declared or not."""
+        """Landed rows with, if they are Parquet, every column that any of their files has."""
+        if self._format(name) != "parquet":
+            return self.table(name)
         return self.spark.read.option("mergeSchema", True).parquet(self.location(name))
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """Landed rows as a stream of files; ``options`` are those of Spark's file source."""
         # The source wants a folder or a pattern, and this pattern fits a lone file as well.
-        pattern = f"{self.folder.path}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        folder, _, suffix = self.location(name).rpartition(name)
+        return _load(self.spark.readStream.options(**options), name, f"{folder}{{{name}}}{suffix}")
 
     def texts(self, feed: str) -> DataFrame:
         """Downloads of UTF-8 text."""
@@ -138,6 +151,11 @@ class Landing:
         return downloads.join(newest, "serial", "left_semi").select("source", "payload", "serial")
 
 
+def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    kind = path.rpartition(".")[2]
+    return reader.load(path, kind, SCHEMAS[name], **FORMATS[kind])
+
+
 def read_tree(spark: SparkSession, path: str) -> DataFrame:
     """Every file below a folder, as ``source`` (its relative path) and ``payload`` (its bytes)."""
     root = Folder(spark, path).path

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wattlake.functions.text import sql_text
 from wattlake.session import small_frame
+from wattlake.sources.landing import FORMATS, SCHEMAS, Landing
 from wattlake.warehouse.store import Dataset, Table, datasets_in
 from wattlake.warehouse.wide import label_of
 
@@ -65,12 +66,12 @@ class Catalog:
         for table in dataset.tables.values():
             for member in dataset.members(table):
                 parts = [part for part in dataset.parts(table) if part.member == member]
-                partitions = ["load_id string", "period_start date"] if table.time else ["load_id string"]
+                partitions = "load_id string, period_start date" if table.time else "load_id string"
                 identifier = self._create(
                     namespace,
                     replace(table, name=member, routed=False, key=tuple(k for k in table.key if k != "table_name")),
                     dataset.read(table, member).schema,
-                    f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {sql_text(f'{dataset.path}/_catalog')}",
+                    f"parquet PARTITIONED BY ({partitions}) LOCATION {sql_text(f'{dataset.path}/_catalog')}",
                 )
                 added = [
                     f"PARTITION (load_id = {sql_text(part.write.partition('=')[2])}"
@@ -81,9 +82,14 @@ class Catalog:
                 if added:
                     self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(added)}")
 
-    def attach(self, name: str, home: str, table: Table, schema: StructType, location: str) -> None:
-        """Show Parquet files that lie outside the warehouse as a table of the dataset at ``home``."""
-        self._create(self._namespace(name, home), table, schema, f"LOCATION {sql_text(location)}")
+    def attach(self, name: str, home: str, table: Table, landing: Landing) -> None:
+        """Show a landed table, where it lies, as a table of the dataset at ``home``."""
+        location = landing.location(table.name)
+        kind = location.rpartition(".")[2]
+        options = FORMATS[kind] | {"path": location}
+        listed = ", ".join(f"{option} {sql_text(str(value))}" for option, value in options.items())
+        schema = StructType.fromDDL(SCHEMAS[table.name])
+        self._create(self._namespace(name, home), table, schema, f"{kind} OPTIONS ({listed})")
 
     def _namespace(self, name: str, home: str) -> str:
         namespace = f"`{self.prefix}{_sql_name(name)}`"
@@ -103,7 +109,7 @@ class Catalog:
             for column, label in zip(schema, map(label_of, schema))
         ])
         properties = f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {sql_text(json.dumps(asdict(table)))})"
-        self.spark.sql(f"CREATE TABLE {identifier} ({columns.toDDL()}) USING parquet {storage} {properties}")
+        self.spark.sql(f"CREATE TABLE {identifier} ({columns.toDDL()}) USING {storage} {properties}")
         return identifier
 
     def _describe(self, identifier: str) -> dict:

@@ -11,6 +11,7 @@ opened. A dataset has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
@@ -30,6 +31,8 @@ from wattlake.operators.keys import collect_few, unseen
 from wattlake.operators.reshape import stack
 from wattlake.session import in_parallel, scratch_folder
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 5_000_000
 MAX_PARTS = 1_000_000
 VERSIONS = "_versions"
@@ -319,6 +322,7 @@ class Transaction:
         saved = {"version": result.version, "batches": result.batches, "segments": segments}
         folder.create_text(f"{VERSIONS}/{result.version:08d}.json", json.dumps(saved))
         self.result = result
+        log.info("Stored version %d of %s.", result.version, result.path)
 
 
 def _write(dataset: Folder, table: Table, rows: DataFrame) -> Segment:

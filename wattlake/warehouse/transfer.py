@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from wattlake.functions.text import quoted
+from wattlake.functions.text import quoted, replaced
 from wattlake.operators.profiles import column_profile
 from wattlake.operators.reshape import stack
 from wattlake.session import in_parallel, scratch_folder
@@ -22,6 +22,7 @@ CSV_OPTIONS = {
 # In transfer files these characters are percent-encoded. Every record then is one line, so that the
 # files can be split between tasks, and no text can be mistaken for the mark of a null.
 ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D", "\x00": "%00", "\N{BYTE ORDER MARK}": "%EF%BB%BF"}
+DECODED = {code: character for character, code in reversed(ENCODED.items())}
 NULL_MARK = "%N"
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
@@ -50,24 +51,15 @@ def import_csv(spark: SparkSession, path: str, schema: StructType, null_mark: st
 
 
 def _encoded(field: StructField) -> Column:
-    if not isinstance(field.dataType, (StringType, BinaryType, *NESTED_TYPES)):
-        return F.col(quoted(field.name))
-    text = _as_cell(field)
-    for character, code in ENCODED.items():
-        text = F.replace(text, F.lit(character), F.lit(code))
-    return text.alias(field.name)
-
-
-def _unescaped(text: Column) -> Column:
-    for character, code in reversed(ENCODED.items()):
-        text = F.replace(text, F.lit(code), F.lit(character))
-    return text
+    if isinstance(field.dataType, (StringType, BinaryType, *NESTED_TYPES)):
+        return replaced(_as_cell(field), ENCODED).alias(field.name)
+    return F.col(quoted(field.name))
 
 
 def _decoded(field: StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, (StringType, *NESTED_TYPES)):
-        value = F.when(value.contains("%"), _unescaped(value)).otherwise(value)
+        value = F.when(value.contains("%"), replaced(value, DECODED)).otherwise(value)
     if isinstance(field.dataType, NESTED_TYPES):
         value = F.from_json(value, field.dataType)
     elif isinstance(field.dataType, BinaryType):
@@ -108,7 +100,7 @@ def dataset_copy(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing, source, target = Landing(spark, landing_dir), Catalog.scratch(spark), Catalog.scratch(spark)
     home = scratch_folder(spark, "dataset")
     for table in (Table("gas_flows", "periodfrom"), Table("meter_readings", "read_at"), Table("registry_updates")):
-        source.attach("landed", home, table, landing.table(table.name).schema, landing.location(table.name))
+        source.attach("landed", home, table, landing)
     copy_dataset(source, "landed", target, scratch_folder(spark, "dataset"))
     return stack(
         column_profile(target.read(entry)).select(F.lit(entry.table.name).alias("table_name"), "*")
