@@ -60,6 +60,18 @@ def test_publishing_never_replaces_a_foreign_table(spark, landing):
     assert "default" not in Catalog(spark).datasets()
 
 
+def test_publishing_again_withdraws_old_tables_and_keeps_similar_names_apart(spark):
+    catalog, dataset = Catalog.scratch(spark), Dataset.scratch(spark)
+    for names in (["gone", "hourly"], ["a b", "a_b", "hourly"]):
+        rows = small_frame(spark, zip(names, names), "table_name string, own_name string")
+        with Transaction(dataset) as transaction:
+            transaction.replace(Table("family", routed=True), rows)
+        dataset = transaction.result
+        catalog.publish("family", dataset)
+        shown = [(entry.table.name, *catalog.read(entry).first()) for entry in catalog.tables()]
+        assert_same_rows(shown, zip(names, names))
+
+
 def test_the_catalog_of_a_store_leaves_other_namespaces_alone(spark, landing, tmp_path):
     catalog = Catalog.scratch(spark)
     spark.sql(f"CREATE NAMESPACE {catalog.prefix}payroll")

@@ -11,6 +11,7 @@ from wattlake.analytics.gas import gas_firm_capacity_by_operator
 from wattlake.operators.keys import latest
 from wattlake.operators.ordered import Series, with_neighbours
 from wattlake.session import materialize, scratch_folder, task_count
+from wattlake.sources.landing import read_tree
 
 
 @pytest.fixture
@@ -42,6 +43,14 @@ def test_filters_and_columns_reach_the_scan(spark, landing_dirs, plan_of):
     assert "EqualTo(indicator_name,Firm Technical)" in plan and "itemremarks" not in plan
 
 
+def test_a_filter_on_the_name_skips_files_without_opening_them(spark, tmp_path):
+    for name in ("wanted.csv", "other.zip"):
+        (tmp_path / name).write_text("content")
+    files = read_tree(spark, str(tmp_path))
+    (tmp_path / "other.zip").unlink()
+    assert [bytes(row.payload) for row in files.where("source not rlike 'zip$'").collect()] == [b"content"]
+
+
 def test_versions_of_a_key_are_reduced_before_the_shuffle(skewed, plan_of):
     plan = plan_of(latest(skewed, ["meter"], "hour"))
     assert plan.index("partial_max_by") < plan.index("hashpartitioning(meter")

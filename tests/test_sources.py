@@ -4,6 +4,7 @@ import bz2
 import csv
 import gzip
 import io
+import sqlite3
 import struct
 
 import pytest
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 from tests.awkward_landing import awkward_tables, register_shard
 from tests.support import assert_same_rows, at, rows_of, write_landing, zipped
 from wattlake.datasets.exchange import exchange_report_routing
+from wattlake.datasets.statistics import heat_profile_load
 from wattlake.functions.numbers import number
 from wattlake.jobs import ready_made_jobs
+from wattlake.plans.loading import REJECTED
 from wattlake.session import small_frame
 from wattlake.sources import archives, grib
 from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog
-from wattlake.warehouse.store import Table
+from wattlake.warehouse.store import Dataset, Table
 
 CELLS = st.text(st.sampled_from('ab ,;"\r\n\\ü'), max_size=6)
 SHEETS = st.lists(st.lists(st.lists(CELLS, min_size=2, max_size=4), max_size=5), min_size=10, max_size=20)
@@ -66,7 +69,7 @@ def test_a_huge_quoted_cell_and_a_huge_record_are_read_whole(spark):
 
 
 def test_a_feed_can_land_as_a_folder_tree(spark, tmp_path):
-    name = "market_data/power/de/spot/csv/2024/1/Results ü 1%.csv"
+    name = "market_data/power/de/spot/csv/2024/1/Results ü+ 1%.csv"
     path = tmp_path / "my landing" / "exchange_report" / name
     path.parent.mkdir(parents=True)
     path.write_text("# Data type(IL);Level\nIL;1,5\n")
@@ -74,6 +77,23 @@ def test_a_feed_can_land_as_a_folder_tree(spark, tmp_path):
     assert rows_of(cells) == [(name, 2, "Level", "power_de_spot_IL", "1,5", 1.5)]
 
 
+def test_text_feeds_can_land_in_zip_and_sqlite_files(spark, tmp_path):
+    folder, times = tmp_path / "heat_profile", ("2019-10-27T00:00:00Z", "2019-10-27T02:00:00+0200")
+    folder.mkdir()
+    with sqlite3.connect(folder / "a.sqlite") as database:
+        database.execute("CREATE TABLE heat (utc_timestamp, cet_cest_timestamp, DE_cop REAL, AT_cop REAL)")
+        database.execute("INSERT INTO heat VALUES (?, ?, 1e-7, null)", times)
+    database.close()
+    (folder / "b.zip").write_bytes(zipped({"1.csv": f"utc_timestamp,cet_cest_timestamp,FR_cop\n{','.join(times)},2"}))
+    (folder / "cut.sqlite").write_bytes((folder / "a.sqlite").read_bytes()[:200])
+    (folder / "cut.zip").write_bytes((folder / "b.zip").read_bytes()[:50])
+    values = heat_profile_load(spark, str(tmp_path), str(tmp_path / "stored")).select("file_path", "country", "value")
+    expected = [("a/heat.csv", "DE", 1e-7), ("a/heat.csv", "AT", None), ("b/1.csv", "FR", 2)]
+    assert_same_rows(rows_of(values), expected)
+    rejected = Dataset.open(spark, tmp_path / "stored").read(REJECTED)
+    assert sorted(row.source for row in rejected.collect()) == ["cut.sqlite", "cut.zip"]
+
+
 @pytest.mark.parametrize(
     ("name", "content"),
     [

@@ -41,6 +41,17 @@ def test_every_dataset_gets_a_namespace(store):
     assert [name for name, (_, total) in store.first_report.items() if not total] == ["weather_grib"]
 
 
+def test_the_catalog_lists_every_table_with_its_layout(store):
+    listed = {(entry.dataset, entry.table.name, entry.table.time) for entry in store.catalog.tables()}
+    datasets = {name: store.dataset(name) for name in DATASETS}
+    assert listed == {
+        (name, member, table.time)
+        for name, dataset in datasets.items()
+        for table in dataset.tables.values()
+        for member in dataset.members(table)
+    }
+
+
 def test_a_second_update_stores_and_reports_nothing_twice(store):
     before = {name: store.dataset(name) for name in DATASETS}
     again = store.update_all()

@@ -4,9 +4,11 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.jobs import ready_made_jobs
@@ -72,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _words(text: str) -> set[str]:
+    """Publishing tables takes time, so a command publishes only the datasets among its words."""
+    return set(re.findall(r"\w+", text.lower()))
+
+
 def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Carry out a parsed command and return its result, if it has one."""
     landing = Landing(spark, options.landing) if "landing" in options else None
@@ -85,10 +92,11 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
             table, writer = STREAMS[options.stream]
             work_off(writer(landing.stream(table), f"{options.store}/{options.stream}"))
         case "sql":
-            open_for_sql(spark, options.store)
+            open_for_sql(spark, options.store, wanted=_words(options.statement))
             return spark.sql(options.statement, args=options.parameters)
         case "request":
-            return answer_from_catalog(Catalog.of_store(spark, options.store), options.request)
+            catalog = Catalog.of_store(spark, options.store, wanted=_words(options.request.get("table", "")))
+            return answer_from_catalog(catalog, options.request)
         case "registry":
             return refresh_registry(landing, options.store, datetime.now(UTC).date()).read(REGISTRY)
         case "extents":
@@ -100,12 +108,13 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
             folders = [(folder,) for dataset in compacted for folder in unused_folders(dataset)]
             return small_frame(spark, folders, "unused_folder string")
         case "copy":
-            source = Catalog.of_store(spark, options.store)
+            source = Catalog.of_store(spark, options.store, wanted=[options.dataset])
             copy_dataset(source, options.dataset, Catalog(spark, "copy_"), f"{options.target}/{options.dataset}")
     return None
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command, and show the first rows of its result or export all of them."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":
@@ -120,8 +129,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = local_session(options.cores) if options.cores else cluster_session()
     try:
         result = execute(spark, options)
-    except (BadRequest, FileNotFoundError, UnknownDataset) as error:
-        parser.error(str(error))
+    except (AnalysisException, BadRequest, FileNotFoundError, UnknownDataset) as error:
+        parser.exit(1, f"wattlake: {error}\n")
     if result is not None and options.csv:
         export_csv(result, options.csv)
     elif result is not None:

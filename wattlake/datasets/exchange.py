@@ -35,10 +35,12 @@ OPTION_COLUMNS = ["Strike", "Underlying", "Type"]
 
 
 def is_archived() -> Column:
+    """Whether a file lies in one of the exchange's archive folders, which are not loaded."""
     return F.col("source").rlike("(?i)archive")
 
 
 def is_intraday_trades() -> Column:
+    """Whether a file is a current list of intraday trades."""
     return F.col("source").contains("intraday_transactions") & ~is_archived()
 
 

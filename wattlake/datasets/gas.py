@@ -43,6 +43,7 @@ def current_readings(flows: DataFrame, *indicators: str) -> DataFrame:
 
 
 def indicator_table() -> Column:
+    """The table of a row's indicator; null for those that are not stored."""
     return lookup("indicator_name", INDICATOR_TABLES)
 
 

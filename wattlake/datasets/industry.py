@@ -52,6 +52,7 @@ def site_lines(blocks: DataFrame) -> DataFrame:
 
 
 def time_of_step(step: str | Column) -> Column:
+    """The UTC start of a quarter hour of the year, counted from 0."""
     return step_time(moment(FIRST_STEP), step, STEP)
 
 

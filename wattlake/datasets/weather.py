@@ -57,6 +57,7 @@ def each_once(grid: DataFrame) -> DataFrame:
 
 
 def wind_speed() -> Column:
+    """The length of the wind vector at ten metres."""
     return F.sqrt(F.col("u10") * F.col("u10") + F.col("v10") * F.col("v10"))
 
 

@@ -90,6 +90,7 @@ def area_and_centroid(geometry: str | Column) -> Column:
 
 
 def ring_length(ring: str | Column) -> Column:
+    """The perimeter of a closed ring."""
     return F.aggregate(
         _ring_edges(column(ring)),
         F.lit(0.0),

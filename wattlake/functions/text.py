@@ -1,7 +1,7 @@
 """Cleaning text, and turning headers and labels into identifiers."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ def trimmed(text: str | Column) -> Column:
 
 
 def empty_as_null(text: str | Column) -> Column:
+    """The text, or null if it is empty."""
     text = column(text)
     return F.when(text != "", text)
 
@@ -53,6 +54,15 @@ def identifier(text: str | Column, remove: str = "", underscore: str = " ") -> C
     return F.lower(replaced(kept, dict.fromkeys(underscore, "_")))
 
 
+def unused_name(wish: str, taken: Container[str]) -> str:
+    """The wished name or, if it is empty or its lower case is taken, the name with a number."""
+    name, number = wish, 1
+    while not name or name.lower() in taken:
+        number += 1
+        name = f"{wish}_{number}"
+    return name
+
+
 def lookup(key: str | Column, values: Mapping) -> Column:
     """The entry of a small constant mapping, or null for an unknown key."""
     if not values:

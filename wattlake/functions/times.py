@@ -70,6 +70,7 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 
 
 def day_of(time: str | Column) -> Column:
+    """The calendar day of a time."""
     return column(time).cast("date")
 
 

@@ -18,6 +18,7 @@ def vectors(values: np.ndarray) -> Column:
 
 
 def squared_distance(one: str | Column, other: Column) -> Column:
+    """The squared Euclidean distance between two arrays of numbers."""
     return F.aggregate(F.zip_with(one, other, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
 

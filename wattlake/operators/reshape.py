@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +53,14 @@ def explode_times(rows: DataFrame, into: str, first: Column, last: Column, step:
     return timed.drop("_first", "_steps", "_start", "_step")
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    """Halves are joined, since a chain of hundreds of unions would be analysed anew at every link."""
+    if len(frames) < 2:
+        return frames[0]
+    half = len(frames) // 2
+    return _union(frames[:half]).unionByName(_union(frames[half:]), allowMissingColumns=True)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames whose columns differ.
 
@@ -71,7 +78,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
             frame.withColumns({name: F.col(quoted(name)).cast("string") for name in mixed & set(frame.columns)})
             for frame in frames
         ]
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    return _union(frames)
 
 
 def column_groups(header: Column, group: str, suffixes: Mapping[str, str]) -> Column:

@@ -1,5 +1,7 @@
 """A store as SQL users see it: a namespace per dataset and a few functions for time series."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from wattlake.datasets.renewables import NATIONAL_CAPACITY, create_capacity_totals_function
@@ -16,8 +18,8 @@ TIME_BUCKET = """
 """
 
 
-def open_for_sql(spark: SparkSession, store: str, prefix: str = "") -> Catalog:
-    """Publish a store's datasets and define the functions that go with them.
+def open_for_sql(spark: SparkSession, store: str, prefix: str = "", wanted: Collection[str] = ()) -> Catalog:
+    """Publish a store's datasets, or the wanted ones, and define the functions that go with them.
 
     ``time_bucket(INTERVAL 1 HOUR, ts)`` is the start of the bucket that holds a time, and
     ``national_capacity_totals()`` is a table function over the national capacities, if stored.
@@ -26,4 +28,4 @@ def open_for_sql(spark: SparkSession, store: str, prefix: str = "") -> Catalog:
     for dataset in datasets_in(spark, store).values():
         if NATIONAL_CAPACITY in dataset:
             create_capacity_totals_function(dataset)
-    return Catalog.of_store(spark, store, prefix)
+    return Catalog.of_store(spark, store, prefix, wanted)

@@ -52,13 +52,13 @@ DATASETS: dict[str, Sequence[Job]] = {
     "industry": [industry.load_industry],
     "market": [market.load_market_data],
     "national_statistics": [statistics.load_heat_profiles, renewables.load_national_capacity],
+    "plants": [power.load_plants],
     "postcodes": [regions.load_postcodes],
     "power": [
         power.load_net_generation,
         power.load_area_series,
         power.load_border_flows,
         power.load_plant_generation,
-        power.load_plants,
         power.load_lookups,
     ],
     "regions": [regions.load_regions],
@@ -117,8 +117,7 @@ def update(
     def update_one(name: str) -> DataFrame:
         before = Dataset.open(spark, f"{store}/{name}")
         after = run(landing, before, *datasets[name], now=now, recreate=recreate)
-        if after.version != before.version or name not in catalog.datasets():
-            catalog.publish(name, after)
+        catalog.publish(name, after)
         return _row_counts(name, before, after)
 
     counts = stack(in_parallel(spark, update_one, dict.fromkeys(names or datasets)))

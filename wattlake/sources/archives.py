@@ -1,15 +1,19 @@
-"""Zip archives and the XML record files inside them.
+"""Zip archives, the XML record files inside them, and SQLite files.
 
-Spark has no zip codec, so members are inflated in Python tasks. They leave those tasks in blocks
+Spark cannot open these, so members are unpacked in Python tasks. They leave those tasks in blocks
 of bounded size, and the parsing of a large archive is shared by the whole cluster.
 """
 
 import codecs
+import csv
 import io
 import re
+import sqlite3
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
+from decimal import Decimal
 from functools import partial
 from itertools import batched
 from xml.etree import ElementTree
@@ -26,6 +30,7 @@ ship_with_tasks(__name__)
 BLOCK_BYTES = 1 << 20
 BLOCK_RECORDS = 1000
 BLOCKS_PER_BATCH = 16
+BUNDLE_NAME = r"\.(?:zip|sqlite)\z"
 
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
@@ -51,6 +56,7 @@ def open_archive(payload: bytes) -> zipfile.ZipFile | None:
 
 
 def files_in(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """An archive's members without its folder entries."""
     return [member for member in archive.infolist() if not member.is_dir()]
 
 
@@ -78,6 +84,50 @@ def read_text_members(archives: DataFrame, repeat_header: bool = False) -> DataF
     return expand_rows(spread(archives, "source"), blocks, schema)
 
 
+def _zipped_texts(payload: bytes) -> dict[str, str]:
+    archive = open_archive(payload)
+    members = files_in(archive) if archive else []
+    return {member.filename: archive.read(member).decode(errors="replace") for member in members}
+
+
+def _sqlite_texts(payload: bytes) -> dict[str, str]:
+    texts = {}
+    try:
+        with closing(sqlite3.connect(":memory:")) as database:
+            database.deserialize(payload)
+            for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall():
+                rows, text = database.execute(f"SELECT * FROM `{name.replace('`', '``')}`"), io.StringIO()
+                csv.writer(text).writerow(column[0] for column in rows.description)
+                csv.writer(text).writerows(map(_without_exponent, row) for row in rows)
+                texts[f"{name}.csv"] = text.getvalue()
+    except sqlite3.DatabaseError:
+        return {}
+    return texts
+
+
+def _without_exponent(value: object) -> object:
+    return f"{Decimal(repr(value)):f}" if isinstance(value, float) else value
+
+
+def _bundled_texts(source: str, payload: bytes, serial: int) -> Iterator[dict]:
+    folder = source.rpartition(".")[0]
+    texts = _sqlite_texts(payload) if payload.startswith(b"SQLite") else _zipped_texts(payload)
+    if not texts:
+        yield {"source": source, "payload": "", "serial": serial}
+    for name, text in texts.items():
+        yield {"source": f"{folder}/{name}", "payload": text, "serial": serial}
+
+
+def unbundled(files: DataFrame) -> DataFrame:
+    """Files as text, with ``NAME.zip`` and ``NAME.sqlite`` taken as folders of their members or tables.
+
+    A table becomes ``NAME/TABLE.csv``. A bundle that cannot be read becomes an empty, and so failed, download.
+    """
+    is_bundle = files["source"].rlike(BUNDLE_NAME)
+    members = expand_rows(files.where(is_bundle), _bundled_texts, "source string, payload string, serial bigint")
+    return files.where(~is_bundle).withColumn("payload", files["payload"].cast("string")).unionByName(members)
+
+
 def _xml_members(pattern: str, source: str, payload: bytes) -> Iterator[dict]:
     archive = open_archive(payload)
     if archive is None:

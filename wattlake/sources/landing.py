@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattlake.files import Folder
+from wattlake.sources.archives import unbundled
 
 SCHEMAS = {
     "gas_flows": (
@@ -61,12 +62,11 @@ class DownloadLog(NamedTuple):
     table: str
     serial: str
     source: str
-    payload_type: str
 
 
-TEXT_FILES = DownloadLog("text_files", "file_id", "file_path", "string")
-BINARY_FILES = DownloadLog("binary_files", "file_id", "file_path", "binary")
-API_RESPONSES = DownloadLog("api_responses", "response_id", "request_key", "string")
+TEXT_FILES = DownloadLog("text_files", "file_id", "file_path")
+BINARY_FILES = DownloadLog("binary_files", "file_id", "file_path")
+API_RESPONSES = DownloadLog("api_responses", "response_id", "request_key")
 
 # Nothing but white space, or an HTML page whose title or first heading starts with 503.
 NO_DATA = r"(?i)^\uFEFF?\s*+(?:\z|(?:<(?!h1|title)[^>]*+>\s*+)*+<(?:h1|title)[^>]*+>\s*+503\b)"
@@ -144,7 +144,7 @@ class Landing:
     def _current(self, feed: str, log: DownloadLog) -> DataFrame:
         if self.folder.exists(feed):
             files = read_tree(self.spark, f"{self.folder.path}/{feed}")
-            return files.withColumn("payload", F.col("payload").cast(log.payload_type))
+            return files if log is BINARY_FILES else unbundled(files)
         downloads = self.downloads(log).where(F.col("feed") == feed)
         # The newest ids are found without reading payloads, and the join is on a unique key.
         newest = downloads.groupBy("source").agg(F.max("serial").alias("serial")).select("serial")
@@ -160,8 +160,10 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
     """Every file below a folder, as ``source`` (its relative path) and ``payload`` (its bytes)."""
     root = Folder(spark, path).path
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Filters on a name that comes from the file metadata skip whole files without opening them.
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("source"),
+        F.substr(address, F.lit(len(root) + 2)).alias("source"),
         F.col("content").alias("payload"),
         F.unix_micros("modificationTime").alias("serial"),
     )

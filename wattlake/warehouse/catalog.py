@@ -3,20 +3,21 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from wattlake.functions.text import sql_text
-from wattlake.session import small_frame
+from wattlake.functions.text import sql_text, unused_name
+from wattlake.session import in_parallel, small_frame
 from wattlake.sources.landing import FORMATS, SCHEMAS, Landing
-from wattlake.warehouse.store import Dataset, Table, datasets_in
+from wattlake.warehouse.store import LOAD_FOLDER, Dataset, Part, Table, datasets_in
 from wattlake.warehouse.wide import label_of
 
 SYSTEM_NAMESPACES = ("default", "global_temp", "information_schema", "sys")
-LAYOUT_PROPERTY = "wattlake.layout"
+# Marks the tables that this library has published. Their comment holds their layout.
+PUBLISHED_PROPERTY = "wattlake.published"
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,20 @@ class Entry:
     dataset: str
     table: Table
     identifier: str
+    is_published: bool
 
 
 def _sql_name(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "_", name.lower())
 
 
+def _partition_clause(dataset: Dataset, table: Table, part: Part) -> str:
+    values = f"load_id = {sql_text(part.write.removeprefix(LOAD_FOLDER))}"
+    if table.time:
+        values += f", period_start = {sql_text(part.period)}"
+    return f"PARTITION ({values}) LOCATION {sql_text(f'{dataset.path}/{part.folder}')}"
+
+
 class Catalog:
     """The namespaces whose names start with ``prefix``; the rest of a name is the dataset's.
 
@@ -49,38 +58,34 @@ class Catalog:
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}_")
 
     @classmethod
-    def of_store(cls, spark: SparkSession, store: str, prefix: str = "") -> "Catalog":
-        """The datasets below a store's folder, each published at its newest version."""
+    def of_store(cls, spark: SparkSession, store: str, prefix: str = "", wanted: Collection[str] = ()) -> "Catalog":
+        """The datasets below a store's folder, each published at its newest version.
+
+        If ``wanted`` holds the names of some of them, the others are left out.
+        """
         datasets = datasets_in(spark, store)
-        catalog = cls(spark, prefix, only=datasets)
-        for name, dataset in datasets.items():
-            catalog.publish(name, dataset)
+        names = [name for name in datasets if name in wanted] or list(datasets)
+        catalog = cls(spark, prefix, only=names)
+        in_parallel(spark, lambda name: catalog.publish(name, datasets[name]), names)
         return catalog
 
     def publish(self, name: str, dataset: Dataset) -> None:
-        """Show a dataset's current version as external tables in the namespace of that name.
+        """Show a dataset's version as external tables in the namespace of that name, unless it is shown already.
 
         Time tables have a partition column ``period_start``, which SQL filters can prune on.
         """
-        namespace = self._namespace(name, dataset.path)
+        namespace, shown = self._namespace(name, dataset.path), f"{dataset.path}, version {dataset.version}"
+        if self.spark.catalog.getDatabase(namespace).description == shown:
+            return
+        members: dict[str, tuple[Table, str]] = {}
         for table in dataset.tables.values():
             for member in dataset.members(table):
-                parts = [part for part in dataset.parts(table) if part.member == member]
-                partitions = "load_id string, period_start date" if table.time else "load_id string"
-                identifier = self._create(
-                    namespace,
-                    replace(table, name=member, routed=False, key=tuple(k for k in table.key if k != "table_name")),
-                    dataset.read(table, member).schema,
-                    f"parquet PARTITIONED BY ({partitions}) LOCATION {sql_text(f'{dataset.path}/_catalog')}",
-                )
-                added = [
-                    f"PARTITION (load_id = {sql_text(part.write.partition('=')[2])}"
-                    + (f", period_start = {sql_text(part.period)})" if table.time else ")")
-                    + f" LOCATION {sql_text(f'{dataset.path}/{part.folder}')}"
-                    for part in parts
-                ]
-                if added:
-                    self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(added)}")
+                members[unused_name(_sql_name(member), members)] = table, member
+        targets = {f"{namespace}.`{sql_name}`": member for sql_name, member in members.items()}
+        self._withdraw(name, targets)
+        for identifier, (table, member) in targets.items():
+            self._publish_member(identifier, dataset, table, member)
+        self.spark.sql(f"COMMENT ON NAMESPACE {namespace} IS {sql_text(shown)}")
 
     def attach(self, name: str, home: str, table: Table, landing: Landing) -> None:
         """Show a landed table, where it lies, as a table of the dataset at ``home``."""
@@ -88,49 +93,23 @@ class Catalog:
         kind = location.rpartition(".")[2]
         options = FORMATS[kind] | {"path": location}
         listed = ", ".join(f"{option} {sql_text(str(value))}" for option, value in options.items())
-        schema = StructType.fromDDL(SCHEMAS[table.name])
-        self._create(self._namespace(name, home), table, schema, f"{kind} OPTIONS ({listed})")
-
-    def _namespace(self, name: str, home: str) -> str:
-        namespace = f"`{self.prefix}{_sql_name(name)}`"
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(f'{home}/_catalog')}")
-        return namespace
-
-    def _create(self, namespace: str, table: Table, schema: StructType, storage: str) -> str:
-        identifier = f"{namespace}.`{_sql_name(table.name)}`"
-        if self.spark.catalog.tableExists(identifier):
-            # Dropping one of our own external tables removes its catalog entry and leaves its files.
-            described = self._describe(identifier)
-            if described["type"] != "EXTERNAL" or LAYOUT_PROPERTY not in described.get("table_properties", {}):
-                raise ValueError(f"{identifier} exists and was not published by this library.")
-            self.spark.sql(f"DROP TABLE {identifier}")
-        columns = StructType([
-            StructField(column.name, column.dataType, metadata={"comment": label} if label else None)
-            for column, label in zip(schema, map(label_of, schema))
-        ])
-        properties = f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = {sql_text(json.dumps(asdict(table)))})"
-        self.spark.sql(f"CREATE TABLE {identifier} ({columns.toDDL()}) USING {storage} {properties}")
-        return identifier
-
-    def _describe(self, identifier: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").collect()[0][0])
+        identifier = f"{self._namespace(name, home)}.`{table.name}`"
+        self._create(identifier, table, StructType.fromDDL(SCHEMAS[table.name]), f"{kind} OPTIONS ({listed})")
 
     def datasets(self) -> list[str]:
+        """The names of the datasets; system namespaces are none."""
         names = [row[0] for row in self.spark.sql(f"SHOW NAMESPACES LIKE '{self.prefix}*'").collect()]
         found = {name.removeprefix(self.prefix) for name in names if name not in SYSTEM_NAMESPACES}
         return sorted(found if self.only is None else found & self.only)
 
     def tables(self, *datasets: str) -> list[Entry]:
         """The tables of some datasets, or of all."""
-        entries = []
-        for dataset in datasets or self.datasets():
-            for namespace, name, temporary in self.spark.sql(f"SHOW TABLES IN `{self.prefix}{dataset}`").collect():
-                if not temporary:
-                    identifier = f"`{namespace}`.`{name}`"
-                    layout = self._describe(identifier).get("table_properties", {}).get(LAYOUT_PROPERTY)
-                    table = Table.from_json(json.loads(layout)) if layout else Table(name)
-                    entries.append(Entry(dataset, table, identifier))
-        return entries
+        return [
+            self._entry(dataset, f"`{namespace}`.`{name}`")
+            for dataset in datasets or self.datasets()
+            for namespace, name, is_temporary in self.spark.sql(f"SHOW TABLES IN {self._quoted(dataset)}").collect()
+            if not is_temporary
+        ]
 
     def read(self, entry: Entry, periods: Column | None = None) -> DataFrame:
         """A table's rows without the columns that only partition it. ``periods`` is a filter on those."""
@@ -151,3 +130,46 @@ class Catalog:
         ]
         schema = "schema_name string, table_name string, column_name string, data_type string, label string"
         return small_frame(self.spark, rows, schema)
+
+    def _quoted(self, dataset: str) -> str:
+        return f"`{self.prefix}{_sql_name(dataset)}`"
+
+    def _namespace(self, name: str, home: str) -> str:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._quoted(name)} LOCATION {sql_text(f'{home}/_catalog')}")
+        return self._quoted(name)
+
+    def _withdraw(self, name: str, needed: Collection[str]) -> None:
+        """Drop the entries published earlier. They are external tables, so their files stay."""
+        entries = self.tables(name)
+        if foreign := [entry.identifier for entry in entries if entry.identifier in needed and not entry.is_published]:
+            raise ValueError(f"{foreign[0]} exists and was not published by this library.")
+        for entry in entries:
+            if entry.is_published:
+                self.spark.sql(f"DROP TABLE {entry.identifier}")
+
+    def _publish_member(self, identifier: str, dataset: Dataset, table: Table, member: str) -> None:
+        layout = replace(table, name=member, routed=False, key=tuple(key for key in table.key if key != "table_name"))
+        partitions = "load_id string, period_start date" if table.time else "load_id string"
+        storage = f"parquet PARTITIONED BY ({partitions}) LOCATION {sql_text(f'{dataset.path}/_catalog')}"
+        self._create(identifier, layout, dataset.read(table, member).schema, storage)
+        if added := [_partition_clause(dataset, table, part) for part in dataset.parts(table) if part.member == member]:
+            self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(added)}")
+
+    def _create(self, identifier: str, table: Table, schema: StructType, storage: str) -> None:
+        columns = StructType([
+            StructField(column.name, column.dataType, metadata={"comment": label} if label else None)
+            for column, label in zip(schema, map(label_of, schema))
+        ])
+        self.spark.sql(
+            f"CREATE TABLE {identifier} ({columns.toDDL()}) USING {storage} "
+            f"COMMENT {sql_text(json.dumps(asdict(table)))} TBLPROPERTIES ('{PUBLISHED_PROPERTY}' = 'true')"
+        )
+
+    def _describe(self, identifier: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").collect()[0][0])
+
+    def _entry(self, dataset: str, identifier: str) -> Entry:
+        described = self._describe(identifier)
+        is_published = described["type"] == "EXTERNAL" and PUBLISHED_PROPERTY in described.get("table_properties", {})
+        table = Table.from_json(json.loads(described["comment"])) if is_published else Table(described["table_name"])
+        return Entry(dataset, table, identifier, is_published)

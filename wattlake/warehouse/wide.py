@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wattlake.functions.text import column, computed_once, quoted, sql_text
+from wattlake.functions.text import column, computed_once, quoted, sql_text, unused_name
 from wattlake.operators.keys import collect_few
 from wattlake.operators.reshape import stack
 from wattlake.warehouse.store import Dataset, Segment, Table, Transaction
@@ -42,15 +42,10 @@ def _column_names(segments: Iterable[Segment], wishes: dict[str, str], fixed: li
         for stored in segment.schema
         if "label" in stored.metadata
     }
-    taken = {name.lower() for name in [*fixed, *RESERVED_NAMES, *names.values()]} | {""}
+    taken = {name.lower() for name in [*fixed, *RESERVED_NAMES, *names.values()]}
     for label in sorted(wishes.keys() - names.keys()):
-        name = wish = wishes[label].rstrip(REPEAT_MARK)
-        number = 1
-        while name.lower() in taken:
-            number += 1
-            name = f"{wish}_{number}"
-        taken.add(name.lower())
-        names[label] = name
+        names[label] = unused_name(wishes[label].rstrip(REPEAT_MARK), taken)
+        taken.add(names[label].lower())
     return names
 
 
