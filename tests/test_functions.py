@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of
 from wattlake.functions import html, numbers, times
-from wattlake.functions.geometry import GEOMETRY, vertices
+from wattlake.functions.geometry import GEOMETRY, parse_geometry, vertices
 from wattlake.functions.projection import utm_to_degrees
 from wattlake.functions.splines import fill_cubic
 from wattlake.session import small_frame
@@ -32,12 +32,24 @@ def apply(spark):
         (times.iso_time, {"2024-03-31 02:30:00": at("2024-03-31 02:30")}, ["2024-03-31", "2024-01-01 24:00:00", "now"]),
         (times.day_first_time, {"29.02.2024 23:59": at("2024-02-29 23:59")}, ["29.02.2023 00:00", "2024-01-01 00:00"]),
         (html.plain_text, {'<a title="a>b">&lt;10</a><!-- <b> -->': "<10", "a <5 &#x20AC;": "a <5 €"}, []),
+        (html.plain_text, {"<b>&#x110000;</b>": "&#x110000;"}, []),
     ],
 )
 def test_only_well_formed_text_is_read(apply, function, readable, unreadable):
     assert apply(function, [*readable, *unreadable, None]) == [*readable.values(), *[None] * (len(unreadable) + 1)]
 
 
+def test_an_epoch_count_beyond_the_calendar_is_no_time(apply):
+    assert apply(times.from_epoch, [-1, 10**18, -(10**18)], "bigint") == [at("1969-12-31 23:59:59"), None, None]
+
+
+def test_an_outline_with_a_broken_ring_is_no_geometry(apply):
+    # The broken outlines are made up for the test.
+    whole, broken = "[[[0,0],[1,0],[0,1],[0,0]]]", ["[[[0,0],[1],[0,1],[0,0]]]", "[[[0,0]]]", "[[]]", "[null]", "[]"]
+    texts = [f'{{"type": "Polygon", "coordinates": {rings}}}' for rings in (whole, *broken)]
+    assert [geometry is None for geometry in apply(parse_geometry, texts)] == [False] + [True] * len(broken)
+
+
 def test_ranges_keep_their_form_and_both_ends(apply):
     texts = {"2,5-1.000": ("-", 2.5, 1000), "-5 - -1": ("-", -5, -1), "größer 7": ("größer", 7, 7), "-3": ("", -3, -3)}
     ranges = [tuple(found.values()) for found in apply(numbers.german_range, [*texts, "5 bis", "", None])]

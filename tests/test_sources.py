@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tests.awkward_landing import awkward_tables, register_shard
 from tests.support import assert_same_rows, at, rows_of, write_landing, zipped
+from wattlake.datasets import weather
 from wattlake.datasets.exchange import exchange_report_routing
 from wattlake.datasets.statistics import heat_profile_load
 from wattlake.functions.numbers import number
 from wattlake.jobs import ready_made_jobs
-from wattlake.plans.loading import REJECTED
+from wattlake.plans.loading import REJECTED, run
 from wattlake.session import small_frame
 from wattlake.sources import archives, grib
 from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
@@ -181,6 +182,15 @@ def test_grib_variables_are_decoded_and_aligned(spark, pack):
     assert_same_rows(rows_of(rows), expected)
 
 
+def test_grib_files_of_single_variables_add_up_over_several_loads(spark, tmp_path):
+    dataset = Dataset.scratch(spark)
+    for parameter in (167, 176):
+        write_landing(tmp_path, binary_files=[("weather_grib", f"{parameter}.grb", grib_message(parameter))])
+        dataset = run(Landing(spark, tmp_path), dataset, weather.load_grib)
+    assert dataset.read(weather.DECODED_GRID).selectExpr("count(*)", "count_if(t2m = ssr)").first() == (6, 6)
+    assert not run(Landing(spark, tmp_path), dataset, weather.load_grib).since(dataset).has_rows(weather.DECODED_GRID)
+
+
 def test_grib_scanning_order_rotation_and_damage(spark):
     files = binaries(
         spark,

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, at, rows_of
+from wattlake.analytics.coverage import stored_coverage
 from wattlake.analytics.gas import flow_and_allocation, selectable_operators, selectable_points
 from wattlake.datasets import gas, power, renewables
 from wattlake.plans.loading import REJECTED
@@ -52,6 +53,12 @@ def test_the_catalog_lists_every_table_with_its_layout(store):
     }
 
 
+def test_every_dataset_with_places_gets_an_outline_in_degrees(store):
+    areas = {row.dataset: row.hull_area for row in stored_coverage(store.catalog).collect()}
+    assert set(areas) == {"charging", "heat_density", "plants", "postcodes", "regions", "weather", "weather_hourly"}
+    assert 0 < areas["heat_density"] < 1 < areas["regions"]
+
+
 def test_a_second_update_stores_and_reports_nothing_twice(store):
     before = {name: store.dataset(name) for name in DATASETS}
     again = store.update_all()
@@ -125,6 +132,8 @@ def test_converted_footprints_keep_their_rings(store):
 def test_lookup_tables_and_wide_forms(store):
     assert {row.area for row in store.table("power.areas").collect()} == {"AT", "CH", "DE", "FR"}
     assert store.table("power.plant_names").count() == 2
+    assert store.table("power.neighbours").where("from_area = 'FR'").count() == 2
+    assert store.table("power.production_types").where("code = 'B16'").first().production_type == "solar"
     flows = power.border_flows_wide(store.dataset("power"), ["CH"])
     assert flows.columns == ["ts", "ch-de", "fr-ch"]
     assert_same_rows(rows_of(flows), [(at("2024-03-31 02:00"), 20.0, 20.0), (at("2024-03-31 12:00"), None, None)])

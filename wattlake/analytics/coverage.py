@@ -6,22 +6,30 @@ from pyspark.sql import functions as F
 from wattlake.datasets.power import located_plants
 from wattlake.datasets.regions import outlines, regions
 from wattlake.datasets.weather import rounded_grid
-from wattlake.functions.geometry import area_and_centroid, polygon_wkt, ring_length, vertices
+from wattlake.functions.geometry import GEOMETRY, area_and_centroid, polygon_wkt, ring_length, vertices
 from wattlake.operators.hulls import concave_hulls, convex_hulls
 from wattlake.operators.keys import earliest
 from wattlake.operators.reshape import stack
-from wattlake.session import materialize
+from wattlake.session import materialize, small_frame
 from wattlake.sources.delimited import read_headers
 from wattlake.sources.landing import Landing, usable
+from wattlake.warehouse.catalog import Catalog
+
+# How closely outlines follow bays; see :func:`wattlake.operators.hulls.concave_hulls`.
+CONCAVITY = 0.5
+POSITION_COLUMNS = (("longitude", "latitude"), ("lon", "lat"))
+
+
+def _corners(shapes: DataFrame) -> DataFrame:
+    return shapes.select(F.explode(vertices("geometry")).alias("vertex")).selectExpr("vertex[0]", "vertex[1]")
 
 
 def coverage_points(landing: Landing) -> DataFrame:
     """The distinct points ``x``, ``y`` of each dataset (``name``) that has a geography."""
-    corners = outlines(landing, "layer = 'nuts'").select(F.explode(vertices("geometry")).alias("vertex"))
     points = {
         "weather": rounded_grid(landing).select("longitude", "latitude"),
         "plants": located_plants(usable(landing.texts("plant_list"))).select("lon", "lat"),
-        "regions": corners.selectExpr("vertex[0]", "vertex[1]"),
+        "regions": _corners(outlines(landing, "layer = 'nuts'")),
     }
     return stack(rows.toDF("x", "y").withColumn("name", F.lit(name)) for name, rows in points.items()).distinct()
 
@@ -43,15 +51,30 @@ def coverage_convex_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _coverage(points, convex_hulls(points))
 
 
-def concave_coverage(landing: Landing, ratio: float = 0.5) -> DataFrame:
-    """Each dataset's concave outline; see :func:`wattlake.operators.hulls.concave_hulls` for ``ratio``."""
-    points = materialize(coverage_points(landing))
-    return _coverage(points, concave_hulls(points, ratio))
-
-
 def coverage_concave_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A tighter outline of each dataset's points, which follows bays, for the registry's map."""
-    return concave_coverage(Landing(spark, landing_dir))
+    points = materialize(coverage_points(Landing(spark, landing_dir)))
+    return _coverage(points, concave_hulls(points, CONCAVITY))
+
+
+def _positions(rows: DataFrame) -> list[DataFrame]:
+    """The points that a table holds in its position columns and in its geometries."""
+    found = [rows.select(*pair) for pair in POSITION_COLUMNS if {(name, "double") for name in pair} <= set(rows.dtypes)]
+    if ("geometry", GEOMETRY) in rows.dtypes:
+        found.append(_corners(rows))
+    return found
+
+
+def stored_coverage(catalog: Catalog) -> DataFrame:
+    """The concave outline of every cataloged dataset that has positions or geometries in degrees."""
+    named = [
+        points.toDF("x", "y").withColumn("name", F.lit(entry.dataset))
+        for entry in catalog.tables()
+        for points in _positions(catalog.read(entry))
+    ]
+    points = stack([small_frame(catalog.spark, [], "x double, y double, name string"), *named])
+    in_degrees = materialize(points.where("abs(x) <= 180 and abs(y) <= 90").distinct())
+    return _coverage(in_degrees, concave_hulls(in_degrees, CONCAVITY))
 
 
 def country_column_regions(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -75,11 +75,11 @@ def heat_demand_tiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     def corner(axis: str) -> Column:
         # A centre is taken to the millimetre, so that one on a tile's edge is not moved by rounding noise.
-        return F.floor(F.round(f"centre.{axis}", 3) / F.col("tile_m")) * F.col("tile_m")
+        return F.try_multiply(F.floor(F.round(f"centre.{axis}", 3) / F.col("tile_m")), "tile_m")
 
     sized = located.withColumn("tile_m", F.explode(F.lit(list(TILE_METRES))))
     tiles = sized.groupBy("tile_m", corner("x").alias("easting"), corner("y").alias("northing")).agg(
-        F.count("*").alias("n_buildings"), F.sum("heat_kwh").alias("heat_kwh")
+        F.count("*").alias("n_buildings"), F.try_sum("heat_kwh").alias("heat_kwh")
     )
     hectares = F.col("tile_m") * F.col("tile_m") / SQUARE_METRES_PER_HECTARE
     return tiles.withColumn("mwh_per_hectare", F.col("heat_kwh") / KWH_PER_MWH / hectares)

@@ -13,7 +13,7 @@ from wattlake.operators.ordered import Series, with_neighbours
 from wattlake.operators.spatial import join_shapes, with_first_shape
 from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
-from wattlake.sources.grib import grid_rows, read_fields
+from wattlake.sources import grib
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 
@@ -94,10 +94,19 @@ def load_raw_grid(load: Load) -> None:
     load.append(RAW_GRID, each_once(rows))
 
 
+def _overlaid(stored: DataFrame, new: DataFrame) -> DataFrame:
+    both = stored.alias("stored").join(new.alias("new"), list(TIME_AND_PLACE), "full")
+    values = (F.coalesce(f"new.{name}", f"stored.{name}").alias(name) for name in grib.VARIABLE_NAMES)
+    return both.select(*TIME_AND_PLACE, *values)
+
+
 def store_grib_files(load: Load, files: DataFrame) -> None:
-    """Decode new GRIB files and store their times and places, in place of any stored before."""
-    fields = load.accept("weather_grib", read_fields(load.new_files(DECODED_FILES, files)))
-    load.upsert(DECODED_GRID, grid_rows(fields, VARIABLES))
+    """Decode new GRIB files and merge their values into the stored grid.
+
+    Some services publish a file per variable, so a stored value stays unless a new one replaces it.
+    """
+    fields = load.accept("weather_grib", grib.read_fields(load.new_files(DECODED_FILES, files)))
+    load.merge(DECODED_GRID, grib.grid_rows(fields, grib.VARIABLE_NAMES), _overlaid)
     load.append(DECODED_FILES, fields.select(F.col("source").alias("file_path")).distinct())
 
 

@@ -16,11 +16,20 @@ GEOMETRY = "array<array<array<array<double>>>>"
 GEOJSON_GEOMETRY = "struct<type string, coordinates string>"
 
 
+def _if_well_formed(geometry: Column) -> Column:
+    def is_ring(ring: Column) -> Column:
+        return (F.size(ring) >= 4) & F.forall(ring, lambda vertex: (F.get(vertex, 0) + F.get(vertex, 1)).isNotNull())
+
+    rings = F.flatten(geometry)
+    return F.when((F.size(rings) > 0) & F.forall(rings, is_ring), geometry)
+
+
 def geometry_of(geojson: Column) -> Column:
-    """The geometry of a ``GEOJSON_GEOMETRY`` struct; null unless it is a Polygon or MultiPolygon."""
+    """The geometry of a ``GEOJSON_GEOMETRY`` struct; null unless it is a whole Polygon or MultiPolygon."""
     wrapped = F.concat(F.lit("["), geojson["coordinates"], F.lit("]"))
     nested = F.when(geojson["type"] == "Polygon", wrapped)
-    return F.from_json(nested.when(geojson["type"] == "MultiPolygon", geojson["coordinates"]), GEOMETRY)
+    parsed = F.from_json(nested.when(geojson["type"] == "MultiPolygon", geojson["coordinates"]), GEOMETRY)
+    return computed_once(parsed, _if_well_formed)
 
 
 def parse_geometry(geojson_text: str | Column) -> Column:

@@ -16,8 +16,8 @@ def plain_text(html: str | Column) -> Column:
     text = F.regexp_replace(html, TAG, "")
     escaped = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
     # The decoder ships with Spark, so no text has to travel to a Python worker.
-    decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), escaped)
-    return F.replace(F.when(column(html).contains("&"), decoded).otherwise(text), F.lit("\u00a0"), F.lit(" "))
+    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), escaped)
+    return F.replace(F.coalesce(F.when(column(html).contains("&"), decoded), text), F.lit("\u00a0"), F.lit(" "))
 
 
 def text_lines(html: str | Column) -> Column:

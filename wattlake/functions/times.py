@@ -60,8 +60,9 @@ def step_time(start: Column, steps: str | Column, step: timedelta) -> Column:
 
 
 def from_epoch(count: str | Column, unit: timedelta = SECOND) -> Column:
-    """The UTC time ``count`` units after the start of 1970."""
-    return step_time(moment(EPOCH), count, unit)
+    """The UTC time ``count`` units after the start of 1970; null outside the years 1 to 9999."""
+    in_range = column(count).between((datetime.min - EPOCH) // unit, (datetime.max - EPOCH) // unit)
+    return F.when(in_range, step_time(moment(EPOCH), count, unit))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -82,7 +83,7 @@ def time_bucket(time: str | Column, width: timedelta) -> Column:
     elapsed = F.unix_date(day_of(time)).cast("bigint") * 86400 + F.hour(time) * 3600
     if seconds % 3600:
         elapsed += F.minute(time) * 60 + F.second(time)
-    return from_epoch(elapsed - F.pmod(elapsed, seconds))
+    return step_time(moment(EPOCH), elapsed - F.pmod(elapsed, seconds), SECOND)
 
 
 def to_utc(wall_clock: str | Column, zone: str) -> Column:

@@ -13,7 +13,7 @@ from wattlake.functions.html import option_values
 from wattlake.functions.text import path_part
 from wattlake.functions.times import DAY, HOUR, SECOND, day_of, iso_date, moment, seconds_between
 from wattlake.operators.reshape import explode_times, on_common_axis, stack
-from wattlake.session import spread
+from wattlake.session import materialize, spread
 from wattlake.sources.landing import Landing, failed_download, usable
 
 
@@ -50,14 +50,17 @@ def missing_days(rows: DataFrame, series: list[str], time: str, value: str, chun
     A month of a series is one row whose days are the bits of a number, so that is all that is shuffled.
     """
     day = day_of(time)
-    months = rows.groupBy(*series, F.trunc(day, "month").alias("month_start")).agg(
+    summaries = rows.groupBy(*series, F.trunc(day, "month").alias("month_start")).agg(
         F.min(day).alias("first"),
+        F.max(day).alias("last"),
         F.bit_or(F.when(F.col(value).isNotNull(), F.pow(2, F.dayofmonth(day)).cast("bigint"))).alias("filled"),
     )
-    spans = months.groupBy(*series).agg(F.min("first").alias("first")).withColumn("last", rows.agg(F.max(day)).scalar())
+    months = materialize(summaries)
+    last_of_all = months.agg(F.max("last")).scalar()
+    spans = months.groupBy(*series).agg(F.min("first").alias("first")).withColumn("last", last_of_all)
     month_starts = F.sequence(F.trunc("first", "month"), "last", F.expr("interval 1 month"))
     expected = spans.withColumn("month_start", F.explode(month_starts))
-    compared = expected.join(months.drop("first"), [*series, "month_start"], "left")
+    compared = expected.join(months.drop("first", "last"), [*series, "month_start"], "left")
 
     days = F.sequence(F.greatest("first", "month_start"), F.least("last", F.last_day("month_start")))
     missing = F.filter(days, lambda date: F.getbit(F.coalesce("filled", F.lit(0)), F.dayofmonth(date)) == 0)

@@ -7,6 +7,7 @@ of bounded size, and the parsing of a large archive is shared by the whole clust
 import codecs
 import csv
 import io
+import lzma
 import re
 import sqlite3
 import zipfile
@@ -47,11 +48,11 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema:
 
 
 def open_archive(payload: bytes) -> zipfile.ZipFile | None:
-    """The archive, or None if it is cut off or any member fails its checksum."""
+    """The archive, or None if it is cut off or encrypted, or if any member fails its checksum."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload))
         return None if archive.testzip() else archive
-    except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError):
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError):
         return None
 
 
@@ -153,7 +154,7 @@ def _record_blocks(source: str, member: str | None, packed: bytes | None) -> Ite
         return
     try:
         records = _flat_records(zlib.decompress(packed))
-    except ElementTree.ParseError:
+    except (ElementTree.ParseError, LookupError, ValueError):
         yield {"source": source, "rejected": f"unreadable member {member}"}
         return
     fields = sorted({name for names, _ in records for name in names})

@@ -43,5 +43,10 @@ def geojson_features(properties_schema: str) -> Column:
 
 def read_features(collections: DataFrame) -> DataFrame:
     """One row per feature of ``geojson_features`` documents: source, properties and ``geometry``."""
-    features = explode_spread(collections.select("source", "content"), "content", key="source", into=("_", "feature"))
-    return features.select("source", "feature.properties.*", geometry_of(F.col("feature.geometry")).alias("geometry"))
+
+    def parsed(feature: Column) -> Column:
+        return feature.withField("geometry", geometry_of(feature["geometry"]))
+
+    documents = collections.select("source", "content")
+    features = explode_spread(documents, "content", key="source", into=("position", "feature"), parse=parsed)
+    return features.select("source", "feature.properties.*", "feature.geometry")

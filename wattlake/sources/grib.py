@@ -43,6 +43,7 @@ VARIABLES = {
     "201.102": "large_scale_rain",
     "201.113": "convective_rain",
 }
+VARIABLE_NAMES = tuple(dict.fromkeys(VARIABLES.values()))
 MINUTES_PER_TIME_UNIT = {0: 1, 1: 60, 2: 1440, 13: 15}
 REGULAR_GRID, ROTATED_GRID = 0, 10
 UNPACKED = (

@@ -19,7 +19,10 @@ def into_dataset(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         dataset = Dataset.open(batch.sparkSession, path)
-        if batch_id <= dataset.batches.get(name, -1):
+        last_stored = dataset.batches.get(name, -1)
+        if batch_id < last_stored:
+            raise RuntimeError(f"The saved progress of stream {name} is older than the tables in {path}.")
+        if batch_id == last_stored:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.analytics.coverage import concave_coverage
+from wattlake.analytics.coverage import stored_coverage
 from wattlake.datasets import gas, power, registers, weather
 from wattlake.operators.keys import violating_keys
 from wattlake.operators.profiles import key_summary, time_extents
@@ -73,10 +73,9 @@ def refresh_registry(landing: Landing, store: str, today: date, prefix: str = ""
     """Update a store's registry with the landed descriptions and each dataset's size and outline."""
     spark = landing.spark
     registry = apply_descriptions(Dataset.open(spark, f"{store}/{REGISTRY_DATASET}"), landing.table("registry_updates"))
-    outlines = concave_coverage(landing).selectExpr("dataset as schema_name", "hull_wkt as coverage_wkt")
-    registry = set_fields(registry, outlines)
     catalog = Catalog.of_store(spark, store, prefix)
-    registry = refresh_statistics(catalog, registry, today)
+    outlines = stored_coverage(catalog).selectExpr("dataset as schema_name", "hull_wkt as coverage_wkt")
+    registry = refresh_statistics(catalog, set_fields(registry, outlines), today)
     catalog.publish(REGISTRY_DATASET, registry)
     return registry
 
