@@ -24,7 +24,9 @@ def spark(tmp_path_factory):
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
+    zone_at_the_end = session.conf.get("spark.sql.session.timeZone")
     session.stop()
+    assert zone_at_the_end == settings["spark.sql.session.timeZone"]
 
 
 @pytest.fixture(scope="session")

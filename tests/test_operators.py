@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -135,17 +135,24 @@ def test_mean_outputs_are_exact_where_knots_crowd_and_speeds_hit_them(spark, cha
     assert_same_rows(rows_of(outputs), expected, tolerance=1e-7)
 
 
-def test_points_in_jagged_shapes_with_many_of_them_on_edges_and_cell_borders(spark, chance):
+@pytest.mark.parametrize("pieces_per_edge", [1, 256, 4096])
+def test_points_in_jagged_shapes_with_many_of_them_on_edges_and_cell_borders(spark, chance, pieces_per_edge):
     def star(x, y):
         rays = [(chance.uniform(2, 5), step * math.tau / 12) for step in range(12)]
         ring = [[x + round(r * math.cos(a) * 2) / 2, y + round(r * math.sin(a) * 2) / 2] for r, a in rays]
         return [ring + ring[:1], box(x - 0.5, y - 0.5, x + 1, y + 0.5)]
 
+    def subdivided(ring):
+        """The same ring with more vertices. Halving is exact, so no border moves."""
+        pieces = (np.linspace(a, b, pieces_per_edge, endpoint=False) for a, b in pairwise(ring))
+        return np.vstack([*pieces, ring[:1]]).tolist()
+
     shapes = [(1, [star(0, 0)]), (2, [star(1, -1), star(12, 3)])]
+    detailed = [(name, [list(map(subdivided, rings)) for rings in parts]) for name, parts in shapes]
     points = [(x / 4, y / 4) for x in range(-24, 70) for y in range(-26, 34)]
     found = join_shapes(
         small_frame(spark, points, "longitude double, latitude double"),
-        small_frame(spark, shapes, f"id int, geometry {GEOMETRY}"),
+        small_frame(spark, [*detailed, (3, None)], f"shape_id int, geometry {GEOMETRY}"),
     )
     expected = [(*p, name) for name, parts in shapes for p in points if places.side_of(sum(parts, []), *p) == "inside"]
     assert_same_rows(rows_of(found), expected)

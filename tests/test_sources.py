@@ -141,6 +141,14 @@ def test_large_members_come_in_blocks_that_each_have_the_header(spark, monkeypat
     assert_same_rows(found, [(["number", "square"], [str(number), str(number**2)]) for number in range(200)])
 
 
+def test_xml_records_survive_being_read_in_tiny_blocks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 7)
+    shard = register_shard(*({"Id": str(index), "Ort": "Köln"} for index in range(50)))
+    blocks = archives.read_xml_members(binaries(spark, a=zipped({"A.xml": shard})))
+    expected = [(["Id", "Ort"], [str(index), "Köln"]) for index in range(50)]
+    assert rows_of(blocks.select(F.inline("records"))) == expected
+
+
 def test_damaged_archives_and_members_are_rejected_whole(spark):
     shard = register_shard({"Id": "1"}, {"Id": "2", "Name": ""})
     whole = zipped({"A.xml": shard[2:], "B.xml": shard[:-20]})

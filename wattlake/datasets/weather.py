@@ -82,8 +82,8 @@ def places_in_regions(landing: Landing, grid: DataFrame, condition: Column | boo
     Outlines are tested once per place; the hourly rows then need only an equi-join with the result.
     """
     shapes = outlines(landing, F.expr("layer = 'nuts' and area_code is not null") & condition)
-    shapes = shapes.select(F.col("area_code").alias("nuts_id"), "geometry")
-    return materialize(join_shapes(grid.select(*PLACE).distinct(), shapes).distinct())
+    shapes = shapes.select("shape_id", F.col("area_code").alias("nuts_id"), "geometry")
+    return materialize(join_shapes(grid.select(*PLACE).distinct(), shapes).drop("shape_id").distinct())
 
 
 def load_raw_grid(load: Load) -> None:

@@ -111,22 +111,3 @@ def polygon_wkt(ring: str | Column) -> Column:
     """A closed ring as a polygon in well-known text."""
     points = F.transform(ring, lambda vertex: F.array_join(vertex.cast("array<string>"), " "))
     return F.concat(F.lit("POLYGON (("), F.array_join(points, ", "), F.lit("))"))
-
-
-def strictly_inside(shape_edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point lies inside a valid shape and on none of its borders.
-
-    A ray is cast towards greater x, so ``shape_edges`` need only hold the edges it can meet.
-    """
-
-    def cross(inside: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when(~y.between(F.least(y1, y2), F.greatest(y1, y2)), inside)
-            .when((side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), F.lit(None))
-            .when(((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1)), ~inside)
-            .otherwise(inside)
-        )
-
-    return F.coalesce(F.aggregate(shape_edges, F.lit(False), cross), F.lit(False))

@@ -1,65 +1,81 @@
-"""Point-in-polygon joins as equi-joins on grid cells."""
+"""Point-in-polygon joins as equi-joins on grid cells.
+
+A point lies inside a shape if a ray from it towards the east crosses an odd number of the shape's
+edges. Every edge is listed in the cells from which such a ray can reach it, points are joined with
+the edges of their cell, and the crossings are counted. The more detailed an outline is, the flatter
+are its cells, so a point meets few edges even of a coast with a million of them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.geometry import edges, strictly_inside
+from wattlake.functions.geometry import edges
+from wattlake.operators.reshape import explode_spread
 from wattlake.session import materialize
 
+# Width and height of the cells in degrees, from the coarsest level of detail to the finest.
+CELL_WIDTHS = [1.0, 4.0, 16.0, 64.0]
+CELL_HEIGHTS = [1.0, 1 / 16, 1 / 256, 1 / 4096]
+EDGES_PER_ROW_OF_CELLS = 128
+
 
-def _cell(coordinate: Column, size: float) -> Column:
-    return F.floor(coordinate / size)
+def _cell(coordinate: Column, sizes: list[float]) -> Column:
+    return F.floor(coordinate / F.get(F.lit(sizes), "_level"))
 
 
-def _cells_spanned(shape_edges: str, axis: str, size: float) -> Column:
-    ends = F.concat(F.col(f"{shape_edges}.{axis}1"), F.col(f"{shape_edges}.{axis}2"))
-    return F.sequence(_cell(F.array_min(ends), size), _cell(F.array_max(ends), size))
+def _level_of_detail() -> Column:
+    """The coarsest level at which a row of cells has few of a shape's ``_edges`` on average."""
+    height = F.array_max("_edges.y1") - F.array_min("_edges.y1")
+    n_rows_needed = F.size("_edges") / EDGES_PER_ROW_OF_CELLS
+    return sum((n_rows_needed > 1 + height / cell_height).cast("int") for cell_height in CELL_HEIGHTS[:-1])
 
 
-def _edges_by_cell(shapes: DataFrame, size: float) -> DataFrame:
-    """Per shape and covered cell, the edges that a ray from inside the cell can meet."""
-    attributes = [name for name in shapes.columns if name != "geometry"]
+def _edges_by_cell(shapes: DataFrame) -> DataFrame:
+    """One row per edge and cell of the shape's bounding box from which a ray can meet it."""
+    outlines = shapes.withColumn("_edges", edges("geometry")).drop("geometry")
+    measured = outlines.withColumns({"_west": F.array_min("_edges.x1"), "_level": _level_of_detail()})
+    rows = explode_spread(measured, "_edges", key="shape_id", into=("_number", "_edge"))
+    x1, y1, x2, y2 = (F.col(f"_edge.{name}") for name in ("x1", "y1", "x2", "y2"))
+    across = F.sequence(_cell(F.col("_west"), CELL_WIDTHS), _cell(F.greatest(x1, x2), CELL_WIDTHS))
+    up = F.sequence(_cell(F.least(y1, y2), CELL_HEIGHTS), _cell(F.greatest(y1, y2), CELL_HEIGHTS))
+    return rows.withColumn("_row", F.explode(up)).withColumn("_column", F.explode(across)).drop("_west", "_number")
 
-    def band(row: Column) -> Column:
-        def reaches(edge: Column) -> Column:
-            low, high = F.least(edge["y1"], edge["y2"]), F.greatest(edge["y1"], edge["y2"])
-            return row.between(_cell(low, size), _cell(high, size))
 
-        return F.struct(row.alias("_cell_y"), F.filter("_all", reaches).alias("_band"))
+def _ray_tests(points: DataFrame, shapes: DataFrame, how: str) -> DataFrame:
+    """One row per point and shape that its ray meets, with ``_inside``; ``how`` is the kind of join."""
+    x, y = F.col("longitude"), F.col("latitude")
+    levels = points.withColumn("_level", F.explode(F.lit(list(range(len(CELL_HEIGHTS))))))
+    probes = levels.withColumns({"_row": _cell(y, CELL_HEIGHTS), "_column": _cell(x, CELL_WIDTHS)})
 
-    def square(across: Column) -> Column:
-        ahead = F.filter("_band", lambda edge: _cell(F.greatest(edge["x1"], edge["x2"]), size) >= across)
-        return F.struct(across.alias("_cell_x"), ahead.alias("_edges"))
+    x1, y1, x2, y2 = (F.col(f"_edge.{name}") for name in ("x1", "y1", "x2", "y2"))
+    side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+    in_box = x.between(F.least(x1, x2), F.greatest(x1, x2)) & y.between(F.least(y1, y2), F.greatest(y1, y2))
+    touches, crosses = in_box & (side == 0), ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
 
-    outlines = shapes.select(*attributes, edges("geometry").alias("_all"))
-    bands = outlines.select(*attributes, F.inline(F.transform(_cells_spanned("_all", "y", size), band)))
-    return bands.select(*attributes, "_cell_y", F.inline(F.transform(_cells_spanned("_band", "x", size), square)))
+    # Materialized, the edges are broadcast only if their measured size allows it.
+    cells = materialize(_edges_by_cell(shapes))
+    same_cell = [probes[name] == cells[name] for name in ("_level", "_row", "_column")]
+    met = probes.join(cells, [*same_cell, crosses | touches], how)
+    inside = (F.count_if(crosses) % 2 == 1) & ~F.bool_or(touches)
+    return met.groupBy(*points.columns, *shapes.drop("geometry").columns).agg(inside.alias("_inside"))
 
 
-def join_shapes(
-    points: DataFrame,
-    shapes: DataFrame,
-    how: str = "inner",
-    x: str = "longitude",
-    y: str = "latitude",
-    cell_size: float = 1.0,
-) -> DataFrame:
+def join_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """One row per point and shape that holds it strictly inside: not on a border, not in a hole.
 
-    ``shapes`` has a ``geometry`` and the columns to attach. A point meets only the shapes of its
-    own cell and only a fraction of their edges. The cells are materialized, so they are broadcast
-    if their measured size allows, and crowded cells are split by adaptive execution if not.
+    ``points`` are distinct rows with a ``longitude`` and a ``latitude``. ``shapes`` have a unique
+    ``shape_id``, a ``geometry`` and any other columns to attach.
     """
-    cells = materialize(_edges_by_cell(shapes, cell_size))
-    same_cell = (_cell(F.col(x), cell_size) == F.col("_cell_x")) & (_cell(F.col(y), cell_size) == F.col("_cell_y"))
-    holds = strictly_inside(F.col("_edges"), F.col(x), F.col(y))
-    return points.join(cells, same_cell & holds, how).drop("_cell_x", "_cell_y", "_edges")
+    return _ray_tests(points, shapes, "inner").where("_inside").drop("_inside")
 
 
 def with_first_shape(points: DataFrame, shapes: DataFrame, label: str, order: Sequence[str], default: str) -> DataFrame:
-    """Add to distinct points the ``label`` of the first shape that holds them, else ``default``."""
-    matches = join_shapes(points, shapes.select(label, *order, "geometry"), "left")
-    first = F.min(F.struct(*order, label))[label]
-    return matches.groupBy(*points.columns).agg(F.coalesce(first, F.lit(default)).alias(label))
+    """Add to distinct points the ``label`` of the first shape that holds them, else ``default``.
+
+    ``order`` ranks the shapes and ends with their ``shape_id``.
+    """
+    tests = _ray_tests(points, shapes.select(label, *order, "geometry"), "left")
+    first = F.min(F.when(F.col("_inside"), F.struct(*order, label)))[label]
+    return tests.groupBy(*points.columns).agg(F.coalesce(first, F.lit(default)).alias(label))

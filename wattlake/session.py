@@ -17,8 +17,7 @@ CONCURRENT_JOBS = 8
 # Settings that suit any deployment. No result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The JVM does not compile longer methods, and interpreted they run ten times slower.
+    # The JVM does not compile longer methods, and interpreted they run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -42,6 +41,7 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",

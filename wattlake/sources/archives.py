@@ -4,11 +4,12 @@ Spark cannot open these, so members are unpacked in Python tasks. They leave tho
 of bounded size, and the parsing of a large archive is shared by the whole cluster.
 """
 
-import codecs
 import csv
+import gzip
 import io
 import lzma
 import re
+import shutil
 import sqlite3
 import zipfile
 import zlib
@@ -136,15 +137,30 @@ def _xml_members(pattern: str, source: str, payload: bytes) -> Iterator[dict]:
         return
     for member in files_in(archive):
         if re.fullmatch(pattern, member.filename):
-            yield {"source": source, "member": member.filename, "packed": zlib.compress(archive.read(member), 1)}
-
-
-def _flat_records(document: bytes) -> list[tuple[list[str], list[str | None]]]:
-    if document.startswith(b"<\x00"):
-        document = codecs.BOM_UTF16_LE + document
+            packed = io.BytesIO()
+            with archive.open(member) as inflated, gzip.GzipFile(None, "w", 1, packed, mtime=0) as deflated:
+                shutil.copyfileobj(inflated, deflated)
+            yield {"source": source, "member": member.filename, "packed": packed.getvalue()}
+
+
+def _record_elements(packed: bytes) -> Iterator[ElementTree.Element]:
+    """The children of a document's root. Finished ones leave the tree, which therefore stays small."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with gzip.open(io.BytesIO(packed)) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            parser.feed(block)
+            for root in document:
+                yield from root[:-1]
+                del root[:-1]
+    parser.close()
+    yield from document[0]
+
+
+def _flat_records(packed: bytes) -> list[tuple[list[str], list[str | None]]]:
     return [
         ([field.tag for field in record], [(field.text or "").strip() or None for field in record])
-        for record in ElementTree.fromstring(document)
+        for record in _record_elements(packed)
     ]
 
 
@@ -153,7 +169,7 @@ def _record_blocks(source: str, member: str | None, packed: bytes | None) -> Ite
         yield {"source": source, "rejected": "unreadable archive"}
         return
     try:
-        records = _flat_records(zlib.decompress(packed))
+        records = _flat_records(packed)
     except (ElementTree.ParseError, LookupError, ValueError):
         yield {"source": source, "rejected": f"unreadable member {member}"}
         return

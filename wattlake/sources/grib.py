@@ -130,7 +130,7 @@ def _degrees(octet: int) -> Column:
 
 
 def _valid_time() -> Column:
-    """The reference time plus the forecast step; for a value over a period, the period's end."""
+    """The forecast's start plus its step; for a value over a period, the period's end."""
     year = (_unsigned("product", 25) - 1) * 100 + _unsigned("product", 13)
     reference = F.try_make_timestamp_ntz(year, *(_unsigned("product", octet) for octet in range(14, 18)), F.lit(0))
     range_kind = _unsigned("product", 21)

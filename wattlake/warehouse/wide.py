@@ -76,14 +76,21 @@ def append_wide(
         # Sorted, the cached batches of other members are skipped when one member is written.
         rows = headers = transaction.shared(rows.sortWithinPartitions("table_name") if table.routed else rows)
     labels = headers.select(table.member().alias("member"), F.explode("labels").alias("label")).dropna().distinct()
-    found = collect_few(labels.withColumn("name", column_name(F.col("label"))), MAX_COLUMNS, "columns")
+    described = labels.withColumns({"name": column_name(F.col("label")), "code": F.xxhash64("label")})
+    found = collect_few(described, MAX_COLUMNS, "columns")
     names = _column_names(transaction.stored.segments_of(table), {row.label: row.name for row in found}, fixed)
     columns: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda row: row.label):
         columns.setdefault(row.member, []).append(row.label)
 
+    # Each column searches the row's labels, and in very wide tables only numbers compare fast enough.
+    codes = {row.label: row.code for row in found}
+    if len(set(codes.values())) < len(codes):
+        raise ValueError(f"Two labels of table {table.name} have the same hash.")
+    rows = rows.withColumn("codes", F.transform("labels", lambda label: F.when(label.isNotNull(), F.xxhash64(label))))
+
     def value(label: str) -> Column:
-        cell = F.expr(f"get(cells, int(array_position(labels, {sql_text(label)})) - 1)")
+        cell = F.expr(f"get(cells, int(array_position(codes, {codes[label]}L)) - 1)")
         return convert(label, cell).alias(names[label], metadata={"label": label})
 
     is_empty = F.filter("labels", lambda label, index: label.isNotNull() & F.get("cells", index).isNull())
