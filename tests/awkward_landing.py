@@ -130,6 +130,7 @@ def power_series():
         ("crossborder_flows", "DE", "PL", "2024-03-31 12:00", 3.0),
         ("per_plant", "DE", "('Süd', 'alt' (2), ', 'Fossil Gas')", hour, None),
         ("per_plant", "DE", "('', '')", hour, 1.0),
+        *(("per_plant", "DE", "('', '')", *cell) for cell in (("2024-01-01 00:00", 0.0), ("2024-03-31 01:00", None))),
         ("per_plant", "DE", "(', ')", hour, 1.0),
         ("per_plant", "DE", "no tuple", "2024-03-31 23:00", 1.0),
         ("per_plant", "DE", "no tuple", "2024-04-01 11:30", 1.0),

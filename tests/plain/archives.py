@@ -37,6 +37,16 @@ def frequency_excursions(tables):
     return episodes
 
 
+def frequency_quarter_hours(tables):
+    seconds = grouped(sample[1:] for sample in grid_frequency_ingest(tables) if None not in sample)
+    quarters = grouped(
+        (second.replace(minute=second.minute // 15 * 15, second=0), max(values)) for second, values in seconds.items()
+    )
+    for start, values in quarters.items():
+        abnormal = sum(not 49.95 <= value <= 50.05 for value in values)
+        yield start, len(values), abnormal, sum(values) / len(values), min(values), max(values)
+
+
 def _sites(members, name):
     header, *lines = records(members[f"{name}_tabsep.csv"].decode(), delimiter="\t")
     return {int(line[0]): dict(zip(header, line)) for line in lines}

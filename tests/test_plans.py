@@ -1,6 +1,7 @@
 """What the jobs ask of Spark: pushed filters, pruned columns, early aggregation and shared scratch space."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from wattlake.operators.keys import latest
 from wattlake.operators.ordered import Series, with_neighbours
 from wattlake.session import materialize, scratch_folder, task_count
 from wattlake.sources.landing import read_tree
+from wattlake.warehouse.store import Dataset, Table, Transaction
 
 
 @pytest.fixture
@@ -62,6 +64,17 @@ def test_a_long_series_is_shared_by_many_tasks(skewed):
     assert tasks.agg(F.max("count")).first()[0] < 30_000 / 3
 
 
+def test_a_crowded_period_is_written_by_many_tasks(spark):
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = small_tasks.range(90_000).selectExpr("date'2024-01-01' + int(id = 0) as day", "rand(1) as kwh")
+    table = Table("readings", time="day")
+    with Transaction(Dataset.scratch(small_tasks)) as transaction:
+        transaction.append(table, rows)
+    files = Counter(name.split("/")[-2] for name in transaction.result.read(table).inputFiles())
+    assert files["period_start=2024-01-01"] > 3 and files["period_start=2024-01-02"] == 1
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.datasets import frequency, market
-from wattlake.datasets.power import current_cells, net_generation
+from wattlake.datasets.power import current_cells, is_plant, net_generation, plant_of_cell
 from wattlake.functions.numbers import german_number
-from wattlake.functions.times import SECOND, day_of, seconds_between
+from wattlake.functions.times import HOUR, SECOND, day_of, seconds_between, time_bucket
 from wattlake.functions.units import SECONDS_PER_HOUR
-from wattlake.operators.ordered import Series, runs
+from wattlake.operators.ordered import Series, runs, with_neighbours
+from wattlake.session import materialize
 from wattlake.sources.archives import read_text_members
 from wattlake.sources.delimited import melt_cells
 from wattlake.sources.landing import Landing, usable
@@ -32,6 +33,7 @@ MIX = (
     "fossil_gas",
 )
 LOWEST_NORMAL_HZ, HIGHEST_NORMAL_HZ = 49.95, 50.05
+PLANT_HOURS = Series(["area", "column_label"], "hour")
 
 
 def generation_mix_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -71,14 +73,52 @@ def load_forecast_error(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def frequency_excursions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The episodes of consecutive seconds in which grid frequency was more than 50 mHz off."""
-    blocks = read_text_members(Landing(spark, landing_dir).binaries(frequency.FEED))
+def plant_operation_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How each power plant was run: its reported and running hours, starts, energy and peak.
+
+    A start is an hour with output after a reported hour without any. Hours without a value are passed over.
+    """
+    cells = current_cells(Landing(spark, landing_dir), "per_plant").where(is_plant() & F.isnotnull("cell_value"))
+    means = cells.groupBy(*PLANT_HOURS.keys, time_bucket("ts", HOUR).alias("hour")).agg(F.avg("cell_value").alias("mw"))
+    hours = with_neighbours(materialize(means), PLANT_HOURS, before={"previous_mw": "mw"})
+    is_running = F.col("mw") > 0
+    plants = hours.groupBy(*PLANT_HOURS.keys).agg(
+        *plant_of_cell(),
+        F.count("*").alias("n_hours"),
+        F.count_if(is_running).alias("n_running_hours"),
+        F.count_if(is_running & (F.col("previous_mw") <= 0)).alias("n_starts"),
+        F.sum("mw").alias("energy_mwh"),
+        F.max("mw").alias("peak_mw"),
+    )
+    return plants.drop(*PLANT_HOURS.keys)
+
+
+def _measured_seconds(landing: Landing) -> DataFrame:
+    """Each second that has a frequency, with its greatest ``hz`` and, if that is not normal, its ``side``."""
+    blocks = read_text_members(landing.binaries(frequency.FEED))
     samples = frequency.frequency_samples(blocks.where("rejected is null"))
-    seconds = samples.groupBy("date_time").agg(F.max("frequency").alias("hz"))
-    side = F.when(F.col("hz") > HIGHEST_NORMAL_HZ, "high").when(F.col("hz") < LOWEST_NORMAL_HZ, "low")
     # A plain filter on the time would be pushed below the parsing and repeat it.
-    abnormal = seconds.withColumn("side", F.when(F.isnotnull("date_time"), side)).where("side is not null")
+    timed = F.when(F.isnotnull("date_time"), F.col("frequency"))
+    seconds = samples.groupBy("date_time").agg(F.max(timed).alias("hz")).where("hz is not null")
+    side = F.when(F.col("hz") > HIGHEST_NORMAL_HZ, "high").when(F.col("hz") < LOWEST_NORMAL_HZ, "low")
+    return seconds.withColumn("side", side)
+
+
+def frequency_quarter_hours(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Grid frequency per quarter hour, the period of balancing: mean, extremes and seconds over 50 mHz off."""
+    seconds = _measured_seconds(Landing(spark, landing_dir))
+    return seconds.groupBy(time_bucket("date_time", HOUR / 4).alias("starts_at")).agg(
+        F.count("*").alias("n_seconds"),
+        F.count("side").alias("n_abnormal_seconds"),
+        F.avg("hz").alias("mean_hz"),
+        F.min("hz").alias("lowest_hz"),
+        F.max("hz").alias("highest_hz"),
+    )
+
+
+def frequency_excursions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The episodes of consecutive seconds in which grid frequency was more than 50 mHz off."""
+    abnormal = _measured_seconds(Landing(spark, landing_dir)).where("side is not null")
     return runs(abnormal, Series(["side"], "date_time", chunk_size=1), SECOND, "hz").select(
         "starts_at",
         "ends_at",

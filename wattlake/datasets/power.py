@@ -151,21 +151,29 @@ def border_flows_wide(dataset: Dataset, areas: Sequence[str]) -> DataFrame:
     return flows.groupBy("ts").pivot("pair", pairs).max("flow_mw")
 
 
-def load_plant_generation(load: Load) -> None:
-    """Append generation per plant, read from headers like ``('NAME', 'TYPE')``, and list the plants."""
-    is_plant = F.col("column_label").rlike(PLANT_LABEL)
-    plant = (
+def is_plant() -> Column:
+    """Whether a cell's header reads ``('NAME', 'TYPE')``."""
+    return F.col("column_label").rlike(PLANT_LABEL)
+
+
+def plant_of_cell() -> list[Column]:
+    """The ``country``, ``plant_name`` and ``plant_type`` of a plant's cell."""
+    return [
         F.col("area").alias("country"),
         F.regexp_extract("column_label", PLANT_LABEL, 1).alias("plant_name"),
         F.regexp_extract("column_label", PLANT_LABEL, 2).alias("plant_type"),
-    )
+    ]
+
+
+def load_plant_generation(load: Load) -> None:
+    """Append generation per plant, report headers that name no plant, and list the plants."""
     landed = load.landing.table("power_series").where("dataset = 'per_plant'")
     headers = load.shared(landed.select("area", "column_label").distinct())
-    load.report("per_plant", headers.where(~is_plant).withColumnRenamed("column_label", "source"), "not a plant")
-    _extend_list(load, PLANT_NAMES, headers.where(is_plant).select(*plant))
+    load.report("per_plant", headers.where(~is_plant()).withColumnRenamed("column_label", "source"), "not a plant")
+    _extend_list(load, PLANT_NAMES, headers.where(is_plant()).select(*plant_of_cell()))
 
-    cells = current_cells(load.landing, "per_plant").where(is_plant)
-    generation = cells.select(*plant, "ts", F.coalesce("cell_value", F.lit(0.0)).alias("value"))
+    cells = current_cells(load.landing, "per_plant").where(is_plant())
+    generation = cells.select(*plant_of_cell(), "ts", F.coalesce("cell_value", F.lit(0.0)).alias("value"))
     load.append(PLANT_GENERATION, load.resume(PLANT_GENERATION, generation))
 
 
