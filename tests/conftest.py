@@ -29,11 +29,27 @@ def spark(tmp_path_factory):
     assert zone_at_the_end == settings["spark.sql.session.timeZone"]
 
 
+def _sample_dir(config):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / config.getoption("--tables", "sf0.01"))
+
+
+@pytest.fixture
+def sample_dir(request):
+    """The folder of the sample tables. Tests that need it are skipped if there is none."""
+    return _sample_dir(request.config)
+
+
 @pytest.fixture(scope="session")
 def landing_dirs(request, tmp_path_factory):
-    """Three landing folders: the sample tables, small hand-made ones full of odd rows, and empty ones."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01")),
-        "awkward": write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_landing(tmp_path_factory.mktemp("empty")),
-    }
+    """Three landing folders: the ``sample`` tables, small hand-made ``awkward`` ones, and ``empty`` ones."""
+
+    class Folders(dict):
+        def __missing__(self, name):
+            return {"sample": _sample_dir(request.config)}[name]
+
+    return Folders(
+        awkward=write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_landing(tmp_path_factory.mktemp("empty")),
+    )

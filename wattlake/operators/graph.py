@@ -21,17 +21,22 @@ ship_with_tasks(__name__)
 BATCHES_CONTRACTED_TOGETHER = 100
 
 
+def least_reached(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node of a graph that fits in memory, numbered from 0, the least node that it is connected to."""
+    least = np.arange(n_nodes)
+    while (least[one] != least[other]).any():
+        np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded set of links by links from each of its nodes to the least one it reaches."""
     for group in batched(batches, BATCHES_CONTRACTED_TOGETHER):
         links = pa.Table.from_batches(group)
         nodes = pc.unique(pa.chunked_array(links["high"].chunks + links["low"].chunks)).sort()
-        high, low = (pc.index_in(links[end], nodes).to_numpy() for end in ("high", "low"))
-        least = np.arange(len(nodes))
-        while (least[high] != least[low]).any():
-            np.minimum.at(least, np.maximum(least[high], least[low]), np.minimum(least[high], least[low]))
-            while (least[least] != least).any():
-                least = least[least]
+        least = least_reached(len(nodes), *(pc.index_in(links[end], nodes).to_numpy() for end in ("high", "low")))
         linked = np.flatnonzero(least != np.arange(len(nodes)))
         yield pa.record_batch({"high": nodes.take(linked), "low": nodes.take(least[linked])})
 
