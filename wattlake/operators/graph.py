@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.skew import group_summary
 from wattlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,13 +43,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
+    """Contract each task's links, and again for as long as what is left of several tasks fits into one."""
     links = links.where("high != low").distinct()
-    return materialize(links.mapInArrow(_contract, links.schema.toNullable()))
+    while True:
+        links = materialize(links.mapInArrow(_contract, links.schema.toNullable()))
+        if 2 * links.rdd.getNumPartitions() > len(links.inputFiles()):
+            return links
 
 
 def _parents(links: DataFrame, joined_as: str) -> DataFrame:
-    """Each node's least neighbour. Materialized, so that joins with it can split a hub's links."""
-    return materialize(links.groupBy(F.col("high").alias(joined_as)).agg(F.min("low").alias("parent")))
+    """Each node's least neighbour."""
+    return group_summary(links, ["high"], parent=F.min("low")).toDF(joined_as, "parent")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -67,14 +72,19 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where("end = 0 and n_links > 1").isEmpty()
 
 
+def star_links(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """A link from each node (``high``) to the least node that it is connected to (``low``), if that is another."""
+    links = _contracted(edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")))
+    while not _only_stars(links):
+        links = _contracted(_small_star(_large_star(links)))
+    return links
+
+
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` of an undirected graph with ``component``, the least node that it is connected to.
 
     An edge with a null end only introduces its other end.
     """
-    links = _contracted(edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")))
-    while not _only_stars(links):
-        links = _contracted(_small_star(_large_star(links)))
     nodes = edges.select(F.explode(F.array_compact(F.array(one, other))).alias("high"))
-    reached = links.unionByName(nodes.withColumn("low", F.col("high")))
+    reached = star_links(edges, one, other).unionByName(nodes.withColumn("low", F.col("high")))
     return reached.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
