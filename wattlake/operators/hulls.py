@@ -1,23 +1,30 @@
 """Convex and concave outlines of very many points.
 
-A hull of hulls is the hull of all, so tasks thin their points to the corners of their own hulls
-and only corners are shuffled. For concave outlines that is done per cell of a fixed grid.
+Tasks first drop the points that provably do not matter, and only the rest are shuffled. For a convex
+outline that leaves the corners of each task's own hull. A concave outline depends only on the points
+that a large enough empty circle can touch.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.session import materialize, ship_with_tasks
+from wattlake.operators.reshape import stack
+from wattlake.session import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 MERGE_TASKS = 64
-GRID_CELLS = 24
+# The first guess at how large an empty circle has to be to matter, as a share of the points' extent.
+FIRST_RADIUS = 1 / 32
+# The grids in whose cells points are tested: how many cells span that radius, and their shift in cells.
+GRIDS = ((64, 0), (64, 0.5), (8, 0), (8, 0.5), (2, 0), (2, 0.5))
 # Coordinates are compared in whole units of this size, which makes the geometric tests exact.
 RESOLUTION = 1e-9
 
@@ -82,83 +89,151 @@ def _triangulate(points: set[Point]) -> dict[tuple[Point, Point], Point]:
     return apex
 
 
-def _eroded(cell_hulls: list[list[Point]], ratio: float) -> list[Point]:
-    """Peel long-edged triangles off the border (Duckham et al. 2008), never cutting into a cell's hull."""
-    apex = _triangulate({corner for hull in cell_hulls for corner in hull})
-    if not apex:
-        return []
-    length = {(a, b): ((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2) ** 0.5 for a, b in apex}
-    allowed = (1 - ratio) * min(length.values()) + ratio * max(length.values())
-    starts = np.array([corner for hull in cell_hulls for corner in hull], dtype=object).T
-    ends = np.array([corner for hull in cell_hulls for corner in hull[1:] + hull[:1]], dtype=object).T
+def _convex_outline(points: np.ndarray) -> list[Point]:
+    """The corners of the convex hull and the points on its sides, in order."""
+    corners, exact, outline = _corners(points), points.astype(object).T, []
+    for a, b in zip(corners, corners[1:] + corners[:1]):
+        on_side = sorted(map(tuple, points[_turn(a, b, exact) == 0].tolist()), key=lambda point: math.dist(a, point))
+        outline += on_side[:-1]
+    return outline
 
-    def cuts_a_cell(a: Point, b: Point) -> bool:
-        across = _turn(a, b, starts) * _turn(a, b, ends) < 0
-        start, end = starts[:, across], ends[:, across]
-        return bool((_turn(start, end, a) * _turn(start, end, b) < 0).any())
 
+def _eroded(points: np.ndarray, shortest: float, ratio: float) -> tuple[list[Point], float]:
+    """Peel long-edged triangles off the border (Duckham et al. 2008). Returns the ring and the edge limit.
+
+    The limit is infinite if the ring stays convex whatever the triangles are, as around a full lattice.
+    """
+    corners = _corners(points)
+    if len(corners) < 3 or ratio >= 1:
+        return corners, math.inf
+    outline = _convex_outline(points)
+    if ratio > 0 and max(math.dist(a, b) for a, b in pairwise(outline + outline[:1])) <= shortest:
+        return corners, math.inf
+    apex = _triangulate(set(map(tuple, points.tolist())))
+    limit = (1 - ratio) * shortest + ratio * max(math.dist(*edge) for edge in apex)
     following = {a: b for a, b in apex if (b, a) not in apex}
-    longest_first = sorted((-length[edge], edge) for edge in following.items())
-    while longest_first and -longest_first[0][0] > allowed:
+    longest_first = sorted((-math.dist(*edge), edge) for edge in following.items())
+    while longest_first and -longest_first[0][0] >= limit:
         a, b = heapq.heappop(longest_first)[1]
-        inner = apex[a, b]
-        if inner not in following and not cuts_a_cell(a, inner) and not cuts_a_cell(inner, b):
+        if (inner := apex[a, b]) not in following:
             following[a], following[inner] = inner, b
-            heapq.heappush(longest_first, (-length[a, inner], (a, inner)))
-            heapq.heappush(longest_first, (-length[inner, b], (inner, b)))
+            for edge in ((a, inner), (inner, b)):
+                heapq.heappush(longest_first, (-math.dist(*edge), edge))
     ring = [min(following)]
     while following[ring[-1]] != ring[0]:
         ring.append(following[ring[-1]])
-    return ring
+    return ring, limit
+
 
+def _exposed(points: np.ndarray, radius: float) -> np.ndarray:
+    """Drop points so that the same circles of ``radius`` or more stay empty.
 
-def _thinned(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key a few points in whole units, among them the corners of the key's convex hull."""
-    units = points.select(*keys, *(F.rint(F.col(axis) / RESOLUTION).cast("bigint").alias(axis) for axis in "xy"))
+    Such a circle can enter the octagon of a cell's outermost points only across a side, and only as
+    deep as its arc over that side. What lies deeper is neither on nor in it.
+    """
+    directions = [direction for direction in product((-1, 0, 1), repeat=2) if any(direction)]
+    directions.sort(key=lambda direction: math.atan2(direction[1], direction[0]))
+    for cells_per_radius, shift in GRIDS:
+        cells = np.floor(points * (cells_per_radius / radius) + shift)
+        order = np.lexsort(cells.T)
+        points, is_first = points[order], np.append(True, np.diff(cells[order], axis=0).any(axis=1))
+        starts, cell = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        spots, octagons = (points - points[starts][cell]).astype(float), []
+        for direction in directions:
+            reach = spots @ direction
+            outermost = np.where(reach == np.maximum.reduceat(reach, starts)[cell], np.arange(len(spots)), 0)
+            octagons.append(spots[np.maximum.reduceat(outermost, starts)][cell].T)
+        is_deep = np.any([(corner != octagons[0]).any(axis=0) for corner in octagons], axis=0)
+        for a, b in pairwise(octagons + octagons[:1]):
+            side = np.hypot(*(b - a))
+            arc_depth = radius - np.sqrt(radius**2 - side**2 / 4)
+            is_deep &= _turn(a, b, spots.T) >= side * (arc_depth + 1)
+        points = points[~is_deep]
+    return points
+
+
+def _in_units(points: DataFrame) -> DataFrame:
+    return points.select("name", *(F.rint(F.col(axis) / RESOLUTION).cast("bigint").alias(axis) for axis in "xy"))
+
+
+def _thinned(points: DataFrame) -> DataFrame:
+    """Per ``name`` a few points, among them all that an empty circle of its ``radius`` can touch."""
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hulls: dict[tuple, list[Point]] = {}
+        kept: dict[tuple[str, float], np.ndarray] = {}
         for batch in batches:
             spots = batch[["x", "y"]].to_numpy()
-            for key, rows in batch.groupby(list(keys)).indices.items():
-                key = key if isinstance(key, tuple) else (key,)
-                hulls[key] = _corners(np.vstack([spots[rows], *hulls.get(key, [])]))
-        if hulls:
-            corners = [(*key, *corner) for key, hull in hulls.items() for corner in hull]
-            yield pd.DataFrame(corners, columns=[*keys, "x", "y"])
+            for (name, radius), rows in batch.groupby(["name", "radius"]).indices.items():
+                both = np.vstack([spots[rows], kept.get((name, radius), spots[:0])])
+                kept[name, radius] = np.array(_corners(both)) if math.isinf(radius) else _exposed(both, radius)
+        for (name, radius), spots in kept.items():
+            yield pd.DataFrame({"name": name, "radius": radius, "x": spots[:, 0], "y": spots[:, 1]})
+
+    schema = "name string, radius double, x bigint, y bigint"
+    partial = points.select("name", "radius", "x", "y").mapInPandas(thin, schema)
+    return partial.repartition("name", F.pmod(F.hash("x", "y"), MERGE_TASKS)).mapInPandas(thin, schema)
+
 
-    partial = units.mapInPandas(thin, units.schema)
-    return partial.repartition(*keys, F.pmod(F.hash("x", "y"), MERGE_TASKS)).mapInPandas(thin, units.schema)
+def _shortest_distances(points: DataFrame, extents: DataFrame) -> DataFrame:
+    """Per ``name`` the distance of its closest pair, by Rabin's method.
 
+    The closest of as many random pairs as there are points sets a grid in which, on average, a point
+    has only a few others in the cells around it.
+    """
+    point, distance = F.struct("x", "y"), F.expr("hypot(one.x - other.x, one.y - other.y)")
+    buckets = points.join(extents, "name").groupBy("name", F.pmod(F.xxhash64(point), F.ceil(F.col("n_points") / 2)))
+    pairs = buckets.agg(F.min(point).alias("one"), F.max(point).alias("other")).where("one != other")
+    gridded = points.join(materialize(pairs.groupBy("name").agg((F.min(distance) + 1).alias("size"))), "name")
+
+    def cell(east: int, north: int) -> Column:
+        return F.array(F.floor(F.col("x") / F.col("size")) + east, F.floor(F.col("y") / F.col("size")) + north)
+
+    around = F.explode(F.array(cell(0, 0), cell(0, 1), cell(1, -1), cell(1, 0), cell(1, 1)))
+    ones = gridded.select("name", point.alias("one"), cell(0, 0).alias("cell"))
+    near = ones.join(gridded.select("name", point.alias("other"), around.alias("cell")), ["name", "cell"])
+    return near.where("one != other").groupBy("name").agg(F.min(distance).alias("shortest"))
 
-def _closed_ring(name: str, corners: list[Point]) -> pd.DataFrame:
-    ring = (np.array(corners + corners[:1]) / round(1 / RESOLUTION)).tolist() if len(corners) > 2 else None
-    return pd.DataFrame({"name": [name], "ring": [ring]})
+
+def _closed_ring(corners: list[Point]) -> list[list[float]] | None:
+    return (np.array(corners + corners[:1]) / round(1 / RESOLUTION)).tolist() if len(corners) > 2 else None
 
 
 def convex_hulls(points: DataFrame) -> DataFrame:
     """Per ``name``, the closed ``ring`` around its points ``x``, ``y``; null if they lie on one line."""
 
     def outline(rows: pd.DataFrame) -> pd.DataFrame:
-        return _closed_ring(rows["name"].iloc[0], _corners(rows[["x", "y"]].to_numpy()))
+        return pd.DataFrame({"name": rows["name"][:1], "ring": [_closed_ring(_corners(rows[["x", "y"]].to_numpy()))]})
 
-    return _thinned(points, ["name"]).groupBy("name").applyInPandas(outline, "name string, ring array<array<double>>")
+    corners = _thinned(_in_units(points).withColumn("radius", F.lit(math.inf)))
+    return corners.groupBy("name").applyInPandas(outline, "name string, ring array<array<double>>")
 
 
 def concave_hulls(points: DataFrame, ratio: float) -> DataFrame:
-    """Like :func:`convex_hulls`, but following bays. The ring is simple and holds every point.
+    """Like :func:`convex_hulls` for distinct points, but following bays. The ring is simple and holds every point.
 
-    ``ratio`` places the longest border edge allowed between the shortest (0) and the longest (1)
-    edge of the points' triangulation, so 1 gives the convex hull.
+    ``ratio`` places the limit for border edges between the shortest (0) and the longest (1) edge of
+    the points' Delaunay triangulation, so 1 gives the convex hull. An edge of that length lies on
+    empty circles of at least half its length. If the points were thinned for larger circles than
+    that, the outline is worked out again, so it is always that of all points.
     """
 
     def outline(rows: pd.DataFrame) -> pd.DataFrame:
-        spots = rows[["x", "y"]].to_numpy()
-        cell_hulls = [_corners(spots[cell]) for cell in rows.groupby(["cell_x", "cell_y"]).indices.values()]
-        return _closed_ring(rows["name"].iloc[0], _eroded(cell_hulls, ratio))
-
-    ranges = (F.array(F.min(axis), F.max(axis) + RESOLUTION).alias(f"range_{axis}") for axis in "xy")
-    boxed = points.join(materialize(points.groupBy("name").agg(*ranges)), "name")
-    cells = {f"cell_{axis}": f"width_bucket({axis}, range_{axis}[0], range_{axis}[1], {GRID_CELLS})" for axis in "xy"}
-    corners = _thinned(boxed.withColumns({name: F.expr(cell) for name, cell in cells.items()}), ["name", *cells])
-    return corners.groupBy("name").applyInPandas(outline, "name string, ring array<array<double>>")
+        name, radius, shortest = (rows[column].iloc[0] for column in ("name", "radius", "shortest"))
+        ring, limit = _eroded(_exposed(rows[["x", "y"]].to_numpy(), radius), shortest, ratio)
+        next_radius = None if limit >= 2 * radius else max(min(limit, radius) / 2, shortest / 4)
+        return pd.DataFrame({"name": [name], "ring": [_closed_ring(ring)], "radius": next_radius, "shortest": shortest})
+
+    points = _in_units(points)
+    extent = F.greatest(*(F.max(axis) - F.min(axis) + 1 for axis in "xy"))
+    extents = points.groupBy("name").agg(F.count("*").alias("n_points"), (extent * FIRST_RADIUS).alias("radius"))
+    extents = materialize(extents)
+    attempts = materialize(extents.join(_shortest_distances(points, extents), "name", "left"))
+    finished = []
+    while not finished or not attempts.isEmpty():
+        thinned = _thinned(points.join(attempts.select("name", "radius"), "name"))
+        by_name = spread(thinned.join(attempts.select("name", "shortest"), "name"), "name").groupBy("name")
+        schema = "name string, ring array<array<double>>, radius double, shortest double"
+        outlines = materialize(by_name.applyInPandas(outline, schema))
+        finished.append(outlines.where("radius is null").select("name", "ring"))
+        attempts = outlines.where("radius is not null")
+    return stack(finished)
