@@ -4,10 +4,13 @@ By proportional sharing (Bialek 1996) an area exports the same mix that it has a
 
     share * (generation + imports) = renewable generation + sum of inflow * sender's share
 
-Each time is a linear system of its own. Those of bounded size are solved directly, one per group;
-larger ones are solved by repeated joins, so that no task has to hold them.
+Each time is a linear system of its own, which block Gauss-Jordan elimination solves exactly. In each
+pass a task states one block of a time's areas in terms of the areas outside it, and a join puts that
+in place of the block's exports. So a time takes one pass per block, whatever its flows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.datasets.power import current_cells
+from wattlake.operators.reshape import stack
 from wattlake.session import materialize, ship_with_tasks, spread
 from wattlake.sources.landing import Landing
 
@@ -22,76 +26,91 @@ ship_with_tasks(__name__)
 
 # Words in the headers of renewable production types.
 RENEWABLE = "Solar|Wind|Biomass|Geothermal|Run-of-river|Reservoir|renewable"
-SHARES = "area string, ts timestamp_ntz, generation_mw double, import_mw double, renewable_share double"
-MAX_AREAS_PER_TASK = 2000
-MAX_FLOWS_PER_TASK = 1_000_000
-TOLERANCE = 1e-9
+AREAS_PER_BLOCK = 1000
+SENDERS_SOLVED_TOGETHER = 1000
+# An area's supply is its own generation, without a sender, and what each sender adds.
+SUPPLY = ("ts", "blocks", "area", "sender")
+AMOUNTS = ("mw", "renewable_mw", "generation_mw", "import_mw")
 
 
-def _terms(cells: DataFrame) -> DataFrame:
-    """Per time, a row for each area's generation (``receiver`` is null) and one for each flow."""
+def _supplies(cells: DataFrame, areas_per_block: int) -> DataFrame:
+    """The supply rows of all areas that generate. The row of its own generation also has an area's totals."""
     label, is_flow = F.col("column_label"), F.col("dataset") == "crossborder_flows"
     counts = F.when(is_flow, label != F.col("area")).otherwise(~label.contains("Actual Consumption"))
-    positive = cells.where(counts & (F.col("cell_value") > 0))
-    return positive.groupBy("ts", "area", F.when(is_flow, label).alias("receiver")).agg(
+    ends = F.when(is_flow, label).otherwise(F.col("area")).alias("area"), F.when(is_flow, F.col("area")).alias("sender")
+    terms = cells.where(counts & (F.col("cell_value") > 0)).groupBy("ts", *ends).agg(
         F.sum("cell_value").alias("mw"),
-        F.sum(F.when(label.rlike(RENEWABLE), F.col("cell_value")).otherwise(0.0)).alias("renewable_mw"),
+        F.sum(F.when(~is_flow & label.rlike(RENEWABLE), F.col("cell_value")).otherwise(0.0)).alias("renewable_mw"),
     )
-
-
-def _solve_directly(terms: pa.Table) -> pa.Table:
-    areas = terms.filter(pc.is_null(terms["receiver"]))
-    names = areas["area"].combine_chunks()
-    ends = {end: pc.index_in(terms[end], names) for end in ("area", "receiver")}
-    flows = pa.table({**ends, "mw": terms["mw"]}).drop_null()
-    inflows = np.zeros((len(names), len(names)))
-    inflows[flows["receiver"].to_numpy(), flows["area"].to_numpy()] = flows["mw"].to_numpy()
-    imports = inflows.sum(axis=1)
-    shares = np.linalg.solve(np.diag(areas["mw"].to_numpy() + imports) - inflows, areas["renewable_mw"].to_numpy())
-    solved = {"generation_mw": areas["mw"], "import_mw": imports, "renewable_share": shares}
-    return pa.table({"area": names, "ts": areas["ts"], **solved})
-
-
-def _solve_by_joins(terms: DataFrame) -> DataFrame:
-    """Follow the flows one border further in each pass, until next to nothing is left untraced."""
-    generation = terms.where("receiver is null").select("ts", "area", F.col("mw").alias("own"), "renewable_mw")
-    receivers = generation.select("ts", F.col("area").alias("receiver"))
-    flows = terms.select("ts", "area", "receiver", "mw").join(generation, ["ts", "area"], "left_semi")
-    flows = materialize(flows.join(receivers, ["ts", "receiver"], "left_semi"))
-    shares = generation.withColumns({"renewable_share": F.lit(0.0), "untraced": F.lit(1.0)})
-    available = F.sum("own") + F.coalesce(F.sum("imported"), F.lit(0.0))
-    while not shares.where(F.col("untraced") > TOLERANCE).isEmpty():
-        inflows = flows.join(shares, ["ts", "area"]).select(
-            "ts",
-            F.col("receiver").alias("area"),
-            F.col("mw").alias("imported"),
-            (F.col("mw") * F.col("renewable_share")).alias("renewable_mw"),
-            (F.col("mw") * F.col("untraced")).alias("untraced_mw"),
-        )
-        mixed = generation.unionByName(inflows, allowMissingColumns=True).groupBy("area", "ts").agg(
-            F.sum("own").alias("generation_mw"),
-            F.coalesce(F.sum("imported"), F.lit(0.0)).alias("import_mw"),
-            (F.sum("renewable_mw") / available).alias("renewable_share"),
-            (F.coalesce(F.sum("untraced_mw"), F.lit(0.0)) / available).alias("untraced"),
-        )
-        shares = materialize(mixed)
-    return shares.drop("untraced")
-
-
-def renewable_shares(cells: DataFrame, max_areas_per_task: int = MAX_AREAS_PER_TASK) -> DataFrame:
+    terms = materialize(terms)
+    generation = terms.where("sender is null")
+    flows = terms.join(generation.selectExpr("ts", "area as sender"), ["ts", "sender"], "left_semi")
+    flows = flows.join(generation, ["ts", "area"], "left_semi")
+    imports = flows.groupBy("ts", "area").agg(F.sum("mw").alias("import_mw"))
+    own = generation.join(imports, ["ts", "area"], "left").withColumn("generation_mw", F.col("mw"))
+    blocks = generation.groupBy("ts").agg(F.ceil(F.count("*") / areas_per_block).alias("blocks"))
+    return materialize(stack([own, flows]).fillna(0.0).join(blocks, "ts").select(*SUPPLY, *AMOUNTS))
+
+
+def _mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Restate a block's supplies as shares of 1 that come from its own generation or from outside it."""
+    rows = pa.concat_batches(list(batches))
+    own = rows.filter(pc.is_null(rows["sender"]))
+    receiver, sender = (pc.index_in(rows[end], own["area"]).fill_null(-1).to_numpy() for end in ("area", "sender"))
+    mw, is_inner = rows["mw"].to_numpy(), sender >= 0
+    balance = np.diag(np.bincount(receiver, mw))
+    balance[receiver[is_inner], sender[is_inner]] = -mw[is_inner]
+    reach = np.linalg.inv(balance)
+    columns = dict(zip(own.column_names, own.columns))
+    yield pa.record_batch(columns | {name: reach @ own[name].to_numpy() for name in ("mw", "renewable_mw")})
+
+    outer = np.flatnonzero(~is_inner & pc.is_valid(rows["sender"]).to_numpy(zero_copy_only=False))
+    outsiders = rows["sender"].take(outer).dictionary_encode()
+    chunk, column = np.divmod(outsiders.indices.to_numpy(), SENDERS_SOLVED_TOGETHER)
+    for number in np.unique(chunk):
+        due = chunk == number
+        inflows = np.zeros((len(own), column[due].max() + 1))
+        inflows[receiver[outer[due]], column[due]] = mw[outer[due]]
+        shares = reach @ inflows
+        area, outsider = np.nonzero(shares > 0)
+        mixed = {name: own[name].take(area) for name in SUPPLY} | dict.fromkeys(AMOUNTS, np.zeros(len(area)))
+        senders = outsiders.dictionary.take(number * SENDERS_SOLVED_TOGETHER + outsider)
+        yield pa.record_batch(mixed | {"sender": senders, "mw": shares[area, outsider]})
+
+
+def _in_block(end: str, block: int) -> str:
+    return f"{end} is not null and pmod(hash({end}), blocks) = {block}"
+
+
+def _block_mixes(supplies: DataFrame, block: int) -> DataFrame:
+    return spread(supplies.where(_in_block("area", block)), "ts").groupBy("ts").applyInArrow(_mixes, supplies.schema)
+
+
+def _substituted(supplies: DataFrame, mixes: DataFrame, block: int) -> DataFrame:
+    """The supplies with each export of a block replaced by its mix. What returns to its sender cancels out."""
+    others = supplies.where(f"not ({_in_block('area', block)})")
+    origins = mixes.selectExpr("ts", "area as sender", "struct(sender, mw, renewable_mw) as mix")
+    passed_on = others.where(_in_block("sender", block)).join(origins, ["ts", "sender"]).withColumns({
+        "sender": F.col("mix.sender"),
+        "mw": F.col("mw") * F.col("mix.mw"),
+        "renewable_mw": F.col("mw") * F.col("mix.renewable_mw"),
+    })
+    kept = others.where(f"not ({_in_block('sender', block)})")
+    rows = stack([mixes, kept, passed_on.drop("mix")]).where("sender is distinct from area")
+    return rows.groupBy(*SUPPLY).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
+
+
+def renewable_shares(cells: DataFrame, areas_per_block: int = AREAS_PER_BLOCK) -> DataFrame:
     """Generation, imports and renewable share per time and area that generates, from current cells."""
-    terms = materialize(_terms(cells))
-    sizes = terms.groupBy("ts").agg(F.count_if(F.isnull("receiver")).alias("areas"), F.count("receiver").alias("flows"))
-    large = sizes.where((F.col("areas") > max_areas_per_task) | (F.col("flows") > MAX_FLOWS_PER_TASK))
-
-    def solved_directly(small: DataFrame) -> DataFrame:
-        return spread(small, "ts").groupBy("ts").applyInArrow(_solve_directly, SHARES)
-
-    if large.isEmpty():
-        return solved_directly(terms)
-    large = materialize(large)
-    by_joins = _solve_by_joins(materialize(terms.join(large, "ts", "left_semi")))
-    return solved_directly(terms.join(large, "ts", "left_anti")).unionByName(by_joins)
+    supplies = _supplies(cells, areas_per_block)
+    # A time of one block has no exports to substitute, so its mixes are its shares.
+    solved, supplies = [_block_mixes(supplies.where("blocks = 1"), 0)], supplies.where("blocks > 1")
+    for block in range(supplies.select(F.max("blocks")).first()[0] or 0):
+        supplies = materialize(_substituted(supplies, materialize(_block_mixes(supplies, block)), block))
+        solved.append(supplies.where(F.col("blocks") == block + 1))
+        supplies = supplies.where(F.col("blocks") > block + 1)
+    share = (F.col("renewable_mw") / F.col("mw")).alias("renewable_share")
+    return stack(solved).select("area", "ts", "generation_mw", "import_mw", share)
 
 
 def renewable_share_tracing(spark: SparkSession, landing_dir: str) -> DataFrame:
