@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, at, rows_of
 from wattlake.analytics.flow_tracing import renewable_shares
 from wattlake.analytics.wind_yield import mean_outputs
 from wattlake.functions.geometry import GEOMETRY
-from wattlake.operators import graph, reshape
+from wattlake.operators import graph, hulls, reshape
 from wattlake.operators.hulls import concave_hulls, convex_hulls
 from wattlake.operators.keys import collect_few
 from wattlake.operators.ordered import Series, as_of, runs, with_neighbours, with_position
@@ -107,14 +107,31 @@ def test_components_of_a_long_chain_and_a_hub_without_local_contraction(spark, c
     assert dict(rows_of(found)) == dict.fromkeys(chain, 0) | dict.fromkeys([500, *range(200, 260)], 200) | {900: 900}
 
 
-def test_large_networks_are_traced_by_joins_to_the_same_shares(spark):
+def test_networks_of_several_blocks_are_traced_to_the_same_shares(spark):
     hours = at("2024-01-01 00:00"), at("2024-01-01 01:00")
     cells = [("generation", area, kind, hours[0], 900.0) for area, kind in zip("ABC", ("Solar", "Gas", "Wind"))]
     cells += [("crossborder_flows", *pair, hours[0], 9.0) for pair in ("AB", "BC", "CA", "BA", "XA")]
     cells += [("generation", "A", "Gas", hours[1], 1.0)]
     schema = "dataset string, area string, column_label string, ts timestamp_ntz, cell_value double"
     rows = small_frame(spark, cells, schema)
-    assert_same_rows(rows_of(renewable_shares(rows, max_areas_per_task=2)), rows_of(renewable_shares(rows)))
+    assert_same_rows(rows_of(renewable_shares(rows, areas_per_block=1)), rows_of(renewable_shares(rows)))
+
+
+def test_a_strong_loop_in_a_large_network_is_traced_exactly(spark):
+    random, size, hour = np.random.default_rng(5), 2100, at("2024-01-01")
+    generation, is_solar = random.uniform(1, 900, size), random.random(size) < 0.5
+    flows = np.zeros((size, size))
+    for step in (1, 7):
+        flows[np.arange(size), np.arange(step, size + step) % size] = random.uniform(1, 500, size)
+    for one in range(0, 40, 2):
+        generation[one : one + 2], flows[one, one + 1], flows[one + 1, one] = 1, 1000, 1000
+    cells = [("generation", str(area), ["Gas", "Solar"][int(is_solar[area])], mw) for area, mw in enumerate(generation)]
+    cells += [("crossborder_flows", str(one), str(other), flows[one, other]) for one, other in np.argwhere(flows)]
+    schema = "ts timestamp_ntz, dataset string, area string, column_label string, cell_value double"
+    traced = renewable_shares(small_frame(spark, [(hour, *cell) for cell in cells], schema))
+    imports = flows.sum(axis=0)
+    shares = np.linalg.solve(np.diag(generation + imports) - flows.T, generation * is_solar)
+    assert_same_rows(rows_of(traced.drop("ts")), zip(map(str, range(size)), generation, imports, shares))
 
 
 def test_mean_outputs_are_exact_where_knots_crowd_and_speeds_hit_them(spark, chance):
@@ -167,3 +184,25 @@ def test_a_concave_hull_follows_a_bay(spark):
 
     assert area(convex_hulls(points)) == area(concave_hulls(points, 1)) == 100
     assert 52 <= area(concave_hulls(points, 0.5)) < 62
+
+
+def test_concave_hulls_are_those_of_all_points(spark):
+    random = np.random.default_rng(6)
+    lattice = np.mgrid[:121, :121].reshape(2, -1).T
+    angles = np.linspace(0, math.tau, 5000, endpoint=False)
+    coast = (3 + np.sin(5 * angles) + random.uniform(0, 0.05, 5000)) * np.array([np.cos(angles), np.sin(angles)])
+    clouds = {
+        "inlet": lattice[(abs(lattice[:, 0] - 60) >= 2) | (lattice[:, 1] <= 20)] / 10,
+        "lattice": lattice / 10,
+        "coast": coast.T,
+        "towns": random.normal(size=(6000, 2)) / 20 + random.uniform(0, 9, (12, 2)).repeat(500, axis=0),
+    }
+    rows = [(name, x, y) for name, cloud in clouds.items() for x, y in cloud.tolist()]
+    rings = dict(rows_of(concave_hulls(small_frame(spark, rows, "name string, x double, y double"), 0.5)))
+    areas = {name: places.area_and_centroid({"type": "Polygon", "coordinates": [rings[name]]})[0] for name in rings}
+    assert areas["lattice"] == 144 and areas["inlet"] == pytest.approx(140, abs=0.05)
+    for name in ("coast", "towns"):
+        units = np.rint(clouds[name] / hulls.RESOLUTION).astype(int)
+        shortest = min(np.hypot(*(units[index + 1 :] - point).T).min() for index, point in enumerate(units[:-1]))
+        ring, limit = hulls._eroded(units, shortest, 0.5)
+        assert rings[name] == hulls._closed_ring(ring) and len(hulls._exposed(units, limit / 2)) < len(units) / 2

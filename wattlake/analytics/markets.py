@@ -9,9 +9,11 @@ from wattlake.datasets.power import current_cells
 from wattlake.datasets.reserve import bid_lines
 from wattlake.functions.times import day_of
 from wattlake.functions.units import MINUTES_PER_DAY
+from wattlake.operators.keys import collect_few
 from wattlake.operators.ordered import Series, with_running_totals
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing, usable
+from wattlake.warehouse.wide import MAX_COLUMNS
 
 # The price steps of a tendered product, added up in chunks of ten euros.
 MERIT_ORDER = Series(["table_name", "date_from", "product"], "price_eur_mwh", chunk_size=10)
@@ -71,7 +73,9 @@ def bid_delivered_days(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def bid_delivered_days_wide(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The same counts as one row with a column per number of days, as pie charts take them."""
-    return bid_delivered_days(spark, landing_dir).groupBy().pivot("days").sum("n_bids")
+    counts = materialize(bid_delivered_days(spark, landing_dir))
+    days = [row.days for row in collect_few(counts.orderBy("days"), MAX_COLUMNS, "columns")]
+    return counts.groupBy().pivot("days", days).sum("n_bids")
 
 
 def reserve_merit_order(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -52,22 +52,35 @@ def _totals_at(knots: DataFrame, counts: DataFrame) -> DataFrame:
     return materialize(with_running_totals(materialize(axis), BY_SPEED, "hours", "speeds").where("is_knot"))
 
 
+def _pieces(curves: DataFrame) -> DataFrame:
+    """Each known point with the ``slope`` that leads to it from the ``lower`` speed. A first point leads to itself."""
+    along_curve = Window.partitionBy("turbine_id").orderBy("speed")
+    lower = F.lag("speed").over(along_curve)
+    slope = F.try_divide(F.col("kw") - F.lag("kw").over(along_curve), F.col("speed") - lower)
+    pieces = _known_points(curves).withColumns({"lower": lower, "slope": F.coalesce(slope, F.lit(0.0))})
+    return pieces.where("lower is distinct from speed").withColumn("lower", F.coalesce("lower", "speed"))
+
+
+def _winds_between(spans: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per country and distinct pair of ``lower`` and ``speed``, the number and the sum of the speeds on it."""
+    below = totals.selectExpr("country", "speed as lower", "struct(hours_so_far, speeds_so_far) as below")
+
+    def on_span(name: str) -> Column:
+        rise = F.col(f"{name}_so_far") - F.col(f"below.{name}_so_far")
+        return F.when(F.col("lower") == F.col("speed"), F.col(name)).otherwise(rise).alias(name)
+
+    both = spans.join(totals, "speed").join(below, ["country", "lower"])
+    return materialize(both.select("country", "lower", "speed", "hours_overall", on_span("hours"), on_span("speeds")))
+
+
 def mean_outputs(curves: DataFrame, winds: DataFrame) -> DataFrame:
     """The exact mean power of every turbine over the ``speed`` rows of every ``country``."""
-    points = materialize(_known_points(curves))
-    knots = points.select("speed").distinct()
-    totals = _totals_at(knots, _speed_counts(winds, knots))
-    along_curve = Window.partitionBy("country", "turbine_id").orderBy("speed")
-
-    def rise(name: str) -> Column:
-        return F.col(name) - F.lag(name).over(along_curve)
-
-    hours, slope = rise("hours_so_far"), F.try_divide(rise("kw"), rise("speed"))
-    piece = hours * F.col("kw") - slope * (hours * F.col("speed") - rise("speeds_so_far"))
-    # No piece leads to a curve's first point, so only the hours at exactly its speed count there.
-    kwh = F.when(hours.isNull(), F.col("hours") * F.col("kw")).when(hours > 0, piece)
-    return points.join(totals, "speed").withColumn("kwh", kwh).groupBy("country", "turbine_id").agg(
-        F.max("hours_overall").alias("n_hours"), (F.sum("kwh") / F.max("hours_overall")).alias("mean_kw")
+    pieces = materialize(_pieces(curves))
+    knots, span = pieces.select("speed").distinct(), ["lower", "speed"]
+    blowing = _winds_between(pieces.select(*span).distinct(), _totals_at(knots, _speed_counts(winds, knots)))
+    kwh = F.expr("if(hours > 0, hours * kw - slope * (hours * speed - speeds), 0)")
+    return pieces.join(blowing, span).groupBy("country", "turbine_id").agg(
+        F.max("hours_overall").alias("n_hours"), (F.sum(kwh) / F.max("hours_overall")).alias("mean_kw")
     )
 
 
