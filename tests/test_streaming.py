@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, rows_of, write_landing
 from wattlake.__main__ import STREAMS
 from wattlake.files import Folder
 from wattlake.sources.landing import Landing
+from wattlake.streaming.gas import GAUGE, update_gauge
 from wattlake.streaming.sink import work_off
 from wattlake.warehouse.store import Dataset
 
@@ -20,6 +21,16 @@ def stored_rows(spark, path):
     return rows_of(dataset.read(table))
 
 
+def test_a_batch_rewrites_only_the_gauges_of_its_countries(spark, tmp_path):
+    versions = []
+    for operators in (["DE-1", "FR-1"], ["FR-2"]):
+        rows = [awkward_landing.gas_row("2024-01-01", 1.0, "2024-01-02", operator=name) for name in operators]
+        landing = Landing(spark, write_landing(tmp_path / "landing", gas_flows=rows))
+        work_off(update_gauge(landing.stream("gas_flows"), str(tmp_path / "gauge")))
+        versions.append(Dataset.open(spark, tmp_path / "gauge"))
+    assert versions[1].since(versions[0]).members(GAUGE) == ["gauge_fr"] and versions[1].read(GAUGE).count() == 3
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_a_crash_equal_one_batch(spark, tmp_path, monkeypatch, name):
     table, writer = STREAMS[name]

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattlake.datasets.gas import INDICATOR_TABLES, SERIES, indicator_table
 from wattlake.functions.times import day_of
-from wattlake.session import materialize, scratch_folder
+from wattlake.session import scratch_folder
 from wattlake.sources.landing import Landing
 from wattlake.streaming.sink import into_dataset, work_off
 from wattlake.warehouse.store import Dataset, Table, Transaction
 
 ARRIVALS = Table("arrivals", time="periodfrom", lookup=("operatorkey", "pointkey"), routed=True)
-GAUGE = Table("gauge", key=SERIES)
+GAUGE = Table("gauge", key=SERIES, routed=True)
 
 
 def append_arrivals(flows: DataFrame, path: str) -> DataStreamWriter:
@@ -22,8 +22,9 @@ def append_arrivals(flows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def _set_gauge(transaction: Transaction, changed: DataFrame) -> None:
-    # The upsert looks at the batch twice, but the stateful aggregate behind it should run once.
-    transaction.upsert(GAUGE, materialize(changed))
+    """The gauge has a table per country of the operators, so a batch rewrites only those of its own countries."""
+    country = F.lower(F.substring("operatorkey", 1, 2))
+    transaction.upsert(GAUGE, changed.withColumn("table_name", F.concat(F.lit("gauge_"), country)))
 
 
 def update_gauge(flows: DataFrame, path: str) -> DataStreamWriter:
@@ -46,4 +47,4 @@ def stream_gas_latest_value(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The gauge after streaming all landed gas rows: the last known value of every series."""
     path = scratch_folder(spark, "dataset")
     work_off(update_gauge(Landing(spark, landing_dir).stream("gas_flows"), path))
-    return Dataset.open(spark, path).read(GAUGE)
+    return Dataset.open(spark, path).read(GAUGE).drop("table_name")
