@@ -1,5 +1,6 @@
 """Listing folders and handling small text files on whatever file system Spark is set up for."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ class Folder:
     """A folder on the local disk, HDFS or an object store. ``path`` is its absolute address."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_type(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,7 +26,11 @@ class Folder:
         """The sorted entry names of the folder or of a subfolder; none if that does not exist."""
         if not self.exists(below):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(below)))
+        # Joined in the JVM, any number of entries reach Python in one call.
+        entries = self._system.listStatus(self._locate(below))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
@@ -34,12 +40,27 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        """Make a new file appear whole or not at all, and fail if it exists.
+
+        Of two writers at the same moment only one succeeds on HDFS and on disks that have hard
+        links. Object stores make no such promise.
+        """
         draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._locate(name)):
+        if self.path.startswith("file:") and _linked(draft.toUri().getPath(), self._locate(name).toUri().getPath()):
+            self._system.delete(draft, False)
+        elif self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+
+def _linked(existing: str, new: str) -> bool:
+    """Try to give a local file a second name. Unlike a rename, this never replaces another file."""
+    try:
+        os.link(existing, new)
+    except OSError:
+        return False
+    return True
