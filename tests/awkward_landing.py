@@ -3,7 +3,9 @@
 Everything here, including the error pages and the cut-off and damaged files, is made up for the tests.
 """
 
+import bz2
 import json
+import struct
 from datetime import date, timedelta
 from itertools import pairwise
 
@@ -515,8 +517,76 @@ def page_answers():
     ]
 
 
+def grib_message(
+    parameter, bitmap=b"", scanning=0, south_pole=b"", packing=0, level=(1, 0), step=7, west=-500, unit=-1
+):
+    """Six values on 51..50 north by three meridians: (-118.625 + n * 2 ** unit) / 10 for n = 0..5, in 12 bits each.
+
+    They hold ``step`` hours after 2000-12-31 18:00. The meridians start at ``west`` thousandths of a degree.
+    """
+
+    def section(content):
+        return (len(content) + 3).to_bytes(3) + content
+
+    def signed(number, length):
+        return (abs(number) + (number < 0) * 2 ** (8 * length - 1)).to_bytes(length)
+
+    product = bytes([128, 98, 0, 255, 0xC0 if bitmap else 0x80, parameter]) + struct.pack(">BH", *level)
+    product += bytes([100, 12, 31, 18, 0, 1, 0, step, 4, 0, 0, 0, 20, 0, 0, 1])
+    corners = signed(51_000, 3) + signed(west, 3) + b"\x80" + signed(50_000, 3) + signed(west + 1000, 3)
+    grid = struct.pack(">BBBHH", 0, 255, 10 if south_pole else 0, 3, 2) + corners
+    grid += struct.pack(">HHB4x", 500, 1000, scanning)
+    data = bytes([packing]) + signed(unit, 2) + bytes.fromhex("c276a000 0c 000001 002003 004005")
+    body = section(product) + section(grid + south_pole) + (bitmap and section(bytes(3) + bitmap)) + section(data)
+    return b"GRIB" + (len(body) + 12).to_bytes(3) + b"\x01" + body + b"7777"
+
+
+def grib_hour(step, unit, bitmap=b""):
+    """The five main variables and an unlisted one, at places inside, outside and on the border of regions."""
+    parameters = (165, 166, 167, 176, 228, 134)
+    return b"".join(grib_message(number, bitmap, step=step, west=9000, unit=unit) for number in parameters)
+
+
+def grib_files():
+    return [
+        ("grib_bundle", "bundle/a.zip", zipped({"data.grib": grib_hour(6, 0) + grib_hour(7, 1), "x": grib_hour(9, 9)})),
+        ("grib_bundle", "bundle/b.zip", grib_hour(7, 2, bitmap=bytes([0b10111100, 0])) + 2 * grib_hour(80, 3)),
+        ("grib_bundle", "bundle/failed.zip", grib_hour(8, 4)),
+        ("grib_bundle", "bundle/failed.zip", ERROR_PAGE.encode()),
+        ("grib_series", "t/a.grb.bz2", bz2.compress(grib_message(167, level=(105, 2), west=9000))),
+        ("grib_series", "t/cut.grb.bz2", bz2.compress(grib_hour(9, 0))[:-9]),
+        ("grib_series", "t/empty.grb.bz2", b""),
+    ]
+
+
+def master_data():
+    places = {"B": (50.4, 8.4), "no meter": (48.5, 6.5), "swapped": (8.4, 50.4), "nowhere": (None, 8.0), "DE": (51, 9)}
+    zones = {"DE": None, "FR": "America/New_York", "no series": "UTC"}
+    return [
+        *(("building", code, "1", *place, "", None, "01234", "Town", *[None] * 3) for code, place in places.items()),
+        *(("area", code, *[None] * 7, f"10Y{code}", code.lower(), zone) for code, zone in zones.items()),
+    ]
+
+
+def unit_capacities():
+    first, later = at("2024-05-01"), at("2024-05-02")
+    return [
+        ("DE", 2023, "dropped", "A", "Gas", 110.0, 5.0, first),
+        ("DE", 2023, "revised", "B", "Gas", 110.0, 5.0, first),
+        *2 * [("DE", 2023, "revised", None, None, None, None, later)],
+        ("DE", 2024, "dropped", "A", "Gas", 110.0, 5.0, first),
+        ("FR", 2023, "revised", "C", "Solar", 20.0, 1.0, first),
+    ]
+
+
+def parking_counts():
+    counts = [("09:00", 4), ("09:00", 4), ("09:59", -1), ("10:00", None)]
+    return [("aachen-a", at(f"2024-03-31 {clock}"), free) for clock, free in counts] + [("bonn-b", None, 1)]
+
+
 def awkward_tables():
     builders = (gas_flows, meter_readings, weather_grid, power_series, auctions, auction_bids, registry_updates)
+    builders += (grib_files, master_data, unit_capacities, parking_counts)
     return {
         **{build.__name__: build() for build in (*builders, market_rates, area_shapes, binary_files)},
         "text_files": tender_sheets() + market_files() + other_text_files(),

@@ -206,6 +206,17 @@ def _meter_answers(tables):
             yield building, first_day, medium, {at: (used[at], outside[at]) for at in used if at in outside}
 
 
+def consumption_series(tables):
+    """The first known value of each building, medium and time."""
+    documents = tables.documents("building_meter")
+    values = (
+        ((building, medium, at), value)
+        for first_day, medium, building in sorted(key.split("/")[::-1] for key in documents)
+        for at, value in firsts(documents[f"{building}/{medium}/{first_day}"]["result"]["series"][0]["data"]).items()
+    )
+    return firsts((key, value) for key, value in values if value is not None).items()
+
+
 def building_meter_ingest(tables):
     answers = _meter_answers(tables)
     periods = grouped(((building, start), (medium, samples)) for building, start, medium, samples in answers)

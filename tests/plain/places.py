@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tests.plain.answers import known_points
+from tests.plain.answers import consumption_series, known_points
 from tests.plain.archives import register_shards
 from tests.plain.reading import firsts, grouped, known, mean, number, times, total, whole_documents
 from tests.plain.sheets import charger_register_load
@@ -72,7 +72,7 @@ def _holding(tables, y, x):
     return [shape for shape in near if side_of(rings(shape["geometry"]), x, y) == "inside"]
 
 
-def _codes(tables, place, layer="nuts", **wanted):
+def region_codes(tables, place, layer="nuts", **wanted):
     return known(shape["area_code"] for shape in _where(_holding(tables, *place), layer=layer, **wanted))
 
 
@@ -164,7 +164,7 @@ def weather_region_means(tables):
         radiation = max(row["ssr"] - previous.get(place, row["ssr"]), 0) if hour.hour else 0
         previous[place] = row["ssr"]
         figures = (*place, row["t2m"], radiation, row["u10"], row["v10"], math.hypot(row["u10"], row["v10"]), row["tp"])
-        values += [((hour, region), figures) for region in set(_codes(tables, place))]
+        values += [((hour, region), figures) for region in set(region_codes(tables, place))]
     return [(*key, len(rows), *map(mean, zip(*rows))) for key, rows in grouped(values).items()]
 
 
@@ -172,7 +172,7 @@ def weather_first_region_means(tables):
     groups = grouped(
         ((hour, region, region[:2]), [row[name] for name in VARIABLES])
         for place, hour, row in _grid(tables)
-        for region in _codes(tables, place)[:1]
+        for region in region_codes(tables, place)[:1]
     )
     return [(*key, *map(mean, zip(*rows))) for key, rows in groups.items()]
 
@@ -181,7 +181,7 @@ def grid_postcode_map(tables):
     for place in {place for place, _, _ in _grid(tables)}:
         layers = {shape["layer"] for shape in _holding(tables, *place)}
         seas = [code for sea, code in (("baltic", "100001"), ("nordic", "100000")) if sea in layers]
-        code = [*seas, *_codes(tables, place, "postcode"), "0"][0]
+        code = [*seas, *region_codes(tables, place, "postcode"), "0"][0]
         yield *place, code, code[:3]
 
 
@@ -196,7 +196,7 @@ def gas_entry_rate_and_temperature(tables):
         if (row["indicator_name"], row["directionkey"], row["operatorkey"][:2]) == ("Physical Flow", "entry", "DE")
         and row["flow_value"] is not None
     )
-    german = ((hour, row["t2m"]) for place, hour, row in _grid(tables, *VARIABLES) if "DE" in _codes(tables, place))
+    german = ((hour, row["t2m"]) for place, hour, row in _grid(tables, *VARIABLES) if "DE" in region_codes(tables, place))
     temperatures = grouped((bucket(hour), mean(values) - 273.15) for hour, values in grouped(german).items())
     return [(start, total(flows[start]), mean(temperatures[start])) for start in {*flows, *temperatures}]
 
@@ -205,7 +205,7 @@ def country_wind_yield(tables):
     speeds = grouped(
         (country, math.sqrt(row["u10"] ** 2 + row["v10"] ** 2))
         for place, _, row in _grid(tables, "u10", "v10")
-        for country in set(_codes(tables, place, levl_code=0))
+        for country in set(region_codes(tables, place, levl_code=0))
     )
     for turbine, document in tables.documents("turbine_curve").items():
         points = known_points(document) or {0: 0}
@@ -279,9 +279,40 @@ def region_degree_days(tables):
     regions = grouped(
         ((code, date), round(mean(kelvins) - 273.15, 10))
         for (place, date), kelvins in days.items()
-        for code in set(_codes(tables, place))
+        for code in set(region_codes(tables, place))
     )
     for key, means in regions.items():
         heating = mean(18 - celsius if celsius <= 15 else 0 for celsius in means)
         cooling = mean(celsius - 21 if celsius >= 24 else 0 for celsius in means)
         yield *key, len(means), mean(means), heating, cooling
+
+
+def building_master_load(tables):
+    metered = grouped((building, (medium, at, value)) for (building, medium, at), value in consumption_series(tables))
+    for row in (row for row in tables.rows("master_data") if row["kind"] == "building"):
+        place, values = (row["lat"], row["lon"]), metered.get(row["code"], [])
+        districts = [] if None in place else _where(_holding(tables, *place), layer="nuts", levl_code=3)
+        own = [row[name] for name in ("code", "building_id", "lat", "lon", "beschreibung", "strasse", "plz", "stadt")]
+        sums = [total(value for kind, _, value in values if kind == medium) for medium in ("strom", "wasser", "waerme")]
+        yield *own, districts and districts[0]["area_code"] or "x", len({at for _, at, _ in values}), *sums
+
+
+def outlined_datasets(tables):
+    """The matched codes and the distinct points of each dataset that the registry outlines."""
+    headers = [name for _, header, _ in tables.sheets("capacity_factor") for name in known(header)]
+    codes = {
+        "national_capacity": {line.get("country") for _, line in tables.lines("national_capacity")} - {None},
+        "capacity_factor": {name.upper().split("_")[0] for name in headers},
+    }
+    units = [record for _, _, shard in register_shards(tables) for record in shard]
+    found = {
+        "unit_register": ((), {(number(unit.get("Laengengrad")), number(unit.get("Breitengrad"))) for unit in units}),
+        "buildings": ((), {(row["lon"], row["lat"]) for row in tables.rows("master_data")}),
+    }
+    for name, wanted in codes.items():
+        shapes = [shape for shape in _where(_shapes(tables), layer="nuts") if shape["area_code"] in wanted]
+        corners = {tuple(vertex) for shape in shapes for ring in rings(shape["geometry"]) for vertex in ring}
+        found[name] = {shape["area_code"] for shape in shapes}, corners
+    for name, (matched, points) in found.items():
+        if located := {point for point in points if None not in point}:
+            yield name, matched, located

@@ -15,8 +15,9 @@ import pyarrow.parquet as pq
 class Tables:
     """The tables of one landing folder as lists of dicts."""
 
-    def __init__(self, folder):
-        self.rows = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist())
+    def __init__(self, folder, filters=None):
+        self.folder = folder
+        self.rows = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet", filters=filters).to_pylist())
 
     def _current(self, log, serial, source, feed):
         rows = sorted((row for row in self.rows(log) if row["feed"] == feed), key=lambda row: row[serial])

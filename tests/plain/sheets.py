@@ -5,7 +5,21 @@ from datetime import UTC, datetime, timedelta
 from itertools import groupby
 from zoneinfo import ZoneInfo
 
-from tests.plain.reading import day, firsts, german, grouped, integer, known, mean, number, records, time, total
+from tests.plain.reading import (
+    Tables,
+    day,
+    firsts,
+    german,
+    grouped,
+    has_failed,
+    integer,
+    known,
+    mean,
+    number,
+    records,
+    time,
+    total,
+)
 
 COUNTRIES = "GERMANY NETHERLANDS BELGIUM AUSTRIA SLOVENIA CZECH_REPUBLIC DENMARK FRANCE SWITZERLAND".split()
 CODES = dict(zip(COUNTRIES, "DE NL BE AT SI CZ DK FR CH".split()))
@@ -294,3 +308,16 @@ def reserve_missing_days(tables):
             if not is_there:
                 dates = list(dates)
                 yield table, dates[0], dates[-1], len(dates)
+
+
+def download_ledger_sync(tables):
+    limits, loaded = (datetime(2024, 5, 1, 12), datetime(2024, 5, 2, 6), datetime.max, datetime.max), {}
+    for run_no, limit in enumerate(limits, 1):
+        seen = Tables(tables.folder, [("fetched_at", "<", limit)])
+        for feed, job in (("market_data", market_data_ingest), ("exchange_trade", exchange_trade_ingest)):
+            files = [row for row in seen.latest("text_files", "feed file_path", "file_id") if row["feed"] == feed]
+            ids = {(feed, row["file_path"]): row["file_id"] for row in files}
+            n_new, n_replaced = len(ids.keys() - loaded), sum(loaded.get(path, new) < new for path, new in ids.items())
+            n_failed, values = sum(has_failed(row["payload"]) for row in files), [row[-1] for row in job(seen)]
+            yield run_no, feed, n_new, n_replaced, n_failed, len(values), total(values) or 0
+            loaded |= ids

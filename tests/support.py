@@ -22,7 +22,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-DOWNLOAD_LOGS = ("text_files", "binary_files", "api_responses")
+DOWNLOAD_LOGS = ("text_files", "binary_files", "grib_files", "api_responses")
 _serials = count(1)
 
 at = datetime.fromisoformat

@@ -7,12 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import at, rows_of, write_landing
 from wattlake.analytics.consumption import household_hourly_average
-from wattlake.analytics.gas import gas_firm_capacity_by_operator
+from wattlake.analytics.gas import gas_firm_capacity_by_operator, gas_operator_lookup
+from wattlake.analytics.parking import parking_free_average
+from wattlake.analytics.wind_yield import country_wind_yield
+from wattlake.datasets.gas import READINGS
+from wattlake.functions.times import DAY
+from wattlake.operators import keys
 from wattlake.operators.keys import latest
 from wattlake.operators.ordered import Series, with_neighbours
 from wattlake.session import materialize, scratch_folder, task_count
-from wattlake.sources.landing import read_tree
+from wattlake.sources.landing import Landing, read_tree
 from wattlake.warehouse.store import Dataset, Table, Transaction
 
 
@@ -45,6 +51,32 @@ def test_filters_and_columns_reach_the_scan(spark, landing_dirs, plan_of):
     assert "EqualTo(indicator_name,Firm Technical)" in plan and "itemremarks" not in plan
 
 
+def test_the_parking_parameters_reach_the_scan(spark, landing_dirs, plan_of):
+    asked = parking_free_average(spark, landing_dirs["awkward"], DAY, end=at("2024-03-31 09:59"), town="aachen")
+    assert rows_of(asked) == [("aachen-a", at("2024-03-31"), 4, 2)]
+    pushed = re.search(r"PushedFilters: (.*)", plan_of(asked))[1]
+    assert "StringStartsWith(parking_id,aachen)" in pushed and "LessThan(read_at,2024-03-31" in pushed
+
+
+def test_a_lookup_stores_only_its_own_days(spark, landing_dirs, tmp_path):
+    day = at("2024-03-25")
+    gas_operator_lookup(spark, landing_dirs["awkward"], start=day, end=day, target=str(tmp_path))
+    assert [part.period for part in Dataset.open(spark, tmp_path).parts(READINGS)] == ["2024-03-25"]
+
+
+@pytest.mark.parametrize("listed_values", [0, 10])
+def test_choosing_current_downloads_shuffles_no_payloads(spark, tmp_path, plan_of, monkeypatch, listed_values):
+    monkeypatch.setattr(keys, "MAX_LISTED_VALUES", listed_values)
+    downloads = [("feed", "a", "old"), ("feed", "b", "only"), ("feed", "a", "new"), ("other", "b", "foreign")]
+    current = Landing(spark, write_landing(tmp_path, text_files=downloads)).texts("feed")
+    assert "hashpartitioning" not in plan_of(current) and sorted(rows_of(current)) == [("a", "new"), ("b", "only")]
+
+
+def test_turbines_meet_countries_without_a_window(spark, landing_dirs, plan_of):
+    plan = plan_of(country_wind_yield(spark, landing_dirs["awkward"]))
+    assert "partial_sum" in plan and "Window" not in plan
+
+
 def test_a_filter_on_the_name_skips_files_without_opening_them(spark, tmp_path):
     for name in ("wanted.csv", "other.zip"):
         (tmp_path / name).write_text("content")

@@ -1,9 +1,11 @@
 """Every ready-made job against its DuckDB statement, its plain-Python version or what it guarantees."""
 
 import inspect
+import json
 import math
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import cache
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -13,17 +15,19 @@ import numpy as np
 import pytest
 
 import wattlake
-from tests.plain import answers, archives, places, series, sheets
+from tests.plain import answers, archives, grib, places, series, sheets
 from tests.plain.reading import Tables, firsts, grouped, mean, number
-from tests.support import assert_same_rows, at, rows_of
-from wattlake.jobs import ready_made_jobs
+from tests.support import assert_same_rows, at, rows_of, write_landing
+from wattlake.jobs import PACKAGES, ready_made_jobs
 from wattlake.sources.landing import SCHEMAS
 
 JOBS = ready_made_jobs()
-STATEMENTS = {path.stem: path for path in sorted(Path(wattlake.__file__).parent.glob("*/*.sql"))}
+LIBRARY = Path(wattlake.__file__).parent
+STATEMENTS = {path.stem: path for package in PACKAGES for path in sorted(LIBRARY.glob(f"{package}/*.sql"))}
+COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text())
 PLAIN = {
     name: function
-    for module in (answers, archives, places, series, sheets)
+    for module in (answers, archives, grib, places, series, sheets)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if name in JOBS
 }
@@ -46,10 +50,16 @@ def tables(folder):
 @pytest.fixture(scope="module")
 def result(request, spark, folder):
     """A job's rows by its name. The jobs that the selected tests name are started ahead, a few at a time."""
+
+    def checked_rows(name):
+        rows = JOBS[name](spark, folder)
+        assert ", ".join(map(" ".join, rows.dtypes)) == COLUMNS[name]
+        return rows_of(rows)
+
     with ThreadPoolExecutor(4) as pool:
-        started = cache(lambda name: pool.submit(lambda: rows_of(JOBS[name](spark, folder))))
+        started = cache(lambda name: pool.submit(checked_rows, name))
         for test in request.session.items:
-            for name in JOBS:
+            for name in COLUMNS:
                 if test.module is request.module and name in test.name:
                     started(name)
         yield lambda name: started(name).result()
@@ -85,9 +95,9 @@ def meter_values(tables):
     return [row for row in rows if None not in row[2:]]
 
 
-def test_bid_delivered_days_wide(result):
-    counts = [count for row in result("bid_delivered_days_wide") for count in row]
-    assert sorted(counts) == sorted(count for _, count in result("bid_delivered_days"))
+def test_bid_delivered_days_wide(spark, folder, result):
+    (row,) = JOBS["bid_delivered_days_wide"](spark, folder).collect()
+    assert row.asDict() == {json.dumps(days): count for days, count in result("bid_delivered_days")}
 
 
 def test_dataset_statistics_refresh(result, tables):
@@ -174,6 +184,17 @@ def test_household_load_forecast(result, tables):
         assert np.linalg.norm(forecast - actual) <= 0.8 * np.linalg.norm(baseline - actual)
 
 
+def test_a_forecast_does_not_see_the_values_that_it_predicts(spark, tmp_path):
+    def forecasts(later_kwh):
+        values = {step: 1 + step % 7 if step < 0 else later_kwh for step in range(-500, 100)}
+        rows = [("H", "Std", at("2013-01-01") + step * timedelta(minutes=30), str(kwh)) for step, kwh in values.items()]
+        folder = write_landing(tmp_path / str(later_kwh), meter_readings=rows)
+        return [(*row[:2], *row[3:]) for row in rows_of(JOBS["household_load_forecast"](spark, folder))]
+
+    assert len(low := forecasts(1)) == 100
+    assert_same_rows(forecasts(99), low)
+
+
 def test_appliance_state_detection(result, tables):
     lines = (row[:4] for row in sheets.appliance_load_ingest(tables) if None not in row[:4])
     samples = sorted(firsts(((house, time), main > 0) for house, time, _, main in lines).items())
@@ -185,6 +206,13 @@ def test_appliance_state_detection(result, tables):
         assert mean(actual == predicted for *_, actual, predicted in rows) >= 0.75
 
 
+def checked_ring(text, area, points):
+    ring = [tuple(map(float, pair.split())) for pair in re.fullmatch(r"POLYGON \(\((.*)\)\)", text)[1].split(",")]
+    assert ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 and set(ring) <= points
+    assert area == pytest.approx(places.area_and_centroid({"type": "Polygon", "coordinates": [ring]})[0])
+    return ring
+
+
 def checked_outlines(rows, tables):
     """Check counts and measures, and return each dataset's points with its ring, if it has one."""
     points = places.covered_points(tables)
@@ -194,9 +222,7 @@ def checked_outlines(rows, tables):
         if np.linalg.matrix_rank(spots - spots[0], tol=1e-9) < 2:
             assert (area, perimeter, text) == (0, 0, None)
             continue
-        ring = [tuple(map(float, pair.split())) for pair in re.fullmatch(r"POLYGON \(\((.*)\)\)", text)[1].split(",")]
-        assert ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 and set(ring) <= points[name]
-        assert area == pytest.approx(places.area_and_centroid({"type": "Polygon", "coordinates": [ring]})[0])
+        ring = checked_ring(text, area, points[name])
         assert perimeter == pytest.approx(sum(math.dist(a, b) for a, b in pairwise(ring)))
         yield spots, ring
 
@@ -210,16 +236,33 @@ def test_coverage_convex_hull(result, tables):
         assert all(turn(a, b, spots.T).min() > -1e-9 for a, b in pairwise(ring))
 
 
+def assert_simple_and_around(ring, spots):
+    inside, on_border = np.zeros(len(spots), bool), np.zeros(len(spots), bool)
+    for a, b in pairwise(ring):
+        side = turn(a, b, spots.T)
+        inside ^= ((a[1] > spots[:, 1]) != (b[1] > spots[:, 1])) & ((side > 0) == (b[1] > a[1]))
+        on_border |= (abs(side) < 1e-9) & (((spots - a) * (spots - b)).sum(axis=1) <= 0)
+    assert (inside | on_border).all()
+    for (a, b), (c, d) in combinations(pairwise(ring), 2):
+        assert turn(a, b, c) * turn(a, b, d) > -1e-18 or turn(c, d, a) * turn(c, d, b) > -1e-18
+
+
 def test_coverage_concave_hull(result, tables):
     convex_areas = {row[0]: row[2] for row in result("coverage_convex_hull")}
     rows = result("coverage_concave_hull")
     assert all(area <= convex_areas[name] + 1e-9 for name, _, area, *_ in rows)
     for spots, ring in checked_outlines(rows, tables):
-        inside, on_border = np.zeros(len(spots), bool), np.zeros(len(spots), bool)
-        for a, b in pairwise(ring):
-            side = turn(a, b, spots.T)
-            inside ^= ((a[1] > spots[:, 1]) != (b[1] > spots[:, 1])) & ((side > 0) == (b[1] > a[1]))
-            on_border |= (abs(side) < 1e-9) & (((spots - a) * (spots - b)).sum(axis=1) <= 0)
-        assert (inside | on_border).all()
-        for (a, b), (c, d) in combinations(pairwise(ring), 2):
-            assert turn(a, b, c) * turn(a, b, d) > -1e-18 or turn(c, d, a) * turn(c, d, b) > -1e-18
+        assert_simple_and_around(ring, spots)
+
+
+def test_registry_outline_refresh(result, tables):
+    rows = {name: figures for name, *figures in result("registry_outline_refresh")}
+    for name, codes, points in places.outlined_datasets(tables):
+        n_codes, n_points, area, text = rows.pop(name)
+        assert (n_codes, n_points) == (len(codes), len(points))
+        spots = np.array(list(points))
+        if np.linalg.matrix_rank(spots - spots[0], tol=1e-9) < 2:
+            assert (area, text) == (0, None)
+        else:
+            assert_simple_and_around(checked_ring(text, area, points), spots)
+    assert not rows

@@ -1,38 +1,79 @@
 """Continuous loads: landing data in steps stores the same as landing it at once."""
 
 import json
+import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_landing import area_shapes, gas_row, lines, market_rates, meter_answer, power_row, weather_row
-from tests.support import assert_same_rows, at, rows_of, write_landing
-from wattlake.datasets import auctions, buildings, commodities, gas, market, power, renewables, system_balance, weather
+from tests.awkward_landing import (
+    ERROR_PAGE,
+    area_shapes,
+    awkward_tables,
+    gas_row,
+    grib_hour,
+    lines,
+    meter_answer,
+    power_row,
+    register_shard,
+    weather_row,
+)
+from tests.support import assert_same_rows, at, rows_of, write_landing, zipped
+from wattlake.datasets import (
+    auctions,
+    buildings,
+    commodities,
+    exchange,
+    gas,
+    market,
+    power,
+    registers,
+    renewables,
+    reserve,
+    system_balance,
+    weather,
+    weather_files,
+)
 from wattlake.plans import backfill
+from wattlake.plans.ledgers import LEDGERS
 from wattlake.plans.loading import REJECTED, run
+from wattlake.plans.update import update
 from wattlake.session import in_parallel
 from wattlake.sources.landing import Landing
 from wattlake.warehouse import store
-from wattlake.warehouse.store import Dataset
+from wattlake.warehouse.catalog import Catalog
+from wattlake.warehouse.store import Dataset, datasets_in
 
 CONTINUOUS_JOBS = [
     auctions.load_auctions,
     buildings.load_meters,
     commodities.load_carbon,
+    commodities.load_coal,
     commodities.load_gas,
+    exchange.load_reports,
+    exchange.load_trades,
     gas.load_readings,
     gas.load_storage,
     market.load_market_data,
     power.load_area_series,
     power.load_border_flows,
     power.load_net_generation,
+    power.load_other_cells,
     power.load_plant_generation,
+    power.load_unit_capacities,
+    registers.load_units,
     renewables.load_solar_feedin,
+    reserve.load_bids,
+    reserve.load_demands,
     system_balance.load_balances,
     weather.load_first_region_means,
     weather.load_hourly_grid,
+    weather.load_raw_grid,
     weather.load_region_means,
+    weather_files.load_region_weather,
 ]
+REFETCHED_FEEDS = ("market_data", "exchange_report", "exchange_trade", "reserve_bid", "reserve_demand")
 
 
 def delivery(day, *names):
@@ -67,15 +108,77 @@ def delivery(day, *names):
     return tables
 
 
+def first_versions():
+    """Rows and files that :func:`corrections` later revises, completes, replaces or withdraws."""
+    saturday, may = ({"date": f"2024-{day}T00:00:00Z", "price": 1, "pscmi1_pln_per_t": 1} for day in ("01-06", "05-01"))
+    return {
+        "gas_flows": [gas_row("2024-01-01 06:00", 1.0, "2024-02-01"), gas_row("2024-01-02 06:00", 1.0, "2024-02-01")],
+        "power_series": [
+            power_row(dataset, "DE", label, time, 1.0)
+            for dataset, label in (("generation", "Solar"), ("load", "Solar"), ("crossborder_flows", "A"), ("new", "x"))
+            for time in ("2023-12-31 12:00", "2024-01-02 12:00")
+        ],
+        "weather_grid": [weather_row(f"2023-12-{day} 12:00", 50.2, 8.2, float(day)) for day in (10, 20)],
+        "market_rates": [("PLNEUR", date(2024, 1, 4), 0.2)],
+        "api_responses": [
+            ("gas_price", "b", json.dumps([{**saturday, "date": "2024-01-04T00:00:00Z"}, saturday])),
+            ("gas_price", "withdrawn", json.dumps([saturday])),
+            ("coal_price", "b", json.dumps([{**may, "date": "2024-01-01T00:00:00Z"}, may])),
+        ],
+        "text_files": [
+            (feed, f"{path}.{fate}", text)
+            for feed, path, text in awkward_tables()["text_files"]
+            for fate in ("kept", "changed", "longer", "failed")
+            if feed in REFETCHED_FEEDS
+        ],
+        "binary_files": [("unit_register", name, zipped({"A.xml": register_shard({"Id": name})})) for name in "12"],
+        "grib_files": [
+            ("grib_bundle", "covered", grib_hour(7, 1)),
+            ("grib_bundle", "failed", grib_hour(7, 2) + grib_hour(31, 2)),
+            ("grib_bundle", "kept", grib_hour(130, 5) + grib_hour(131, 6) + grib_hour(200, 7)),
+        ],
+        "unit_capacities": [row for row in awkward_tables()["unit_capacities"] if row[-1] == at("2024-05-01")],
+    }
+
+
+def corrections():
+    refetched = {
+        "changed": lambda text: text.replace("5", "6"),
+        "longer": lambda text: "\n".join([text, *text.splitlines()[-1:]]),
+        "failed": lambda text: ERROR_PAGE,
+    }
+    prices = [{"date": f"2024-01-0{day}T00:00:00Z", "price": 1} for day in (4, 6, 8)]
+    return {
+        "gas_flows": [gas_row("2024-01-01 06:00", 9.0, "2024-02-02"), gas_row("2024-01-02 06:00", 8.0, "2024-01-15")],
+        "power_series": [
+            power_row(dataset, area, label, "2023-12-31 12:00", 2.0, "2024-05-02")
+            for dataset in ("generation", "load", "crossborder_flows", "new")
+            for area, label in (("DE", "Solar"), ("DE", "Wind Onshore"), ("FR", "Solar"))
+        ],
+        "weather_grid": [weather_row(f"2023-12-{day} 12:00", lat, 8.2, 13.0) for day, lat in ((15, 50.2), (10, 50.3))],
+        "market_rates": [("PLNEUR", date(2024, 1, 8), 0.3), ("PLNEUR", date(2024, 5, 2), 0.4)],
+        "api_responses": [("gas_price", "b", json.dumps(prices)), ("gas_price", "withdrawn", "")],
+        "text_files": [
+            (feed, path, refetched[fate](text))
+            for feed, path, text in first_versions()["text_files"]
+            if (fate := path.rpartition(".")[2]) in refetched
+        ],
+        "binary_files": [("unit_register", "2", zipped({"A.xml": register_shard({"Id": "1", "Ort": "Bonn"})}))],
+        "grib_files": [("grib_bundle", "failed", b""), ("grib_series", "late", grib_hour(6, 0))],
+        "unit_capacities": [row for row in awkward_tables()["unit_capacities"] if row[-1] > at("2024-05-01")],
+    }
+
+
 @pytest.fixture(scope="module")
 def stepwise_and_at_once(spark, tmp_path_factory):
-    folder = write_landing(tmp_path_factory.mktemp("landing"), area_shapes=area_shapes(), market_rates=market_rates())
+    folder = write_landing(tmp_path_factory.mktemp("landing"), area_shapes=area_shapes(), **first_versions())
     landing = Landing(spark, write_landing(folder, **delivery(2, "A")))
     firsts = in_parallel(spark, lambda job: run(landing, Dataset.scratch(spark), job), CONTINUOUS_JOBS)
     # The second delivery repeats the first, adds a latecomer to its day, and brings a new day.
     # Bids have no key, so a repeated one would be a further bid; only the latecomer's land.
     write_landing(folder, **delivery(2, "A", "B") | {"auction_bids": delivery(2, "B")["auction_bids"]})
     write_landing(folder, **delivery(4, "A", "B"))
+    write_landing(folder, **corrections())
 
     def both(job):
         return run(landing, firsts[CONTINUOUS_JOBS.index(job)], job), run(landing, Dataset.scratch(spark), job)
@@ -86,13 +189,53 @@ def stepwise_and_at_once(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", CONTINUOUS_JOBS, ids=lambda job: job.__name__)
 def test_loading_in_steps_equals_loading_at_once(stepwise_and_at_once, job):
     stepwise, at_once = stepwise_and_at_once[job]
-    for table in at_once.tables.values():
-        expected = at_once.read(table)
-        assert table == REJECTED or not expected.isEmpty()
-        assert_same_rows(rows_of(stepwise.read(table).select(*expected.columns)), rows_of(expected))
+    for table in set(at_once.tables.values()) - set(LEDGERS):
+        expected = rows_of(at_once.read(table))
+        stored = rows_of(stepwise.read(table).select(*(f"`{name}`" for name in at_once.read(table).columns)))
+        if table == REJECTED:
+            # Earlier versions of a file have left their own reports.
+            assert len(set(stored)) == len(stored) and set(stored) >= set(expected)
+        else:
+            assert expected
+            assert_same_rows(stored, expected)
 
 
-def test_each_gas_indicator_resumes_from_its_own_day_and_takes_new_columns(spark, tmp_path):
+def test_withdrawn_files_are_reported(stepwise_and_at_once):
+    stepwise, _ = stepwise_and_at_once[market.load_market_data]
+    paths = {row.source for row in stepwise.read(REJECTED).where("reason = 'rows withdrawn'").collect()}
+    failed = {path for feed, path, text in corrections()["text_files"] if (feed, text) == ("market_data", ERROR_PAGE)}
+    assert failed and failed <= paths and not any(path.endswith("kept") for path in paths)
+
+
+def test_a_new_day_reads_no_older_period_and_a_run_without_news_writes_nothing(spark, tmp_path, monkeypatch):
+    jobs = [
+        buildings.load_meters,
+        gas.load_readings,
+        gas.load_revisions,
+        market.load_market_data,
+        registers.load_units,
+        renewables.load_solar_feedin,
+        weather.load_hourly_grid,
+    ]
+    write_landing(tmp_path, binary_files=first_versions()["binary_files"])
+    landing = Landing(spark, write_landing(tmp_path, **delivery(2, "A")))
+
+    def updated(datasets):
+        return in_parallel(spark, lambda pair: run(landing, *pair), zip(datasets, jobs))
+
+    firsts = updated(Dataset.scratch(spark) for _ in jobs)
+    write_landing(tmp_path, **delivery(4, "A"))
+    scans, scan = [], Dataset.scan
+    monkeypatch.setattr(Dataset, "scan", lambda *arguments: scans.append(rows := scan(*arguments)) or rows)
+    seconds = updated(firsts)
+    files = [name for rows in scans for name in rows.inputFiles()]
+    old_tables = {re.search(r"stored_table=(\w+)", name)[1] for name in files if "load_id=v00000001" in name}
+    assert old_tables == {table.name for table in (*LEDGERS, REJECTED)}
+    assert [job for job, first, second in zip(jobs, firsts, seconds) if first == second] == [registers.load_units]
+    assert updated(seconds) == seconds
+
+
+def test_gas_readings_are_loaded_however_late_and_may_bring_new_columns(spark, tmp_path):
     first = [
         gas_row("2024-01-05 12:00", 1.0, "2024-02-01"),
         gas_row("2024-01-02 12:00", 2.0, "2024-02-01", "Allocation"),
@@ -107,7 +250,7 @@ def test_each_gas_indicator_resumes_from_its_own_day_and_takes_new_columns(spark
     with_unit = Landing(spark, write_landing(tmp_path / "later", gas_flows=later)).table("gas_flows")
     with_unit.withColumn("unit", F.lit("kWh")).write.mode("append").parquet(landing.location("gas_flows"))
     stored = run(landing, dataset, gas.load_readings).read(gas.READINGS).select("flow_value", "unit")
-    assert_same_rows(rows_of(stored), [(1, None), (2, None), (4, "kWh"), (5, "kWh")])
+    assert_same_rows(rows_of(stored), [(1, None), (2, None), (3, "kWh"), (4, "kWh"), (5, "kWh")])
 
 
 def test_the_stored_place_map_is_reused(spark, tmp_path):
@@ -166,3 +309,29 @@ def test_a_stopped_backfill_ends_with_every_cell_once(spark, tmp_path, stopped):
     stopped(lambda: extend("2024-01-01", "2024-06-01"))
     stored = extend("2024-01-01", "2024-06-01").read(backfill.POWER_CELLS).orderBy("ts")
     assert [row.direction for row in stored.collect()] == ["backfill"] * 2 + ["initial"] + ["forward"] * 2
+
+
+def test_an_update_extends_the_series_backwards_and_survives_a_stop(spark, tmp_path, stopped):
+    months = [f"2024-{month:02}-01 12:00" for month in range(1, 6)]
+    folder = write_landing(
+        tmp_path / "landing",
+        gas_flows=[gas_row(time, 1.0, "2024-06-01") for time in months],
+        power_series=[power_row("generation", "DE", "Solar", time, 1.0) for time in months],
+        weather_grid=[weather_row(time, 50.1, 8.3, 10.0 * number) for number, time in enumerate(months)],
+    )
+    jobs = {"gas": [gas.load_readings], "power": [power.load_net_generation], "weather": [weather.load_hourly_grid]}
+    tables = {"gas": gas.READINGS, "power": power.NET_GENERATION, "weather": weather.HOURLY_GRID}
+
+    def extend(begin):
+        times = {"begin": at(begin), "end": at("2024-05-01 12:00")}
+        update(Landing(spark, folder), tmp_path / "store", catalog=Catalog.scratch(spark), datasets=jobs, **times)
+        return datasets_in(spark, tmp_path / "store")
+
+    first = extend("2024-03-01")
+    stopped(lambda: extend("2024-01-01"))
+    second = extend("2024-01-01")
+    for name, table in tables.items():
+        assert_same_rows(rows_of(second[name].read(table).select(table.time)), [(at(time),) for time in months[:4]])
+        written = sorted(part.period[5:7] for part in second[name].since(first[name]).parts(table))
+        assert written == (["01", "02", "03"] if name == "weather" else ["01", "02"])
+    assert sorted(row.ghi for row in second["weather"].read(weather.HOURLY_GRID).collect()) == [0, 10, 10, 10]

@@ -5,21 +5,21 @@ import csv
 import gzip
 import io
 import sqlite3
-import struct
+import zlib
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.awkward_landing import awkward_tables, register_shard
+from tests.awkward_landing import awkward_tables, grib_message, register_shard
 from tests.support import assert_same_rows, at, rows_of, write_landing, zipped
-from wattlake.datasets import weather
 from wattlake.datasets.exchange import exchange_report_routing
 from wattlake.datasets.statistics import heat_profile_load
+from wattlake.datasets.weather_files import weather_grib_decode
 from wattlake.functions.numbers import number
 from wattlake.jobs import ready_made_jobs
-from wattlake.plans.loading import REJECTED, run
+from wattlake.plans.loading import REJECTED
 from wattlake.session import small_frame
 from wattlake.sources import archives, grib
 from wattlake.sources.delimited import Dialect, Field, melt_cells, read_records
@@ -149,6 +149,14 @@ def test_xml_records_survive_being_read_in_tiny_blocks(spark, monkeypatch):
     assert rows_of(blocks.select(F.inline("records"))) == expected
 
 
+def test_damage_in_the_last_member_withdraws_the_blocks_before_it(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 10)
+    whole = zipped({"a.csv": "line\n" * 20, "b.csv": "more\n" * 20})
+    checksum = zlib.crc32(b"more\n" * 20).to_bytes(4, "little")
+    blocks = archives.read_text_members(binaries(spark, damaged=whole.replace(checksum, bytes(4))))
+    assert rows_of(blocks.select("source", "payload", "rejected")) == [("damaged", None, "unreadable archive")]
+
+
 def test_damaged_archives_and_members_are_rejected_whole(spark):
     shard = register_shard({"Id": "1"}, {"Id": "2", "Name": ""})
     whole = zipped({"A.xml": shard[2:], "B.xml": shard[:-20]})
@@ -164,39 +172,16 @@ def test_damaged_archives_and_members_are_rejected_whole(spark):
     )
 
 
-def grib_message(parameter, bitmap=b"", scanning=0, south_pole=b"", packing=0):
-    """Six values on 51..50 north by 0.5 west..0.5 east: (-118.625 + n / 2) / 10 for n = 0..5, in 12 bits each."""
-
-    def section(content):
-        return (len(content) + 3).to_bytes(3) + content
-
-    flags = 0xC0 if bitmap else 0x80
-    product = bytes([128, 98, 0, 255, flags, parameter, 1, 0, 0, 100, 12, 31, 18, 0, 1, 0, 7, 4, 0, 0, 0, 20, 0, 0, 1])
-    corners = bytes.fromhex("00c738 8001f4 80 00c350 0001f4 01f4 03e8")
-    grid = struct.pack(">BBBHH", 0, 255, 10 if south_pole else 0, 3, 2) + corners + bytes([scanning, 0, 0, 0, 0])
-    data = bytes([packing]) + bytes.fromhex("8001 c276a000 0c 000001 002003 004005")
-    body = section(product) + section(grid + south_pole) + (bitmap and section(bytes(3) + bitmap)) + section(data)
-    return b"GRIB" + (len(body) + 12).to_bytes(3) + b"\x01" + body + b"7777"
-
-
 @pytest.mark.parametrize("pack", [bytes, bz2.compress, gzip.compress, lambda content: zipped({"data.grib": content})])
-def test_grib_variables_are_decoded_and_aligned(spark, pack):
-    content = grib_message(167) + bytes(7) + grib_message(176, bitmap=bytes([0b01000100, 0]))
-    rows = grib.grid_rows(grib.read_fields(binaries(spark, a=pack(content))), ["t2m", "ssr"])
+def test_grib_keeps_unlisted_variables_and_levels_apart(spark, tmp_path, pack):
+    content = grib_message(165) + bytes(7) + grib_message(165, level=(105, 100)) + grib_message(134)
+    content += grib_message(176, bitmap=bytes([0b01000100, 0]))
+    rows = weather_grib_decode(spark, write_landing(tmp_path, grib_files=[("grib_bundle", "a", pack(content))]))
     values = [(-118.625 + number / 2) / 10 for number in range(6)]
     places = [(latitude, longitude) for latitude in (51, 50) for longitude in (-0.5, 0, 0.5)]
-    masked = [None, values[0], None, None, None, values[1]]
-    expected = [(at("2001-01-01 01:00"), *place, *pair) for place, *pair in zip(places, values, masked)]
-    assert_same_rows(rows_of(rows), expected)
-
-
-def test_grib_files_of_single_variables_add_up_over_several_loads(spark, tmp_path):
-    dataset = Dataset.scratch(spark)
-    for parameter in (167, 176):
-        write_landing(tmp_path, binary_files=[("weather_grib", f"{parameter}.grb", grib_message(parameter))])
-        dataset = run(Landing(spark, tmp_path), dataset, weather.load_grib)
-    assert dataset.read(weather.DECODED_GRID).selectExpr("count(*)", "count_if(t2m = ssr)").first() == (6, 6)
-    assert not run(Landing(spark, tmp_path), dataset, weather.load_grib).since(dataset).has_rows(weather.DECODED_GRID)
+    filled = {"u10": places, "128.165.105.100": places, "128.134.1.0": places, "ssr": [places[1], places[5]]}
+    cells = [(*place, name, value) for name, own in filled.items() for place, value in zip(own, values)]
+    assert_same_rows(rows_of(rows), [("grib_bundle", at("2001-01-01 01:00"), *cell) for cell in cells])
 
 
 def test_grib_scanning_order_rotation_and_damage(spark):

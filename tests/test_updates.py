@@ -39,7 +39,7 @@ def store(spark, landing_dirs, tmp_path_factory):
 def test_every_dataset_gets_a_namespace(store):
     assert store.catalog.datasets() == sorted(DATASETS)
     assert all(written == total for written, total in store.first_report.values())
-    assert [name for name, (_, total) in store.first_report.items() if not total] == ["weather_grib"]
+    assert all(total for _, total in store.first_report.values())
 
 
 def test_the_catalog_lists_every_table_with_its_layout(store):
@@ -55,7 +55,9 @@ def test_the_catalog_lists_every_table_with_its_layout(store):
 
 def test_every_dataset_with_places_gets_an_outline_in_degrees(store):
     areas = {row.dataset: row.hull_area for row in stored_coverage(store.catalog).collect()}
-    assert set(areas) == {"charging", "heat_density", "plants", "postcodes", "regions", "weather", "weather_hourly"}
+    located = {"building_meters", "charging", "heat_density", "plants", "postcodes", "regions", "unit_register"}
+    coded = {"capacity_factors", "national_statistics", "power"}
+    assert set(areas) == located | coded | {"weather", "weather_grib", "weather_hourly"}
     assert 0 < areas["heat_density"] < 1 < areas["regions"]
 
 
@@ -90,6 +92,7 @@ def test_an_unknown_dataset_stops_the_update_before_it_writes(spark, landing_dir
         ("reserve", {"failed download": 2, "malformed product": 6}),
         ("sector_balances", {"sheet without years": 1}),
         ("solar_feedin", {"empty day": 2}),
+        ("weather_grib", {"failed download": 1, "unreadable file": 2}),
     ],
 )
 def test_what_cannot_be_used_is_reported(store, dataset, reasons):

@@ -57,9 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     updating = command("update", "bring datasets up to date", "landing", "store")
     updating.add_argument("datasets", nargs="*", metavar="DATASET", help=f"all if none of: {', '.join(DATASETS)}")
     updating.add_argument("--now", type=datetime.fromisoformat, help="the run's time in UTC")
+    updating.add_argument("--begin", type=datetime.fromisoformat, help="load gas, power and weather from this time on")
+    updating.add_argument("--end", type=datetime.fromisoformat, help="load gas, power and weather before this time")
     updating.add_argument("--recreate", action="store_true", help="repeat one-time loads")
     streaming = command("stream", "work off newly landed files", "landing", "store", has_result=False)
     streaming.add_argument("stream", choices=STREAMS)
+    streaming.add_argument("--batch-bytes", type=int, default=1 << 33, help="the input after which progress is saved")
 
     querying = command("sql", "run SQL over the stored tables, named DATASET.TABLE", "store")
     querying.add_argument("statement")
@@ -87,10 +90,12 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
             further = {"target": options.target} if options.target else {}
             return ready_made_jobs()[options.job](spark, options.landing, **further)
         case "update":
-            return update(landing, options.store, options.datasets, options.now, options.recreate).orderBy("dataset")
+            further = {name: getattr(options, name) for name in ("now", "recreate", "begin", "end")}
+            return update(landing, options.store, options.datasets, **further).orderBy("dataset")
         case "stream":
             table, writer = STREAMS[options.stream]
-            work_off(writer(landing.stream(table), f"{options.store}/{options.stream}"))
+            rows = landing.stream(table, maxBytesPerTrigger=options.batch_bytes)
+            work_off(writer(rows, f"{options.store}/{options.stream}"))
         case "sql":
             open_for_sql(spark, options.store, wanted=_words(options.statement))
             return spark.sql(options.statement, args=options.parameters)

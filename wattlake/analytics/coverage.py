@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.datasets.power import located_plants
-from wattlake.datasets.regions import outlines, regions
+from wattlake.datasets.regions import REGIONS, outlines, regions
+from wattlake.datasets.registers import field, unit_records
 from wattlake.datasets.weather import rounded_grid
 from wattlake.functions.geometry import GEOMETRY, area_and_centroid, polygon_wkt, ring_length, vertices
+from wattlake.functions.numbers import number
 from wattlake.operators.hulls import concave_hulls, convex_hulls
 from wattlake.operators.keys import earliest
 from wattlake.operators.reshape import stack
+from wattlake.plans.loading import Load
 from wattlake.session import materialize, small_frame
-from wattlake.sources.delimited import read_headers
+from wattlake.sources.archives import read_xml_members
+from wattlake.sources.delimited import CSV, Field, read_headers, read_records
 from wattlake.sources.landing import Landing, usable
 from wattlake.warehouse.catalog import Catalog
+from wattlake.warehouse.registry import set_fields
+from wattlake.warehouse.store import Dataset
 
 # How closely outlines follow bays; see :func:`wattlake.operators.hulls.concave_hulls`.
 CONCAVITY = 0.5
 POSITION_COLUMNS = (("longitude", "latitude"), ("lon", "lat"))
+REGISTER_POSITION = ("Laengengrad", "Breitengrad")
+CODE_COLUMNS = ("country", "nuts_id", "nuts3")
 
 
 def _corners(shapes: DataFrame) -> DataFrame:
@@ -60,23 +68,84 @@ def coverage_concave_hull(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _positions(rows: DataFrame) -> list[DataFrame]:
     """The points that a table holds in its position columns and in its geometries."""
     found = [rows.select(*pair) for pair in POSITION_COLUMNS if {(name, "double") for name in pair} <= set(rows.dtypes)]
+    if {(name, "string") for name in REGISTER_POSITION} <= set(rows.dtypes):
+        found.append(rows.select(*map(number, REGISTER_POSITION)))
     if ("geometry", GEOMETRY) in rows.dtypes:
         found.append(_corners(rows))
     return found
 
 
+def _codes(rows: DataFrame) -> list[DataFrame]:
+    """The region codes that a table holds in a column, or that its columns are named after."""
+    found = [rows.select(name) for name in CODE_COLUMNS if (name, "string") in rows.dtypes]
+    if named := [(name.upper(),) for name, kind in rows.dtypes if len(name) == 2 and kind == "double"]:
+        found.append(small_frame(rows.sparkSession, named, "code string"))
+    return found
+
+
+def _coded_corners(codes: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The vertices of the shapes whose ``code`` each ``name`` has."""
+    matched = codes.join(shapes, "code").select("name", F.explode(vertices("geometry")).alias("vertex"))
+    return matched.selectExpr("name", "vertex[0] as x", "vertex[1] as y")
+
+
 def stored_coverage(catalog: Catalog) -> DataFrame:
-    """The concave outline of every cataloged dataset that has positions or geometries in degrees."""
-    named = [
-        points.toDF("x", "y").withColumn("name", F.lit(entry.dataset))
-        for entry in catalog.tables()
-        for points in _positions(catalog.read(entry))
+    """The concave outline of every cataloged dataset that has positions or geometries in degrees.
+
+    A dataset without any is outlined by the stored regions whose codes it has.
+    """
+    tables = [(entry, catalog.read(entry)) for entry in catalog.tables()]
+    located = [(entry.dataset, points) for entry, rows in tables for points in _positions(rows)]
+    named = [points.toDF("x", "y").withColumn("name", F.lit(dataset)) for dataset, points in located]
+    codes = [
+        found.toDF("code").withColumn("name", F.lit(entry.dataset))
+        for entry, rows in tables
+        if entry.dataset not in dict(located)
+        for found in _codes(rows)
     ]
+    shapes = [rows.selectExpr("nuts_id as code", "geometry") for entry, rows in tables if entry.table == REGIONS]
+    if codes and shapes:
+        named.append(_coded_corners(stack(codes).distinct(), stack(shapes)))
     points = stack([small_frame(catalog.spark, [], "x double, y double, name string"), *named])
     in_degrees = materialize(points.where("abs(x) <= 180 and abs(y) <= 90").distinct())
     return _coverage(in_degrees, concave_hulls(in_degrees, CONCAVITY))
 
 
+def _landed_codes(landing: Landing) -> DataFrame:
+    """The distinct country codes of the national capacities, and those that head capacity factors."""
+    countries = read_records(usable(landing.texts("national_capacity")), CSV, {"code": Field("country")})
+    headers = read_headers(usable(landing.texts("capacity_factor"))).select(F.explode("header").alias("label"))
+    heading = headers.where("label != 'time'").select(F.substring_index(F.upper("label"), "_", 1).alias("code"))
+    codes = {"national_capacity": countries, "capacity_factor": heading}
+    return stack(rows.select(F.lit(name).alias("name"), "code") for name, rows in codes.items()).dropna().distinct()
+
+
+def registry_outline_refresh(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """Put concave outlines of two datasets by country, the unit register and the metered buildings in the registry.
+
+    Codes that match no shape are reported in the ``rejected`` table beside the registry.
+    """
+    landing = Landing(spark, landing_dir)
+    shapes = outlines(landing, "layer = 'nuts'").withColumnRenamed("area_code", "code")
+    codes = materialize(_landed_codes(landing))
+    units = unit_records(read_xml_members(landing.binaries("unit_register")))
+    located = {
+        "unit_register": units.select(*(number(field(name)) for name in REGISTER_POSITION)),
+        "buildings": landing.table("master_data").where("kind = 'building'").select("lon", "lat"),
+    }
+    named = [rows.toDF("x", "y").withColumn("name", F.lit(name)) for name, rows in located.items()]
+    points = materialize(stack([*named, _coded_corners(codes, shapes)]).dropna().distinct())
+    coverage = _coverage(points, concave_hulls(points, CONCAVITY))
+
+    with Load(landing, Dataset.open_or_scratch(spark, target)) as load:
+        unmatched = codes.join(shapes, "code", "left_anti").withColumnRenamed("code", "source")
+        load.report(F.col("name"), unmatched, "code without a shape")
+    set_fields(load.result, coverage.selectExpr("dataset as schema_name", "hull_wkt as coverage_wkt"))
+    matched = codes.join(shapes, "code", "left_semi").groupBy(F.col("name").alias("dataset")).count()
+    n_codes = F.coalesce("count", F.lit(0)).alias("n_codes")
+    return coverage.join(matched, "dataset", "left").select("dataset", n_codes, "n_points", "hull_area", "hull_wkt")
+
+
 def country_column_regions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The country columns of the solar capacity factors with their outline's centroid, unmatched last."""
     landing = Landing(spark, landing_dir)

@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlake.datasets.areas import listed_areas
 from wattlake.datasets.power import current_cells
 from wattlake.functions.text import lookup
-from wattlake.functions.times import HOUR, day_of, time_bucket
+from wattlake.functions.times import DAY, HOUR, day_of, seconds_between, time_bucket
+from wattlake.functions.units import SECONDS_PER_HOUR
 from wattlake.operators.ordered import Series, runs
 from wattlake.sources.landing import Landing
 
+DEFAULT_ZONE = "Europe/Berlin"
+PEAK_HOURS = range(8, 20)
 WEATHER_DRIVEN = {"solar": "Solar", "wind_onshore": "Wind Onshore", "wind_offshore": "Wind Offshore"}
 # Each hourly figure with its dataset and the headers under which it is published.
 FIGURES = {
@@ -110,3 +114,23 @@ def border_congestion_income(spark: SparkSession, landing_dir: str) -> DataFrame
         F.sum("mwh").alias("energy_mwh"),
         F.sum(income).alias("income_eur"),
     )
+
+
+def day_ahead_base_peak(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Base, peak and off-peak day-ahead prices per area and local delivery day, with that day's length."""
+    landing = Landing(spark, landing_dir)
+    prices = current_cells(landing, "day_ahead_prices").where("cell_value is not null")
+    zoned = prices.join(listed_areas(landing), "area", "left").fillna({"time_zone": DEFAULT_ZONE})
+    utc, zone, price = F.lit("UTC"), F.col("time_zone"), F.col("cell_value")
+    local = zoned.withColumn("clock", F.convert_timezone(utc, zone, "ts"))
+    is_peak = F.hour("clock").isin(*PEAK_HOURS)
+    days = local.groupBy("area", day_of("clock").alias("delivery_day"), zone).agg(
+        F.count("*").alias("n_prices"),
+        F.avg(price).alias("base_price"),
+        F.avg(F.when(is_peak, price)).alias("peak_price"),
+        F.avg(F.when(~is_peak, price)).alias("offpeak_price"),
+    )
+    midnight = F.col("delivery_day").cast("timestamp_ntz")
+    seconds = seconds_between(*(F.convert_timezone(zone, utc, time) for time in (midnight, midnight + DAY)))
+    day_hours = (seconds / SECONDS_PER_HOUR).cast("int").alias("day_hours")
+    return days.select(*days.columns[:3], day_hours, *days.columns[3:])

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlake.datasets.gas import READING, READINGS, current_readings, indicator_rows, list_pages
+from wattlake.datasets.gas import READING, READINGS, current_readings, list_pages, merge_readings
 from wattlake.datasets.weather import PLACE, VARIABLES, each_once, places_in_regions, rounded_grid
 from wattlake.functions.numbers import number
 from wattlake.functions.text import empty_as_null, path_part
-from wattlake.functions.times import HOUR, day_of, seconds_between, time_bucket
+from wattlake.functions.times import HOUR, day_of, moment, seconds_between, time_bucket
 from wattlake.functions.units import SECONDS_PER_HOUR, ZERO_CELSIUS_IN_KELVIN
 from wattlake.operators.graph import connected_components
 from wattlake.session import materialize
@@ -45,11 +45,13 @@ def gas_operator_lookup(
     operator: str = "DE-NET-00000000",
     start: datetime = datetime(2024, 3, 25),
     end: datetime = datetime(2024, 4, 2),
+    target: str | None = None,
 ) -> DataFrame:
-    """Store an operator's landed readings and look up its flow and allocation from ``start`` to ``end``."""
-    flows = Landing(spark, landing_dir).table("gas_flows")
-    with Transaction(Dataset.scratch(spark)) as transaction:
-        transaction.append(READINGS, indicator_rows(flows.where(F.col("operatorkey") == operator)))
+    """An operator's flow and allocation from ``start`` to ``end``, after storing just those landed readings."""
+    asked = (F.col("operatorkey") == operator) & F.col("periodfrom").between(moment(start), moment(end))
+    flows = Landing(spark, landing_dir).table("gas_flows").where("indicator_name in ('Physical Flow', 'Allocation')")
+    with Transaction(Dataset.open_or_scratch(spark, target)) as transaction:
+        merge_readings(transaction, flows.where(asked))
     return flow_and_allocation(transaction.result, operator, start, end)
 
 

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.datasets.buildings import building_collections
-from wattlake.datasets.regions import outlines
+from wattlake.datasets.regions import with_district
 from wattlake.datasets.registers import chargers, field, unit_records
-from wattlake.datasets.weather import NO_REGION, PLACE, each_once, places_in_regions, rounded_grid
+from wattlake.datasets.weather import PLACE, each_once, places_in_regions, rounded_grid
 from wattlake.functions.geometry import area_and_centroid
 from wattlake.functions.numbers import number
 from wattlake.functions.times import day_of
 from wattlake.functions.units import KWH_PER_MWH, SQUARE_METRES_PER_HECTARE, ZERO_CELSIUS_IN_KELVIN
-from wattlake.operators.spatial import with_first_shape
 from wattlake.sources.archives import read_xml_members
 from wattlake.sources.documents import read_features
 from wattlake.sources.landing import Landing, usable
@@ -24,12 +23,6 @@ HEATING_LIMIT, HEATED_TO = 15, 18
 COOLING_LIMIT, COOLED_TO = 24, 21
 
 
-def with_district(landing: Landing, points: DataFrame) -> DataFrame:
-    """Add to distinct rows with a position ``nuts3``: the first district that holds them, else ``x``."""
-    districts = outlines(landing, "layer = 'nuts' and levl_code = 3").withColumnRenamed("area_code", "nuts3")
-    return with_first_shape(points, districts, "nuts3", ["shape_id"], NO_REGION)
-
-
 def register_capacity_by_region(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The number and capacity of registered solar and wind units in operation per district."""
     landing = Landing(spark, landing_dir)

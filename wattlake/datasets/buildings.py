@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlake.datasets.regions import NO_REGION, with_district
 from wattlake.functions.geometry import area_and_centroid, vertices
 from wattlake.functions.numbers import number, small_whole_number
 from wattlake.functions.projection import utm_to_degrees
@@ -19,11 +20,13 @@ from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 
 METERS = Table("meters", time="ts", grain="month", key=("bilanzkreis_id", "ts"), lookup=("bilanzkreis_id",))
+BUILDINGS = Table("buildings", key=("bilanzkreis_id",), lookup=("bilanzkreis_id",))
 HEAT_DENSITY = Table("heat_density")
 FOOTPRINTS = Table("footprints_in_degrees")
 TYPOLOGY = Table("typology", lookup=("file_path", "row_no"))
 
 MEDIA = {"strom": "strom_kwh", "wasser": "wasser_m3", "waerme": "waerme_kwh"}
+MASTER_COLUMNS = ("building_id", "lat", "lon", "beschreibung", "strasse", "plz", "stadt")
 FOOTPRINT_UTM_ZONE = 32
 
 TYPOLOGY_DIALECT = Dialect(separator=";", preamble_lines=14, header=False)
@@ -79,6 +82,10 @@ def meter_answers(responses: DataFrame) -> DataFrame:
     return answers.withColumn("rejected", F.coalesce("rejected", F.when(is_empty, "empty series")))
 
 
+def _time_of_pair() -> Column:
+    return from_epoch(F.get("pair", 0).try_cast("bigint"), timedelta(milliseconds=1)).alias("ts")
+
+
 def meter_samples(answers: DataFrame, *kept: str) -> DataFrame:
     """One row per answer and time that both its series have; a repeated time keeps its first pair."""
     answer = ["bilanzkreis_id", "first_day", *kept]
@@ -86,8 +93,7 @@ def meter_samples(answers: DataFrame, *kept: str) -> DataFrame:
         *answer, "n_consumption", F.posexplode(F.concat("consumption", "temperature")).alias("position", "pair")
     )
     is_consumption = F.col("position") < F.col("n_consumption")
-    time = from_epoch(F.get("pair", 0).try_cast("bigint"), timedelta(milliseconds=1))
-    samples = pairs.groupBy(*answer, time.alias("ts")).agg(
+    samples = pairs.groupBy(*answer, _time_of_pair()).agg(
         F.min_by(F.get("pair", 1), F.when(is_consumption, F.col("position"))).alias("consumption"),
         F.min_by(F.get("pair", 1), F.when(~is_consumption, F.col("position"))).alias("temperatur"),
         (F.bool_or(is_consumption) & F.bool_or(~is_consumption)).alias("in_both"),
@@ -112,7 +118,32 @@ def load_meters(load: Load) -> None:
         ((F.count("*") == F.max("n_media")) & (same_temperature | (F.count(temperature) == 0))).alias("agreed"),
     )
     rows = earliest(hours.where("agreed"), METERS.key, "first_day").drop("first_day", "agreed")
-    load.append(METERS, load.resume_each(METERS, rows, "bilanzkreis_id"))
+    load.append_beyond(METERS, rows, "bilanzkreis_id")
+
+
+def metered_totals(answers: DataFrame) -> DataFrame:
+    """Per building the sum of each medium, and ``n_hours`` with any value. Of overlapping periods the first counts."""
+    series = ["bilanzkreis_id", "medium"]
+    known = answers.where(F.col("medium").isin(*MEDIA))
+    pairs = known.select(*series, "first_day", F.posexplode("consumption").alias("position", "pair"))
+    values = pairs.select(*series, "first_day", "position", _time_of_pair(), F.get("pair", 1).alias("value"))
+    per_period = earliest(values, [*series, "first_day", "ts"], "position").dropna(subset=["ts", "value"])
+    return earliest(per_period, [*series, "ts"], "first_day").groupBy("bilanzkreis_id").agg(
+        F.count_distinct("ts").alias("n_hours"),
+        *(F.sum(F.when(F.col("medium") == medium, F.col("value"))).alias(name) for medium, name in MEDIA.items()),
+    )
+
+
+@once(BUILDINGS)
+def load_buildings(load: Load) -> None:
+    """Replace the metered buildings, each with its district and its metered totals."""
+    master = load.landing.table("master_data").where("kind = 'building'")
+    buildings = master.select(F.col("code").alias("bilanzkreis_id"), *MASTER_COLUMNS)
+    positions = buildings.selectExpr("bilanzkreis_id", "lon as longitude", "lat as latitude").dropna()
+    districts = with_district(load.landing, positions).select("bilanzkreis_id", "nuts3")
+    totals = metered_totals(meter_answers(load.landing.responses("building_meter")))
+    rows = buildings.join(districts, "bilanzkreis_id", "left").join(totals, "bilanzkreis_id", "left")
+    load.replace(BUILDINGS, rows.fillna({"nuts3": NO_REGION, "n_hours": 0}))
 
 
 def building_collections(landing: Landing) -> DataFrame:
@@ -175,6 +206,11 @@ def load_typology(load: Load) -> None:
     load.replace(TYPOLOGY, _with_variant_meaning(variants))
 
 
+def building_master_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """Every metered building with its address, its district and its metered power, water and heat."""
+    return load_into(spark, landing_dir, target, load_buildings).read(BUILDINGS)
+
+
 def building_meter_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Power, water, heat and outdoor temperature per building and hour."""
     return load_into(spark, landing_dir, target, load_meters).read(METERS)

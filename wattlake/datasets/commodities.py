@@ -12,6 +12,7 @@ from wattlake.operators.keys import earliest
 from wattlake.operators.ordered import Series, as_of, fill, regular_axis
 from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.documents import json_list, read_documents, xml_rows
+from wattlake.warehouse.merging import mirror
 from wattlake.warehouse.store import Table
 
 OIL = Table("oil_price", time="price_date", grain="year", lookup=("product",))
@@ -55,6 +56,11 @@ def _with_nearest_rates(load: Load, quotes: DataFrame, symbols: Mapping[str, str
     return fill(_with_daily(quotes, _closing_rates(load, symbols)), PRODUCT_DAYS, list(symbols), "after", "before")
 
 
+def _store(load: Load, feed: str, table: Table, prices: DataFrame) -> None:
+    """An answer holds a product's whole history, and a new rate can change earlier days: store what differs."""
+    mirror(load, table, prices, load.landing.responses(feed).select(F.col("source").alias("product")))
+
+
 @once(OIL)
 def load_oil(load: Load) -> None:
     """Replace the daily crude prices, converted from dollars per barrel to euros per barrel and kWh."""
@@ -67,17 +73,17 @@ def load_oil(load: Load) -> None:
 
 
 def load_gas(load: Load) -> None:
-    """Append new daily gas prices, converted from zloty per MWh to euros per MWh and kWh."""
+    """Update the daily gas prices, converted from zloty per MWh to euros per MWh and kWh."""
     entries = json_list("date string, price double")
     quotes = _quotes(load, "gas_price", entries, "date", {"price_pln_per_mwh": F.col("price")})
     per_mwh = F.col("price_pln_per_mwh") * F.col("pln_eur")
     prices = _with_nearest_rates(load, quotes, {"pln_eur": "PLNEUR"})
     prices = prices.withColumns({"price_eur_per_mwh": per_mwh, "price_eur_per_kwh": per_mwh / KWH_PER_MWH})
-    load.append(GAS, load.resume_each(GAS, prices, "product"))
+    _store(load, "gas_price", GAS, prices)
 
 
 def load_coal(load: Load) -> None:
-    """Append new coal prices in euros, at the first rate on or after the start of their month.
+    """Update the coal prices in euros, at the first rate on or after the start of their month.
 
     A price dated inside a month, or one after the last rate, keeps the rate of the price before.
     """
@@ -95,14 +101,14 @@ def load_coal(load: Load) -> None:
         (F.col("pln_per_t") * F.col("pln_eur")).alias("steam_coal_eur_per_t"),
         (per_gj * GJ_PER_KWH).alias("price_eur_per_kwh"),
     )
-    load.append(COAL, load.resume_each(COAL, prices, "product"))
+    _store(load, "coal_price", COAL, prices)
 
 
 def load_carbon(load: Load) -> None:
-    """Append allowance prices for every new day; a day without trading takes the next day's price."""
+    """Update the allowance prices of every day; a day without trading takes the next day's price."""
     entries = json_list("date string, price double")
     quotes = _quotes(load, "carbon_price", entries, "date", {"eur_per_tco2": F.col("price")})
-    load.append(CARBON, load.resume_each(CARBON, regular_axis(quotes, PRODUCT_DAYS, DAY), "product"))
+    _store(load, "carbon_price", CARBON, regular_axis(quotes, PRODUCT_DAYS, DAY))
 
 
 def oil_price_eur(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:

@@ -76,8 +76,8 @@ def report_lines(files: DataFrame) -> DataFrame:
 
 
 def load_reports(load: Load) -> None:
-    """Route the lines of new reports to one wide table per market and record tag."""
-    files = load.new_files(REPORTS, load.texts("exchange_report").where(~is_archived()))
+    """Route the lines of new and refetched reports to one wide table per market and record tag."""
+    files = load.changed_files(["exchange_report"], REPORTS).where(~is_archived()).select("source", "payload")
     lines = load.accept("exchange_report", report_lines(files))
     append_wide(load, REPORTS, lines.withColumnRenamed("source", "file_path"))
 
@@ -90,10 +90,10 @@ def trades(files: DataFrame) -> DataFrame:
 
 
 def load_trades(load: Load) -> None:
-    """Append new intraday trade files to one table per country, and report files of other kinds."""
-    files = load.texts("exchange_trade")
+    """Store new and refetched intraday trade files in one table per country, and report files of other kinds."""
+    files = load.changed_files(["exchange_trade"], TRADES).select("source", "payload")
     load.report("exchange_trade", files.where(~is_archived() & ~is_intraday_trades()), "not intraday trades")
-    load.append(TRADES, trades(load.new_files(TRADES, files)).drop("country", "cells"))
+    load.append(TRADES, trades(files).drop("country", "cells"))
 
 
 def exchange_report_routing(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def frequency_samples(blocks: DataFrame) -> DataFrame:
 @once(FREQUENCY)
 def load_frequency(load: Load) -> None:
     """Store the samples of all readable archives as one series."""
-    blocks = load.accept(FEED, read_text_members(load.landing.binaries(FEED)))
+    blocks = load.accept_stored(FEED, read_text_members(load.landing.binaries(FEED)))
     load.replace(FREQUENCY, frequency_samples(blocks))
 
 

@@ -11,7 +11,8 @@ from wattlake.functions.times import iso_date, moment
 from wattlake.operators.keys import latest
 from wattlake.plans.loading import Load, load_into
 from wattlake.sources.documents import json_member, read_documents
-from wattlake.sources.landing import Landing
+from wattlake.sources.landing import API_RESPONSES, Landing
+from wattlake.warehouse.merging import merge_changes
 from wattlake.warehouse.store import Dataset, Table, Transaction
 from wattlake.warehouse.wide import append_wide, read_cells
 
@@ -28,7 +29,7 @@ READINGS = Table(
 )
 REVISED_READINGS = Table("revised_readings", time="periodfrom", key=READING)
 NETWORK_LISTS = Table("network_lists", routed=True)
-STORAGE = Table("storage", time="gasdaystart", grain="month", key=("table_name", "source", "gasdaystart"), routed=True)
+STORAGE = Table("storage", time="gasdaystart", grain="month", routed=True)
 
 READING_COLUMNS = ("periodto", "operatorlabel", "pointlabel", "flow_value", "flowstatus", "itemremarks", "lastupdate")
 OPTIONAL_TEXTS = ("operatorlabel", "pointlabel", "flowstatus", "itemremarks")
@@ -47,18 +48,39 @@ def indicator_table() -> Column:
     return lookup("indicator_name", INDICATOR_TABLES)
 
 
-def indicator_rows(flows: DataFrame) -> DataFrame:
-    """Landed gas rows as the indicator tables hold them. Columns beyond the known ones are kept."""
+def _version() -> Column:
+    """Orders the rows of a reading. A stored row beats a new copy of itself."""
+    return F.struct("lastupdate", ~F.col("is_new"))
+
+
+def merge_readings(transaction: Transaction, flows: DataFrame) -> None:
+    """Merge landed rows into the indicator tables. Columns beyond the known ones are kept."""
     further = [name for name in flows.columns if name not in READING + READING_COLUMNS]
     cleaned = {"table_name": indicator_table(), **{name: empty_as_null(name) for name in OPTIONAL_TEXTS}}
-    readings = current_readings(flows, *INDICATOR_TABLES).withColumns(cleaned)
-    return readings.select(*READINGS.key, *READING_COLUMNS, *further)
+    rows = flows.where(F.col("indicator_name").isin(*INDICATOR_TABLES)).withColumns(cleaned)
+    rows = rows.select(*READINGS.key, *READING_COLUMNS, *further)
+    merge_changes(transaction, READINGS, rows, lambda both: latest(both, READINGS.key, _version()))
 
 
 def load_readings(load: Load) -> None:
-    """Append flows, allocations and firm capacities, each from its own latest stored day on."""
-    readings = indicator_rows(load.landing.evolving_table("gas_flows"))
-    load.append(READINGS, load.resume(READINGS, readings, from_midnight=True))
+    """Store newly landed flows, allocations and firm capacities, however late, in place of older versions."""
+    if arrivals := load.arrivals(READINGS, "gas_flows", "periodfrom", evolving=True):
+        merge_readings(load, arrivals.unseen)
+
+
+def _with_replaced_version(both: DataFrame) -> DataFrame:
+    def newest(name: str) -> Column:
+        return F.max_by(name, _version())
+
+    def previous(kept_as: str, name: str) -> Column:
+        replaced = F.max(F.when(~F.col("is_new"), F.col(name)))
+        return F.when(newest("is_new"), replaced).otherwise(F.max(kept_as)).alias(kept_as)
+
+    return both.groupBy(*READING).agg(
+        *(newest(name).alias(name) for name in ("flow_value", "flowstatus", "lastupdate", "is_new")),
+        previous("previous_update", "lastupdate"),
+        previous("previous_value", "flow_value"),
+    )
 
 
 def merge_revisions(transaction: Transaction, flows: DataFrame) -> None:
@@ -67,19 +89,15 @@ def merge_revisions(transaction: Transaction, flows: DataFrame) -> None:
     A stored reading notes the version that it replaced in ``previous_update`` and
     ``previous_value``. Rows that are not newer than the stored ones change nothing.
     """
-    incoming = latest(flows, READING, "lastupdate").select(*READING, "flow_value", "flowstatus", "lastupdate")
-    touched = transaction.stored.touched_by(REVISED_READINGS, flows)
-    stored = touched.read(REVISED_READINGS) if touched.parts(REVISED_READINGS) else incoming.where("false")
-    previous = stored.select(
-        *READING, F.col("lastupdate").alias("previous_update"), F.col("flow_value").alias("previous_value")
-    )
-    compared = incoming.join(previous, list(READING), "left")
-    transaction.upsert(REVISED_READINGS, compared.where("previous_update is null or lastupdate > previous_update"))
+    unknown = {"previous_update": F.lit(None).cast("timestamp_ntz"), "previous_value": F.lit(None).cast("double")}
+    rows = flows.select(*READING, "flow_value", "flowstatus", "lastupdate").withColumns(unknown)
+    merge_changes(transaction, REVISED_READINGS, rows, _with_replaced_version)
 
 
 def load_revisions(load: Load) -> None:
-    """Bring the revised readings in line with everything that has landed."""
-    merge_revisions(load, load.landing.table("gas_flows"))
+    """Merge the newly landed rows of all indicators into the revised readings."""
+    if arrivals := load.arrivals(REVISED_READINGS, "gas_flows", "periodfrom"):
+        merge_revisions(load, arrivals.unseen)
 
 
 def list_pages(answers: DataFrame) -> DataFrame:
@@ -126,13 +144,14 @@ def _descendants(parent: Column, levels: tuple[str, ...]) -> Column:
 
 
 def load_storage(load: Load) -> None:
-    """Append daily storage and LNG figures to one table per platform and level of their tree."""
+    """Store new and refetched storage and LNG figures in one table per platform and level of their tree."""
     trees = json_member("data", _tree_schema(len(STORAGE_LEVELS)))
-    answers = load.accept("gas_storage", read_documents(load.landing.responses("gas_storage"), trees))
+    changed = load.changed_files(["gas_storage"], STORAGE, log=API_RESPONSES).select("source", "payload")
+    answers = load.accept("gas_storage", read_documents(changed, trees))
     roots = answers.select("source", path_part("source", 1).alias("platform"), F.explode("content").alias("root"))
     nodes = roots.select("source", "platform", F.inline(_descendants(F.col("root"), STORAGE_LEVELS))).select(
         F.concat_ws("_", "platform", "level").alias("table_name"),
-        "source",
+        F.col("source").alias("file_path"),
         "platform",
         "level",
         iso_date("gasdaystart").alias("gasdaystart"),
@@ -142,7 +161,7 @@ def load_storage(load: Load) -> None:
         "status",
         *(number(name.lower()).alias(name.lower()) for name in STORAGE_MEASURES),
     )
-    load.append(STORAGE, load.resume(STORAGE, nodes))
+    load.append(STORAGE, nodes)
 
 
 def gas_flow_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
@@ -179,4 +198,4 @@ def gas_reference_load(spark: SparkSession, landing_dir: str, target: str | None
 
 def gas_storage_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """Daily storage and LNG figures of every country, company and location, with its parent's name."""
-    return load_into(spark, landing_dir, target, load_storage).read(STORAGE).drop("table_name", "source")
+    return load_into(spark, landing_dir, target, load_storage).read(STORAGE).drop("table_name", "file_path")

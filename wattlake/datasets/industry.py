@@ -59,7 +59,7 @@ def time_of_step(step: str | Column) -> Column:
 @once(PROFILES)
 def load_industry(load: Load) -> None:
     """Store loads and high-load times as long series, and the master data beside them."""
-    blocks = load.accept(FEED, member_blocks(load.landing))
+    blocks = load.accept_stored(FEED, member_blocks(load.landing))
     is_master = F.col("table_name") == "master"
     steps = melt_cells(site_lines(blocks.where(~is_master)), number).withColumn("ts", time_of_step("label"))
     load.replace(PROFILES, steps.select("file_path", "table_name", "site_id", "ts", "value"))

@@ -52,8 +52,8 @@ def with_utc_start(lines: DataFrame) -> DataFrame:
 
 
 def load_market_data(load: Load) -> None:
-    """Append the exports that are not loaded yet as long series, to all their tables at once."""
-    lines = market_lines(load.new_files(SERIES, load.texts(FEED)), identifier)
+    """Store new and refetched exports as long series, in all their tables at once."""
+    lines = market_lines(load.changed_files([FEED], SERIES).select("source", "payload"), identifier)
     timed = load.accept(FEED, lines.withColumn("rejected", F.when(F.col("local_start").isNull(), "no start time")))
     ends_at = F.col("starts_at") + (F.col("local_end") - F.col("local_start"))
     cells = melt_cells(with_utc_start(timed).withColumn("ends_at", ends_at), german_number)

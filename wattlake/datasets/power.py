@@ -1,7 +1,8 @@
 """European electricity series: generation, prices, load, forecasts, border flows and plants.
 
 They land as the cells of wide answers. A cell may be fetched again and revised, so every job
-starts from its latest version.
+starts from its latest version. An update works out again the days for which cells have landed,
+however old those are.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,12 @@ from wattlake.functions.numbers import number
 from wattlake.functions.text import identifier
 from wattlake.operators.keys import collect_few, latest
 from wattlake.operators.reshape import on_common_axis
+from wattlake.plans.ledgers import Arrivals
 from wattlake.plans.loading import Load, load_into
-from wattlake.session import small_frame
+from wattlake.session import materialize, small_frame
 from wattlake.sources.delimited import CSV, Field, read_records
 from wattlake.sources.landing import Landing
+from wattlake.warehouse.merging import merge_changes, refresh, withdraw
 from wattlake.warehouse.store import Dataset, Table
 from wattlake.warehouse.wide import MAX_COLUMNS, append_wide, read_cells
 
@@ -27,36 +30,13 @@ BORDER_FLOWS = Table("crossborder_flows", "ts", "month", key=("ts", "from_area",
 PLANT_GENERATION = Table(
     "plant_generation", "ts", "month", key=("country", "plant_name", "plant_type", "ts"), lookup=("plant_name",)
 )
+OTHER_CELLS = Table("other_cells", "ts", "month", key=("area", "dataset", "column_label", "ts"), lookup=("dataset",))
+UNIT_CAPACITIES = Table("unit_capacities", "valid_from", "year", lookup=("country", "unit_code"))
 PLANT_NAMES = Table("plant_names")
 PLANTS = Table("plants")
-NEIGHBOURS = Table("neighbours")
-PRODUCTION_TYPES = Table("production_types")
 
 CELL = ("area", "dataset", "column_label", "ts")
 AREA_DATASETS = ("day_ahead_prices", "load", "load_forecast", "generation_forecast", "wind_and_solar_forecast")
-# The production types of the European electricity market, in the order of their codes B01 to B20.
-PRODUCTION_TYPE_NAMES = (
-    "Biomass",
-    "Fossil Brown coal/Lignite",
-    "Fossil Coal-derived gas",
-    "Fossil Gas",
-    "Fossil Hard coal",
-    "Fossil Oil",
-    "Fossil Oil shale",
-    "Fossil Peat",
-    "Geothermal",
-    "Hydro Pumped Storage",
-    "Hydro Run-of-river and poundage",
-    "Hydro Water Reservoir",
-    "Marine",
-    "Nuclear",
-    "Other renewable",
-    "Solar",
-    "Waste",
-    "Wind Offshore",
-    "Wind Onshore",
-    "Other",
-)
 PLANT_FIELDS = {
     "eic_code": Field("eic_code"),
     "name": Field("name"),
@@ -70,12 +50,18 @@ PLANT_FIELDS = {
 PLANT_LABEL = r"(?s)^\('(.*)', '(.*)'\)\z"
 
 
+def _latest_cells(cells: DataFrame) -> DataFrame:
+    return latest(cells, CELL, "fetched_at").drop("fetched_at")
+
+
+def _arrived_cells(load: Load, table: Table, wanted: Column | str) -> Arrivals | None:
+    return load.arrivals(table, "power_series", "ts", wanted)
+
+
 def current_cells(landing: Landing, *datasets: str) -> DataFrame:
     """The latest ``cell_value`` of every cell of some datasets, or of all."""
     cells = landing.table("power_series")
-    if datasets:
-        cells = cells.where(F.col("dataset").isin(*datasets))
-    return latest(cells, CELL, "fetched_at").drop("fetched_at")
+    return _latest_cells(cells.where(F.col("dataset").isin(*datasets)) if datasets else cells)
 
 
 def label_name(label: str | Column, underscore: str = " ") -> Column:
@@ -89,19 +75,23 @@ def series_name(label: Column) -> Column:
     return F.when(name == "0", "value").otherwise(name)
 
 
+def production_type(name: str | Column) -> Column:
+    """The production type that a generation series is named after."""
+    return F.regexp_replace(name, r"_actual_(?:aggregated|consumption)\z", "").alias("production_type")
+
+
 def net_generation(cells: DataFrame, underscore: str = " ") -> DataFrame:
     """Output less own consumption per area, time and production type; a null cell counts as 0."""
     named = cells.withColumn("name", label_name("column_label", underscore))
-    production_type = F.regexp_replace("name", r"_actual_(?:aggregated|consumption)\z", "")
     power = F.coalesce("cell_value", F.lit(0.0))
     signed = F.when(F.col("name").endswith("_actual_consumption"), -power).otherwise(power)
-    return named.groupBy("area", "ts", production_type.alias("production_type")).agg(F.sum(signed).alias("net_mw"))
+    return named.groupBy("area", "ts", production_type("name")).agg(F.sum(signed).alias("net_mw"))
 
 
 def load_net_generation(load: Load) -> None:
-    """Append net generation. The table is long, so new production types need no new columns."""
-    generation = net_generation(current_cells(load.landing, "generation"))
-    load.append(NET_GENERATION, load.resume(NET_GENERATION, generation))
+    """Update net generation. The table is long, so new production types need no new columns."""
+    if arrivals := _arrived_cells(load, NET_GENERATION, "dataset = 'generation'"):
+        refresh(load, NET_GENERATION, net_generation(_latest_cells(arrivals.whole_days())))
 
 
 def _extend_list(load: Load, table: Table, entries: DataFrame) -> None:
@@ -111,37 +101,44 @@ def _extend_list(load: Load, table: Table, entries: DataFrame) -> None:
     load.replace(table, entries.distinct())
 
 
-def load_lookups(load: Load) -> None:
-    """Refresh the lists of production types and of areas that share a border."""
-    types = [(f"B{index:02}", name) for index, name in enumerate(PRODUCTION_TYPE_NAMES, 1)]
-    named = small_frame(load.spark, types, "code string, name string")
-    load.replace(PRODUCTION_TYPES, named.withColumn("production_type", label_name("name")))
-    flows = load.landing.table("power_series").where("dataset = 'crossborder_flows'")
-    _extend_list(load, NEIGHBOURS, flows.selectExpr("area as from_area", "column_label as to_area"))
-
-
 def load_area_series(load: Load) -> None:
-    """Append prices, load and forecasts to one table per dataset, with a column per series."""
-    cells = current_cells(load.landing, *AREA_DATASETS).fillna({"cell_value": 0.0})
+    """Update prices, load and forecasts in one table per dataset, with a column per series."""
+    if not (arrivals := _arrived_cells(load, AREA_SERIES, "true")):
+        return
+    _extend_list(load, AREAS, arrivals.unseen.select("area"))
+
+    def by_table(cells: DataFrame) -> DataFrame:
+        return cells.where(F.col("dataset").isin(*AREA_DATASETS)).withColumnRenamed("dataset", "table_name")
+
+    cells = by_table(_latest_cells(arrivals.whole_days())).fillna({"cell_value": 0.0})
+    if load.stored.parts(AREA_SERIES):
+        changed = materialize(by_table(arrivals.unseen).select(*AREA_SERIES.key).distinct())
+        withdraw(load, AREA_SERIES, changed, among=load.stored.touched_by(AREA_SERIES, changed))
+        cells = cells.join(changed, changed.columns, "left_semi")
     # A time of an area has one cell per column of its table at most.
-    times = cells.groupBy(F.col("dataset").alias("table_name"), "area", "ts").agg(
-        F.collect_list(F.struct("column_label", "cell_value")).alias("series")
-    )
+    times = cells.groupBy(*AREA_SERIES.key).agg(F.collect_list(F.struct("column_label", "cell_value")).alias("series"))
     rows = times.selectExpr(*AREA_SERIES.key, "series.column_label as labels", "series.cell_value as cells")
-    append_wide(load, AREA_SERIES, load.resume(AREA_SERIES, rows), column_name=series_name)
-    _extend_list(load, AREAS, load.landing.table("power_series").select("area"))
+    append_wide(load, AREA_SERIES, rows, column_name=series_name)
 
 
 def load_border_flows(load: Load) -> None:
-    """Append the flows of all directed borders on one time axis; a missing flow stays null."""
+    """Update the flows of all directed borders on one time axis; a missing flow stays null."""
+    if not (arrivals := _arrived_cells(load, BORDER_FLOWS, "dataset = 'crossborder_flows'")):
+        return
     names = {"area": "from_area", "column_label": "to_area", "cell_value": "flow_mw"}
-    landed = load.landing.table("power_series").where("dataset = 'crossborder_flows'").withColumnsRenamed(names)
-    recent = landed.where(load.after_latest(BORDER_FLOWS, inclusive=True))
-    grid = on_common_axis(landed.select("from_area", "to_area").distinct(), recent.select("ts").distinct())
+    pairs = arrivals.unseen.withColumnsRenamed(names).select("from_area", "to_area").distinct()
+    cells = arrivals.whole_days()
+    if parts := load.stored.parts(BORDER_FLOWS):
+        # Every period has all pairs, so a new pair needs rows at all earlier times too.
+        known = load.stored.only(lambda part: part.period == parts[-1].period).read(BORDER_FLOWS).select(*pairs.columns)
+        cells = cells if pairs.subtract(known).isEmpty() else arrivals.covered
+        pairs = pairs.union(known).distinct()
+    grid = on_common_axis(pairs, cells.select("ts").distinct())
     # Grid rows have no fetch time, so they yield to any landed version of their cell.
-    flows = latest(recent.unionByName(grid, allowMissingColumns=True), BORDER_FLOWS.key, "fetched_at")
+    versions = cells.withColumnsRenamed(names).unionByName(grid, allowMissingColumns=True)
     pair = F.lower(F.concat_ws("-", "from_area", "to_area")).alias("pair")
-    load.append(BORDER_FLOWS, load.resume(BORDER_FLOWS, flows.select(*BORDER_FLOWS.key, pair, "flow_mw")))
+    flows = latest(versions, BORDER_FLOWS.key, "fetched_at").select(*BORDER_FLOWS.key, pair, "flow_mw")
+    refresh(load, BORDER_FLOWS, flows)
 
 
 def border_flows_wide(dataset: Dataset, areas: Sequence[str]) -> DataFrame:
@@ -166,15 +163,39 @@ def plant_of_cell() -> list[Column]:
 
 
 def load_plant_generation(load: Load) -> None:
-    """Append generation per plant, report headers that name no plant, and list the plants."""
-    landed = load.landing.table("power_series").where("dataset = 'per_plant'")
-    headers = load.shared(landed.select("area", "column_label").distinct())
+    """Update generation per plant, report headers that name no plant, and list the plants."""
+    if not (arrivals := _arrived_cells(load, PLANT_GENERATION, "dataset = 'per_plant'")):
+        return
+    headers = load.shared(arrivals.unseen.select("area", "column_label").distinct())
     load.report("per_plant", headers.where(~is_plant()).withColumnRenamed("column_label", "source"), "not a plant")
     _extend_list(load, PLANT_NAMES, headers.where(is_plant()).select(*plant_of_cell()))
 
-    cells = current_cells(load.landing, "per_plant").where(is_plant())
+    cells = _latest_cells(arrivals.whole_days()).where(is_plant())
     generation = cells.select(*plant_of_cell(), "ts", F.coalesce("cell_value", F.lit(0.0)).alias("value"))
-    load.append(PLANT_GENERATION, load.resume(PLANT_GENERATION, generation))
+    refresh(load, PLANT_GENERATION, generation)
+
+
+def load_other_cells(load: Load) -> None:
+    """Keep the cells that fit no other table as they landed, and report the datasets that no job knows."""
+    is_known = F.col("dataset").isin(*AREA_DATASETS, "generation", "crossborder_flows", "per_plant")
+    if arrivals := _arrived_cells(load, OTHER_CELLS, ~is_known | (F.col("dataset") == "per_plant") & ~is_plant()):
+        unknown = arrivals.unseen.where(~is_known).select(F.col("dataset").alias("source")).distinct()
+        load.report("power_series", unknown, "unknown dataset")
+        refresh(load, OTHER_CELLS, _latest_cells(arrivals.whole_days()))
+
+
+def _latest_lists(units: DataFrame) -> DataFrame:
+    fetches = units.groupBy("country", "list_year").agg(F.max("fetched_at").alias("fetched_at"))
+    current = units.join(fetches, fetches.columns, "left_semi")
+    return current.groupBy(*units.drop("is_new").columns).agg(F.every("is_new").alias("is_new"))
+
+
+def load_unit_capacities(load: Load) -> None:
+    """Store the yearly lists of each area's generating units. A refetched list replaces the stored one whole."""
+    if arrivals := load.arrivals(UNIT_CAPACITIES, "unit_capacities", time=None):
+        units = arrivals.unseen.withColumnRenamed("area", "country").fillna(0.0, ["voltage_kv", "installed_mw"])
+        dated = units.withColumn("valid_from", F.make_date("list_year", F.lit(1), F.lit(1)))
+        merge_changes(load, UNIT_CAPACITIES, dated, _latest_lists)
 
 
 def located_plants(files: DataFrame) -> DataFrame:
@@ -216,6 +237,12 @@ def plant_generation_ingest(spark: SparkSession, landing_dir: str, target: str |
     return load_into(spark, landing_dir, target, load_plant_generation).read(PLANT_GENERATION)
 
 
+def unit_capacity_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """The installed capacity of every generating unit in each area's yearly list, as last fetched."""
+    stored = load_into(spark, landing_dir, target, load_unit_capacities).read(UNIT_CAPACITIES)
+    return stored.drop("valid_from", "fetched_at")
+
+
 def plant_list_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
     """The power plants that can be put on a map and matched by their identification code."""
     return load_into(spark, landing_dir, target, load_plants).read(PLANTS)

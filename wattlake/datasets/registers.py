@@ -10,7 +10,7 @@ from wattlake.operators.keys import first_present, violating_keys
 from wattlake.plans.loading import Load, load_into, once
 from wattlake.sources.archives import read_xml_members
 from wattlake.sources.delimited import Dialect, Field, cell_at, read_headers, read_records
-from wattlake.sources.landing import usable
+from wattlake.sources.landing import BINARY_FILES, usable
 from wattlake.warehouse.store import Table
 from wattlake.warehouse.wide import append_wide, read_cells
 
@@ -90,13 +90,15 @@ def _typed_field(name: str, text: Column) -> Column:
 
 
 def load_units(load: Load) -> None:
-    """Replace one wide table per record kind, and list missing and repeated keys beside them."""
-    blocks = load.accept("unit_register", read_xml_members(load.landing.binaries("unit_register")))
+    """Store new and refetched exports in one wide table per record kind, and list missing and repeated keys."""
+    exports = load.changed_files(["unit_register"], UNIT_TABLES, log=BINARY_FILES).select("source", "payload")
+    blocks = load.accept_stored("unit_register", read_xml_members(exports))
     records = unit_records(blocks).withColumn("record_key", field(F.col("key_field")))
-    load.clear(UNIT_TABLES)
     append_wide(load, UNIT_TABLES, _with_checked_times(records), convert=_typed_field)
-    key = ("table_name", "record_key")
-    load.replace(UNIT_KEY_PROBLEMS, violating_keys(records.select(*key), key).select(*key, "n_rows"))
+    staged, key = load.staged(), ("table_name", "record_key")
+    if UNIT_KEY_PROBLEMS not in staged or staged.parts(UNIT_TABLES) != load.stored.parts(UNIT_TABLES):
+        problems = violating_keys(staged.read(UNIT_TABLES).select(*key), key)
+        load.replace(UNIT_KEY_PROBLEMS, problems.select(*key, "n_rows"))
 
 
 def chargers(files: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def load_solar_feedin(load: Load) -> None:
     fields = {"read_at": Field(1, day_first_time)}
     lines = read_records(days, FEEDIN_DIALECT, fields, plant_id=path_part("source", 1), labels=headers_after(1))
     feedin = melt_cells(lines, german_number).select("plant_id", F.col("label").alias("plant"), "read_at", "value")
-    load.append(SOLAR_FEEDIN, load.resume_each(SOLAR_FEEDIN, feedin, "plant_id", mark=day_of("read_at")))
+    load.append_beyond(SOLAR_FEEDIN, feedin, "plant_id", mark=day_of("read_at"))
 
 
 def published_curves(landing: Landing) -> DataFrame:

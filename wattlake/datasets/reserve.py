@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import number, whole_number
 from wattlake.functions.text import empty_as_null, lookup, path_part, replaced
 from wattlake.functions.times import HOUR, iso_midnight, step_time
-from wattlake.operators.reshape import column_groups, stack
+from wattlake.operators.reshape import column_groups
 from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
 from wattlake.sources.delimited import CSV, Field, cell_at, position_of, read_headers, read_records
@@ -106,9 +106,9 @@ def tender_lines(sheets: DataFrame, fields: Mapping[str, Field], **per_sheet: Co
 
 
 def _area_rows(load: Load, feed: str, table: Table, measures: Mapping[str, str]) -> DataFrame:
-    """The feed's new sheets with one row per line and area that has any of the measures."""
+    """The feed's new and corrected sheets with one row per line and area that has any of the measures."""
     lines = tender_lines(
-        load.new_files(table, load.texts(feed)),
+        load.changed_files([feed], table).select("source", "payload"),
         LINE_FIELDS,
         groups=column_groups(F.col("header"), "area", measures),
         priced_per_product=F.transform("header", lambda name: name.endswith("_CAPACITY_PRICE_[EUR/MW]")),
@@ -127,7 +127,7 @@ def _area_rows(load: Load, feed: str, table: Table, measures: Mapping[str, str])
 
 
 def load_demands(load: Load) -> None:
-    """Append the tendered demand per product and area from sheets that are not loaded yet."""
+    """Store the tendered demand per product and area from new and corrected sheets."""
     load.append(DEMANDS, _area_rows(load, "reserve_demand", DEMANDS, DEMAND_MEASURES))
 
 
@@ -158,7 +158,7 @@ def bid_lines(sheets: DataFrame) -> DataFrame:
 
 def load_bids(load: Load) -> None:
     """Append anonymous bids. A table does not get the price columns that its sheets never fill."""
-    bids = bid_lines(load.new_files(BIDS, load.texts("reserve_bid")))
+    bids = bid_lines(load.changed_files(["reserve_bid"], BIDS).select("source", "payload"))
     append_filled_columns(load, BIDS, load.accept("reserve_bid", bids).drop("source", "line_no"))
 
 
@@ -170,7 +170,7 @@ def column_name(header: Column) -> Column:
 
 def load_sheets(load: Load) -> None:
     """Append new sheets of all four feeds as they are, to tables with the union of their columns."""
-    sheets = load.shared(load.new_files(SHEET_COLUMNS, stack(load.texts(feed) for feed in FEEDS)))
+    sheets = load.shared(load.changed_files(FEEDS, SHEET_COLUMNS, SHEETS).select("source", "payload"))
     names = F.transform("header", column_name)
     origin = (F.col("source").alias("file_path"), path_part("source", 1).alias("table_name"))
     load.append(SHEET_COLUMNS, read_headers(sheets).select(*origin, F.array_compact(names).alias("column_names")))

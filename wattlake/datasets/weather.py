@@ -1,20 +1,21 @@
 """Gridded weather: hourly values per place, means per region, and maps from places to areas."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlake.datasets.regions import outlines
+from wattlake.datasets.regions import NO_REGION, outlines
 from wattlake.functions.text import lookup
-from wattlake.functions.times import moment
-from wattlake.operators.keys import latest
-from wattlake.operators.ordered import Series, with_neighbours
+from wattlake.functions.times import DAY
+from wattlake.operators.keys import earliest, latest, unseen
 from wattlake.operators.spatial import join_shapes, with_first_shape
+from wattlake.plans.ledgers import ALWAYS, TimeRange, within
 from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
-from wattlake.sources import grib
 from wattlake.sources.landing import Landing
+from wattlake.warehouse.merging import refresh
 from wattlake.warehouse.store import Table
 
 PLACE = ["latitude", "longitude"]
@@ -22,12 +23,10 @@ TIME_AND_PLACE = ("valid_time", *PLACE)
 VARIABLES = ["u10", "v10", "t2m", "ssr", "tp"]
 
 RAW_GRID = Table("raw_grid", time="valid_time", key=TIME_AND_PLACE, lookup=tuple(PLACE))
-DECODED_GRID = Table("decoded_grid", time="valid_time", key=TIME_AND_PLACE, lookup=tuple(PLACE))
-DECODED_FILES = Table("decoded_files")
 HOURLY_GRID = Table("hourly_grid", time="valid_time", key=TIME_AND_PLACE, lookup=tuple(PLACE))
 REGION_MEANS = Table("region_means", "valid_time", "month", key=("valid_time", "nuts_id"), lookup=("nuts_id",))
 FIRST_REGION_MEANS = Table("first_region_means", "valid_time", "month", key=("valid_time", "nuts"), lookup=("nuts",))
-PLACE_REGIONS = Table("place_regions")
+REGION_MAP = Table("region_map", key=tuple(PLACE))
 PLACE_POSTCODES = Table("place_postcodes")
 
 FIRST_TIME = datetime(2022, 1, 1)
@@ -40,15 +39,20 @@ MEASURE_NAMES = {
     "v10": "wind_meridional",
     "tp": "precipitation",
 }
-NO_REGION, NO_POSTCODE = "x", "0"
+NO_POSTCODE = "0"
 # Offshore places get a pseudo postcode of their sea. Earlier layers take precedence.
 SEA_CODES = {"baltic": "100001", "nordic": "100000"}
 POSTCODE_LAYERS = [*SEA_CODES, "postcode"]
 
 
+def rounded(grid: DataFrame) -> DataFrame:
+    """The grid with places rounded to two decimals, which removes single-precision noise."""
+    return grid.withColumns({name: F.rint(F.col(name) * 100) / 100 for name in PLACE})
+
+
 def rounded_grid(landing: Landing) -> DataFrame:
-    """The landed grid with places rounded to two decimals, which removes single-precision noise."""
-    return landing.table("weather_grid").withColumns({name: F.rint(F.col(name) * 100) / 100 for name in PLACE})
+    """The whole landed grid, :func:`rounded`."""
+    return rounded(landing.table("weather_grid"))
 
 
 def each_once(grid: DataFrame) -> DataFrame:
@@ -61,19 +65,52 @@ def wind_speed() -> Column:
     return F.sqrt(F.col("u10") * F.col("u10") + F.col("v10") * F.col("v10"))
 
 
-def hourly_weather(grid: DataFrame, after: datetime | None = None) -> DataFrame:
-    """Complete grid rows later than ``after``, with wind speed and the hour's radiation ``ghi``.
+def _nearest_rows(
+    hours: DataFrame, places: DataFrame, near: TimeRange, far: TimeRange, pick: Callable[..., DataFrame]
+) -> DataFrame:
+    """Each place's picked row among the near times. The far ones are read only if some place has none there."""
+
+    def picked(wanted: DataFrame, times: TimeRange) -> DataFrame:
+        rows = hours.where(within("valid_time", [times])).select(*TIME_AND_PLACE, "ssr")
+        return materialize(wanted.join(pick(rows, PLACE, "valid_time"), PLACE, "left"))
+
+    found = picked(places.select(*PLACE).distinct(), near)
+    missing = found.where("valid_time is null").select(*PLACE)
+    return (found if missing.isEmpty() else found.union(picked(missing, far))).dropna()
+
+
+def affected_hours(hours: DataFrame, places: DataFrame, changed: TimeRange) -> TimeRange:
+    """The changed times, extended to the places' next rows, whose radiation depends on the rows before them."""
+    begin, end = changed
+    following = _nearest_rows(hours, places, (end, end + DAY), (end + DAY, datetime.max), earliest)
+    last = following.select(F.max("valid_time")).first()[0]
+    return begin, last + datetime.resolution if last else end
+
+
+def with_wind_and_radiation(hours: DataFrame, times: TimeRange) -> DataFrame:
+    """Of complete rows, one per time and place, those within ``times``, with ``wind_speed`` and ``ghi``.
 
     Radiation arrives accumulated from 01:00 to the next midnight, so ``ghi`` is its rise since the
-    place's previous row. Of the rows up to ``after`` only each place's last one is looked at.
+    place's previous row. A place has one row per hour at most, which bounds its window.
     """
-    complete = grid.select(*TIME_AND_PLACE, *VARIABLES).dropna(subset=VARIABLES)
-    is_new = F.col("valid_time") > moment(after) if after else F.lit(True)
-    rows = each_once(complete.where(is_new)).unionByName(latest(complete.where(~is_new), PLACE, "valid_time"))
-    rows = with_neighbours(rows, Series(PLACE, "valid_time"), before={"previous_ssr": "ssr"}).where(is_new)
-    rise = F.when(F.hour("valid_time") != 0, F.col("ssr") - F.col("previous_ssr"))
-    rows = rows.withColumns({"ghi": F.greatest(rise, F.lit(0.0)), "wind_speed": wind_speed()})
-    return rows.withColumnsRenamed(MEASURE_NAMES).select(*TIME_AND_PLACE, *HOURLY_MEASURES)
+    is_due, (begin, _) = within("valid_time", [times]), times
+    rows = hours.where(is_due)
+    if times != ALWAYS:
+        previous = _nearest_rows(hours, rows, (begin - DAY, begin), (datetime.min, begin - DAY), latest)
+        rows = rows.unionByName(previous, allowMissingColumns=True)
+    rise = F.col("ssr") - F.lag("ssr").over(Window.partitionBy(*PLACE).orderBy("valid_time"))
+    radiation = F.greatest(F.when(F.hour("valid_time") != 0, rise), F.lit(0.0))
+    return rows.withColumns({"ghi": radiation, "wind_speed": wind_speed()}).where(is_due)
+
+
+def as_measures(hours: DataFrame) -> DataFrame:
+    """Rows with wind and radiation, in the columns of the hourly grid."""
+    return hours.withColumnsRenamed(MEASURE_NAMES).select(*TIME_AND_PLACE, *HOURLY_MEASURES)
+
+
+def _region_shapes(landing: Landing, condition: Column | bool = True) -> DataFrame:
+    shapes = outlines(landing, F.expr("layer = 'nuts' and area_code is not null") & condition)
+    return shapes.select("shape_id", F.col("area_code").alias("nuts_id"), "geometry")
 
 
 def places_in_regions(landing: Landing, grid: DataFrame, condition: Column | bool = True) -> DataFrame:
@@ -81,78 +118,78 @@ def places_in_regions(landing: Landing, grid: DataFrame, condition: Column | boo
 
     Outlines are tested once per place; the hourly rows then need only an equi-join with the result.
     """
-    shapes = outlines(landing, F.expr("layer = 'nuts' and area_code is not null") & condition)
-    shapes = shapes.select("shape_id", F.col("area_code").alias("nuts_id"), "geometry")
-    return materialize(join_shapes(grid.select(*PLACE).distinct(), shapes).drop("shape_id").distinct())
+    held = join_shapes(grid.select(*PLACE).distinct(), _region_shapes(landing, condition))
+    return materialize(held.drop("shape_id").distinct())
 
 
-def load_raw_grid(load: Load) -> None:
-    """Append the grid rows as they landed, from the latest stored hour up to the last final one."""
-    time = F.col("valid_time")
-    published = (time >= moment(FIRST_TIME)) & (time < moment(load.now - PUBLICATION_DELAY))
-    rows = load.landing.table("weather_grid").where(published & load.after_latest(RAW_GRID))
-    load.append(RAW_GRID, each_once(rows))
-
+def region_map(load: Load, grid: DataFrame) -> DataFrame:
+    """The stored map from each place to all its ``nuts_ids`` and the first, ``nuts``, extended by the grid's places."""
+    places, known = grid.select(*PLACE).distinct(), load.staged()
+    if REGION_MAP in known:
+        places = places.join(known.read(REGION_MAP), PLACE, "left_anti")
+        if places.isEmpty():
+            return known.read(REGION_MAP)
+    held = join_shapes(places, _region_shapes(load.landing)).unionByName(places, allowMissingColumns=True)
+    first = F.coalesce(F.min_by("nuts_id", "shape_id"), F.lit(NO_REGION))
+    load.append(REGION_MAP, held.groupBy(*PLACE).agg(first.alias("nuts"), F.collect_set("nuts_id").alias("nuts_ids")))
+    return load.staged().read(REGION_MAP)
 
-def _overlaid(stored: DataFrame, new: DataFrame) -> DataFrame:
-    both = stored.alias("stored").join(new.alias("new"), list(TIME_AND_PLACE), "full")
-    values = (F.coalesce(f"new.{name}", f"stored.{name}").alias(name) for name in grib.VARIABLE_NAMES)
-    return both.select(*TIME_AND_PLACE, *values)
 
+def load_raw_grid(load: Load) -> None:
+    """Append the grid rows as they landed, up to the last final hour."""
+    published = (FIRST_TIME, load.now - PUBLICATION_DELAY)
+    if arrivals := load.arrivals(RAW_GRID, "weather_grid", "valid_time", limits=published):
+        rows = each_once(arrivals.unseen)
+        if (touched := load.stored.touched_by(RAW_GRID, arrivals.unseen)).parts(RAW_GRID):
+            rows = unseen(rows, touched.read(RAW_GRID), RAW_GRID.key)
+        load.append(RAW_GRID, rows)
 
-def store_grib_files(load: Load, files: DataFrame) -> None:
-    """Decode new GRIB files and merge their values into the stored grid.
 
-    Some services publish a file per variable, so a stored value stays unless a new one replaces it.
-    """
-    fields = load.accept("weather_grib", grib.read_fields(load.new_files(DECODED_FILES, files)))
-    load.merge(DECODED_GRID, grib.grid_rows(fields, grib.VARIABLE_NAMES), _overlaid)
-    load.append(DECODED_FILES, fields.select(F.col("source").alias("file_path")).distinct())
+def _changed_hours(load: Load, table: Table) -> DataFrame | None:
+    """The hourly weather of all places at the times that newly landed rows affect; None if nothing has landed."""
 
+    def complete(grid: DataFrame) -> DataFrame:
+        return rounded(grid).select(*TIME_AND_PLACE, *VARIABLES).dropna(subset=VARIABLES)
 
-def load_grib(load: Load) -> None:
-    """Decode the landed GRIB files."""
-    store_grib_files(load, load.landing.binaries("weather_grib"))
+    if not (arrivals := load.arrivals(table, "weather_grid", "valid_time")):
+        return None
+    hours, new, times = each_once(complete(arrivals.covered)), complete(arrivals.unseen), ALWAYS
+    if not arrivals.is_first_load:
+        first, last = new.select(F.min("valid_time"), F.max("valid_time")).first()
+        if first is None:
+            return None
+        times = affected_hours(hours, new, (first, last + datetime.resolution))
+    return as_measures(with_wind_and_radiation(hours, times))
 
 
 def load_hourly_grid(load: Load) -> None:
-    """Append the hourly weather of every place from the hour after the latest stored one."""
-    load.append(HOURLY_GRID, hourly_weather(rounded_grid(load.landing), load.latest_time(HOURLY_GRID)))
+    """Update the hourly weather of every place by the rows that have landed, however late."""
+    if (hours := _changed_hours(load, HOURLY_GRID)) is not None:
+        refresh(load, HOURLY_GRID, hours)
 
 
 def load_region_means(load: Load) -> None:
-    """Append hourly means over the places of every region, at all levels."""
-    grid = rounded_grid(load.landing)
-    hourly = hourly_weather(grid, load.latest_time(REGION_MEANS))
-    means = hourly.join(places_in_regions(load.landing, grid), PLACE).groupBy("valid_time", "nuts_id").agg(
+    """Update the hourly means over the places of every region, at all levels."""
+    if (hours := _changed_hours(load, REGION_MEANS)) is None:
+        return
+    located = hours.join(region_map(load, hours), PLACE).withColumn("nuts_id", F.explode("nuts_ids"))
+    means = located.groupBy(*REGION_MEANS.key).agg(
         F.count("*").alias("n_places"), *(F.avg(name).alias(name) for name in (*PLACE, *HOURLY_MEASURES))
     )
-    load.append(REGION_MEANS, means)
-
-
-def _place_regions(load: Load, grid: DataFrame) -> DataFrame:
-    """The stored map from each place to its one region, extended by the places that it lacks."""
-    places = grid.select(*PLACE).distinct()
-    known = load.stored.read(PLACE_REGIONS) if PLACE_REGIONS in load.stored else None
-    if known is not None:
-        places = places.join(known, PLACE, "left_anti")
-        if places.isEmpty():
-            return known
-    shapes = outlines(load.landing, "layer = 'nuts' and area_code is not null").withColumnRenamed("area_code", "nuts")
-    located = materialize(with_first_shape(places, shapes, "nuts", ["shape_id"], NO_REGION))
-    load.append(PLACE_REGIONS, located)
-    return located if known is None else known.unionByName(located)
+    refresh(load, REGION_MEANS, means)
 
 
 def load_first_region_means(load: Load) -> None:
-    """Append hourly means per region, with each place in one region and each variable on its own."""
-    grid = rounded_grid(load.landing).where(load.after_latest(FIRST_REGION_MEANS))
-    regions = _place_regions(load, grid).where(F.col("nuts") != NO_REGION)
-    means = each_once(grid).join(regions, PLACE).groupBy("valid_time", "nuts").agg(
+    """Update the hourly means per region, with each place in one region and each variable on its own."""
+    if not (arrivals := load.arrivals(FIRST_REGION_MEANS, "weather_grid", "valid_time")):
+        return
+    grid = rounded(arrivals.whole_days())
+    regions = region_map(load, grid).where(F.size("nuts_ids") > 0)
+    means = each_once(grid).join(regions, PLACE).groupBy(*FIRST_REGION_MEANS.key).agg(
         F.substring("nuts", 1, 2).alias("country"),
         *(F.avg(variable).alias(name) for variable, name in MEASURE_NAMES.items()),
     )
-    load.append(FIRST_REGION_MEANS, means)
+    refresh(load, FIRST_REGION_MEANS, means)
 
 
 def load_place_postcodes(load: Load) -> None:

@@ -7,7 +7,10 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattlake.functions.text import column, quoted
+from wattlake.functions.text import column, quoted, sql_text
+from wattlake.session import materialize
+
+MAX_LISTED_VALUES = 2000
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick, order: str | Column) -> DataFrame:
@@ -41,6 +44,20 @@ def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_null_safe(rows, known.select(*key).distinct(), key, "left_anti")
 
 
+def without_values(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop bulky rows by the one column of ``unwanted``, which holds texts or whole numbers and no nulls.
+
+    A plain anti-join would start to shuffle the rows before Spark knows that few are unwanted. So a
+    few values become a filter, and more are written out first, which tells Spark their size.
+    """
+    (name,) = unwanted.columns
+    values = unwanted.limit(MAX_LISTED_VALUES + 1).toArrow()[name].to_pylist()
+    if len(values) > MAX_LISTED_VALUES:
+        return rows.join(materialize(unwanted), name, "left_anti").select(*rows.columns)
+    literals = ", ".join(sql_text(value) if isinstance(value, str) else str(value) for value in values)
+    return rows.where(f"{quoted(name)} not in ({literals})") if values else rows
+
+
 def first_present(candidates: Sequence[str], names: str | Column) -> Column:
     """The first of some candidate key columns that an array of column names holds, else null."""
     return F.coalesce(*(F.when(F.array_contains(names, candidate), candidate) for candidate in candidates))

@@ -1,19 +1,34 @@
 """One run of a load job: where it reads, what it still has to load and what it rejects."""
 
 import logging
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import reduce, wraps
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.times import moment
-from wattlake.operators.keys import unseen
+from wattlake.operators.keys import unseen, without_values
 from wattlake.operators.reshape import stack
-from wattlake.session import materialize
-from wattlake.sources.landing import Landing, failed_download, usable
+from wattlake.plans.ledgers import (
+    ALWAYS,
+    DOWNLOADS,
+    LANDED_FILE,
+    LANDED_FILES,
+    SERIES_MARKS,
+    Arrivals,
+    TimeRange,
+    counting_downloads,
+    united,
+    within,
+)
+from wattlake.session import materialize, small_frame
+from wattlake.sources.landing import TEXT_FILES, DownloadLog, Landing, failed_download, usable
+from wattlake.warehouse.merging import withdraw
 from wattlake.warehouse.store import Dataset, Table, Transaction
 
 log = logging.getLogger(__name__)
@@ -25,21 +40,31 @@ class Load(Transaction):
     """A transaction that fills a dataset from a landing zone.
 
     What the job cannot use goes to the dataset's ``rejected`` table instead of stopping it.
-    ``now`` is the run's time in UTC, and ``recreate`` forces one-time loads to run again.
+    ``now`` is the run's time in UTC, and ``recreate`` forces one-time loads to run again. Series
+    that land as rows are loaded only for the ``times`` of this run. The ledgers change together
+    with the tables, so a stopped run is simply done again.
     """
 
-    def __init__(self, landing: Landing, stored: Dataset, now: datetime | None = None, recreate: bool = False):
+    def __init__(
+        self,
+        landing: Landing,
+        stored: Dataset,
+        now: datetime | None = None,
+        recreate: bool = False,
+        times: TimeRange = ALWAYS,
+    ):
         super().__init__(stored)
         self.landing = landing
         self.now = now or datetime.now(UTC).replace(tzinfo=None)
         self.recreate = recreate
-        self._reports: list[DataFrame] = []
+        self.times = times
+        self._entries: dict[Table, list[DataFrame]] = defaultdict(list)
 
-    def report(self, feed: str, rows: DataFrame, reason: str | Column) -> None:
+    def report(self, feed: str | Column, rows: DataFrame, reason: str | Column) -> None:
         """Record rows, which have a ``source`` and perhaps a ``line_no``, as rejected."""
         line_no = F.col("line_no") if "line_no" in rows.columns else F.lit(None)
         columns = (F.lit(feed), F.col("source"), line_no.cast("bigint"), F.lit(reason))
-        self._reports.append(rows.select(*columns).toDF(*REJECTED.key))
+        self._entries[REJECTED].append(rows.select(*columns).toDF(*REJECTED.key))
 
     def usable(self, feed: str, downloads: DataFrame) -> DataFrame:
         """Text downloads without the failed ones, which are reported."""
@@ -50,39 +75,103 @@ class Load(Transaction):
         """The feed's usable text files."""
         return self.usable(feed, self.landing.texts(feed))
 
-    def accept(self, feed: str, parsed: DataFrame) -> DataFrame:
+    def accept(self, feed: str | Column, parsed: DataFrame) -> DataFrame:
         """The rows whose ``rejected`` reason is null. The others are reported; both are parsed once."""
-        parsed = self.shared(parsed)
+        return self.accept_stored(feed, self.shared(parsed))
+
+    def accept_stored(self, feed: str | Column, parsed: DataFrame) -> DataFrame:
+        """Like :meth:`accept`, for rows that lie in files already and so need no cache."""
         self.report(feed, parsed.where("rejected is not null"), F.col("rejected"))
         return parsed.where("rejected is null").drop("rejected")
 
-    def new_files(self, table: Table, files: DataFrame) -> DataFrame:
-        """The files of which ``table`` has no rows yet, going by its ``file_path`` column."""
-        if not self.stored.parts(table):
-            return files
-        loaded = self.stored.read(table).select(F.col("file_path").alias("source")).distinct()
-        return files.join(materialize(loaded), "source", "left_anti")
-
-    def latest_time(self, table: Table) -> datetime | None:
-        """The latest time stored in a table; None while it is empty."""
-        return max((latest for _, latest in self.stored.time_ranges(table).values()), default=None)
+    def _entries_of(self, ledger: Table, table: Table) -> DataFrame | None:
+        if ledger not in self.stored or table not in self.stored:
+            return None
+        entries = counting_downloads(self.stored) if ledger == DOWNLOADS else self.stored.read(ledger)
+        return entries.where(F.col("target") == table.name).drop("target")
 
-    def after_latest(self, table: Table, inclusive: bool = False) -> Column:
-        """Whether a row is later than all that a table has stored or, if ``inclusive``, as late."""
-        time, latest = F.col(table.time), self.latest_time(table)
-        if latest is None:
-            return F.lit(True)
-        return time >= moment(latest) if inclusive else time > moment(latest)
+    def changed_files(self, feeds: Sequence[str], *tables: Table, log: DownloadLog = TEXT_FILES) -> DataFrame:
+        """The usable downloads, with their ``feed``, that are new to the tables or replace loaded ones.
 
-    def resume(self, table: Table, rows: DataFrame, from_midnight: bool = False) -> DataFrame:
-        """The rows from each member's latest stored time (or day) on whose keys are not stored yet.
+        The rows of replaced downloads are withdrawn from the tables by their ``file_path``, also if
+        the new download has failed.
+        """
+        files = stack(self.landing.current(feed, log).withColumn("feed", F.lit(feed)) for feed in feeds)
+        has_failed = failed_download() if ("payload", "string") in files.dtypes else F.length("payload") == 0
+        replaced = small_frame(self.spark, [], "source string, replaces boolean")
+        if any(table in self.stored for table in tables):
+            files, replaced = self._due(files, tables)
+        entries = self.shared(files.select("feed", "source", "serial", has_failed.alias("failed")))
+        entries = entries.join(replaced, "source", "left").fillna(False, "replaces")
+        self.report(F.col("feed"), entries.where("failed"), "failed download")
+        self.report(F.col("feed"), entries.where("failed and replaces"), "rows withdrawn")
+        stamped = entries.withColumns({"target": F.lit(tables[0].name), "version": F.lit(self.stored.version + 1)})
+        self._entries[DOWNLOADS].append(stamped)
+        return files.where(~has_failed)
+
+    def _due(self, files: DataFrame, tables: Sequence[Table]) -> tuple[DataFrame, DataFrame]:
+        """The files whose source has another download than the ledger says, and the sources that were loaded before."""
+        listed = files.select("feed", "source", "serial")
+        if (loaded := self._entries_of(DOWNLOADS, tables[0])) is None:
+            # Tables without a ledger, such as copies, may hold rows of any download.
+            loaded = listed.withColumns({"serial": F.lit(None), "version": F.lit(0)})
+        compared = listed.join(loaded.withColumnRenamed("serial", "loaded"), ["feed", "source"], "left")
+        is_due = F.bool_or(~F.equal_null("serial", "loaded")).alias("is_due")
+        firsts = (F.min(name).alias(name) for name in ("serial", "version"))
+        sources = self.shared(compared.groupBy("source").agg(is_due, *firsts))
+        first_serial, first_version = sources.where("is_due").select(F.min("serial"), F.min("version")).first()
+        replaced = sources.where("is_due and version is not null").select("source", F.lit(True).alias("replaces"))
+        if first_version is not None:
+            paths = materialize(replaced.select(F.col("source").alias("file_path")))
+            for table in tables:
+                withdraw(self, table, paths, among=self.stored.written_from(first_version))
+        if first_serial is None:
+            return files.limit(0), replaced
+        is_recent = F.col("serial") >= first_serial
+        unchanged = listed.where(is_recent).join(sources.where("not is_due"), "source", "left_semi").select("source")
+        return without_values(files.where(is_recent), unchanged), replaced
+
+    def arrivals(
+        self,
+        table: Table,
+        landed: str,
+        time: str | None,
+        wanted: Column | str = "true",
+        limits: TimeRange = ALWAYS,
+        evolving: bool = False,
+    ) -> Arrivals | None:
+        """The ``wanted`` rows of a landed table that ``table`` has yet to see; None if no file holds any.
+
+        Of rows with a ``time``, only those within both this run's times and the ``limits`` are due.
+        """
+        span = (max(self.times[0], limits[0]), min(self.times[1], limits[1])) if time else ALWAYS
+        ledger = self._entries_of(LANDED_FILES, table)
+        entries = [] if ledger is None else ledger.toArrow().to_pylist()
+        taken = {(entry["path"], entry["stamp"]): united(entry["ranges"]) for entry in entries}
+        stamps = self.landing.file_stamps(landed)
+        due, changes = defaultdict(list), []
+        for path, stamp in stamps.items():
+            before = taken.get((path, stamp), ())
+            if (after := united([*before, span])) != before:
+                due[before].append(path)
+                changes.append((table.name, path, stamp, after))
+        if not due and table in self.stored:
+            return None
+        self._entries[LANDED_FILES].append(small_frame(self.spark, changes, LANDED_FILE))
+
+        new = stack(
+            self.landing.rows_in(landed, paths, evolving).where(within(time, [span]) & ~within(time, before))
+            for before, paths in (due or {(): []}).items()
+        )
+        covered = self.landing.table(landed).where(within(time, united(chain([span], *set(taken.values())))))
+        return Arrivals(new.where(wanted), covered.where(wanted), time, is_first_load=not taken)
+
+    def resume(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows from each member's latest stored time on whose keys are not stored yet.
 
         The latest time is taken up again because a load may have ended with only some of its rows.
         """
-        starts = {
-            member: datetime(latest.year, latest.month, latest.day) if from_midnight else latest
-            for member, (_, latest) in self.stored.time_ranges(table).items()
-        }
+        starts = {member: latest for member, (_, latest) in self.stored.time_ranges(table).items()}
         if not starts:
             return rows
         name, time = table.member(), F.col(table.time)
@@ -92,21 +181,32 @@ class Load(Transaction):
         overlap = self.stored.only(lambda part: (part.member, part.period) in last_periods).read(table).where(due)
         return unseen(rows.where(due), overlap, table.key)
 
-    def resume_each(self, table: Table, rows: DataFrame, series: str, mark: Column | None = None) -> DataFrame:
-        """The rows beyond the stored ones of their own series, by time or by a ``mark`` derived from it."""
-        if not self.stored.parts(table):
-            return rows
-        mark = F.col(table.time) if mark is None else mark
-        reached = materialize(self.stored.read(table).groupBy(series).agg(F.max(mark).alias("_reached")))
-        beyond = F.col("_reached").isNull() | (mark > F.col("_reached"))
-        return rows.join(reached, series, "left").where(beyond).select(*rows.columns)
+    def append_beyond(self, table: Table, rows: DataFrame, series: str, mark: Column | None = None) -> None:
+        """Append the rows beyond the stored ones of their own series, by time or by a ``mark`` derived from it."""
+        mark = (F.col(table.time) if mark is None else mark).cast("timestamp_ntz")
+
+        def marks_of(dataset: Dataset) -> DataFrame:
+            return dataset.read(table).groupBy(F.col(series).alias("series")).agg(F.max(mark).alias("reached"))
+
+        if self.stored.parts(table):
+            if (reached := self._entries_of(SERIES_MARKS, table)) is None:
+                reached = materialize(marks_of(self.stored))
+            beyond = F.col("reached").isNull() | (mark > F.col("reached"))
+            rows = rows.join(reached.toDF(series, "reached"), series, "left").where(beyond).select(*rows.columns)
+        self.append(table, rows)
+        written = self.staged().since(self.stored) if SERIES_MARKS in self.stored else self.staged()
+        if written.parts(table):
+            self._entries[SERIES_MARKS].append(marks_of(written).withColumn("target", F.lit(table.name)))
 
     def _commit(self) -> None:
-        if self._reports:
-            rejected = stack(self._reports)
-            if REJECTED in self.stored:
-                rejected = unseen(rejected, self.stored.read(REJECTED), REJECTED.key)
-            self.append(REJECTED, rejected.hint("rebalance"))
+        for table, parts in self._entries.items():
+            entries = stack(parts)
+            if table == REJECTED and table in self.stored:
+                entries = unseen(entries, self.stored.read(table), table.key)
+            if table in (LANDED_FILES, SERIES_MARKS):
+                self.upsert(table, entries)
+            elif table not in self.stored or not self.shared(entries).isEmpty():
+                self.append(table, entries.hint("rebalance"))
         super()._commit()
 
 
@@ -129,9 +229,16 @@ def once(table: Table) -> Callable[[Job], Job]:
     return decorate
 
 
-def run(landing: Landing, stored: Dataset, *jobs: Job, now: datetime | None = None, recreate: bool = False) -> Dataset:
+def run(
+    landing: Landing,
+    stored: Dataset,
+    *jobs: Job,
+    now: datetime | None = None,
+    recreate: bool = False,
+    times: TimeRange = ALWAYS,
+) -> Dataset:
     """Run jobs as one transaction and return the dataset's new version."""
-    with Load(landing, stored, now, recreate) as load:
+    with Load(landing, stored, now, recreate, times) as load:
         for job in jobs:
             job(load)
     return load.result

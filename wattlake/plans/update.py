@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.datasets import (
+    areas,
     auctions,
     buildings,
     commodities,
@@ -25,25 +26,35 @@ from wattlake.datasets import (
     system_balance,
     tariffs,
     weather,
+    weather_files,
 )
 from wattlake.operators.reshape import stack
+from wattlake.plans.ledgers import LEDGERS
 from wattlake.plans.loading import REJECTED, Job, run
 from wattlake.session import in_parallel, scratch_folder, small_frame
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog
 from wattlake.warehouse.store import Dataset
 
+POWER_SERIES = (
+    power.load_net_generation,
+    power.load_area_series,
+    power.load_border_flows,
+    power.load_plant_generation,
+    power.load_other_cells,
+)
 DATASETS: dict[str, Sequence[Job]] = {
     "appliances": [households.load_appliances],
     "auctions": [auctions.load_auctions],
-    "building_meters": [buildings.load_meters],
+    "building_meters": [buildings.load_meters, buildings.load_buildings],
     "building_typology": [buildings.load_typology],
     "capacity_factors": [renewables.load_capacity_factors],
     "charging": [registers.load_chargers, registers.load_charger_sheets, tariffs.load_stations],
     "commodities": [commodities.load_oil, commodities.load_gas, commodities.load_coal, commodities.load_carbon],
     "exchange": [exchange.load_reports, exchange.load_trades],
     "frequency": [frequency.load_frequency],
-    "gas": [gas.load_readings, gas.load_revisions, gas.load_network_lists],
+    "gas": [gas.load_readings, gas.load_network_lists],
+    "gas_revisions": [gas.load_revisions],
     "gas_storage": [gas.load_storage],
     "grid_fees": [tariffs.load_grid_fees],
     "heat_density": [buildings.load_heat_density, buildings.load_footprints],
@@ -54,13 +65,7 @@ DATASETS: dict[str, Sequence[Job]] = {
     "national_statistics": [statistics.load_heat_profiles, renewables.load_national_capacity],
     "plants": [power.load_plants],
     "postcodes": [regions.load_postcodes],
-    "power": [
-        power.load_net_generation,
-        power.load_area_series,
-        power.load_border_flows,
-        power.load_plant_generation,
-        power.load_lookups,
-    ],
+    "power": [*POWER_SERIES, power.load_unit_capacities, areas.load_lookups],
     "regions": [regions.load_regions],
     "reserve": [reserve.load_demands, reserve.load_fcr_results, reserve.load_frr_results, reserve.load_bids],
     "reserve_sheets": [reserve.load_sheets],
@@ -71,7 +76,7 @@ DATASETS: dict[str, Sequence[Job]] = {
     "turbines": [renewables.load_power_curves],
     "unit_register": [registers.load_units],
     "weather": [weather.load_raw_grid],
-    "weather_grib": [weather.load_grib],
+    "weather_grib": [weather_files.load_region_weather],
     "weather_hourly": [
         weather.load_hourly_grid,
         weather.load_region_means,
@@ -89,7 +94,7 @@ def _row_counts(name: str, before: Dataset, after: Dataset) -> DataFrame:
     """Rows written and stored, per table; counting reads only the files' footers."""
     counts = [small_frame(after.spark, [(0, 0)], "rows_written bigint, rows_total bigint")]
     for view, figure in ((after.since(before), "rows_written"), (after, "rows_total")):
-        tables = [table for table in view.tables.values() if table != REJECTED and view.parts(table)]
+        tables = [table for table in view.tables.values() if table not in (REJECTED, *LEDGERS) and view.parts(table)]
         counts += [view.read(table).agg(F.count("*").alias(figure)) for table in tables]
     return stack(counts).withColumn("dataset", F.lit(name))
 
@@ -102,21 +107,27 @@ def update(
     recreate: bool = False,
     catalog: Catalog | None = None,
     datasets: Mapping[str, Sequence[Job]] = DATASETS,
+    begin: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Bring the named datasets, or all, up to date, and report each one's written and stored rows.
 
     Every dataset is a folder below ``store`` and a namespace in the catalog. Its stored tables
-    alone decide what is loaded: one-time loads run only while their table is empty or if
-    ``recreate`` is set, and continuous loads go on from where they stopped.
+    and ledgers alone decide what is loaded: one-time loads run only while their table is empty or
+    if ``recreate`` is set, and continuous loads take what has landed or changed since their last run.
+
+    Of the gas, power and weather series only the times ``begin <= time < end`` are loaded. A later
+    update with a wider range extends them in both directions.
     """
     if unknown := sorted(set(names) - set(datasets)):
         raise UnknownDataset(f"Unknown datasets: {', '.join(unknown)}. Choose from: {', '.join(datasets)}.")
     spark = landing.spark
     catalog = catalog or Catalog(spark)
+    times = (begin or datetime.min, end or datetime.max)
 
     def update_one(name: str) -> DataFrame:
         before = Dataset.open(spark, f"{store}/{name}")
-        after = run(landing, before, *datasets[name], now=now, recreate=recreate)
+        after = run(landing, before, *datasets[name], now=now, recreate=recreate, times=times)
         catalog.publish(name, after)
         return _row_counts(name, before, after)
 

@@ -89,15 +89,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/wattlake-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and read them back.
+def materialize(rows: DataFrame, options: dict[str, int] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared scratch folder, with any ``options`` of Parquet, and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the real
     size of the rows: as a join side they are broadcast only if that size is below the session's
     threshold, and otherwise shuffled, with hot keys split by adaptive execution.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,16 +1,15 @@
 """Zip archives, the XML record files inside them, and SQLite files.
 
-Spark cannot open these, so members are unpacked in Python tasks. They leave those tasks in blocks
-of bounded size, and the parsing of a large archive is shared by the whole cluster.
+Spark cannot open these, so Python tasks do. An archive's members are dealt out still compressed,
+each is inflated once, and it leaves its task in blocks of bounded size.
 """
 
 import csv
-import gzip
 import io
 import lzma
 import re
-import shutil
 import sqlite3
+import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +17,7 @@ from contextlib import closing
 from decimal import Decimal
 from functools import partial
 from itertools import batched
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattlake.session import ship_with_tasks, spread
+from wattlake.operators.keys import without_values
+from wattlake.session import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -33,6 +34,14 @@ BLOCK_BYTES = 1 << 20
 BLOCK_RECORDS = 1000
 BLOCKS_PER_BATCH = 16
 BUNDLE_NAME = r"\.(?:zip|sqlite)\z"
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+UNREADABLE_ARCHIVE = "unreadable archive"
+# Parquet's default row groups would make a reader hold thousands of blocks at once.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1 << 23,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
 
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
@@ -48,13 +57,14 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema:
     return rows.mapInArrow(run, spark_schema)
 
 
-def open_archive(payload: bytes) -> zipfile.ZipFile | None:
-    """The archive, or None if it is cut off or encrypted, or if any member fails its checksum."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(payload))
-        return None if archive.testzip() else archive
-    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError):
-        return None
+def all_or_nothing(blocks: DataFrame, damage: str = "rejected is not null") -> DataFrame:
+    """The blocks of the sources that were read to their end, and of each other source one row that shows its damage.
+
+    Damage shows only while a source is read, so the blocks are written out before any is handed on.
+    """
+    blocks = materialize(blocks, SMALL_ROW_GROUPS)
+    damaged = blocks.where(damage)
+    return without_values(blocks, damaged.select("source").distinct()).union(damaged.dropDuplicates(["source"]))
 
 
 def files_in(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -62,6 +72,47 @@ def files_in(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [member for member in archive.infolist() if not member.is_dir()]
 
 
+def _cut_out_members(pattern: str, source: str, payload: bytes) -> Iterator[dict]:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        members = files_in(archive)
+        for member in (member for member in members if re.fullmatch(pattern, member.filename)):
+            # Opening checks the local header, whose 30 bytes end in the lengths of two fields that follow it.
+            archive.open(member).close()
+            start = member.header_offset + 30 + sum(struct.unpack_from("<HH", payload, member.header_offset + 26))
+            content = payload[start : start + member.compress_size]
+            packed = {"method": member.compress_type, "crc": member.CRC, "size": member.file_size, "content": content}
+            yield {"source": source, "member": member.filename, "n_members": len(members), "packed": packed}
+    except DAMAGE:
+        yield {"source": source}
+
+
+def _inflating(method: int, crc: int, size: int, content: bytes) -> BinaryIO:
+    """A stream that checks the member's checksum at its end."""
+    member = zipfile.ZipInfo()
+    member.compress_type, member.CRC, member.file_size, member.compress_size = method, crc, size, len(content)
+    return zipfile.ZipExtFile(io.BytesIO(content), "r", member)
+
+
+def _read_members(
+    archives: DataFrame, pattern: str, blocks_of: Callable[[str, BinaryIO], Iterator[dict]], columns: str
+) -> DataFrame:
+    def read(source: str, member: str | None, n_members: int | None, packed: dict | None) -> Iterator[dict]:
+        try:
+            for block in blocks_of(member, _inflating(**packed)) if packed else ():
+                yield {"source": source, "member": member, "n_members": n_members, **block}
+        except DAMAGE:
+            packed = None
+        if not packed:
+            yield {"source": source, "rejected": UNREADABLE_ARCHIVE}
+
+    origin = "source string, member string, n_members int"
+    packing = "packed struct<method: int, crc: bigint, size: bigint, content: binary>"
+    members = expand_rows(archives, partial(_cut_out_members, pattern), f"{origin}, {packing}")
+    blocks = expand_rows(spread(members, "source", "member"), read, f"{origin}, {columns}, rejected string")
+    return all_or_nothing(blocks, f"rejected = '{UNREADABLE_ARCHIVE}'")
+
+
 def read_text_members(archives: DataFrame, repeat_header: bool = False) -> DataFrame:
     """The members of zip archives as text ``payload`` blocks that end at line ends.
 
@@ -69,42 +120,32 @@ def read_text_members(archives: DataFrame, repeat_header: bool = False) -> DataF
     with its member's first line. An unreadable archive gives one row that is ``rejected``.
     """
 
-    def blocks(source: str, payload: bytes) -> Iterator[dict]:
-        archive = open_archive(payload)
-        if archive is None:
-            yield {"source": source, "rejected": "unreadable archive"}
-            return
-        members = files_in(archive)
-        for member in members:
-            with archive.open(member) as stream:
-                header = stream.readline() if repeat_header else b""
-                while block := stream.read(BLOCK_BYTES):
-                    text = (header + block + stream.readline()).decode(errors="replace")
-                    yield {"source": source, "member": member.filename, "n_members": len(members), "payload": text}
+    def blocks(member: str, stream: BinaryIO) -> Iterator[dict]:
+        header = stream.readline() if repeat_header else b""
+        while block := stream.read(BLOCK_BYTES):
+            yield {"payload": (header + block + stream.readline()).decode(errors="replace")}
 
-    schema = "source string, member string, n_members int, payload string, rejected string"
-    return expand_rows(spread(archives, "source"), blocks, schema)
+    return _read_members(archives, "(?s).*", blocks, "payload string")
 
 
-def _zipped_texts(payload: bytes) -> dict[str, str]:
-    archive = open_archive(payload)
-    members = files_in(archive) if archive else []
-    return {member.filename: archive.read(member).decode(errors="replace") for member in members}
+def _zipped_texts(payload: bytes) -> Iterator[tuple[str, str]]:
+    archive = zipfile.ZipFile(io.BytesIO(payload))
+    for member in files_in(archive):
+        try:
+            text = archive.read(member).decode(errors="replace")
+        except DAMAGE:
+            text = ""
+        yield member.filename, text
 
 
-def _sqlite_texts(payload: bytes) -> dict[str, str]:
-    texts = {}
-    try:
-        with closing(sqlite3.connect(":memory:")) as database:
-            database.deserialize(payload)
-            for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall():
-                rows, text = database.execute(f"SELECT * FROM `{name.replace('`', '``')}`"), io.StringIO()
-                csv.writer(text).writerow(column[0] for column in rows.description)
-                csv.writer(text).writerows(map(_without_exponent, row) for row in rows)
-                texts[f"{name}.csv"] = text.getvalue()
-    except sqlite3.DatabaseError:
-        return {}
-    return texts
+def _sqlite_texts(payload: bytes) -> Iterator[tuple[str, str]]:
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.deserialize(payload)
+        for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall():
+            rows, text = database.execute(f"SELECT * FROM `{name.replace('`', '``')}`"), io.StringIO()
+            csv.writer(text).writerow(column[0] for column in rows.description)
+            csv.writer(text).writerows(map(_without_exponent, row) for row in rows)
+            yield f"{name}.csv", text.getvalue()
 
 
 def _without_exponent(value: object) -> object:
@@ -112,70 +153,58 @@ def _without_exponent(value: object) -> object:
 
 
 def _bundled_texts(source: str, payload: bytes, serial: int) -> Iterator[dict]:
-    folder = source.rpartition(".")[0]
-    texts = _sqlite_texts(payload) if payload.startswith(b"SQLite") else _zipped_texts(payload)
-    if not texts:
+    folder, is_whole = source.rpartition(".")[0], False
+    try:
+        for name, text in _sqlite_texts(payload) if payload.startswith(b"SQLite") else _zipped_texts(payload):
+            yield {"source": f"{folder}/{name}", "payload": text, "serial": serial}
+            is_whole = True
+    except (*DAMAGE, sqlite3.DatabaseError):
+        is_whole = False
+    if not is_whole:
         yield {"source": source, "payload": "", "serial": serial}
-    for name, text in texts.items():
-        yield {"source": f"{folder}/{name}", "payload": text, "serial": serial}
 
 
 def unbundled(files: DataFrame) -> DataFrame:
     """Files as text, with ``NAME.zip`` and ``NAME.sqlite`` taken as folders of their members or tables.
 
-    A table becomes ``NAME/TABLE.csv``. A bundle that cannot be read becomes an empty, and so failed, download.
+    A table becomes ``NAME/TABLE.csv``. A bundle or member that cannot be read becomes an empty,
+    and so failed, download.
     """
     is_bundle = files["source"].rlike(BUNDLE_NAME)
     members = expand_rows(files.where(is_bundle), _bundled_texts, "source string, payload string, serial bigint")
     return files.where(~is_bundle).withColumn("payload", files["payload"].cast("string")).unionByName(members)
 
 
-def _xml_members(pattern: str, source: str, payload: bytes) -> Iterator[dict]:
-    archive = open_archive(payload)
-    if archive is None:
-        yield {"source": source}
-        return
-    for member in files_in(archive):
-        if re.fullmatch(pattern, member.filename):
-            packed = io.BytesIO()
-            with archive.open(member) as inflated, gzip.GzipFile(None, "w", 1, packed, mtime=0) as deflated:
-                shutil.copyfileobj(inflated, deflated)
-            yield {"source": source, "member": member.filename, "packed": packed.getvalue()}
-
-
-def _record_elements(packed: bytes) -> Iterator[ElementTree.Element]:
+def _record_elements(stream: BinaryIO) -> Iterator[ElementTree.Element]:
     """The children of a document's root. Finished ones leave the tree, which therefore stays small."""
     builder = ElementTree.TreeBuilder()
     document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-    with gzip.open(io.BytesIO(packed)) as stream:
-        while block := stream.read(BLOCK_BYTES):
-            parser.feed(block)
-            for root in document:
-                yield from root[:-1]
-                del root[:-1]
+    while block := stream.read(BLOCK_BYTES):
+        parser.feed(block)
+        for root in document:
+            yield from root[:-1]
+            del root[:-1]
     parser.close()
     yield from document[0]
 
 
-def _flat_records(packed: bytes) -> list[tuple[list[str], list[str | None]]]:
-    return [
-        ([field.tag for field in record], [(field.text or "").strip() or None for field in record])
-        for record in _record_elements(packed)
-    ]
+def _flat_record(record: ElementTree.Element) -> tuple[list[str], list[str | None]]:
+    return [field.tag for field in record], [(field.text or "").strip() or None for field in record]
 
 
-def _record_blocks(source: str, member: str | None, packed: bytes | None) -> Iterator[dict]:
-    if member is None:
-        yield {"source": source, "rejected": "unreadable archive"}
-        return
+def _record_blocks(member: str, stream: BinaryIO) -> Iterator[dict]:
+    """A member's records, and last, if all could be read, the names of their fields."""
+    fields: set[str] = set()
     try:
-        records = _flat_records(packed)
+        for block in batched(map(_flat_record, _record_elements(stream)), BLOCK_RECORDS):
+            fields.update(*(names for names, _ in block))
+            yield {"records": list(block)}
+        yield {"member_fields": sorted(fields)}
     except (ElementTree.ParseError, LookupError, ValueError):
-        yield {"source": source, "rejected": f"unreadable member {member}"}
-        return
-    fields = sorted({name for names, _ in records for name in names})
-    for block in batched(records, BLOCK_RECORDS):
-        yield {"source": source, "member": member, "member_fields": fields, "records": list(block)}
+        # Only the checksum at the end tells a bad document from a damaged archive.
+        while stream.read(BLOCK_BYTES):
+            pass
+        yield {"rejected": f"unreadable member {member}"}
 
 
 def read_xml_members(archives: DataFrame, pattern: str = r".*\.xml") -> DataFrame:
@@ -183,12 +212,11 @@ def read_xml_members(archives: DataFrame, pattern: str = r".*\.xml") -> DataFram
 
     A row has ``source``, ``member``, ``member_fields`` (every field name in that member) and
     ``records``, each with its field names as ``labels`` and their trimmed texts as ``cells``, null
-    if empty. Members are dealt out before they are parsed, so the shards of one large export are
-    read in parallel. An unreadable archive or member gives one row that is ``rejected``.
+    if empty. An unreadable archive or member gives one row that is ``rejected``.
     """
-    members = expand_rows(archives, partial(_xml_members, pattern), "source string, member string, packed binary")
-    schema = (
-        "source string, member string, member_fields array<string>, "
-        "records array<struct<labels array<string>, cells array<string>>>, rejected string"
-    )
-    return expand_rows(spread(members, "source", "member"), _record_blocks, schema)
+    columns = "member_fields array<string>, records array<struct<labels array<string>, cells array<string>>>"
+    blocks = _read_members(archives, pattern, _record_blocks, columns)
+    ends = blocks.where("member_fields is not null").select("source", "member", "member_fields")
+    records = blocks.where("records is not null").drop("member_fields")
+    whole = records.join(materialize(ends.dropDuplicates(["source", "member"])), ["source", "member"])
+    return whole.unionByName(blocks.where("rejected is not null"))

@@ -2,16 +2,15 @@
 
 Supported is what the reanalyses use: edition 1 (WMO FM 92) with simple packing and an optional
 bitmap, on a regular or rotated latitude/longitude grid. Python tasks only cut files into messages
-and unpack their bit strings. Times, places and physical values are Spark expressions, and a
-shuffle brings the variables of a time and place together. Octets are numbered from 1, as in the
-WMO manual.
+and unpack their bit strings. Times, places and physical values are Spark expressions. Octets are
+numbered from 1, as in the WMO manual.
 """
 
 import bz2
 import gzip
 import io
-import zlib
-from collections.abc import Iterator, Sequence
+import zipfile
+from collections.abc import Iterator
 from datetime import timedelta
 from typing import BinaryIO
 
@@ -22,42 +21,42 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import lookup
 from wattlake.functions.times import step_time
 from wattlake.session import ship_with_tasks, spread
-from wattlake.sources.archives import expand_rows, files_in, open_archive
+from wattlake.sources.archives import DAMAGE, all_or_nothing, expand_rows, files_in
 
 ship_with_tasks(__name__)
 
-# Variable names by parameter table and number: ECMWF's table 128, WMO's table 2 and DWD's table 201.
+# Variable names by parameter table, parameter, level type and level. Any other goes by these four numbers.
 VARIABLES = {
-    "128.165": "u10",
-    "128.166": "v10",
-    "128.167": "t2m",
-    "128.176": "ssr",
-    "128.228": "tp",
-    "2.11": "t2m",
-    "2.33": "u10",
-    "2.34": "v10",
-    "2.71": "cloud_cover",
-    "2.111": "net_radiation",
-    "201.22": "direct_radiation",
-    "201.23": "diffuse_radiation",
-    "201.102": "large_scale_rain",
-    "201.113": "convective_rain",
+    "128.165.1.0": "u10",
+    "128.166.1.0": "v10",
+    "128.167.1.0": "t2m",
+    "128.176.1.0": "ssr",
+    "128.228.1.0": "tp",
+    "2.11.105.2": "temp_air",
+    "2.33.105.10": "wind_zonal",
+    "2.34.105.10": "wind_meridional",
+    "2.71.1.0": "cloud_cover",
+    "2.111.1.0": "ghi",
+    "201.22.1.0": "dni",
+    "201.23.1.0": "dhi",
+    "201.102.1.0": "rain_gsp",
+    "201.113.1.0": "rain_con",
 }
-VARIABLE_NAMES = tuple(dict.fromkeys(VARIABLES.values()))
+# If a zip archive has this member, its others are only notes.
+DATA_MEMBER = "data.grib"
+MISSING = -1
 MINUTES_PER_TIME_UNIT = {0: 1, 1: 60, 2: 1440, 13: 15}
 REGULAR_GRID, ROTATED_GRID = 0, 10
-UNPACKED = (
-    "source string, line_no int, product binary, grid binary, data binary, "
-    "indexes array<int>, packed array<bigint>, rejected string"
-)
+UNPACKED = "line_no int, product binary, grid binary, data binary, packed array<bigint>, rejected string"
 
 
 def _streams(payload: bytes) -> Iterator[BinaryIO]:
-    if not payload.startswith(b"PK"):
+    if payload.startswith(b"PK"):
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        yield from map(archive.open, [DATA_MEMBER] if DATA_MEMBER in archive.namelist() else files_in(archive))
+    else:
         unpack = {b"BZ": bz2.open, b"\x1f\x8b": gzip.open}.get(payload[:2], lambda stream: stream)
         yield unpack(io.BytesIO(payload))
-    elif archive := open_archive(payload):
-        yield from map(archive.open, files_in(archive))
 
 
 def _messages(payload: bytes) -> Iterator[bytes]:
@@ -75,16 +74,15 @@ def _messages(payload: bytes) -> Iterator[bytes]:
             start = stream.read(4)
 
 
-def _split_file(source: str, payload: bytes) -> Iterator[dict]:
+def _split_file(payload: bytes, **origin) -> Iterator[dict]:
+    number = 0
     try:
-        is_whole = sum(1 for _ in _messages(payload)) > 0
-    except (OSError, EOFError, ValueError, zlib.error):
-        is_whole = False
-    if not is_whole:
-        yield {"source": source}
-        return
-    for number, message in enumerate(_messages(payload), 1):
-        yield {"source": source, "line_no": number, "message": message}
+        for number, message in enumerate(_messages(payload), 1):
+            yield origin | {"line_no": number, "message": message}
+    except DAMAGE:
+        number = 0
+    if not number:
+        yield origin | {"rejected": "unreadable file"}
 
 
 def _bits(octets: bytes, count: int) -> np.ndarray:
@@ -92,7 +90,7 @@ def _bits(octets: bytes, count: int) -> np.ndarray:
 
 
 def _unpacked(message: bytes) -> dict:
-    """A message's section headers, the ``indexes`` of its filled grid points and their ``packed`` integers."""
+    """A message's section headers, and the ``packed`` integer of each grid point or else ``MISSING``."""
     sections = []
     while message:
         length = max(int.from_bytes(message[:3]), 4)
@@ -103,16 +101,17 @@ def _unpacked(message: bytes) -> dict:
     if grid[5] not in (REGULAR_GRID, ROTATED_GRID) or data[3] & 0xD0 or b"\xff\xff" in (grid[6:8], grid[8:10]):
         raise ValueError("unsupported grid or packing")
     indexes = np.flatnonzero(_bits(bitmap[0][6:], size).view(bool)) if bitmap else np.arange(size)
-    packed = _bits(data[11:], len(indexes) * width).reshape(len(indexes), width) @ (1 << np.arange(width)[::-1])
-    return {"product": product, "grid": grid, "data": data[:11], "indexes": indexes.astype(np.int32), "packed": packed}
+    packed, place_values = np.full(size, MISSING), 1 << np.arange(width)[::-1]
+    packed[indexes] = _bits(data[11:], len(indexes) * width).reshape(len(indexes), width) @ place_values
+    return {"product": product, "grid": grid, "data": data[:11], "packed": packed}
 
 
-def _unpack_message(source: str, line_no: int | None, message: bytes | None) -> Iterator[dict]:
+def _unpack_message(message: bytes | None, **origin) -> Iterator[dict]:
     try:
-        content = {"rejected": "unreadable file"} if message is None else _unpacked(message)
+        content = {} if message is None else _unpacked(message)
     except (ValueError, IndexError):
         content = {"rejected": "unreadable message"}
-    yield {"source": source, "line_no": line_no, **content}
+    yield origin | content
 
 
 def _unsigned(section: str, octet: int, length: int = 1) -> Column:
@@ -159,21 +158,29 @@ def _grid_layout() -> dict[str, Column]:
 
 
 def _scaling() -> dict[str, Column]:
-    """A value is ``least`` plus its packed integer times ``unit``. The least one is an IBM float."""
-    head, decimal = _unsigned("data", 7), F.pow(10.0, _signed("product", 27, 2))
-    least = (1 - 2 * F.getbit(head, F.lit(7))) * _unsigned("data", 8, 3) * F.pow(16.0, head % 128 - 70)
-    return {"least": least / decimal, "unit": F.pow(2.0, _signed("data", 5, 2)) / decimal}
+    """A value is ``least``, an IBM float, plus its packed integer times ``unit``, scaled by a power of ten."""
+    head, decimals = _unsigned("data", 7), _signed("product", 27, 2)
+    return {
+        "least": (1 - 2 * F.getbit(head, F.lit(7))) * _unsigned("data", 8, 3) * F.pow(16.0, head % 128 - 70),
+        "unit": F.pow(2.0, _signed("data", 5, 2)),
+        # Only positive powers of ten are exact.
+        "factor": F.pow(10.0, F.greatest(-decimals, F.lit(0))),
+        "divisor": F.pow(10.0, F.greatest(decimals, F.lit(0))),
+    }
 
 
 def read_fields(files: DataFrame) -> DataFrame:
     """One row per message (``line_no``) with its time, its variable, its grid and its packed values.
 
-    A file or message that cannot be read gives one row that is ``rejected``.
+    The files' columns, except for the ``payload``, are kept. A file or message that cannot be read
+    gives one row that is ``rejected``.
     """
-    messages = expand_rows(files, _split_file, "source string, line_no int, message binary")
-    unpacked = expand_rows(spread(messages, "source", "line_no"), _unpack_message, UNPACKED)
-    parameter = F.concat_ws(".", _unsigned("product", 4), _unsigned("product", 9))
-    meaning = {"valid_time": _valid_time(), "variable": F.coalesce(lookup(parameter, VARIABLES), parameter)}
+    origin = files.drop("payload").schema.toNullable().toDDL()
+    messages = expand_rows(files, _split_file, f"{origin}, line_no int, message binary, rejected string")
+    dealt = spread(all_or_nothing(messages), "source", "line_no")
+    unpacked = expand_rows(dealt, _unpack_message, f"{origin}, {UNPACKED}")
+    numbers = F.concat_ws(".", *(_unsigned("product", octet) for octet in (4, 9, 10)), _unsigned("product", 11, 2))
+    meaning = {"valid_time": _valid_time(), "variable": F.coalesce(lookup(numbers, VARIABLES), numbers)}
     fields = unpacked.withColumns(meaning | _grid_layout() | _scaling()).drop("product", "grid", "data")
     return fields.withColumn("rejected", F.coalesce("rejected", F.when(F.isnull("valid_time"), "unreadable time")))
 
@@ -192,22 +199,13 @@ def _unrotated(points: DataFrame) -> DataFrame:
 
 
 def grid_values(fields: DataFrame) -> DataFrame:
-    """One row per message and filled grid point: ``source``, time, ``variable``, place and ``value``."""
-    pairs = F.inline(F.arrays_zip("indexes", "packed")).alias("index", "steps")
-    points = fields.select(*fields.drop("indexes", "packed").columns, pairs)
+    """One row per message and grid point, with its place and its ``value``, which is null if it is missing."""
+    points = fields.select(*fields.drop("packed").columns, F.posexplode("packed").alias("index", "steps"))
     row = F.expr("if(by_column, index % n_rows, index div n_columns)")
     column = F.expr("if(by_column, index div n_rows, index % n_columns)")
     placed = points.withColumns({
         "north": F.col("first_north") + F.col("north_span") * row / F.greatest(F.col("n_rows") - 1, F.lit(1)),
         "east": F.col("first_east") + F.col("east_span") * column / F.greatest(F.col("n_columns") - 1, F.lit(1)),
-        "value": F.col("least") + F.col("steps") * F.col("unit"),
+        "value": F.when(F.col("steps") != MISSING, F.expr("(least + steps * unit) * factor / divisor")),
     })
-    return _unrotated(placed).select("source", "valid_time", "variable", "latitude", "longitude", "value")
-
-
-def grid_rows(fields: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """One row per time and place that has any of the variables, with a column for each."""
-    variable = F.col("variable")
-    return grid_values(fields.where(variable.isin(*variables))).groupBy("valid_time", "latitude", "longitude").agg(
-        *(F.max(F.when(variable == name, F.col("value"))).alias(name) for name in variables)
-    )
+    return _unrotated(placed)

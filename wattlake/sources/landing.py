@@ -1,5 +1,8 @@
 """The landing zone: raw rows and downloads, as the fetchers left them."""
 
+import re
+from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -7,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattlake.files import Folder
+from wattlake.functions.times import EPOCH, moment
+from wattlake.operators.keys import without_values
 from wattlake.sources.archives import unbundled
 
 SCHEMAS = {
@@ -42,6 +47,16 @@ SCHEMAS = {
         "shape_id bigint, layer string, area_code string, levl_code int, cntr_code string, "
         "area_name string, geojson string"
     ),
+    "master_data": (
+        "kind string, code string, building_id string, lat double, lon double, beschreibung string, "
+        "strasse string, plz string, stadt string, eic_code string, area_name string, time_zone string"
+    ),
+    "unit_capacities": (
+        "area string, list_year int, unit_code string, unit_name string, production_type string, "
+        "voltage_kv double, installed_mw double, fetched_at timestamp_ntz"
+    ),
+    "parking_counts": "parking_id string, read_at timestamp_ntz, free_spaces int",
+    "grib_files": "file_id bigint, feed string, file_path string, fetched_at timestamp_ntz, payload binary",
     "text_files": "file_id bigint, feed string, file_path string, fetched_at timestamp_ntz, payload string",
     "binary_files": "file_id bigint, feed string, file_path string, fetched_at timestamp_ntz, payload binary",
     "api_responses": (
@@ -66,6 +81,7 @@ class DownloadLog(NamedTuple):
 
 TEXT_FILES = DownloadLog("text_files", "file_id", "file_path")
 BINARY_FILES = DownloadLog("binary_files", "file_id", "file_path")
+GRIB_FILES = DownloadLog("grib_files", "file_id", "file_path")
 API_RESPONSES = DownloadLog("api_responses", "response_id", "request_key")
 
 # Nothing but white space, or an HTML page whose title or first heading starts with 503.
@@ -81,15 +97,17 @@ class Landing:
     """A folder of landed data.
 
     Rows that arrive already decoded lie in ``NAME.parquet``, ``NAME.csv`` or ``NAME.json``, each a
-    file or a folder of files. Downloads lie in the logs ``text_files``, ``binary_files`` and
+    file or a folder of files. Downloads lie in the logs ``text_files``, ``binary_files``, ``grib_files`` and
     ``api_responses``, one row per download, or as plain files in a folder tree named after their feed.
 
     Downloads are returned as ``source`` (the path or request key) and ``payload``. Only the newest
-    download of a source counts; if it failed, an older one does not step in.
+    download of a source counts; if it failed, an older one does not step in. With ``fetched_before``
+    the downloads are seen as they were at that time, in UTC.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fetched_before: datetime | None = None):
         self.spark = spark
+        self.fetched_before = fetched_before
         self.folder = Folder(spark, path)
 
     def _format(self, name: str) -> str | None:
@@ -108,11 +126,19 @@ class Landing:
         """All tables that have landed, by name."""
         return {name: self.table(name) for name in SCHEMAS if self._format(name)}
 
-    def evolving_table(self, name: str) -> DataFrame:
-        """Landed rows with, if they are Parquet, every column that any of their files has."""
-        if self._format(name) != "parquet":
-            return self.table(name)
-        return self.spark.read.option("mergeSchema", True).parquet(self.location(name))
+    def file_stamps(self, name: str) -> dict[str, str]:
+        """The path of each file of landed rows, with a stamp that changes if the file does. None is opened."""
+        files = self.spark.read.format("binaryFile").load(self.location(name))
+        stamps = files.select("path", F.concat_ws(" ", F.unix_micros("modificationTime"), "length"))
+        return dict(zip(*(column.to_pylist() for column in stamps.toArrow().columns)))
+
+    def rows_in(self, name: str, paths: Sequence[str], evolving: bool = False) -> DataFrame:
+        """The rows in some files of a table. If ``evolving``, Parquet files keep columns beyond the declared ones."""
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        kind = self._format(name)
+        if evolving and kind == "parquet" and paths:
+            return self.spark.read.option("mergeSchema", True).parquet(*literal_paths)
+        return self.spark.read.load(literal_paths, kind, SCHEMAS[name], **FORMATS[kind])
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """Landed rows as a stream of files; ``options`` are those of Spark's file source."""
@@ -122,16 +148,16 @@ class Landing:
 
     def texts(self, feed: str) -> DataFrame:
         """Downloads of UTF-8 text."""
-        return self._current(feed, TEXT_FILES).drop("serial")
+        return self.current(feed, TEXT_FILES).drop("serial")
 
     def responses(self, feed: str, with_serial: bool = False) -> DataFrame:
         """Answers of web APIs and web pages; their ``serial`` rises in the order of arrival."""
-        answers = self._current(feed, API_RESPONSES)
+        answers = self.current(feed, API_RESPONSES)
         return answers if with_serial else answers.drop("serial")
 
     def binaries(self, feed: str) -> DataFrame:
         """Downloads as bytes."""
-        return self._current(feed, BINARY_FILES).drop("serial")
+        return self.current(feed, BINARY_FILES).drop("serial")
 
     def latin1_texts(self, feed: str) -> DataFrame:
         """Downloads of ISO-8859-1 text, decoded."""
@@ -141,14 +167,20 @@ class Landing:
         """All rows of a log, superseded ones too, as ``feed``, ``source``, ``payload``, ``serial`` and time."""
         return self.table(log.table).withColumnsRenamed({log.source: "source", log.serial: "serial"})
 
-    def _current(self, feed: str, log: DownloadLog) -> DataFrame:
+    def current(self, feed: str, log: DownloadLog) -> DataFrame:
+        """The newest download of each of a feed's sources, with its ``serial``."""
         if self.folder.exists(feed):
             files = read_tree(self.spark, f"{self.folder.path}/{feed}")
-            return files if log is BINARY_FILES else unbundled(files)
+            if self.fetched_before:
+                files = files.where(F.col("serial") < (self.fetched_before - EPOCH) // datetime.resolution)
+            return files if log in (BINARY_FILES, GRIB_FILES) else unbundled(files)
         downloads = self.downloads(log).where(F.col("feed") == feed)
-        # The newest ids are found without reading payloads, and the join is on a unique key.
-        newest = downloads.groupBy("source").agg(F.max("serial").alias("serial")).select("serial")
-        return downloads.join(newest, "serial", "left_semi").select("source", "payload", "serial")
+        if self.fetched_before:
+            downloads = downloads.where(F.col("fetched_at") < moment(self.fetched_before))
+        # The few superseded ids are found without reading payloads.
+        newest = downloads.groupBy("source").agg(F.max("serial").alias("serial"))
+        superseded = downloads.select("serial").join(newest, "serial", "left_anti")
+        return without_values(downloads.select("source", "payload", "serial"), superseded)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:

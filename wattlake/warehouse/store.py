@@ -167,6 +167,10 @@ class Dataset:
         old = {part for segment in earlier.segments for part in segment.parts}
         return self.only(lambda part: part not in old)
 
+    def written_from(self, version: int) -> "Dataset":
+        """A view of what that version and later ones wrote."""
+        return self.only(lambda part: part.write >= _write_prefix(version))
+
     def touched_by(self, table: Table, rows: DataFrame) -> "Dataset":
         """A view of the periods of ``table`` into which ``rows`` fall."""
         if not self.parts(table) or not (table.time or table.routed):
@@ -311,24 +315,32 @@ class Transaction:
             segments.append(new)
         self._next = replace(self._next, segments=tuple(segments))
 
-    def _commit(self) -> None:
-        folder = Folder(self.spark, self.stored.path)
-        for segment in in_parallel(self.spark, lambda write: _write(folder, *write), self._writes):
+    def staged(self) -> Dataset:
+        """Run the queued writes now, and return the dataset as it will be, for tables that build on them."""
+        writes, self._writes = self._writes, []
+        for segment in in_parallel(self.spark, lambda write: _write(self.stored, *write), writes):
             self._add(segment)
-        if self._next == self.stored:
+        return self._next
+
+    def _commit(self) -> None:
+        if self.staged() == self.stored:
             return
         result = replace(self._next, version=self.stored.version + 1)
         segments = [segment.to_json() for segment in result.segments]
         saved = {"version": result.version, "batches": result.batches, "segments": segments}
-        folder.create_text(f"{VERSIONS}/{result.version:08d}.json", json.dumps(saved))
+        Folder(self.spark, result.path).create_text(f"{VERSIONS}/{result.version:08d}.json", json.dumps(saved))
         self.result = result
         log.info("Stored version %d of %s.", result.version, result.path)
 
 
-def _write(dataset: Folder, table: Table, rows: DataFrame) -> Segment:
+def _write_prefix(version: int) -> str:
+    return f"{LOAD_FOLDER}v{version:08d}"
+
+
+def _write(dataset: Dataset, table: Table, rows: DataFrame) -> Segment:
     """Write rows to a new folder of the dataset, with one Spark job for all members and periods."""
     schema = rows.schema.toNullable()
-    top = f"{LOAD_FOLDER}w{uuid.uuid4().hex[:12]}"
+    top = f"{_write_prefix(dataset.version + 1)}-{uuid.uuid4().hex[:12]}"
     target, partitions = f"{top}/stored_table={table.name}", []
     if table.routed:
         target, partitions = top, ["stored_table"]
@@ -342,7 +354,7 @@ def _write(dataset: Folder, table: Table, rows: DataFrame) -> Segment:
     if order := [*partitions, *table.lookup, *filter(None, [table.time])]:
         rows = rows.sortWithinPartitions(*order)
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partitions).parquet(f"{dataset.path}/{target}")
-    found = list(_written_folders(dataset, top, table))
+    found = list(_written_folders(Folder(dataset.spark, dataset.path), top, table))
     return Segment(table, schema, tuple(Part(*place, len(found)) for place in found))
 
 

@@ -98,7 +98,7 @@ def append_wide(
     for own_labels, members in _members_by_columns(columns).items():
         own_rows = rows.where(table.member().isin(members))
         transaction.append(table, own_rows.select(*fixed, *map(value, own_labels), null_cells))
-    if not found:
+    if not found and table not in transaction.stored:
         transaction.declare(table, rows.select(*fixed, null_cells).schema)
 
 
