@@ -28,6 +28,10 @@ LAYOUTS = {
     f'<div class="cookieNotice"><p>{OTHER}</div><div class="post tag-social">{BODY}<div class="ad-slot">{OTHER}</div></div>'
     f'<div id="sidebar"><p>{OTHER}<p>{OTHER}</div><div class="comment-list">{f"<p>{OTHER}" * 9}</div></div>',
     "nameless": f'<div><ul>{LINKS}</ul></div><div class="x1">{BODY}<ul>{LINKS}</ul></div><div class="x2"><p>Imprint</div>',
+    "nameless comments": f'<div id="content"><div class="x1">{BODY}</div>'
+    f'<div class="x2">{f"<div><b>A reader</b><p>{OTHER}</div>" * 4}</div></div>',
+    "own header": f"<body><header><h1>Gazette</h1></header><div><header><h1>Flood</h1></header>"
+    f"<p>{FIRST}<p>{SECOND}<p>{THIRD}</div>",
     "table": f"<table><tr><td colspan=2>Gazette<tr><td><ul>{LINKS}</ul><td>Flood<br>{FIRST}<br><br>{SECOND}<br>{THIRD}</table>",
     "siblings": f'<div><h1>Flood</h1><div class="t"><p>{FIRST}<p>{SECOND}</div><div class="u"><a href="/">{OTHER}</a></div>'
     f'<div class="t"><p>{THIRD}</div></div>',

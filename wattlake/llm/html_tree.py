@@ -43,7 +43,10 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with room for what scoring learns about the text below it."""
+    """An element, with room for what scoring learns about the text below it.
+
+    ``own_points`` come from its own paragraphs, and ``peak_points`` are the most that it or any element in it has so.
+    """
 
     tag: str
     attributes: dict[str, str]
@@ -57,6 +60,8 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0
+    own_points: float = 0
+    peak_points: float = 0
 
 
 class Run(NamedTuple):

@@ -29,10 +29,11 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = re.compile(
-    r"\b(?:ads?|ad(?:box|sbygoogle|sense|slot|unit)|advert\w*|aside|banner|breadcrumbs?|comment(?:s|box|list)?|"
-    r"consent|cookie\w*|copyright|disqus|foot|\w*footer|gdpr|masthead|\w*menu|menubar|modal|(?:main|side|sub|top)?nav|"
-    r"navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|promoted|promotion|related|replies|reply|"
-    r"respond|share|sharing|\w*sidebar\w*|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)\b"
+    r"\b(?:ads?|ad(?:box|sbygoogle|sense|slot|unit)|advert\w*|alert|aside|banner|breadcrumbs?|comment(?:s|box|list)?|"
+    r"consent|cookie\w*|copyright|cta|disclaimer|disqus|foot|\w*footer|gdpr|masthead|\w*menu|menubar|modal|"
+    r"(?:main|side|sub|top)?nav|navbar|navigation|newsletter|notices?|notification|pager|pagination|popular|popup|"
+    r"promo|promoted|promotion|rail|recommended|related|replies|reply|respond|responses|share|sharing|side|"
+    r"\w*sidebar\w*|signup|social|sponsor\w*|subscribe|toolbar|topbar|trending|widget)\b"
 )
 CONTENT_WORDS = re.compile(r"\b(?:article|body|content|entry|main|post|story|text)\b")
 # Class names such as "has-sidebar" or "tag-social" say something about the page, not what the element is.
@@ -42,7 +43,10 @@ LISTS = frozenset("ul ol dl table thead tbody tfoot tr figure".split())
 
 SHORT_CHARS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 10
+# The bonus for holding the headline along with paragraphs, and that for a tag or name that announces content.
+HEADLINE_FACTOR = 2
+HINT_FACTOR, HINT_POINTS = 1.5, 5
+BODY_CHARS = 300
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 SIBLING_LINK_DENSITY = 0.25
@@ -72,13 +76,17 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     style = attributes.get("style", "").replace(" ", "").lower()
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
         return True
-    wraps_page = element.has_landmark and 2 * element.chars > page_chars
-    if wraps_page or element.in_code or element.tag in ("html", "body", "main"):
+    # A wrapper with a misleading name shows two of three signs: the headline, most of the page, and a body of text.
+    signs = element.has_landmark, element.chars > 0.9 * page_chars, element.chars - element.link_chars >= BODY_CHARS
+    if sum(signs) >= 2 and (element.has_landmark or element.tag == "form"):
+        return False
+    if element.in_code or element.tag in ("html", "body", "main"):
         return False
     # A heading's id is usually made from its own words.
     words = _name_words(element) if element.tag not in HEADINGS or "id" not in attributes else ""
     if element.tag == "header" or "header" in words.split():
-        return not element.in_article and element.tag not in HEADINGS and not CONTENT_WORDS.search(words)
+        heads_a_text = element.has_landmark and element.parent.tag not in ("", "html", "body")
+        return not (element.in_article or heads_a_text or element.tag in HEADINGS or CONTENT_WORDS.search(words))
     return element.tag == "form" or bool(words and FURNITURE_WORDS.search(words))
 
 
@@ -117,6 +125,7 @@ def _blocks(runs: list[Run]) -> list[tuple[Element, str]]:
 def _pass_points(box: Element, text: str) -> None:
     points = (1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)) * min(len(text) / SHORT_CHARS, 1)
     holder = box.parent if box.tag in PARAGRAPHS else box
+    holder.own_points += points
     for share in ANCESTOR_SHARES:
         holder.points += share * points
         if not (holder := holder.parent):
@@ -124,8 +133,12 @@ def _pass_points(box: Element, text: str) -> None:
 
 
 def _score(element: Element) -> float:
-    announced = _is_article(element) or CONTENT_WORDS.search(_name_words(element))
-    return (2 * element.points + CONTENT_BONUS if announced else element.points) * (1 - _link_density(element))
+    points = element.points
+    if element.has_landmark and 2 * element.own_points > points:
+        points *= HEADLINE_FACTOR
+    if _is_article(element) or CONTENT_WORDS.search(_name_words(element)):
+        points = HINT_FACTOR * points + HINT_POINTS
+    return points * (1 - _link_density(element))
 
 
 def _whole_container(best: Element) -> Element:
@@ -142,7 +155,7 @@ def _whole_container(best: Element) -> Element:
     return best
 
 
-def _continues(sibling: Element, container: Element, best: Element, is_before: bool) -> bool:
+def _continues(sibling: Element, container: Element, is_before: bool) -> bool:
     """Whether a sibling of the container is more of the same article."""
     if is_before and (sibling.tag == "h1" or sibling.has_landmark and sibling.in_article):
         return not container.has_landmark
@@ -155,8 +168,8 @@ def _continues(sibling: Element, container: Element, best: Element, is_before: b
         return False
     if sibling.tag in PARAGRAPHS | LISTS:
         return True
-    least_points = 0 if sibling.in_article else SIBLING_POINTS
-    return sibling.points > 0 and _score(sibling) >= max(SIBLING_SHARE * _score(best), least_points)
+    # Many small boxes, as comments and teasers are, do not add up to a continuation.
+    return sibling.peak_points >= max(SIBLING_SHARE * container.peak_points, SIBLING_POINTS)
 
 
 def article_text(page: str) -> str:
@@ -169,6 +182,9 @@ def article_text(page: str) -> str:
     if not best or not _score(best):
         return ""
     container = _whole_container(best)
+    for element in reversed(elements[1:]):
+        element.peak_points = max(element.peak_points, element.own_points)
+        element.parent.peak_points = max(element.parent.peak_points, element.peak_points)
     container.kept = is_before = True
     for element in elements[1:]:
         if element is container:
@@ -177,7 +193,7 @@ def article_text(page: str) -> str:
             may_be_menu = element.tag in ("div", "section", "ul", "ol", "table")
             element.kept = not may_be_menu or _link_density(element) <= MENU_LINK_DENSITY
         elif element.parent is container.parent and element.chars:
-            element.kept = _continues(element, container, best, is_before)
+            element.kept = _continues(element, container, is_before)
     return "\n".join(text for box, text in blocks if box.kept)
 
 
