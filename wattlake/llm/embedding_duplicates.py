@@ -24,7 +24,8 @@ from wattlake.llm.binary_codes import LEAST_BITS, Quantizer
 from wattlake.llm.bloom import split_by_keys
 from wattlake.llm.recall import repetitions
 from wattlake.llm.tasks import map_small_groups
-from wattlake.operators.graph import connected_components, least_reached
+from wattlake.operators.graph import least_reached, star_links
+from wattlake.operators.skew import group_summary
 from wattlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,7 +33,8 @@ ship_with_tasks(__name__)
 BANDED_BITS = 2 * LEAST_BITS
 WIDEST_BAND = 32
 ROUNDING_SLACK = 1e-4
-MEETING = ["space", "band", "key", "tile", "other_tile"]
+BUCKET = ["space", "band", "key"]
+MEETING = [*BUCKET, "tile", "other_tile"]
 
 
 @dataclass(frozen=True)
@@ -119,13 +121,12 @@ def _meetings(distinct: DataFrame, search: CosineSearch) -> DataFrame:
             lists.append(Ragged.of_rows(search.band_keys(binary_as_rows(codes.take(members)), *space)).to_arrow())
         return pa.concat_arrays(lists).take(np.argsort(rows.values))
 
-    by_space = distinct.groupBy("label", "dimensions")
-    spaces = materialize(by_space.agg(F.min("vec_id").alias("space"), F.count("*").alias("n_vectors")))
-    placed = distinct.join(spaces, ["label", "dimensions"]).drop("label", "content")
+    spaces = group_summary(distinct, ["label", "dimensions"], space=F.min("vec_id"), n_vectors=F.count("*"))
+    placed = distinct.join(materialize(spaces), ["label", "dimensions"]).drop("label", "content")
     banded = placed.select("*", F.posexplode_outer(keys("code", "dimensions", "n_vectors")).alias("band", "key"))
-    sizes = banded.groupBy("space", "band", "key").count().where("count > 1")
-    buckets = materialize(sizes.withColumn("tiles", F.ceil(F.col("count") / search.tile_vectors)).drop("count"))
-    tiled = banded.join(buckets, ["space", "band", "key"]).withColumn("own", F.pmod(F.xxhash64("vec_id"), "tiles"))
+    sizes = group_summary(banded, BUCKET, size=F.count("*")).where("size > 1")
+    buckets = sizes.withColumn("tiles", F.ceil(F.col("size") / search.tile_vectors)).drop("size")
+    tiled = banded.join(buckets, BUCKET).withColumn("own", F.pmod(F.xxhash64("vec_id"), "tiles"))
     met = tiled.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     return met.withColumns({"tile": F.least("own", "met"), "other_tile": F.greatest("own", "met")}).drop("met", "tiles")
 
@@ -196,8 +197,8 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     links = _links(_meetings(distinct, search), vectors, search)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = distinct.select("content", "copies", F.col("vec_id").alias("node")).join(degrees, "node", "left")
-    components = connected_components(links, "node", "root")
-    linked = materialize(classes.where("copies > 1 or n_links > 0").join(components, "node", "left"))
+    components = star_links(links, "node", "root").toDF("node", "component")
+    linked = classes.where("copies > 1 or n_links > 0").join(components, "node", "left")
     rows = coded.select("vec_id", "content").join(linked, "content", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("component", "node", "vec_id")
