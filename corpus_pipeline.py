@@ -35,8 +35,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say for every document how many of its words the weighted mix takes; 0 leaves it out."""
-    return weighted_mix(docs)
+    """The documents that the weighted mix draws on, with the words that go to each shard. Empty ones are left out."""
+    return weighted_mix(docs).where("taken > 0")
 
 
 STAGES = [

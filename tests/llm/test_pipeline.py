@@ -29,7 +29,10 @@ def test_the_stages_act_on_what_their_predecessors_kept(spark, sample_dir):
         bad, fine = (ids_of(labels.where(condition)) & before for condition in (unwanted, f"not {unwanted}"))
         assert after <= before and len(bad - after) >= caught * len(bad) and len(fine & after) >= 0.99 * len(fine)
     assert distinct == {row[0] for row in all_pairs(rows_of(results[2].select("doc_id", "text")), 80) if row[-1]}
-    assert clean == distinct - ids_of(document_contamination(spark, sample_dir).where("contaminated")) == mixed
+    assert clean == distinct - ids_of(document_contamination(spark, sample_dir).where("contaminated"))
+    assert mixed <= clean and results[-1].where("taken = 0 or size(pieces) = 0").isEmpty()
+    words = sum(len(text.encode().split()) for (text,) in rows_of(results[-2].select("text")))
+    assert results[-1].groupBy().sum("taken").first()[0] == pytest.approx(1.5 * words, rel=0.001)
     assert_same_rows(rows_of(corpus_pipeline.run(spark, sample_dir)), rows_of(results[-1]))
 
 
@@ -42,7 +45,7 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, stage)
     kept = rows_of(result)
     assert rows_of(stage(spark, docs.limit(0), sample_dir)) == []
     if name == "mixing":
-        assert_same_rows([row[:2] for row in kept], [(doc_id, len((text or "").split())) for doc_id, text, _ in rows])
+        assert_same_rows([row[:2] for row in kept], [(doc_id, len(text.split())) for doc_id, text, _ in rows if text])
         return
     assert result.dtypes == docs.dtypes and {row[:3] for row in kept} <= set(rows)
     expected = {"toxicity": rows, "near_duplicates": rows[:-1], "decontamination": rows[:-2]}

@@ -182,10 +182,15 @@ def mix_sources(docs: DataFrame, weight: Column, plan: MixPlan = MixPlan(), size
 
 
 def tokens_taken(mixture: Mixture) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (with repeats) and ``source``."""
+    """Each document with its source's figures, the tokens ``taken`` of it, repeats counted, and their ``pieces``."""
     place = ["source_no", "offset"]
-    sums = mixture.pieces.groupBy(*place).agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
-    # An empty document shares its offset with the next one.
-    taken = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken")
+    sums = mixture.pieces.groupBy(*place).agg(
+        F.sum(F.col("stop") - F.col("start")).alias("taken"),
+        F.sort_array(F.collect_list(F.struct("shard", "block", "start", "stop"))).alias("pieces"),
+    )
     joined = mixture.documents.join(sums, place, "left").join(mixture.sources, "source_no")
-    return joined.select("doc_id", "size", "source_size", "target", taken, "source")
+    # An empty document shares its offset with the next one.
+    is_taken = (F.col("size") > 0) & F.col("taken").isNotNull()
+    taken = F.when(is_taken, F.col("taken")).otherwise(0).alias("taken")
+    pieces = F.when(is_taken, F.col("pieces")).otherwise(F.array()).alias("pieces")
+    return joined.select("doc_id", "size", "source_size", "target", taken, "source", pieces)

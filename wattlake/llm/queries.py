@@ -128,7 +128,7 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 def document_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The :func:`weighted_mix` of all documents."""
-    return weighted_mix(read_table(spark, corpus_dir, "documents"))
+    return weighted_mix(read_table(spark, corpus_dir, "documents")).drop("pieces")
 
 
 def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
