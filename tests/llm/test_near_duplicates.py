@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import components, frame, made_up_words, statement_rows
 from tests.support import assert_same_rows, rows_of
+from wattlake.llm import near_duplicates
 from wattlake.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_duplicate_groups
 from wattlake.llm.queries import document_duplicates
 
@@ -57,6 +58,21 @@ def test_links_exactly_at_the_threshold_are_found_as_often_as_promised(spark):
     assert near_duplicate_groups(frame(spark, docs, SCHEMA)).where("not kept").count() >= 0.999 * 2000
 
 
+def test_a_crowd_of_near_copies_and_lookalikes_takes_linear_work(spark, monkeypatch):
+    template = [f"w{number}" for number in range(104)]
+    docs = [(doc, " ".join(template + [f"{doc}-{n}" for n in range(2 + 13 * (doc % 2))])) for doc in range(3000)]
+    compared, sizes = near_duplicates._compared, []
+
+    def counted(meetings, *arguments):
+        sizes.append(meetings.count())
+        return compared(meetings, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    groups = near_duplicate_groups(frame(spark, docs, SCHEMA), ChosenPath(percent=90))
+    assert_same_rows(rows_of(groups.select("doc_id", "component_id")), [(doc, doc * (doc % 2)) for doc in range(3000)])
+    assert sum(sizes) < 1.1 * len(docs)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, None), (4, None), (None, "a b"), (None, "a b"), (5, "c")]
     kept = drop_near_duplicates(frame(spark, docs, SCHEMA).select(F.lit("x").alias("kept"), "*"))

@@ -29,6 +29,8 @@ from wattlake.llm.recall import match_chances, repetitions
 from wattlake.llm.tasks import PIECE_BYTES, map_small_groups, per_text
 from wattlake.llm.words import shingle_sets
 from wattlake.operators.graph import connected_components, least_reached
+from wattlake.operators.reshape import stack
+from wattlake.operators.skew import group_summary
 from wattlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,6 +40,7 @@ N_TOKENS = 128
 LEVELS_PER_COUNT = 3
 COUNTS = 3
 SHINGLES_MULTIPLIED_TOGETHER = 4096
+SIZE_CLASS_RATIO = 1.03
 
 
 @dataclass(frozen=True)
@@ -183,24 +186,39 @@ def _intersections(sets: Ragged) -> np.ndarray:
     return sizes
 
 
-def _confirmed(meetings: DataFrame, keys: list[str], join: ChosenPath) -> DataFrame:
-    """Compare the full sets of each meeting. A document's ``root`` is the first, centre ahead, that it reaches."""
+def _compared(meetings: DataFrame, keys: list[str], join: ChosenPath) -> DataFrame:
+    """Compare the full sets of each meeting. A document's ``root`` is the first, centre ahead, that it reaches.
 
-    def confirm(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    Where the centre has several ``tiles`` to meet, ``off_centre`` lists the shingles that it lacks.
+    """
+
+    def compare(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         lengths = Ragged(pc.binary_length(rows["text"]).fill_null(0).to_numpy(), bounds).reduced(np.add)
-        roots = []
         for piece in slices(lengths, PIECE_BYTES):
             cuts = bounds[piece.start : piece.stop + 1]
-            sets = shingle_sets(rows["text"][cuts[0] : cuts[-1]], join.shingle_words)
-            for start, stop in pairwise(cuts):
-                met = sets.take(np.arange(start, stop) - cuts[0])
+            docs = rows[cuts[0] : cuts[-1]]
+            sets, is_tiled = shingle_sets(docs["text"], join.shingle_words), docs["tiles"].to_numpy() > 1
+            roots, lacking = [], [None] * len(docs)
+            for start, stop in pairwise(cuts - cuts[0]):
+                met = sets.take(np.arange(start, stop))
                 common = _intersections(met)
                 linked = (common > 0) & (100 * common >= join.percent * (np.add.outer(met.sizes, met.sizes) - common))
                 roots.append(start + least_reached(stop - start, *np.nonzero(linked)))
-        yield pa.record_batch({"doc_id": rows["doc_id"], "root": rows["doc_id"].take(np.concatenate(roots))})
-
-    rows = meetings.select(*keys, "doc_id", "text", (F.col("doc_id") != F.col("centre")).alias("off_centre"))
-    return map_small_groups(rows, keys, confirm, "doc_id long, root long", order=["off_centre", "doc_id"])
+                if is_tiled[start]:
+                    centre, *others = met.lists()
+                    lacking[start + 1 : stop] = [np.setdiff1d(other, centre, assume_unique=True) for other in others]
+            columns = {
+                "centre": docs["centre"],
+                "doc_id": docs["doc_id"],
+                "root": docs["doc_id"].take(np.concatenate(roots)),
+                "n_shingles": sets.sizes,
+                "off_centre": pa.array(lacking, pa.list_(pa.uint64())).view(pa.list_(pa.int64())),
+            }
+            yield pa.record_batch(columns)
+
+    rows = meetings.select(*keys, "doc_id", "text", "tiles")
+    schema = "centre long, doc_id long, root long, n_shingles long, off_centre array<long>"
+    return map_small_groups(rows, keys, compare, schema, order=[F.col("doc_id") != F.col("centre"), "doc_id"])
 
 
 def _tile_count(join: ChosenPath) -> Column:
@@ -232,27 +250,51 @@ def _suspects(docs: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFra
     return materialize(placed.join(layouts, "neighbourhood").join(texts.distinct(), "doc_id"))
 
 
+def _with_shareable(compared: DataFrame) -> DataFrame:
+    """The documents with the number of their shingles that another one of their neighbourhood has too."""
+    uses = compared.select("centre", "doc_id", F.explode("off_centre").alias("shingle")).groupBy("centre", "shingle")
+    private = uses.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("private")).where("private = 1")
+    return stack([compared.drop("off_centre"), private]).groupBy("centre", "doc_id").agg(
+        *(F.max(name).alias(name) for name in ("root", "n_shingles")),
+        (F.max("n_shingles") - F.count("private")).alias("shareable"),
+    )
+
+
+def _stray_meetings(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Let parties of strays meet the tiles of each size class in which they could have enough in common for a link."""
+    hosts = members.withColumn("size_class", F.floor(F.log(SIZE_CLASS_RATIO, "n_shingles")))
+    host_class = ["centre", "size_class"]
+    classes = group_summary(
+        hosts, host_class, host_tiles=_tile_count(join), least_size=F.min("n_shingles"), most_shared=F.max("shareable")
+    )
+    common = F.least("shareable", "most_shared")
+    could_link = 100 * common >= join.percent * (F.col("n_shingles") + F.col("least_size") - common)
+    visits = members.where("root != centre").join(classes, "centre").where(could_link)
+    parties = group_summary(visits, host_class, parties=_tile_count(join), host_tiles=F.first("host_tiles"))
+    visitors = visits.join(parties.drop("host_tiles"), host_class).withColumn("party", _own_tile("parties"))
+    visited = hosts.join(parties, host_class).withColumn("tile", _own_tile("host_tiles"))
+    return stack([
+        visitors.withColumn("tile", F.explode(_all_tiles("host_tiles"))),
+        visited.withColumn("party", F.explode(_all_tiles("parties"))),
+    ])
+
+
 def _links(suspects: DataFrame, join: ChosenPath) -> DataFrame:
     """Links that connect each neighbourhood exactly as all of its true links would.
 
-    First every tile meets the centre, which settles a crowd of near copies in linear work. Strays,
-    which do not reach the centre that way, then meet every tile.
+    First every tile meets the centre, which settles a crowd of near copies in linear work. Strays do
+    not reach the centre that way. Most of them, such as pages made from one template, have too many
+    shingles of their own for any link. Only the rest meet other tiles.
     """
     is_centre = F.col("doc_id") == F.col("centre")
     tiles = F.when(is_centre, _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
-    links = materialize(_confirmed(suspects.withColumn("tile", F.explode(tiles)), ["centre", "tile"], join))
-
-    tiled = suspects.where("tiles > 1")
-    strays = tiled.join(links, "doc_id").where("root != centre").drop("root")
-    parties = materialize(strays.groupBy("centre").agg(_tile_count(join).alias("parties")))
-    if parties.isEmpty():
+    links = materialize(_compared(suspects.withColumn("tile", F.explode(tiles)), ["centre", "tile"], join))
+    tiled = links.where("off_centre is not null")
+    if tiled.where("root != centre").isEmpty():
         return links
-    visitors = strays.join(parties, "centre").withColumn("party", _own_tile("parties"))
-    hosts = tiled.join(parties, "centre").withColumn("tile", _own_tile("tiles"))
-    meetings = visitors.withColumn("tile", F.explode(_all_tiles("tiles"))).unionByName(
-        hosts.withColumn("party", F.explode(_all_tiles("parties")))
-    )
-    return links.union(materialize(_confirmed(meetings, ["centre", "tile", "party"], join).where("doc_id != root")))
+    texts = suspects.where("tiles > 1").select("doc_id", "text", F.lit(1).alias("tiles"))
+    meetings = _stray_meetings(materialize(_with_shareable(tiled)), join).join(texts, "doc_id")
+    return links.union(_compared(meetings, ["centre", "size_class", "tile", "party"], join))
 
 
 def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
