@@ -14,7 +14,6 @@ See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (I
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -28,7 +27,8 @@ from wattlake.llm.bloom import anti_join, split_by_keys
 from wattlake.llm.recall import match_chances, repetitions
 from wattlake.llm.tasks import PIECE_BYTES, map_small_groups, per_text
 from wattlake.llm.words import shingle_sets
-from wattlake.operators.graph import connected_components, least_reached
+from wattlake.operators.graph import least_reached, star_links
+from wattlake.operators.keys import earliest
 from wattlake.operators.reshape import stack
 from wattlake.operators.skew import group_summary
 from wattlake.session import materialize, ship_with_tasks
@@ -133,15 +133,17 @@ def _final_nodes(sketches: DataFrame, join: ChosenPath) -> DataFrame:
     paths, final = tokens.withColumn("node", F.explode(roots)), []
     for step in range(1, COUNTS + 1):
         paths = _descend(paths, join)
-        counted = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        nodes = materialize(counted.where("size > 1"))
-        members = materialize(paths.join(nodes, "node"))
+        nodes = group_summary(paths, ["node"], size=F.count("*"), first=F.min("doc_id"))
+        members = materialize(paths.join(nodes.where("size > 1"), "node"))
         branches = (F.col("size") > join.leaf_size) & F.lit(step < COUNTS)
         final.append(members.where(~branches))
-        if nodes.where(branches).isEmpty():
+        branching = members.where(branches).select("doc_id", "node")
+        if branching.isEmpty():
             break
-        paths = members.where(branches).select("doc_id", "node").join(tokens, "doc_id")
-    return reduce(DataFrame.union, final)
+        if step == 1:
+            tokens, _ = split_by_keys(tokens, branching.select("doc_id"))
+        paths = branching.join(tokens, "doc_id")
+    return stack(final)
 
 
 def _plausible_links(members: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFrame:
@@ -240,14 +242,16 @@ def _suspects(docs: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFra
     The centre is the member that had the most company in the trees, so it lies near most others.
     """
     members = _final_nodes(sketches, join)
-    plausible = materialize(_plausible_links(members, sketches, join))
-    placed = connected_components(plausible, "doc_id", "first").toDF("doc_id", "neighbourhood")
-    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    placed = materialize(placed.join(company, "doc_id").join(sketches.select("doc_id", "n_shingles"), "doc_id"))
-    centre = F.max(F.struct("company", "doc_id"))["doc_id"].alias("centre")
-    layouts = materialize(placed.groupBy("neighbourhood").agg(centre, _tile_count(join).alias("tiles")))
-    texts, _ = split_by_keys(docs, placed.select("doc_id"))
-    return materialize(placed.join(layouts, "neighbourhood").join(texts.distinct(), "doc_id"))
+    stars = star_links(_plausible_links(members, sketches, join), "doc_id", "first")
+    ends = stars.select(F.explode(F.array("high", "low")).alias("doc_id"), F.col("low").alias("neighbourhood"))
+    facts = stack([ends, members.select("doc_id", "size"), sketches.select("doc_id", "n_shingles")])
+    placed = facts.groupBy("doc_id").agg(
+        F.sum("size").alias("company"), *(F.max(name).alias(name) for name in ("neighbourhood", "n_shingles"))
+    ).where("neighbourhood is not null")
+    centre = F.max(F.struct("company", "doc_id"))["doc_id"]
+    layouts = group_summary(placed, ["neighbourhood"], centre=centre, tiles=_tile_count(join))
+    texts, _ = split_by_keys(docs, ends.select("doc_id"))
+    return materialize(placed.join(layouts, "neighbourhood").join(texts.repartition("doc_id").distinct(), "doc_id"))
 
 
 def _with_shareable(compared: DataFrame) -> DataFrame:
@@ -305,31 +309,24 @@ def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> D
     id that links lead to, and that document is ``kept``.
 
     A row without id or words is linked with nothing and kept. Repeated rows each get the same
-    result, and different texts under one id count as linked. Other columns are ignored, and no
-    rows give no rows.
+    result. Other columns are ignored, and no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = _sketches(docs, join)
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sketches = sketches.withColumn("set_id", F.when(takes_part, F.col("set_id")))
+    distinct = materialize(earliest(sketches.where(takes_part), ["set_id"], "doc_id"))
 
-    by_set = sketches.where(takes_part).groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = materialize(by_set.where("n > 1").drop("n"))
-    possible, single = split_by_keys(sketches.where(takes_part), copied.select("set_id"))
-    firsts = possible.join(copied, "set_id", "left").where("first is null or first = doc_id").drop("first")
-    distinct = materialize(single.unionByName(firsts.distinct()).drop("set_id"))
-
-    links = _links(_suspects(docs, distinct, join), join)
-    components = materialize(connected_components(links, "doc_id", "root"))
-    rows = sketches.join(copied, "set_id", "left").withColumn("node", F.coalesce("first", "doc_id"))
-    rows = rows.join(components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
+    components = star_links(_links(_suspects(docs, distinct, join), join), "doc_id", "root")
+    rows = sketches.join(distinct.select("set_id", F.col("doc_id").alias("high")), "set_id", "left")
+    rows = rows.join(components, "high", "left").withColumn("component_id", F.coalesce("low", "high", "doc_id"))
     return rows.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows, with all their columns, that :func:`near_duplicate_groups` keeps. An id and text stay only once."""
     groups = near_duplicate_groups(docs, join).where("doc_id is not null")
-    by_id = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    by_id = groups.groupBy("doc_id").agg(F.some("kept").alias("kept"), F.count("*").alias("n"))
     disputed = materialize(by_id.where("not kept or n > 1"))
     possible, others = split_by_keys(docs, disputed.select("doc_id"))
     kept = anti_join(possible.where("doc_id is not null"), disputed.where("not kept").select("doc_id"))
