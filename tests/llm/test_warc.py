@@ -23,6 +23,7 @@ PAGES = [
     (301, "no address", ""),
     (302, "http://example.com/a b\r\nWARC-Type: forged", "ä\r\n\r\nWARC/1.1\r\n\r\n\x00"),
     (303, "http://notexample.com:8080/\u2028\x0b", "long " * 500_000),
+    (305, "http://line\nbreak.example/?a b&a!", "escaping changes the order of these parameters"),
     *2 * [(304, "http://example.com/twice", "twice")],
     (None, "http://example.com/nameless", "<p>1"),
 ]

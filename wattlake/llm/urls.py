@@ -47,7 +47,8 @@ def canonical_url(url: Column) -> Column:
 
 
 def on_one_line(url: Column) -> Column:
-    """The URL with spaces and line breaks escaped, so that it is safe in headers and index lines."""
+    """The URL as valid UTF-8 with spaces and line breaks escaped, so that it is safe in headers and index lines."""
+    url = F.make_valid_utf8(url)
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return url
@@ -55,7 +56,7 @@ def on_one_line(url: Column) -> Column:
 
 def reversed_host(url: Column) -> Column:
     """The site with its labels from right to left, such as ``com,example,blog``, and any port last."""
-    site = on_one_line(_site(url))
+    site = _site(on_one_line(url))
     labels = F.split(F.regexp_replace(site, r":\d+\z", ""), r"\.")
     return F.concat(F.array_join(F.reverse(labels), ","), F.regexp_extract(site, r":\d+\z", 0))
 
@@ -65,4 +66,4 @@ def sort_key(url: Column) -> Column:
 
     Null, and anything else without ``://``, has the key ``)/``.
     """
-    return F.concat(reversed_host(url), F.lit(")"), on_one_line(_resource(url)))
+    return F.concat(reversed_host(url), F.lit(")"), _resource(on_one_line(url)))

@@ -122,7 +122,7 @@ class WebArchive:
         payload = F.coalesce("html", F.lit("")).cast("binary")
         pages = pages.select(
             F.col("page_id").cast("long"),
-            on_one_line(F.make_valid_utf8("url")).alias("url"),
+            on_one_line(F.col("url")).alias("url"),
             base32_sha1(payload).alias("digest"),
             F.xxhash64(payload).alias("content"),
             F.octet_length(payload).alias("size"),
