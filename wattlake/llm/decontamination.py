@@ -10,7 +10,7 @@ rest is verified word by word.
 The benchmark goes to the tasks in blocks of bounded size. No document is shuffled.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +23,7 @@ from wattlake.llm.arrays import Ragged, Vocabulary, bounds_of, ranges, slices
 from wattlake.llm.bloom import without_keys
 from wattlake.llm.tasks import count_in_texts, per_text
 from wattlake.llm.words import ALPHANUMERIC, hashes_of_runs, run_hashes, split_words, text_bytes, windows
+from wattlake.operators.ordered import Series, with_running_totals
 from wattlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -135,6 +136,20 @@ def _corpus_counts(shingles: np.ndarray, widths: list[int], texts: DataFrame) ->
     return counts[vocabulary.find(shingles)[1]]
 
 
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """All items, in at least one block. None has more text than ``block_bytes`` plus its last item."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text", F.octet_length("text").alias("size"))
+    items = items.where("size > 0")
+    if (items.select(F.sum("size")).first()[0] or 0) <= block_bytes:
+        yield items.toArrow()
+        return
+    drawn = items.distinct().withColumn("draw", F.xxhash64("item_id", "text"))
+    placed = with_running_totals(drawn, Series([], "draw", chunk_size=2**54), "size")
+    numbered = materialize(placed.withColumn("block", F.floor((F.col("size_so_far") - F.col("size")) / block_bytes)))
+    for block in range(numbered.select(F.max("block")).first()[0] + 1):
+        yield numbered.where(F.col("block") == block).toArrow()
+
+
 def _combined(found: DataFrame, more: DataFrame) -> DataFrame:
     """Add the findings of another block."""
 
@@ -159,24 +174,21 @@ def benchmark_overlap(
     ``[start, stop)`` of hit words, counted from 0; their total ``n_hit``; ``item_ids``, as sorted
     distinct strings; ``contaminated``; and ``text_hash``, which tells apart texts that share an id.
 
-    The corpus is read twice for about every ``block_bytes`` of benchmark text, and indexing a
-    block takes about 100 times that much memory.
+    The corpus is read twice for every ``block_bytes`` of benchmark text, and indexing a block takes
+    about 150 times that much memory.
 
     A null text has no words. An item without id hits words but is not listed. Repeated items count
     once; repeated documents and those without id each get their row. Other columns are ignored. No
     documents give no rows, and no items no hits.
     """
-    items = benchmark.where(F.octet_length("text") > 0).select(F.col("item_id").cast("string"), "text").distinct()
-    n_blocks = max(1, math.ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
 
-    def searched(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = _WindowIndex(chosen.toArrow(), docs.select("text"), rule)
+    def searched(block: pa.Table) -> DataFrame:
+        index = _WindowIndex(block, docs.select("text"), rule)
         made = per_text(index.search, f"n_words long, spans {SPANS}, item_ids array<string>")
         return docs.select(row, made.alias("made")).select("row", "made.*")
 
-    found = reduce(_combined, map(searched, range(n_blocks)))
+    found = reduce(_combined, map(searched, _blocks(benchmark, block_bytes)))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
     counted = found.select("row.*", "n_words", n_hit.alias("n_hit"), "spans", item_ids)
