@@ -27,6 +27,9 @@ from wattlake.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 STEM_BYTES = (4, 5, 6, 7)
+TERMS_BY_CHANCE = 20
+# Harmless words beyond about a page do not make an insult weigh any less.
+DILUTING_WORDS = 500
 # Lead bytes in UTF-8 of Latin-1 punctuation, of typographic marks and symbols, and of emoji, with their lengths.
 SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 # An example's vote weighs cosine² / (1 - cosine + CLOSENESS_FLOOR).
@@ -51,22 +54,29 @@ def _terms(texts: pa.Array) -> Iterator[Ragged]:
 
 
 def _term_counts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Ragged, np.ndarray]:
-    """The numbers and counts of each text's terms. Every text has the last number, for all other words, once."""
+    """The numbers and counts of each text's terms.
+
+    Every text has the last number, which stands for all other words. It counts once more for each
+    doubling of the text's length, so that a vector's direction tells how dense the other terms are.
+    """
     numbers, owners = [np.full(len(texts), len(vocabulary))], [np.arange(len(texts))]
-    for terms in _terms(texts):
+    words, *stems = _terms(texts)
+    for terms in (words, *stems):
         places, found = vocabulary.find(terms.values)
         numbers.append(found)
         owners.append(np.searchsorted(terms.bounds, places, "right") - 1)
-    return Ragged.grouped(np.concatenate(numbers), np.concatenate(owners), len(texts)).counted()
+    terms, counts = Ragged.grouped(np.concatenate(numbers), np.concatenate(owners), len(texts)).counted()
+    counts[terms.bounds[1:] - 1] += np.frexp(np.minimum(words.sizes, DILUTING_WORDS))[1]
+    return terms, counts
 
 
 def _unit_weights(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[terms.values]
+    weights = counts * idf[terms.values]
     return weights / np.sqrt(Ragged(weights**2, terms.bounds).reduced(np.add))[terms.owners]
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
-    """The terms whose lean towards toxic examples is too strong to arise by chance among so many terms."""
+    """The terms whose lean towards toxic examples is so strong that only a few could show it by chance."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         kinds = [terms.distinct() for terms in _terms(texts)]
@@ -84,7 +94,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
         return F.when(seen > 0, seen * F.log(seen / F.col("total") / rate)).otherwise(0)
 
     log_ratio = surprise(F.col("toxic"), base_rate) + surprise(F.col("total") - F.col("toxic"), 1 - base_rate)
-    leaning = counts.where((F.col("toxic") > base_rate * F.col("total")) & (log_ratio > math.log(n_terms)))
+    is_strong = log_ratio > math.log1p(n_terms / TERMS_BY_CHANCE)
+    leaning = counts.where((F.col("toxic") > base_rate * F.col("total")) & is_strong)
     chosen = leaning.orderBy(log_ratio.desc(), "term").limit(max_terms)
     return Vocabulary(chosen.toArrow()["term"].to_numpy().view(np.uint64))
 
