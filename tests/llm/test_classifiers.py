@@ -74,7 +74,8 @@ def test_attention_gradients_equal_finite_differences():
 def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
     rows = [(doc_id, f"text {doc_id:05d}" if doc_id < 100 else "all copies", doc_id % 2) for doc_id in range(200)]
     docs = frame(spark, rows, SCHEMA)
-    sizes = [labelled_sample(docs, docs, SampleBound(*bound)).count() for bound in ((500, 9999), (500, 255), (10, 9999))]
+    bounds = SampleBound(500, 9999), SampleBound(500, 255), SampleBound(10, 9999)
+    sizes = [labelled_sample(docs, docs, bound).count() for bound in bounds]
     assert sizes[:2] == [102, 25] and 2 < sizes[2] <= 10
 
 
@@ -118,9 +119,11 @@ def test_models_without_labels_are_undecided_and_those_of_one_class_follow_it(sp
     ("query", "label", "n_folds", "fold", "accuracy"),
     [(document_toxicity, "toxic", 3, 1, 0.94), (document_quality, "quality", 5, 0, 0.97)],
 )
-def test_held_out_sample_documents_are_judged_well_and_teach_nothing(spark, sample_dir, tmp_path, query, label, n_folds, fold, accuracy):
+def test_held_out_sample_documents_are_judged_well_and_teach_nothing(
+    spark, sample_dir, tmp_path, query, label, n_folds, fold, accuracy
+):
     scored, labels = query(spark, sample_dir), read_table(spark, sample_dir, "labels")
-    assert scored.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scored.schema.simpleString().startswith("struct<doc_id:bigint,held_out:boolean,score:double,predicted:int")
     rows = rows_of(scored)
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % n_folds == fold) for doc_id, held_out, *_ in rows)
     truth = dict(rows_of(labels.select("doc_id", label)))
@@ -129,5 +132,6 @@ def test_held_out_sample_documents_are_judged_well_and_teach_nothing(spark, samp
     held_out = F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
     flipped = labels.withColumn(label, F.when(held_out, 1 - F.col(label)).otherwise(F.col(label)))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(rows_of(query(spark, str(tmp_path))), rows)

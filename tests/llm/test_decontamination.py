@@ -37,12 +37,13 @@ def made_up_corpus():
     items = [(10, " ".join(passage)), (9, " ".join(passage[5:20])), (2, "Two, words"), (3, "Ünï"), (4, "a " * 14)]
     items += [(5, None), (6, "?!"), (None, "no id at all"), (2, "Two, words"), (7, "one two three four five six seven")]
     texts = [None, "", "...", "two", "words", "TWO-words two_words", "ünï Ünï", "a " * 40, "a " * 12, "no id at all"]
-    texts += ["one two three FOUR five 6 seven", " ".join(passage[:12]), " ".join(passage[12:24]), "!".join(passage).upper()]
+    texts += ["one two three FOUR five 6 seven", "!".join(passage).upper()]
+    texts += [" ".join(passage[:12]), " ".join(passage[12:24])]
     texts += [" ".join(passage[:13] + ["pad"] * padding) for padding in (247, 248)]
     for _ in range(30):
-        start = chance.randrange(20)
-        cut = [word if chance.random() > 0.05 else "other" for word in passage[start : start + chance.randrange(10, 25)]]
-        texts.append(" ".join(made_up_words(chance, chance.randrange(9)) + cut + made_up_words(chance, chance.randrange(9))))
+        cut = passage[chance.randrange(20) :][: chance.randrange(10, 25)]
+        before, after = (made_up_words(chance, chance.randrange(9)) for _ in range(2))
+        texts.append(" ".join(before + [word if chance.random() > 0.05 else "other" for word in cut] + after))
     return [*enumerate(texts), (5, texts[5]), (None, texts[5]), (None, "clean")], items
 
 
@@ -50,7 +51,8 @@ def made_up_corpus():
 def test_hits_equal_those_of_sliding_windows(spark, substitutions, block_bytes):
     docs, items = made_up_corpus()
     clashing = frame(spark, docs, DOCS).withColumns({name: F.lit(1) for name in ("spans", "item_id", "row")})
-    found = benchmark_overlap(clashing, frame(spark, items, ITEMS), ContaminationRule(substitutions=substitutions), block_bytes)
+    rule = ContaminationRule(substitutions=substitutions)
+    found = benchmark_overlap(clashing, frame(spark, items, ITEMS), rule, block_bytes)
     rows = []
     for row in found.collect():
         hit = [place for span in row.spans for place in range(*span)]

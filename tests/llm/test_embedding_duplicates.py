@@ -55,7 +55,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, tile_vectors):
 def test_banded_buckets_find_pairs_just_above_the_threshold(spark):
     random = np.random.default_rng(4)
     ones = unit(random.normal(size=(4000, 64)))
-    rows = [(number, 0, vector) for number, vector in enumerate([*ones.tolist(), *at_cosine(random, ones, 0.9301).tolist()])]
+    vectors = np.concatenate([ones, at_cosine(random, ones, 0.9301)])
+    rows = [(number, 0, vector) for number, vector in enumerate(vectors.tolist())]
     search = CosineSearch(tile_vectors=64)
     assert search.band_keys(search.quantizer(64).encode(ones[:1]), 64, 8000).shape[1] > 1
     degrees = dict(rows_of(embedding_groups(frame(spark, rows, SCHEMA), search).groupBy("n_links").count()))

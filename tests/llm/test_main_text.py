@@ -20,21 +20,26 @@ THIRD = "The council, which met at noon, has promised a higher wall, new pumps a
 OTHER = "This has nothing to do with it, really, but it is long, wordy, and full of commas, as such things are."
 LINKS = "".join(f'<li><a href="/{number}">Another story, number {number}</a>' for number in range(6))
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+HOSTILE_PIECES = ["<div>a", "<b>a</p>", "<a href='", "<!--", "<script ", "</i>", "<p><b>a", "&#1", "1", "<"]
+SOUP_PIECES = "<p> </p> <b> </b> <li> <td> </div> <div> <svg> </svg> <main> <h1> <header> <br/> <a < > a &".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{BODY}</article>"
     f'<section id="comments">{f"<article><p>{OTHER}</article>" * 9}</section></main><aside><p>{OTHER}</aside>'
     f"<footer><p>{OTHER}</footer>",
     "named": f'<body class="sidebar"><div class="page has-sidebar"><div id="header">Gazette</div>'
-    f'<div class="cookieNotice"><p>{OTHER}</div><div class="post tag-social">{BODY}<div class="ad-slot">{OTHER}</div></div>'
+    f'<div class="cookieNotice"><p>{OTHER}</div>'
+    f'<div class="post tag-social">{BODY}<div class="ad-slot">{OTHER}</div></div>'
     f'<div id="sidebar"><p>{OTHER}<p>{OTHER}</div><div class="comment-list">{f"<p>{OTHER}" * 9}</div></div>',
-    "nameless": f'<div><ul>{LINKS}</ul></div><div class="x1">{BODY}<ul>{LINKS}</ul></div><div class="x2"><p>Imprint</div>',
+    "nameless": f'<div><ul>{LINKS}</ul></div><div class="x1">{BODY}<ul>{LINKS}</ul></div>'
+    '<div class="x2"><p>Imprint</div>',
     "nameless comments": f'<div id="content"><div class="x1">{BODY}</div>'
     f'<div class="x2">{f"<div><b>A reader</b><p>{OTHER}</div>" * 4}</div></div>',
     "own header": f"<body><header><h1>Gazette</h1></header><div><header><h1>Flood</h1></header>"
     f"<p>{FIRST}<p>{SECOND}<p>{THIRD}</div>",
-    "table": f"<table><tr><td colspan=2>Gazette<tr><td><ul>{LINKS}</ul><td>Flood<br>{FIRST}<br><br>{SECOND}<br>{THIRD}</table>",
-    "siblings": f'<div><h1>Flood</h1><div class="t"><p>{FIRST}<p>{SECOND}</div><div class="u"><a href="/">{OTHER}</a></div>'
-    f'<div class="t"><p>{THIRD}</div></div>',
+    "table": f"<table><tr><td colspan=2>Gazette<tr><td><ul>{LINKS}</ul>"
+    f"<td>Flood<br>{FIRST}<br><br>{SECOND}<br>{THIRD}</table>",
+    "siblings": f'<div><h1>Flood</h1><div class="t"><p>{FIRST}<p>{SECOND}</div>'
+    f'<div class="u"><a href="/">{OTHER}</a></div><div class="t"><p>{THIRD}</div></div>',
     "sections": f"<article><header><h1>Flood</h1></header><section><div><p>{FIRST}<p>{SECOND}</div></section>"
     f"<aside>{OTHER}</aside><section><p>{THIRD}</section><footer>{OTHER}</footer></article>",
     "wrapped": f'<form action="/"><div class="layout-sidebar"><div>{BODY}</div></div></form><form><p>{OTHER}</form>',
@@ -60,7 +65,7 @@ def test_of_equal_containers_the_first_wins():
     assert article_text(page) == "One text"
 
 
-@pytest.mark.parametrize("piece", ["<div>a", "<b>a</p>", "<a href='", "<!--", "<script ", "</i>", "<p><b>a", "&#1", "1", "<"])
+@pytest.mark.parametrize("piece", HOSTILE_PIECES)
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     article_text("&#" + piece * 50_000)
@@ -68,14 +73,14 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> </div> <div> <svg> </svg> <main> <br/> <a < > a &".split())))
+@given(st.lists(st.sampled_from(SOUP_PIECES)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(block == block.strip() != "" for block in article_text("".join(pieces)).splitlines())
 
 
 def test_rows_pass_through_with_their_text(spark):
     long = "<article>" + f"<p>{FIRST}" * 20_000
-    rows = [(None, "old", None), (1, "old", ""), (2, None, "<nav>Home</nav>"), *2 * [(3, "old", "Plain")], (4, "", long)]
+    rows = [(None, "old", None), (1, "old", ""), (2, None, "<nav>Home</nav>"), *2 * [(3, "", "Plain")], (4, "", long)]
     pages = frame(spark, rows, "page_id long, text string, html string")
     expected = [(None, ""), (1, ""), (2, ""), (3, "Plain"), (3, "Plain"), (4, "\n".join([FIRST] * 20_000))]
     assert_same_rows(rows_of(with_main_text(pages).drop("html")), expected)
@@ -86,7 +91,8 @@ def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
         inside = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside))))
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside))
+        text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     articles = page_articles(spark, sample_dir)
     assert articles.schema.simpleString() == "struct<page_id:bigint,url:string,text:string,n_chars:bigint>"

@@ -42,10 +42,12 @@ def assert_meets_targets(rows, docs, slack):
 
 def test_each_shard_gets_the_blocks_that_highest_quotients_give_it(spark):
     chance = random.Random(6)
-    docs = [(doc, source, "w " * chance.randrange(200)) for doc, source in enumerate("a" * 600 + "b" * 300 + "ccccd" * 20)]
+    sources = "a" * 600 + "b" * 300 + "ccccd" * 20
+    docs = [(doc, source, "w " * chance.randrange(200)) for doc, source in enumerate(sources)]
     plan = MixPlan(volume=1.2, max_passes=3, block_tokens=7, n_shards=5)
     mixture = mix_sources(frame(spark, docs, SCHEMA), F.sqrt("source_size"), plan)
-    sizes, weights, targets = (dict(rows_of(mixture.sources.select("source_no", name))) for name in ("source_size", "weight", "target"))
+    figures = ("source_size", "weight", "target")
+    sizes, weights, targets = (dict(rows_of(mixture.sources.select("source_no", name))) for name in figures)
     assert targets == pytest.approx(plain_targets(sizes, weights, 1.2, 3))
 
     n_blocks, won, quotas = round(sum(targets.values()) / 7), Counter(), Counter()
@@ -61,13 +63,15 @@ def test_each_shard_gets_the_blocks_that_highest_quotients_give_it(spark):
         blocks[piece.shard, piece.source_no, piece.block] += piece.stop - piece.start
         uses[piece.source_no].update((piece.doc_id, token) for token in range(piece.start, piece.stop))
     assert Counter(block[:2] for block in blocks) == quotas
-    assert sum(tokens != 7 for tokens in blocks.values()) <= sum(targets[source] == 3 * sizes[source] for source in sizes)
+    n_exhausted = sum(targets[source] == 3 * sizes[source] for source in sizes)
+    assert sum(tokens != 7 for tokens in blocks.values()) <= n_exhausted
     assert all(max(used.values()) <= min(3, targets[source] / sizes[source] + 2) for source, used in uses.items())
 
 
 def test_odd_rows_are_mixed_and_reruns_agree(spark):
     chance = random.Random(7)
-    docs = [(doc, chance.choice(["b", "B", "é", "😀", "\uffee", "", None]), "w\t" * chance.randrange(50)) for doc in range(90)]
+    sources = ["b", "B", "é", "😀", "\uffee", "", None]
+    docs = [(doc, chance.choice(sources), "w\t" * chance.randrange(50)) for doc in range(90)]
     docs += [(90, "empty", None), (91, "empty", " \x0b\r\n"), (None, "b", "a\u00a0b c"), (92, "long", "w " * 9000)]
     docs += 2 * [(93, "B", "twice the same")]
     clashing = frame(spark, docs, SCHEMA).withColumns({name: F.lit("x") for name in ("size", "target", "name", "draw")})

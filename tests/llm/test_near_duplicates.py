@@ -54,7 +54,7 @@ def test_groups_equal_those_of_all_pairs_among_crowds_chains_and_odd_rows(spark)
 
 
 def test_links_exactly_at_the_threshold_are_found_as_often_as_promised(spark):
-    docs = [(2 * pair + cut, " ".join(f"{pair}-{n}" for n in range(54 - 10 * cut))) for pair in range(2000) for cut in (0, 1)]
+    docs = enumerate(" ".join(f"{pair}-{n}" for n in range(words)) for pair in range(2000) for words in (54, 44))
     assert near_duplicate_groups(frame(spark, docs, SCHEMA)).where("not kept").count() >= 0.999 * 2000
 
 

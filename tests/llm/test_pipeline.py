@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline drops what it should and nothing else."""
 
+from functools import cache
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ from wattlake.session import materialize
 CLASHING = ("score", "label", "kept", "size", "text_hash", "taken")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def models_are_trained_once():
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("toxicity_model", "quality_model"):
+            patched.setattr(corpus_pipeline, name, cache(getattr(corpus_pipeline, name)))
+        yield
+
+
 def ids_of(docs):
     return {doc_id for (doc_id,) in rows_of(docs.select("doc_id"))}
 
@@ -39,8 +49,10 @@ def test_the_stages_act_on_what_their_predecessors_kept(spark, sample_dir):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, stage):
     items = rows_of(read_table(spark, sample_dir, "benchmark").limit(1))
-    rows = [(1, None, None), (2, "", "a"), (None, "no id", "a"), (3, "word " * 200_000, None), *2 * [(4, items[0][1], "b")]]
-    docs = frame(spark, rows, "doc_id long, text string, source string").withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    rows = [(1, None, None), (2, "", "a"), (None, "no id", "a"), (3, "word " * 200_000, None)]
+    rows += 2 * [(4, items[0][1], "b")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("x")))
     result = stage(spark, docs, sample_dir)
     kept = rows_of(result)
     assert rows_of(stage(spark, docs.limit(0), sample_dir)) == []

@@ -29,8 +29,10 @@ def test_the_longest_fitting_rule_decides_and_the_list_does_the_rest(spark):
         (f"http://spam.example{LONG}", "spam.example", LONG, None, "block", True),
         *((url, "", "", None, "allow", False) for url in ("a.net/x", "", None, None)),
     ]
-    pages = frame(spark, [(None, case[0], "x", "x", "x") for case in cases], "page_id long, url string, host string, listed string, rule string")
-    listed = ["https://spam.example/a", "http://spam.example/a/", "http://m.example.net/en/listed", f"x://spam.example{LONG}", "", None]
+    pages = frame(spark, [(None, case[0]) for case in cases], "page_id long, url string")
+    pages = pages.withColumns({name: F.lit("x") for name in ("host", "listed", "rule")})
+    listed = ["https://spam.example/a", "http://spam.example/a/", "http://m.example.net/en/listed"]
+    listed += [f"x://spam.example{LONG}", "", None]
     block_list = frame(spark, [(url,) for url in listed], "url string")
     assert_same_rows(rows_of(page_verdicts(pages, block_list)), [(None, *case[1:]) for case in cases])
     assert rows_of(page_verdicts(pages.limit(0), block_list)) == []
@@ -54,7 +56,8 @@ def test_false_hits_of_the_filter_never_block(spark, filter_bytes):
 
 def test_spellings_of_an_address_have_one_canonical_form_and_key(spark):
     cases = [
-        ("https://www.Blog.Example.com.:443/a//b/./c/../?z=1&utm_x=2&a=3#f", "blog.example.com/a/b?a=3&z=1", "com,example,blog)/a/b?a=3&z=1"),
+        ("https://www.Blog.Example.com.:443/a//b/./c/../", "blog.example.com/a/b", "com,example,blog)/a/b"),
+        ("http://example.com/?z=1&utm_x=2&a=3#f", "example.com/?a=3&z=1", "com,example)/?a=3&z=1"),
         ("http://guest@example.com:8080/../A b", "example.com:8080/A b", "com,example:8080)/A%20b"),
         ("http://example.com?", "example.com/", "com,example)/"),
         ("example.com", None, ")/"),

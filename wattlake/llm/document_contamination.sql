@@ -8,11 +8,15 @@ WITH worded AS (
         unnest([array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS passage
     FROM worded
     WHERE item_id IS NOT NULL AND len(words) > 0
-), stretches AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM worded, (SELECT DISTINCT width FROM passages)
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM worded
     WHERE doc_id IS NOT NULL
+), stretches AS (
+    SELECT doc_id, start, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS passage
+    FROM placed, (SELECT DISTINCT width FROM passages)
+    QUALIFY start + width - 1 <= n_words
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
     FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM stretches JOIN passages USING (passage))
