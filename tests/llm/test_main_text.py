@@ -45,6 +45,12 @@ LAYOUTS = {
     "wrapped": f'<form action="/"><div class="layout-sidebar"><div>{BODY}</div></div></form><form><p>{OTHER}</form>',
     "hidden": f'<title>a<b</title><script>x = "<p>{OTHER}"</script><!-- <p>{OTHER} --><div>{BODY}<p hidden>{OTHER}'
     f'<p style="display: none">{OTHER}<p><button>Print</button><svg><text>Logo</text></svg><style>p{{}}</style></div>',
+    "embedded": f"<noscript><p>Turn on scripts</noscript><a href='/'><p>Home</a><div><h1>Flood</h1><p>{FIRST}"
+    f"<p>{SECOND[:7]}<iframe src='/'>Video</iframe><select><option>a<option>b</select>{SECOND[7:]}<p>{THIRD}</div>",
+    "boxed paragraphs": f"<div><div><h1>Flood</h1></div><div><p>{FIRST}<p>{SECOND}</div><div><p>{THIRD}</div>"
+    f'<h3>Comments</h3><div class="comment">{OTHER}</div></div><div><p>Imprint</div>',
+    "chapters": f'<div id="page"><div class="header"><h1>Gazette</h1></div><div><div class="c"><h2>Flood</h2>'
+    f'<div><p>{FIRST}<p>{SECOND}</div></div><div class="c"><div><p>{THIRD}</div></div></div></div>',
     "list": f"<div><h1>Flood</h1><ol><li>{FIRST}<li>{SECOND}<li><p>{THIRD}</ol></div>",
     "cut off": f"<ARTICLE title='a > b'>{BODY}<a href=\"/unfinished",
 }

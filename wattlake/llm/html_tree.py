@@ -11,9 +11,13 @@ from wattlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The kinds of element that the HTML standard defines. Any other tag starts a new block of text.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr "
-    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+FORMATTING = frozenset(
+    "abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span "
+    "strike strong sub sup time tt u var".split()
+)
+INLINE = FORMATTING.union(
+    "a audio button canvas embed iframe img input label link math meta noscript object optgroup option picture "
+    "select source svg template track video wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -25,7 +29,6 @@ IMPLIED_ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
-    "option": ("option",),
     "body": ("head",),
 }
 
@@ -56,9 +59,12 @@ class Element:
     in_code: bool = False
     dropped: bool = False
     has_landmark: bool = False
+    holds_paragraph: bool = False
+    holds_headed_text: bool = False
     kept: bool = False
     chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
     points: float = 0
     own_points: float = 0
     peak_points: float = 0
@@ -100,10 +106,11 @@ def parse(page: str) -> tuple[list[Element], list[Run]]:
         if not tag:
             continue
         tag = tag.lower()
-        is_box = tag not in INLINE and tag != "svg" and not depths_of["svg"]
+        is_box = tag not in INLINE and not depths_of["svg"] and not depths_of["math"]
         block += is_box
         if is_end:
-            if depths_of[tag] and (depths_of[tag][-1] > box_depths[-1] or tag not in INLINE):
+            # Misplaced ends of formatting close no block.
+            if depths_of[tag] and (depths_of[tag][-1] > box_depths[-1] or tag not in FORMATTING):
                 close_from(depths_of[tag][-1])
             continue
         while is_box and stack[box_depths[-1]].tag in ("p", *IMPLIED_ENDS.get(tag, ())) and tag != "br":

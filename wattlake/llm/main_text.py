@@ -22,8 +22,8 @@ ship_with_tasks(__name__)
 
 # Tags, ARIA roles and words in class names or ids that mark what is not the article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer iframe menu nav noframes noscript object select svg "
-    "template video".split()
+    "aside audio button canvas datalist dialog fieldset footer iframe label menu nav noframes noscript object "
+    "select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -39,12 +39,14 @@ CONTENT_WORDS = re.compile(r"\b(?:article|body|content|entry|main|post|story|tex
 # Class names such as "has-sidebar" or "tag-social" say something about the page, not what the element is.
 DESCRIBING_NAME = re.compile(r"\S*(?<![a-z])(?:has|no|with|without|and|tag|category)[-_]\S*")
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "figcaption", "caption", "address"}
+SUBHEADINGS = HEADINGS - {"h1"}
+PAGE_TAGS = ("", "html", "body")
 LISTS = frozenset("ul ol dl table thead tbody tfoot tr figure".split())
 
 SHORT_CHARS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# The bonus for holding the headline along with paragraphs, and that for a tag or name that announces content.
-HEADLINE_FACTOR = 2
+# The bonus of the smallest element with both headline and prose, and that of a tag or name that announces content.
+HEADLINE_FACTOR = 4
 HINT_FACTOR, HINT_POINTS = 1.5, 5
 BODY_CHARS = 300
 SIBLING_SHARE = 0.2
@@ -65,6 +67,10 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
 
 
+def _is_headed_text(element: Element) -> bool:
+    return (element.has_landmark or element.tag == "main") and element.prose_chars > element.link_chars
+
+
 def _link_density(element: Element) -> float:
     return element.link_chars / max(element.chars, 1)
 
@@ -80,27 +86,32 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     signs = element.has_landmark, element.chars > 0.9 * page_chars, element.chars - element.link_chars >= BODY_CHARS
     if sum(signs) >= 2 and (element.has_landmark or element.tag == "form"):
         return False
-    if element.in_code or element.tag in ("html", "body", "main"):
+    if element.in_code or element.tag in (*PAGE_TAGS, "main"):
         return False
     # A heading's id is usually made from its own words.
     words = _name_words(element) if element.tag not in HEADINGS or "id" not in attributes else ""
     if element.tag == "header" or "header" in words.split():
-        heads_a_text = element.has_landmark and element.parent.tag not in ("", "html", "body")
+        heads_a_text = element.has_landmark and element.parent.holds_paragraph and element.parent.tag not in PAGE_TAGS
         return not (element.in_article or heads_a_text or element.tag in HEADINGS or CONTENT_WORDS.search(words))
     return element.tag == "form" or bool(words and FURNITURE_WORDS.search(words))
 
 
 def _count_chars(elements: list[Element], runs: list[Run]) -> None:
     for element in elements:
-        element.chars = element.link_chars = 0
-    for _, _, element, text in runs:
+        element.chars = element.link_chars = element.prose_chars = 0
+        element.has_landmark = element.holds_headed_text = False
+    for _, box, element, text in runs:
         length = len(text.strip())
         element.chars += length
         element.link_chars += length * element.in_link
+        element.prose_chars += length * (box.tag not in HEADINGS)
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-        element.parent.has_landmark |= element.has_landmark or element.tag in ("main", "h1")
+        element.parent.prose_chars += element.prose_chars
+        element.parent.holds_paragraph |= element.tag == "p"
+        element.parent.holds_headed_text |= _is_headed_text(element)
+        element.parent.has_landmark |= element.has_landmark or element.tag in ("main", "h1") and element.chars > 0
 
 
 def _without_furniture(elements: list[Element], runs: list[Run]) -> list[Run]:
@@ -111,7 +122,12 @@ def _without_furniture(elements: list[Element], runs: list[Run]) -> list[Run]:
         element.in_code = parent.in_code or element.tag in ("pre", "code")
         element.in_article = parent.in_article or _is_article(element)
         element.dropped = parent.dropped or element.chars > 0 and _is_furniture(element, elements[0].chars)
-    runs = [run for run in runs if not run.element.dropped]
+    # A subheading that only furniture follows, such as "Comments", belongs to that furniture.
+    only_furniture_follows = {}
+    for element in reversed([element for element in elements if element.chars]):
+        element.dropped |= element.tag in SUBHEADINGS and only_furniture_follows.get(element.parent, False)
+        only_furniture_follows[element.parent] = element.dropped and only_furniture_follows.get(element.parent, True)
+    runs = [run for run in runs if not (run.element.dropped or run.box.dropped)]
     _count_chars(elements, runs)
     return runs
 
@@ -134,7 +150,7 @@ def _pass_points(box: Element, text: str) -> None:
 
 def _score(element: Element) -> float:
     points = element.points
-    if element.has_landmark and 2 * element.own_points > points:
+    if _is_headed_text(element) and not element.holds_headed_text and element.tag not in PAGE_TAGS:
         points *= HEADLINE_FACTOR
     if _is_article(element) or CONTENT_WORDS.search(_name_words(element)):
         points = HINT_FACTOR * points + HINT_POINTS
@@ -142,14 +158,15 @@ def _score(element: Element) -> float:
 
 
 def _whole_container(best: Element) -> Element:
-    """The article that the best element is part of, or else the outermost wrapper that adds nothing to it."""
+    """The article that the best element is part of, or else the outermost wrapper that adds only headings."""
     outer = best
     while outer.in_article and outer.tag != "article":
         outer = outer.parent
     if outer.tag == "article":
         return outer
     while best.parent and not _is_article(best):
-        if best.parent.chars > best.chars and best.tag not in PARAGRAPHS | LISTS | INLINE:
+        size = attrgetter("chars" if best.parent.tag in PAGE_TAGS or best.has_landmark else "prose_chars")
+        if size(best.parent) > size(best) and best.tag not in PARAGRAPHS | LISTS | INLINE:
             break
         best = best.parent
     return best
@@ -157,12 +174,15 @@ def _whole_container(best: Element) -> Element:
 
 def _continues(sibling: Element, container: Element, is_before: bool) -> bool:
     """Whether a sibling of the container is more of the same article."""
-    if is_before and (sibling.tag == "h1" or sibling.has_landmark and sibling.in_article):
+    parent = container.parent
+    share_headline = parent.has_landmark and not container.has_landmark and parent.tag not in PAGE_TAGS
+    if is_before and (sibling.tag == "h1" or sibling.has_landmark and share_headline and not sibling.link_chars):
         return not container.has_landmark
     if _link_density(sibling) >= SIBLING_LINK_DENSITY:
         return False
     names = [element.attributes.get("class") for element in (sibling, container)]
-    if sibling.tag == container.tag and names[0] == names[1] and (names[0] or sibling.tag == "section"):
+    is_part = names[0] or sibling.tag == "section" or share_headline and 2 * sibling.own_points > sibling.points
+    if sibling.tag == container.tag and names[0] == names[1] and is_part:
         return sibling.tag != "article" or sibling.points >= SIBLING_SHARE * container.points
     if _is_article(container) or container.has_landmark and is_before:
         return False
