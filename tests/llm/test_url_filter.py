@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import frame
 from tests.support import assert_same_rows, rows_of
+from wattlake.llm.__main__ import main
 from wattlake.llm.queries import page_verdicts
 from wattlake.llm.url_filter import UrlRule, with_url_verdicts
 from wattlake.llm.urls import canonical_url, sort_key
@@ -65,3 +66,12 @@ def test_spellings_of_an_address_have_one_canonical_form_and_key(spark):
     ]
     urls, url = frame(spark, [case[:1] for case in cases], "url string"), F.col("url")
     assert_same_rows(rows_of(urls.select(url, canonical_url(url), sort_key(url))), cases)
+
+
+def test_the_command_line_judges_a_folder(spark, tmp_path):
+    pages = frame(spark, [(1, "http://example.com/a"), (2, "http://example.com/b")], "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    pages.where("page_id = 2").write.parquet(f"{tmp_path}/block_list.parquet")
+    main(["listed_pages", "--corpus", str(tmp_path), "--output", f"{tmp_path}/judged"])
+    judged = spark.read.parquet(f"{tmp_path}/judged")
+    assert_same_rows(rows_of(judged.select("page_id", "verdict")), [(1, "allow"), (2, "block")])

@@ -2,7 +2,8 @@
 
 The folder holds these tables as ``NAME.parquet``: ``documents`` (doc_id, text, source), ``labels``
 (doc_id, toxic, quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
-``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding, label).
+``block_list`` (url), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id,
+embedding, label). A job needs only those that it reads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,7 +128,7 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The :func:`weighted_mix` of all documents."""
+    """The words that the weighted mix of all sources takes of every document."""
     return weighted_mix(read_table(spark, corpus_dir, "documents")).drop("pieces")
 
 
@@ -135,3 +136,8 @@ def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
     """Every page's verdict by ``URL_RULES`` or, where none fits, by whether the block list has its ``url``."""
     judged = with_url_verdicts(pages, block_list, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def listed_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every page's verdict by the rules and the folder's block list."""
+    return page_verdicts(read_table(spark, corpus_dir, "pages"), read_table(spark, corpus_dir, "block_list"))
