@@ -51,6 +51,8 @@ LAYOUTS = {
     f'<h3>Comments</h3><div class="comment">{OTHER}</div></div><div><p>Imprint</div>',
     "chapters": f'<div id="page"><div class="header"><h1>Gazette</h1></div><div><div class="c"><h2>Flood</h2>'
     f'<div><p>{FIRST}<p>{SECOND}</div></div><div class="c"><div><p>{THIRD}</div></div></div></div>',
+    "nested": f'<header class="main-header"><h1>Gazette</h1><p>{OTHER}</header>'
+    f"<article>{BODY}<section><article><p>{OTHER}</article></section></article>",
     "list": f"<div><h1>Flood</h1><ol><li>{FIRST}<li>{SECOND}<li><p>{THIRD}</ol></div>",
     "cut off": f"<ARTICLE title='a > b'>{BODY}<a href=\"/unfinished",
 }

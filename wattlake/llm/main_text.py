@@ -35,7 +35,8 @@ FURNITURE_WORDS = re.compile(
     r"promo|promoted|promotion|rail|recommended|related|replies|reply|respond|responses|share|sharing|side|"
     r"\w*sidebar\w*|signup|social|sponsor\w*|subscribe|toolbar|topbar|trending|widget)\b"
 )
-CONTENT_WORDS = re.compile(r"\b(?:article|body|content|entry|main|post|story|text)\b")
+ARTICLE_WORDS = re.compile(r"\b(?:article|entry|post|story)\b")
+CONTENT_WORDS = re.compile(rf"{ARTICLE_WORDS.pattern}|\b(?:body|content|main|text)\b")
 # Class names such as "has-sidebar" or "tag-social" say something about the page, not what the element is.
 DESCRIBING_NAME = re.compile(r"\S*(?<![a-z])(?:has|no|with|without|and|tag|category)[-_]\S*")
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "figcaption", "caption", "address"}
@@ -92,7 +93,7 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     words = _name_words(element) if element.tag not in HEADINGS or "id" not in attributes else ""
     if element.tag == "header" or "header" in words.split():
         heads_a_text = element.has_landmark and element.parent.holds_paragraph and element.parent.tag not in PAGE_TAGS
-        return not (element.in_article or heads_a_text or element.tag in HEADINGS or CONTENT_WORDS.search(words))
+        return not (element.in_article or heads_a_text or element.tag in HEADINGS or ARTICLE_WORDS.search(words))
     return element.tag == "form" or bool(words and FURNITURE_WORDS.search(words))
 
 
@@ -192,6 +193,13 @@ def _continues(sibling: Element, container: Element, is_before: bool) -> bool:
     return sibling.peak_points >= max(SIBLING_SHARE * container.peak_points, SIBLING_POINTS)
 
 
+def _is_inserted(element: Element, container: Element) -> bool:
+    """Whether an element within the container is a box of links, or an article of its own, such as a comment."""
+    if element.tag in ("div", "section", "ul", "ol", "table"):
+        return _link_density(element) > MENU_LINK_DENSITY and not element.has_landmark
+    return element.tag == container.tag == "article" and container.holds_paragraph
+
+
 def article_text(page: str) -> str:
     """The blocks of the page's article, in page order and one to a line."""
     elements, runs = parse(page.removeprefix("\ufeff"))
@@ -210,8 +218,7 @@ def article_text(page: str) -> str:
         if element is container:
             is_before = False
         elif element.parent.kept:
-            may_be_menu = element.tag in ("div", "section", "ul", "ol", "table")
-            element.kept = not may_be_menu or _link_density(element) <= MENU_LINK_DENSITY
+            element.kept = not _is_inserted(element, container)
         elif element.parent is container.parent and element.chars:
             element.kept = _continues(element, container, is_before)
     return "\n".join(text for box, text in blocks if box.kept)
