@@ -183,11 +183,17 @@ def column_changes(dataset: Dataset) -> DataFrame:
     """Which columns each stored sheet adds to those of its table's earlier sheets, and which it lacks."""
     sheets = dataset.read(SHEET_COLUMNS)
     columns = sheets.select("table_name", "file_path", F.explode("column_names").alias("column_name"))
-    debuts = materialize(columns.groupBy("table_name", "column_name").agg(F.min("file_path").alias("debut")))
-    lacks = (F.col("debut") < F.col("file_path")) & ~F.array_contains("column_names", F.col("column_name"))
-    change = F.when(F.col("debut") == F.col("file_path"), "added").when(lacks, "missing").alias("change")
-    changes = sheets.join(debuts, "table_name").select("file_path", "column_name", "table_name", change)
-    return changes.where("change is not null")
+    debuts = columns.groupBy("table_name", "column_name").agg(F.min("file_path").alias("debut"))
+    # With one row per table, a sheet meets its table's columns in an array instead of in the join.
+    tables = debuts.groupBy("table_name").agg(F.collect_list(F.struct("column_name", "debut")).alias("all"))
+
+    def change_of(column: Column) -> Column:
+        lacks = (column["debut"] < F.col("file_path")) & ~F.array_contains("column_names", column["column_name"])
+        change = F.when(column["debut"] == F.col("file_path"), "added").when(lacks, "missing")
+        return F.struct(column["column_name"].alias("column_name"), "table_name", change.alias("change"))
+
+    changes = F.filter(F.transform("all", change_of), lambda column: column["change"].isNotNull())
+    return sheets.join(materialize(tables), "table_name").select("file_path", F.inline(changes))
 
 
 def reserve_demand_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import quoted
-from wattlake.operators.keys import key_counts
 from wattlake.session import small_frame
 
 
@@ -51,12 +50,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts a table's rows, null keys, keys, repeated keys and keys whose rows differ."""
-    whole = ~F.col("has_null")
-    return key_counts(rows, key).agg(
+    """One row that counts a table's rows, null keys, keys, repeated keys and keys whose rows differ.
+
+    Rows are compared by a 64-bit hash, so only the keys are shuffled, and only once.
+    """
+    values = [F.col(quoted(name)) for name in rows.columns if name not in key]
+    hashed = rows.select(*key, F.xxhash64(F.lit(0), *values, *map(F.isnull, values)).alias("content"))
+    differ = (F.min("content") != F.max("content")).alias("differ")
+    whole = F.expr(" and ".join(f"{quoted(name)} is not null" for name in key))
+    return hashed.groupBy(*key).agg(F.count("*").alias("n_rows"), differ).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum(F.when(~whole, F.col("n_rows"))), F.lit(0)).alias("null_key_rows"),
         F.count_if(whole).alias("distinct_keys"),
         F.count_if(whole & (F.col("n_rows") > 1)).alias("repeated_keys"),
-        F.count_if(whole & (F.col("n_variants") > 1)).alias("conflicting_keys"),
+        F.count_if(whole & F.col("differ")).alias("conflicting_keys"),
     )
