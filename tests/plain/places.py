@@ -196,7 +196,8 @@ def gas_entry_rate_and_temperature(tables):
         if (row["indicator_name"], row["directionkey"], row["operatorkey"][:2]) == ("Physical Flow", "entry", "DE")
         and row["flow_value"] is not None
     )
-    german = ((hour, row["t2m"]) for place, hour, row in _grid(tables, *VARIABLES) if "DE" in region_codes(tables, place))
+    complete = _grid(tables, *VARIABLES)
+    german = ((hour, row["t2m"]) for place, hour, row in complete if "DE" in region_codes(tables, place))
     temperatures = grouped((bucket(hour), mean(values) - 273.15) for hour, values in grouped(german).items())
     return [(start, total(flows[start]), mean(temperatures[start])) for start in {*flows, *temperatures}]
 

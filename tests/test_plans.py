@@ -61,7 +61,7 @@ def test_the_parking_parameters_reach_the_scan(spark, landing_dirs, plan_of):
 def test_a_lookup_stores_only_its_own_days(spark, landing_dirs, tmp_path):
     day = at("2024-03-25")
     gas_operator_lookup(spark, landing_dirs["awkward"], start=day, end=day, target=str(tmp_path))
-    assert [part.period for part in Dataset.open(spark, tmp_path).parts(READINGS)] == ["2024-03-25"]
+    assert {part.period for part in Dataset.open(spark, tmp_path).parts(READINGS)} == {"2024-03-25"}
 
 
 @pytest.mark.parametrize("listed_values", [0, 10])

@@ -253,6 +253,21 @@ def test_gas_readings_are_loaded_however_late_and_may_bring_new_columns(spark, t
     assert_same_rows(rows_of(stored), [(1, None), (2, None), (3, "kWh"), (4, "kWh"), (5, "kWh")])
 
 
+def test_a_solar_unit_whose_day_comes_too_late_is_reported(spark, tmp_path):
+    dataset = Dataset.scratch(spark)
+    for day, units in ((4, "AB"), (2, "BC")):
+        landing = Landing(spark, write_landing(tmp_path, **delivery(day, *units)))
+        dataset = run(landing, dataset, renewables.load_solar_feedin)
+    assert rows_of(dataset.read(REJECTED).select("source", "reason")) == [("B", "rows came too late")]
+
+
+def test_a_stored_cell_stays_when_its_landed_file_is_gone(spark, tmp_path):
+    for label in ("Solar", "Wind Onshore"):
+        folder = write_landing(tmp_path / label, power_series=[power_row("load", "DE", label, "2024-01-01", 1.0)])
+        cells = power.area_series_ingest(spark, folder, str(tmp_path / "power"))
+    assert sorted(row.series for row in cells.collect()) == ["solar", "wind_onshore"]
+
+
 def test_the_stored_place_map_is_reused(spark, tmp_path):
     place = 50.1, 8.3
     first = write_landing(tmp_path / "a", area_shapes=area_shapes())

@@ -56,7 +56,7 @@ def test_the_catalog_lists_every_table_with_its_layout(store):
 def test_every_dataset_with_places_gets_an_outline_in_degrees(store):
     areas = {row.dataset: row.hull_area for row in stored_coverage(store.catalog).collect()}
     located = {"building_meters", "charging", "heat_density", "plants", "postcodes", "regions", "unit_register"}
-    coded = {"capacity_factors", "national_statistics", "power"}
+    coded = {"capacity_factors", "grid_fees", "national_statistics", "power", "reserve_sheets"}
     assert set(areas) == located | coded | {"weather", "weather_grib", "weather_hourly"}
     assert 0 < areas["heat_density"] < 1 < areas["regions"]
 

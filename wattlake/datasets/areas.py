@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.datasets.power import label_name, production_type
+from wattlake.datasets.power import extend_list, label_name, production_type
 from wattlake.operators.reshape import stack
 from wattlake.plans.loading import Load, load_into
 from wattlake.session import small_frame
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Table
 
+HEADERS = Table("series_headers", key=("area", "dataset", "column_label"))
 AREA_MASTER = Table("area_master", key=("area",))
 NEIGHBOURS = Table("neighbours", key=("from_area", "to_area"))
 AREA_TYPES = Table("area_production_types", key=("area", "production_type"))
@@ -52,7 +53,9 @@ def load_lookups(load: Load) -> None:
     named = small_frame(load.spark, types, "code string, name string")
     load.replace(PRODUCTION_TYPES, named.withColumn("production_type", label_name("name")))
 
-    headers = load.shared(load.landing.table("power_series").select("area", "dataset", "column_label").distinct())
+    if arrivals := load.arrivals(HEADERS, "power_series", time=None):
+        extend_list(load, HEADERS, arrivals.unseen.select(*HEADERS.key))
+    headers = load.staged().read(HEADERS)
     generation = headers.where("dataset = 'generation'")
     load.replace(AREA_TYPES, generation.select("area", production_type(label_name("column_label"))).distinct())
     flows = headers.where("dataset = 'crossborder_flows' and area != column_label")

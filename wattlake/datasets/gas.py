@@ -1,13 +1,13 @@
 """The gas transmission network: hourly readings, their revisions, master data and storage."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import number
 from wattlake.functions.text import empty_as_null, lookup, path_part
-from wattlake.functions.times import iso_date, moment
+from wattlake.functions.times import EPOCH, iso_date, moment, step_time
 from wattlake.operators.keys import latest
 from wattlake.plans.loading import Load, load_into
 from wattlake.sources.documents import json_member, read_documents
@@ -49,8 +49,8 @@ def indicator_table() -> Column:
 
 
 def _version() -> Column:
-    """Orders the rows of a reading. A stored row beats a new copy of itself."""
-    return F.struct("lastupdate", ~F.col("is_new"))
+    """Orders the rows of a reading by a single number. A stored row beats a new copy of itself."""
+    return step_time((F.col("lastupdate") - moment(EPOCH)) * 2, (~F.col("is_new")).cast("int"), timedelta.resolution)
 
 
 def merge_readings(transaction: Transaction, flows: DataFrame) -> None:

@@ -16,7 +16,7 @@ from wattlake.operators.keys import collect_few, latest
 from wattlake.operators.reshape import on_common_axis
 from wattlake.plans.ledgers import Arrivals
 from wattlake.plans.loading import Load, load_into
-from wattlake.session import materialize, small_frame
+from wattlake.session import materialize
 from wattlake.sources.delimited import CSV, Field, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.merging import merge_changes, refresh, withdraw
@@ -94,7 +94,7 @@ def load_net_generation(load: Load) -> None:
         refresh(load, NET_GENERATION, net_generation(_latest_cells(arrivals.whole_days())))
 
 
-def _extend_list(load: Load, table: Table, entries: DataFrame) -> None:
+def extend_list(load: Load, table: Table, entries: DataFrame) -> None:
     """Replace a lookup table by its distinct old and new entries."""
     if table in load.stored:
         entries = entries.unionByName(load.stored.read(table))
@@ -105,7 +105,7 @@ def load_area_series(load: Load) -> None:
     """Update prices, load and forecasts in one table per dataset, with a column per series."""
     if not (arrivals := _arrived_cells(load, AREA_SERIES, "true")):
         return
-    _extend_list(load, AREAS, arrivals.unseen.select("area"))
+    extend_list(load, AREAS, arrivals.unseen.select("area"))
 
     def by_table(cells: DataFrame) -> DataFrame:
         return cells.where(F.col("dataset").isin(*AREA_DATASETS)).withColumnRenamed("dataset", "table_name")
@@ -113,7 +113,10 @@ def load_area_series(load: Load) -> None:
     cells = by_table(_latest_cells(arrivals.whole_days())).fillna({"cell_value": 0.0})
     if load.stored.parts(AREA_SERIES):
         changed = materialize(by_table(arrivals.unseen).select(*AREA_SERIES.key).distinct())
-        withdraw(load, AREA_SERIES, changed, among=load.stored.touched_by(AREA_SERIES, changed))
+        touched = load.stored.touched_by(AREA_SERIES, changed)
+        withdraw(load, AREA_SERIES, changed, among=touched)
+        stored = read_cells(touched, AREA_SERIES).withColumnsRenamed({"label": "column_label", "value": "cell_value"})
+        cells = cells.unionByName(stored.join(cells, [*AREA_SERIES.key, "column_label"], "left_anti"))
         cells = cells.join(changed, changed.columns, "left_semi")
     # A time of an area has one cell per column of its table at most.
     times = cells.groupBy(*AREA_SERIES.key).agg(F.collect_list(F.struct("column_label", "cell_value")).alias("series"))
@@ -168,7 +171,7 @@ def load_plant_generation(load: Load) -> None:
         return
     headers = load.shared(arrivals.unseen.select("area", "column_label").distinct())
     load.report("per_plant", headers.where(~is_plant()).withColumnRenamed("column_label", "source"), "not a plant")
-    _extend_list(load, PLANT_NAMES, headers.where(is_plant()).select(*plant_of_cell()))
+    extend_list(load, PLANT_NAMES, headers.where(is_plant()).select(*plant_of_cell()))
 
     cells = _latest_cells(arrivals.whole_days()).where(is_plant())
     generation = cells.select(*plant_of_cell(), "ts", F.coalesce("cell_value", F.lit(0.0)).alias("value"))

@@ -18,7 +18,7 @@ DOWNLOADS = Table("download_ledger", lookup=("target", "source"))
 # One row per file of landed rows that a table has loaded, with the time ranges that it took from it.
 LANDED_FILES = Table("file_ledger", key=("target", "path"))
 LANDED_FILE = "target string, path string, stamp string, ranges array<array<timestamp_ntz>>"
-# How far each series of a table is loaded.
+# How far each series of a table is loaded, and how many rows it has.
 SERIES_MARKS = Table("series_ledger", key=("target", "series"))
 LEDGERS = (DOWNLOADS, LANDED_FILES, SERIES_MARKS)
 
@@ -51,7 +51,7 @@ def within(time: str | None, ranges: Iterable[TimeRange]) -> Column:
 
 def counting_downloads(dataset: Dataset) -> DataFrame:
     """Per ``target`` table, ``feed`` and ``source``, the entry of the download that counts."""
-    return latest(dataset.read(DOWNLOADS), ["target", "feed", "source"], "version")
+    return latest(dataset.read(DOWNLOADS), ["target", "feed", "source"], F.struct("serial", "version"))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import reduce, wraps
+from functools import cache, cached_property, reduce, wraps
 from itertools import chain
 from operator import or_
 
@@ -59,6 +59,7 @@ class Load(Transaction):
         self.recreate = recreate
         self.times = times
         self._entries: dict[Table, list[DataFrame]] = defaultdict(list)
+        self._file_stamps = cache(landing.file_stamps)
 
     def report(self, feed: str | Column, rows: DataFrame, reason: str | Column) -> None:
         """Record rows, which have a ``source`` and perhaps a ``line_no``, as rejected."""
@@ -110,13 +111,13 @@ class Load(Transaction):
         return files.where(~has_failed)
 
     def _due(self, files: DataFrame, tables: Sequence[Table]) -> tuple[DataFrame, DataFrame]:
-        """The files whose source has another download than the ledger says, and the sources that were loaded before."""
+        """The files whose source has a newer download than the ledger knows, and those sources that it has seen."""
         listed = files.select("feed", "source", "serial")
         if (loaded := self._entries_of(DOWNLOADS, tables[0])) is None:
             # Tables without a ledger, such as copies, may hold rows of any download.
             loaded = listed.withColumns({"serial": F.lit(None), "version": F.lit(0)})
         compared = listed.join(loaded.withColumnRenamed("serial", "loaded"), ["feed", "source"], "left")
-        is_due = F.bool_or(~F.equal_null("serial", "loaded")).alias("is_due")
+        is_due = F.bool_or(F.expr("loaded is null or serial > loaded")).alias("is_due")
         firsts = (F.min(name).alias(name) for name in ("serial", "version"))
         sources = self.shared(compared.groupBy("source").agg(is_due, *firsts))
         first_serial, first_version = sources.where("is_due").select(F.min("serial"), F.min("version")).first()
@@ -131,6 +132,10 @@ class Load(Transaction):
         unchanged = listed.where(is_recent).join(sources.where("not is_due"), "source", "left_semi").select("source")
         return without_values(files.where(is_recent), unchanged), replaced
 
+    @cached_property
+    def _landed_files(self) -> list[dict]:
+        return self.stored.read(LANDED_FILES).toArrow().to_pylist() if LANDED_FILES in self.stored else []
+
     def arrivals(
         self,
         table: Table,
@@ -145,12 +150,10 @@ class Load(Transaction):
         Of rows with a ``time``, only those within both this run's times and the ``limits`` are due.
         """
         span = (max(self.times[0], limits[0]), min(self.times[1], limits[1])) if time else ALWAYS
-        ledger = self._entries_of(LANDED_FILES, table)
-        entries = [] if ledger is None else ledger.toArrow().to_pylist()
+        entries = [entry for entry in self._landed_files if entry["target"] == table.name]
         taken = {(entry["path"], entry["stamp"]): united(entry["ranges"]) for entry in entries}
-        stamps = self.landing.file_stamps(landed)
         due, changes = defaultdict(list), []
-        for path, stamp in stamps.items():
+        for path, stamp in self._file_stamps(landed).items():
             before = taken.get((path, stamp), ())
             if (after := united([*before, span])) != before:
                 due[before].append(path)
@@ -182,21 +185,29 @@ class Load(Transaction):
         return unseen(rows.where(due), overlap, table.key)
 
     def append_beyond(self, table: Table, rows: DataFrame, series: str, mark: Column | None = None) -> None:
-        """Append the rows beyond the stored ones of their own series, by time or by a ``mark`` derived from it."""
+        """Append the rows beyond the stored ones of their own series, by time or by a ``mark`` derived from it.
+
+        A series that has gained rows for times that it has already passed is reported.
+        """
         mark = (F.col(table.time) if mark is None else mark).cast("timestamp_ntz")
 
         def marks_of(dataset: Dataset) -> DataFrame:
-            return dataset.read(table).groupBy(F.col(series).alias("series")).agg(F.max(mark).alias("reached"))
+            by_series = dataset.read(table).groupBy(F.col(series).alias("series"))
+            return by_series.agg(F.max(mark).alias("reached"), F.count("*").alias("n_rows"))
 
+        marks = []
         if self.stored.parts(table):
-            if (reached := self._entries_of(SERIES_MARKS, table)) is None:
-                reached = materialize(marks_of(self.stored))
-            beyond = F.col("reached").isNull() | (mark > F.col("reached"))
-            rows = rows.join(reached.toDF(series, "reached"), series, "left").where(beyond).select(*rows.columns)
+            entries = self._entries_of(SERIES_MARKS, table)
+            marks.append(materialize(marks_of(self.stored)) if entries is None else entries)
+            compared = rows.join(marks[0].withColumnRenamed("series", series), series, "left")
+            passed = compared.where(mark <= F.col("reached")).groupBy(F.col(series).alias("source"), "n_rows").count()
+            self.report(table.name, passed.where("count > n_rows"), "rows came too late")
+            rows = compared.where(F.col("reached").isNull() | (mark > F.col("reached"))).select(*rows.columns)
         self.append(table, rows)
-        written = self.staged().since(self.stored) if SERIES_MARKS in self.stored else self.staged()
-        if written.parts(table):
-            self._entries[SERIES_MARKS].append(marks_of(written).withColumn("target", F.lit(table.name)))
+        if (written := self.staged().since(self.stored)).parts(table):
+            totals = stack([*marks, marks_of(written)]).groupBy("series").agg(F.max("reached"), F.sum("n_rows"))
+            entries = totals.toDF("series", "reached", "n_rows").withColumn("target", F.lit(table.name))
+            self._entries[SERIES_MARKS].append(entries)
 
     def _commit(self) -> None:
         for table, parts in self._entries.items():

@@ -10,10 +10,11 @@ from wattlake.datasets import gas, power, registers, weather
 from wattlake.operators.keys import violating_keys
 from wattlake.operators.profiles import key_summary, time_extents
 from wattlake.operators.reshape import stack
+from wattlake.plans.ledgers import LEDGERS
 from wattlake.plans.loading import load_into
 from wattlake.session import in_parallel, small_frame
 from wattlake.sources.landing import API_RESPONSES, BINARY_FILES, TEXT_FILES, Landing, failed_download
-from wattlake.warehouse.catalog import Catalog
+from wattlake.warehouse.catalog import Catalog, Entry
 from wattlake.warehouse.registry import REGISTRY, apply_descriptions, set_fields
 from wattlake.warehouse.store import Dataset, Table, Transaction
 
@@ -49,9 +50,13 @@ def mirror_landed_tables(landing: Landing) -> Catalog:
     return catalog
 
 
+def _data_tables(catalog: Catalog) -> list[Entry]:
+    return [entry for entry in catalog.tables() if entry.table not in LEDGERS]
+
+
 def refresh_statistics(catalog: Catalog, registry: Dataset, today: date) -> Dataset:
     """Set each cataloged dataset's table count, row count, size and load date in the registry."""
-    entries = catalog.tables()
+    entries = _data_tables(catalog)
     if not entries:
         return registry
     tables = stack(
@@ -85,7 +90,7 @@ def temporal_extents(catalog: Catalog) -> DataFrame:
     schema = "schema_name string, table_name string, column_name string, min_time timestamp_ntz, max_time timestamp_ntz"
     spans = [
         time_extents(rows).withColumns({"schema_name": F.lit(entry.dataset), "table_name": F.lit(entry.table.name)})
-        for entry, rows in ((entry, catalog.read(entry)) for entry in catalog.tables())
+        for entry, rows in ((entry, catalog.read(entry)) for entry in _data_tables(catalog))
         if any(kind.startswith("timestamp") for _, kind in rows.dtypes)
     ]
     column = ["schema_name", "table_name", "column_name"]

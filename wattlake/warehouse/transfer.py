@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from wattlake.functions.text import quoted, replaced
 from wattlake.operators.profiles import column_profile
 from wattlake.operators.reshape import stack
+from wattlake.plans.ledgers import DOWNLOADS
 from wattlake.session import in_parallel, scratch_folder
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog, Entry
@@ -85,6 +86,9 @@ def copy_dataset(source: Catalog, name: str, target: Catalog, target_path: str)
 
     def moved(entry: Entry) -> DataFrame:
         rows = source.read(entry)
+        if entry.table == DOWNLOADS:
+            # The copy counts its versions anew.
+            rows = rows.withColumn("version", F.lit(0))
         return through_csv(rows, scratch_folder(spark, "transfer")) if entry.table.time else rows
 
     entries = source.tables(name)
