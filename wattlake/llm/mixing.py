@@ -176,8 +176,9 @@ def mix_sources(docs: DataFrame, weight: Column, plan: MixPlan = MixPlan(), size
     block_tokens = min(max(math.floor(total / max(n_sources, 1) / BLOCKS_PER_MEAN_SOURCE), 1), plan.block_tokens)
     quotas = _quotas(drawn_from, n_sources, total, round(total / block_tokens), plan.n_shards)
     places = _numbered(quotas, "rank", F.col("earlier_blocks"), F.col("n_blocks")).select("source_no", "rank", "shard")
-    selected = _ranked_blocks(drawn_from, block_tokens, plan).join(places, ["source_no", "rank"]).drop("rank")
-    pieces = selected.join(_cuts(documents, block_tokens, plan), ["source_no", "block"])
+    # Spark judges counted-out rows by the few that they came from, and would broadcast them all.
+    selected = _ranked_blocks(drawn_from, block_tokens, plan).join(places.hint("merge"), ["source_no", "rank"])
+    pieces = selected.drop("rank").hint("merge").join(_cuts(documents, block_tokens, plan), ["source_no", "block"])
     return Mixture(sources, documents.drop("source_size"), quotas, pieces)
 
 
