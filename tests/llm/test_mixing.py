@@ -1,5 +1,6 @@
 """Targets and quotas against plain loops, and the mix against its targets."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -35,7 +36,7 @@ def assert_meets_targets(rows, docs, slack):
     targets = plain_targets(sizes, {source: (3, 1, 2)[place % 3] for place, source in enumerate(names)}, 1.5, 2)
     expected = [(doc, len((text or "").encode().split()), sizes[source], targets[source]) for doc, source, text in docs]
     assert_same_rows([row[:4] for row in rows], expected)
-    assert all(0 <= taken <= 2 * size for _, size, _, _, taken, _ in rows)
+    assert all(0 <= taken <= 2 * size for _, size, _, _, taken, *_ in rows)
     for source, target in targets.items():
         assert sum(row[4] for row in rows if row[5] == source) == pytest.approx(target, abs=slack)
 
@@ -50,10 +51,12 @@ def test_each_shard_gets_the_blocks_that_highest_quotients_give_it(spark):
     sizes, weights, targets = (dict(rows_of(mixture.sources.select("source_no", name))) for name in figures)
     assert targets == pytest.approx(plain_targets(sizes, weights, 1.2, 3))
 
-    n_blocks, won, quotas = round(sum(targets.values()) / 7), Counter(), Counter()
+    exhausted = [source for source in sizes if targets[source] == 3 * sizes[source]]
+    claims = targets | {source: math.ceil(targets[source] / 7) * 7 for source in exhausted}
+    n_blocks, won, quotas = round(sum(claims.values()) / 7), Counter(), Counter()
     for shard in range(5):
         while won.total() < (shard + 1) * n_blocks // 5:
-            winner = max(sorted(targets), key=lambda source: targets[source] / (2 * won[source] + 1))
+            winner = max(sorted(targets), key=lambda source: claims[source] / (2 * won[source] + 1))
             won[winner] += 1
             quotas[shard, winner] += 1
     assert {row[:2]: row[2] for row in rows_of(mixture.quotas.select("shard", "source_no", "n_blocks"))} == quotas
@@ -63,8 +66,7 @@ def test_each_shard_gets_the_blocks_that_highest_quotients_give_it(spark):
         blocks[piece.shard, piece.source_no, piece.block] += piece.stop - piece.start
         uses[piece.source_no].update((piece.doc_id, token) for token in range(piece.start, piece.stop))
     assert Counter(block[:2] for block in blocks) == quotas
-    n_exhausted = sum(targets[source] == 3 * sizes[source] for source in sizes)
-    assert sum(tokens != 7 for tokens in blocks.values()) <= n_exhausted
+    assert sum(tokens != 7 for tokens in blocks.values()) <= len(exhausted)
     assert all(max(used.values()) <= min(3, targets[source] / sizes[source] + 2) for source, used in uses.items())
 
 

@@ -64,6 +64,10 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _count_and_sum(rows: DataFrame, amount: Column) -> tuple[int, float]:
+    return rows.select(F.count("*"), F.coalesce(F.sum(amount), F.lit(0.0))).first()
+
+
 def _numbered(rows: DataFrame, name: str, start: Column, count: Column) -> DataFrame:
     """Repeat each row for ``count`` numbers from ``start`` on. A long range is counted out by many tasks."""
     last = start + count - 1
@@ -111,9 +115,15 @@ def _apportion(houses: DataFrame, n_sources: int, total: float) -> DataFrame:
     return decided.agg((F.min("sure") + F.count_if("won")).alias("seats"))
 
 
-def _quotas(sources: DataFrame, n_sources: int, total: float, n_blocks: int, n_shards: int) -> DataFrame:
-    shards = sources.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    houses = shards.withColumn("house", _div((F.col("shard").cast("long") + 1) * n_blocks, n_shards))
+def _quotas(sources: DataFrame, block_tokens: int, plan: MixPlan) -> DataFrame:
+    """A source that gives all it has claims its short last block in full, so even the smallest gets its due."""
+    target = F.col("target")
+    gives_all = target == plan.max_passes * F.col("source_size")
+    claim = F.when(gives_all, F.ceil(target / block_tokens) * block_tokens).otherwise(target)
+    n_sources, total = _count_and_sum(sources, claim)
+    shards = sources.withColumns({"target": claim, "shard": F.explode(F.sequence(F.lit(0), F.lit(plan.n_shards - 1)))})
+    n_blocks = round(total / block_tokens)
+    houses = shards.withColumn("house", _div((F.col("shard").cast("long") + 1) * n_blocks, plan.n_shards))
     earlier = F.lag("seats", default=0).over(Window.partitionBy("source_no").orderBy("shard"))
     seated = _apportion(houses, n_sources, total).withColumn("earlier_blocks", earlier)
     return seated.withColumn("n_blocks", F.col("seats") - F.col("earlier_blocks")).drop("seats")
@@ -172,9 +182,9 @@ def mix_sources(docs: DataFrame, weight: Column, plan: MixPlan = MixPlan(), size
     documents = materialize(documents)
 
     drawn_from = sources.where("target > 0")
-    n_sources, total = drawn_from.select(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    n_sources, total = _count_and_sum(drawn_from, F.col("target"))
     block_tokens = min(max(math.floor(total / max(n_sources, 1) / BLOCKS_PER_MEAN_SOURCE), 1), plan.block_tokens)
-    quotas = _quotas(drawn_from, n_sources, total, round(total / block_tokens), plan.n_shards)
+    quotas = _quotas(drawn_from, block_tokens, plan)
     places = _numbered(quotas, "rank", F.col("earlier_blocks"), F.col("n_blocks")).select("source_no", "rank", "shard")
     # Spark judges counted-out rows by the few that they came from, and would broadcast them all.
     selected = _ranked_blocks(drawn_from, block_tokens, plan).join(places.hint("merge"), ["source_no", "rank"])
