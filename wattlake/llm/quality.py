@@ -6,6 +6,7 @@ attention network learns which passages matter, and their weighted representatio
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,6 +95,19 @@ class QualityModel:
         return pa.record_batch({"score": seen.scores.round(10), "attention": attention}).to_struct_array()
 
 
+def _fit(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """One row with the arrays of a model, each flattened; none without examples."""
+    if batches := [batch for batch in batches if len(batch)]:
+        examples = pa.concat_batches(batches)
+        flat = Ragged.from_arrow(examples["features"])
+        features = flat.values.reshape(-1, N_FEATURES)
+        # The floor keeps a feature that hardly varies in the sample from being blown up elsewhere.
+        centre, spread = features.mean(axis=0), features.std(axis=0) + 0.1
+        bags = Ragged((features - centre) / spread, flat.bounds // N_FEATURES)
+        arrays = centre, spread, *fit_attention(bags, examples["label"].to_numpy(), seed)
+        yield pa.record_batch({"arrays": [[array.ravel().tolist() for array in arrays]]})
+
+
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -102,8 +116,8 @@ def train_quality(
 ) -> QualityModel:
     """Learn from a sample of ``docs`` (``doc_id`` and ``text``) whose ``label`` is 1 if they are good.
 
-    Tasks encode the sample, and its features, which take about as many bytes as its texts, are
-    collected to fit the network. Without any label every text scores 0.5.
+    Many tasks encode the sample. Its features take about as many bytes as its texts, and one task
+    fits the network to them. Without any label every text scores 0.5.
     """
 
     def flat_features(texts: pa.Array) -> pa.Array:
@@ -111,15 +125,14 @@ def train_quality(
         return Ragged(bags.values.astype(np.float32).ravel(), bags.bounds * N_FEATURES).to_arrow()
 
     sample = labelled_sample(docs, labels, bound)
-    examples = sample.select("doc_id", "label", per_text(flat_features, "array<float>").alias("features")).toArrow()
-    examples = examples.sort_by("doc_id")
-    flat = Ragged.from_arrow(examples["features"].combine_chunks())
-    features = flat.values.reshape(-1, N_FEATURES)
-    known = features if len(features) else np.zeros((1, N_FEATURES))
-    # The floor keeps a feature that hardly varies in the sample from being blown up elsewhere.
-    centre, spread = known.mean(axis=0), known.std(axis=0) + 0.1
-    bags = Ragged((features - centre) / spread, flat.bounds // N_FEATURES)
-    return QualityModel(centre, spread, fit_attention(bags, examples["label"].to_numpy(), seed))
+    examples = sample.select("doc_id", "label", per_text(flat_features, "array<float>").alias("features"))
+    in_order = examples.repartition(1).sortWithinPartitions("doc_id")
+    network = GatedAttention.untrained(N_FEATURES, np.random.default_rng(seed))
+    arrays = np.zeros(N_FEATURES), np.ones(N_FEATURES), *network
+    for (fitted,) in in_order.mapInArrow(lambda batches: _fit(batches, seed), "arrays array<array<double>>").collect():
+        arrays = [np.reshape(values, untrained.shape) for values, untrained in zip(fitted, arrays)]
+    centre, spread, *weights = arrays
+    return QualityModel(centre, spread, GatedAttention(*weights))
 
 
 def quality_of(model: QualityModel) -> Column:
