@@ -88,6 +88,8 @@ def test_a_filter_on_the_name_skips_files_without_opening_them(spark, tmp_path):
 def test_versions_of_a_key_are_reduced_before_the_shuffle(skewed, plan_of):
     plan = plan_of(latest(skewed, ["meter"], "hour"))
     assert plan.index("partial_max_by") < plan.index("hashpartitioning(meter")
+    plan = plan_of(keys.latest_whole(skewed, ["meter"], "hour"))
+    assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning(meter")
 
 
 def test_a_long_series_is_shared_by_many_tasks(skewed):

@@ -58,7 +58,10 @@ def _with_nearest_rates(load: Load, quotes: DataFrame, symbols: Mapping[str, str
 
 def _store(load: Load, feed: str, table: Table, prices: DataFrame) -> None:
     """An answer holds a product's whole history, and a new rate can change earlier days: store what differs."""
-    mirror(load, table, prices, load.landing.responses(feed).select(F.col("source").alias("product")))
+    if load.stored.parts(table):
+        mirror(load, table, prices, load.landing.responses(feed).select(F.col("source").alias("product")))
+    else:
+        load.append(table, prices)
 
 
 @once(OIL)

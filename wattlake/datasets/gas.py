@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import number
 from wattlake.functions.text import empty_as_null, lookup, path_part
 from wattlake.functions.times import EPOCH, iso_date, moment, step_time
-from wattlake.operators.keys import latest
+from wattlake.operators.keys import latest, latest_whole
 from wattlake.plans.loading import Load, load_into
 from wattlake.sources.documents import json_member, read_documents
 from wattlake.sources.landing import API_RESPONSES, Landing
@@ -59,7 +59,7 @@ def merge_readings(transaction: Transaction, flows: DataFrame) -> None:
     cleaned = {"table_name": indicator_table(), **{name: empty_as_null(name) for name in OPTIONAL_TEXTS}}
     rows = flows.where(F.col("indicator_name").isin(*INDICATOR_TABLES)).withColumns(cleaned)
     rows = rows.select(*READINGS.key, *READING_COLUMNS, *further)
-    merge_changes(transaction, READINGS, rows, lambda both: latest(both, READINGS.key, _version()))
+    merge_changes(transaction, READINGS, rows, lambda both: latest_whole(both, READINGS.key, _version()))
 
 
 def load_readings(load: Load) -> None:

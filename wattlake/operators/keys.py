@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import column, quoted, sql_text
@@ -27,6 +27,12 @@ def latest(rows: DataFrame, key: Sequence[str], version: str | Column) -> DataFr
     return _one_per_key(rows, key, F.max_by, version)
 
 
+def latest_whole(rows: DataFrame, key: Sequence[str], version: str | Column) -> DataFrame:
+    """Like :func:`latest`, and faster if many columns are all needed. Spark cuts each key before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(column(version).desc()))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def earliest(rows: DataFrame, key: Sequence[str], position: str | Column) -> DataFrame:
     """Per key the row with the least ``position``; see :func:`latest`."""
     return _one_per_key(rows, key, F.min_by, position)

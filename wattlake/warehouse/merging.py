@@ -51,10 +51,7 @@ def refresh(transaction: Transaction, table: Table, rows: DataFrame) -> None:
 
 
 def mirror(transaction: Transaction, table: Table, rows: DataFrame, series: DataFrame) -> None:
-    """Make ``rows`` all that is stored of some series. This reads the whole table, so it suits small ones."""
-    if not transaction.stored.parts(table):
-        transaction.append(table, rows)
-        return
+    """Make ``rows`` all that a stored table has of some series. This reads it whole, so it suits small ones."""
     stored = transaction.stored.read(table).select(*rows.columns)
     wanted = transaction.shared(unseen(stored, series, series.columns).union(rows))
     differences = stored.exceptAll(wanted).union(wanted.exceptAll(stored))
