@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import components, frame, statement_rows
 from tests.support import assert_same_rows, rows_of
+from wattlake.llm import embedding_duplicates as operator
 from wattlake.llm.binary_codes import Quantizer
 from wattlake.llm.embedding_duplicates import CosineSearch, embedding_groups
 from wattlake.llm.queries import embedding_duplicates
@@ -52,6 +53,37 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, tile_vectors):
     assert_same_rows(rows_of(groups), all_pairs(rows))
 
 
+def crowds(random, *sizes_and_cosines):
+    """Rows of one label around a centre, around another that is almost linked with it, and anywhere."""
+    centre = unit(random.normal(size=(1, 32)))
+    centres = centre, at_cosine(random, centre, 0.925), centre
+    parts = [at_cosine(random, one.repeat(size, 0), cosine) for one, (size, cosine) in zip(centres, sizes_and_cosines)]
+    vectors = np.concatenate([*parts, parts[0][:20], unit(random.normal(size=(100, 32)))])
+    return [(number, 0, vector) for number, vector in zip(random.permutation(len(vectors)).tolist(), vectors.tolist())]
+
+
+def test_cores_and_their_fringes_have_the_links_of_all_pairs(spark):
+    random = np.random.default_rng(5)
+    rows = crowds(random, (300, 0.999), (150, 0.998), (80, random.uniform(0.92, 0.99, (80, 1))))
+    groups = embedding_groups(frame(spark, rows, SCHEMA), CosineSearch(0.93, 1 - 1e-7, 6, 30, crowded_tiles=3))
+    assert_same_rows(rows_of(groups), all_pairs(rows))
+
+
+def test_a_crowd_goes_to_about_one_meeting_per_band(spark, monkeypatch):
+    rows, seen, meetings = crowds(np.random.default_rng(6), (4000, 0.999)), [], operator._meetings
+    monkeypatch.setattr(operator, "_meetings", lambda *given: seen.extend([given[0], meetings(*given)]) or seen[1])
+    groups = embedding_groups(frame(spark, rows, SCHEMA), CosineSearch(tile_vectors=100))
+    assert dict(rows_of(groups.groupBy("n_links").count())) == {0: 100, 4019: 4020}
+    assert groups.where("kept").count() == 101 and seen[1].count() < 1.5 * seen[0].count()
+
+
+def test_vectors_that_share_an_id_keep_their_own_labels_and_links(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, 0, east), (1, 1, north), (2, 1, [2.0, 0.0]), (3, 0, [3.0, 0.0]), (3, 0, north), (4, 0, [4.0, 0.0])]
+    groups = embedding_groups(frame(spark, rows, SCHEMA)).drop("kept")
+    assert_same_rows(rows_of(groups), [(1, 2, 1), (1, 0, 1), (2, 0, 2), (3, 2, 1), (3, 0, 3), (4, 2, 1)])
+
+
 def test_banded_buckets_find_pairs_just_above_the_threshold(spark):
     random = np.random.default_rng(4)
     ones = unit(random.normal(size=(4000, 64)))

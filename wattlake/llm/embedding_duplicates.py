@@ -3,9 +3,11 @@
 1. Equal vectors are counted and go on as one.
 2. The vectors of a label are dealt into buckets by bands of their code bits. Larger labels get wider
    and more bands for the same recall, so the work grows far more slowly than the number of pairs.
-3. Buckets are cut into tiles, and each meeting of two tiles sees only codes. A pair is undecided if
+3. Crowded buckets elect leaders. The vectors within half the threshold's angle of one form its core.
+   By the triangle inequality they all link with each other, so their pairs are counted, not compared.
+4. Buckets are cut into tiles, and each meeting of two tiles sees only codes. A pair is undecided if
    the upper confidence bound of its estimated inner product reaches the threshold.
-4. Only vectors of undecided pairs are fetched. A task returns their numbers of links and links that
+5. Only vectors of undecided pairs are fetched. A task returns their numbers of links and links that
    span them, never all pairs.
 """
 
@@ -16,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import Ragged, binary_as_rows, rows_as_binary
@@ -43,13 +45,15 @@ class CosineSearch:
 
     A pair exactly at the threshold shares a bucket with a probability of at least ``recall``, and
     is then ruled out only if its estimate errs by more than ``standard_errors``. Closer pairs are
-    found more surely, and no link is ever false. A tile holds about ``tile_vectors`` vectors.
+    found more surely, and no link is ever false. A tile holds about ``tile_vectors`` vectors, and a
+    bucket of more than ``crowded_tiles`` is searched for cores, which only saves work.
     """
 
     threshold: float = 0.93
     recall: float = 0.9999
     standard_errors: float = 5
     tile_vectors: int = 512
+    crowded_tiles: int = 12
     seed: int = 0
     _known: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -86,6 +90,30 @@ def _scaled(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: pa.ListArray) -> Ragged:
+    """Vectors of any lengths, none of them zero, scaled to a norm of 1 without overflow."""
+    lists = Ragged.from_arrow(vectors)
+    values = lists.values.astype(np.float64)
+    values /= Ragged(np.abs(values), lists.bounds).reduced(np.maximum)[lists.owners]
+    return Ragged(values / np.sqrt(Ragged(values**2, lists.bounds).reduced(np.add))[lists.owners], lists.bounds)
+
+
+def _content() -> Column:
+    return F.struct(F.xxhash64("label", "embedding").alias("low"), F.xxhash64("embedding", "label").alias("high"))
+
+
+def _member() -> Column:
+    """Names a distinct vector, also where different vectors share an id."""
+    return F.xxhash64("vec_id", "content")
+
+
+def _fetched(vectors: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with the ``embedding`` of their ``member``. Hardly any other vector is shuffled."""
+    named = vectors.withColumn("content", _content()).select(_member().alias("member"), "embedding")
+    wanted, _ = split_by_keys(named, rows.select("member"))
+    return rows.join(wanted.distinct(), "member")
+
+
 def _coded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     """Each row's ``code``, null if it can link with nothing, and a 128-bit hash of its ``content``."""
 
@@ -104,13 +132,12 @@ def _coded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
         return pa.array(codes, pa.binary())
 
     code = F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull(), encode("embedding"))
-    content = F.struct(F.xxhash64("label", "embedding").alias("low"), F.xxhash64("embedding", "label").alias("high"))
-    columns = {"dimensions": F.size("embedding"), "code": code, "content": content}
+    columns = {"dimensions": F.size("embedding"), "code": code, "content": _content()}
     return materialize(vectors.withColumns(columns).drop("embedding"))
 
 
-def _meetings(distinct: DataFrame, search: CosineSearch) -> DataFrame:
-    """Each code once for every meeting of its tile. A ``space`` is a label and a vector length."""
+def _banded(distinct: DataFrame, spaces: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each code once for every band, with its bucket. A ``space`` is a label and a vector length."""
 
     @F.arrow_udf("array<long>")
     def keys(codes: pa.Array, dimensions: pa.Array, n_vectors: pa.Array) -> pa.Array:
@@ -121,14 +148,59 @@ def _meetings(distinct: DataFrame, search: CosineSearch) -> DataFrame:
             lists.append(Ragged.of_rows(search.band_keys(binary_as_rows(codes.take(members)), *space)).to_arrow())
         return pa.concat_arrays(lists).take(np.argsort(rows.values))
 
-    spaces = group_summary(distinct, ["label", "dimensions"], space=F.min("vec_id"), n_vectors=F.count("*"))
-    placed = distinct.join(materialize(spaces), ["label", "dimensions"]).drop("label", "content")
-    banded = placed.select("*", F.posexplode_outer(keys("code", "dimensions", "n_vectors")).alias("band", "key"))
-    sizes = group_summary(banded, BUCKET, size=F.count("*")).where("size > 1")
-    buckets = sizes.withColumn("tiles", F.ceil(F.col("size") / search.tile_vectors)).drop("size")
-    tiled = banded.join(buckets, BUCKET).withColumn("own", F.pmod(F.xxhash64("vec_id"), "tiles"))
-    met = tiled.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    return met.withColumns({"tile": F.least("own", "met"), "other_tile": F.greatest("own", "met")}).drop("met", "tiles")
+    placed = distinct.join(spaces, ["label", "dimensions"]).drop("label", "content")
+    return placed.select("*", F.posexplode_outer(keys("code", "dimensions", "n_vectors")).alias("band", "key"))
+
+
+def _leaders(crowded: DataFrame) -> DataFrame:
+    """Each member's most frequent ``leader``. A bucket is led by the member with the most company in all bands."""
+    company = group_summary(crowded, ["member"], company=F.sum("size"))
+    best = F.max(F.struct("company", "member"))["member"]
+    led = crowded.join(group_summary(crowded.join(company, "member"), BUCKET, leader=best), BUCKET)
+    return materialize(led.groupBy("member").agg(F.mode("leader", deterministic=True).alias("leader")))
+
+
+def _with_cores(distinct: DataFrame, spaces: DataFrame, vectors: DataFrame, search: CosineSearch) -> DataFrame:
+    """Add each vector's ``core``: its leader if that is near enough, else the vector itself."""
+    half_angle_cosine = math.sqrt((1 + search.threshold) / 2) + ROUNDING_SLACK
+
+    @F.arrow_udf("boolean")
+    def is_near(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        one, other = _units(embeddings), _units(centres)
+        return pa.array(Ragged(one.values * other.values, one.bounds).reduced(np.add) >= half_angle_cosine)
+
+    banded = _banded(distinct, spaces, search).select("member", *BUCKET)
+    sizes = group_summary(banded, BUCKET, size=F.count("*"))
+    crowded = materialize(sizes.where(F.col("size") > search.crowded_tiles * search.tile_vectors))
+    if crowded.isEmpty():
+        return distinct.withColumn("core", F.col("member"))
+    led = _leaders(materialize(banded.join(crowded, BUCKET)))
+    centres = _fetched(vectors, led.select(F.col("leader").alias("member")).distinct()).toDF("leader", "centre")
+    near = _fetched(vectors, led).join(materialize(centres), "leader").where(is_near("embedding", "centre"))
+    joined = distinct.join(near.select("member", "leader"), "member", "left")
+    return materialize(joined.withColumn("core", F.coalesce("leader", "member")).drop("leader"))
+
+
+def _meetings(banded: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each code once for every meeting of its tile. A bucket's largest core has tiles that meet only the mixed ones."""
+    followed = F.when(F.col("core") != F.col("member"), F.col("core"))
+    shares = banded.groupBy(*BUCKET, followed.alias("core")).count()
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    sizes = group_summary(
+        shares, BUCKET, size=F.sum("count"), main=largest["core"], in_main=F.coalesce(largest["count"], F.lit(0))
+    )
+    buckets = sizes.where("size > greatest(in_main, 1)").select(
+        *BUCKET,
+        "main",
+        F.ceil((F.col("size") - F.col("in_main")) / search.tile_vectors).alias("mixed_tiles"),
+        F.ceil(F.col("in_main") / search.tile_vectors).alias("core_tiles"),
+    )
+    is_main, mixed, draw = followed == F.col("main"), F.col("mixed_tiles"), F.xxhash64("member")
+    own = F.when(is_main, mixed + F.pmod(draw, "core_tiles")).otherwise(F.pmod(draw, mixed))
+    last_met = F.when(is_main, mixed).otherwise(mixed + F.col("core_tiles")) - 1
+    all_met = F.explode(F.sequence(F.lit(0).cast("long"), last_met))
+    met = banded.join(buckets, BUCKET).select(*banded.columns, own.alias("own"), all_met.alias("met"))
+    return met.withColumns({"tile": F.least("own", "met"), "other_tile": F.greatest("own", "met")}).drop("met")
 
 
 def _undecided(meeting: pa.RecordBatch, search: CosineSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +210,8 @@ def _undecided(meeting: pa.RecordBatch, search: CosineSearch) -> tuple[np.ndarra
     codes = binary_as_rows(meeting["code"])
     estimates, errors = search.quantizer(about["dimensions"]).estimate(codes[ones], codes[others], search.threshold)
     undecided = estimates + search.standard_errors * errors >= search.threshold - ROUNDING_SLACK
-    undecided &= np.less.outer(ones, others)
+    cores = meeting["core"].to_numpy()
+    undecided &= np.less.outer(ones, others) & np.not_equal.outer(cores[ones], cores[others])
     one, other = np.nonzero(undecided)
     for keys in search.band_keys(codes, about["dimensions"], about["n_vectors"]).T[: about["band"]]:
         met_before = keys[ones[one]] == keys[others[other]]
@@ -168,13 +241,20 @@ def _links(meetings: DataFrame, vectors: DataFrame, search: CosineSearch) -> Dat
             ends, partners = np.append(ones[one], others[other]), np.append(others[other], ones[one])
             n_links = np.bincount(ends, meeting["copies"].to_numpy()[partners], len(meeting)).astype(np.int64)
             roots = meeting["vec_id"].take(least_reached(len(meeting), ones[one], others[other]))
-            yield pa.record_batch({"node": meeting["vec_id"], "n_links": n_links, "root": roots}).filter(n_links > 0)
+            columns = {"member": meeting["member"], "node": meeting["vec_id"], "n_links": n_links, "root": roots}
+            yield pa.record_batch(columns).filter(n_links > 0)
 
-    order = ["own", "vec_id"]
+    order = ["own", "member"]
     shortlist = materialize(map_small_groups(meetings, MEETING, screen, meetings.schema.toNullable(), order))
-    wanted, _ = split_by_keys(vectors.select("vec_id", "embedding"), shortlist.select("vec_id"))
-    fetched = shortlist.join(wanted.withColumn("dimensions", F.size("embedding")).distinct(), ["vec_id", "dimensions"])
-    return materialize(map_small_groups(fetched, MEETING, confirm, "node long, n_links long, root long", order))
+    schema = "member long, node long, n_links long, root long"
+    return materialize(map_small_groups(_fetched(vectors, shortlist), MEETING, confirm, schema, order))
+
+
+def _core_links(distinct: DataFrame) -> DataFrame:
+    """Like :func:`_links`, for the pairs within each core."""
+    members = distinct.join(group_summary(distinct.where("core != member"), ["core"]), "core", "left_semi")
+    cores = group_summary(members, ["core"], size=F.sum("copies"), root=F.min("vec_id"))
+    return members.join(cores, "core").selectExpr("member", "vec_id as node", "size - copies as n_links", "root")
 
 
 def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -185,18 +265,22 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     is the least id that links lead to, and that vector is ``kept``.
 
     A row without id or label links with nothing and is kept, and so is a vector that is null, empty
-    or zero or has a null or non-finite component. Repeated rows are copies of each other. Other
-    columns are ignored, and no rows give no rows.
+    or zero or has a null or non-finite component. Repeated rows are copies of each other. Different
+    vectors under one id each count their own links, and links lead on through the id. Other columns
+    are ignored, and no rows give no rows.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     coded = _coded(vectors, search).withColumn("content", F.when(F.col("code").isNotNull(), F.col("content")))
     equal = coded.where("code is not null").groupBy("label", "dimensions", "content")
     distinct = equal.agg(F.min("vec_id").alias("vec_id"), F.min("code").alias("code"), F.count("*").alias("copies"))
-    distinct = materialize(distinct)
-
-    links = _links(_meetings(distinct, search), vectors, search)
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = distinct.select("content", "copies", F.col("vec_id").alias("node")).join(degrees, "node", "left")
+    distinct = materialize(distinct.withColumn("member", _member()))
+    spaces = group_summary(distinct, ["label", "dimensions"], space=F.min("member"), n_vectors=F.count("*"))
+    spaces = materialize(spaces)
+    distinct = _with_cores(distinct, spaces, vectors, search)
+
+    links = _links(_meetings(_banded(distinct, spaces, search), search), vectors, search).union(_core_links(distinct))
+    degrees = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
+    classes = distinct.selectExpr("content", "copies", "member", "vec_id as node").join(degrees, "member", "left")
     components = star_links(links, "node", "root").toDF("node", "component")
     linked = classes.where("copies > 1 or n_links > 0").join(components, "node", "left")
     rows = coded.select("vec_id", "content").join(linked, "content", "left")
