@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import at, rows_of, write_landing
 from wattlake.analytics.consumption import household_hourly_average
 from wattlake.analytics.gas import gas_firm_capacity_by_operator, gas_operator_lookup
+from wattlake.analytics.markets import bid_delivered_days_wide
 from wattlake.analytics.parking import parking_free_average
 from wattlake.analytics.wind_yield import country_wind_yield
 from wattlake.datasets.gas import READINGS
@@ -77,6 +78,13 @@ def test_turbines_meet_countries_without_a_window(spark, landing_dirs, plan_of):
     assert "partial_sum" in plan and "Window" not in plan
 
 
+def test_the_bid_pivot_knows_its_values_and_does_not_count_the_bids_again(spark, landing_dirs):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.pivotMaxValues", "0")
+    wide = bid_delivered_days_wide(strict, landing_dirs["awkward"])
+    assert wide.columns and not any("auction_bids" in name for name in wide.inputFiles())
+
+
 def test_a_filter_on_the_name_skips_files_without_opening_them(spark, tmp_path):
     for name in ("wanted.csv", "other.zip"):
         (tmp_path / name).write_text("content")

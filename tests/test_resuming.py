@@ -261,6 +261,37 @@ def test_a_solar_unit_whose_day_comes_too_late_is_reported(spark, tmp_path):
     assert rows_of(dataset.read(REJECTED).select("source", "reason")) == [("B", "rows came too late")]
 
 
+def test_auctions_bids_and_balances_that_come_too_late_are_reported_once(spark, tmp_path):
+    def updated(dataset):
+        return run(Landing(spark, str(tmp_path)), dataset, auctions.load_auctions, system_balance.load_balances)
+
+    for day in (1, 2, 4):
+        write_landing(tmp_path, **delivery(day, "A"))
+    first = updated(Dataset.scratch(spark))
+    corrected = [(feed, path, text.replace("UTC;1", "UTC;7")) for feed, path, text in delivery(2, "A")["text_files"]]
+    write_landing(tmp_path, **delivery(3, "A"))
+    write_landing(tmp_path, auction_bids=delivery(2, "A")["auction_bids"], text_files=corrected)
+    second = updated(first)
+    late = second.read(REJECTED).where("reason = 'rows came too late'").select("feed", "source")
+    files = [("balances", f"rz_saldo/A{day}.csv") for day in (2, 3)]
+    assert_same_rows(rows_of(late), [("auctions", "A3"), ("bids", "A2"), ("bids", "A3"), *files])
+    assert updated(second) == second
+
+
+def test_the_postcode_map_grows_by_new_places_and_follows_new_outlines(spark, tmp_path):
+    def updated(dataset, **tables):
+        return run(Landing(spark, write_landing(tmp_path, **tables)), dataset, weather.load_place_postcodes)
+
+    grid = awkward_tables()["weather_grid"]
+    first = updated(Dataset.scratch(spark), weather_grid=grid)
+    second = updated(first, weather_grid=[*grid, weather_row("2024-01-01", 12.34, 5.67, 1.0)])
+    assert rows_of(second.since(first).read(weather.PLACE_POSTCODES)) == [(12.34, 5.67, "0", "0")]
+    redrawn = updated(second, area_shapes=area_shapes())
+    at_once = rows_of(updated(Dataset.scratch(spark)).read(weather.PLACE_POSTCODES))
+    assert_same_rows(rows_of(redrawn.read(weather.PLACE_POSTCODES)), at_once)
+    assert {row[2] for row in at_once} > {"0"} and updated(redrawn) == redrawn
+
+
 def test_a_stored_cell_stays_when_its_landed_file_is_gone(spark, tmp_path):
     for label in ("Solar", "Wind Onshore"):
         folder = write_landing(tmp_path / label, power_series=[power_row("load", "DE", label, "2024-01-01", 1.0)])

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_landing
 from tests.support import assert_same_rows, rows_of, write_landing
-from wattlake.__main__ import STREAMS
+from wattlake.__main__ import STREAMS, main
 from wattlake.files import Folder
 from wattlake.sources.landing import Landing
 from wattlake.streaming.gas import GAUGE, update_gauge
@@ -31,6 +31,15 @@ def test_a_batch_rewrites_only_the_gauges_of_its_countries(spark, tmp_path):
     assert versions[1].since(versions[0]).members(GAUGE) == ["gauge_fr"] and versions[1].read(GAUGE).count() == 3
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    for operator in ("DE-1", "FR-1"):
+        rows = [awkward_landing.gas_row("2024-01-01", 1.0, "2024-01-02", operator=operator)]
+        landing = write_landing(tmp_path / "landing", gas_flows=rows)
+    main(["stream", "gas_gauge", "--batch-bytes", "1", "--landing", landing, "--store", str(tmp_path / "store")])
+    gauge = Dataset.open(spark, tmp_path / "store" / "gas_gauge")
+    assert list(gauge.batches.values()) == [1] and gauge.read(GAUGE).count() == 2
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_a_crash_equal_one_batch(spark, tmp_path, monkeypatch, name):
     table, writer = STREAMS[name]

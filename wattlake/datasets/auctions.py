@@ -41,26 +41,33 @@ def loaded_ranges(auctions: DataFrame) -> DataFrame:
 
 
 def _with_due(load: Load, auctions: DataFrame) -> DataFrame:
-    """Mark as ``is_due`` the wanted auctions outside the stored range of their corridor and horizon."""
+    """Add to each wanted auction ``is_due``: whether it lies outside the stored range of its corridor and horizon."""
     time = F.col("auction_time")
     too_early = has_horizon("weekly") & (time < moment(FIRST_WEEKLY_AUCTION))
     wanted = time.isNotNull() & ~has_horizon("intraday") & ~too_early
     if not load.stored.parts(AUCTIONS):
-        return auctions.withColumn("is_due", wanted)
+        return auctions.withColumn("is_due", F.when(wanted, True))
     ranges = materialize(loaded_ranges(load.stored.read(AUCTIONS)))
     stored = F.coalesce(time.between(F.col("first_time"), F.col("last_time")), F.lit(False))
     compared = join_null_safe(auctions, ranges, ["corridor", "horizon"], "left")
-    return compared.select(*auctions.columns, (wanted & ~stored).alias("is_due"))
+    return compared.select(*auctions.columns, F.when(wanted, ~stored).alias("is_due"))
 
 
 def load_auctions(load: Load) -> None:
-    """Append new auctions, and their bids, stamped with the auction's time, to a table per horizon."""
+    """Append new auctions, and their bids, stamped with the auction's time, to a table per horizon.
+
+    Auctions and bids that land or change within a stored range are reported.
+    """
     auctions = materialize(_with_due(load, dated_auctions(load.landing)))
     bids = load.landing.table("auction_bids")
     as_source = F.col("auction_id").alias("source")
     load.report("auctions", auctions.where("auction_time is null").select(as_source), "unreadable date")
     orphans = bids.select("auction_id").distinct().join(auctions, "auction_id", "left_anti")
     load.report("auction_bids", orphans.select(as_source), "bids without an auction")
+    if load.stored.parts(AUCTIONS):
+        passed = auctions.where("not is_due").drop("is_due")
+        load.report_late(AUCTIONS, passed, "auction_id")
+        load.report_late(BIDS, bids.join(passed.select("auction_id"), "auction_id"), "auction_id")
 
     due = auctions.where("is_due").drop("is_due")
     load.append(AUCTIONS, due)

@@ -62,7 +62,7 @@ def is_final(now: datetime) -> Column:
 
 
 def load_balances(load: Load) -> None:
-    """Append each table's final figures from its own latest stored time on."""
+    """Append each table's final figures from its own latest stored time on, and report files with earlier news."""
     complete = [name for name in FORECASTS if name in load.stored.members(BALANCES)]
     files = load.texts("system_balance").withColumn("table_name", path_part("source", 1))
     lines = read_records(
@@ -74,7 +74,7 @@ def load_balances(load: Load) -> None:
     cells = melt_cells(lines.where(is_final(load.now)), german_number)
     named = cells.withColumnsRenamed({"source": "file_path", "label": "series"})
     figures = named.select("file_path", "table_name", "starts_at", "ends_at", "series", "value")
-    load.append(BALANCES, load.resume(BALANCES, figures))
+    load.append(BALANCES, load.resume(BALANCES, figures, "file_path"))
 
 
 def system_balance_ingest(

@@ -10,6 +10,7 @@ from wattlake.datasets.regions import NO_REGION, outlines
 from wattlake.functions.text import lookup
 from wattlake.functions.times import DAY
 from wattlake.operators.keys import earliest, latest, unseen
+from wattlake.operators.reshape import stack
 from wattlake.operators.spatial import join_shapes, with_first_shape
 from wattlake.plans.ledgers import ALWAYS, TimeRange, within
 from wattlake.plans.loading import Load, load_into
@@ -193,15 +194,22 @@ def load_first_region_means(load: Load) -> None:
 
 
 def load_place_postcodes(load: Load) -> None:
-    """Replace the map from each place to its postcode area or sea."""
+    """Add newly landed places to the map to their postcode areas or seas. New outlines redraw the whole map."""
+    grid = load.arrivals(PLACE_POSTCODES, "weather_grid", None)
+    has_new_outlines = bool(load.arrivals(PLACE_POSTCODES, "area_shapes", None))
+    if not grid and not has_new_outlines:
+        return
+    known = [load.stored.read(PLACE_POSTCODES).select(*PLACE)] if PLACE_POSTCODES in load.stored else []
+    landed = [rounded(grid.unseen).select(*PLACE).distinct()] if grid else []
+    places = stack(known + landed).distinct() if has_new_outlines else unseen(*landed, *known, PLACE)
     shapes = outlines(load.landing, F.col("layer").isin(POSTCODE_LAYERS)).withColumns({
         "plz5": F.coalesce(lookup("layer", SEA_CODES), "area_code"),
         "precedence": F.array_position(F.lit(POSTCODE_LAYERS), F.col("layer")),
     })
-    places = rounded_grid(load.landing).select(*PLACE).distinct()
     coded = shapes.where("plz5 is not null")
     located = with_first_shape(places, coded, "plz5", ["precedence", "shape_id"], NO_POSTCODE)
-    load.replace(PLACE_POSTCODES, located.withColumn("plz3", F.substring("plz5", 1, 3)))
+    store = load.replace if has_new_outlines else load.append
+    store(PLACE_POSTCODES, located.withColumn("plz3", F.substring("plz5", 1, 3)))
 
 
 def weather_grid_ingest(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:

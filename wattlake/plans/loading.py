@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.times import moment
-from wattlake.operators.keys import unseen, without_values
+from wattlake.operators.keys import join_null_safe, unseen, without_values
 from wattlake.operators.reshape import stack
 from wattlake.plans.ledgers import (
     ALWAYS,
@@ -34,6 +34,7 @@ from wattlake.warehouse.store import Dataset, Table, Transaction
 log = logging.getLogger(__name__)
 
 REJECTED = Table("rejected", key=("feed", "source", "line_no", "reason"))
+TOO_LATE = "rows came too late"
 
 
 class Load(Transaction):
@@ -67,6 +68,21 @@ class Load(Transaction):
         columns = (F.lit(feed), F.col("source"), line_no.cast("bigint"), F.lit(reason))
         self._entries[REJECTED].append(rows.select(*columns).toDF(*REJECTED.key))
 
+    def report_late(self, table: Table, passed: DataFrame, source: str, among: Column | str = "true") -> None:
+        """Report each ``source`` that has gained or corrected rows which a resumed load has ``passed`` over.
+
+        The table's stored rows are limited to those ``among`` the passed range. Only a count and a
+        checksum per source are compared, so no rows are shuffled.
+        """
+
+        def summary(rows: DataFrame, *names: str) -> DataFrame:
+            checksum = F.sum(F.xxhash64(*passed.columns).cast("decimal(19, 0)"))
+            return rows.groupBy(source).agg(F.count("*"), checksum).toDF("source", *names)
+
+        stored = summary(self.stored.read(table).where(among), "n_stored", "stored")
+        compared = join_null_safe(summary(passed, "n_landed", "landed"), stored, ["source"], "left")
+        self.report(table.name, compared.where("stored is null or n_landed >= n_stored and landed != stored"), TOO_LATE)
+
     def usable(self, feed: str, downloads: DataFrame) -> DataFrame:
         """Text downloads without the failed ones, which are reported."""
         self.report(feed, downloads.where(failed_download()), "failed download")
@@ -169,10 +185,11 @@ class Load(Transaction):
         covered = self.landing.table(landed).where(within(time, united(chain([span], *set(taken.values())))))
         return Arrivals(new.where(wanted), covered.where(wanted), time, is_first_load=not taken)
 
-    def resume(self, table: Table, rows: DataFrame) -> DataFrame:
+    def resume(self, table: Table, rows: DataFrame, source: str) -> DataFrame:
         """The rows from each member's latest stored time on whose keys are not stored yet.
 
         The latest time is taken up again because a load may have ended with only some of its rows.
+        A ``source`` with new or corrected rows before that time is reported.
         """
         starts = {member: latest for member, (_, latest) in self.stored.time_ranges(table).items()}
         if not starts:
@@ -180,6 +197,7 @@ class Load(Transaction):
         name, time = table.member(), F.col(table.time)
         ranges = [(name == member) & (time >= moment(start)) for member, start in starts.items()]
         due = reduce(or_, ranges, ~name.isin(list(starts)))
+        self.report_late(table, rows.where(~due), source, among=~due)
         last_periods = {(member, table.period_of(start)) for member, start in starts.items()}
         overlap = self.stored.only(lambda part: (part.member, part.period) in last_periods).read(table).where(due)
         return unseen(rows.where(due), overlap, table.key)
@@ -201,7 +219,7 @@ class Load(Transaction):
             marks.append(materialize(marks_of(self.stored)) if entries is None else entries)
             compared = rows.join(marks[0].withColumnRenamed("series", series), series, "left")
             passed = compared.where(mark <= F.col("reached")).groupBy(F.col(series).alias("source"), "n_rows").count()
-            self.report(table.name, passed.where("count > n_rows"), "rows came too late")
+            self.report(table.name, passed.where("count > n_rows"), TOO_LATE)
             rows = compared.where(F.col("reached").isNull() | (mark > F.col("reached"))).select(*rows.columns)
         self.append(table, rows)
         if (written := self.staged().since(self.stored)).parts(table):
