@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import components, frame, made_up_words, statement_rows
@@ -58,9 +59,9 @@ def test_links_exactly_at_the_threshold_are_found_as_often_as_promised(spark):
     assert near_duplicate_groups(frame(spark, docs, SCHEMA)).where("not kept").count() >= 0.999 * 2000
 
 
-def test_a_crowd_of_near_copies_and_lookalikes_takes_linear_work(spark, monkeypatch):
-    template = [f"w{number}" for number in range(104)]
-    docs = [(doc, " ".join(template + [f"{doc}-{n}" for n in range(2 + 13 * (doc % 2))])) for doc in range(3000)]
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts each step of the join sends to exact comparisons."""
     compared, sizes = near_duplicates._compared, []
 
     def counted(meetings, *arguments):
@@ -68,9 +69,23 @@ def test_a_crowd_of_near_copies_and_lookalikes_takes_linear_work(spark, monkeypa
         return compared(meetings, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compared", counted)
+    return sizes
+
+
+def test_a_crowd_of_near_copies_and_lookalikes_takes_linear_work(spark, texts_sent):
+    template = [f"w{number}" for number in range(104)]
+    docs = [(doc, " ".join(template + [f"{doc}-{n}" for n in range(2 + 13 * (doc % 2))])) for doc in range(3000)]
     groups = near_duplicate_groups(frame(spark, docs, SCHEMA), ChosenPath(percent=90))
     assert_same_rows(rows_of(groups.select("doc_id", "component_id")), [(doc, doc * (doc % 2)) for doc in range(3000)])
-    assert sum(sizes) < 1.1 * len(docs)
+    assert sum(texts_sent) < 1.1 * len(docs)
+
+
+def test_crowds_that_share_a_template_are_settled_one_after_the_other(spark, texts_sent):
+    template = [f"w{number}" for number in range(104)]
+    docs = [(doc, " ".join(template + [f"{doc % 3}-{n}" for n in range(14)] + [str(doc)])) for doc in range(3000)]
+    groups = near_duplicate_groups(frame(spark, docs, SCHEMA), ChosenPath(percent=85))
+    assert_same_rows(rows_of(groups.select("doc_id", "component_id")), [(doc, doc % 3) for doc in range(3000)])
+    assert sum(texts_sent) < 2.1 * len(docs)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -19,7 +19,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import Ragged, binary_as_rows, mixed, rows_as_binary, slices
@@ -41,6 +41,10 @@ LEVELS_PER_COUNT = 3
 COUNTS = 3
 SHINGLES_MULTIPLIED_TOGETHER = 4096
 SIZE_CLASS_RATIO = 1.03
+DRIFT_CLASSES = 10
+HOST_CLASS = ["centre", "size_class", "drift"]
+# Strays get a centre of their own if the last one settled this share of the members. So there are few rounds.
+CROWD_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -236,6 +240,13 @@ def _all_tiles(n_tiles: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(n_tiles) - 1)
 
 
+def _laid_out(placed: DataFrame, join: ChosenPath, *merits: str) -> DataFrame:
+    """Add each neighbourhood's number of ``tiles`` and its ``centre``, the member with the greatest merits."""
+    centre = F.max(F.struct(*merits, "doc_id"))["doc_id"]
+    layouts = group_summary(placed, ["neighbourhood"], centre=centre, tiles=_tile_count(join))
+    return placed.join(layouts, "neighbourhood")
+
+
 def _suspects(docs: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFrame:
     """The texts of all documents in a neighbourhood, with its ``centre`` and its number of ``tiles``.
 
@@ -248,57 +259,85 @@ def _suspects(docs: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFra
     placed = facts.groupBy("doc_id").agg(
         F.sum("size").alias("company"), *(F.max(name).alias(name) for name in ("neighbourhood", "n_shingles"))
     ).where("neighbourhood is not null")
-    centre = F.max(F.struct("company", "doc_id"))["doc_id"]
-    layouts = group_summary(placed, ["neighbourhood"], centre=centre, tiles=_tile_count(join))
     texts, _ = split_by_keys(docs, ends.select("doc_id"))
-    return materialize(placed.join(layouts, "neighbourhood").join(texts.repartition("doc_id").distinct(), "doc_id"))
+    return materialize(_laid_out(placed, join, "company").join(texts.repartition("doc_id").distinct(), "doc_id"))
 
 
-def _with_shareable(compared: DataFrame) -> DataFrame:
-    """The documents with the number of their shingles that another one of their neighbourhood has too."""
+def _linkable(compared: DataFrame, join: ChosenPath) -> DataFrame:
+    """The documents that share enough shingles for any link: ``in_centre`` with it, ``shareable`` with any member."""
     uses = compared.select("centre", "doc_id", F.explode("off_centre").alias("shingle")).groupBy("centre", "shingle")
     private = uses.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("private")).where("private = 1")
-    return stack([compared.drop("off_centre"), private]).groupBy("centre", "doc_id").agg(
-        *(F.max(name).alias(name) for name in ("root", "n_shingles")),
+    sized = compared.withColumn("in_centre", F.col("n_shingles") - F.size("off_centre")).drop("off_centre")
+    return stack([sized, private]).groupBy("centre", "doc_id").agg(
+        *(F.max(name).alias(name) for name in ("root", "n_shingles", "in_centre")),
         (F.max("n_shingles") - F.count("private")).alias("shareable"),
-    )
+    ).where(100 * F.col("shareable") >= join.percent * F.col("n_shingles"))
+
+
+def _with_regrouping(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Add ``regroups``: whether the centre has settled a crowd, and both that and the strays exceed a tile."""
+
+    def exceed_a_tile(chosen: Column) -> Column:
+        n_shingles = F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0))
+        return (F.count_if(chosen) > join.tile_documents) | (n_shingles > join.tile_shingles)
+
+    is_settled = F.col("root") == F.col("centre")
+    is_crowd = exceed_a_tile(is_settled) & (F.count_if(is_settled) >= CROWD_SHARE * F.count("*"))
+    verdicts = group_summary(members, ["centre"], regroups=is_crowd & exceed_a_tile(~is_settled))
+    return materialize(members.join(verdicts, "centre"))
 
 
 def _stray_meetings(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """Let parties of strays meet the tiles of each size class in which they could have enough in common for a link."""
-    hosts = members.withColumn("size_class", F.floor(F.log(SIZE_CLASS_RATIO, "n_shingles")))
-    host_class = ["centre", "size_class"]
-    classes = group_summary(
-        hosts, host_class, host_tiles=_tile_count(join), least_size=F.min("n_shingles"), most_shared=F.max("shareable")
-    )
-    common = F.least("shareable", "most_shared")
+    """Let parties of strays meet the tiles of each class in which they could have enough in common for a link.
+
+    Strays that regroup need not meet each other here. The crowd that they leave is also classed by
+    its drift from the centre, so that a few outliers do not loosen the bound for all of it.
+    """
+    drift = F.floor(DRIFT_CLASSES * (1 - F.col("in_centre") / F.col("n_shingles")))
+    hosts = members.where("root = centre or not regroups").withColumns({
+        "size_class": F.floor(F.log(SIZE_CLASS_RATIO, "n_shingles")),
+        "drift": F.when(F.col("regroups"), drift).otherwise(0),
+    })
+    beyond_centre = F.col("shareable") - F.col("in_centre")
+    most = {"most_shared": F.max("shareable"), "most_in": F.max("in_centre"), "most_beyond": F.max(beyond_centre)}
+    classes = group_summary(hosts, HOST_CLASS, host_tiles=_tile_count(join), least_size=F.min("n_shingles"), **most)
+    common = F.least("most_shared", F.least("in_centre", "most_in") + F.least(beyond_centre, "most_beyond"))
     could_link = 100 * common >= join.percent * (F.col("n_shingles") + F.col("least_size") - common)
     visits = members.where("root != centre").join(classes, "centre").where(could_link)
-    parties = group_summary(visits, host_class, parties=_tile_count(join), host_tiles=F.first("host_tiles"))
-    visitors = visits.join(parties.drop("host_tiles"), host_class).withColumn("party", _own_tile("parties"))
-    visited = hosts.join(parties, host_class).withColumn("tile", _own_tile("host_tiles"))
+    parties = group_summary(visits, HOST_CLASS, parties=_tile_count(join), host_tiles=F.first("host_tiles"))
+    visitors = visits.join(parties.drop("host_tiles"), HOST_CLASS).withColumn("party", _own_tile("parties"))
+    visited = hosts.join(parties, HOST_CLASS).withColumn("tile", _own_tile("host_tiles"))
     return stack([
         visitors.withColumn("tile", F.explode(_all_tiles("host_tiles"))),
         visited.withColumn("party", F.explode(_all_tiles("parties"))),
     ])
 
 
-def _links(suspects: DataFrame, join: ChosenPath) -> DataFrame:
+def _links(suspects: DataFrame, join: ChosenPath) -> Iterator[DataFrame]:
     """Links that connect each neighbourhood exactly as all of its true links would.
 
     First every tile meets the centre, which settles a crowd of near copies in linear work. Strays do
     not reach the centre that way. Most of them, such as pages made from one template, have too many
-    shingles of their own for any link. Only the rest meet other tiles.
+    shingles of their own for any link. Only the rest meet other tiles. Where a crowd leaves many,
+    they start over around a member of the largest group that they formed in a tile: the next crowd.
     """
-    is_centre = F.col("doc_id") == F.col("centre")
-    tiles = F.when(is_centre, _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
-    links = materialize(_compared(suspects.withColumn("tile", F.explode(tiles)), ["centre", "tile"], join))
-    tiled = links.where("off_centre is not null")
-    if tiled.where("root != centre").isEmpty():
-        return links
-    texts = suspects.where("tiles > 1").select("doc_id", "text", F.lit(1).alias("tiles"))
-    meetings = _stray_meetings(materialize(_with_shareable(tiled)), join).join(texts, "doc_id")
-    return links.union(_compared(meetings, ["centre", "size_class", "tile", "party"], join))
+    tiles = F.when(F.col("doc_id") == F.col("centre"), _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
+    while True:
+        links = materialize(_compared(suspects.withColumn("tile", F.explode(tiles)), ["centre", "tile"], join))
+        yield links
+        tiled = links.where("off_centre is not null")
+        if tiled.where("root != centre").isEmpty():
+            return
+        members = _with_regrouping(materialize(_linkable(tiled, join)), join)
+        texts = suspects.where("tiles > 1").select("doc_id", "text", F.lit(1).alias("tiles"))
+        yield _compared(_stray_meetings(members, join).join(texts, "doc_id"), [*HOST_CLASS, "tile", "party"], join)
+
+        strays = members.where("regroups and root != centre")
+        if strays.isEmpty():
+            return
+        mates = strays.select("doc_id", F.count("*").over(Window.partitionBy("root")).alias("mates"))
+        left = suspects.drop("centre", "tiles", "mates").join(mates, "doc_id")
+        suspects = materialize(_laid_out(left, join, "mates", "company"))
 
 
 def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
@@ -317,7 +356,7 @@ def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> D
     sketches = sketches.withColumn("set_id", F.when(takes_part, F.col("set_id")))
     distinct = materialize(earliest(sketches.where(takes_part), ["set_id"], "doc_id"))
 
-    components = star_links(_links(_suspects(docs, distinct, join), join), "doc_id", "root")
+    components = star_links(stack(_links(_suspects(docs, distinct, join), join)), "doc_id", "root")
     rows = sketches.join(distinct.select("set_id", F.col("doc_id").alias("high")), "set_id", "left")
     rows = rows.join(components, "high", "left").withColumn("component_id", F.coalesce("low", "high", "doc_id"))
     return rows.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
