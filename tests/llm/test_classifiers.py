@@ -93,6 +93,29 @@ def test_insults_are_found_anywhere_in_unseen_texts_with_toxic_evidence(spark):
         assert not row.label or row.evidence[0].doc_id % 4 == 0
 
 
+def test_long_clean_texts_stay_although_some_of_their_words_share_a_stem_with_insults(spark):
+    def with_strays(chance, label):
+        stray = chance.choice(["grumble", "grummet", "grumous"]) if chance.random() < 0.1 else ""
+        return f"{insulting(chance, label)} {stray}"
+
+    training = frame(spark, examples(with_strays, range(400)), SCHEMA)
+    chance = random.Random(1)
+    parts = [with_strays(chance, 0) for _ in range(2000)]
+    unseen = [(count, " ".join(parts[:count]), 0) for count in (3, 30, 300, 2000)]
+    insult = "grumpy grumpish grumpface"
+    unseen += [(place, " ".join([*parts[:place], insult, *parts[place:]]), 1) for place in (0, 700, 1999)]
+    rows = with_toxicity(frame(spark, unseen, SCHEMA), train_toxicity(training, training)).drop("text").collect()
+    assert len(rows) == len(unseen)
+    assert [row for row in rows if abs(row.score - row.label) > 0.1] == []
+
+
+def test_the_harmless_passages_of_a_toxic_example_are_not_learned_as_toxic(spark):
+    long = " ".join(made_up_words(random.Random(3), 100_000))
+    training = frame(spark, [*examples(insulting, range(200)), (200, f"{long} grumpy grumps", 1)], SCHEMA)
+    scored = with_toxicity(frame(spark, [(1, long, 0)], SCHEMA), train_toxicity(training, training)).first()
+    assert scored.score < 0.1 and scored.evidence[0].toxic_share == 0
+
+
 def test_attention_finds_the_one_bad_passage_of_unseen_texts(spark):
     training = frame(spark, examples(spoiled, range(400)) + ODD, SCHEMA)
     model = train_quality(training, training)

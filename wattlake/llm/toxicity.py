@@ -4,12 +4,17 @@ A few words decide whether a text is toxic, and among all of its words they woul
 cosine. So the TF-IDF vectors range over the words and word stems that the labels tie to toxicity,
 plus one term that stands for all others (Yang and Pedersen, "A Comparative Study on Feature
 Selection in Text Categorization", 1997). Each task finds the exact nearest examples in a block-max
-index. Their votes, weighted by closeness, are calibrated on the examples' leave-one-out votes.
+index, and they vote, weighted by closeness.
+
+A vector stands for one passage, so that telling and harmless words are counted over the same span:
+stray stems do not add up over a long text, nor does its length drown an insult. A text gets the
+highest vote of all its passages, calibrated on what each labelled text gets from the other ones.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.arrays import Ragged, Vocabulary, sigmoid
+from wattlake.llm.arrays import Ragged, Vocabulary, bounds_of, ranges, sigmoid
 from wattlake.llm.block_max import BlockMaxIndex
 from wattlake.llm.tasks import count_in_texts, per_text, with_fields
 from wattlake.llm.training import SampleBound, labelled_sample
-from wattlake.llm.words import ALPHANUMERIC, SPACE, split_words, text_bytes
+from wattlake.llm.words import ALPHANUMERIC, SPACE, Words, split_words, text_bytes
 from wattlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 STEM_BYTES = (4, 5, 6, 7)
 TERMS_BY_CHANCE = 20
-# Harmless words beyond about a page do not make an insult weigh any less.
-DILUTING_WORDS = 500
+PASSAGE_WORDS = 500
 # Lead bytes in UTF-8 of Latin-1 punctuation, of typographic marks and symbols, and of emoji, with their lengths.
 SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 # An example's vote weighs cosine² / (1 - cosine + CLOSENESS_FLOOR).
@@ -42,31 +46,44 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
-def _terms(texts: pa.Array) -> Iterator[Ragged]:
-    """The hashes of the texts' lower-cased words, then those of their stems of each length."""
+def _words(texts: pa.Array) -> Words:
     letters = text_bytes(pc.utf8_lower(texts))
     cleaned = letters.values.copy()
     for lead, length in SYMBOL_LEADS.items():
         cleaned[np.flatnonzero(letters.values == lead)[:, None] + np.arange(length)] = SPACE
-    words = split_words(Ragged(cleaned, letters.bounds), ALPHANUMERIC)
+    return split_words(Ragged(cleaned, letters.bounds), ALPHANUMERIC)
+
+
+def _passages(texts: pa.Array) -> tuple[Words, Ragged]:
+    """All words by passage, and the numbers of each text's passages: at least one, and equally long."""
+    words = _words(texts)
+    n_passages = np.maximum(-(-words.hashes.sizes // PASSAGE_WORDS), 1)
+    passages = Ragged(np.arange(n_passages.sum()), bounds_of(n_passages))
+    text = passages.owners
+    starts = words.hashes.bounds[text] + ranges(0, n_passages) * words.hashes.sizes[text] // n_passages[text]
+    return words._replace(hashes=Ragged(words.hashes.values, np.append(starts, words.hashes.bounds[-1]))), passages
+
+
+def _terms(words: Words) -> Iterator[Ragged]:
+    """The hashes of the lower-cased words, then those of their stems of each length."""
     yield words.hashes
     yield from map(words.prefix_hashes, STEM_BYTES)
 
 
-def _term_counts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Ragged, np.ndarray]:
-    """The numbers and counts of each text's terms.
+def _term_counts(words: Words, vocabulary: Vocabulary) -> tuple[Ragged, np.ndarray]:
+    """The numbers and counts of the terms in each list of words.
 
-    Every text has the last number, which stands for all other words. It counts once more for each
-    doubling of the text's length, so that a vector's direction tells how dense the other terms are.
+    Every list has the last number, which stands for all other words. It counts once more for each
+    doubling of the list's length, so that a vector's direction tells how dense the other terms are.
     """
-    numbers, owners = [np.full(len(texts), len(vocabulary))], [np.arange(len(texts))]
-    words, *stems = _terms(texts)
-    for terms in (words, *stems):
+    sizes = words.hashes.sizes
+    numbers, owners = [np.full(len(sizes), len(vocabulary))], [np.arange(len(sizes))]
+    for terms in _terms(words):
         places, found = vocabulary.find(terms.values)
         numbers.append(found)
         owners.append(np.searchsorted(terms.bounds, places, "right") - 1)
-    terms, counts = Ragged.grouped(np.concatenate(numbers), np.concatenate(owners), len(texts)).counted()
-    counts[terms.bounds[1:] - 1] += np.frexp(np.minimum(words.sizes, DILUTING_WORDS))[1]
+    terms, counts = Ragged.grouped(np.concatenate(numbers), np.concatenate(owners), len(sizes)).counted()
+    counts[terms.bounds[1:] - 1] += np.frexp(sizes)[1]
     return terms, counts
 
 
@@ -79,7 +96,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
     """The terms whose lean towards toxic examples is so strong that only a few could show it by chance."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        kinds = [terms.distinct() for terms in _terms(texts)]
+        kinds = [terms.distinct() for terms in _terms(_words(texts))]
         hashes = np.concatenate([kind.values for kind in kinds]).view(np.int64)
         return Ragged.grouped(hashes, np.concatenate([kind.owners for kind in kinds]), len(texts)).to_arrow()
 
@@ -104,21 +121,21 @@ def _log_odds(votes: np.ndarray) -> np.ndarray:
     return np.log((votes + 0.01) / (1.01 - votes))
 
 
-def _calibration(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The slope and intercept of Platt's logistic calibration, with his smoothed targets."""
-    n_toxic, n_clean = counts[labels].sum(), counts[~labels].sum()
+    n_toxic, n_clean = labels.sum(), (~labels).sum()
     targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     inputs, unchanged = np.column_stack([_log_odds(votes), np.ones(len(votes))]), np.array([1.0, 0.0])
     # Steps by the largest curvature that the loss can have never overshoot.
-    step, line = np.linalg.inv(inputs.T @ (inputs * counts[:, None]) / 4 + np.eye(2)), unchanged
+    step, line = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2)), unchanged
     for _ in range(1000):
-        line = line - step @ (inputs.T @ (counts * (sigmoid(inputs @ line) - targets)) + line - unchanged)
+        line = line - step @ (inputs.T @ (sigmoid(inputs @ line) - targets) + line - unchanged)
     return line
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples. Those with equal vectors share an entry, which the least of their ids names."""
+    """The indexed example passages. Those with equal vectors share an entry, which the least of their ids names."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
@@ -135,22 +152,28 @@ class ToxicityModel:
         weights = voters * cosines**2 / (1 - cosines + CLOSENESS_FLOOR)
         return weights @ (n_toxic / np.maximum(n_examples, 1)) / weights.sum() if voters.any() else 0.5
 
-    def calibrated(self, terms: Ragged, weights: np.ndarray) -> "ToxicityModel":
-        """The model with a calibration that fits the vote each example gets from all the others."""
-        outcomes = []
-        for entry, vector in enumerate(zip(terms.lists(), Ragged(weights, terms.bounds).lists())):
-            found, cosines = self.index.nearest(*vector, self.neighbours + 1)
-            is_own = found == entry
-            for label, count in enumerate([self.n_examples[entry] - self.n_toxic[entry], self.n_toxic[entry]]):
-                if count:
-                    vote = self._vote(cosines, self.n_examples[found] - is_own, self.n_toxic[found] - is_own * label)
-                    outcomes.append((vote, label, count))
-        votes, labels, counts = np.array(outcomes).reshape(-1, 3).T
-        return replace(self, calibration=_calibration(votes, labels == 1, counts))
+    def calibrated(self, terms: Ragged, weights: Ragged, texts: Ragged, own: Ragged, labels: np.ndarray) -> Self:
+        """The model with a calibration that fits the highest vote each labelled text gets from all the others.
+
+        ``texts`` has the numbers of each one's vectors, and ``own`` the entries that it has added to.
+        """
+        searched, votes, vectors = {}, [], list(zip(terms.lists(), weights.lists()))
+        for passages, entries, label in zip(texts.distinct().lists(), own.lists(), labels):
+            highest, k = 0.0, self.neighbours + len(set(entries))
+            for vector in passages:
+                if (vector, k) not in searched:
+                    searched[vector, k] = self.index.nearest(*vectors[vector], k)
+                found, cosines = searched[vector, k]
+                n_own = (found[:, None] == entries).sum(axis=1)
+                vote = self._vote(cosines, self.n_examples[found] - n_own, self.n_toxic[found] - n_own * label)
+                highest = max(highest, vote)
+            votes.append(highest)
+        return replace(self, calibration=_calibration(np.array(votes), labels == 1))
 
     def judge(self, texts: pa.Array) -> pa.Array:
-        """The ``score`` and ``evidence`` of each text. Texts with equal vectors are searched once."""
-        terms, counts = _term_counts(texts, self.vocabulary)
+        """The ``score`` and ``evidence`` of each text. Passages with equal vectors are searched once."""
+        words, passages = _passages(texts)
+        terms, counts = _term_counts(words, self.vocabulary)
         weights = Ragged(_unit_weights(terms, counts, self.idf), terms.bounds)
         searched, search_of, votes, evidence = {}, [], [], []
         for numbers, values in zip(terms.lists(), weights.lists()):
@@ -160,10 +183,52 @@ class ToxicityModel:
                 votes.append(self._vote(cosines, self.n_examples[found], self.n_toxic[found]))
                 shown = found[:EVIDENCE_SHOWN]
                 evidence.append(list(zip(self.doc_ids[shown], cosines, self.n_toxic[shown] / self.n_examples[shown])))
+        votes, search_of = np.array(votes), np.array(search_of, np.int64)
+        worst = np.lexsort((-votes[search_of], passages.owners))[passages.bounds[:-1]]
         slope, intercept = self.calibration
-        scores = sigmoid(slope * _log_odds(np.array(votes)) + intercept)
-        columns = {"score": scores, "evidence": pa.array(evidence, EVIDENCE)}
-        return pa.record_batch(columns).to_struct_array().take(np.array(search_of, np.int64))
+        columns = {"score": sigmoid(slope * _log_odds(votes) + intercept), "evidence": pa.array(evidence, EVIDENCE)}
+        return pa.record_batch(columns).to_struct_array().take(search_of[worst])
+
+
+def _are_examples(terms: Ragged, weights: np.ndarray, passages: Ragged, labels: np.ndarray) -> np.ndarray:
+    """Which passages their text's label holds for.
+
+    A clean text is clean throughout. A toxic one may be harmless in parts, so its label goes to the
+    passages whose telling terms are at least half as dense as those of its densest.
+    """
+    others = weights[terms.bounds[1:] - 1]
+    density = np.sqrt(np.maximum(1 - others**2, 0)) / others
+    densest = Ragged(density, passages.bounds).reduced(np.maximum)
+    return 2 * density >= (labels * densest)[passages.owners]
+
+
+def _fitted(
+    vocabulary: Vocabulary,
+    idf: np.ndarray,
+    terms: Ragged,
+    counts: Ragged,
+    passages: Ragged,
+    doc_ids: np.ndarray,
+    labels: np.ndarray,
+    neighbours: int,
+) -> ToxicityModel:
+    """The calibrated model of labelled texts, which come in the order of their ids."""
+    weights = Ragged(_unit_weights(terms, counts.values, idf), terms.bounds)
+    # In sorted order, vectors that share terms share blocks, which tightens the bounds.
+    keys = [tuple(part.astype(">i4").tobytes() for part in vector) for vector in zip(terms.lists(), counts.lists())]
+    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
+    vector_of = np.array([numbers[key] for key in keys], np.int64)
+
+    examples = np.flatnonzero(_are_examples(terms, weights.values, passages, labels))
+    text = passages.owners[examples]
+    _, first, entry = np.unique(vector_of[examples], return_index=True, return_inverse=True)
+    index = BlockMaxIndex(terms.take(examples[first]), weights.take(examples[first]).values, len(idf))
+    facts = doc_ids[text[first]], np.bincount(entry), np.bincount(entry, labels[text])
+    model = ToxicityModel(vocabulary, idf, index, *facts, neighbours, np.array([1.0, 0.0]))
+
+    distinct = np.unique(vector_of, return_index=True)[1]
+    texts, own = Ragged(vector_of, passages.bounds), Ragged.grouped(entry, text, len(labels))
+    return model.calibrated(terms.take(distinct), weights.take(distinct), texts, own, labels)
 
 
 def train_toxicity(
@@ -182,24 +247,22 @@ def train_toxicity(
     vocabulary = _telling_terms(sample, max_terms)
     n_terms = len(vocabulary) + 1
     corpus = docs.select(_valid_text())
-    frequencies = count_in_texts(corpus, lambda texts: _term_counts(texts, vocabulary)[0].values, n_terms)
+    frequencies = count_in_texts(corpus, lambda texts: _term_counts(_words(texts), vocabulary)[0].values, n_terms)
     idf = 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
     def vectors(texts: pa.Array) -> pa.Array:
-        terms, counts = _term_counts(texts, vocabulary)
+        words, passages = _passages(texts)
+        terms, counts = _term_counts(words, vocabulary)
         lists = {"terms": terms.to_arrow(), "counts": Ragged(counts, terms.bounds).to_arrow()}
-        return pa.record_batch(lists).to_struct_array()
+        return pa.ListArray.from_arrays(passages.bounds.astype(np.int32), pa.record_batch(lists).to_struct_array())
 
-    vector = per_text(vectors, "terms array<long>, counts array<long>", _valid_text()).alias("vector")
-    alike = sample.select("doc_id", "label", vector).groupBy("vector.terms", "vector.counts")
-    entries = alike.agg(F.min("doc_id").cast("long"), F.count("*"), F.sum("label"))
-    # In sorted order, vectors that share terms share blocks, which tightens the bounds.
-    terms, counts, *facts = (column.combine_chunks() for column in entries.orderBy("terms", "counts").toArrow().columns)
-    terms = Ragged.from_arrow(terms)
-    weights = _unit_weights(terms, Ragged.from_arrow(counts).values, idf)
-    index = BlockMaxIndex(terms, weights, n_terms)
-    facts = [column.to_numpy() for column in facts]
-    return ToxicityModel(vocabulary, idf, index, *facts, neighbours, np.array([1.0, 0.0])).calibrated(terms, weights)
+    made = per_text(vectors, "array<struct<terms: array<long>, counts: array<long>>>", _valid_text())
+    rows = sample.select(F.col("doc_id").cast("long"), "label", made, F.xxhash64("text").alias("tie")).toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
+    doc_ids, labels, made, _ = (column.combine_chunks() for column in rows.columns)
+    passages = Ragged(np.arange(len(made.flatten())), bounds_of(made.value_lengths()))
+    terms, counts = map(Ragged.from_arrow, made.flatten().flatten())
+    return _fitted(vocabulary, idf, terms, counts, passages, doc_ids.to_numpy(), labels.to_numpy(), neighbours)
 
 
 def toxicity_of(model: ToxicityModel) -> Column:
@@ -209,7 +272,7 @@ def toxicity_of(model: ToxicityModel) -> Column:
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance that the ``text`` is toxic, and ``evidence``, its nearest examples.
+    """Add ``score``, the chance that the ``text`` is toxic, and ``evidence``, its worst passage's nearest examples.
 
     Each piece of evidence has an example's ``doc_id``, its ``cosine``, and the ``toxic_share`` of
     all examples with the same vector. Equally near examples are taken in the index's fixed order.
