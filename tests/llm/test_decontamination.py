@@ -47,7 +47,7 @@ def made_up_corpus():
     return [*enumerate(texts), (5, texts[5]), (None, texts[5]), (None, "clean")], items
 
 
-@pytest.mark.parametrize(("substitutions", "block_bytes"), [(0, 1 << 20), (0, 130), (1, 1 << 20)])
+@pytest.mark.parametrize(("substitutions", "block_bytes"), [(0, 1 << 20), (0, 130), (1, 1 << 20), (1, 130)])
 def test_hits_equal_those_of_sliding_windows(spark, substitutions, block_bytes):
     docs, items = made_up_corpus()
     clashing = frame(spark, docs, DOCS).withColumns({name: F.lit(1) for name in ("spans", "item_id", "row")})
@@ -61,6 +61,21 @@ def test_hits_equal_those_of_sliding_windows(spark, substitutions, block_bytes):
     assert_same_rows(rows, slid(docs, items, substitutions))
 
 
+def test_a_benchmark_of_many_blocks_takes_three_scans_of_the_corpus(spark):
+    chance, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [(item_id, " ".join(made_up_words(chance, 20))) for item_id in range(4)]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = frame(spark, items, DOCS).mapInArrow(counted, DOCS)
+    found = benchmark_overlap(docs, frame(spark, items, ITEMS), block_bytes=100)
+    assert_same_rows(rows_of(found.select("doc_id", "n_hit", "item_ids")), [(n, 20, [str(n)]) for n in range(4)])
+    assert reads.value == 3 * len(items)
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     docs = frame(spark, [(1, "pad " * 500_000 + "the very end")], DOCS)
     found = benchmark_overlap(docs, frame(spark, [(1, "The very end.")], ITEMS))

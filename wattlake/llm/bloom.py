@@ -20,6 +20,10 @@ ship_with_tasks(__name__)
 BLOCK_WORDS = 8
 BLOCK_BYTES = 4 * BLOCK_WORDS
 BITS_PER_CHOICE = 5
+SPARK_HASH_SEED = 42
+XXH64_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
 
 
 def _block(key: Column, n_blocks: int) -> Column:
@@ -31,6 +35,23 @@ def _choices(key: Column) -> Column:
     return F.xxhash64(F.lit(1), key)
 
 
+def _xxhash64(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of 32-bit or 64-bit numbers, all taken as unsigned."""
+    first, second, third, fourth, fifth = XXH64_PRIMES
+
+    def rotated(state: np.ndarray, bits: int) -> np.ndarray:
+        return state << bits | state >> 64 - bits
+
+    state = seed + fifth + values.itemsize
+    if values.itemsize == 8:
+        state = rotated(state ^ rotated(values * second, 31) * first, 27) * first + fourth
+    else:
+        state = rotated(state ^ values.astype(np.uint64) * first, 23) * second + third
+    state = (state ^ state >> 33) * second
+    state = (state ^ state >> 29) * third
+    return state ^ state >> 32
+
+
 @dataclass(frozen=True)
 class BlockedBloomFilter:
     """A set of keys that may claim a stranger but never denies a member. Probe it with keys of the same type."""
@@ -66,6 +87,17 @@ class BlockedBloomFilter:
 
         return key.isNotNull() & probe(_block(key, len(blocks)), _choices(key))
 
+    def possible_places(self, keys: np.ndarray) -> np.ndarray:
+        """The positions of the unsigned 64-bit ``keys`` that a filter of longs may contain, for use inside a task."""
+        seed = np.array([SPARK_HASH_SEED], np.uint64)
+        block = _xxhash64(keys, seed).view(np.int64) % len(self.blocks)
+        choices = _xxhash64(keys, _xxhash64(np.ones(1, np.uint32), seed)).view(np.int64)
+        places = np.arange(len(keys))
+        for word in range(BLOCK_WORDS):
+            bits = choices[places] >> BITS_PER_CHOICE * word & 31
+            places = places[self.blocks[block[places], word] >> bits & 1 == 1]
+        return places
+
 
 def _row_key(keys: DataFrame, values: Sequence[Column]) -> Column:
     values = values or [F.col(name) for name in keys.columns]

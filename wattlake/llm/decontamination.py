@@ -7,24 +7,25 @@ rarity in the corpus, and only each window's ``m + 1`` rarest, its prefix, are j
 documents. Length and position bounds discard matches that leave no room for the window, and the
 rest is verified word by word.
 
-The benchmark goes to the tasks in blocks of bounded size. No document is shuffled.
+A small benchmark goes to the tasks as one block. A larger one stays on the executors, and its
+prefixes are equi-joined with the documents' shingles that pass a Bloom filter. No text is shuffled
+for that, only the hashes of the words around those shingles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import Ragged, Vocabulary, bounds_of, ranges, slices
-from wattlake.llm.bloom import without_keys
-from wattlake.llm.tasks import count_in_texts, per_text
+from wattlake.llm.bloom import BlockedBloomFilter, without_keys
+from wattlake.llm.tasks import PIECE_BYTES, ROW_BYTES, count_in_texts, per_text
 from wattlake.llm.words import ALPHANUMERIC, hashes_of_runs, run_hashes, split_words, text_bytes, windows
-from wattlake.operators.ordered import Series, with_running_totals
-from wattlake.session import materialize, ship_with_tasks
+from wattlake.session import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -136,32 +137,104 @@ def _corpus_counts(shingles: np.ndarray, widths: list[int], texts: DataFrame) ->
     return counts[vocabulary.find(shingles)[1]]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """All items, in at least one block. None has more text than ``block_bytes`` plus its last item."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text", F.octet_length("text").alias("size"))
-    items = items.where("size > 0")
-    if (items.select(F.sum("size")).first()[0] or 0) <= block_bytes:
-        yield items.toArrow()
-        return
-    drawn = items.distinct().withColumn("draw", F.xxhash64("item_id", "text"))
-    placed = with_running_totals(drawn, Series([], "draw", chunk_size=2**54), "size")
-    numbered = materialize(placed.withColumn("block", F.floor((F.col("size_so_far") - F.col("size")) / block_bytes)))
-    for block in range(numbered.select(F.max("block")).first()[0] + 1):
-        yield numbered.where(F.col("block") == block).toArrow()
+def _rows_of_words(texts: DataFrame, make: Callable[[Ragged], tuple[np.ndarray, dict]], columns: str) -> DataFrame:
+    """The ``columns`` that ``make`` derives from the words of a few texts at a time, beside their owner's ``key``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+            for piece in slices(sizes + ROW_BYTES, PIECE_BYTES):
+                owners, made = make(_words(batch["text"][piece]))
+                yield pa.record_batch({"key": batch["key"][piece].take(owners), **made})
 
-def _combined(found: DataFrame, more: DataFrame) -> DataFrame:
-    """Add the findings of another block."""
+    return texts.select("key", "text").mapInArrow(run, f"key {texts.schema['key'].dataType.simpleString()}, {columns}")
+
+
+def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """Every ``window`` of each item, with its ``words`` and its shingles as ``tokens``."""
+
+    def make(words: Ragged) -> tuple[np.ndarray, dict]:
+        places = windows(words, window_words)
+        lengths = np.minimum(words.sizes, window_words)[places.owners]
+        width = np.minimum(lengths, SHINGLE_WORDS)
+        n_shingles = lengths - width + 1
+        tokens = hashes_of_runs(words.values, ranges(places.values, n_shingles), np.repeat(width, n_shingles))
+        return places.owners, {
+            "window": hashes_of_runs(words.values, places.values, lengths).view(np.int64),
+            "words": Ragged(words.values[ranges(places.values, lengths)].view(np.int64), bounds_of(lengths)).to_arrow(),
+            "tokens": Ragged(tokens.view(np.int64), bounds_of(n_shingles)).to_arrow(),
+        }
+
+    keyed = spread(items.withColumnRenamed("item_id", "key"), "key", "text")
+    made = _rows_of_words(keyed, make, "window long, words array<long>, tokens array<long>")
+    return made.withColumnRenamed("key", "item_id")
+
+
+def _screened_shingles(docs: DataFrame, tokens: DataFrame, widths: list[int], reach: int) -> DataFrame:
+    """The ``place`` of each ``token`` that may be among ``tokens``.
+
+    ``around`` has the words from ``reach`` before that place, or from the start of the text, to ``reach`` after.
+    """
+    screen = BlockedBloomFilter.of(tokens, F.col("token"))
+
+    def make(words: Ragged) -> tuple[np.ndarray, dict]:
+        found = [np.empty((3, 0), np.int64)]
+        for width in widths:
+            shingles = run_hashes(words.values, width)
+            places = screen.possible_places(shingles)
+            text = np.searchsorted(words.bounds, places, "right") - 1
+            within_text = places + width <= words.bounds[text + 1]
+            found.append(np.stack([text, places, shingles[places].view(np.int64)])[:, within_text])
+        text, places, token = np.hstack(found)
+        starts = np.maximum(places - reach, words.bounds[text])
+        sizes = np.minimum(places + reach, words.bounds[text + 1]) - starts
+        around = Ragged(words.values[ranges(starts, sizes)].view(np.int64), bounds_of(sizes))
+        return text, {"token": token, "place": places - words.bounds[text], "around": around.to_arrow()}
+
+    return _rows_of_words(docs, make, "token long, place long, around array<long>")
+
+
+def _prefixes(docs: DataFrame, distinct: DataFrame, widths: list[int], rule: ContaminationRule) -> DataFrame:
+    """The ``token`` and ``offset`` of each window's rarest shingles, with the substitutions it has ``allowed``."""
+    shingles = distinct.select("window", F.posexplode("tokens").alias("offset", "token"))
+    tokens = materialize(shingles.select("token").distinct())
+    counts = materialize(_screened_shingles(docs, tokens, widths, 0).groupBy("token").count())
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "offset")
+    counted = shingles.join(counts, "token", "left")
+    ordered = counted.groupBy("window").agg(F.sort_array(F.collect_list(rarity)).alias("rarest_first"))
+    allowed = F.least(F.lit(rule.substitutions), F.floor((F.size("rarest_first") - 1) / SHINGLE_WORDS)).cast("int")
+    prefix = F.inline(F.slice("rarest_first", 1, SHINGLE_WORDS * allowed + 1))
+    return ordered.join(distinct, "window").select("window", "words", allowed.alias("allowed"), prefix).drop("count")
+
+
+def _joined(docs: DataFrame, items: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """The findings of :meth:`_WindowIndex.search` for a benchmark of any size."""
 
     @F.arrow_udf(SPANS)
     def merged(spans: pa.Array) -> pa.Array:
         owners = np.repeat(np.arange(len(spans)), spans.value_lengths())
         return _merged_spans(owners, *(ends.to_numpy() for ends in spans.flatten().flatten()), len(spans))
 
-    hits = more.where(F.size("spans") > 0).select("row", F.struct("spans", "item_ids").alias("more")).distinct()
-    both = {name: F.coalesce(F.concat(name, f"more.{name}"), name) for name in ("spans", "item_ids")}
-    joined = found.join(materialize(hits), "row", "left").withColumns(both).drop("more")
-    return materialize(joined.withColumn("spans", merged("spans")))
+    listed = materialize(_item_windows(items, rule.window_words))
+    distinct = materialize(listed.drop("item_id").distinct())
+    widths = [row[0] for row in distinct.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect()]
+    prefixes = materialize(_prefixes(docs, distinct, widths, rule))
+
+    candidates = _screened_shingles(docs, prefixes, widths, rule.window_words).join(prefixes, "token")
+    start, length = F.col("place") - F.col("offset"), F.size("words")
+    skipped = (F.least("place", F.lit(rule.window_words)) - F.col("offset")).cast("int")
+    has_room = (start >= 0) & (skipped + length <= F.size("around"))
+    differs = F.zip_with(F.slice("around", skipped + 1, length), "words", lambda one, other: one != other)
+    occurs = F.when(has_room, F.size(F.array_remove(differs, False)) <= F.col("allowed"))
+    span = F.struct(start.alias("start"), (start + length).alias("stop"))
+    hits = materialize(candidates.where(occurs).select("key", "window", span.alias("span")))
+
+    spans = hits.groupBy("key").agg(F.collect_set("span").alias("spans")).withColumn("spans", merged("spans"))
+    sources = hits.select("key", "window").distinct().join(listed.select("window", "item_id").distinct(), "window")
+    found = materialize(spans.join(sources.groupBy("key").agg(F.collect_set("item_id").alias("item_ids")), "key"))
+    sized = docs.select("key", per_text(lambda texts: pa.array(_words(texts).sizes), "long").alias("n_words"))
+    filled = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
+    return sized.join(found, "key", "left").withColumns(filled)
 
 
 def benchmark_overlap(
@@ -174,24 +247,24 @@ def benchmark_overlap(
     ``[start, stop)`` of hit words, counted from 0; their total ``n_hit``; ``item_ids``, as sorted
     distinct strings; ``contaminated``; and ``text_hash``, which tells apart texts that share an id.
 
-    The corpus is read twice for every ``block_bytes`` of benchmark text, and indexing a block takes
-    about 150 times that much memory.
+    A benchmark of up to ``block_bytes`` of text is indexed in about 150 times that much memory, and the
+    corpus is read twice. A larger one is joined, and the corpus is read three times whatever its size.
 
     A null text has no words. An item without id hits words but is not listed. Repeated items count
     once; repeated documents and those without id each get their row. Other columns are ignored. No
     documents give no rows, and no items no hits.
     """
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
-
-    def searched(block: pa.Table) -> DataFrame:
-        index = _WindowIndex(block, docs.select("text"), rule)
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.octet_length("text") > 0)
+    if (items.select(F.sum(F.octet_length("text"))).first()[0] or 0) > block_bytes:
+        found = _joined(keyed, items, rule)
+    else:
+        index = _WindowIndex(items.toArrow(), docs.select("text"), rule)
         made = per_text(index.search, f"n_words long, spans {SPANS}, item_ids array<string>")
-        return docs.select(row, made.alias("made")).select("row", "made.*")
-
-    found = reduce(_combined, map(searched, _blocks(benchmark, block_bytes)))
+        found = keyed.select("key", made.alias("made")).select("key", "made.*")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
-    counted = found.select("row.*", "n_words", n_hit.alias("n_hit"), "spans", item_ids)
+    counted = found.select("key.*", "n_words", n_hit.alias("n_hit"), "spans", item_ids)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.percent * F.col("n_words"))
     return counted.withColumn("contaminated", contaminated)
 
