@@ -8,11 +8,20 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import column, quoted, sql_text
-from wattlake.session import materialize
+from wattlake.session import materialize, tasks_to_hold
 
 MAX_LISTED_VALUES = 2000
 
 
+def by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are cheap to count into tasks of bounded size, to be grouped by a nearly unique key.
+
+    Grouping before the shuffle would save next to nothing, and would hold every key of a scanned
+    split in memory. The repeats of a key stream through one task and take no room there.
+    """
+    return rows.repartition(tasks_to_hold(rows.sparkSession, rows.count()), *key)
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick, order: str | Column) -> DataFrame:
     picked = [pick(F.col(quoted(name)), column(order)).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*picked).select(*map(quoted, rows.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.text import quoted
+from wattlake.operators.keys import by_key
 from wattlake.session import small_frame
 
 
@@ -58,7 +59,9 @@ def key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     hashed = rows.select(*key, F.xxhash64(F.lit(0), *values, *map(F.isnull, values)).alias("content"))
     differ = (F.min("content") != F.max("content")).alias("differ")
     whole = F.expr(" and ".join(f"{quoted(name)} is not null" for name in key))
-    return hashed.groupBy(*key).agg(F.count("*").alias("n_rows"), differ).agg(
+    # Null keys may be very frequent and are only counted, so they stay apart by the split that held them.
+    split, group = hashed.withColumn("_split", F.when(~whole, F.spark_partition_id())), [*key, "_split"]
+    return by_key(split, group).groupBy(*group).agg(F.count("*").alias("n_rows"), differ).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum(F.when(~whole, F.col("n_rows"))), F.lit(0)).alias("null_key_rows"),
         F.count_if(whole).alias("distinct_keys"),

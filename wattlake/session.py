@@ -1,5 +1,6 @@
 """Sessions, shared scratch space and the few helpers that steer execution."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -13,6 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 8
+# The rows that a task holds to group or sort them: at least, usually and at most.
+MIN_ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 2_500_000
+# Up to this many partitions Spark streams a shuffle to its files. For more, each task buffers its output.
+STREAMED_SHUFFLE_WIDTH = 200
 
 # Settings that suit any deployment. No result depends on them.
 SETTINGS = {
@@ -73,6 +80,16 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_to_hold(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to group or sort that many rows in bounded memory.
+
+    Spark sizes tasks by compressed bytes, and series take some thirty times as much in memory.
+    """
+    for_all_cores = min(task_count(spark), n_rows // MIN_ROWS_PER_TASK)
+    usual = min(math.ceil(n_rows / ROWS_PER_TASK), STREAMED_SHUFFLE_WIDTH)
+    return max(1, for_all_cores, usual, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder that ``spark.checkpoint.dir`` names.
 

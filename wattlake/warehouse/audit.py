@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.analytics.coverage import stored_coverage
 from wattlake.datasets import gas, power, registers, weather
-from wattlake.operators.keys import violating_keys
+from wattlake.operators.keys import by_key, violating_keys
 from wattlake.operators.profiles import key_summary, time_extents
 from wattlake.operators.reshape import stack
 from wattlake.plans.ledgers import LEDGERS
@@ -110,7 +110,8 @@ def find_columns(catalog: Catalog, pattern: str) -> DataFrame:
 
 def key_violations(landing: Landing, table: str) -> DataFrame:
     """The keys of a landed time series table that are null or repeated, for inspection."""
-    return violating_keys(landing.table(table), DECLARED_KEYS[table])
+    key = DECLARED_KEYS[table]
+    return violating_keys(by_key(landing.table(table), key), key)
 
 
 def dataset_statistics_refresh(spark: SparkSession, landing_dir: str, today: date = date(2024, 5, 1)) -> DataFrame:
