@@ -7,6 +7,7 @@ import pytest
 from tests.awkward_landing import gas_row
 from tests.support import at, rows_of, write_landing
 from wattlake import session
+from wattlake.analytics.gas import gas_revision_profile
 from wattlake.functions.times import HOUR
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.audit import key_violation_report, key_violations
@@ -51,3 +52,9 @@ def test_keys_are_checked_in_tasks_of_bounded_size(spark, flows, plan_of):
     assert not any("Aggregate" in steps_before_shuffle(plan_of(rows), 8) for rows in (report, listed))
     assert {("gas_flows", 4800, 0, 2400, 2400, 2400), ("meter_readings", 3, 3, 0, 0, 0)} < set(rows_of(report))
     assert listed.count() == 2400
+
+
+def test_revisions_are_profiled_in_tasks_of_bounded_size(spark, flows, plan_of):
+    profile = gas_revision_profile(spark, flows)
+    assert "Aggregate" not in steps_before_shuffle(plan := plan_of(profile), 8) and "pointlabel" not in plan
+    assert rows_of(profile.drop("operatorkey")) == [("Physical Flow", 24, 24, 2.0, 12.5, 48.0)] * 100

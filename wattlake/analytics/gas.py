@@ -12,6 +12,7 @@ from wattlake.functions.text import empty_as_null, path_part
 from wattlake.functions.times import HOUR, day_of, moment, seconds_between, time_bucket
 from wattlake.functions.units import SECONDS_PER_HOUR, ZERO_CELSIUS_IN_KELVIN
 from wattlake.operators.graph import connected_components
+from wattlake.operators.keys import by_key
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.store import Dataset, Transaction
@@ -121,7 +122,7 @@ def gas_revision_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     A revision's size is the difference between a reading's first and last value. Delays run from
     the start of the reading's period.
     """
-    readings = Landing(spark, landing_dir).table("gas_flows").groupBy(*READING).agg(
+    readings = by_key(Landing(spark, landing_dir).table("gas_flows"), READING).groupBy(*READING).agg(
         F.min("lastupdate").alias("published"),
         F.max("lastupdate").alias("settled"),
         F.abs(F.max_by("flow_value", "lastupdate") - F.min_by("flow_value", "lastupdate")).alias("change"),
