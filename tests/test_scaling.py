@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_landing import gas_row
 from tests.support import at, rows_of, write_landing
 from wattlake import session
 from wattlake.analytics.gas import gas_revision_profile
+from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions
 from wattlake.functions.times import HOUR
+from wattlake.plans.loading import load_into
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.audit import key_violation_report, key_violations
 
@@ -40,6 +43,10 @@ def steps_before_shuffle(plan, n_tasks):
     return re.search(rf"hashpartitioning\(indicator_name.*, {n_tasks}\)((?s:(?!Exchange).)*?)FileScan", plan)[1]
 
 
+def rows_per_file(rows):
+    return [pq.read_metadata(name).num_rows for name in rows.inputFiles()]
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 10**6, 10**8, 10**11])
 def test_the_rows_of_a_task_are_bounded_at_any_size(spark, n_rows):
     assert n_rows / session.tasks_to_hold(spark, n_rows) <= session.MAX_ROWS_PER_TASK
@@ -58,3 +65,11 @@ def test_revisions_are_profiled_in_tasks_of_bounded_size(spark, flows, plan_of):
     profile = gas_revision_profile(spark, flows)
     assert "Aggregate" not in steps_before_shuffle(plan := plan_of(profile), 8) and "pointlabel" not in plan
     assert rows_of(profile.drop("operatorkey")) == [("Physical Flow", 24, 24, 2.0, 12.5, 48.0)] * 100
+
+
+@pytest.mark.parametrize(("job", "table"), [(load_readings, READINGS), (load_revisions, REVISED_READINGS)])
+def test_a_day_of_readings_is_split_by_rows_however_well_it_compresses(spark, flows, job, table):
+    stored = load_into(spark, flows, None, job).read(table)
+    sizes = rows_per_file(stored)
+    assert len(sizes) == 8 and max(sizes) <= 600
+    assert rows_of(stored.groupBy("flow_value").count()) == [(3.0, 2400)]

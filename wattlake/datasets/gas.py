@@ -13,7 +13,7 @@ from wattlake.plans.loading import Load, load_into
 from wattlake.sources.documents import json_member, read_documents
 from wattlake.sources.landing import API_RESPONSES, Landing
 from wattlake.warehouse.merging import merge_changes
-from wattlake.warehouse.store import Dataset, Table, Transaction
+from wattlake.warehouse.store import DEALT, WRITER, Dataset, Table, Transaction, deal_to_writers
 from wattlake.warehouse.wide import append_wide, read_cells
 
 SERIES = ("indicator_name", "operatorkey", "pointkey", "directionkey")
@@ -53,13 +53,19 @@ def _version() -> Column:
     return step_time((F.col("lastupdate") - moment(EPOCH)) * 2, (~F.col("is_new")).cast("int"), timedelta.resolution)
 
 
+def _latest_versions(both: DataFrame) -> DataFrame:
+    """The key is in the order of the stored files, so that one sort serves to pick versions and to write them."""
+    key = ("table_name", "period_start", *READINGS.lookup, READINGS.time, "directionkey", WRITER)
+    return latest_whole(deal_to_writers(READINGS, both, READINGS.lookup), key, _version())
+
+
 def merge_readings(transaction: Transaction, flows: DataFrame) -> None:
     """Merge landed rows into the indicator tables. Columns beyond the known ones are kept."""
     further = [name for name in flows.columns if name not in READING + READING_COLUMNS]
     cleaned = {"table_name": indicator_table(), **{name: empty_as_null(name) for name in OPTIONAL_TEXTS}}
     rows = flows.where(F.col("indicator_name").isin(*INDICATOR_TABLES)).withColumns(cleaned)
     rows = rows.select(*READINGS.key, *READING_COLUMNS, *further)
-    merge_changes(transaction, READINGS, rows, lambda both: latest_whole(both, READINGS.key, _version()))
+    merge_changes(transaction, READINGS, rows, _latest_versions)
 
 
 def load_readings(load: Load) -> None:
@@ -76,7 +82,7 @@ def _with_replaced_version(both: DataFrame) -> DataFrame:
         replaced = F.max(F.when(~F.col("is_new"), F.col(name)))
         return F.when(newest("is_new"), replaced).otherwise(F.max(kept_as)).alias(kept_as)
 
-    return both.groupBy(*READING).agg(
+    return deal_to_writers(REVISED_READINGS, both, SERIES).groupBy(*READING, *DEALT).agg(
         *(newest(name).alias(name) for name in ("flow_value", "flowstatus", "lastupdate", "is_new")),
         previous("previous_update", "lastupdate"),
         previous("previous_value", "flow_value"),

@@ -14,9 +14,10 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -27,9 +28,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wattlake.files import Folder
 from wattlake.functions.text import quoted
 from wattlake.functions.times import day_of, moment
-from wattlake.operators.keys import collect_few, unseen
+from wattlake.operators.keys import collect_few, join_null_safe, unseen
 from wattlake.operators.reshape import stack
-from wattlake.session import in_parallel, scratch_folder
+from wattlake.session import in_parallel, scratch_folder, small_frame, tasks_to_hold
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,9 @@ MAX_PARTS = 1_000_000
 VERSIONS = "_versions"
 LOAD_FOLDER = "load_id="
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The columns that rows have once they are dealt to the tasks that write them.
+WRITER = "_writer_task"
+DEALT = ("period_start", WRITER)
 
 
 @dataclass(frozen=True)
@@ -333,13 +337,37 @@ class Transaction:
         log.info("Stored version %d of %s.", result.version, result.path)
 
 
+def deal_to_writers(table: Table, rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Shuffle a time table's rows into tasks of bounded size, which write them without a further shuffle.
+
+    The periods are lined up by their numbers of rows and cut into equal stretches, so small ones
+    share a task and large ones are split, however well they compress. Rows of a period that are
+    equal in ``by`` stay together, and can be grouped in place if ``WRITER`` is among the keys.
+    Counting takes one pass over the rows, or over a cheaper frame ``like`` them.
+    """
+    place = {"_dealt_member": table.member(), "_dealt_day": F.unix_date(table.period())}
+    counted = (rows if like is None else like).withColumns(place).groupBy(*place).count()
+    sizes = sorted(collect_few(counted, MAX_PARTS, "periods"), key=str)
+    *starts, total = accumulate((size for *_, size in sizes), initial=0)
+    lined_up = [(*size, start) for size, start in zip(sizes, starts)]
+    schema = "_dealt_member string, _dealt_day int, _dealt_size bigint, _dealt_start bigint"
+    periods = small_frame(rows.sparkSession, lined_up, schema)
+    n_tasks = tasks_to_hold(rows.sparkSession, total)
+    position = F.col("_dealt_start") + F.pmod(F.xxhash64(*map(quoted, by)), F.col("_dealt_size"))
+    writer = (position * n_tasks / max(total, 1)).cast("int")
+    placed = join_null_safe(rows.withColumns(place), F.broadcast(periods), list(place), "left")
+    dealt = placed.withColumns({"period_start": table.period(), WRITER: writer}).drop(*periods.columns)
+    return dealt.repartitionById(n_tasks, F.col(WRITER))
+
+
 def _write_prefix(version: int) -> str:
     return f"{LOAD_FOLDER}v{version:08d}"
 
 
 def _write(dataset: Dataset, table: Table, rows: DataFrame) -> Segment:
     """Write rows to a new folder of the dataset, with one Spark job for all members and periods."""
-    schema = rows.schema.toNullable()
+    is_dealt = WRITER in rows.columns
+    schema = (rows.drop(*DEALT) if is_dealt else rows).schema.toNullable()
     top = f"{_write_prefix(dataset.version + 1)}-{uuid.uuid4().hex[:12]}"
     target, partitions = f"{top}/stored_table={table.name}", []
     if table.routed:
@@ -347,8 +375,8 @@ def _write(dataset: Dataset, table: Table, rows: DataFrame) -> Segment:
         rows = rows.withColumnRenamed("table_name", "stored_table")
     if table.time:
         partitions.append("period_start")
-        rows = rows.withColumn("period_start", table.period())
-    if partitions:
+        rows = rows.drop(WRITER) if is_dealt else rows.withColumn("period_start", table.period())
+    if partitions and not is_dealt:
         # Unlike a repartition, a rebalance merges small periods and splits large ones over many tasks.
         rows = rows.hint("rebalance", *partitions)
     if order := [*partitions, *table.lookup, *filter(None, [table.time])]:

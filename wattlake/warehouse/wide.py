@@ -9,10 +9,10 @@ from pyspark.sql.types import StructField
 from wattlake.functions.text import column, computed_once, quoted, sql_text, unused_name
 from wattlake.operators.keys import collect_few
 from wattlake.operators.reshape import stack
-from wattlake.warehouse.store import Dataset, Segment, Table, Transaction
+from wattlake.warehouse.store import WRITER, Dataset, Segment, Table, Transaction
 
 MAX_COLUMNS = 200_000
-RESERVED_NAMES = {"load_id", "stored_table", "period_start", "null_cells"}
+RESERVED_NAMES = {"load_id", "stored_table", "period_start", "null_cells", WRITER}
 REPEAT_MARK = "\x1f"
 
 
