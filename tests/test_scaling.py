@@ -13,6 +13,7 @@ from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, loa
 from wattlake.functions.times import HOUR
 from wattlake.plans.loading import load_into
 from wattlake.sources.landing import Landing
+from wattlake.streaming.gas import stream_gas_append
 from wattlake.warehouse.audit import key_violation_report, key_violations
 
 
@@ -73,3 +74,10 @@ def test_a_day_of_readings_is_split_by_rows_however_well_it_compresses(spark, fl
     sizes = rows_per_file(stored)
     assert len(sizes) == 8 and max(sizes) <= 600
     assert rows_of(stored.groupBy("flow_value").count()) == [(3.0, 2400)]
+
+
+def test_a_streamed_backlog_is_split_by_rows_however_well_it_compresses(spark, flows):
+    days = stream_gas_append(spark, flows)
+    sizes = rows_per_file(days)
+    assert len(sizes) == 8 and max(sizes) <= 2 * 600
+    assert rows_of(days.select("n_rows", "total_value")) == [(4800, 9600.0)]

@@ -9,16 +9,20 @@ from wattlake.functions.times import day_of
 from wattlake.session import scratch_folder
 from wattlake.sources.landing import Landing
 from wattlake.streaming.sink import into_dataset, work_off
-from wattlake.warehouse.store import Dataset, Table, Transaction
+from wattlake.warehouse.store import Dataset, Table, Transaction, deal_to_writers
 
 ARRIVALS = Table("arrivals", time="periodfrom", lookup=("operatorkey", "pointkey"), routed=True)
 GAUGE = Table("gauge", key=SERIES, routed=True)
 
 
+def _append_batch(transaction: Transaction, batch: DataFrame) -> None:
+    transaction.append(ARRIVALS, deal_to_writers(ARRIVALS, batch, ARRIVALS.lookup))
+
+
 def append_arrivals(flows: DataFrame, path: str) -> DataStreamWriter:
     """Append every arriving row to its indicator's table, revisions and repeats included."""
     rows = flows.where(F.col("indicator_name").isin(*INDICATOR_TABLES)).withColumn("table_name", indicator_table())
-    return into_dataset(rows, path, ARRIVALS.name, lambda transaction, batch: transaction.append(ARRIVALS, batch))
+    return into_dataset(rows, path, ARRIVALS.name, _append_batch)
 
 
 def _set_gauge(transaction: Transaction, changed: DataFrame) -> None:
