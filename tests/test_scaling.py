@@ -1,12 +1,13 @@
 """What a task holds, and what a job shuffles and writes, as the tables grow."""
 
+import gzip
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_landing import gas_row
-from tests.support import at, rows_of, write_landing
+from tests.support import assert_same_rows, at, rows_of, write_landing
 from wattlake import session
 from wattlake.analytics.gas import gas_revision_profile
 from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions
@@ -15,6 +16,7 @@ from wattlake.plans.loading import load_into
 from wattlake.sources.landing import Landing
 from wattlake.streaming.gas import stream_gas_append
 from wattlake.warehouse.audit import key_violation_report, key_violations
+from wattlake.warehouse.transfer import TRANSFER_OPTIONS, through_csv
 
 
 @pytest.fixture
@@ -81,3 +83,13 @@ def test_a_streamed_backlog_is_split_by_rows_however_well_it_compresses(spark, f
     sizes = rows_per_file(days)
     assert len(sizes) == 8 and max(sizes) <= 2 * 600
     assert rows_of(days.select("n_rows", "total_value")) == [(4800, 9600.0)]
+
+
+def test_transfer_files_are_short_compressed_and_have_a_header(spark, flows, tmp_path, monkeypatch):
+    monkeypatch.setitem(TRANSFER_OPTIONS, "maxRecordsPerFile", 1000)
+    rows = Landing(spark, flows).table("gas_flows")
+    assert_same_rows(rows_of(through_csv(rows, str(tmp_path / "transfer"))), rows_of(rows))
+    files = [path.read_bytes() for path in (tmp_path / "transfer").glob("part-*")]
+    texts = [gzip.decompress(content).decode() for content in files]
+    assert [text.partition("\n")[0] for text in texts] == [",".join(rows.columns)] * 5
+    assert sum(map(len, files)) < sum(map(len, texts)) / 4

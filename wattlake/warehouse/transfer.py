@@ -11,7 +11,7 @@ from wattlake.plans.ledgers import DOWNLOADS
 from wattlake.session import in_parallel, scratch_folder
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog, Entry
-from wattlake.warehouse.store import ROWS_PER_FILE, Dataset, Table, Transaction
+from wattlake.warehouse.store import ROWS_PER_FILE, Dataset, Table, Transaction, deal_to_writers
 
 CSV_OPTIONS = {
     "header": True,
@@ -20,11 +20,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "mode": "FAILFAST",
 }
-# In transfer files these characters are percent-encoded. Every record then is one line, so that the
-# files can be split between tasks, and no text can be mistaken for the mark of a null.
+# In transfer files these characters are percent-encoded. Every record then is one line,
+# and no text can be mistaken for the mark of a null.
 ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D", "\x00": "%00", "\N{BYTE ORDER MARK}": "%EF%BB%BF"}
 DECODED = {code: character for character, code in reversed(ENCODED.items())}
 NULL_MARK = "%N"
+# As text, series take over twenty times their stored size. A gzip file is read by one task, so each is kept short.
+TRANSFER_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
 
@@ -40,10 +42,10 @@ def _as_cell(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def export_csv(rows: DataFrame, path: str, null_mark: str = "") -> None:
+def export_csv(rows: DataFrame, path: str, null_mark: str = "", **options: str | int) -> None:
     """Write rows to a new folder of CSV files with a header; read by name, the files keep their order."""
     writer = rows.select(*map(_as_cell, rows.schema)).write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, nullValue=null_mark, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+    writer.options(**options).csv(path, nullValue=null_mark, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
 
 
 def import_csv(spark: SparkSession, path: str, schema: StructType, null_mark: str = "") -> DataFrame:
@@ -70,17 +72,17 @@ def _decoded(field: StructField) -> Column:
 
 
 def through_csv(rows: DataFrame, path: str) -> DataFrame:
-    """The same rows, after a trip through CSV files at ``path`` that changes no value."""
+    """The same rows, after a trip through compressed CSV files at ``path`` that changes no value."""
     encoded = rows.select(*map(_encoded, rows.schema))
-    export_csv(encoded, path, NULL_MARK)
+    export_csv(encoded, path, NULL_MARK, **TRANSFER_OPTIONS)
     return import_csv(rows.sparkSession, path, encoded.schema, NULL_MARK).select(*map(_decoded, rows.schema))
 
 
 def copy_dataset(source: Catalog, name: str, target: Catalog, target_path: str) -> Dataset:
     """Copy every table of a dataset to ``target_path`` and publish it in the target catalog.
 
-    Time tables travel as CSV, a form that any other database can load too, and are partitioned on
-    the same column again. The copy appears whole or not at all.
+    Time tables travel as gzipped CSV, a form that any other database can load too, and are partitioned
+    on the same column again. The copy appears whole or not at all.
     """
     spark = source.spark
 
@@ -89,7 +91,10 @@ def copy_dataset(source: Catalog, name: str, target: Catalog, target_path: str)
         if entry.table == DOWNLOADS:
             # The copy counts its versions anew.
             rows = rows.withColumn("version", F.lit(0))
-        return through_csv(rows, scratch_folder(spark, "transfer")) if entry.table.time else rows
+        if not entry.table.time:
+            return rows
+        plain = [field.name for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
+        return deal_to_writers(entry.table, through_csv(rows, scratch_folder(spark, "transfer")), plain, like=rows)
 
     entries = source.tables(name)
     with Transaction(Dataset.open(spark, target_path)) as transaction:
