@@ -6,16 +6,19 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_landing import gas_row
+from tests.awkward_landing import gas_row, power_row
 from tests.support import assert_same_rows, at, rows_of, write_landing
 from wattlake import session
 from wattlake.analytics.gas import gas_revision_profile
-from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions
+from wattlake.datasets import power
+from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions, merge_readings
 from wattlake.functions.times import HOUR
-from wattlake.plans.loading import load_into
+from wattlake.plans.loading import load_into, run
+from wattlake.plans.update import POWER_SERIES
 from wattlake.sources.landing import Landing
 from wattlake.streaming.gas import stream_gas_append
 from wattlake.warehouse.audit import key_violation_report, key_violations
+from wattlake.warehouse.store import Dataset, Transaction
 from wattlake.warehouse.transfer import TRANSFER_OPTIONS, through_csv
 
 
@@ -93,3 +96,33 @@ def test_transfer_files_are_short_compressed_and_have_a_header(spark, flows, tmp
     texts = [gzip.decompress(content).decode() for content in files]
     assert [text.partition("\n")[0] for text in texts] == [",".join(rows.columns)] * 5
     assert sum(map(len, files)) < sum(map(len, texts)) / 4
+
+
+def test_a_wider_range_adds_its_rows_and_rewrites_nothing(spark, flows):
+    labels = [
+        ("generation", "('Solar', 'Actual Aggregated')"),
+        ("generation", "('Solar', 'Actual Consumption')"),
+        ("load", "Actual Load"),
+        ("crossborder_flows", "FR"),
+        ("per_plant", "('North', 'Solar')"),
+    ]
+    cells = [
+        power_row(dataset, "DE", label, f"2024-01-01 {hour}:00", value * len(label), stamp)
+        for dataset, label in labels
+        for hour in (10, 11, 12)
+        for value, stamp in ((1.0, "2024-01-02"), (3.0, "2024-01-03"))
+    ]
+    landing, jobs = Landing(spark, write_landing(flows, power_series=cells)), (load_readings, *POWER_SERIES)
+    narrow = run(landing, Dataset.scratch(spark), *jobs, times=(at("2024-01-01 11:00"), at("2024-01-01 12:00")))
+    wide, at_once = (run(landing, stored, *jobs) for stored in (narrow, Dataset.scratch(spark)))
+    for table in (READINGS, power.NET_GENERATION, power.AREA_SERIES, power.BORDER_FLOWS, power.PLANT_GENERATION):
+        assert set(narrow.parts(table)) < set(wide.parts(table))
+        assert_same_rows(rows_of(wide.read(table)), rows_of(at_once.read(table)))
+
+
+def test_a_wider_range_is_merged_with_readings_that_were_stored_by_hand(spark, flows):
+    landing, morning = Landing(spark, flows), (at("2024-01-01"), at("2024-01-01 12:00"))
+    with Transaction(run(landing, Dataset.scratch(spark), load_readings, times=morning)) as transaction:
+        merge_readings(transaction, landing.table("gas_flows").where("hour(periodfrom) = 20 and flow_value = 1"))
+    stored = run(landing, transaction.result, load_readings).read(READINGS)
+    assert rows_of(stored.groupBy("flow_value").count()) == [(3.0, 2400)]

@@ -59,18 +59,26 @@ def _latest_versions(both: DataFrame) -> DataFrame:
     return latest_whole(deal_to_writers(READINGS, both, READINGS.lookup), key, _version())
 
 
-def merge_readings(transaction: Transaction, flows: DataFrame) -> None:
-    """Merge landed rows into the indicator tables. Columns beyond the known ones are kept."""
+def _as_readings(flows: DataFrame) -> DataFrame:
     further = [name for name in flows.columns if name not in READING + READING_COLUMNS]
     cleaned = {"table_name": indicator_table(), **{name: empty_as_null(name) for name in OPTIONAL_TEXTS}}
     rows = flows.where(F.col("indicator_name").isin(*INDICATOR_TABLES)).withColumns(cleaned)
-    rows = rows.select(*READINGS.key, *READING_COLUMNS, *further)
-    merge_changes(transaction, READINGS, rows, _latest_versions)
+    return rows.select(*READINGS.key, *READING_COLUMNS, *further)
+
+
+def merge_readings(transaction: Transaction, flows: DataFrame) -> None:
+    """Merge landed rows into the indicator tables. Columns beyond the known ones are kept."""
+    merge_changes(transaction, READINGS, _as_readings(flows), _latest_versions)
 
 
 def load_readings(load: Load) -> None:
     """Store newly landed flows, allocations and firm capacities, however late, in place of older versions."""
-    if arrivals := load.arrivals(READINGS, "gas_flows", "periodfrom", evolving=True):
+    if not (arrivals := load.arrivals(READINGS, "gas_flows", "periodfrom", evolving=True)):
+        return
+    if load.only_extends(READINGS, arrivals):
+        new = _as_readings(arrivals.unseen).withColumn("is_new", F.lit(True))
+        load.append(READINGS, _latest_versions(new).drop("is_new"))
+    else:
         merge_readings(load, arrivals.unseen)
 
 

@@ -5,7 +5,7 @@ starts from its latest version. An update works out again the days for which cel
 however old those are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from wattlake.session import materialize
 from wattlake.sources.delimited import CSV, Field, read_records
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.merging import merge_changes, refresh, withdraw
-from wattlake.warehouse.store import Dataset, Table
+from wattlake.warehouse.store import Dataset, Table, deal_to_writers, dealt_columns
 from wattlake.warehouse.wide import MAX_COLUMNS, append_wide, read_cells
 
 NET_GENERATION = Table("net_generation", "ts", "month", key=("area", "ts", "production_type"), lookup=("area",))
@@ -51,13 +51,23 @@ PLANT_LABEL = r"(?s)^\('(.*)', '(.*)'\)\z"
 
 
 def _latest_cells(cells: DataFrame) -> DataFrame:
-    return latest(cells, CELL, "fetched_at").drop("fetched_at")
+    return latest(cells, (*CELL, *dealt_columns(cells)), "fetched_at").drop("fetched_at")
 
 
 def _arrived_cells(load: Load, table: Table, wanted: Column | str) -> Arrivals | None:
     return load.arrivals(table, "power_series", "ts", wanted)
 
 
+def _update(
+    load: Load, table: Table, arrivals: Arrivals, series: Sequence[str], rows_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store the ``rows_of`` the latest cells. Each row comes from cells of one time that are equal in ``series``."""
+    if load.only_extends(table, arrivals):
+        load.append(table, rows_of(_latest_cells(deal_to_writers(table, arrivals.unseen, series))))
+    else:
+        refresh(load, table, rows_of(_latest_cells(arrivals.whole_days())))
+
+
 def current_cells(landing: Landing, *datasets: str) -> DataFrame:
     """The latest ``cell_value`` of every cell of some datasets, or of all."""
     cells = landing.table("power_series")
@@ -85,13 +95,13 @@ def net_generation(cells: DataFrame, underscore: str = " ") -> DataFrame:
     named = cells.withColumn("name", label_name("column_label", underscore))
     power = F.coalesce("cell_value", F.lit(0.0))
     signed = F.when(F.col("name").endswith("_actual_consumption"), -power).otherwise(power)
-    return named.groupBy("area", "ts", production_type("name")).agg(F.sum(signed).alias("net_mw"))
+    return named.groupBy("area", "ts", production_type("name"), *dealt_columns(cells)).agg(F.sum(signed).alias("net_mw"))
 
 
 def load_net_generation(load: Load) -> None:
     """Update net generation. The table is long, so new production types need no new columns."""
     if arrivals := _arrived_cells(load, NET_GENERATION, "dataset = 'generation'"):
-        refresh(load, NET_GENERATION, net_generation(_latest_cells(arrivals.whole_days())))
+        _update(load, NET_GENERATION, arrivals, ["area"], net_generation)
 
 
 def extend_list(load: Load, table: Table, entries: DataFrame) -> None:
@@ -110,8 +120,13 @@ def load_area_series(load: Load) -> None:
     def by_table(cells: DataFrame) -> DataFrame:
         return cells.where(F.col("dataset").isin(*AREA_DATASETS)).withColumnRenamed("dataset", "table_name")
 
-    cells = by_table(_latest_cells(arrivals.whole_days())).fillna({"cell_value": 0.0})
-    if load.stored.parts(AREA_SERIES):
+    if only_extends := load.only_extends(AREA_SERIES, arrivals):
+        dealt = deal_to_writers(AREA_SERIES, by_table(arrivals.unseen), ["area"])
+        versions = dealt.withColumnRenamed("table_name", "dataset")
+    else:
+        versions = arrivals.whole_days()
+    cells = by_table(_latest_cells(versions)).fillna({"cell_value": 0.0})
+    if load.stored.parts(AREA_SERIES) and not only_extends:
         changed = materialize(by_table(arrivals.unseen).select(*AREA_SERIES.key).distinct())
         touched = load.stored.touched_by(AREA_SERIES, changed)
         withdraw(load, AREA_SERIES, changed, among=touched)
@@ -119,8 +134,9 @@ def load_area_series(load: Load) -> None:
         cells = cells.unionByName(stored.join(cells, [*AREA_SERIES.key, "column_label"], "left_anti"))
         cells = cells.join(changed, changed.columns, "left_semi")
     # A time of an area has one cell per column of its table at most.
-    times = cells.groupBy(*AREA_SERIES.key).agg(F.collect_list(F.struct("column_label", "cell_value")).alias("series"))
-    rows = times.selectExpr(*AREA_SERIES.key, "series.column_label as labels", "series.cell_value as cells")
+    key = (*AREA_SERIES.key, *dealt_columns(cells))
+    times = cells.groupBy(*key).agg(F.collect_list(F.struct("column_label", "cell_value")).alias("series"))
+    rows = times.selectExpr(*key, "series.column_label as labels", "series.cell_value as cells")
     append_wide(load, AREA_SERIES, rows, column_name=series_name)
 
 
@@ -130,18 +146,23 @@ def load_border_flows(load: Load) -> None:
         return
     names = {"area": "from_area", "column_label": "to_area", "cell_value": "flow_mw"}
     pairs = arrivals.unseen.withColumnsRenamed(names).select("from_area", "to_area").distinct()
-    cells = arrivals.whole_days()
+    only_extends = load.only_extends(BORDER_FLOWS, arrivals)
+    cells = arrivals.unseen if only_extends else arrivals.whole_days()
     if parts := load.stored.parts(BORDER_FLOWS):
         # Every period has all pairs, so a new pair needs rows at all earlier times too.
         known = load.stored.only(lambda part: part.period == parts[-1].period).read(BORDER_FLOWS).select(*pairs.columns)
-        cells = cells if pairs.subtract(known).isEmpty() else arrivals.covered
+        if not load.shared(pairs).subtract(known).isEmpty():
+            cells, only_extends = arrivals.covered, False
         pairs = pairs.union(known).distinct()
     grid = on_common_axis(pairs, cells.select("ts").distinct())
     # Grid rows have no fetch time, so they yield to any landed version of their cell.
     versions = cells.withColumnsRenamed(names).unionByName(grid, allowMissingColumns=True)
     pair = F.lower(F.concat_ws("-", "from_area", "to_area")).alias("pair")
     flows = latest(versions, BORDER_FLOWS.key, "fetched_at").select(*BORDER_FLOWS.key, pair, "flow_mw")
-    refresh(load, BORDER_FLOWS, flows)
+    if only_extends:
+        load.append(BORDER_FLOWS, flows)
+    else:
+        refresh(load, BORDER_FLOWS, flows)
 
 
 def border_flows_wide(dataset: Dataset, areas: Sequence[str]) -> DataFrame:
@@ -165,6 +186,11 @@ def plant_of_cell() -> list[Column]:
     ]
 
 
+def _plant_generation(cells: DataFrame) -> DataFrame:
+    value = F.coalesce("cell_value", F.lit(0.0)).alias("value")
+    return cells.where(is_plant()).select(*plant_of_cell(), "ts", value, *dealt_columns(cells))
+
+
 def load_plant_generation(load: Load) -> None:
     """Update generation per plant, report headers that name no plant, and list the plants."""
     if not (arrivals := _arrived_cells(load, PLANT_GENERATION, "dataset = 'per_plant'")):
@@ -172,10 +198,7 @@ def load_plant_generation(load: Load) -> None:
     headers = load.shared(arrivals.unseen.select("area", "column_label").distinct())
     load.report("per_plant", headers.where(~is_plant()).withColumnRenamed("column_label", "source"), "not a plant")
     extend_list(load, PLANT_NAMES, headers.where(is_plant()).select(*plant_of_cell()))
-
-    cells = _latest_cells(arrivals.whole_days()).where(is_plant())
-    generation = cells.select(*plant_of_cell(), "ts", F.coalesce("cell_value", F.lit(0.0)).alias("value"))
-    refresh(load, PLANT_GENERATION, generation)
+    _update(load, PLANT_GENERATION, arrivals, ["area", "column_label"], _plant_generation)
 
 
 def load_other_cells(load: Load) -> None:

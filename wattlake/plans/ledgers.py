@@ -56,12 +56,16 @@ def counting_downloads(dataset: Dataset) -> DataFrame:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The landed rows that a table has not seen, and all that lie in the time ranges that it has ever loaded."""
+    """The landed rows that a table has not seen, and all that lie in the time ranges that it has ever loaded.
+
+    ``loaded_alike`` holds the time ranges taken so far if they are the same for every landed file.
+    """
 
     unseen: DataFrame
     covered: DataFrame
     time: str | None
     is_first_load: bool
+    loaded_alike: tuple[TimeRange, ...] = ()
 
     def whole_days(self) -> DataFrame:
         """All covered rows of the days that have an unseen one."""

@@ -183,7 +183,18 @@ class Load(Transaction):
             for before, paths in (due or {(): []}).items()
         )
         covered = self.landing.table(landed).where(within(time, united(chain([span], *set(taken.values())))))
-        return Arrivals(new.where(wanted), covered.where(wanted), time, is_first_load=not taken)
+        alike = next((before for before, paths in due.items() if len(paths) == len(self._file_stamps(landed))), ())
+        return Arrivals(new.where(wanted), covered.where(wanted), time, is_first_load=not taken, loaded_alike=alike)
+
+    def only_extends(self, table: Table, arrivals: Arrivals) -> bool:
+        """Whether the unseen rows are all that has landed for their times, and the table has none of those times.
+
+        That is so when a run widens the loaded range. Its rows can then be appended without any comparison.
+        """
+        return bool(arrivals.loaded_alike) and all(
+            any(begin <= first and latest < end for begin, end in arrivals.loaded_alike)
+            for first, latest in self.stored.time_ranges(table).values()
+        )
 
     def resume(self, table: Table, rows: DataFrame, source: str) -> DataFrame:
         """The rows from each member's latest stored time on whose keys are not stored yet.

@@ -1,18 +1,41 @@
 """Changing stored rows while rewriting only the periods that really change."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.times import moment
 from wattlake.operators.keys import join_null_safe, unseen
 from wattlake.operators.reshape import stack
 from wattlake.warehouse.store import Dataset, Part, Table, Transaction
 
 
-def _lies_in(table: Table, parts: Iterable[Part]) -> Column:
+def _lies_in(table: Table, parts: Collection[Part]) -> Column:
     place = F.concat(table.member(), F.lit("/"), F.coalesce(table.period().cast("string"), F.lit("")))
-    return place.isin(sorted({f"{part.member}/{part.period or ''}" for part in parts}))
+    places = sorted({f"{part.member}/{part.period or ''}" for part in parts})
+    return table.spanned_by(part.period for part in parts) & place.isin(places)
+
+
+def _may_be_stored(dataset: Dataset, table: Table) -> Column:
+    """False for the rows before the first and after the latest stored time, which extend a table."""
+    if not table.time:
+        return F.lit(True)
+    ends, time = [end for span in dataset.time_ranges(table).values() for end in span], F.col(table.time)
+    return time.isNull() | (time.between(moment(min(ends)), moment(max(ends))) if ends else False)
+
+
+def _with_stored(touched: Dataset, table: Table, new: DataFrame) -> DataFrame:
+    return stack([touched.read(table).withColumn("is_new", F.lit(False)), new])
+
+
+def _rewrite_changed(
+    transaction: Transaction, table: Table, touched: Dataset, merged: DataFrame, *elsewhere: DataFrame
+) -> None:
+    """Store the periods in which ``merged`` has a new row, together with any rows of other periods."""
+    outdated = set(touched.touched_by(table, merged.where("is_new")).parts(table))
+    unchanged = _lies_in(table, set(touched.parts(table)) - outdated)
+    transaction.rewrite(table, outdated, stack([merged.where(~unchanged), *elsewhere]).drop("is_new"))
 
 
 def merge_changes(
@@ -21,21 +44,24 @@ def merge_changes(
     """Combine rows with the stored ones of their periods, which are read once.
 
     ``combine`` gets both, told apart by ``is_new``. It returns all rows that the periods should
-    hold, with ``is_new`` set on those that are not stored like that.
+    hold, with ``is_new`` set on those that are not stored like that. The rows of periods that are
+    not stored yet are combined on their own, and need no cache.
     """
     touched = transaction.stored.touched_by(table, rows)
     new = rows.withColumn("is_new", F.lit(True))
     if not touched.parts(table):
         transaction.append(table, combine(new).drop("is_new"))
         return
-    merged = transaction.shared(combine(stack([touched.read(table).withColumn("is_new", F.lit(False)), new])))
-    outdated = set(touched.touched_by(table, merged.where("is_new")).parts(table))
-    unchanged = _lies_in(table, set(touched.parts(table)) - outdated)
-    transaction.rewrite(table, outdated, merged.where(~unchanged).drop("is_new"))
+    meets = _lies_in(table, touched.parts(table))
+    merged = transaction.shared(combine(_with_stored(touched, table, new.where(meets))))
+    _rewrite_changed(transaction, table, touched, merged, combine(new.where(~meets)))
 
 
 def refresh(transaction: Transaction, table: Table, rows: DataFrame) -> None:
-    """Store rows, one per key, in place of any that differ under the same key."""
+    """Store rows, one per key, in place of any that differ under the same key.
+
+    The key includes the time, so only rows within the stored times are compared.
+    """
     values = F.struct(*(name for name in rows.columns if name not in table.key))
 
     def prefer_new(both: DataFrame) -> DataFrame:
@@ -45,9 +71,14 @@ def refresh(transaction: Transaction, table: Table, rows: DataFrame) -> None:
         return chosen.select("*", "chosen.*").select(*rows.columns, "is_new")
 
     if transaction.stored.parts(table):
-        merge_changes(transaction, table, transaction.shared(rows), prefer_new)
-    else:
+        rows = transaction.shared(rows)
+    touched = transaction.stored.touched_by(table, rows)
+    if not touched.parts(table):
         transaction.append(table, rows)
+        return
+    new, meets = rows.withColumn("is_new", F.lit(True)), _may_be_stored(touched, table)
+    compared = transaction.shared(prefer_new(_with_stored(touched, table, new.where(meets))))
+    _rewrite_changed(transaction, table, touched, stack([compared, new.where(~meets)]))
 
 
 def mirror(transaction: Transaction, table: Table, rows: DataFrame, series: DataFrame) -> None:

@@ -14,7 +14,7 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from itertools import accumulate
@@ -74,6 +74,11 @@ class Table:
         day = day_of(self.time if time is None else time)
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
+    def spanned_by(self, periods: Iterable[str | None]) -> Column:
+        """A cheap test that rules out the rows before the first and after the last of some periods."""
+        known = sorted(filter(None, periods))
+        return self.period().isNull() | (self.period().between(known[0], known[-1]) if known else False)
+
     def period_of(self, time: datetime) -> str:
         month = 1 if self.grain == "year" else time.month
         return date(time.year, month, time.day if self.grain == "day" else 1).isoformat()
@@ -179,7 +184,9 @@ class Dataset:
         """A view of the periods of ``table`` into which ``rows`` fall."""
         if not self.parts(table) or not (table.time or table.routed):
             return self
-        places = rows.select(table.member(), table.period().cast("string")).distinct()
+        near = rows.where(table.spanned_by(part.period for part in self.parts(table)))
+        periods = near.select(table.member().alias("member"), table.period().alias("period")).distinct()
+        places = periods.selectExpr("member", "string(period)")
         touched = set(map(tuple, collect_few(places, MAX_PARTS, "periods")))
         return self.only(lambda part: (part.member, part.period) in touched)
 
@@ -360,6 +367,11 @@ def deal_to_writers(table: Table, rows: DataFrame, by: Sequence[str], like: Data
     return dealt.repartitionById(n_tasks, F.col(WRITER))
 
 
+def dealt_columns(rows: DataFrame) -> tuple[str, ...]:
+    """The columns to keep, and to group by as well, so that rows which are dealt to writers stay in their tasks."""
+    return DEALT if WRITER in rows.columns else ()
+
+
 def _write_prefix(version: int) -> str:
     return f"{LOAD_FOLDER}v{version:08d}"
 
@@ -367,7 +379,7 @@ def _write_prefix(version: int) -> str:
 def _write(dataset: Dataset, table: Table, rows: DataFrame) -> Segment:
     """Write rows to a new folder of the dataset, with one Spark job for all members and periods."""
     is_dealt = WRITER in rows.columns
-    schema = (rows.drop(*DEALT) if is_dealt else rows).schema.toNullable()
+    schema = rows.drop(*dealt_columns(rows)).schema.toNullable()
     top = f"{_write_prefix(dataset.version + 1)}-{uuid.uuid4().hex[:12]}"
     target, partitions = f"{top}/stored_table={table.name}", []
     if table.routed:
