@@ -95,7 +95,8 @@ def net_generation(cells: DataFrame, underscore: str = " ") -> DataFrame:
     named = cells.withColumn("name", label_name("column_label", underscore))
     power = F.coalesce("cell_value", F.lit(0.0))
     signed = F.when(F.col("name").endswith("_actual_consumption"), -power).otherwise(power)
-    return named.groupBy("area", "ts", production_type("name"), *dealt_columns(cells)).agg(F.sum(signed).alias("net_mw"))
+    types = named.groupBy("area", "ts", production_type("name"), *dealt_columns(cells))
+    return types.agg(F.sum(signed).alias("net_mw"))
 
 
 def load_net_generation(load: Load) -> None:
