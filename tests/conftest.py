@@ -29,6 +29,23 @@ def spark(tmp_path_factory):
     assert zone_at_the_end == settings["spark.sql.session.timeZone"]
 
 
+@pytest.fixture
+def wide_shuffles(spark):
+    """Spark merges neither small shuffle partitions nor small files. Gives the number of partitions."""
+    width = 24
+    settings = {
+        "spark.sql.shuffle.partitions": width,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.openCostInBytes": "128m",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield width
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
 def _sample_dir(config):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")

@@ -73,6 +73,26 @@ def test_a_crowd_of_near_copies_and_lookalikes_takes_linear_work(spark, monkeypa
     assert sum(sizes) < 1.1 * len(docs)
 
 
+def test_crowds_take_few_stages_however_wide_shuffles_are(spark, wide_shuffles):
+    chance = random.Random(2)
+    copied, crowd = (made_up_words(chance, 150) for _ in range(2))
+    texts = [" ".join(copied)] * 100 + [edited(chance, crowd, chance.choice([1, 1, 2, 3])) for _ in range(400)]
+    docs, context = list(enumerate(texts)), spark.sparkContext
+    join = ChosenPath(percent=85, leaf_size=8, tile_documents=48)
+    context.setLocalProperty("spark.jobGroup.id", "crowds")
+    try:
+        groups = rows_of(near_duplicate_groups(frame(spark, docs, SCHEMA), join))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(groups, all_pairs(docs, 85))
+
+    tracker = context.statusTracker()
+    planned = {stage for job in tracker.getJobIdsForGroup("crowds") for stage in tracker.getJobInfo(job).stageIds}
+    stages = filter(None, map(tracker.getStageInfo, planned))
+    n_wide = sum(stage.numCompletedTasks >= wide_shuffles for stage in stages)
+    assert 0 < n_wide < 55
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, None), (4, None), (None, "a b"), (None, "a b"), (5, "c")]
     kept = drop_near_duplicates(frame(spark, docs, SCHEMA).select(F.lit("x").alias("kept"), "*"))

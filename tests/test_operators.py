@@ -107,6 +107,44 @@ def test_components_of_a_long_chain_and_a_hub_without_local_contraction(spark, c
     assert dict(rows_of(found)) == dict.fromkeys(chain, 0) | dict.fromkeys([500, *range(200, 260)], 200) | {900: 900}
 
 
+@pytest.fixture
+def star_passes(monkeypatch):
+    """How many links each pass of star steps begins with."""
+    large_star, sizes = graph._large_star, []
+
+    def counted(links):
+        sizes.append(links.count())
+        return large_star(links)
+
+    monkeypatch.setattr(graph, "_large_star", counted)
+    return sizes
+
+
+def test_a_small_graph_needs_no_star_steps_however_wide_shuffles_are(spark, chance, wide_shuffles, star_passes):
+    chain = chance.sample(range(300), 300)
+    found = graph.connected_components(small_frame(spark, zip(chain, chain[1:]), "a int, b int"), "a", "b")
+    assert dict(rows_of(found)) == dict.fromkeys(chain, 0)
+    assert star_passes == []
+
+
+def test_a_large_graph_is_contracted_in_tasks_of_bounded_size(spark, chance, monkeypatch, star_passes):
+    contract = graph._contract
+
+    def bounded(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 110:
+            raise ValueError("A task holds too many links.")
+        return contract(batches)
+
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(graph, "_contract", bounded)
+    chain, spokes = chance.sample(range(300), 300), range(400, 600)
+    edges = [*zip(chain, chain[1:]), *((900, spoke) for spoke in spokes)] * 2
+    found = graph.connected_components(small_frame(spark, edges, "a int, b int"), "a", "b")
+    assert dict(rows_of(found)) == dict.fromkeys(chain, 0) | dict.fromkeys([900, *spokes], 400)
+    assert star_passes
+
+
 def test_networks_of_several_blocks_are_traced_to_the_same_shares(spark):
     hours = at("2024-01-01 00:00"), at("2024-01-01 01:00")
     cells = [("generation", area, kind, hours[0], 900.0) for area, kind in zip("ABC", ("Solar", "Gas", "Wind"))]

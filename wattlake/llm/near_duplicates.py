@@ -141,7 +141,8 @@ def _final_nodes(sketches: DataFrame, join: ChosenPath) -> DataFrame:
         if branching.isEmpty():
             break
         if step == 1:
-            tokens, _ = split_by_keys(tokens, branching.select("doc_id"))
+            needed, _ = split_by_keys(tokens, branching.select("doc_id"))
+            tokens = materialize(needed)
         paths = branching.join(tokens, "doc_id")
     return stack(final)
 
@@ -251,7 +252,9 @@ def _suspects(docs: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFra
     centre = F.max(F.struct("company", "doc_id"))["doc_id"]
     layouts = group_summary(placed, ["neighbourhood"], centre=centre, tiles=_tile_count(join))
     texts, _ = split_by_keys(docs, ends.select("doc_id"))
-    return materialize(placed.join(layouts, "neighbourhood").join(texts.repartition("doc_id").distinct(), "doc_id"))
+    # The texts are shuffled by id in any case, and a hash join spares sorting them.
+    laid_out = ends.distinct().join(layouts, "neighbourhood").hint("shuffle_hash")
+    return materialize(laid_out.join(texts.repartition("doc_id").distinct(), "doc_id"))
 
 
 def _with_shareable(compared: DataFrame) -> DataFrame:
@@ -273,8 +276,10 @@ def _stray_meetings(members: DataFrame, join: ChosenPath) -> DataFrame:
     )
     common = F.least("shareable", "most_shared")
     could_link = 100 * common >= join.percent * (F.col("n_shingles") + F.col("least_size") - common)
-    visits = members.where("root != centre").join(classes, "centre").where(could_link)
-    parties = group_summary(visits, host_class, parties=_tile_count(join), host_tiles=F.first("host_tiles"))
+    visits = members.where("root != centre").join(materialize(classes), "centre").where(could_link)
+    parties = materialize(
+        group_summary(visits, host_class, parties=_tile_count(join), host_tiles=F.first("host_tiles"))
+    )
     visitors = visits.join(parties.drop("host_tiles"), host_class).withColumn("party", _own_tile("parties"))
     visited = hosts.join(parties, host_class).withColumn("tile", _own_tile("host_tiles"))
     return stack([

@@ -2,9 +2,10 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 passes grows with the logarithm of a component's size, however long its chains are. Between
-passes each task also contracts the links that it happens to hold, which saves most of them.
+passes each task also contracts a bounded share of the links, which saves most of them.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.skew import group_summary
-from wattlake.session import materialize, ship_with_tasks
+from wattlake.session import ROWS_PER_TASK, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -43,12 +44,15 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Contract each task's links, and again for as long as what is left of several tasks fits into one."""
-    links = links.where("high != low").distinct()
-    while True:
-        links = materialize(links.mapInArrow(_contract, links.schema.toNullable()))
-        if 2 * links.rdd.getNumPartitions() > len(links.inputFiles()):
-            return links
+    """Contract the links in tasks of bounded size, and again for as long as what is left fits into half as many.
+
+    Tasks are sized by rows. A wide shuffle or small file splits would leave each too few links to contract any.
+    """
+    links, n_tasks = materialize(links.where("high != low").distinct()), math.inf
+    while n_tasks > 1 and 0 < (needed := math.ceil(links.count() / ROWS_PER_TASK)) <= n_tasks / 2:
+        n_tasks = needed
+        links = materialize(links.repartition(n_tasks).mapInArrow(_contract, links.schema))
+    return links
 
 
 def _parents(links: DataFrame, joined_as: str) -> DataFrame:
