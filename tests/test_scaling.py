@@ -2,16 +2,18 @@
 
 import gzip
 import re
+import struct
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_landing import gas_row, power_row
+from tests.awkward_landing import area_shapes, gas_row, grib_hour, grib_message, power_row
 from tests.support import assert_same_rows, at, rows_of, write_landing
 from wattlake import session
 from wattlake.analytics.gas import gas_revision_profile
 from wattlake.datasets import power
 from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions, merge_readings
+from wattlake.datasets.weather_files import GRID_VALUES, VARIABLE_MEANS, grib_region_weather, load_region_weather
 from wattlake.functions.times import HOUR
 from wattlake.plans.loading import load_into, run
 from wattlake.plans.update import POWER_SERIES
@@ -35,6 +37,27 @@ def flows(tmp_path, monkeypatch):
     return write_landing(tmp_path / "landing", gas_flows=rows)
 
 
+@pytest.fixture
+def bundles(tmp_path, monkeypatch):
+    """A day of 864 values in made-up GRIB messages, for tasks that hold 216 rows."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 216)
+    files = [("grib_bundle", f"{step}.grib", grib_hour(step, 0)) for step in range(6, 30)]
+    return write_landing(tmp_path / "landing", grib_files=files, area_shapes=area_shapes())
+
+
+@pytest.fixture
+def appended(monkeypatch):
+    """The rows that were last handed to a transaction for each table."""
+    frames, append = {}, Transaction.append
+
+    def noted(transaction, table, rows):
+        frames[table] = rows
+        append(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "append", noted)
+    return frames
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows):
@@ -88,6 +111,37 @@ def test_a_streamed_backlog_is_split_by_rows_however_well_it_compresses(spark, f
     assert rows_of(days.select("n_rows", "total_value")) == [(4800, 9600.0)]
 
 
+def test_a_day_of_grib_values_is_split_by_rows_however_well_it_compresses(spark, bundles):
+    sizes = rows_per_file(load_into(spark, bundles, None, load_region_weather).read(GRID_VALUES))
+    assert len(sizes) == 4 and sum(sizes) == 864 and max(sizes) <= 2 * 216
+
+
+def test_grib_values_are_grouped_in_tasks_of_bounded_size(spark, bundles, appended, plan_of):
+    load_into(spark, bundles, None, load_region_weather)
+    plan = plan_of(appended[VARIABLE_MEANS].select("*"))
+    assert not re.search(r"Exchange hashpartitioning.*\n.*Aggregate.*partial_", plan)
+    assert re.findall(r"Exchange hashpartitioning\(valid_time.*?, (\d+)\)", plan) == ["8"] * 3
+
+
+def test_region_means_pass_over_repeated_missing_and_empty_grib_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    # The messages are made up, and so is the damage: a grid without points on a day of its own, and a cut-off file.
+    pointless = grib_message(167, step=99).replace(struct.pack(">BHH", 0, 3, 2), struct.pack(">BHH", 0, 0, 2), 1)
+    files = [
+        ("grib_bundle", "twice", 2 * grib_hour(7, 0)),
+        ("grib_bundle", "without the first place", grib_message(167, bytes([0b01111100, 0]), west=9000, unit=0)),
+        ("grib_series", "twice", 2 * grib_message(167, west=9000, unit=0)),
+        ("grib_series", "no points", pointless),
+        ("grib_series", "cut off", grib_message(167)[:-9]),
+        ("grib_series", "empty", b""),
+    ]
+    means = grib_region_weather(spark, write_landing(tmp_path, grib_files=files, area_shapes=area_shapes()[2:3]))
+    counts = rows_of(means.groupBy("feed", "nuts_id", "n_places").count())
+    assert_same_rows(counts, [("grib_bundle", "DE", 3, 8), ("grib_series", "DE", 4, 1)])
+    temperatures = rows_of(means.where("variable = 't2m'").select("feed", "mean_value"))
+    assert_same_rows(temperatures, [("grib_bundle", (-118.625 + 5 / 3) / 10), ("grib_series", (-118.625 + 2) / 10)])
+
+
 def test_transfer_files_are_short_compressed_and_have_a_header(spark, flows, tmp_path, monkeypatch):
     monkeypatch.setitem(TRANSFER_OPTIONS, "maxRecordsPerFile", 1000)
     rows = Landing(spark, flows).table("gas_flows")

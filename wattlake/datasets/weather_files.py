grib_region_weather: hold grid values in tasks of bounded size

Symptom: Tasks were sized by compressed bytes, so with more GRIB files their hash tables and sorts outgrow memory and spill.
Evidence: On the large input one task held 201 MB to cut 4.05 M scanned values to 3.83 M before a shuffle; writing the values took 151 MB and the region means 126 MB.
Fix: Size tasks by the number of values and shuffle before grouping: whole messages to the writers, cells once by time and place, located values by time and variable. The cached hours no longer hold the main variables twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1912 -> 1442 s, shuffle 7.47 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 5.05 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 839 -> 170 MB; at 6 GB of input CPU 9636 -> 5039 s, shuffle 46.70 -> 21.34 GB, spill 20.37 -> 6.37 GB, read 41.18 -> 29.69 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1577 -> 671 MB; with hot keys, at 1 GB of input CPU 1766 -> 1412 s, shuffle 7.47 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 5.10 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 839 -> 170 MB.

@@ -26,9 +26,10 @@ from wattlake.operators.keys import latest
 from wattlake.operators.reshape import stack
 from wattlake.plans.ledgers import ALWAYS, TimeRange, within
 from wattlake.plans.loading import Load, load_into
+from wattlake.session import tasks_to_hold
 from wattlake.sources import grib
 from wattlake.sources.landing import GRIB_FILES
-from wattlake.warehouse.store import Table
+from wattlake.warehouse.store import DEALT, Table, deal_to_writers
 
 BUNDLE, SERIES = FEEDS = ("grib_bundle", "grib_series")
 CELL = ("feed", *TIME_AND_PLACE, "variable")
@@ -38,11 +39,15 @@ GRID_VALUES = Table("grid_values", time="valid_time", lookup=("feed", "variable"
 VARIABLE_MEANS = Table("variable_means", time="valid_time", key=MEAN, lookup=("nuts_id",))
 
 
-def load_grid_values(load: Load) -> None:
-    """Decode new and refetched GRIB files into a row per time, place and variable."""
+def load_grid_values(load: Load) -> int:
+    """Decode new and refetched GRIB files into a row per time, place and variable. Returns the number of rows."""
     files = load.changed_files(FEEDS, GRID_VALUES, log=GRIB_FILES)
-    values = rounded(grib.grid_values(load.accept(F.col("feed"), grib.read_fields(files))))
-    load.append(GRID_VALUES, values.select(*CELL, "value", F.col("source").alias("file_path"), "serial"))
+    fields, n_points = load.accept(F.col("feed"), grib.read_fields(files)), F.size("packed")
+    # Messages go to their writers whole, and become rows only there.
+    dealt = deal_to_writers(GRID_VALUES, fields, ["source", "line_no"], weight=F.greatest(n_points, F.lit(1)))
+    values = rounded(grib.grid_values(dealt))
+    load.append(GRID_VALUES, values.select(*CELL, "value", F.col("source").alias("file_path"), "serial", *DEALT))
+    return fields.select(F.sum(n_points)).first()[0] or 0
 
 
 def current_values(stored: DataFrame) -> DataFrame:
@@ -51,15 +56,32 @@ def current_values(stored: DataFrame) -> DataFrame:
 
 
 def _complete_hours(values: DataFrame) -> DataFrame:
-    """The bundles' times and places that have all main variables, with those as columns and ``all_values``."""
+    """The bundles' times and places that have all main variables, with those as columns and ``other_values``."""
     variable = F.col("variable")
     hours = values.where(F.col("feed") == BUNDLE).groupBy(*TIME_AND_PLACE).agg(
         *(F.max(F.when(variable == name, F.col("value"))).alias(name) for name in VARIABLES),
-        F.collect_list(F.struct("variable", "value")).alias("all_values"),
+        F.collect_list(F.when(~variable.isin(VARIABLES), F.struct("variable", "value"))).alias("other_values"),
     )
     return hours.dropna(subset=VARIABLES)
 
 
+def _region_means(hours: DataFrame, in_series: DataFrame, regions: DataFrame, n_tasks: int) -> DataFrame:
+    """The means of the bundles' hours and of the series' values.
+
+    A task has few places of any one region, so averaging there would hold a sum for nearly every
+    value and region. Brought together by time and variable first, the values of a region share one.
+    """
+    names = (*VARIABLES, "wind_speed", "ghi")
+    main_values = F.array(*(F.struct(F.lit(name).alias("variable"), F.col(name).alias("value")) for name in names))
+    bundled = hours.join(regions, PLACE).select(
+        F.lit(BUNDLE).alias("feed"), "valid_time", F.inline(F.concat(main_values, "other_values")), "nuts_ids"
+    )
+    firsts = regions.where(F.array_contains("nuts_ids", F.col("nuts"))).withColumn("nuts_ids", F.array("nuts"))
+    cells = bundled.union(in_series.join(firsts, PLACE).select(*bundled.columns))
+    located = cells.repartition(n_tasks, "valid_time", "variable").withColumn("nuts_id", F.explode("nuts_ids"))
+    return located.groupBy(*MEAN).agg(F.count("*").alias("n_places"), F.avg("value").alias("mean_value"))
+
+
 def _replace_times(load: Load, table: Table, times: TimeRange, rows: DataFrame) -> None:
     first, last = table.period_of(times[0]), table.period_of(times[1] - datetime.resolution)
     touched = load.stored.only(lambda part: first <= (part.period or "") <= last)
@@ -73,9 +95,14 @@ def load_region_weather(load: Load) -> None:
 
     A bundle's place counts in every region that holds it, and a series' place only in the first.
     """
-    load_grid_values(load)
+    n_values = load_grid_values(load)
+    if load.stored.parts(GRID_VALUES):
+        n_values += load.stored.read(GRID_VALUES).count()
     staged = load.staged()
-    values = current_values(staged.read(GRID_VALUES))
+    # Cells are nearly unique, so they are shuffled before they are grouped, once for versions and hours alike.
+    # A task then holds each twice: in the partial and in the final step of the grouping.
+    n_tasks = tasks_to_hold(load.spark, 2 * n_values)
+    values = current_values(staged.read(GRID_VALUES).repartition(n_tasks, *TIME_AND_PLACE))
     times, changed = ALWAYS, staged.read(GRID_VALUES)
     if VARIABLE_MEANS in load.stored:
         changes = [staged.since(load.stored), load.stored.since(staged)]
@@ -89,14 +116,8 @@ def load_region_weather(load: Load) -> None:
 
     hours = load.shared(with_wind_and_radiation(_complete_hours(values), times))
     _replace_times(load, HOURLY_GRID, times, as_measures(hours))
-    derived = [F.struct(F.lit(name).alias("variable"), F.col(name).alias("value")) for name in ("wind_speed", "ghi")]
-    bundled = hours.select(*TIME_AND_PLACE, F.inline(F.concat("all_values", F.array(*derived))))
     in_series = values.where((F.col("feed") == SERIES) & within("valid_time", [times]))
-    cells = in_series.unionByName(bundled.withColumn("feed", F.lit(BUNDLE)))
-    located = cells.join(regions, PLACE).withColumn("nuts_id", F.explode("nuts_ids"))
-    counted = located.where((F.col("feed") == BUNDLE) | (F.col("nuts_id") == F.col("nuts")))
-    means = counted.groupBy(*MEAN).agg(F.count("*").alias("n_places"), F.avg("value").alias("mean_value"))
-    _replace_times(load, VARIABLE_MEANS, times, means)
+    _replace_times(load, VARIABLE_MEANS, times, _region_means(hours, in_series, regions, n_tasks))
 
 
 def weather_grib_decode(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:

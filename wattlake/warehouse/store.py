@@ -344,16 +344,19 @@ class Transaction:
         log.info("Stored version %d of %s.", result.version, result.path)
 
 
-def deal_to_writers(table: Table, rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def deal_to_writers(
+    table: Table, rows: DataFrame, by: Sequence[str], like: DataFrame | None = None, weight: Column | int = 1
+) -> DataFrame:
     """Shuffle a time table's rows into tasks of bounded size, which write them without a further shuffle.
 
     The periods are lined up by their numbers of rows and cut into equal stretches, so small ones
     share a task and large ones are split, however well they compress. Rows of a period that are
     equal in ``by`` stay together, and can be grouped in place if ``WRITER`` is among the keys.
-    Counting takes one pass over the rows, or over a cheaper frame ``like`` them.
+    Counting takes one pass over the rows, or over a cheaper frame ``like`` them. A counted row
+    that stands for several has their number, at least 1, as its ``weight``.
     """
     place = {"_dealt_member": table.member(), "_dealt_day": F.unix_date(table.period())}
-    counted = (rows if like is None else like).withColumns(place).groupBy(*place).count()
+    counted = (rows if like is None else like).withColumns(place).groupBy(*place).agg(F.sum(F.lit(weight)))
     sizes = sorted(collect_few(counted, MAX_PARTS, "periods"), key=str)
     *starts, total = accumulate((size for *_, size in sizes), initial=0)
     lined_up = [(*size, start) for size, start in zip(sizes, starts)]
