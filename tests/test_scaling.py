@@ -7,18 +7,20 @@ import struct
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_landing import area_shapes, gas_row, grib_hour, grib_message, power_row
+from tests.awkward_landing import area_shapes, gas_row, grib_hour, grib_message, power_row, weather_row
 from tests.support import assert_same_rows, at, rows_of, write_landing
 from wattlake import session
 from wattlake.analytics.gas import gas_revision_profile
-from wattlake.datasets import power
+from wattlake.datasets import power, weather
 from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions, merge_readings
 from wattlake.datasets.weather_files import GRID_VALUES, VARIABLE_MEANS, grib_region_weather, load_region_weather
 from wattlake.functions.times import HOUR
-from wattlake.plans.loading import load_into, run
+from wattlake.plans.loading import REJECTED, load_into, run
+from wattlake.plans.successive import warehouse_range_update
 from wattlake.plans.update import POWER_SERIES
 from wattlake.sources.landing import Landing
 from wattlake.streaming.gas import stream_gas_append
+from wattlake.warehouse import store
 from wattlake.warehouse.audit import key_violation_report, key_violations
 from wattlake.warehouse.store import Dataset, Transaction
 from wattlake.warehouse.transfer import TRANSFER_OPTIONS, through_csv
@@ -72,6 +74,13 @@ def steps_before_shuffle(plan, n_tasks):
     return re.search(rf"hashpartitioning\(indicator_name.*, {n_tasks}\)((?s:(?!Exchange).)*?)FileScan", plan)[1]
 
 
+def scanned_files(rows):
+    """The files that a frame reads, once for each scan. Cached rows need none."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    return [name for scan in scans for name in scan.relation().inputFiles()]
+
+
 def rows_per_file(rows):
     return [pq.read_metadata(name).num_rows for name in rows.inputFiles()]
 
@@ -180,3 +189,76 @@ def test_a_wider_range_is_merged_with_readings_that_were_stored_by_hand(spark, f
         merge_readings(transaction, landing.table("gas_flows").where("hour(periodfrom) = 20 and flow_value = 1"))
     stored = run(landing, transaction.result, load_readings).read(READINGS)
     assert rows_of(stored.groupBy("flow_value").count()) == [(3.0, 2400)]
+
+
+def test_a_wider_range_takes_names_and_sizes_from_one_count_of_the_landed_cells(spark, tmp_path, monkeypatch):
+    labels = {"generation": "Solar", "load": "Load", "crossborder_flows": "FR", "per_plant": "('North', 'Solar')"}
+    cells = [power_row(name, "DE", labels[name], f"2024-0{month}-15", 1.0) for name in labels for month in (1, 2)]
+    landing = Landing(spark, write_landing(tmp_path, power_series=cells))
+    january = run(landing, Dataset.scratch(spark), *POWER_SERIES, times=(at("2024-01-01"), at("2024-02-01")))
+    scanning, counted, append, collect_few = set(), [], Transaction.append, store.collect_few
+
+    def noted(transaction, table, rows):
+        scanning.update(table for name in scanned_files(rows) if "power_series.parquet" in name)
+        append(transaction, table, rows)
+
+    def collected(rows, *limit):
+        counted.extend(scanned_files(rows))
+        return collect_few(rows, *limit)
+
+    monkeypatch.setattr(Transaction, "append", noted)
+    monkeypatch.setattr(store, "collect_few", collected)
+    run(landing, january, *POWER_SERIES)
+    assert scanning == {power.NET_GENERATION, power.BORDER_FLOWS, power.PLANT_GENERATION} and not counted
+
+
+def test_a_wider_range_keeps_repeated_nameless_and_unknown_cells(spark, tmp_path):
+    headers = [
+        ("generation", None, "Solar"),
+        ("load", "DE", None),
+        ("load", "DE", "Load"),
+        ("crossborder_flows", "DE", None),
+        ("per_plant", "DE", None),
+        ("per_plant", None, "('North', 'Solar')"),
+        (None, "FR", "Load"),
+    ]
+    cells = [power_row(*header, f"2024-0{month}-15", None) for header in headers for month in (1, 2)]
+    cells += [power_row(dataset, "AT", "", "2024-02-15", 1.0) for dataset in ("per_plant", "unheard of")]
+    landing = Landing(spark, write_landing(tmp_path, power_series=2 * cells))
+    january = run(landing, Dataset.scratch(spark), *POWER_SERIES, times=(at("2024-01-01"), at("2024-02-01")))
+    stored = run(landing, january, *POWER_SERIES)
+    assert january.read(power.OTHER_CELLS).isEmpty()
+    for table in (power.NET_GENERATION, power.AREA_SERIES, power.BORDER_FLOWS, power.PLANT_GENERATION):
+        assert_same_rows(rows_of(stored.read(table).select("ts")), [(at("2024-01-15"),), (at("2024-02-15"),)])
+    assert_same_rows(rows_of(stored.read(power.OTHER_CELLS)), [cell[:-1] for cell in cells[-2:]])
+    assert_same_rows(rows_of(stored.read(power.AREAS)), [(None,), ("AT",), ("DE",), ("FR",)])
+    assert rows_of(stored.read(power.PLANT_NAMES)) == [(None, "North", "Solar")]
+    reasons = rows_of(stored.read(REJECTED).select("source", "reason"))
+    assert_same_rows(reasons, [("", "not a plant"), ("unheard of", "unknown dataset")])
+
+
+@pytest.mark.parametrize("first_times", [("2024-01-01", "2024-01-01 12:00"), ("2024-01-01 12:00", "2024-01-02")])
+def test_neighbouring_weather_is_looked_for_only_at_loaded_times(spark, tmp_path, monkeypatch, first_times):
+    grid = [weather_row(f"2024-01-01 {hour}:00", 50.0, 8.0, 2.0 * hour) for hour in (11, 12)]
+    landing, searches, materialize = Landing(spark, write_landing(tmp_path, weather_grid=grid)), [], weather.materialize
+    narrow = run(landing, Dataset.scratch(spark), weather.load_hourly_grid, times=tuple(map(at, first_times)))
+    monkeypatch.setattr(weather, "materialize", lambda rows: searches.append(rows) or materialize(rows))
+    wide = run(landing, narrow, weather.load_hourly_grid).read(weather.HOURLY_GRID)
+    assert len(searches) == 1 and sorted(rows_of(wide.select("ghi"))) == [(0.0,), (2.0,)]
+
+
+def test_the_figures_of_successive_updates_read_each_stored_file_once(spark, tmp_path):
+    times = ["2024-03-31 06:00", "2024-03-31 18:00", "2024-04-15 06:00"]
+    readings = [gas_row(time, value, "2024-05-01") for time, value in zip(times, (1.0, None, 4.0))]
+    grid = [weather_row(time, 50.0, 8.0, ssr) for time, ssr in zip(times, (10.0, 30.0, 70.0))]
+    figures = warehouse_range_update(spark, write_landing(tmp_path, gas_flows=2 * readings, weather_grid=2 * grid))
+    expected = {
+        "gas": [(1, 0.0), (2, 1.0), (3, 5.0), (3, 5.0)],
+        "power": [(0, 0.0)] * 4,
+        "weather": [(1, 0.0), (2, 20.0), (3, 60.0), (3, 60.0)],
+    }
+    assert_same_rows(
+        rows_of(figures.drop("first_ts", "last_ts")),
+        [(run_no, name, *row) for name, rows in expected.items() for run_no, row in enumerate(rows, 1)],
+    )
+    assert len(files := scanned_files(figures)) == len(set(files))

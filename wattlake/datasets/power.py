@@ -35,7 +35,8 @@ UNIT_CAPACITIES = Table("unit_capacities", "valid_from", "year", lookup=("countr
 PLANT_NAMES = Table("plant_names")
 PLANTS = Table("plants")
 
-CELL = ("area", "dataset", "column_label", "ts")
+SERIES = ("area", "dataset", "column_label")
+CELL = (*SERIES, "ts")
 AREA_DATASETS = ("day_ahead_prices", "load", "load_forecast", "generation_forecast", "wind_and_solar_forecast")
 PLANT_FIELDS = {
     "eic_code": Field("eic_code"),
@@ -55,7 +56,8 @@ def _latest_cells(cells: DataFrame) -> DataFrame:
 
 
 def _arrived_cells(load: Load, table: Table, wanted: Column | str) -> Arrivals | None:
-    return load.arrivals(table, "power_series", "ts", wanted)
+    """The wanted cells. Their counts per series and month, shared by all jobs, give names and sizes without a scan."""
+    return load.arrivals(table, "power_series", "ts", wanted, series=SERIES)
 
 
 def _update(
@@ -63,7 +65,8 @@ def _update(
 ) -> None:
     """Store the ``rows_of`` the latest cells. Each row comes from cells of one time that are equal in ``series``."""
     if load.only_extends(table, arrivals):
-        load.append(table, rows_of(_latest_cells(deal_to_writers(table, arrivals.unseen, series))))
+        dealt = deal_to_writers(table, arrivals.unseen, series, arrivals.counts, F.col("n_rows"))
+        load.append(table, rows_of(_latest_cells(dealt)))
     else:
         refresh(load, table, rows_of(_latest_cells(arrivals.whole_days())))
 
@@ -116,13 +119,14 @@ def load_area_series(load: Load) -> None:
     """Update prices, load and forecasts in one table per dataset, with a column per series."""
     if not (arrivals := _arrived_cells(load, AREA_SERIES, "true")):
         return
-    extend_list(load, AREAS, arrivals.unseen.select("area"))
+    extend_list(load, AREAS, arrivals.counts.select("area"))
 
     def by_table(cells: DataFrame) -> DataFrame:
         return cells.where(F.col("dataset").isin(*AREA_DATASETS)).withColumnRenamed("dataset", "table_name")
 
     if only_extends := load.only_extends(AREA_SERIES, arrivals):
-        dealt = deal_to_writers(AREA_SERIES, by_table(arrivals.unseen), ["area"])
+        counts = by_table(arrivals.counts)
+        dealt = deal_to_writers(AREA_SERIES, by_table(arrivals.unseen), ["area"], counts, F.col("n_rows"))
         versions = dealt.withColumnRenamed("table_name", "dataset")
     else:
         versions = arrivals.whole_days()
@@ -146,13 +150,13 @@ def load_border_flows(load: Load) -> None:
     if not (arrivals := _arrived_cells(load, BORDER_FLOWS, "dataset = 'crossborder_flows'")):
         return
     names = {"area": "from_area", "column_label": "to_area", "cell_value": "flow_mw"}
-    pairs = arrivals.unseen.withColumnsRenamed(names).select("from_area", "to_area").distinct()
+    pairs = arrivals.counts.withColumnsRenamed(names).select("from_area", "to_area").distinct()
     only_extends = load.only_extends(BORDER_FLOWS, arrivals)
     cells = arrivals.unseen if only_extends else arrivals.whole_days()
     if parts := load.stored.parts(BORDER_FLOWS):
         # Every period has all pairs, so a new pair needs rows at all earlier times too.
         known = load.stored.only(lambda part: part.period == parts[-1].period).read(BORDER_FLOWS).select(*pairs.columns)
-        if not load.shared(pairs).subtract(known).isEmpty():
+        if not pairs.subtract(known).isEmpty():
             cells, only_extends = arrivals.covered, False
         pairs = pairs.union(known).distinct()
     grid = on_common_axis(pairs, cells.select("ts").distinct())
@@ -196,7 +200,7 @@ def load_plant_generation(load: Load) -> None:
     """Update generation per plant, report headers that name no plant, and list the plants."""
     if not (arrivals := _arrived_cells(load, PLANT_GENERATION, "dataset = 'per_plant'")):
         return
-    headers = load.shared(arrivals.unseen.select("area", "column_label").distinct())
+    headers = arrivals.counts.select("area", "column_label").distinct()
     load.report("per_plant", headers.where(~is_plant()).withColumnRenamed("column_label", "source"), "not a plant")
     extend_list(load, PLANT_NAMES, headers.where(is_plant()).select(*plant_of_cell()))
     _update(load, PLANT_GENERATION, arrivals, ["area", "column_label"], _plant_generation)
@@ -206,9 +210,12 @@ def load_other_cells(load: Load) -> None:
     """Keep the cells that fit no other table as they landed, and report the datasets that no job knows."""
     is_known = F.col("dataset").isin(*AREA_DATASETS, "generation", "crossborder_flows", "per_plant")
     if arrivals := _arrived_cells(load, OTHER_CELLS, ~is_known | (F.col("dataset") == "per_plant") & ~is_plant()):
-        unknown = arrivals.unseen.where(~is_known).select(F.col("dataset").alias("source")).distinct()
+        unknown = arrivals.counts.where(~is_known).select(F.col("dataset").alias("source")).distinct()
         load.report("power_series", unknown, "unknown dataset")
-        refresh(load, OTHER_CELLS, _latest_cells(arrivals.whole_days()))
+        if arrivals.counts.isEmpty():
+            load.declare(OTHER_CELLS, _latest_cells(arrivals.unseen).schema)
+        else:
+            refresh(load, OTHER_CELLS, _latest_cells(arrivals.whole_days()))
 
 
 def _latest_lists(units: DataFrame) -> DataFrame:

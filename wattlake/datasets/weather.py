@@ -1,6 +1,6 @@
 """Gridded weather: hourly values per place, means per region, and maps from places to areas."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from wattlake.functions.times import DAY
 from wattlake.operators.keys import earliest, latest, unseen
 from wattlake.operators.reshape import stack
 from wattlake.operators.spatial import join_shapes, with_first_shape
-from wattlake.plans.ledgers import ALWAYS, TimeRange, within
+from wattlake.plans.ledgers import ALWAYS, TimeRange, overlaps, within
 from wattlake.plans.loading import Load, load_into
 from wattlake.session import materialize
 from wattlake.sources.landing import Landing
@@ -67,9 +67,14 @@ def wind_speed() -> Column:
 
 
 def _nearest_rows(
-    hours: DataFrame, places: DataFrame, near: TimeRange, far: TimeRange, pick: Callable[..., DataFrame]
+    hours: DataFrame,
+    places: DataFrame,
+    near: TimeRange,
+    far: TimeRange,
+    pick: Callable[..., DataFrame],
+    loaded: Sequence[TimeRange],
 ) -> DataFrame:
-    """Each place's picked row among the near times. The far ones are read only if some place has none there."""
+    """Each place's picked row among the near times. Loaded far ones are read only if some place has none there."""
 
     def picked(wanted: DataFrame, times: TimeRange) -> DataFrame:
         rows = hours.where(within("valid_time", [times])).select(*TIME_AND_PLACE, "ssr")
@@ -77,27 +82,37 @@ def _nearest_rows(
 
     found = picked(places.select(*PLACE).distinct(), near)
     missing = found.where("valid_time is null").select(*PLACE)
-    return (found if missing.isEmpty() else found.union(picked(missing, far))).dropna()
+    if overlaps(far, loaded) and not missing.isEmpty():
+        found = found.union(picked(missing, far))
+    return found.dropna()
 
 
-def affected_hours(hours: DataFrame, places: DataFrame, changed: TimeRange) -> TimeRange:
-    """The changed times, extended to the places' next rows, whose radiation depends on the rows before them."""
+def affected_hours(
+    hours: DataFrame, places: DataFrame, changed: TimeRange, loaded: Sequence[TimeRange] = (ALWAYS,)
+) -> TimeRange:
+    """The changed times, extended to the places' next rows, whose radiation depends on the rows before them.
+
+    Rows beyond the changed times are looked for only if some of those times were ``loaded`` before.
+    """
     begin, end = changed
-    following = _nearest_rows(hours, places, (end, end + DAY), (end + DAY, datetime.max), earliest)
+    if not overlaps((end, datetime.max), loaded):
+        return changed
+    following = _nearest_rows(hours, places, (end, end + DAY), (end + DAY, datetime.max), earliest, loaded)
     last = following.select(F.max("valid_time")).first()[0]
     return begin, last + datetime.resolution if last else end
 
 
-def with_wind_and_radiation(hours: DataFrame, times: TimeRange) -> DataFrame:
+def with_wind_and_radiation(hours: DataFrame, times: TimeRange, loaded: Sequence[TimeRange] = (ALWAYS,)) -> DataFrame:
     """Of complete rows, one per time and place, those within ``times``, with ``wind_speed`` and ``ghi``.
 
     Radiation arrives accumulated from 01:00 to the next midnight, so ``ghi`` is its rise since the
-    place's previous row. A place has one row per hour at most, which bounds its window.
+    place's previous row. A place has one row per hour at most, which bounds its window. Rows before
+    ``times`` are looked for only if some earlier times were ``loaded``.
     """
     is_due, (begin, _) = within("valid_time", [times]), times
     rows = hours.where(is_due)
-    if times != ALWAYS:
-        previous = _nearest_rows(hours, rows, (begin - DAY, begin), (datetime.min, begin - DAY), latest)
+    if overlaps((datetime.min, begin), loaded):
+        previous = _nearest_rows(hours, rows, (begin - DAY, begin), (datetime.min, begin - DAY), latest, loaded)
         rows = rows.unionByName(previous, allowMissingColumns=True)
     rise = F.col("ssr") - F.lag("ssr").over(Window.partitionBy(*PLACE).orderBy("valid_time"))
     radiation = F.greatest(F.when(F.hour("valid_time") != 0, rise), F.lit(0.0))
@@ -159,8 +174,8 @@ def _changed_hours(load: Load, table: Table) -> DataFrame | None:
         first, last = new.select(F.min("valid_time"), F.max("valid_time")).first()
         if first is None:
             return None
-        times = affected_hours(hours, new, (first, last + datetime.resolution))
-    return as_measures(with_wind_and_radiation(hours, times))
+        times = affected_hours(hours, new, (first, last + datetime.resolution), arrivals.loaded)
+    return as_measures(with_wind_and_radiation(hours, times, arrivals.loaded))
 
 
 def load_hourly_grid(load: Load) -> None:

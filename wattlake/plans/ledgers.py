@@ -38,6 +38,11 @@ def united(ranges: Iterable[TimeRange]) -> tuple[TimeRange, ...]:
     return tuple(fewest)
 
 
+def overlaps(times: TimeRange, ranges: Iterable[TimeRange]) -> bool:
+    """Whether some of the times lie in any of the ranges."""
+    return any(begin < times[1] and times[0] < end for begin, end in ranges)
+
+
 def within(time: str | None, ranges: Iterable[TimeRange]) -> Column:
     """Whether a time lies in any of the ranges."""
 
@@ -58,14 +63,18 @@ def counting_downloads(dataset: Dataset) -> DataFrame:
 class Arrivals:
     """The landed rows that a table has not seen, and all that lie in the time ranges that it has ever loaded.
 
-    ``loaded_alike`` holds the time ranges taken so far if they are the same for every landed file.
+    ``loaded`` holds the time ranges taken so far from any landed file; every covered row outside them
+    is unseen. ``loaded_alike`` holds them only if they are the same for every file. ``counts``, if
+    asked for, has the unseen ``n_rows`` per series and period, with the period's start as its time.
     """
 
     unseen: DataFrame
     covered: DataFrame
     time: str | None
     is_first_load: bool
+    loaded: tuple[TimeRange, ...] = ()
     loaded_alike: tuple[TimeRange, ...] = ()
+    counts: DataFrame | None = None
 
     def whole_days(self) -> DataFrame:
         """All covered rows of the days that have an unseen one."""

@@ -160,10 +160,13 @@ class Load(Transaction):
         wanted: Column | str = "true",
         limits: TimeRange = ALWAYS,
         evolving: bool = False,
+        series: Sequence[str] = (),
     ) -> Arrivals | None:
         """The ``wanted`` rows of a landed table that ``table`` has yet to see; None if no file holds any.
 
         Of rows with a ``time``, only those within both this run's times and the ``limits`` are due.
+        If ``series`` names columns, the rows are counted by them, and ``wanted`` may test no others.
+        Tables that have yet to see the same files and times share one pass for that count.
         """
         span = (max(self.times[0], limits[0]), min(self.times[1], limits[1])) if time else ALWAYS
         entries = [entry for entry in self._landed_files if entry["target"] == table.name]
@@ -183,14 +186,27 @@ class Load(Transaction):
             for before, paths in (due or {(): []}).items()
         )
         covered = self.landing.table(landed).where(within(time, united(chain([span], *set(taken.values())))))
+        loaded = united(chain(*set(taken.values())))
         alike = next((before for before, paths in due.items() if len(paths) == len(self._file_stamps(landed))), ())
-        return Arrivals(new.where(wanted), covered.where(wanted), time, is_first_load=not taken, loaded_alike=alike)
+        counts = self._counted(table, new, series).where(wanted) if series else None
+        return Arrivals(new.where(wanted), covered.where(wanted), time, not taken, loaded, alike, counts)
+
+    def _counted(self, table: Table, rows: DataFrame, series: Sequence[str]) -> DataFrame:
+        """The ``n_rows`` per series and period, cached unless an earlier job has asked for the same."""
+        periods = rows.groupBy(*series, table.period().cast("timestamp_ntz").alias(table.time))
+        counts = periods.agg(F.count("*").alias("n_rows"))
+        return counts if any(map(counts.sameSemantics, self._cached)) else self.shared(counts)
 
     def only_extends(self, table: Table, arrivals: Arrivals) -> bool:
         """Whether the unseen rows are all that has landed for their times, and the table has none of those times.
 
         That is so when a run widens the loaded range. Its rows can then be appended without any comparison.
+        Stored times are read only if the stored periods reach beyond the loaded range.
         """
+        periods = {part.period for part in self.stored.parts(table) if part.period}
+        for begin, end in arrivals.loaded_alike:
+            if all(begin <= datetime.fromisoformat(period) and period < table.period_of(end) for period in periods):
+                return True
         return bool(arrivals.loaded_alike) and all(
             any(begin <= first and latest < end for begin, end in arrivals.loaded_alike)
             for first, latest in self.stored.time_ranges(table).values()

@@ -1,5 +1,7 @@
 """What a store holds after each of several updates: over widening time ranges, and as files are fetched again."""
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +11,10 @@ from wattlake.datasets import exchange, gas, market, power, weather
 from wattlake.operators.reshape import stack
 from wattlake.plans.ledgers import counting_downloads
 from wattlake.plans.update import POWER_SERIES, update
-from wattlake.session import scratch_folder
+from wattlake.session import scratch_folder, small_frame
 from wattlake.sources.landing import Landing
 from wattlake.warehouse.catalog import Catalog
-from wattlake.warehouse.store import Dataset, datasets_in
+from wattlake.warehouse.store import Dataset, Table, datasets_in
 from wattlake.warehouse.wide import read_cells
 
 RANGES = (
@@ -21,6 +23,7 @@ RANGES = (
     (datetime(2022, 1, 1), datetime(2024, 5, 1)),
     (datetime(2022, 1, 1), datetime(2024, 5, 1)),
 )
+POWER_TABLES = (power.NET_GENERATION, power.AREA_SERIES, power.BORDER_FLOWS, power.PLANT_GENERATION, power.OTHER_CELLS)
 FETCHED_BEFORE = (datetime(2024, 5, 1, 12), datetime(2024, 5, 2, 6), None, None)
 
 
@@ -40,31 +43,47 @@ def _power_values(dataset: Dataset) -> DataFrame:
     ])
 
 
+def _views_by_runs(versions: Sequence[Dataset], tables: Sequence[Table]) -> Iterator[tuple[list[int], Dataset]]:
+    """Views that have each part of the tables once, with the numbers of the runs after which it was stored."""
+    runs_of, parts_of = defaultdict(list), defaultdict(set)
+    for run_no, version in enumerate(versions, 1):
+        for table in tables:
+            for part in version.parts(table):
+                runs_of[part].append(run_no)
+    for part, runs in runs_of.items():
+        parts_of[tuple(runs)].add(part)
+    for runs, parts in parts_of.items():
+        yield list(runs), versions[runs[0] - 1].only(parts.__contains__)
+
+
 def warehouse_range_update(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The times and value sums in a new store's gas, power and weather tables as four updates widen their range."""
     landing, store, catalog = Landing(spark, landing_dir), scratch_folder(spark, "store"), Catalog.scratch(spark)
     jobs = {"gas": [gas.load_readings], "power": POWER_SERIES, "weather": [weather.load_hourly_grid]}
-    figures = []
-    for run_no, (begin, end) in enumerate(RANGES, 1):
+    values = {
+        "gas": ([gas.READINGS], lambda view: view.read(gas.READINGS).select("periodfrom", "flow_value")),
+        "power": (POWER_TABLES, _power_values),
+        "weather": ([weather.HOURLY_GRID], lambda view: view.read(weather.HOURLY_GRID).select("valid_time", "ghi")),
+    }
+    stores = []
+    for begin, end in RANGES:
         update(landing, store, catalog=catalog, datasets=jobs, begin=begin, end=end)
-        stored = datasets_in(spark, store)
-        values = {
-            "gas": stored["gas"].read(gas.READINGS).select("periodfrom", "flow_value"),
-            "power": _power_values(stored["power"]),
-            "weather": stored["weather"].read(weather.HOURLY_GRID).select("valid_time", "ghi"),
-        }
-        figures += [
-            rows.toDF("time", "value").agg(
-                F.lit(run_no).alias("run_no"),
-                F.lit(name).alias("dataset"),
-                F.count_distinct("time").alias("n_times"),
-                F.min("time").alias("first_ts"),
-                F.max("time").alias("last_ts"),
-                F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
-            )
-            for name, rows in values.items()
-        ]
-    return stack(figures)
+        stores.append(datasets_in(spark, store))
+
+    # A row without a time keeps a dataset in the figures of the runs that leave it empty.
+    all_runs = list(range(1, len(RANGES) + 1))
+    schema = "dataset string, runs array<int>, time timestamp_ntz, value double"
+    rows = [small_frame(spark, [(name, all_runs, None, 0.0) for name in values], schema)]
+    for name, (tables, read) in values.items():
+        for runs, view in _views_by_runs([stored[name] for stored in stores], tables):
+            rows.append(read(view).toDF("time", "value").withColumns({"dataset": F.lit(name), "runs": F.lit(runs)}))
+    times = stack(rows).groupBy("dataset", "runs", "time").agg(F.sum("value").alias("value"))
+    return times.withColumn("run_no", F.explode("runs")).groupBy("run_no", "dataset").agg(
+        F.count_distinct("time").alias("n_times"),
+        F.min("time").alias("first_ts"),
+        F.max("time").alias("last_ts"),
+        F.sum("value").alias("value_sum"),
+    )
 
 
 def download_ledger_sync(spark: SparkSession, landing_dir: str) -> DataFrame:
