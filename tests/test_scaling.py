@@ -11,10 +11,11 @@ from tests.awkward_landing import area_shapes, gas_row, grib_hour, grib_message,
 from tests.support import assert_same_rows, at, rows_of, write_landing
 from wattlake import session
 from wattlake.analytics.gas import gas_revision_profile
-from wattlake.datasets import power, weather
+from wattlake.datasets import power, reserve, weather
 from wattlake.datasets.gas import READINGS, REVISED_READINGS, load_readings, load_revisions, merge_readings
 from wattlake.datasets.weather_files import GRID_VALUES, VARIABLE_MEANS, grib_region_weather, load_region_weather
 from wattlake.functions.times import HOUR
+from wattlake.plans.ledgers import DOWNLOADS
 from wattlake.plans.loading import REJECTED, load_into, run
 from wattlake.plans.successive import warehouse_range_update
 from wattlake.plans.update import POWER_SERIES
@@ -262,3 +263,29 @@ def test_the_figures_of_successive_updates_read_each_stored_file_once(spark, tmp
         [(run_no, name, *row) for name, rows in expected.items() for run_no, row in enumerate(rows, 1)],
     )
     assert len(files := scanned_files(figures)) == len(set(files))
+
+
+def test_sheets_and_their_ledger_come_from_one_scan_per_feed(spark, tmp_path, monkeypatch):
+    folder = write_landing(tmp_path, text_files=[("reserve_fcr", "f/1.csv", "A\n1")])
+    files, shared, append = [], Transaction.shared, Transaction.append
+
+    def noting(method):
+        return lambda *arguments: files.extend(scanned_files(arguments[-1].select("*"))) or method(*arguments)
+
+    monkeypatch.setattr(Transaction, "shared", noting(shared))
+    monkeypatch.setattr(Transaction, "append", noting(append))
+    load_into(spark, folder, None, reserve.load_sheets)
+    assert len(files) == len(reserve.FEEDS)
+
+
+def test_repeated_failed_and_missing_sheets_are_entered_in_the_ledger(spark, tmp_path):
+    # The sheets and their failed downloads are made up.
+    payloads = [("1", "A,B\n1,2"), ("1", "A,B\n1,2"), ("2", "C\n3"), ("2", ""), ("3", None), ("4", "A")]
+    folder = write_landing(tmp_path, text_files=[("reserve_fcr", f"f/{name}", text) for name, text in payloads])
+    stored = load_into(spark, folder, None, reserve.load_sheets)
+    entries = rows_of(stored.read(DOWNLOADS).select("source", "failed"))
+    assert_same_rows(entries, [("f/1", False), ("f/2", True), ("f/3", None), ("f/4", False)])
+    assert rows_of(stored.read(REJECTED)) == [("reserve_fcr", "f/2", None, "failed download")]
+    assert rows_of(stored.read(reserve.SHEETS).select("file_path", "a", "b")) == [("f/1", "1", "2")]
+    changes = rows_of(reserve.column_changes(stored).drop("table_name"))
+    assert_same_rows(changes, [("f/1", "a", "added"), ("f/1", "b", "added"), ("f/4", "b", "missing")])

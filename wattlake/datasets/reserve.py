@@ -170,7 +170,7 @@ def column_name(header: Column) -> Column:
 
 def load_sheets(load: Load) -> None:
     """Append new sheets of all four feeds as they are, to tables with the union of their columns."""
-    sheets = load.shared(load.changed_files(FEEDS, SHEET_COLUMNS, SHEETS).select("source", "payload"))
+    sheets = load.changed_files(FEEDS, SHEET_COLUMNS, SHEETS, cached=True).select("source", "payload")
     names = F.transform("header", column_name)
     origin = (F.col("source").alias("file_path"), path_part("source", 1).alias("table_name"))
     load.append(SHEET_COLUMNS, read_headers(sheets).select(*origin, F.array_compact(names).alias("column_names")))

@@ -107,24 +107,31 @@ class Load(Transaction):
         entries = counting_downloads(self.stored) if ledger == DOWNLOADS else self.stored.read(ledger)
         return entries.where(F.col("target") == table.name).drop("target")
 
-    def changed_files(self, feeds: Sequence[str], *tables: Table, log: DownloadLog = TEXT_FILES) -> DataFrame:
+    def changed_files(
+        self, feeds: Sequence[str], *tables: Table, log: DownloadLog = TEXT_FILES, cached: bool = False
+    ) -> DataFrame:
         """The usable downloads, with their ``feed``, that are new to the tables or replace loaded ones.
 
         The rows of replaced downloads are withdrawn from the tables by their ``file_path``, also if
-        the new download has failed.
+        the new download has failed. A job that needs the downloads several times asks for them
+        ``cached``. The ledger is then filled from that cache too, so the payloads are read only once.
         """
         files = stack(self.landing.current(feed, log).withColumn("feed", F.lit(feed)) for feed in feeds)
         has_failed = failed_download() if ("payload", "string") in files.dtypes else F.length("payload") == 0
         replaced = small_frame(self.spark, [], "source string, replaces boolean")
         if any(table in self.stored for table in tables):
             files, replaced = self._due(files, tables)
-        entries = self.shared(files.select("feed", "source", "serial", has_failed.alias("failed")))
+        if cached:
+            files, has_failed = self.shared(files.withColumn("failed", has_failed)), F.col("failed")
+            entries = files.select("feed", "source", "serial", "failed")
+        else:
+            entries = self.shared(files.select("feed", "source", "serial", has_failed.alias("failed")))
         entries = entries.join(replaced, "source", "left").fillna(False, "replaces")
         self.report(F.col("feed"), entries.where("failed"), "failed download")
         self.report(F.col("feed"), entries.where("failed and replaces"), "rows withdrawn")
         stamped = entries.withColumns({"target": F.lit(tables[0].name), "version": F.lit(self.stored.version + 1)})
         self._entries[DOWNLOADS].append(stamped)
-        return files.where(~has_failed)
+        return files.where(~has_failed).drop("failed")
 
     def _due(self, files: DataFrame, tables: Sequence[Table]) -> tuple[DataFrame, DataFrame]:
         """The files whose source has a newer download than the ledger knows, and those sources that it has seen."""
